@@ -1,0 +1,49 @@
+"""Classical additive decomposition of monthly series, entirely in window functions."""
+
+from pyspark.sql import DataFrame
+
+from rxlake.operators.series import Series
+
+COMPONENTS = ("trend", "seasonal", "residual")
+MIN_MONTHS = 24
+
+
+def decompose(rows: DataFrame, series: Series) -> DataFrame:
+    """Add `status`, `trend`, `seasonal` and `residual` to gap-free series. The last three add up to the value.
+
+    The trend is a centred twelve-month average, continued over the first and last six months by straight lines
+    fitted to its ends. The seasonal part is each calendar month's mean distance from the trend, centred on zero.
+    A series shorter than two years has the status `not_enough_data` and no components.
+    """
+    value, whole = series.value, series.over_all()
+
+    def around(months: int) -> str:
+        return f"sum(double({value})) {series.over(f'ROWS BETWEEN {months} PRECEDING AND {months} FOLLOWING')}"
+
+    def line_through(first: str, end: str) -> str:
+        points = f"IF(position >= {first} AND position < {end}, centred, NULL), position"
+        return f"regr_intercept({points}) {whole} + regr_slope({points}) {whole} * position"
+
+    averaged = rows.selectExpr(
+        "*",
+        f"row_number() {series.over()} - 1 AS position",
+        f"({around(6)} + {around(5)}) / 24 AS centred",
+        f"count(*) {whole} - 7 AS last_centred",
+        f"count(*) {whole} >= {MIN_MONTHS} AS long_enough",
+    )
+    trended = averaged.selectExpr(
+        "*",
+        f"""CASE WHEN NOT long_enough THEN NULL
+                 WHEN position < 6 THEN {line_through('6', 'least(18, last_centred)')}
+                 WHEN position > last_centred THEN {line_through('greatest(6, last_centred - 12)', 'last_centred')}
+                 ELSE centred END AS trend""",
+    )
+    effects = trended.selectExpr("*", f"avg({value} - trend) {series.over_all('month(month_start)')} AS effect")
+    seasonal = effects.selectExpr("*", f"effect - avg(IF(position < 12, effect, NULL)) {whole} AS seasonal")
+    return seasonal.selectExpr(
+        *rows.columns,
+        "IF(long_enough, 'ok', 'not_enough_data') AS status",
+        "trend",
+        "seasonal",
+        f"{value} - trend - seasonal AS residual",
+    )

@@ -1,0 +1,56 @@
+"""Choosing rows: one per key, or the best few.
+
+Each task discards the losers among its own rows before the shuffle, so a hot key costs no more than another.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rxlake.functions.columns import ColumnOrName
+
+EXAMPLE_COUNT = 10
+
+
+def _one_per_key(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], keep: Sequence[str], pick: Callable
+) -> DataFrame:
+    kept = keep or [name for name in frame.columns if name not in keys]
+    winner = pick(F.struct(*kept), F.struct(*order))
+    return frame.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
+
+
+def first_per_key(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Per key, the `keep` columns (or all) of the row that is least by `order`. Null is less than any value."""
+    return _one_per_key(frame, keys, order, keep, F.min_by)
+
+
+def last_per_key(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Per key, the `keep` columns (or all) of the row that is greatest by `order`. Null is less than any value."""
+    return _one_per_key(frame, keys, order, keep, F.max_by)
+
+
+def top_rows(
+    frame: DataFrame, order: Sequence[ColumnOrName], count: int, rank: str, per: Sequence[str] = ()
+) -> DataFrame:
+    """The first `count` rows, overall or per group, numbered from 1 in the column `rank`."""
+    place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+    if per:
+        return frame.withColumn(rank, place).where(F.col(rank) <= count)
+    return frame.orderBy(*order).limit(count).withColumn(rank, place)
+
+
+def smallest_examples(frame: DataFrame, per: Sequence[str], value: str, count: int = EXAMPLE_COUNT) -> DataFrame:
+    """Per group, the ascending array `examples` of its smallest values. The values should be distinct already."""
+    smallest = top_rows(frame.select(*per, value), [value], count, "place", per)
+    return smallest.groupBy(*per).agg(F.array_sort(F.collect_list(value)).alias("examples"))
+
+
+def joined(values: ColumnOrName) -> Column:
+    """An array as one text with `|` between its values; no array gives the empty string."""
+    return F.concat_ws("|", values)

@@ -1,0 +1,162 @@
+"""Stationarity tests for many series at once: augmented Dickey-Fuller (ADF) and KPSS, both with automatic lags.
+
+Each series becomes one row holding its at most 1,200 values. A test is then a column whose value is a struct of
+`used_lags`, `statistic`, `p_value` and `is_stationary`, all null for a series that cannot be tested.
+"""
+
+import math
+import sys
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rxlake.operators.series import Series
+
+# Task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SIGNIFICANCE = 0.05
+MIN_MONTHS = 4
+
+# MacKinnon (1994), regression with a constant: polynomials in the statistic, lowest power first, whose normal
+# probability is the p-value; the statistic at which one gives way to the other; and the range in which they hold.
+ADF_SMALL_P = (2.1659, 1.4412, 0.038269)
+ADF_LARGE_P = (1.7339, 0.93202, -0.12745, -0.010368)
+ADF_SWITCH = -1.61
+ADF_RANGE = (-18.83, 2.74)
+
+# Kwiatkowski, Phillips, Schmidt and Shin (1992), level stationarity: critical values and their p-values.
+KPSS_TABLE = ((0.347, 0.10), (0.463, 0.05), (0.574, 0.025), (0.739, 0.01))
+
+# A quantity this small, relative to its scale, is taken for a zero blurred by floating point.
+_NEGLIGIBLE = 1e-12
+
+
+def gather_series(points: DataFrame, series: Series) -> DataFrame:
+    """One row per series with its `month_count`, its `levels` in month order and the `steps` between them.
+
+    Absent months are skipped. Levels are measured from the first, which neither test minds, so that large values
+    lose no digits on their way to doubles.
+    """
+    in_order = F.expr(f"sort_array(collect_list(struct(month_start, {series.value}))).{series.value} AS v")
+    return points.groupBy(*series.keys).agg(in_order).selectExpr(
+        *series.keys,
+        "size(v) AS month_count",
+        "transform(v, x -> double(x - v[0])) AS levels",
+        "transform(slice(v, 2, size(v)), (x, i) -> double(x - v[i])) AS steps",
+    )
+
+
+def with_adf(gathered: DataFrame) -> DataFrame:
+    """Add `adf`, the test for a unit root. A low p-value means stationary.
+
+    Lags are chosen by Akaike's criterion. A series is untestable if a regression is collinear or fits perfectly.
+    """
+    test = F.pandas_udf(_adf_batch, "used_lags int, statistic double, p_value double")
+    verdict = F.col("adf").withField("is_stationary", F.col("adf.p_value") < SIGNIFICANCE)
+    return gathered.withColumn("adf", test("levels", "steps")).withColumn("adf", verdict)
+
+
+def _adf_batch(levels: pd.Series, steps: pd.Series) -> pd.DataFrame:
+    """Test a batch of series; those of equal length are solved together as one stack of matrices."""
+    result = np.full((len(levels), 3), np.nan)
+    lengths = levels.map(len).to_numpy()
+    for length in np.unique(lengths[lengths >= MIN_MONTHS]):
+        same = np.flatnonzero(lengths == length)
+        for rows in np.array_split(same, math.ceil(len(same) * length / 100_000)):
+            with np.errstate(all="ignore"):
+                result[rows, :2] = _adf_statistics(np.stack(levels.iloc[rows]), np.stack(steps.iloc[rows]))
+    result[:, 2] = [_adf_p_value(statistic) for statistic in result[:, 1]]
+    return pd.DataFrame(result, columns=["used_lags", "statistic", "p_value"]).astype({"used_lags": "Int32"})
+
+
+def _adf_statistics(levels: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    count, length = levels.shape
+    most = min(math.ceil(12 * (length / 100) ** 0.25), length // 2 - 2)
+    constant, level, *lagged, target = _adf_columns(levels, steps, most)
+    # The candidate regressions are nested, so one factorisation gives the residual sums of all of them.
+    factor, testable = _triangular_factor([constant, level, *lagged, target])
+    residual_sums = np.cumsum(factor[:, ::-1, -1] ** 2, axis=1)[:, ::-1][:, 2:]
+    chosen = np.argmin(target.shape[1] * np.log(residual_sums) + 2 * np.arange(most + 1), axis=1)
+
+    result = np.full((count, 2), np.nan)
+    for lags in np.unique(chosen[testable]):
+        rows = testable & (chosen == lags)
+        constant, level, *lagged, target = _adf_columns(levels[rows], steps[rows], lags)
+        # With the level as the last regressor, its t-value can be read off the factor's last two rows.
+        factor, _ = _triangular_factor([constant, *lagged, level, target])
+        residual_deviation = np.abs(factor[:, -1, -1]) / math.sqrt(target.shape[1] - lags - 2)
+        result[rows, 0] = lags
+        result[rows, 1] = factor[:, -2, -1] * np.sign(factor[:, -2, -2]) / residual_deviation
+    return result
+
+
+def _adf_columns(levels: np.ndarray, steps: np.ndarray, lags: int) -> list[np.ndarray]:
+    """The constant, the previous level, `lags` previous steps, and last the step that they are to explain."""
+    lagged = [steps[:, lags - back:-back] for back in range(1, lags + 1)]
+    return [np.ones_like(steps[:, lags:]), levels[:, lags:-1], *lagged, steps[:, lags:]]
+
+
+def _triangular_factor(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The R of each matrix's QR factorisation, and whether its columns are independent."""
+    matrices = np.stack(columns, axis=2)
+    factor = np.linalg.qr(matrices, mode="r")
+    pivots = np.abs(np.diagonal(factor, axis1=1, axis2=2))
+    return factor, (pivots > _NEGLIGIBLE * np.linalg.norm(matrices, axis=1)).all(axis=1)
+
+
+def _adf_p_value(statistic: float) -> float:
+    if statistic < ADF_RANGE[0] or statistic > ADF_RANGE[1]:
+        return float(statistic > 0)
+    polynomial = ADF_SMALL_P if statistic <= ADF_SWITCH else ADF_LARGE_P
+    return math.erfc(-sum(factor * statistic**power for power, factor in enumerate(polynomial)) / math.sqrt(2)) / 2
+
+
+def with_kpss(gathered: DataFrame) -> DataFrame:
+    """Add `kpss`, the test of stationarity around a level. Here a low p-value means not stationary."""
+
+    def total(values: str) -> str:
+        return f"aggregate({values}, 0D, (so_far, term) -> so_far + term)"
+
+    def autocovariances(lags: str) -> str:
+        products = "transform(slice(e, j + 1, n), (x, i) -> x * e[i])"
+        return f"transform(sequence(0, {lags}), j -> {total(products)} / n)"
+
+    running_squares = (
+        "aggregate(e, struct(0D AS s, 0D AS squares), "
+        "(a, x) -> struct(a.s + x AS s, a.squares + pow(a.s + x, 2) AS squares)).squares"
+    )
+    between_table_rows = (
+        f"WHEN statistic < {high} THEN {p_low}D + (statistic - {low}) * {(p_high - p_low) / (high - low)}D"
+        for (low, p_low), (high, p_high) in pairwise(KPSS_TABLE)
+    )
+    (lowest, p_lowest), (_, p_highest) = KPSS_TABLE[0], KPSS_TABLE[-1]
+    # The number of lags follows Hobijn, Franses and Ooms (1998).
+    steps = {
+        "n": "month_count",
+        "mean": f"{total('levels')} / n",
+        "e": "transform(levels, x -> x - mean)",
+        "g": autocovariances("int(pow(n, 2D / 9) + 1e-9)"),
+        "s0": f"2 * {total('g')} - g[0]",
+        "s1": f"2 * {total('transform(g, (x, j) -> j * x)')}",
+        "used_lags": (
+            f"IF(n >= {MIN_MONTHS} AND abs(s0) > {_NEGLIGIBLE} * g[0], "
+            "int(least(n - 1, 1.1447 * cbrt(n * pow(s1 / s0, 2)))), NULL)"
+        ),
+        "weighted": f"transform({autocovariances('used_lags')}, (x, j) -> x * (1 - j / (used_lags + 1)))",
+        "statistic": f"try_divide({running_squares}, (2 * {total('weighted')} - g[0]) * n * n)",
+        "p_value": (
+            f"CASE WHEN statistic < {lowest} THEN {p_lowest}D {' '.join(between_table_rows)} "
+            f"WHEN statistic IS NOT NULL THEN {p_highest}D END"
+        ),
+    }
+    rows = gathered
+    for name, formula in steps.items():
+        rows = rows.selectExpr("*", f"{formula} AS {name}")
+    return rows.selectExpr(
+        *gathered.columns, f"struct(used_lags, statistic, p_value, p_value >= {SIGNIFICANCE} AS is_stationary) AS kpss"
+    )
