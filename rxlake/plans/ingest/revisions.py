@@ -1,0 +1,109 @@
+"""Laying restated hospital figures over the provisional ones."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.feeds import SCMD
+from rxlake.functions.months import valid_month
+from rxlake.functions.numbers import TOTAL_TYPE, number_or_zero
+from rxlake.functions.text import is_blank, strip
+from rxlake.operators.frames import sum_by
+from rxlake.operators.selection import last_per_key
+from rxlake.session import run_together
+from rxlake.sources import filesystem
+from rxlake.sources.monthly_table import MonthlyTable
+from rxlake.sources.outputs import OutputFolder
+from rxlake.sources.tables import read_tables, table_path
+
+_KEY = list(SCMD.keys)
+_FIGURES = f"total_quantity: {TOTAL_TYPE}, actual_cost: {TOTAL_TYPE}"
+_PROVISIONAL = f"struct<{_FIGURES}>"
+# Structs compare field by field, so the greatest revision is the latest published, then the last in its file.
+_REVISION = f"struct<published_at: timestamp, row_ord: bigint, {_FIGURES}>"
+
+
+def key_problem() -> Column:
+    """Why a hospital line cannot be placed (`bad_month` or `blank_key`), or null if it can."""
+    no_key = is_blank("ods_code") | is_blank("vmp_snomed_code")
+    return F.when(valid_month("year_month").isNull(), "bad_month").when(no_key, "blank_key")
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that cannot be placed, unchanged, with the `reason`."""
+    return lines.withColumn("reason", key_problem()).where("reason IS NOT NULL")
+
+
+def _accepted(lines: DataFrame, *extra: str) -> DataFrame:
+    return lines.where(key_problem().isNull()).select(
+        *(strip(source).alias(key) for key, source in SCMD.keys.items()),
+        *(number_or_zero(source).alias(measure) for measure, source in SCMD.measures.items()),
+        *extra,
+    )
+
+
+def _merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return stored.alias("stored").join(changes.alias("changes"), _KEY, "full").select(
+        *_KEY,
+        F.coalesce("changes.provisional", "stored.provisional").alias("provisional"),
+        F.greatest("changes.revision", "stored.revision").alias("revision"),
+    )
+
+
+class HospitalFigures:
+    """Hospital figures per month, trust and generic, stored under `root`.
+
+    Each key keeps its provisional figures and its latest revision side by side. Revisions can therefore be applied
+    in any order, in any batches and more than once, with the same outcome.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = MonthlyTable(spark, root)
+
+    def store_provisional(self, lines: DataFrame, **notes: str) -> None:
+        """Set the provisional figures of every key among the lines to their sum."""
+        totals = sum_by(_accepted(lines), _KEY, SCMD.measures)
+        self._upsert(totals, F.struct(*SCMD.measures), F.lit(None), notes)
+
+    def apply_revisions(self, revisions: DataFrame) -> None:
+        """Merge restated lines, which also have `published_at` and `row_ord`. Only their months are rewritten."""
+        order = ["published_at", "row_ord"]
+        latest = last_per_key(_accepted(revisions, *order), _KEY, order)
+        self._upsert(latest, F.lit(None), F.struct(*order, *SCMD.measures), {})
+
+    def _upsert(self, rows: DataFrame, provisional: Column, revision: Column, notes: dict) -> None:
+        changes = rows.select(
+            *_KEY, provisional.cast(_PROVISIONAL).alias("provisional"), revision.cast(_REVISION).alias("revision")
+        )
+        self.table.upsert(changes, _merge, **notes)
+
+    def current(self) -> DataFrame:
+        """The figures in force, with their `status` (provisional, updated or inserted) and time of publication."""
+        status = (
+            F.when(F.isnull("revision"), "provisional").when(F.isnull("provisional"), "inserted").otherwise("updated")
+        )
+        return self.table.read().select(
+            *_KEY,
+            *(F.coalesce(f"revision.{name}", f"provisional.{name}").alias(name) for name in SCMD.measures),
+            status.alias("status"),
+            "revision.published_at",
+        )
+
+
+def merge_hospital_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the provisional hospital figures, let the latest publication replace them, and return the result.
+
+    Lines of either table without a valid month, a trust or a product go to the `SCMD_rejected` quarantine.
+    """
+    lines, revisions = read_tables(spark, data_dir, SCMD.table, "scmd_revisions")
+    output = OutputFolder(spark, out_dir)
+    figures = HospitalFigures(spark, f"{output.root}/SCMD_revised")
+
+    def merge() -> None:
+        delivered = filesystem.signature(spark, table_path(data_dir, SCMD.table))
+        if figures.table.notes.get("provisional") != delivered:
+            figures.store_provisional(lines, provisional=delivered)
+        figures.apply_revisions(revisions)
+
+    rejected = rejected_lines(lines).unionByName(rejected_lines(revisions), allowMissingColumns=True)
+    run_together(spark, merge, lambda: output.save("SCMD_rejected", rejected))
+    return figures.current()

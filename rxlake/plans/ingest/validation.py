@@ -1,0 +1,60 @@
+"""Checking landed feed files for the columns that ingest needs."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.errors import MissingColumnsError
+from rxlake.feeds import FEEDS, Feed
+from rxlake.functions.numbers import or_zero, to_number
+from rxlake.functions.text import is_blank
+from rxlake.operators.frames import stack
+from rxlake.operators.selection import EXAMPLE_COUNT, joined
+from rxlake.plans.ingest.delivery import header_or_empty, open_feed_files
+from rxlake.sources import delimited
+from rxlake.sources.tables import read_file_table
+
+
+def _missing_columns(feed: Feed) -> Column:
+    """The required headers that a file lacks. A column with an alias is reported under the alias, its common name."""
+    header = header_or_empty()
+    accepted = sorted((list(feed.headers_of(name)) for name in feed.required_columns), key=lambda names: names[-1])
+    return joined(F.array(*(F.when(~F.arrays_overlap(header, F.lit(names)), names[-1]) for names in accepted)))
+
+
+def _filled_columns(opened: DataFrame) -> DataFrame:
+    """Per file, how many of its columns hold only numbers and how many hold other text. Blanks are passed over."""
+    records = delimited.read_records(opened, "path", F.size("header").alias("width"))
+    cells = records.select("path", F.posexplode(F.slice("cells", 1, F.col("width"))).alias("column_no", "cell"))
+    is_text = F.when(to_number("cell").isNotNull(), False).when(~is_blank("cell"), True)
+    columns = cells.groupBy("path", "column_no").agg(F.bool_or(is_text).alias("has_text"))
+    return columns.groupBy("path").agg(
+        F.count_if(~F.col("has_text")).alias("numeric"), F.count_if("has_text").alias("textual")
+    )
+
+
+def check_feed_files(files: DataFrame, strict: bool = False) -> DataFrame:
+    """Per feed file in a (`path`, `content`) table: its missing required columns, and its columns counted by type.
+
+    With `strict`, files that lack a column raise `MissingColumnsError` instead.
+    """
+    opened = stack({
+        feed.name: open_feed_files(files, feed).withColumn("missing_columns", _missing_columns(feed)) for feed in FEEDS
+    })
+    checked = opened.select("path", "feed", "missing_columns", F.size(header_or_empty()).alias("width"))
+    if strict and (invalid := checked.where("missing_columns != ''").orderBy("path").take(EXAMPLE_COUNT)):
+        raise MissingColumnsError("; ".join(f"{file.path} lacks {file.missing_columns}" for file in invalid))
+    numeric, textual = or_zero("numeric").cast("int"), or_zero("textual").cast("int")
+    return checked.join(_filled_columns(opened), "path", "left").select(
+        "path",
+        "feed",
+        "missing_columns",
+        (F.col("missing_columns") == "").alias("is_valid"),
+        numeric.alias("numeric_columns"),
+        textual.alias("text_columns"),
+        (F.col("width") - numeric - textual).alias("empty_columns"),
+    )
+
+
+def required_columns_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Validate the header of every landed feed file, and count its numeric, text and empty columns."""
+    return check_feed_files(read_file_table(spark, data_dir, "feed_files"), strict)

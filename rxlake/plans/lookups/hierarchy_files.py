@@ -1,0 +1,107 @@
+"""Loading snapshots of the therapeutic hierarchy, whose headers change from release to release."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.functions.headers import compact, leftmost_of, position_of
+from rxlake.functions.text import file_name, non_blank, null_if_token, pad_code, strip
+from rxlake.operators.frames import parse_or_drop
+from rxlake.operators.selection import first_per_key
+from rxlake.plans.lookups.files import lookup_files
+from rxlake.sources import delimited
+from rxlake.sources.outputs import OutputFolder
+from rxlake.sources.scratch import materialize
+
+SNAPSHOT_GLOB = "bnf_code_current_*_version_88.csv"
+
+# Headers of the presentation code, in compact style and in order of preference.
+CODE_HEADERS = ("bnfpresentationcode", "presentationcode", "prescode", "bnfprescode", "bnfcode15", "bnf15")
+
+# Without such a header, a column is the code if at least this share of its values match the pattern.
+CODE_PATTERN = "[0-9]{15}"
+MIN_CODE_SHARE = 0.6
+
+# The other columns of a snapshot, each with the compact headers it goes by besides its own name.
+DETAIL_ALIASES = {
+    "year_month": ("yyyymm", "period", "datemm", "dateyyyymm"),
+    "bnf_chapter": ("chapter", "chaptername"),
+    "bnf_chapter_code": ("chaptercode",),
+    "bnf_section": ("sectionname",),
+    "bnf_section_code": ("sectioncode",),
+    "bnf_paragraph": ("paragraphname",),
+    "bnf_paragraph_code": ("paragraphcode",),
+    "bnf_subparagraph": ("subparagraph", "subparagraphname"),
+    "bnf_subparagraph_code": ("subparagraphcode",),
+    "bnf_chemical_substance": ("chemical", "chemicalsubstance"),
+    "bnf_chemical_substance_code": ("chemicalsubstancecode", "chemicalcode"),
+    "bnf_presentation": ("presentation", "presname"),
+}
+
+
+def _open(files: DataFrame) -> DataFrame:
+    return delimited.open_files(files).withColumn("compact_header", F.transform("header", compact))
+
+
+def _best_column_by_content(records: DataFrame, pattern: str, min_share: float) -> DataFrame:
+    cells = records.select("path", "record_no", F.posexplode(F.slice("cells", 1, F.col("width"))))
+    columns = cells.groupBy("path", "pos").agg(
+        F.count_if(strip("col").rlike(rf"\A(?:{pattern})\z")).alias("matches"), F.max("record_no").alias("records")
+    )
+    best = columns.groupBy("path").agg(
+        F.min_by(F.col("pos") + 1, F.struct(-F.col("matches"), "pos")).alias("by_content"),
+        (F.max("matches") / F.max("records")).alias("match_share"),
+    )
+    return best.where(F.col("match_share") >= min_share)
+
+
+def find_code_columns(files: DataFrame, pattern: str = CODE_PATTERN, min_share: float = MIN_CODE_SHARE) -> DataFrame:
+    """Per (`path`, `content`) file, which column holds the presentation code and how it was `found_by`.
+
+    Only files without a known header have their records read.
+    """
+    opened = _open(files).withColumn("by_alias", position_of("compact_header", CODE_HEADERS))
+    records = delimited.read_records(opened, "path", F.size("header").alias("width"), only_if=F.isnull("by_alias"))
+    column_no = F.coalesce("by_alias", "by_content")
+    found_by = (
+        F.when(F.isnotnull("problem"), "unreadable")
+        .when(F.isnotnull("by_alias"), "alias")
+        .when(F.isnotnull("by_content"), "content")
+        .otherwise("none")
+    )
+    return opened.join(_best_column_by_content(records, pattern, min_share), "path", "left").select(
+        "path",
+        found_by.alias("found_by"),
+        column_no.alias("column_no"),
+        F.try_element_at("header", column_no).alias("column_name"),
+        "match_share",
+    )
+
+
+def hierarchy_rows(files: DataFrame, output: OutputFolder) -> DataFrame:
+    """Per snapshot file and padded presentation code, the first record's details under their canonical names."""
+    detected = materialize(find_code_columns(files))
+    problem = F.when(F.col("found_by") == "unreadable", "unreadable").when(F.isnull("column_no"), "no code column")
+    output.report_skipped(detected.withColumn("problem", problem))
+
+    placed = _open(files.join(detected.where("column_no IS NOT NULL").select("path", "column_no"), "path")).withColumns(
+        {name: leftmost_of("compact_header", (name.replace("_", ""), *other)) for name, other in DETAIL_ALIASES.items()}
+    )
+    month_in_name = F.regexp_substr(file_name("path"), F.lit("(?<=bnf_code_current_)[0-9]{6}"))
+    records = delimited.read_records(
+        placed, "path", "column_no", *DETAIL_ALIASES, F.when(F.isnull("year_month"), month_in_name).alias("file_month")
+    )
+    details = {name: null_if_token(delimited.cell_at(name)) for name in DETAIL_ALIASES}
+    details["year_month"] = F.coalesce(details["year_month"], "file_month")
+    coded = parse_or_drop(records, code=non_blank(null_if_token(delimited.cell_at("column_no"))))
+    rows = coded.withColumns({**details, "bnf_presentation_code": pad_code("code")})
+    return first_per_key(rows, ["path", "bnf_presentation_code"], ["record_no"], keep=list(details))
+
+
+def detect_code_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the presentation-code column of every hierarchy snapshot, by its header or else by its values."""
+    return find_code_columns(lookup_files(spark, data_dir, SNAPSHOT_GLOB))
+
+
+def load_hierarchy_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load all hierarchy snapshots into one table. A file without a month column takes the month in its name."""
+    return hierarchy_rows(lookup_files(spark, data_dir, SNAPSHOT_GLOB), OutputFolder(spark, out_dir))

@@ -1,0 +1,59 @@
+"""Following a medicine across recodings: replaced product codes, and families of codes that were ever linked."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.functions.text import clean_code, non_blank
+from rxlake.operators.frames import parse_or_drop, require_columns
+from rxlake.operators.graph import connected_components, follow_chains
+from rxlake.operators.lookup import Lookup
+from rxlake.operators.selection import last_per_key
+from rxlake.sources.tables import read_table, read_tables
+
+
+def supersession_links(supersessions: DataFrame) -> DataFrame:
+    """Per stripped `vmp_prev`, the `vmp_new` of its last complete entry."""
+    require_columns(supersessions, ("row_ord", "vmp_prev", "vmp_new"), "the supersession list")
+    pairs = supersessions.select(*(non_blank(name).alias(name) for name in ("vmp_prev", "vmp_new")), "row_ord")
+    return last_per_key(pairs.dropna(), ["vmp_prev"], ["row_ord"], keep=["vmp_new"])
+
+
+def current_codes(supersessions: DataFrame) -> DataFrame:
+    """Per replaced code: its successor, and the code at the end of its chain unless that runs into a cycle."""
+    return follow_chains(supersession_links(supersessions).toDF("source", "target")).selectExpr(
+        "source AS vmp_prev",
+        "target AS next_code",
+        "end AS final_code",
+        "CAST(hops AS int) AS hops",
+        "IF(end IS NULL, 'cycle', 'resolved') AS status",
+    )
+
+
+def code_families(crosswalk: DataFrame, supersessions: DataFrame) -> DataFrame:
+    """Every linked code with its family, which is named after its smallest SNOMED code, and the family's size."""
+
+    def node(system: str, code: str) -> Column:
+        return F.concat(F.lit(f"{system}:"), clean_code(code))
+
+    mapped = parse_or_drop(crosswalk, a=node("BNF", "bnf_code"), b=node("SNOMED", "snomed_code"))
+    replaced = parse_or_drop(supersessions, a=node("SNOMED", "vmp_prev"), b=node("SNOMED", "vmp_new"))
+    members = connected_components(mapped.select("a", "b").union(replaced.select("a", "b"))).selectExpr(
+        "substring_index(node, ':', 1) AS code_system", "substring(node, instr(node, ':') + 1) AS code", "component"
+    )
+    is_snomed = F.col("code_system") == "SNOMED"
+    families = members.groupBy("component").agg(
+        F.min(F.when(is_snomed, F.col("code"))).alias("family_id"),
+        F.count_if(~is_snomed).alias("bnf_codes"),
+        F.count_if(is_snomed).alias("snomed_codes"),
+    )
+    return Lookup(families, ["component"]).attach(members).drop("component")
+
+
+def supersession_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow every replaced product code to the code in use today, and expose replacements that loop."""
+    return current_codes(read_table(spark, data_dir, "vmp_supersessions"))
+
+
+def product_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the presentation and product codes that any crosswalk release or replacement ever connected."""
+    return code_families(*read_tables(spark, data_dir, "code_crosswalk", "vmp_supersessions"))

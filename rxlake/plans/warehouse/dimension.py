@@ -1,0 +1,58 @@
+"""The product dimension: every product in the facts, placed in the therapeutic hierarchy."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rxlake.functions.text import matches_glob, non_blank, or_empty, pad_code
+from rxlake.operators.selection import first_per_key
+from rxlake.plans.lookups.hierarchy_files import SNAPSHOT_GLOB
+
+PRODUCT_KEY = ("vmp_amp", "vmp_amp_type")
+LEVELS = ("bnf_chapter", "bnf_section", "bnf_paragraph", "bnf_subparagraph", "bnf_chemical_substance")
+
+_DETAILS = ("bnf_presentation", "year_month", *(name for level in LEVELS for name in (level, f"{level}_code")))
+DIMENSION_COLUMNS = (*PRODUCT_KEY, "bnf_code", "bnf_presentation_code", *_DETAILS, "product_code")
+_WORKING_COLUMNS = ("product_code", "bnf_code", "bnf_presentation_code", "year_month")
+
+
+def newest_snapshot(hierarchy: DataFrame) -> DataFrame:
+    """The first row for each padded presentation code in the snapshot with the greatest file name."""
+    newest = hierarchy.where(matches_glob("source_file", SNAPSHOT_GLOB)).select(F.max("source_file"))
+    rows = hierarchy.where(F.col("source_file") == newest.scalar()).withColumn(
+        "bnf_presentation_code", pad_code(non_blank("bnf_presentation_code"))
+    )
+    return first_per_key(rows.dropna(subset="bnf_presentation_code"), ["bnf_presentation_code"], ["row_ord"], _DETAILS)
+
+
+def describe_products(codes: DataFrame, presentations: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Each distinct product among `codes` with its `bnf_code`, if it has one, and that code's current details."""
+    products = codes.select(*PRODUCT_KEY).distinct().join(
+        presentations.selectExpr("snomed_code AS vmp_amp", "bnf_code"), "vmp_amp", "left"
+    )
+    described = products.join(newest_snapshot(hierarchy), pad_code("bnf_code") == F.col("bnf_presentation_code"), "left")
+    return described.withColumn("product_code", F.col("bnf_presentation")).selectExpr(*DIMENSION_COLUMNS)
+
+
+def split_missing(products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Described products as the dimension, and the missing list of those without a presentation code."""
+    return products.where("bnf_code IS NOT NULL"), products.where("bnf_code IS NULL")
+
+
+def unclassified(dimension: DataFrame) -> DataFrame:
+    """The rows without a therapeutic chapter."""
+    return dimension.where(or_empty("bnf_chapter") == "")
+
+
+def classified(dimension: DataFrame) -> DataFrame:
+    """The rows with a therapeutic chapter."""
+    return dimension.where("bnf_chapter != ''")
+
+
+def for_analysis(dimension: DataFrame) -> DataFrame:
+    """The dimension without the columns that only served to build it."""
+    return dimension.drop(*_WORKING_COLUMNS)
+
+
+def with_attributes(rows: DataFrame, dimension: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
+    """Add dimension columns by `vmp_amp` alone. A code listed under both product types does not multiply rows."""
+    return rows.join(dimension.select("vmp_amp", *attributes).distinct(), "vmp_amp", how)

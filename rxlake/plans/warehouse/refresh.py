@@ -1,0 +1,111 @@
+"""The whole way from raw feeds to clean facts as one job that can be restarted."""
+
+import hashlib
+import logging
+from functools import partial
+from itertools import product
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.errors import MissingInputError
+from rxlake.feeds import FEED_NAMES, FEEDS, PRIMARY_CARE, SCMD, Feed
+from rxlake.functions.numbers import TOTAL_TYPE
+from rxlake.operators.frames import row_for_each, stack, sum_by
+from rxlake.plans.ingest.aggregate import aggregate_feed, conform
+from rxlake.plans.ingest.delivery import from_lines
+from rxlake.plans.ingest.jobs import aggregate_table, ingest
+from rxlake.plans.warehouse.catalog import SOURCE_TABLES, Warehouse, clean_table, facts_table, quarantine_table
+from rxlake.plans.warehouse.stages import store_clean_facts, store_dimension, store_facts
+from rxlake.session import map_together
+from rxlake.sources import filesystem
+from rxlake.sources.outputs import OutputFolder, new_version
+from rxlake.sources.tables import table_path
+
+log = logging.getLogger(__name__)
+
+_COSTS = ("nic", "actual_cost")
+_STORED_AT = {"ingested": aggregate_table, "quarantined": quarantine_table, "mapped": facts_table, "clean": clean_table}
+
+
+def _ingest_feed(warehouse: Warehouse, feed: Feed) -> None:
+    lines = warehouse.source(feed.table)
+    try:
+        ingest(from_lines(lines, feed), warehouse.store)
+    except MissingInputError as error:
+        log.warning("%s; going on with an empty aggregate", error)
+        warehouse.store.note("feed_failures", feed=feed.name, error=str(error))
+        warehouse.store.save(aggregate_table(feed), aggregate_feed(lines, feed))
+
+
+STAGES = {
+    "ingest": lambda warehouse: map_together(warehouse.spark, partial(_ingest_feed, warehouse), FEEDS),
+    "map_primary_care": lambda warehouse: map_together(warehouse.spark, partial(store_facts, warehouse), PRIMARY_CARE),
+    "map_secondary_care": lambda warehouse: store_facts(warehouse, SCMD),
+    "dimension": store_dimension,
+    "clean": store_clean_facts,
+}
+
+
+def _source_state(warehouse: Warehouse) -> str:
+    signatures = (filesystem.signature(warehouse.spark, table_path(warehouse.data_dir, name)) for name in SOURCE_TABLES)
+    return hashlib.sha256(" ".join(signatures).encode()).hexdigest()[:16]
+
+
+def run_stages(warehouse: Warehouse, redo_from: str | None = None) -> None:
+    """Run the stages that are not finished, and every stage after one that runs.
+
+    A finished stage leaves a marker, filed under the marker of the stage before it; the first is filed under the
+    state of the source tables. Changed sources or a repeated stage thus make all later markers obsolete.
+    """
+    if redo_from not in (None, *STAGES):
+        raise ValueError(f"unknown stage {redo_from!r}; choose from {', '.join(STAGES)}")
+    spark, output = warehouse.spark, warehouse.store
+    previous = _source_state(warehouse)
+    for name, run in STAGES.items():
+        folder = f"{output.root}/finished_stages/{name}/{previous}"
+        markers = filesystem.list_names(spark, folder)
+        if markers and name != redo_from:
+            log.info("stage %s is already finished", name)
+            previous = markers[-1]
+        else:
+            run(warehouse)
+            previous = new_version()
+            filesystem.write_text(spark, f"{folder}/{previous}", output.run_id)
+
+
+def reconcile(warehouse: Warehouse) -> DataFrame:
+    """Per feed, the rows and costs of its raw lines and of each table that the stages stored."""
+
+    def costs(rows: DataFrame) -> DataFrame:
+        amounts = (f"CAST({name if name in rows.columns else 0} AS {TOTAL_TYPE}) AS {name}" for name in _COSTS)
+        return rows.selectExpr("1L AS row_count", *amounts)
+
+    def stages_of(feed: Feed) -> DataFrame:
+        stored = {stage: costs(warehouse.store.load(table(feed))) for stage, table in _STORED_AT.items()}
+        return stack({"raw": costs(conform(warehouse.source(feed.table), feed)), **stored}, "stage")
+
+    labels = ["feed", "stage"]
+    totals = sum_by(stack({feed.name: stages_of(feed) for feed in FEEDS}), labels, ["row_count", *_COSTS])
+    return row_for_each(totals, labels, product(FEED_NAMES, ["raw", *_STORED_AT]))
+
+
+def full_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, redo_from: str | None = None
+) -> DataFrame:
+    """Ingest, map, build the dimension and clean; return rows and costs per feed and stage.
+
+    Run again with the same `out_dir`, it goes on after the last finished stage, or repeats everything from
+    `redo_from`. In the result, raw costs equal ingested costs, which equal mapped plus quarantined costs.
+    """
+    output = OutputFolder(spark, out_dir)
+    output.note("refreshes", status="started", data_dir=str(data_dir))
+    try:
+        warehouse = Warehouse(spark, data_dir, output)
+        run_stages(warehouse, redo_from)
+        reconciliation = output.save("reconciliation", reconcile(warehouse), csv=False).rows
+    except Exception as error:
+        output.note("refreshes", status="failed", error=str(error))
+        raise
+    output.note("refreshes", status="succeeded")
+    return reconciliation
