@@ -1,0 +1,145 @@
+"""The full data-quality report over the clean facts and the product dimension.
+
+Spark reduces the tables to a few figures per column; only those are gathered to lay out the document.
+"""
+
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from numbers import Real
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.feeds import FACT_KEY, FACT_MEASURES, FEED_NAMES
+from rxlake.functions.months import valid_month
+from rxlake.functions.numbers import TOTAL_TYPE, percent
+from rxlake.operators import profiling
+from rxlake.operators.frames import parse_or_drop, row_for_each, stack, union_all
+from rxlake.plans.lookups.crosswalk import BRANDED, GENERIC
+from rxlake.plans.quality.derived_tables import DIMENSION_DATASET, match_with_dimension
+from rxlake.plans.warehouse.catalog import Warehouse
+from rxlake.plans.warehouse.cleaning import CLEAN_COLUMNS
+from rxlake.plans.warehouse.dimension import DIMENSION_COLUMNS, PRODUCT_KEY
+from rxlake.session import run_together
+from rxlake.sources.outputs import OutputFolder
+from rxlake.sources.scratch import materialize
+from rxlake.sources.tables import small_table
+
+ALLOWED_VALUES = {"vmp_amp_type": [GENERIC, BRANDED], "generic_shortage": ["0", "1"]}
+CROSS_SECTION = "cross_dataset"
+
+_COLUMN = ["dataset", "column_name"]
+_MEASURE_COUNTS = ["neg_count", "zero_count", "outlier_count"]
+_CROSS_METRICS = ("total_lt_quantity_count", "unmatched_codes", "consistency_pct")
+
+
+def _gather(summary: DataFrame, labels: Sequence[str]) -> dict[tuple, dict]:
+    """A summary with one row per dataset or column, as a dictionary by its labels."""
+    rows = (row.asDict() for row in summary.collect())
+    return {tuple(row.pop(label) for label in labels): row for row in rows}
+
+
+def _column_checks(counts: DataFrame, expected: Sequence[tuple[str, str]]) -> DataFrame:
+    name = F.col("column_name")
+    acceptable = F.coalesce(
+        F.when(name == "year_month", valid_month("value").isNotNull()),
+        *(F.when(name == column, F.col("value").isin(allowed)) for column, allowed in ALLOWED_VALUES.items()),
+        F.lit(True),
+    )
+    checked = row_for_each(profiling.check_values(counts, _COLUMN, acceptable), _COLUMN, expected)
+    return checked.withColumn("ok_pct", percent(F.expr("filled_count - bad_count"), "filled_count", if_empty=100.0))
+
+
+def _measure_profiles(counts: DataFrame, expected: Sequence[tuple[str, str]]) -> DataFrame:
+    measures = counts.where(F.col("column_name").isin(*FACT_MEASURES))
+    profile = profiling.quartile_profile(parse_or_drop(measures, value=F.col("value").try_cast(TOTAL_TYPE)), _COLUMN)
+    wanted = [(dataset, name) for dataset, name in expected if name in FACT_MEASURES]
+    return row_for_each(profile.drop("value_count"), _COLUMN, wanted, _MEASURE_COUNTS)
+
+
+def _cross_checks(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    incoherent = facts.groupBy("feed").agg(F.expr("count_if(total_quantity < quantity) AS total_lt_quantity_count"))
+    return match_with_dimension(facts.select("feed", *PRODUCT_KEY).distinct(), dimension).join(
+        incoherent, "feed", "left"
+    ).fillna(0)
+
+
+def _describe_column(name: str, checked: Mapping, profile: Mapping) -> dict:
+    section = {"missing_count": checked["blank_count"], "cardinality": checked["distinct_count"], **profile}
+    examples = checked["examples"] or []
+    if name == "year_month":
+        section.update(parsed_ok_pct=checked["ok_pct"], bad_examples=examples)
+    if name in ALLOWED_VALUES:
+        section.update(unknown_count=checked["bad_count"], unknown_values=examples)
+    return section
+
+
+def build_report(facts: DataFrame, dimension: DataFrame) -> dict:
+    """The nested report: a section for each feed of the clean `facts`, one for the dimension, and cross checks.
+
+    Both inputs are read several times, so they should be stored tables.
+    """
+    spark = facts.sparkSession
+    datasets = {name: (facts.drop("feed"), CLEAN_COLUMNS[1:]) for name in FEED_NAMES}
+    datasets[DIMENSION_DATASET] = (dimension, DIMENSION_COLUMNS)
+    all_columns = [(name, column) for name, (table, _) in datasets.items() for column in table.columns]
+    tables = {
+        FACT_KEY: facts.withColumnRenamed("feed", "dataset"),
+        PRODUCT_KEY: stack({DIMENSION_DATASET: dimension}, "dataset"),
+    }
+
+    def describe_columns() -> dict[tuple, dict]:
+        values = union_all(profiling.cells(table, table.drop("dataset").columns, "dataset") for table in tables.values())
+        counts = materialize(profiling.value_counts(values, _COLUMN))
+        checks, profiles = run_together(
+            spark,
+            lambda: _gather(_column_checks(counts, all_columns), _COLUMN),
+            lambda: _gather(_measure_profiles(counts, all_columns), _COLUMN),
+        )
+        return {key: _describe_column(key[1], checks[key], profiles.get(key, {})) for key in all_columns}
+
+    def count_duplicates() -> dict[tuple, dict]:
+        counts = union_all(profiling.duplicate_counts(table, ["dataset"], key) for key, table in tables.items())
+        complete = row_for_each(counts, ["dataset"], [(name,) for name in datasets])
+        return _gather(complete.withColumnRenamed("row_count", "rows"), ["dataset"])
+
+    columns, duplicates, cross = run_together(
+        spark, describe_columns, count_duplicates, lambda: _gather(_cross_checks(facts, dimension), ["feed"])
+    )
+    report = {
+        name: {
+            "cols": len(table.columns),
+            **duplicates[(name,)],
+            "expected_columns_missing": [column for column in expected if column not in table.columns],
+            "columns_per_type": dict(Counter(kind for _, kind in table.dtypes)),
+            "constant_columns": [column for column in table.columns if columns[name, column]["cardinality"] <= 1],
+            "columns": {column: columns[name, column] for column in table.columns},
+        }
+        for name, (table, expected) in datasets.items()
+    }
+    report[CROSS_SECTION] = {
+        feed: {**checks, "sample_unmatched": checks["sample_unmatched"] or []} for (feed,), checks in sorted(cross.items())
+    }
+    return report
+
+
+def report_metrics(report: Mapping) -> Iterator[tuple[str, str, str, float | None]]:
+    """The report's figures as (dataset, column, metric, value); `*` is the column of a whole dataset's figures."""
+    for dataset, section in report.items():
+        if dataset == CROSS_SECTION:
+            continue
+        cross = {name: value for name, value in report[CROSS_SECTION].get(dataset, {}).items() if name in _CROSS_METRICS}
+        for column, figures in {"*": {**section, **cross}, **section["columns"]}.items():
+            for metric, value in figures.items():
+                if value is None or isinstance(value, Real):
+                    yield dataset, column, metric, None if value is None else float(value)
+
+
+def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the quality report as one JSON document, and return its figures as a long table."""
+    warehouse = Warehouse(spark, data_dir)
+    warehouse.compute_products_once()
+    report = build_report(materialize(warehouse.clean_facts()), warehouse.dimension)
+    OutputFolder(spark, out_dir).save_document("quality_report", report)
+    schema = "dataset string, column_name string, metric string, metric_value double"
+    return small_table(spark, report_metrics(report), schema)

@@ -1,0 +1,89 @@
+"""Profiles from mergeable sketches: one scan, bounded memory, and almost nothing to shuffle."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.feeds import EPD
+from rxlake.functions.months import valid_month
+from rxlake.functions.numbers import to_number
+from rxlake.functions.text import non_blank
+from rxlake.operators.frames import parse_or_drop, stack
+from rxlake.sources.tables import read_feeds, read_table
+
+# Distinct counts use 2^14 registers, for a standard error of about 0.8%.
+SKETCH_BITS = 14
+# Quantiles are off by at most one rank in this many.
+QUANTILE_ACCURACY = 1000
+
+UNIDENTIFIED_PRACTICE = "-"
+
+
+def monthly_quartiles(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per text measure and valid month: the exact count and range of its numbers, and approximate quartiles."""
+    numbers = parse_or_drop(lines, year_month=valid_month("year_month")).select(
+        "year_month", *(to_number(name).cast("double").alias(name) for name in measures)
+    )
+    summaries = (
+        F.expr(
+            f"struct('{name}' AS measure, count({name}) AS value_count, min({name}) AS min_value, "
+            f"percentile_approx({name}, array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY}) AS q, max({name}) AS max_value)"
+        )
+        for name in measures
+    )
+    months = numbers.groupBy("year_month").agg(F.inline(F.array(*summaries)))
+    return months.where("value_count > 0").selectExpr(
+        "measure", "year_month", "value_count", "min_value", "q[0] AS p25", "q[1] AS median", "q[2] AS p75", "max_value"
+    )
+
+
+def estimate_cardinality(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per text column: its non-empty values counted exactly, their distinct number estimated, and if all are equal."""
+    filled = frame.selectExpr(*(f"nullif({name}, '') AS {name}" for name in columns))
+    summaries = (
+        F.expr(
+            f"struct('{name}' AS column_name, count({name}) AS filled_count, "
+            f"hll_sketch_estimate(hll_sketch_agg(binary({name}), {SKETCH_BITS})) AS approx_distinct, "
+            f"min({name}) <=> max({name}) AS is_constant)"
+        )
+        for name in columns
+    )
+    return filled.agg(F.inline(F.array(*summaries)))
+
+
+def practice_reach(lines: DataFrame) -> DataFrame:
+    """Per substance and month, year or `ALL`: its lines, and the estimated number of practices behind them.
+
+    The lines are sketched once, per month; years and the total are unions of those sketches.
+    """
+    known = parse_or_drop(
+        lines,
+        substance_code=non_blank("bnf_chemical_substance"),
+        month=valid_month("year_month"),
+        practice=non_blank("practice_code"),
+    ).where(F.col("practice") != UNIDENTIFIED_PRACTICE)
+    months = known.groupBy("substance_code", "month").agg(
+        F.count("*").alias("lines"), F.hll_sketch_agg("practice", SKETCH_BITS).alias("practices")
+    )
+    periods = months.selectExpr("*", "explode(array(month, left(month, 4), 'ALL')) AS period")
+    return periods.groupBy("substance_code", "period").agg(
+        F.sum("lines").alias("line_count"), F.hll_sketch_estimate(F.hll_union_agg("practices")).alias("approx_practices")
+    )
+
+
+def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate monthly quartiles of every measure, for feeds that are too large to sort."""
+    feeds = read_feeds(spark, data_dir)
+    return stack({feed.name: monthly_quartiles(lines, list(feed.measures.values())) for feed, lines in feeds.items()})
+
+
+def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the number of distinct values in every column of the feeds."""
+    feeds = read_feeds(spark, data_dir)
+    return stack({feed.name: estimate_cardinality(lines, feed.columns) for feed, lines in feeds.items()})
+
+
+def approx_practice_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many practices prescribe each substance, and so how far a shortage of it would be felt."""
+    return practice_reach(read_table(spark, data_dir, EPD.table))

@@ -1,0 +1,81 @@
+"""How well the feeds agree with each other, nationally and product by product."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.feeds import EPD, PCA, PRIMARY_CARE, SCMD, Feed
+from rxlake.functions.months import valid_month
+from rxlake.functions.numbers import correlation, number_or_zero
+from rxlake.functions.text import non_blank
+from rxlake.operators.frames import parse_or_drop, row_for_each
+from rxlake.plans.warehouse.catalog import Warehouse
+from rxlake.sources.tables import read_feeds
+
+# The pairs of monthly series that are expected to move together.
+COMPARISONS = {
+    "epd_cost_pca_nic": ((EPD, "actual_cost"), (PCA, "nic")),
+    "epd_cost_scmd_cost": ((EPD, "actual_cost"), (SCMD, "actual_cost")),
+    "epd_quantity_scmd_quantity": ((EPD, "total_quantity"), (SCMD, "total_quantity")),
+}
+
+
+def correlate_feeds(facts: DataFrame, *keys: str) -> DataFrame:
+    """Per key and comparison, Pearson's r over the valid months that both feeds have. Nothing is filled in.
+
+    One aggregate lays the feeds side by side, so no series is joined to another.
+    """
+
+    def total(feed: Feed, measure: str) -> Column:
+        return F.expr(f"sum(IF(feed = '{feed.name}', {measure}, NULL))")
+
+    pairs = (
+        F.struct(F.lit(name).alias("comparison"), total(*left).alias("left"), total(*right).alias("right"))
+        for name, (left, right) in COMPARISONS.items()
+    )
+    months = facts.groupBy(*keys, "year_month").agg(F.array(*pairs).alias("pairs"))
+    common = parse_or_drop(months, year_month=valid_month("year_month")).select(*keys, F.inline("pairs")).dropna()
+    return common.groupBy(*keys, "comparison").agg(
+        F.count("*").cast("int").alias("common_months"), correlation("left", "right").alias("pearson_r")
+    )
+
+
+def reconcile_primary_care(prescribed: DataFrame, dispensed: DataFrame) -> DataFrame:
+    """Items and list cost of both feeds' raw lines side by side, per month, care board and presentation."""
+    key = ["year_month", "icb_code", "bnf_code"]
+
+    def totals(lines: DataFrame, feed: Feed) -> DataFrame:
+        placed = parse_or_drop(
+            lines,
+            year_month=valid_month("year_month"),
+            icb_code=non_blank("icb_code"),
+            bnf_code=non_blank(feed.keys["bnf_code"]),
+        )
+        sums = (F.sum(number_or_zero(name)).alias(f"{feed.name.lower()}_{name}") for name in ("items", "nic"))
+        return placed.groupBy(*key).agg(*sums)
+
+    return totals(prescribed, EPD).join(totals(dispensed, PCA), key, "full").selectExpr(
+        *key,
+        "CASE WHEN pca_nic IS NULL THEN 'epd_only' WHEN epd_nic IS NULL THEN 'pca_only' ELSE 'both' END AS presence",
+        "epd_items",
+        "pca_items",
+        "coalesce(epd_items, 0) - coalesce(pca_items, 0) AS items_gap",
+        "epd_nic",
+        "pca_nic",
+        "coalesce(epd_nic, 0) - coalesce(pca_nic, 0) AS nic_gap",
+    )
+
+
+def feed_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate national prescribing with dispensing and with hospital use, month by month."""
+    national = correlate_feeds(Warehouse(spark, data_dir).clean_amounts())
+    return row_for_each(national, ["comparison"], [(name,) for name in COMPARISONS], ["common_months"])
+
+
+def product_feed_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate each product's prescribing with its dispensing and its hospital use."""
+    return correlate_feeds(Warehouse(spark, data_dir).clean_amounts(), "vmp_amp")
+
+
+def prescribed_vs_dispensed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where what was prescribed differs from what was dispensed, or only one feed has it."""
+    return reconcile_primary_care(*read_feeds(spark, data_dir, PRIMARY_CARE).values())

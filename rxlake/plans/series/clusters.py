@@ -1,0 +1,64 @@
+"""Grouping presentations by the shape of their demand, whatever its size."""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.feeds import EPD
+from rxlake.functions.months import month_range, valid_month
+from rxlake.functions.numbers import number_or_zero
+from rxlake.functions.text import non_blank
+from rxlake.operators.frames import parse_or_drop, sum_by
+from rxlake.operators.training import DEFAULT_SEED, in_stable_order
+from rxlake.sources.scratch import materialize_and_measure
+from rxlake.sources.tables import read_table
+
+# A presentation is clustered if it had demand in at least this share of the months.
+MIN_ACTIVE_SHARE = 0.75
+
+
+def demand_profiles(lines: DataFrame, first_month: str, last_month: str) -> DataFrame:
+    """Per regularly prescribed `bnf_code`: its `mean_items`, and its `profile` of monthly items over that mean."""
+    months = month_range(first_month, last_month)
+    written = lines.groupBy("bnf_code", "year_month").agg(F.sum(number_or_zero("items")).alias("items"))
+    parsed = parse_or_drop(written, bnf_code=non_blank("bnf_code"), year_month=valid_month("year_month"))
+    inside = parsed.where(F.col("year_month").between(first_month, last_month)).repartition("bnf_code")
+    codes = sum_by(inside, ["bnf_code", "year_month"], ["items"]).groupBy("bnf_code").agg(
+        F.map_from_entries(F.collect_list(F.struct("year_month", "items"))).alias("by_month"),
+        F.expr("count_if(items > 0) AS active_months"),
+        F.sum("items").cast("double").alias("total"),
+    )
+    regular = codes.where((F.col("active_months") >= MIN_ACTIVE_SHARE * len(months)) & (F.col("total") > 0))
+    shares = (f"coalesce(by_month['{month}'], 0) / total * {len(months)}" for month in months)
+    return regular.selectExpr("bnf_code", f"total / {len(months)} AS mean_items", f"array({', '.join(shares)}) AS profile")
+
+
+def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Give each profile a k-means `cluster_id`, and its Euclidean `distance` from the mean of that cluster."""
+    profiles, found = materialize_and_measure(profiles, count=F.count("*"), width=F.max(F.size("profile")))
+    if found["count"]:
+        points = profiles.withColumn("features", array_to_vector("profile"))
+        learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-2, predictionCol="cluster_id")
+        assigned = learner.fit(in_stable_order(points, ["bnf_code"], found["count"])).transform(points)
+    else:
+        assigned = profiles.withColumn("cluster_id", F.lit(0))
+    means = (f"avg(profile[{month}])" for month in range(found["width"] or 1))
+    centres = assigned.groupBy("cluster_id").agg(F.expr(f"array({', '.join(means)}) AS centre"))
+    squares = "zip_with(profile, centre, (x, c) -> pow(x - c, 2))"
+    return assigned.join(F.broadcast(centres), "cluster_id").selectExpr(
+        "bnf_code", "mean_items", "cluster_id", f"sqrt(aggregate({squares}, 0D, (total, x) -> total + x)) AS distance"
+    )
+
+
+def demand_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    first_month: str = "202306",
+    last_month: str = "202505",
+    clusters: int = 5,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Cluster presentations by their monthly prescribing, which separates steady, rising, fading and seasonal ones."""
+    profiles = demand_profiles(read_table(spark, data_dir, EPD.table), first_month, last_month)
+    return cluster_profiles(profiles, clusters, seed)

@@ -1,0 +1,30 @@
+"""Diagnostics of the national monthly cost of each clean feed."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rxlake.operators.decomposition import decompose
+from rxlake.operators.series import Series, complete_months, rolling_statistics, with_features
+from rxlake.operators.stationarity import gather_series, with_adf, with_kpss
+from rxlake.plans.reports.costs import feed_cost, totals_by_month
+from rxlake.plans.warehouse.catalog import Warehouse
+
+NATIONAL_SERIES = Series(("feed",))
+
+
+def _national_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals_by_month(Warehouse(spark, data_dir).clean_amounts().withColumn("cost", feed_cost()), measures=["cost"])
+
+
+def national_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both stationarity tests on each feed's national cost, skipping absent months. They may disagree."""
+    tested = with_kpss(with_adf(gather_series(_national_costs(spark, data_dir), NATIONAL_SERIES)))
+    names = {"statistic": "statistic", "p_value": "p_value", "is_stationary": "stationary"}
+    results = (f"{test}.{field} AS {test}_{name}" for test in ("adf", "kpss") for field, name in names.items())
+    return tested.selectExpr("feed", "month_count", *results)
+
+
+def national_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's national cost with its gaps filled, its rolling statistics and its seasonal components."""
+    filled = complete_months(_national_costs(spark, data_dir), NATIONAL_SERIES)
+    smoothed = with_features(filled, NATIONAL_SERIES, rolling_statistics(NATIONAL_SERIES))
+    return decompose(smoothed, NATIONAL_SERIES).drop("status")

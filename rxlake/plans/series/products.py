@@ -1,0 +1,93 @@
+"""The monthly cost series of every product in every feed, and what can be read from each."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.feeds import FEEDS, Feed
+from rxlake.functions.months import month_start
+from rxlake.functions.numbers import number_or_zero
+from rxlake.functions.text import non_blank
+from rxlake.operators import series
+from rxlake.operators.decomposition import decompose
+from rxlake.operators.frames import parse_or_drop, stack, sum_by
+from rxlake.operators.stationarity import gather_series, with_adf, with_kpss
+from rxlake.sources.tables import read_feeds
+
+PRODUCT_SERIES = series.Series(("feed", "product_code"))
+
+
+def monthly_costs(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Per feed, stripped `product_code` and valid month with lines, the exact `cost`. Codes are not mapped.
+
+    The result is partitioned by series, which is what every later window and aggregate needs.
+    """
+
+    def costs(feed: Feed, lines: DataFrame) -> DataFrame:
+        return lines.groupBy(F.col(feed.keys[feed.product]).alias("product_code"), "year_month").agg(
+            F.sum(number_or_zero(feed.measures[feed.cost])).alias("cost")
+        )
+
+    # Summing under the keys as written comes first, so that they are parsed once per group and not once per line.
+    written = stack({feed.name: costs(feed, lines) for feed, lines in feeds.items()})
+    parsed = parse_or_drop(written, product_code=non_blank("product_code"), month_start=month_start("year_month"))
+    return sum_by(parsed.repartition(*PRODUCT_SERIES.keys), [*PRODUCT_SERIES.keys, "month_start"], ["cost"])
+
+
+def cost_series(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
+    """`monthly_cost_series` for some of the feeds."""
+    return series.complete_months(monthly_costs(read_feeds(spark, data_dir, feeds)), PRODUCT_SERIES)
+
+
+def _features(spark: SparkSession, data_dir: str, formulas: Mapping[str, str]) -> DataFrame:
+    return series.with_features(cost_series(spark, data_dir, FEEDS), PRODUCT_SERIES, formulas).drop("is_filled")
+
+
+def _observed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gather_series(monthly_costs(read_feeds(spark, data_dir)), PRODUCT_SERIES)
+
+
+def _verdicts(tested: DataFrame, test: str) -> DataFrame:
+    status = f"IF({test}.statistic IS NULL, 'untestable', 'ok') AS status"
+    return tested.selectExpr(*PRODUCT_SERIES.keys, "month_count", status, f"{test}.*")
+
+
+def monthly_cost_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's cost from its first month to its last. A month without lines repeats the one before."""
+    return cost_series(spark, data_dir, FEEDS)
+
+
+def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trailing three-month mean and standard deviation, and the monthly change, of each product's cost."""
+    return _features(spark, data_dir, series.rolling_statistics(PRODUCT_SERIES))
+
+
+def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's cost 1, 2, 3, 6 and 12 months earlier, and its absolute and relative change since."""
+    return _features(spark, data_dir, series.lag_formulas(PRODUCT_SERIES))
+
+
+def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing summaries of each product's cost, and how the month compares with them."""
+    return _features(spark, data_dir, series.rolling_formulas(PRODUCT_SERIES))
+
+
+def trend_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slope, momentum and acceleration of each product's cost, and the quarter of the year."""
+    return _features(spark, data_dir, series.trend_formulas(PRODUCT_SERIES) | series.calendar_formulas())
+
+
+def seasonal_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each product's cost into trend, yearly pattern and remainder, given at least two years of it."""
+    return decompose(cost_series(spark, data_dir, FEEDS), PRODUCT_SERIES).drop("is_filled")
+
+
+def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each product's observed monthly costs for a unit root (augmented Dickey-Fuller)."""
+    return _verdicts(with_adf(_observed_series(spark, data_dir)), "adf")
+
+
+def kpss_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether each product's observed monthly costs are stationary around a level (KPSS)."""
+    return _verdicts(with_kpss(_observed_series(spark, data_dir)), "kpss")

@@ -1,0 +1,82 @@
+"""Shortage episodes, the unbroken runs of months with a price concession, and what they cost."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rxlake.feeds import EPD
+from rxlake.functions.months import month_number, month_start, month_text, months_from
+from rxlake.functions.numbers import ratio, sum_where, to_number
+from rxlake.functions.text import non_blank
+from rxlake.operators.frames import parse_or_drop
+from rxlake.plans.reports.costs import totals_by_month
+from rxlake.plans.warehouse.catalog import Warehouse
+from rxlake.sources.tables import read_table
+
+BASELINE_MONTHS = 3
+
+
+def find_episodes(concessions: DataFrame) -> DataFrame:
+    """One row per product and episode, with its length, the gap since the one before and its highest price."""
+    listed = parse_or_drop(concessions, vmp=non_blank("vmp"), month=month_start("year_month"))
+    months = listed.groupBy("vmp", "month").agg(F.max(to_number("price_concession")).alias("price"))
+    product = Window.partitionBy("vmp")
+    # Month number minus row number is constant along a run, and grows by the length of each gap.
+    runs = months.withColumn("run", month_number("month") - F.row_number().over(product.orderBy("month")))
+    episodes = runs.groupBy("vmp", "run").agg(
+        F.min("month").alias("first"),
+        F.max("month").alias("last"),
+        F.count("*").cast("int").alias("month_count"),
+        F.max("price").alias("peak_price"),
+    )
+    in_order = product.orderBy("run")
+    return episodes.select(
+        "vmp",
+        month_text("first").alias("start_month"),
+        month_text("last").alias("end_month"),
+        "month_count",
+        F.row_number().over(in_order).alias("episode_no"),
+        (F.col("run") - F.lag("run").over(in_order)).alias("months_since_previous"),
+        "peak_price",
+        (F.col("last") == listed.select(F.max("month")).scalar()).alias("is_ongoing"),
+    )
+
+
+def excess_cost(episodes: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per episode with facts: its cost against the unit cost of the unflagged months just before it."""
+    months = totals_by_month(facts, "vmp_amp", "generic_shortage", measures=["actual_cost", "total_quantity"])
+    first = month_start("start_month")
+    # Listing each episode's months turns the range condition into an equi-join.
+    spans = episodes.withColumn(
+        "month_start", F.explode(months_from(F.add_months(first, -BASELINE_MONTHS), month_start("end_month")))
+    ).withColumn("during", F.col("month_start") >= first)
+    during = F.col("during")
+    before = ~during & (F.col("generic_shortage") == 0)
+    key = ["vmp", "start_month", "end_month"]
+    totals = spans.join(months.withColumnRenamed("vmp_amp", "vmp"), ["vmp", "month_start"]).groupBy(*key).agg(
+        F.bool_or(during).alias("has_facts"),
+        sum_where(during, "actual_cost").alias("actual_cost"),
+        sum_where(during, "total_quantity").alias("total_quantity"),
+        sum_where(before, "actual_cost").alias("cost_before"),
+        sum_where(before, "total_quantity").alias("quantity_before"),
+    )
+    baseline = F.when(F.expr("cost_before > 0 AND quantity_before > 0"), ratio("cost_before", "quantity_before"))
+    usual_cost = F.when(F.col("total_quantity") > 0, F.col("total_quantity") * baseline)
+    return totals.where("has_facts").select(
+        *key,
+        "actual_cost",
+        "total_quantity",
+        baseline.alias("baseline_unit_cost"),
+        ratio("actual_cost", usual_cost).alias("uplift_ratio"),
+        (F.col("actual_cost") - usual_cost).alias("excess_cost"),
+    )
+
+
+def shortage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condense the monthly price concessions into episodes, and mark those that are still going on."""
+    return find_episodes(read_table(spark, data_dir, "price_concessions"))
+
+
+def shortage_excess_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how much more prescribing cost during each episode than it would have at the earlier unit cost."""
+    warehouse = Warehouse(spark, data_dir)
+    return excess_cost(find_episodes(warehouse.source("price_concessions")), warehouse.clean_amounts([EPD]))

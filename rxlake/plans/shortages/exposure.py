@@ -1,0 +1,74 @@
+"""Who is exposed to shortages, from the raw lines: practices by what they prescribe, generics by who supplies them."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.feeds import EPD, PCA
+from rxlake.functions.months import valid_month
+from rxlake.functions.numbers import number_or_zero, percent, ratio, sum_where, to_number
+from rxlake.functions.text import non_blank, strip
+from rxlake.operators.frames import parse_or_drop
+from rxlake.operators.lookup import Lookup
+from rxlake.plans.lookups.crosswalk import GENERIC, products_by_presentation
+from rxlake.plans.warehouse.cleaning import replace_superseded, shortage_months
+from rxlake.sources.tables import read_table, read_tables
+
+SHORTAGE_LOOKUPS = ("code_crosswalk", "vmp_supersessions", "price_concessions")
+
+
+def presentations_in_shortage(products: DataFrame, supersessions: DataFrame, concessions: DataFrame) -> Lookup:
+    """By `year_month` and `bnf_code`, the `short_generic` that a presentation stood for in a month of shortage."""
+    generics = products.where(F.col("vmp_amp_type") == GENERIC).select("bnf_code", strip("vmp_amp").alias("vmp_amp"))
+    listed = replace_superseded(generics, supersessions).join(shortage_months(concessions), "vmp_amp")
+    return Lookup(listed.selectExpr("year_month", "bnf_code", "vmp_amp AS short_generic"), ["year_month", "bnf_code"])
+
+
+def practice_exposure(lines: DataFrame, shortages: Lookup) -> DataFrame:
+    """Per practice and month, all prescribed items and cost, and the part that was of generics in shortage."""
+    key = ["practice_code", "year_month"]
+    placed = parse_or_drop(lines, practice_code=non_blank("practice_code"), year_month=valid_month("year_month"))
+    generics = shortages.attach(placed.withColumn("bnf_code", strip("bnf_code"))).groupBy(*key, "short_generic").agg(
+        *(F.sum(number_or_zero(name)).alias(name) for name in ("items", "actual_cost"))
+    )
+    short = F.isnotnull("short_generic")
+    practices = generics.groupBy(*key).agg(
+        F.sum("items").alias("items"),
+        F.sum("actual_cost").alias("actual_cost"),
+        sum_where(short, "items").alias("shortage_items"),
+        sum_where(short, "actual_cost").alias("shortage_cost"),
+        F.count("short_generic").alias("shortage_products"),
+    )
+    return practices.withColumn("shortage_item_pct", percent("shortage_items", "items"))
+
+
+def supplier_shares(lines: DataFrame) -> DataFrame:
+    """Per generic and month: its suppliers, the largest one's share, and the sum of squared shares."""
+    key = ["generic_code", "year_month"]
+    supplied = parse_or_drop(
+        lines,
+        generic_code=non_blank("generic_bnf_equivalent_code"),
+        year_month=valid_month("year_month"),
+        supplier=F.lower(non_blank("supplier_name")),
+        quantity=to_number("total_quantity"),
+    )
+    suppliers = supplied.where("quantity > 0").groupBy(*key, "supplier").agg(F.sum("quantity").alias("quantity"))
+    total = F.sum("quantity")
+    return suppliers.groupBy(*key).agg(
+        total.alias("total_quantity"),
+        F.count("*").alias("suppliers"),
+        F.min_by("supplier", F.struct(-F.col("quantity"), "supplier")).alias("top_supplier"),
+        ratio(F.max("quantity"), total).alias("top_share"),
+        (F.sum(F.pow("quantity", 2)) / F.pow(total, 2)).alias("concentration"),
+    )
+
+
+def practice_shortage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of each practice's monthly prescribing was hit by shortages."""
+    lines, crosswalk, supersessions, concessions = read_tables(spark, data_dir, EPD.table, *SHORTAGE_LOOKUPS)
+    shortages = presentations_in_shortage(products_by_presentation(crosswalk), supersessions, concessions)
+    return practice_exposure(lines, shortages)
+
+
+def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each generic's monthly dispensing rests on few suppliers, which makes a shortage likelier."""
+    return supplier_shares(read_table(spark, data_dir, PCA.table))

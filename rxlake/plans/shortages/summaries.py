@@ -1,0 +1,96 @@
+"""How often, and for which products, the clean facts are flagged as in shortage."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.feeds import EPD, feed_named
+from rxlake.functions.months import month_start, valid_month
+from rxlake.functions.numbers import percent, rounded_ratio, sum_where
+from rxlake.operators.frames import sum_by
+from rxlake.operators.ordering import with_global_rank
+from rxlake.operators.selection import top_rows
+from rxlake.plans.warehouse.catalog import Warehouse
+from rxlake.plans.warehouse.dimension import with_attributes
+from rxlake.sources.scratch import materialize
+
+
+def _most_flagged(rows: DataFrame, key: str, count: int) -> DataFrame:
+    flagged = sum_by(rows, [key], ["flagged_rows"]).where("flagged_rows > 0")
+    return top_rows(flagged, [F.desc("flagged_rows"), key], count, "shortage_rank").drop("flagged_rows")
+
+
+def headline_figures(facts: DataFrame) -> DataFrame:
+    """Per feed: flagged rows, their share of all rows, the products among them and their list cost."""
+    # All unflagged rows of a feed fall into one group, which each task reduces to a single row.
+    product_if_flagged = F.expr("IF(generic_shortage = 1, vmp_amp, NULL) AS product")
+    products = facts.groupBy("feed", product_if_flagged).agg(F.count("*").alias("rows"), F.sum("nic").alias("nic"))
+    flagged = F.isnotnull("product")
+    return products.groupBy("feed").agg(
+        sum_where(flagged, "rows").alias("total_shortage_instances"),
+        percent(sum_where(flagged, "rows"), F.sum("rows")).alias("shortage_rate_pct"),
+        F.count("product").alias("products_affected"),
+        sum_where(flagged, "nic").alias("total_cost_impact"),
+    )
+
+
+def rank_products(facts: DataFrame) -> DataFrame:
+    """Every product that was ever flagged, ranked by flagged rows, with their share and its whole list cost."""
+    flagged = F.sum("generic_shortage")
+    products = facts.groupBy("vmp_amp").agg(
+        flagged.alias("shortage_count"),
+        rounded_ratio(flagged, F.count("*"), 2).cast("decimal(3,2)").alias("shortage_rate"),
+        F.bround(F.sum("nic"), 2).cast("decimal(38,2)").alias("total_nic"),
+    )
+    ranked = with_global_rank(products.where("shortage_count > 0"), [F.desc("shortage_count"), "vmp_amp"], "shortage_rank")
+    return ranked.withColumn("in_top_20", F.col("shortage_rank") <= 20)
+
+
+def cost_in_and_out_of_shortage(facts: DataFrame, count: int) -> DataFrame:
+    """For the `count` most flagged products, the list cost of each valid month split by the flag."""
+    flagged = F.col("generic_shortage") == 1
+    months = materialize(
+        facts.groupBy("vmp_amp", "year_month").agg(
+            sum_where(~flagged, "nic").alias("nic_not_in_shortage"),
+            sum_where(flagged, "nic").alias("nic_in_shortage"),
+            F.count_if(flagged).alias("flagged_rows"),
+        )
+    )
+    chosen = months.join(_most_flagged(months, "vmp_amp", count), "vmp_amp", "left_semi")
+    return chosen.where(valid_month("year_month").isNotNull()).drop("flagged_rows")
+
+
+def presentation_panel(facts: DataFrame, dimension: DataFrame, count: int, month_count: int) -> DataFrame:
+    """The `count` most flagged presentation names over the latest months of the facts; an empty cell is 0."""
+    flags = facts.withColumnRenamed("generic_shortage", "flagged_rows")
+    figures = ["actual_cost", "flagged_rows"]
+    named = with_attributes(sum_by(flags, ["vmp_amp", "year_month"], figures), dimension, "bnf_presentation", how="left")
+    key = ["bnf_presentation", "month_start"]
+    cells = materialize(sum_by(named.withColumn("month_start", month_start("year_month")), key, figures))
+
+    latest = cells.select("month_start").distinct().orderBy(F.desc_nulls_last("month_start")).limit(month_count)
+    names = _most_flagged(cells.where("bnf_presentation != ''"), "bnf_presentation", count)
+    grid = names.withColumn("months", latest.select(F.collect_list("month_start")).scalar())
+    return grid.withColumn("month_start", F.explode("months")).join(cells, key, "left").selectExpr(
+        *key, "shortage_rank", "coalesce(actual_cost, 0) AS actual_cost", "IF(flagged_rows > 0, 1, 0) AS generic_shortage"
+    )
+
+
+def shortage_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline shortage figures of each feed. Hospitals report no list cost, so their cost impact is 0."""
+    return headline_figures(Warehouse(spark, data_dir).clean_facts())
+
+
+def product_shortage_ranking(spark: SparkSession, data_dir: str, feed: str = "PCA") -> DataFrame:
+    """Rank products by how many of a feed's fact rows were in shortage."""
+    return rank_products(Warehouse(spark, data_dir).clean_facts([feed_named(feed)]))
+
+
+def shortage_cost_pivot(spark: SparkSession, data_dir: str, feed: str = "PCA", count: int = 5) -> DataFrame:
+    """Compare monthly cost in and out of shortage for the products most often in shortage."""
+    return cost_in_and_out_of_shortage(Warehouse(spark, data_dir).clean_facts([feed_named(feed)]), count)
+
+
+def shortage_presentation_panel(spark: SparkSession, data_dir: str, count: int = 10, month_count: int = 29) -> DataFrame:
+    """A panel without gaps, ready to chart, of prescribing cost and shortage status for the worst presentations."""
+    warehouse = Warehouse(spark, data_dir)
+    return presentation_panel(warehouse.clean_facts([EPD]), warehouse.dimension, count, month_count)
