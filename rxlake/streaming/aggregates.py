@@ -1,0 +1,84 @@
+"""Stored aggregates that are kept current as lines arrive."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.feeds import EPD, PCA
+from rxlake.functions.months import valid_month
+from rxlake.functions.numbers import number_or_zero, sum_where
+from rxlake.functions.text import or_empty, strip
+from rxlake.operators.frames import parse_or_drop, sum_by
+from rxlake.operators.lookup import Lookup
+from rxlake.plans.ingest.aggregate import conform
+from rxlake.plans.lookups.crosswalk import products_by_presentation
+from rxlake.plans.shortages.exposure import SHORTAGE_LOOKUPS, presentations_in_shortage
+from rxlake.sources.monthly_table import MonthlyTable, replace_by
+from rxlake.sources.outputs import OutputFolder
+from rxlake.sources.tables import read_tables
+from rxlake.streaming.runner import Pace, into_table, run, stored_rows, stream_lines
+
+_BOARD_MONTH = ["year_month", "icb_code"]
+
+
+def stream_ingest_epd(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Add arriving prescribing lines to the stored aggregate, and return that once all have been read.
+
+    The aggregate has too many keys to hold as stream state for ever. The stored table is the state: each batch is
+    summed on its own and added to the months that it touches.
+    """
+    pace = Pace(files_per_batch, interval)
+    table = MonthlyTable(spark, f"{OutputFolder(spark, out_dir).root}/EPD_live_aggregate")
+    lines = conform(stream_lines(spark, data_dir, EPD, pace), EPD)
+    total = partial(sum_by, keys=EPD.keys, measures=EPD.measures)
+
+    def add(rows: DataFrame, **notes: int) -> None:
+        table.upsert(total(rows), lambda stored, added: total(stored.unionByName(added)), **notes)
+
+    run(pace, into_table(lines, table, add))
+    return stored_rows(table, total(lines))
+
+
+def board_shortage_totals(lines: DataFrame, products: Lookup, shortages: Lookup) -> DataFrame:
+    """Per valid month and care board: dispensing lines and list cost, in all and in shortage. Streaming or not."""
+    placed = parse_or_drop(lines, year_month=valid_month("year_month")).select(
+        "year_month",
+        or_empty(strip("icb_code")).alias("icb_code"),
+        strip("bnf_presentation_code").alias("bnf_code"),
+        number_or_zero("nic").alias("nic"),
+    )
+    return shortages.attach(products.attach(placed)).groupBy(*_BOARD_MONTH).agg(
+        F.count("*").alias("line_count"),
+        F.count_if(F.isnull("vmp_amp")).alias("unmapped_lines"),
+        F.count("short_generic").alias("shortage_lines"),
+        F.sum("nic").alias("nic"),
+        sum_where(F.isnotnull("short_generic"), "nic").alias("shortage_nic"),
+    )
+
+
+def stream_shortage_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep a stored view of how much of each care board's monthly dispensing is in shortage, and return it.
+
+    The running totals, one per month and board, are stream state. The lookups are read once, at the start.
+    """
+    pace = Pace(files_per_batch, interval)
+    crosswalk, supersessions, concessions = read_tables(spark, data_dir, *SHORTAGE_LOOKUPS)
+    products = Lookup(products_by_presentation(crosswalk).drop("source_file"), ["bnf_code"])
+    shortages = presentations_in_shortage(products.table, supersessions, concessions)
+    totals = board_shortage_totals(stream_lines(spark, data_dir, PCA, pace), products, shortages)
+    table = MonthlyTable(spark, f"{OutputFolder(spark, out_dir).root}/shortage_monitor")
+    run(pace, into_table(totals, table, partial(table.upsert, merge=replace_by(_BOARD_MONTH))).outputMode("update"))
+    return stored_rows(table, totals)

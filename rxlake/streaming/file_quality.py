@@ -1,0 +1,71 @@
+"""Validating hospital lines as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from rxlake.feeds import SCMD
+from rxlake.functions.months import file_period, valid_month
+from rxlake.functions.numbers import to_number
+from rxlake.plans.ingest.revisions import key_problem
+from rxlake.sources.outputs import OutputFolder
+from rxlake.sources.tables import small_table
+from rxlake.streaming.runner import Pace, run, stream_lines
+
+REASONS = ("bad_month", "blank_key", "bad_measure")
+
+
+def with_reason(lines: DataFrame) -> DataFrame:
+    """Add the first of `REASONS` for which a hospital line is rejected; it is null for an accepted line."""
+    quantity, cost = map(to_number, SCMD.measures.values())
+    return lines.withColumn("reason", F.coalesce(key_problem(), F.when(quantity.isNull() | cost.isNull(), "bad_measure")))
+
+
+def scorecard(judged: DataFrame) -> DataFrame:
+    """Per delivered file: its lines by outcome, and the accepted ones that are negative or for an earlier month."""
+    accepted = F.isnull("reason")
+    negative = F.least(*map(to_number, SCMD.measures.values())) < 0
+    late = valid_month("year_month") < file_period("source_file")
+    return judged.groupBy("source_file").agg(
+        F.count("*").alias("line_count"),
+        *(F.count_if(F.col("reason") == reason).alias(f"{reason}_lines") for reason in REASONS),
+        F.count_if(accepted).alias("accepted_lines"),
+        F.count_if(accepted & negative).alias("negative_lines"),
+        F.count_if(accepted & late).alias("late_lines"),
+    )
+
+
+def stream_file_quality(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Sort arriving hospital lines into accepted and quarantined ones, and return the scorecard of each file.
+
+    `SCMD_accepted_lines` and `SCMD_quarantined_lines` are plain Parquet tables, appended to exactly once by
+    Spark's file sink. The scorecard is stream state, and is stored after every batch.
+    """
+    pace = Pace(files_per_batch, interval)
+    output = OutputFolder(spark, out_dir)
+    judged = with_reason(stream_lines(spark, data_dir, SCMD, pace))
+    scores = scorecard(judged)
+
+    def writer(rows: DataFrame, name: str) -> DataStreamWriter:
+        return rows.writeStream.option("checkpointLocation", f"{output.root}/progress/{name}")
+
+    def appended(rows: DataFrame, name: str) -> DataStreamWriter:
+        return writer(rows, name).format("parquet").option("path", f"{output.root}/{name}")
+
+    def store_scores(rows: DataFrame, _batch: int) -> None:
+        output.save("SCMD_scorecard", rows, csv=False)
+
+    run(
+        pace,
+        appended(judged.where("reason IS NULL").drop("reason"), "SCMD_accepted_lines"),
+        appended(judged.where("reason IS NOT NULL"), "SCMD_quarantined_lines"),
+        writer(scores, "SCMD_scorecard").outputMode("complete").foreachBatch(store_scores),
+    )
+    stored = output.load("SCMD_scorecard")
+    return small_table(spark, [], scores.schema) if stored is None else stored

@@ -1,0 +1,66 @@
+"""Removing prescribing lines that are delivered more than once.
+
+A copy may come years after its original, so nothing can be forgotten. The kept lines themselves are the memory:
+each batch is reduced to distinct lines and checked against the fingerprints stored for its own months. Unlike
+`dropDuplicates` on a stream, this merges copies before the shuffle, so a line sent a billion times is no burden.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.feeds import EPD
+from rxlake.functions.numbers import TOTAL_TYPE, number_or_zero
+from rxlake.functions.text import or_empty
+from rxlake.operators.frames import sum_by
+from rxlake.operators.selection import first_per_key
+from rxlake.sources.monthly_table import MonthlyTable, month_partition
+from rxlake.sources.outputs import OutputFolder
+from rxlake.streaming.runner import Pace, into_table, run, stored_rows, stream_lines
+
+_TOTALS_SCHEMA = f"year_month string, lines bigint, cost {TOTAL_TYPE}"
+
+
+def fingerprint(columns: Sequence[str]) -> Column:
+    """The SHA-256 of text columns. Each is preceded by its length, so different rows never give the same input."""
+    parts = ", ".join(f"string(coalesce(octet_length({name}), -1)), {name}" for name in columns)
+    return F.expr(f"unhex(sha2(concat_ws(':', {parts}), 256))")
+
+
+def _month_totals(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(or_empty("year_month").alias("year_month")).agg(
+        F.count("*").alias("lines"), F.sum(number_or_zero("actual_cost")).alias("cost")
+    )
+
+
+def keep_new_lines(table: MonthlyTable, lines: DataFrame, **notes: int) -> None:
+    """Append one copy of each line that the table lacks, and record all that was received, in one commit."""
+    received = table.write_page("received", _month_totals(lines), months=F.collect_set(month_partition()))
+    fresh = first_per_key(lines.withColumn("fingerprint", fingerprint(EPD.columns)), ["fingerprint"], ["source_file"])
+    if table.exists:
+        fresh = fresh.join(table.read(set(received.measured["months"])), "fingerprint", "left_anti")
+    table.append(fresh, **received.note, **notes)
+
+
+def stream_drop_resent_lines(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Store each distinct prescribing line once; return the lines and cost kept and dropped per month as written.
+
+    Lines are copies if they are equal in everything but the file that they came in.
+    """
+    pace = Pace(files_per_batch, interval)
+    table = MonthlyTable(spark, f"{OutputFolder(spark, out_dir).root}/EPD_distinct_lines")
+    lines = stream_lines(spark, data_dir, EPD, pace)
+    run(pace, into_table(lines, table, lambda rows, **notes: keep_new_lines(table, rows, **notes)))
+
+    received = sum_by(table.read_pages("received", _TOTALS_SCHEMA), ["year_month"], ["lines", "cost"])
+    kept = _month_totals(stored_rows(table, lines)).toDF("year_month", "kept_lines", "kept_cost")
+    return received.join(kept, "year_month").selectExpr(
+        "year_month", "kept_lines", "lines - kept_lines AS dropped_lines", "kept_cost", "cost - kept_cost AS dropped_cost"
+    )

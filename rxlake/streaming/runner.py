@@ -1,0 +1,72 @@
+"""Reading a feed as a stream, and running streams to completion or for good."""
+
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from rxlake.errors import MissingInputError
+from rxlake.feeds import Feed
+from rxlake.sources import filesystem
+from rxlake.sources.monthly_table import MonthlyTable
+from rxlake.sources.tables import has_table, small_table, table_path
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream is consumed.
+
+    `files_per_batch` bounds the size of a batch. Without an `interval`, such as "5 minutes", a job takes what has
+    arrived and returns; with one, it keeps running until it is stopped.
+    """
+
+    files_per_batch: int | None = None
+    interval: str | None = None
+
+
+def stream_lines(spark: SparkSession, data_dir: str, feed: Feed, pace: Pace) -> DataFrame:
+    """The feed's lines as a stream with a declared schema in which every column is text."""
+    if not has_table(spark, data_dir, feed.table):
+        raise MissingInputError(f"table {feed.table} is not in {data_dir}")
+    path = table_path(data_dir, feed.table)
+    if not filesystem.is_folder(spark, path):
+        # The file source takes folders and patterns, so a lone file is named by a pattern that only it matches.
+        path = re.sub(r"(.)$", r"[\1]", path)
+    reader = spark.readStream.schema(", ".join(f"{name} string" for name in (*feed.columns, "source_file")))
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader.parquet(path)
+
+
+def into_table(stream: DataFrame, table: MonthlyTable, commit: Callable[..., None]) -> DataStreamWriter:
+    """A writer that calls `commit(rows, batch=number)` exactly once per batch; that must commit `batch` as a note.
+
+    After a stop Spark offers the last batch again, and the note tells whether the table already has it.
+    """
+
+    def commit_once(rows: DataFrame, number: int) -> None:
+        if number > table.notes.get("batch", -1):
+            commit(rows, batch=number)
+
+    return stream.writeStream.foreachBatch(commit_once).option("checkpointLocation", f"{table.root}/progress")
+
+
+def run(pace: Pace, *writers: DataStreamWriter) -> None:
+    """Run the streams side by side until all have ended. If one fails, the others are stopped."""
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    queries = []
+    try:
+        for writer in writers:
+            queries.append(writer.trigger(**trigger).start())
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def stored_rows(table: MonthlyTable, like: DataFrame) -> DataFrame:
+    """The table's rows; before the first batch, no rows in the shape of the stream that feeds it."""
+    return table.read() if table.exists else small_table(table.spark, [], like.schema)
