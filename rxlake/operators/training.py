@@ -8,11 +8,19 @@ from pyspark.sql import DataFrame
 DEFAULT_SEED = 42
 
 
-def in_stable_order(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
-    """Lay `count` rows out in a way that depends only on their unique `key`.
-
-    MLlib draws its random numbers per partition and row, so a seed alone would not give the same model on another
-    cluster, after a lost executor, or when unrelated rows change. The number of partitions grows with the square
-    root of the rows: 2 for ten thousand, 20 for a million and 2,000 for ten billion.
-    """
-    return rows.repartition(max(1, math.ceil(math.sqrt(count) / 50)), *key).sortWithinPartitions(*key)
+class TrainingSet:
+    """Rows to learn from, told apart by `key`. They are read several times, so they should come from a table."""
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], count: int | None = None):
+        self.rows, self.key = rows, list(key)
+        self.count = rows.count() if count is None else count
+
+    def in_stable_order(self, *columns: str) -> DataFrame:
+        """The key and the given columns, laid out in a way that depends only on the rows themselves.
+
+        MLlib draws its random numbers per partition and row, so a seed alone would not give the same model on
+        another cluster, after a lost executor, or when unrelated rows change. The number of partitions grows with
+        the square root of the rows: 2 for ten thousand, 20 for a million and 2,000 for ten billion.
+        """
+        partitions = max(1, math.ceil(math.sqrt(self.count) / 50))
+        return self.rows.selectExpr(*self.key, *columns).repartition(partitions, *self.key).sortWithinPartitions(*self.key)

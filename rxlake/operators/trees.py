@@ -1,0 +1,121 @@
+"""Three kinds of regression-tree ensemble behind one interface, all trained by MLlib."""
+
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.operators.training import TrainingSet
+from rxlake.sources import filesystem
+
+RANDOM_FOREST, GRADIENT_BOOSTING, RANDOMIZED_TREES = "RandomForest", "GradientBoosting", "RandomizedTrees"
+
+_CUTS_PER_FEATURE = 6
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """How to grow an ensemble. `max_features` is the share of candidate splits that each node may choose from."""
+
+    kind: str
+    n_estimators: int
+    max_depth: int
+    min_samples_leaf: int
+    max_features: float
+    learning_rate: float | None = None
+
+    def as_dict(self) -> dict:
+        """The settings that apply to this kind."""
+        return {name: value for name, value in asdict(self).items() if name != "kind" and value is not None}
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """A trained ensemble. Each of its `inputs` is a feature, with the cut at which it is tested if it has one.
+
+    `ensemble` is None if there was nothing to learn from; such a model predicts 0.
+    """
+
+    settings: TreeSettings
+    inputs: Sequence[tuple[str, float | None]]
+    ensemble: GBTRegressionModel | RandomForestRegressionModel | None
+
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the prediction as the column `output`."""
+        if self.ensemble is None:
+            return rows.withColumn(output, F.lit(0.0))
+        predicted = self.ensemble.transform(rows.withColumn("features", _vector(self.inputs)))
+        return predicted.drop("features").withColumnRenamed("prediction", output)
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the error reduction achieved by the splits."""
+        shares = dict.fromkeys((feature for feature, _ in self.inputs), 0.0)
+        if self.ensemble is not None:
+            for (feature, _), share in zip(self.inputs, self.ensemble.featureImportances.toArray()):
+                shares[feature] += float(share)
+        return shares
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        if self.ensemble is not None:
+            self.ensemble.save(f"{path}/ensemble")
+        description = {"settings": asdict(self.settings), "inputs": self.inputs, "trained": self.ensemble is not None}
+        filesystem.write_text(spark, f"{path}/model.json", json.dumps(description))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TreeModel":
+        """Read a model that `save` wrote."""
+        description = json.loads(filesystem.read_text(spark, f"{path}/model.json"))
+        settings = TreeSettings(**description["settings"])
+        stored_as = GBTRegressionModel if settings.kind == GRADIENT_BOOSTING else RandomForestRegressionModel
+        ensemble = stored_as.load(f"{path}/ensemble") if description["trained"] else None
+        return cls(settings, [tuple(entry) for entry in description["inputs"]], ensemble)
+
+
+def fit_trees(training: TrainingSet, features: Sequence[str], settings: TreeSettings, seed: int) -> TreeModel:
+    """Train on rows with a `label`, a `weight` and finite double `features`.
+
+    MLlib has no extremely randomised trees. They are made from its forest: every tree sees all rows, and the inputs
+    are yes-or-no tests at randomly drawn cuts, of which each node is offered a random few.
+    """
+    inputs = [(feature, None) for feature in features]
+    if not training.count or not features:
+        return TreeModel(settings, inputs, None)
+    shape = {
+        "maxDepth": settings.max_depth,
+        "minInstancesPerNode": settings.min_samples_leaf,
+        "featureSubsetStrategy": str(float(settings.max_features)),
+        "weightCol": "weight",
+        "seed": seed,
+    }
+    if settings.kind == GRADIENT_BOOSTING:
+        learner = GBTRegressor(maxIter=settings.n_estimators, stepSize=settings.learning_rate, **shape)
+    elif settings.kind == RANDOM_FOREST:
+        learner = RandomForestRegressor(numTrees=settings.n_estimators, **shape)
+    elif settings.kind == RANDOMIZED_TREES:
+        learner = RandomForestRegressor(numTrees=settings.n_estimators, bootstrap=False, maxBins=2, **shape)
+        inputs = _random_cuts(training, features, seed)
+    else:
+        raise ValueError(f"unknown kind of ensemble {settings.kind!r}")
+    rows = training.in_stable_order("label", "weight", *features).select("label", "weight", _vector(inputs).alias("features"))
+    return TreeModel(settings, inputs, learner.fit(rows))
+
+
+def _random_cuts(training: TrainingSet, features: Sequence[str], seed: int) -> list[tuple[str, float]]:
+    """For each feature, its values in a few training rows of its own, so that cuts fall where the data are."""
+    shuffled = training.rows.orderBy(F.xxhash64(F.lit(seed), *training.key))
+    drawn = shuffled.select(*features).take(_CUTS_PER_FEATURE * len(features))
+    return [
+        (feature, cut)
+        for number, feature in enumerate(features)
+        for cut in sorted({row[feature] for row in drawn[number::len(features)] or drawn})
+    ]
+
+
+def _vector(inputs: Sequence[tuple[str, float | None]]) -> Column:
+    values = (feature if cut is None else f"double({feature} > {cut!r}D)" for feature, cut in inputs)
+    return array_to_vector(F.expr(f"array({', '.join(values)})"))

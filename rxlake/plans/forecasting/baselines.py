@@ -1,0 +1,44 @@
+"""Forecasts that need no training, as the yardstick for those that do."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.feeds import PRIMARY_CARE
+from rxlake.functions.accuracy import error_metrics, inverse_error_blend, mean_absolute_error, mean_blend
+from rxlake.operators.series import HISTORY, with_history
+from rxlake.plans.forecasting.examples import TEST, VALIDATION, Period
+from rxlake.plans.series.products import PRODUCT_SERIES, cost_series
+from rxlake.sources.scratch import materialize
+
+BASELINES = {
+    "last_month": "double(cost_1_ago)",
+    "last_year": "double(cost_12_ago)",
+    "mean_3": "cost_1_ago + double(cost_2_ago + cost_3_ago - 2 * cost_1_ago) / 3",
+}
+
+
+def score_baselines(costs: DataFrame, validation: Period, test: Period) -> DataFrame:
+    """Per gap-free series and simple model, its errors in `test`. Blend weights come from `validation` alone."""
+    usable = with_history(costs, PRODUCT_SERIES).where(f"NOT is_filled AND position > {HISTORY}")
+    forecasts = materialize(
+        usable.where(validation.includes() | test.includes()).selectExpr(
+            *PRODUCT_SERIES.keys, "month_start", "cost", *(f"{formula} AS {name}" for name, formula in BASELINES.items())
+        )
+    )
+    models, errors = list(BASELINES), [f"{name}_mae" for name in BASELINES]
+    feed_errors = forecasts.where(validation.includes()).groupBy("feed").agg(
+        *(mean_absolute_error("cost", model).alias(error) for model, error in zip(models, errors))
+    )
+    blends = {"mean_ensemble": mean_blend(models), "weighted_ensemble": inverse_error_blend(models, errors)}
+    blended = forecasts.where(test.includes()).join(F.broadcast(feed_errors), "feed", "left").withColumns(blends)
+    by_model = blended.unpivot([*PRODUCT_SERIES.keys, "cost"], [*models, *blends], "model", "predicted")
+    return by_model.groupBy(*PRODUCT_SERIES.keys, "model").agg(
+        F.count("*").cast("int").alias("test_months"), *error_metrics("cost", "predicted")
+    )
+
+
+def baseline_backtest(
+    spark: SparkSession, data_dir: str, validation: Period = VALIDATION, test: Period = TEST
+) -> DataFrame:
+    """Score last month, last year, the three-month mean and two blends of them on every primary-care series."""
+    return score_baselines(cost_series(spark, data_dir, PRIMARY_CARE), validation, test)

@@ -1,0 +1,119 @@
+"""Turning cost series into examples to learn from: what was known in one month, and the cost of a later one."""
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.feeds import PRIMARY_CARE
+from rxlake.functions.numbers import correlation
+from rxlake.operators import series
+from rxlake.operators.selection import top_rows
+from rxlake.plans.series.products import PRODUCT_SERIES, cost_series
+
+FEATURES = {
+    name: formula
+    for name, formula in (
+        series.lag_formulas(PRODUCT_SERIES)
+        | series.rolling_formulas(PRODUCT_SERIES)
+        | series.trend_formulas(PRODUCT_SERIES)
+        | series.calendar_formulas()
+    ).items()
+    if name != "quarter_cat"
+}
+MODEL_FEATURES = (*FEATURES, "log_scale", "volatility_12")
+EXAMPLE_KEY = (*PRODUCT_SERIES.keys, "month_start", "months_ahead")
+SELECTED_FEATURE_COUNT = 25
+
+_UNITLESS_PREFIXES = ("value_pct_change", "value_vs", "momentum", "quarter")
+# Labels are capped at this many times the series' scale, so that one keying error cannot steer a model.
+_LABEL_LIMIT = 3
+
+
+@dataclass(frozen=True)
+class Period:
+    """Consecutive target months, given by their first days."""
+
+    first: date
+    last: date
+
+    def includes(self) -> Column:
+        """Whether the row's `month_start` lies in the period."""
+        return F.col("month_start").between(self.first, self.last)
+
+    def follows(self) -> Column:
+        """Whether the period comes after the row's `month_start`, so that the row may be learned from."""
+        return F.col("month_start") < self.first
+
+
+VALIDATION = Period(date(2024, 10, 1), date(2025, 1, 1))
+TEST = Period(date(2025, 2, 1), date(2025, 5, 1))
+
+
+def forecast_examples(costs: DataFrame, horizon: int = 1) -> DataFrame:
+    """From gap-free series: a row per month with a full year behind it and per number of `months_ahead`.
+
+    The features and `last_cost` belong to that month. `month_start` and `cost` belong to the target month, and
+    `cost` is null if that was filled in or lies beyond the series. `anchor` is a simple forecast, a blend of the
+    last one, three and twelve months, and `scale` is the series' typical size.
+    """
+    year = [f"double({name})" for name in PRODUCT_SERIES.latest(12)]
+    swings = (f"abs({later} - {earlier})" for later, earlier in zip(year, year[1:]))
+    targets = (f"lead(IF(is_filled, NULL, cost), {ahead}) {PRODUCT_SERIES.over()}" for ahead in range(1, horizon + 1))
+    history = series.with_history(costs, PRODUCT_SERIES).selectExpr("*", f"array({', '.join(targets)}) AS targets")
+    origins = history.where(f"position >= {series.HISTORY}").selectExpr(
+        *PRODUCT_SERIES.keys,
+        "month_start AS origin",
+        "targets",
+        "double(cost) AS last_cost",
+        f"({year[0]} + ({' + '.join(year[:3])}) / 3 + ({' + '.join(year)}) / 6) / 4 AS anchor",
+        f"greatest(({' + '.join(f'abs({value})' for value in year)}) / 12, 0.01D) AS scale",
+        f"({' + '.join(swings)}) / 11 AS volatility_12",
+        *(f"double({formula}) AS {name}" for name, formula in FEATURES.items()),
+    )
+    return origins.selectExpr("*", "posexplode(targets) AS (step, cost)").selectExpr(
+        "* EXCEPT (targets, step)", "step + 1 AS months_ahead", "add_months(origin, step + 1) AS month_start"
+    )
+
+
+def next_month_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The examples of both primary-care feeds whose target, one month ahead, was observed."""
+    return forecast_examples(cost_series(spark, data_dir, PRIMARY_CARE)).where("cost IS NOT NULL")
+
+
+def model_inputs(examples: DataFrame) -> DataFrame:
+    """Make examples of all sizes comparable: amounts in units of `scale`, and as `label` the anchor's error.
+
+    Larger series get more `weight`, as they matter more and are less noisy.
+    """
+    amounts = [name for name in (*FEATURES, "volatility_12") if not name.startswith(_UNITLESS_PREFIXES)]
+    return examples.selectExpr(
+        *EXAMPLE_KEY,
+        "origin",
+        "cost",
+        "last_cost",
+        "anchor",
+        "scale",
+        f"least(greatest((cost - anchor) / scale, -{_LABEL_LIMIT}), {_LABEL_LIMIT}) AS label",
+        "sqrt(scale) AS weight",
+        "ln(scale) AS log_scale",
+        *(f"{name} / scale AS {name}" for name in amounts),
+        *(f"coalesce({name}, 0) AS {name}" for name in FEATURES if name not in amounts),
+    )
+
+
+def strongest_features(examples: DataFrame, count: int = SELECTED_FEATURE_COUNT) -> DataFrame:
+    """Per feed, the `count` features whose correlation with the target cost is furthest from zero."""
+    pairs = examples.unpivot(["feed", F.col("cost").cast("double").alias("cost")], list(FEATURES), "feature", "value")
+    scores = pairs.where("value IS NOT NULL").groupBy("feed", "feature").agg(
+        F.count("*").alias("pair_count"), correlation("value", "cost").alias("correlation")
+    )
+    # Some features differ only by a constant; at nine decimals they tie, and the name decides.
+    order = [F.round(F.abs("correlation"), 9).desc(), "feature"]
+    return top_rows(scores.where("correlation IS NOT NULL"), order, count, "feature_rank", per=["feed"])
+
+
+def select_features(spark: SparkSession, data_dir: str, test: Period = TEST) -> DataFrame:
+    """Keep each feed's 25 features that say most about next month's cost, judged only on months before `test`."""
+    return strongest_features(next_month_examples(spark, data_dir).where(test.follows()))

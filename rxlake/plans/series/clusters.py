@@ -10,7 +10,7 @@ from rxlake.functions.months import month_range, valid_month
 from rxlake.functions.numbers import number_or_zero
 from rxlake.functions.text import non_blank
 from rxlake.operators.frames import parse_or_drop, sum_by
-from rxlake.operators.training import DEFAULT_SEED, in_stable_order
+from rxlake.operators.training import DEFAULT_SEED, TrainingSet
 from rxlake.sources.scratch import materialize_and_measure
 from rxlake.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
     if found["count"]:
         points = profiles.withColumn("features", array_to_vector("profile"))
         learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-2, predictionCol="cluster_id")
-        assigned = learner.fit(in_stable_order(points, ["bnf_code"], found["count"])).transform(points)
+        assigned = learner.fit(TrainingSet(points, ["bnf_code"], found["count"]).in_stable_order("features")).transform(points)
     else:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     means = (f"avg(profile[{month}])" for month in range(found["width"] or 1))

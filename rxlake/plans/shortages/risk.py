@@ -1,0 +1,174 @@
+"""The chance that a product is in shortage next month, and the reasons for it.
+
+Shortages last, recur, and are often announced by rising prices. A logistic regression weighs those signs; being
+linear, it splits every score exactly into one contribution per sign.
+"""
+
+import math
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rxlake.feeds import FEEDS
+from rxlake.functions.months import month_start, month_text
+from rxlake.operators.frames import parse_or_drop
+from rxlake.operators.training import TrainingSet
+from rxlake.plans.reports.costs import feed_cost, totals_by_month
+from rxlake.plans.warehouse.catalog import Warehouse
+from rxlake.plans.warehouse.cleaning import shortage_months
+from rxlake.sources.outputs import OutputFolder
+from rxlake.sources.scratch import materialize
+
+FIRST_SCORED_MONTH, LAST_SCORED_MONTH = "202502", "202505"
+
+# What the model looks at, all as of the month before the one that it scores.
+FACTORS = {
+    "in_shortage_last_month": "had a price concession last month",
+    "shortage_length": "months with a concession in the past six, if it had one last month",
+    "earlier_shortages": "share of the past twelve months with a concession, if it had none last month",
+    "epd_price_rise": "log of prescribing unit cost over its six-month norm, if not in shortage",
+    "pca_price_rise": "log of dispensing unit cost over its six-month norm, if not in shortage",
+    "scmd_price_rise": "log of hospital unit cost over its six-month norm, if not in shortage",
+    "volume_change": "log of quantity over its six-month norm, averaged over the feeds",
+    "market_size": "log of last month's cost in all feeds",
+}
+
+_KEY = ["vmp_amp", "year_month"]
+# Learned figures are cut to this many decimals, below which they depend on the order in which tasks finish.
+_DECIMALS = 7
+
+
+def _months_back(partition: str, earliest: int, latest: int) -> str:
+    order = "year(month_start) * 12 + month(month_start)"
+    return f"OVER (PARTITION BY {partition} ORDER BY {order} RANGE BETWEEN {earliest} PRECEDING AND {latest} PRECEDING)"
+
+
+def _market_changes(facts: DataFrame) -> DataFrame:
+    """Per feed, product and month, how unit cost and quantity compare with the median of the six months before."""
+
+    def change(value: str) -> str:
+        log_ratio = f"ln(try_divide({value}, percentile({value}, 0.5) {_months_back('vmp_amp, feed', 6, 1)}))"
+        return f"least(greatest(coalesce({log_ratio}, 0), -1), 1)"
+
+    totals = totals_by_month(facts.withColumn("cost", feed_cost()), "vmp_amp", measures=["cost", "total_quantity"])
+    return totals.repartition("vmp_amp").selectExpr(
+        "feed",
+        "vmp_amp",
+        "month_start",
+        "cost",
+        f"{change('IF(cost > 0 AND total_quantity > 0, double(cost) / total_quantity, NULL)')} AS price_change",
+        f"{change('double(total_quantity)')} AS volume_change",
+    )
+
+
+def risk_examples(facts: DataFrame, concessions: DataFrame) -> DataFrame:
+    """Per product and `year_month` that follows a month with facts: the `FACTORS`, and the outcome `in_shortage`."""
+    listed = parse_or_drop(shortage_months(concessions), month_start=month_start("year_month"))
+    events = _market_changes(facts).unionByName(
+        listed.selectExpr("vmp_amp", "month_start", "1 AS listed"), allowMissingColumns=True
+    )
+    feeds = {feed.name.lower(): f"feed = '{feed.name}'" for feed in FEEDS}
+    months = events.repartition("vmp_amp").groupBy("vmp_amp", "month_start").agg(
+        F.expr("coalesce(max(listed), 0) AS listed"),
+        F.expr("count(feed) AS feeds"),
+        F.expr("sum(cost) AS cost"),
+        F.expr(" + ".join(f"sum(IF({is_feed}, volume_change, 0))" for is_feed in feeds.values())).alias("volume"),
+        *(F.expr(f"sum(IF({is_feed}, price_change, 0)) AS {name}_price") for name, is_feed in feeds.items()),
+    )
+    examples = months.withColumn("year_month", month_text(F.add_months("month_start", 1))).selectExpr(
+        *_KEY,
+        "feeds",
+        f"coalesce(max(listed) {_months_back('vmp_amp', -1, -1)}, 0) AS in_shortage",
+        "double(listed) AS in_shortage_last_month",
+        f"double(listed * sum(listed) {_months_back('vmp_amp', 5, 0)}) AS shortage_length",
+        f"(1 - listed) * sum(listed) {_months_back('vmp_amp', 11, 0)} / 12 AS earlier_shortages",
+        *(f"(1 - listed) * greatest({name}_price, 0) AS {name}_price_rise" for name in feeds),
+        "try_divide(volume, feeds) AS volume_change",
+        "log1p(greatest(cost, 0)) AS market_size",
+    )
+    return examples.where("feeds > 0").drop("feeds")
+
+
+@dataclass(frozen=True)
+class RiskModel:
+    """Log-odds of shortage: `base` for an average product, plus each factor's weight times its distance from the mean."""
+
+    base: float
+    weights: Mapping[str, float]
+    means: Mapping[str, float]
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> "RiskModel":
+        """Learn from stored examples. Unless both outcomes occur among them, only a smoothed base rate is learned."""
+        summary = examples.agg(F.count("*"), F.count_if(F.expr("in_shortage = 1")), *map(F.avg, FACTORS))
+        rows, shortages, *averages = summary.first()
+        means = {name: round(average or 0.0, _DECIMALS) for name, average in zip(FACTORS, averages)}
+        if shortages in (0, rows):
+            return cls(math.log((shortages + 1) / (rows - shortages + 1)), dict.fromkeys(FACTORS, 0.0), means)
+        points = examples.withColumn("features", array_to_vector(F.array(*FACTORS)))
+        learner = LogisticRegression(labelCol="in_shortage", regParam=1 / rows, maxIter=50, tol=1e-4)
+        fitted = learner.fit(TrainingSet(points, _KEY, rows).in_stable_order("features", "in_shortage"))
+        weights = {name: round(float(weight), _DECIMALS) for name, weight in zip(FACTORS, fitted.coefficients.toArray())}
+        return cls(round(fitted.intercept + sum(weights[name] * means[name] for name in FACTORS), _DECIMALS), weights, means)
+
+    def _contribution(self, factor: str) -> str:
+        return f"{self.weights[factor]!r}D * ({factor} - {self.means[factor]!r}D)"
+
+    def score(self, examples: DataFrame) -> DataFrame:
+        """Add `risk`, the probability of shortage."""
+        log_odds = " + ".join([f"{self.base!r}D", *map(self._contribution, FACTORS)])
+        return examples.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS risk")
+
+    def explain(self, examples: DataFrame) -> DataFrame:
+        """A row per example and factor. `base_log_odds` and an example's contributions add up to its log-odds."""
+        parts = (
+            f"struct('{name}' AS factor, '{meaning}' AS meaning, {name} AS value, "
+            f"{self.means[name]!r}D AS typical_value, {self._contribution(name)} AS contribution)"
+            for name, meaning in FACTORS.items()
+        )
+        factors = self.score(examples).selectExpr(
+            *_KEY, "risk", f"{self.base!r}D AS base_log_odds", f"inline(array({', '.join(parts)}))"
+        )
+        strongest_first = Window.partitionBy(*_KEY).orderBy(F.abs("contribution").desc(), "factor")
+        return factors.withColumns({
+            "effect": F.expr("CASE WHEN contribution > 0 THEN 'raises' WHEN contribution < 0 THEN 'lowers' ELSE 'none' END"),
+            "factor_rank": F.row_number().over(strongest_first),
+        })
+
+
+def _learn(
+    spark: SparkSession, data_dir: str, out_dir: str | None, first_month: str, last_month: str
+) -> tuple[RiskModel, DataFrame]:
+    warehouse = Warehouse(spark, data_dir)
+    examples = materialize(risk_examples(warehouse.clean_amounts(), warehouse.source("price_concessions")))
+    model = RiskModel.fit(examples.where(F.col("year_month") < first_month))
+    OutputFolder(spark, out_dir).save_document("shortage_risk_model", asdict(model))
+    return model, examples.where(F.col("year_month").between(first_month, last_month))
+
+
+def shortage_risk_scores(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_month: str = FIRST_SCORED_MONTH,
+    last_month: str = LAST_SCORED_MONTH,
+) -> DataFrame:
+    """Score each product's risk of shortage in the given months, beside the outcome, having learned from earlier ones."""
+    model, scored = _learn(spark, data_dir, out_dir, first_month, last_month)
+    return model.score(scored).select(*_KEY, "in_shortage", "risk")
+
+
+def explain_shortage_risk(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_month: str = FIRST_SCORED_MONTH,
+    last_month: str = LAST_SCORED_MONTH,
+) -> DataFrame:
+    """For each score of `shortage_risk_scores`, how far every factor raised or lowered it, strongest first."""
+    model, scored = _learn(spark, data_dir, out_dir, first_month, last_month)
+    return model.explain(scored)

@@ -1,0 +1,69 @@
+"""Local warnings: a care board's price or volume of a generic moves before any concession is announced."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rxlake.functions.months import month_number, month_text
+from rxlake.functions.text import non_blank
+from rxlake.operators.frames import parse_or_drop
+from rxlake.plans.reports.costs import feed_cost, totals_by_month
+from rxlake.plans.warehouse.catalog import Warehouse
+
+NORM_MONTHS = 6
+MIN_NORM_MONTHS = 3
+# A change in volume must also be this many standard deviations of the board's own monthly variation.
+MIN_VOLUME_DEVIATIONS = 3.0
+
+
+def local_changes(facts: DataFrame) -> DataFrame:
+    """Per generic, care board and month without a concession: price and volume against the board's own norm.
+
+    The norm is that of the concession-free months among the previous six, of which there must be three. Each feed
+    is compared with itself, as their units differ, and the feeds are then combined by their normal cost.
+    """
+    placed = parse_or_drop(facts, icb_code=non_blank("icb_code")).where("generic_shortage = 0")
+    months = totals_by_month(placed.withColumn("cost", feed_cost()), "vmp_amp", "icb_code", measures=["cost", "total_quantity"])
+    priced = months.where("cost > 0 AND total_quantity > 0").repartition("vmp_amp", "icb_code").selectExpr(
+        "feed", "vmp_amp", "icb_code", "month_start", "double(cost) AS cost", "double(total_quantity) AS quantity"
+    )
+    before = Window.partitionBy("vmp_amp", "icb_code", "feed").orderBy(month_number("month_start")).rangeBetween(-NORM_MONTHS, -1)
+    compared = priced.withColumns({
+        "months": F.count("*").over(before),
+        "usual_price": F.percentile(F.expr("cost / quantity"), 0.5).over(before),
+        "usual_quantity": F.avg("quantity").over(before),
+        "quantity_variance": F.variance("quantity").over(before),
+    }).where(F.col("months") >= MIN_NORM_MONTHS)
+    return compared.groupBy("vmp_amp", "icb_code", month_text("month_start").alias("year_month")).agg(
+        F.expr("int(count(*)) AS feeds_compared"),
+        F.expr("sum(cost) AS cost"),
+        F.expr("sum(cost) / sum(quantity * usual_price) AS price_ratio"),
+        F.expr("sum(quantity * usual_price) / sum(usual_quantity * usual_price) AS volume_ratio"),
+        F.expr(
+            "try_divide(sum((quantity - usual_quantity) * usual_price), sqrt(sum(quantity_variance * pow(usual_price, 2))))"
+        ).alias("volume_deviations"),
+    )
+
+
+def find_signals(changes: DataFrame, price_rise: float, volume_factor: float) -> DataFrame:
+    """The local changes that give a `signal`, with a `strength` that is 1 at the threshold of a single sign.
+
+    Stock running out shows as a `price_rise` or a `volume_drop`, and stockpiling as a `volume_surge`.
+    """
+    unusual = F.coalesce(F.abs("volume_deviations") >= MIN_VOLUME_DEVIATIONS, F.lit(True))
+    price = F.log(price_rise, "price_ratio")
+    volume = F.when(unusual, F.log(volume_factor, "volume_ratio")).otherwise(0.0)
+    signs = {"price_rise": price, "volume_drop": -volume, "volume_surge": volume}
+    return changes.withColumns({
+        "signal": F.concat_ws("+", *(F.when(size >= 1, name) for name, size in signs.items())),
+        "strength": sum(F.when(size >= 1, size).otherwise(0.0) for size in signs.values()),
+    }).where("strength > 0")
+
+
+def local_shortage_signals(
+    spark: SparkSession, data_dir: str, price_rise: float = 1.15, volume_factor: float = 3.0
+) -> DataFrame:
+    """List the generics, care boards and months in which price or volume left its local norm before any concession.
+
+    A signal uses only its own and earlier months, so past ones can be held against what followed.
+    """
+    return find_signals(local_changes(Warehouse(spark, data_dir).clean_facts()), price_rise, volume_factor)
