@@ -7,11 +7,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rxlake.functions.columns import ColumnOrName, column, reusable
+from rxlake.functions.text import strip
 
 MEASURE_TYPE = "decimal(28,6)"
 TOTAL_TYPE = "decimal(38,6)"
 
-_NUMERAL = r"(?U)\A\s*+([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)\s*+\z"
+_DIGITS = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+_NUMERAL = rf"(?U)\A\s*+[+-]?+{_DIGITS}(?:[eE][+-]?+[0-9]++)?+\s*+\z"
+# Zeros that the cast gets wrong: it rejects `0e99`, and would spend minutes on the digits of `1e-99999999`.
+_ZERO_WITH_EXPONENT = rf"(?U)\A\s*+[+-]?+(?:(?:0++\.?+0*+|\.0++)[eE]\+?+[0-9]++|{_DIGITS}[eE]-0*+[0-9]{{5,}})\s*+\z"
 
 
 @reusable
@@ -21,10 +25,13 @@ def to_number(text: ColumnOrName) -> Column:
     `NaN`, `inf`, `12d`, `1,204.50` and anything too large for the measure type are not numbers.
     """
     text = column(text)
-    numeral = F.nullif(F.regexp_extract(text, _NUMERAL, 1), F.lit(""))
-    # On unpadded ASCII, which is nearly every value, the cast alone accepts the same texts at a quarter of the cost.
-    plain = (F.octet_length(text) == F.length(text)) & (F.least(text, F.substring(text, -1, 1)) >= "!")
-    return F.when(plain, text).otherwise(numeral).try_cast(MEASURE_TYPE)
+    # Nearly every value is bare digits, and is spared the regular expressions.
+    numeral = (
+        F.when(F.ltrim(text, F.lit(".0123456789")) == "", text)
+        .when(text.rlike(_ZERO_WITH_EXPONENT), "0")
+        .when(text.rlike(_NUMERAL), strip(text))
+    )
+    return numeral.try_cast(MEASURE_TYPE)
 
 
 @reusable

@@ -39,15 +39,15 @@ _NEGLIGIBLE = 1e-12
 def gather_series(points: DataFrame, series: Series) -> DataFrame:
     """One row per series with its `month_count`, its `levels` in month order and the `steps` between them.
 
-    Absent months are skipped. Levels are measured from the first, which neither test minds, so that large values
-    lose no digits on their way to doubles.
+    Absent months are skipped. Neither test minds a shift or a change of unit, so levels are given in millionths
+    from the first one: whole numbers, which lose no digits on their way to doubles.
     """
     in_order = F.expr(f"sort_array(collect_list(struct(month_start, {series.value}))).{series.value} AS v")
     return points.groupBy(*series.keys).agg(in_order).selectExpr(
         *series.keys,
         "size(v) AS month_count",
-        "transform(v, x -> double(x - v[0])) AS levels",
-        "transform(slice(v, 2, size(v)), (x, i) -> double(x - v[i])) AS steps",
+        "transform(v, x -> double((x - v[0]) * 1000000)) AS levels",
+        "transform(slice(v, 2, size(v)), (x, i) -> double((x - v[i]) * 1000000)) AS steps",
     )
 
 
@@ -89,9 +89,9 @@ def _adf_statistics(levels: np.ndarray, steps: np.ndarray) -> np.ndarray:
         constant, level, *lagged, target = _adf_columns(levels[rows], steps[rows], lags)
         # With the level as the last regressor, its t-value can be read off the factor's last two rows.
         factor, _ = _triangular_factor([constant, *lagged, level, target])
-        residual_deviation = np.abs(factor[:, -1, -1]) / math.sqrt(target.shape[1] - lags - 2)
+        residual_deviation = factor[:, -1, -1] / math.sqrt(target.shape[1] - lags - 2)
         result[rows, 0] = lags
-        result[rows, 1] = factor[:, -2, -1] * np.sign(factor[:, -2, -2]) / residual_deviation
+        result[rows, 1] = factor[:, -2, -1] / residual_deviation
     return result
 
 
@@ -102,11 +102,18 @@ def _adf_columns(levels: np.ndarray, steps: np.ndarray, lags: int) -> list[np.nd
 
 
 def _triangular_factor(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The R of each matrix's QR factorisation, and whether its columns are independent."""
-    matrices = np.stack(columns, axis=2)
-    factor = np.linalg.qr(matrices, mode="r")
-    pivots = np.abs(np.diagonal(factor, axis1=1, axis2=2))
-    return factor, (pivots > _NEGLIGIBLE * np.linalg.norm(matrices, axis=1)).all(axis=1)
+    """The R of each matrix's QR factorisation, and whether its columns are independent.
+
+    One giant month makes these matrices nearly singular, so this is Gram-Schmidt in extended precision, not LAPACK.
+    """
+    remaining = np.stack(columns, axis=1).astype(np.longdouble)
+    sizes = np.linalg.norm(remaining, axis=2)
+    factor = np.zeros((len(remaining), len(columns), len(columns)), np.longdouble)
+    for at in range(len(columns)):
+        direction = remaining[:, [at]] / np.linalg.norm(remaining[:, [at]], axis=2, keepdims=True)
+        factor[:, at, at:] = (remaining[:, at:] * direction).sum(axis=2)
+        remaining[:, at:] -= factor[:, at, at:, None] * direction
+    return factor, (np.diagonal(factor, axis1=1, axis2=2) > _NEGLIGIBLE * sizes).all(axis=1)
 
 
 def _adf_p_value(statistic: float) -> float:

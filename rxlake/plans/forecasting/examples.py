@@ -1,7 +1,7 @@
 """Turning cost series into examples to learn from: what was known in one month, and the cost of a later one."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,14 @@ class Period:
     first: date
     last: date
 
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """The period written as `yyyyMM-yyyyMM`."""
+        return cls(*(datetime.strptime(month, "%Y%m").date() for month in text.split("-")))
+
+    def __str__(self) -> str:
+        return f"{self.first:%Y%m}-{self.last:%Y%m}"
+
     def includes(self) -> Column:
         """Whether the row's `month_start` lies in the period."""
         return F.col("month_start").between(self.first, self.last)

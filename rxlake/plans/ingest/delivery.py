@@ -27,10 +27,16 @@ class Delivery:
     def audit(self) -> DataFrame:
         """Per file: its period, its number of records, and how its header differs from the common schema.
 
-        Names are compared before any renaming, so a renamed column is listed both as added and as dropped.
+        Names are compared before any renaming, so a renamed column is listed both as added and as dropped;
+        `columns_renamed` pairs them up.
         """
-        target = [self.feed.audit_names.get(name, name.upper()) for name in (*self.feed.keys, *MEASURES)]
-        header = header_or_empty()
+        spelling = {name: self.feed.audit_names.get(name, name.upper()) for name in (*self.feed.keys, *MEASURES)}
+        target, header = list(spelling.values()), header_or_empty()
+        renames = (
+            F.when(F.array_contains(header, source.upper()), f"{source.upper()}>{spelling[name]}")
+            for name, source in {**self.feed.keys, **self.feed.measures}.items()
+            if source.upper() != spelling[name]
+        )
         return self.files.select(
             "path",
             F.lit(self.feed.name).alias("feed"),
@@ -39,6 +45,7 @@ class Delivery:
             joined(header).alias("present_columns"),
             joined(F.array_except(F.lit(target), header)).alias("columns_added"),
             joined(F.filter(header, lambda name: ~name.isin(target))).alias("columns_dropped"),
+            joined(F.array(*renames)).alias("columns_renamed"),
         )
 
 

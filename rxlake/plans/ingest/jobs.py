@@ -151,4 +151,4 @@ def feed_file_audit(spark: SparkSession, base_dir: str, out_dir: str | None = No
     output = OutputFolder(spark, out_dir)
     audit = output.save("file_audit", union_all(delivery_of(feed).audit() for feed in FEEDS), csv=False).rows
     output.append_log("file_audit", audit)
-    return audit
+    return audit.drop("columns_renamed")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxlake.feeds import EPD, FACT_MEASURES, FEEDS, PCA, SCMD, Feed
-from rxlake.functions.numbers import percent, ratio, to_number
+from rxlake.functions.months import file_period, month_number, month_start, valid_month
+from rxlake.functions.numbers import number_or_zero, percent, ratio, sum_where, to_number
 from rxlake.functions.text import is_blank, non_blank
 from rxlake.operators import profiling
 from rxlake.operators.frames import parse_or_drop, row_for_each, stack
@@ -134,6 +135,29 @@ def coherence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.withColumn("total_lt_quantity_pct", percent("total_lt_quantity_count", "line_count"))
 
 
+def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and valid month, the lines and cost that came in a later month's file, and the longest delay.
+
+    It tells how long a month's figures keep changing after they are first published.
+    """
+
+    def deliveries(feed: Feed, lines: DataFrame) -> DataFrame:
+        cost = number_or_zero(feed.measures[feed.cost])
+        return lines.groupBy("year_month", "source_file").agg(F.count("*").alias("lines"), F.sum(cost).alias("cost"))
+
+    written = stack({feed.name: deliveries(feed, lines) for feed, lines in read_feeds(spark, data_dir).items()})
+    delay = month_number(month_start(file_period("source_file"))) - month_number(month_start("year_month"))
+    dated = parse_or_drop(written, year_month=valid_month("year_month")).withColumn("delay", F.greatest(delay, F.lit(0)))
+    late = F.col("delay") > 0
+    return dated.groupBy("feed", "year_month").agg(
+        F.sum("lines").alias("line_count"),
+        sum_where(late, "lines").alias("late_lines"),
+        F.sum("cost").alias("cost"),
+        sum_where(late, "cost").alias("late_cost"),
+        F.max("delay").alias("longest_delay_months"),
+    )
+
+
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact range, quartiles and interquartile outliers of every measure, over the values that are numbers."""
     texts = profiling.value_counts(_measure_cells(read_feeds(spark, data_dir)), _MEASURE)

@@ -37,9 +37,11 @@ def demand_profiles(lines: DataFrame, first_month: str, last_month: str) -> Data
 def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Give each profile a k-means `cluster_id`, and its Euclidean `distance` from the mean of that cluster."""
     profiles, found = materialize_and_measure(profiles, count=F.count("*"), width=F.max(F.size("profile")))
-    if found["count"]:
+    # MLlib fails if it finds fewer starting centres than asked for; each seeding step is sure to add only one.
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters > 1:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-2, predictionCol="cluster_id")
+        learner = KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=100, tol=1e-2, predictionCol="cluster_id")
         assigned = learner.fit(TrainingSet(points, ["bnf_code"], found["count"]).in_stable_order("features")).transform(points)
     else:
         assigned = profiles.withColumn("cluster_id", F.lit(0))

@@ -10,6 +10,8 @@ from rxlake.functions.text import non_blank
 from rxlake.operators.frames import parse_or_drop
 from rxlake.plans.reports.costs import totals_by_month
 from rxlake.plans.warehouse.catalog import Warehouse
+from rxlake.plans.warehouse.dimension import with_attributes
+from rxlake.sources.scratch import materialize
 from rxlake.sources.tables import read_table
 
 BASELINE_MONTHS = 3
@@ -41,14 +43,17 @@ def find_episodes(concessions: DataFrame) -> DataFrame:
     )
 
 
+def _episode_months(episodes: DataFrame) -> DataFrame:
+    """A row for each month `during` an episode and just before it, which turns a range join into an equi-join."""
+    first = month_start("start_month")
+    months = F.explode(months_from(F.add_months(first, -BASELINE_MONTHS), month_start("end_month")))
+    return episodes.withColumn("month_start", months).withColumn("during", F.col("month_start") >= first)
+
+
 def excess_cost(episodes: DataFrame, facts: DataFrame) -> DataFrame:
     """Per episode with facts: its cost against the unit cost of the unflagged months just before it."""
     months = totals_by_month(facts, "vmp_amp", "generic_shortage", measures=["actual_cost", "total_quantity"])
-    first = month_start("start_month")
-    # Listing each episode's months turns the range condition into an equi-join.
-    spans = episodes.withColumn(
-        "month_start", F.explode(months_from(F.add_months(first, -BASELINE_MONTHS), month_start("end_month")))
-    ).withColumn("during", F.col("month_start") >= first)
+    spans = _episode_months(episodes)
     during = F.col("during")
     before = ~during & (F.col("generic_shortage") == 0)
     key = ["vmp", "start_month", "end_month"]
@@ -71,6 +76,32 @@ def excess_cost(episodes: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def substitution(episodes: DataFrame, facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per episode: monthly items of the product and of its substance's other generics, before and during it.
+
+    The others are the substance's total less the product, so products are never paired with each other.
+    """
+    substance = "bnf_chemical_substance_code"
+    products = materialize(with_attributes(totals_by_month(facts, "vmp_amp", measures=["items"]), dimension, substance))
+    substances = products.groupBy(substance, "month_start").agg(F.sum("items").alias("all_items"))
+    own = products.selectExpr("vmp_amp AS vmp", "month_start", "items")
+    spans = _episode_months(episodes).join(products.selectExpr("vmp_amp AS vmp", substance).distinct(), "vmp")
+    months = spans.join(substances, [substance, "month_start"]).join(own, ["vmp", "month_start"], "left").fillna(0, "items")
+
+    during = F.col("during")
+    amounts = {"own": F.col("items"), "other": F.col("all_items") - F.col("items")}
+    periods = {"before": (~during, F.lit(BASELINE_MONTHS)), "during": (during, F.max("month_count"))}
+    rates = months.where(F.col(substance) != "").groupBy("vmp", "start_month", "end_month", substance).agg(*(
+        ratio(sum_where(within, items), length).alias(f"{whose}_items_{when}")
+        for whose, items in amounts.items()
+        for when, (within, length) in periods.items()
+    ))
+    before, after = (
+        ratio(f"other_items_{when}", F.expr(f"own_items_{when} + other_items_{when}")) for when in periods
+    )
+    return rates.withColumn("share_shift", after - before)
+
+
 def shortage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the monthly price concessions into episodes, and mark those that are still going on."""
     return find_episodes(read_table(spark, data_dir, "price_concessions"))
@@ -80,3 +111,13 @@ def shortage_excess_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how much more prescribing cost during each episode than it would have at the earlier unit cost."""
     warehouse = Warehouse(spark, data_dir)
     return excess_cost(find_episodes(warehouse.source("price_concessions")), warehouse.clean_amounts([EPD]))
+
+
+def shortage_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether prescribers moved to other generics of the same substance while a product was short.
+
+    `share_shift` is the change in the others' share of the substance's items; above 0, demand moved away.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    episodes = find_episodes(warehouse.source("price_concessions"))
+    return substitution(episodes, warehouse.clean_amounts([EPD]), warehouse.dimension)

@@ -126,7 +126,7 @@ class RiskModel:
     def explain(self, examples: DataFrame) -> DataFrame:
         """A row per example and factor. `base_log_odds` and an example's contributions add up to its log-odds."""
         parts = (
-            f"struct('{name}' AS factor, '{meaning}' AS meaning, {name} AS value, "
+            f"struct('{name}' AS factor, {meaning!r} AS meaning, {name} AS value, "
             f"{self.means[name]!r}D AS typical_value, {self._contribution(name)} AS contribution)"
             for name, meaning in FACTORS.items()
         )

@@ -89,10 +89,10 @@ class Warehouse:
         """The care board of each hospital trust."""
         return mapping.boards_by_trust(self.source("trust_register"))
 
-    def has_feed(self, feed: Feed) -> bool:
-        """Whether the feed is there in any form: as lines, as a stored aggregate or as stored facts."""
-        stored = (self.store.load(table(feed)) for table in (aggregate_table, facts_table))
-        return feed.table in self._sources or any(rows is not None for rows in stored)
+    def has_facts(self, feed: Feed) -> bool:
+        """Whether the feed's facts are stored or can be derived. The hospital facts need the prescribing ones."""
+        delivered = feed.table in self._sources or self.store.has(aggregate_table(feed))
+        return (delivered and (feed is not SCMD or self.has_facts(EPD))) or self.store.has(facts_table(feed))
 
     def conformed(self, feed: Feed, months: Sequence[str] | None = None) -> DataFrame:
         """Rows with the feed's keys and measures that add up to its aggregate: that itself if stored, or the lines.
@@ -168,7 +168,7 @@ class Warehouse:
             presentations = self.conformed(feed).select("bnf_code").distinct()
             return mapping.with_products(presentations, self.products_by_presentation)
 
-        feeds = [feed for feed in FEEDS if self.has_feed(feed)]
+        feeds = [feed for feed in FEEDS if self.has_facts(feed)]
         if not feeds:
             raise MissingInputError("no feed has facts")
         codes = stack({feed.name: of(feed).selectExpr(*PRODUCT_KEY) for feed in feeds})

@@ -1,0 +1,25 @@
+"""The small tables behind the facts, for those who want to look at them or join to them."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.operators.selection import joined
+from rxlake.plans.warehouse.catalog import Warehouse
+from rxlake.plans.warehouse.dimension import PRODUCT_KEY, classified, for_analysis
+
+
+def care_board_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name and region under which each care board's hospital facts are reported."""
+    return Warehouse(spark, data_dir).board_geography()
+
+
+def product_code_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product in the facts with the feeds that use it. Those without a `bnf_code` are the missing list."""
+    warehouse = Warehouse(spark, data_dir)
+    products = warehouse.product_codes.groupBy(*PRODUCT_KEY).agg(joined(F.array_sort(F.collect_set("feed"))).alias("feeds"))
+    return products.join(warehouse.presentations_by_product.selectExpr("snomed_code AS vmp_amp", "bnf_code"), "vmp_amp", "left")
+
+
+def clean_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension that goes with the clean facts: classified products only, without its working columns."""
+    return for_analysis(classified(Warehouse(spark, data_dir).dimension))

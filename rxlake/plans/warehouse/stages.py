@@ -64,7 +64,7 @@ def store_dimension(warehouse: Warehouse) -> DataFrame:
     dimension, missing = split_missing(products)
 
     def hospital_impact() -> dict[str, int]:
-        if not warehouse.has_feed(SCMD):
+        if not warehouse.has_facts(SCMD):
             return {}
         codes = warehouse.facts([SCMD]).select(strip("vmp_amp").alias("vmp_amp")).join(missing, "vmp_amp", "left_semi")
         impact = codes.selectExpr("count(DISTINCT vmp_amp) AS missing_hospital_codes", "count(*) AS hospital_rows_hit")

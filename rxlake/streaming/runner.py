@@ -49,6 +49,9 @@ def into_table(stream: DataFrame, table: MonthlyTable, commit: Callable[..., Non
     def commit_once(rows: DataFrame, number: int) -> None:
         if number > table.notes.get("batch", -1):
             commit(rows, batch=number)
+        else:
+            # A stateful stream advances its state only when the batch is read.
+            rows.write.format("noop").mode("append").save()
 
     return stream.writeStream.foreachBatch(commit_once).option("checkpointLocation", f"{table.root}/progress")
 
