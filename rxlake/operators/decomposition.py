@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from rxlake.operators.series import Series
 
-COMPONENTS = ("trend", "seasonal", "residual")
 MIN_MONTHS = 24
 
 

@@ -5,7 +5,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from rxlake.errors import MissingColumnsError
 from rxlake.functions.columns import column, reusable
@@ -27,7 +26,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def stack(frames: Mapping[str, DataFrame], label: str = "feed") -> DataFrame:
     """The union of named tables, with the name in a first column called `label`."""
-    return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+    return union_all(frame.selectExpr(f"{name!r} AS {label}", "*") for name, frame in frames.items())
 
 
 @reusable
@@ -56,5 +55,5 @@ def row_for_each(
     summary: DataFrame, labels: Sequence[str], expected: Iterable[Sequence[str]], counts: Sequence[str] | None = None
 ) -> DataFrame:
     """Give a summary a row for each `expected` tuple of its text `labels`. Added rows have 0 for their `counts`."""
-    wanted = small_table(summary.sparkSession, expected, StructType([StructField(name, StringType()) for name in labels]))
+    wanted = small_table(summary.sparkSession, expected, ", ".join(f"{name} string" for name in labels))
     return wanted.join(summary, list(labels), "left").fillna(0, counts and list(counts))

@@ -5,9 +5,6 @@ a row's position is then the size of all earlier slices plus its position within
 """
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +18,7 @@ def _slice(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return materialize(frame.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
 
 
-def _slice_bounds(sliced: DataFrame, groups: Sequence[str], weight: Column) -> DataFrame:
+def _slice_bounds(sliced: DataFrame, groups: Sequence[str], weight: ColumnOrName) -> DataFrame:
     """Per group and slice, the positions it covers (`slice_start` up to `slice_end`) and the group's size."""
     group = Window.partitionBy(*groups)
     end = F.sum("size").over(group.orderBy("slice"))
@@ -59,23 +56,22 @@ class Distribution:
 
         Levels are given as text, such as "0.25", so that decimal values give exact decimal quantiles.
         """
-        places = {name: (F.col("value_count") - 1) * F.lit(Decimal(level)) for name, level in levels.items()}
-        start, end = F.col("slice_start"), F.col("slice_end")
-        holds_a_neighbour = reduce(or_, ((start <= F.ceil(place)) & (place < end) for place in places.values()))
-        wanted = _slice_bounds(self.counts, self.groups, F.col("occurrences")).where(holds_a_neighbour)
-
+        places = [f"(value_count - 1) * {level}" for level in levels.values()]
+        neighbours = ", ".join(f"bigint({whole}({place}))" for place in places for whole in ("floor", "ceil"))
+        bounds = _slice_bounds(self.counts, self.groups, "occurrences")
+        wanted = bounds.selectExpr("*", f"array({neighbours}) AS neighbours").where(
+            "exists(neighbours, position -> slice_start <= position AND position < slice_end)"
+        )
+        # A row covers the positions just below its reach.
         so_far = Window.partitionBy(*self.groups, "slice").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
         placed = self.counts.join(wanted, [*self.groups, "slice"]).withColumn(
-            "reach", start + F.sum("occurrences").over(so_far)
-        )
-        return placed.groupBy(*self.groups, "value_count").agg(
-            *(_interpolated(place).alias(name) for name, place in places.items())
+            "reach", F.col("slice_start") + F.sum("occurrences").over(so_far)
         )
 
+        def interpolated(number: int) -> Column:
+            below, above = (f"min(IF(reach > neighbours[{2 * number + side}], value, NULL))" for side in (0, 1))
+            return F.expr(f"{below} + ({above} - {below}) * ({places[number]} % 1)")
 
-def _interpolated(place: Column) -> Column:
-    """Aggregate: the value at a fractional position, where a row covers the positions just below its `reach`."""
-    below, above = (
-        F.min(F.when(F.col("reach") > position, F.col("value"))) for position in (F.floor(place), F.ceil(place))
-    )
-    return below + (above - below) * (place % 1)
+        return placed.groupBy(*self.groups, "value_count").agg(
+            *(interpolated(number).alias(name) for number, name in enumerate(levels))
+        )

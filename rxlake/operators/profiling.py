@@ -25,6 +25,20 @@ def cells(frame: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
     return text.unpivot(list(kept), None, "column_name", "value")
 
 
+def blank_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per text column, its `missing_count` of null or blank values, beside the table's `row_count`."""
+    counts = frame.agg(F.count("*").alias("row_count"), *(F.count_if(is_blank(name)).alias(name) for name in columns))
+    return counts.unpivot("row_count", None, "column_name", "missing_count")
+
+
+def distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per text column that has any non-empty value, the exact `distinct_count` of such values."""
+    # Every cell is hashed, so columns go by their number until the values are counted.
+    values = frame.select(F.posexplode(F.array(*columns)).alias("number", "value")).where("value != ''").distinct()
+    name = F.get(F.lit(list(columns)), F.col("number")).alias("column_name")
+    return values.groupBy("number").agg(name, F.count("*").alias("distinct_count")).drop("number")
+
+
 def value_counts(values: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Each group's distinct `value`, null included, with its `occurrences`."""
     return values.groupBy(*groups, "value").agg(F.count("*").alias("occurrences"))

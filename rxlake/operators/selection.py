@@ -3,36 +3,30 @@
 Each task discards the losers among its own rows before the shuffle, so a hot key costs no more than another.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxlake.functions.columns import ColumnOrName
+from rxlake.functions.columns import ColumnOrName, column
 
 EXAMPLE_COUNT = 10
 
 
-def _one_per_key(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], keep: Sequence[str], pick: Callable
-) -> DataFrame:
-    kept = keep or [name for name in frame.columns if name not in keys]
-    winner = pick(F.struct(*kept), F.struct(*order))
-    return frame.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
+def _one_per_key(frame: DataFrame, keys: Sequence[str], order: str, keep: Sequence[str], pick: str) -> DataFrame:
+    kept = ", ".join(keep or [name for name in frame.columns if name not in keys])
+    winner = F.expr(f"{pick}(struct({kept}), struct({order})) AS winner")
+    return frame.groupBy(*map(column, keys)).agg(winner).selectExpr(*keys, "winner.*")
 
 
-def first_per_key(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], keep: Sequence[str] = ()
-) -> DataFrame:
-    """Per key, the `keep` columns (or all) of the row that is least by `order`. Null is less than any value."""
-    return _one_per_key(frame, keys, order, keep, F.min_by)
+def first_per_key(frame: DataFrame, keys: Sequence[str], order: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Per key, the `keep` columns (or all) of the row that is least by the SQL list `order`. Nulls are least."""
+    return _one_per_key(frame, keys, order, keep, "min_by")
 
 
-def last_per_key(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], keep: Sequence[str] = ()
-) -> DataFrame:
-    """Per key, the `keep` columns (or all) of the row that is greatest by `order`. Null is less than any value."""
-    return _one_per_key(frame, keys, order, keep, F.max_by)
+def last_per_key(frame: DataFrame, keys: Sequence[str], order: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Per key, the `keep` columns (or all) of the row that is greatest by the SQL list `order`. Nulls are least."""
+    return _one_per_key(frame, keys, order, keep, "max_by")
 
 
 def top_rows(

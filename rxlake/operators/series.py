@@ -13,8 +13,6 @@ LAGS = (1, 2, 3, 6, 12)
 SPANS = (3, 6, 12)
 HISTORY = max(LAGS)
 
-ROLLING_STATISTICS = ("rolling_mean", "rolling_std", "first_difference")
-
 
 @dataclass(frozen=True)
 class Series:
@@ -69,11 +67,11 @@ def rolling_statistics(series: Series, span: int = 3) -> dict[str, str]:
     values = series.latest(span)
     offsets = [f"double({earlier} - {series.value})" for earlier in values[1:]]
     squares = " + ".join(f"pow({offset}, 2)" for offset in offsets)
-    return dict(zip(ROLLING_STATISTICS, [
-        f"double({' + '.join(values)}) / {span}",
-        f"sqrt(({squares} - pow({' + '.join(offsets)}, 2) / {span}) / {span - 1})",
-        f"{series.value} - {series.ago(1)}",
-    ]))
+    return {
+        "rolling_mean": f"double({' + '.join(values)}) / {span}",
+        "rolling_std": f"sqrt(({squares} - pow({' + '.join(offsets)}, 2) / {span}) / {span - 1})",
+        "first_difference": f"{series.value} - {series.ago(1)}",
+    }
 
 
 def lag_formulas(series: Series) -> dict[str, str]:

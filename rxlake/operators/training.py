@@ -23,4 +23,5 @@ class TrainingSet:
         the square root of the rows: 2 for ten thousand, 20 for a million and 2,000 for ten billion.
         """
         partitions = max(1, math.ceil(math.sqrt(self.count) / 50))
-        return self.rows.selectExpr(*self.key, *columns).repartition(partitions, *self.key).sortWithinPartitions(*self.key)
+        rows = self.rows.selectExpr(*self.key, *columns)
+        return rows.repartition(partitions, *self.key).sortWithinPartitions(*self.key)

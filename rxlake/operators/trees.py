@@ -101,7 +101,7 @@ def fit_trees(training: TrainingSet, features: Sequence[str], settings: TreeSett
         inputs = _random_cuts(training, features, seed)
     else:
         raise ValueError(f"unknown kind of ensemble {settings.kind!r}")
-    rows = training.in_stable_order("label", "weight", *features).select("label", "weight", _vector(inputs).alias("features"))
+    rows = training.in_stable_order("label", "weight", *features).withColumn("features", _vector(inputs))
     return TreeModel(settings, inputs, learner.fit(rows))
 
 

@@ -22,7 +22,10 @@ def score_baselines(costs: DataFrame, validation: Period, test: Period) -> DataF
     usable = with_history(costs, PRODUCT_SERIES).where(f"NOT is_filled AND position > {HISTORY}")
     forecasts = materialize(
         usable.where(validation.includes() | test.includes()).selectExpr(
-            *PRODUCT_SERIES.keys, "month_start", "cost", *(f"{formula} AS {name}" for name, formula in BASELINES.items())
+            *PRODUCT_SERIES.keys,
+            "month_start",
+            "cost",
+            *(f"{formula} AS {name}" for name, formula in BASELINES.items()),
         )
     )
     models, errors = list(BASELINES), [f"{name}_mae" for name in BASELINES]

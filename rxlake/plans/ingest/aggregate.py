@@ -2,10 +2,10 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from rxlake.feeds import MEASURES, PLACE, Feed
+from rxlake.functions.columns import reusable
 from rxlake.functions.numbers import TOTAL_TYPE, number_or_zero
 from rxlake.functions.text import or_empty
 from rxlake.operators.frames import require_columns, stack, sum_by
@@ -16,23 +16,25 @@ COMMON_SCHEMA = ", ".join(
 )
 
 
+@reusable
+def _conformed(name: str, source: str) -> Column:
+    return (number_or_zero if name in MEASURES else or_empty)(source).alias(name)
+
+
 def conform(lines: DataFrame, feed: Feed, *extra: str) -> DataFrame:
     """The feed's keys and measures under their common names, plus any `extra` columns.
 
     Keys stay as written, except that null becomes the empty string. A measure that is not a number becomes 0.
     """
     require_columns(lines, feed.required_columns, f"feed {feed.name}")
-    return lines.select(
-        *(or_empty(source).alias(key) for key, source in feed.keys.items()),
-        *(number_or_zero(source).alias(measure) for measure, source in feed.measures.items()),
-        *extra,
-    )
+    return lines.select(*(_conformed(name, source) for name, source in {**feed.keys, **feed.measures}.items()), *extra)
 
 
 def with_all_measures(rows: DataFrame, keys: Iterable[str], measures: Iterable[str]) -> DataFrame:
     """Just the keys and measures, in that order, with 0 for each measure that the rows lack."""
     present = rows.columns
-    return rows.selectExpr(*keys, *(name if name in present else f"CAST(0 AS {TOTAL_TYPE}) AS {name}" for name in measures))
+    amounts = (name if name in present else f"CAST(0 AS {TOTAL_TYPE}) AS {name}" for name in measures)
+    return rows.selectExpr(*keys, *amounts)
 
 
 def aggregate_feed(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -45,6 +47,6 @@ def stack_aggregates(aggregates: Mapping[Feed, DataFrame]) -> DataFrame:
 
     def widen(feed: Feed, rows: DataFrame) -> DataFrame:
         rows = rows.withColumnRenamed(feed.product, "product_code")
-        return rows.select(*(key if key in rows.columns else F.lit("").alias(key) for key in COMMON_KEY), *MEASURES)
+        return rows.selectExpr(*(key if key in rows.columns else f"'' AS {key}" for key in COMMON_KEY), *MEASURES)
 
     return stack({feed.name: widen(feed, rows) for feed, rows in aggregates.items()})

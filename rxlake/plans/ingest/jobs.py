@@ -1,6 +1,5 @@
 """The ingest jobs: sum each feed, store the aggregate, and leave an audit trail of files and runs."""
 
-import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -17,8 +16,6 @@ from rxlake.session import map_together
 from rxlake.sources.outputs import OutputFolder
 from rxlake.sources.tables import has_table, read_table, small_table
 
-log = logging.getLogger(__name__)
-
 NO_PERIOD = "000000"
 LEDGER_SCHEMA = (
     "feed string, period_lo string, period_hi string, file_count bigint, total_input_rows bigint, "
@@ -109,8 +106,7 @@ def _ingest_landed(base_dir: str, feeds: Sequence[str], output: OutputFolder) ->
         try:
             return ingest(delivery_of(feed), output)
         except Exception as error:
-            log.error("feed %s was not ingested: %s", feed.name, error)
-            output.note("feed_failures", feed=feed.name, error=str(error))
+            output.report_failed_feed(feed.name, error)
             return error
 
     chosen = feeds_named(feeds)

@@ -67,7 +67,7 @@ class HospitalFigures:
     def apply_revisions(self, revisions: DataFrame) -> None:
         """Merge restated lines, which also have `published_at` and `row_ord`. Only their months are rewritten."""
         order = ["published_at", "row_ord"]
-        latest = last_per_key(_accepted(revisions, *order), _KEY, order)
+        latest = last_per_key(_accepted(revisions, *order), _KEY, ", ".join(order))
         self._upsert(latest, F.lit(None), F.struct(*order, *SCMD.measures), {})
 
     def _upsert(self, rows: DataFrame, provisional: Column, revision: Column, notes: dict) -> None:

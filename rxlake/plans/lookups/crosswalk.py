@@ -38,27 +38,23 @@ def release_picks(crosswalk: DataFrame) -> DataFrame:
 
     A generic without a code still beats a branded product, and leaves `vmp_amp` null.
     """
-    candidates = crosswalk.select(
-        "source_file",
-        "bnf_code",
-        null_if_token("snomed_code", NULL_CODES).alias("vmp_amp"),
-        F.upper(strip("product_level")).alias("vmp_amp_type"),
-    ).where(~F.col("bnf_code").isin(*NULL_CODES) & F.col("vmp_amp_type").isin(GENERIC, BRANDED))
-    priority = [F.col("vmp_amp_type") != GENERIC, F.isnull("vmp_amp"), "vmp_amp"]
-    return first_per_key(candidates, ["source_file", "bnf_code"], priority)
+    candidates = crosswalk.withColumns(
+        {"vmp_amp": null_if_token("snomed_code", NULL_CODES), "vmp_amp_type": F.upper(strip("product_level"))}
+    ).where(f"bnf_code NOT IN {NULL_CODES} AND vmp_amp_type IN ('{GENERIC}', '{BRANDED}')")
+    priority = f"vmp_amp_type != '{GENERIC}', vmp_amp IS NULL, vmp_amp"
+    return first_per_key(candidates, ["source_file", "bnf_code"], priority, keep=["vmp_amp", "vmp_amp_type"])
 
 
 def products_by_presentation(crosswalk: DataFrame) -> DataFrame:
     """Per `bnf_code`, the pick of the newest release, by the date in its name, that has a product code for it."""
-    picks = release_picks(crosswalk).where("vmp_amp IS NOT NULL")
-    ordered = picks.select("bnf_code", "vmp_amp", "vmp_amp_type", "source_file")
-    return last_per_key(ordered, ["bnf_code"], [release_date("source_file"), "source_file"])
+    picks = release_picks(crosswalk).where("vmp_amp IS NOT NULL").withColumn("released", release_date("source_file"))
+    return last_per_key(picks, ["bnf_code"], "released, source_file", keep=["vmp_amp", "vmp_amp_type", "source_file"])
 
 
 def presentations_by_product(crosswalk: DataFrame) -> DataFrame:
     """Per `snomed_code`, the `bnf_code` in its first row of the most recently saved release that holds it."""
     pairs = parse_or_drop(crosswalk, snomed_code=clean_code("snomed_code"), bnf_code=clean_code("bnf_code"))
-    recency = ["file_modified_at", "source_file", -F.col("row_ord")]
+    recency = "file_modified_at, source_file, -row_ord"
     return last_per_key(pairs, ["snomed_code"], recency, keep=["bnf_code", "source_file"])
 
 

@@ -83,7 +83,7 @@ def trust_pairs(files: DataFrame, output: OutputFolder) -> DataFrame:
     pairs = records.select(
         "path", *(or_empty(delimited.cell_at(name)).alias(name) for name in TRUST_HEADERS), "record_no"
     )
-    return first_per_key(pairs, ["path", "ods_code"], ["record_no"])
+    return first_per_key(pairs, ["path", "ods_code"], "record_no")
 
 
 def crosswalk_rows(files: DataFrame, output: OutputFolder) -> DataFrame:

@@ -94,7 +94,7 @@ def hierarchy_rows(files: DataFrame, output: OutputFolder) -> DataFrame:
     details["year_month"] = F.coalesce(details["year_month"], "file_month")
     coded = parse_or_drop(records, code=non_blank(null_if_token(delimited.cell_at("column_no"))))
     rows = coded.withColumns({**details, "bnf_presentation_code": pad_code("code")})
-    return first_per_key(rows, ["path", "bnf_presentation_code"], ["record_no"], keep=list(details))
+    return first_per_key(rows, ["path", "bnf_presentation_code"], "record_no", keep=list(details))
 
 
 def detect_code_column(spark: SparkSession, data_dir: str) -> DataFrame:

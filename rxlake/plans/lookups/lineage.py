@@ -15,7 +15,7 @@ def supersession_links(supersessions: DataFrame) -> DataFrame:
     """Per stripped `vmp_prev`, the `vmp_new` of its last complete entry."""
     require_columns(supersessions, ("row_ord", "vmp_prev", "vmp_new"), "the supersession list")
     pairs = supersessions.select(*(non_blank(name).alias(name) for name in ("vmp_prev", "vmp_new")), "row_ord")
-    return last_per_key(pairs.dropna(), ["vmp_prev"], ["row_ord"], keep=["vmp_new"])
+    return last_per_key(pairs.dropna(), ["vmp_prev"], "row_ord", keep=["vmp_new"])
 
 
 def current_codes(supersessions: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ WITH lines AS (
            least(@amount(items), @amount(nic), @amount(actual_cost)) AS least_other
     FROM epd_lines
     UNION ALL SELECT 'PCA', source_file, 0, @amount(total_quantity), least(@amount(items), @amount(nic)) FROM pca_lines
-    UNION ALL SELECT 'SCMD', source_file, 0, @amount(total_quanity_in_vmp_unit), @amount(indicative_cost) FROM scmd_lines
+    UNION ALL
+    SELECT 'SCMD', source_file, 0, @amount(total_quanity_in_vmp_unit), @amount(indicative_cost) FROM scmd_lines
 )
 SELECT feed, source_file, count(*) AS line_count,
        count(*) FILTER (least(each_item, in_total, least_other) < 0) AS negative_lines,

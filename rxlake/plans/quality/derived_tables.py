@@ -56,13 +56,15 @@ def match_with_dimension(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many of the generics in the facts, under their current codes, the dimension describes."""
     warehouse = Warehouse(spark, data_dir)
+    warehouse.compute_once("product_codes", "presentations_by_product")
     return key_coverage(warehouse.traced_products().where("generic"), warehouse.dimension)
 
 
 def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clean feed, the product codes that the dimension lacks, and how well their types agree with it."""
     warehouse = Warehouse(spark, data_dir)
-    warehouse.compute_products_once()
+    warehouse.compute_once("product_codes", "presentations_by_product")
+    warehouse.compute_once("dimension")
     matches = match_with_dimension(warehouse.traced_products().where("kept"), warehouse.dimension)
     return matches.withColumn("sample_unmatched", joined("sample_unmatched"))
 

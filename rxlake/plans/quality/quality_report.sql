@@ -16,7 +16,8 @@ WITH cells AS (
     GROUP BY dataset, column_name
 ), figures AS (
     SELECT dataset, column_name, ['missing_count', 'cardinality'] AS metrics,
-           [count(*) - count(@filled(value)), count(DISTINCT value) FILTER (@filled(value) IS NOT NULL)]::DOUBLE[] AS results
+           [count(*) - count(@filled(value)), count(DISTINCT value) FILTER (@filled(value) IS NOT NULL)]::DOUBLE[]
+               AS results
     FROM cells GROUP BY 1, 2
     UNION ALL
     SELECT dataset, column_name, ['parsed_ok_pct'],
@@ -36,7 +37,8 @@ WITH cells AS (
     UNION ALL
     SELECT feed, '*', ['rows', 'cols', 'duplicate_rows', 'duplicate_keys', 'total_lt_quantity_count'],
            [count(*), 13, count(*) - count(DISTINCT f),
-            count(*) - count(DISTINCT (year_month, region_name, region_code, icb_name, icb_code, vmp_amp, vmp_amp_type)),
+            count(*)
+                - count(DISTINCT (year_month, region_name, region_code, icb_name, icb_code, vmp_amp, vmp_amp_type)),
             count(*) FILTER (total_quantity < quantity)]
     FROM clean_facts f GROUP BY feed
     UNION ALL

@@ -32,10 +32,6 @@ _ALL_COLUMNS = [(feed.name, name) for feed in FEEDS for name in feed.columns]
 _ALL_MEASURES = [(feed.name, name) for feed in FEEDS for name in feed.measures.values()]
 
 
-def _all_cells(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
-    return stack({feed.name: profiling.cells(lines, feed.columns) for feed, lines in feeds.items()})
-
-
 def _measure_cells(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     values = stack({feed.name: profiling.cells(lines, list(feed.measures.values())) for feed, lines in feeds.items()})
     return values.withColumnRenamed("column_name", "measure")
@@ -43,12 +39,15 @@ def _measure_cells(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def feed_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each feed that have null or blank values, worst first. Texts such as `n/a` count as values."""
-    missing = F.count_if(is_blank("value"))
-    columns = _all_cells(read_feeds(spark, data_dir)).groupBy(*_COLUMN).agg(
-        missing.alias("missing_count"), percent(missing, F.count("*")).alias("missing_pct")
-    )
+    feeds = read_feeds(spark, data_dir)
+    columns = stack({feed.name: profiling.blank_counts(lines, feed.columns) for feed, lines in feeds.items()})
     worst_first = Window.partitionBy("feed").orderBy(F.desc("missing_count"), "column_name")
-    return columns.where("missing_count > 0").withColumn("missing_rank", F.row_number().over(worst_first))
+    return columns.where("missing_count > 0").select(
+        *_COLUMN,
+        "missing_count",
+        percent("missing_count", "row_count").alias("missing_pct"),
+        F.row_number().over(worst_first).alias("missing_rank"),
+    )
 
 
 def feed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +61,9 @@ def feed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of distinct non-empty values, as written, in every column of the feeds."""
-    values = _all_cells(read_feeds(spark, data_dir)).where("value != ''")
-    counts = values.distinct().groupBy(*_COLUMN).agg(F.count("*").alias("distinct_count"))
+    counts = stack({
+        feed.name: profiling.distinct_counts(lines, feed.columns) for feed, lines in read_feeds(spark, data_dir).items()
+    })
     return row_for_each(counts, _COLUMN, _ALL_COLUMNS).selectExpr("*", "distinct_count <= 1 AS is_constant")
 
 
@@ -147,7 +147,7 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     written = stack({feed.name: deliveries(feed, lines) for feed, lines in read_feeds(spark, data_dir).items()})
     delay = month_number(month_start(file_period("source_file"))) - month_number(month_start("year_month"))
-    dated = parse_or_drop(written, year_month=valid_month("year_month")).withColumn("delay", F.greatest(delay, F.lit(0)))
+    dated = parse_or_drop(written, year_month=valid_month("year_month"), delay=F.greatest(delay, F.lit(0)))
     late = F.col("delay") > 0
     return dated.groupBy("feed", "year_month").agg(
         F.sum("lines").alias("line_count"),

@@ -5,7 +5,9 @@ Spark reduces the tables to a few figures per column; only those are gathered to
 
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from numbers import Real
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,38 +35,45 @@ _MEASURE_COUNTS = ["neg_count", "zero_count", "outlier_count"]
 _CROSS_METRICS = ("total_lt_quantity_count", "unmatched_codes", "consistency_pct")
 
 
+class _Table(NamedTuple):
+    """Rows of one or more `datasets`, told apart by a first column `dataset`, with their key and due columns."""
+
+    rows: DataFrame
+    datasets: Sequence[str]
+    key: Sequence[str]
+    expected: Sequence[str]
+
+    @property
+    def types(self) -> dict[str, str]:
+        return dict(self.rows.dtypes[1:])
+
+
 def _gather(summary: DataFrame, labels: Sequence[str]) -> dict[tuple, dict]:
     """A summary with one row per dataset or column, as a dictionary by its labels."""
     rows = (row.asDict() for row in summary.collect())
     return {tuple(row.pop(label) for label in labels): row for row in rows}
 
 
-def _column_checks(counts: DataFrame, expected: Sequence[tuple[str, str]]) -> DataFrame:
+def _check_columns(counts: DataFrame, columns: Sequence[tuple[str, str]]) -> dict[tuple, dict]:
     name = F.col("column_name")
     acceptable = F.coalesce(
         F.when(name == "year_month", valid_month("value").isNotNull()),
         *(F.when(name == column, F.col("value").isin(allowed)) for column, allowed in ALLOWED_VALUES.items()),
         F.lit(True),
     )
-    checked = row_for_each(profiling.check_values(counts, _COLUMN, acceptable), _COLUMN, expected)
-    return checked.withColumn("ok_pct", percent(F.expr("filled_count - bad_count"), "filled_count", if_empty=100.0))
-
-
-def _measure_profiles(counts: DataFrame, expected: Sequence[tuple[str, str]]) -> DataFrame:
-    measures = counts.where(F.col("column_name").isin(*FACT_MEASURES))
-    profile = profiling.quartile_profile(parse_or_drop(measures, value=F.col("value").try_cast(TOTAL_TYPE)), _COLUMN)
-    wanted = [(dataset, name) for dataset, name in expected if name in FACT_MEASURES]
-    return row_for_each(profile.drop("value_count"), _COLUMN, wanted, _MEASURE_COUNTS)
+    checked = row_for_each(profiling.check_values(counts, _COLUMN, acceptable), _COLUMN, columns)
+    ok_pct = percent(F.expr("filled_count - bad_count"), "filled_count", if_empty=100.0)
+    return _gather(checked.withColumn("ok_pct", ok_pct), _COLUMN)
 
 
-def _cross_checks(facts: DataFrame, dimension: DataFrame) -> DataFrame:
-    incoherent = facts.groupBy("feed").agg(F.expr("count_if(total_quantity < quantity) AS total_lt_quantity_count"))
-    return match_with_dimension(facts.select("feed", *PRODUCT_KEY).distinct(), dimension).join(
-        incoherent, "feed", "left"
-    ).fillna(0)
+def _profile_measures(counts: DataFrame, columns: Sequence[tuple[str, str]]) -> dict[tuple, dict]:
+    texts = counts.where(F.col("column_name").isin(*FACT_MEASURES))
+    profile = profiling.quartile_profile(parse_or_drop(texts, value=F.col("value").try_cast(TOTAL_TYPE)), _COLUMN)
+    measures = [(dataset, name) for dataset, name in columns if name in FACT_MEASURES]
+    return _gather(row_for_each(profile.drop("value_count"), _COLUMN, measures, _MEASURE_COUNTS), _COLUMN)
 
 
-def _describe_column(name: str, checked: Mapping, profile: Mapping) -> dict:
+def _column_section(name: str, checked: Mapping, profile: Mapping) -> dict:
     section = {"missing_count": checked["blank_count"], "cardinality": checked["distinct_count"], **profile}
     examples = checked["examples"] or []
     if name == "year_month":
@@ -74,53 +83,62 @@ def _describe_column(name: str, checked: Mapping, profile: Mapping) -> dict:
     return section
 
 
+def _describe_columns(tables: Sequence[_Table]) -> dict[tuple, dict]:
+    """The section of every (dataset, column), all from one count of the distinct values."""
+    columns = [(dataset, name) for table in tables for dataset in table.datasets for name in table.types]
+    values = union_all(profiling.cells(table.rows, list(table.types), "dataset") for table in tables)
+    counts = materialize(profiling.value_counts(values, _COLUMN))
+    checks, profiles = run_together(
+        counts.sparkSession, partial(_check_columns, counts, columns), partial(_profile_measures, counts, columns)
+    )
+    return {key: _column_section(key[1], checks[key], profiles.get(key, {})) for key in columns}
+
+
+def _count_duplicates(tables: Sequence[_Table]) -> dict[tuple, dict]:
+    counts = union_all(profiling.duplicate_counts(table.rows, ["dataset"], table.key) for table in tables)
+    complete = row_for_each(counts, ["dataset"], [(dataset,) for table in tables for dataset in table.datasets])
+    return _gather(complete.withColumnRenamed("row_count", "rows"), ["dataset"])
+
+
+def _cross_section(facts: DataFrame, dimension: DataFrame) -> dict[str, dict]:
+    matches = match_with_dimension(facts.select("feed", *PRODUCT_KEY).distinct(), dimension)
+    incoherent = facts.groupBy("feed").agg(F.expr("count_if(total_quantity < quantity) AS total_lt_quantity_count"))
+    feeds = _gather(matches.join(incoherent, "feed", "left").fillna(0), ["feed"])
+    return {
+        feed: {**checks, "sample_unmatched": checks["sample_unmatched"] or []}
+        for (feed,), checks in sorted(feeds.items())
+    }
+
+
 def build_report(facts: DataFrame, dimension: DataFrame) -> dict:
     """The nested report: a section for each feed of the clean `facts`, one for the dimension, and cross checks.
 
     Both inputs are read several times, so they should be stored tables.
     """
-    spark = facts.sparkSession
-    datasets = {name: (facts.drop("feed"), CLEAN_COLUMNS[1:]) for name in FEED_NAMES}
-    datasets[DIMENSION_DATASET] = (dimension, DIMENSION_COLUMNS)
-    all_columns = [(name, column) for name, (table, _) in datasets.items() for column in table.columns]
-    tables = {
-        FACT_KEY: facts.withColumnRenamed("feed", "dataset"),
-        PRODUCT_KEY: stack({DIMENSION_DATASET: dimension}, "dataset"),
-    }
-
-    def describe_columns() -> dict[tuple, dict]:
-        values = union_all(profiling.cells(table, table.drop("dataset").columns, "dataset") for table in tables.values())
-        counts = materialize(profiling.value_counts(values, _COLUMN))
-        checks, profiles = run_together(
-            spark,
-            lambda: _gather(_column_checks(counts, all_columns), _COLUMN),
-            lambda: _gather(_measure_profiles(counts, all_columns), _COLUMN),
-        )
-        return {key: _describe_column(key[1], checks[key], profiles.get(key, {})) for key in all_columns}
-
-    def count_duplicates() -> dict[tuple, dict]:
-        counts = union_all(profiling.duplicate_counts(table, ["dataset"], key) for key, table in tables.items())
-        complete = row_for_each(counts, ["dataset"], [(name,) for name in datasets])
-        return _gather(complete.withColumnRenamed("row_count", "rows"), ["dataset"])
-
+    tables = [
+        _Table(facts.selectExpr("feed AS dataset", "* EXCEPT (feed)"), FEED_NAMES, FACT_KEY, CLEAN_COLUMNS[1:]),
+        _Table(stack({DIMENSION_DATASET: dimension}, "dataset"), [DIMENSION_DATASET], PRODUCT_KEY, DIMENSION_COLUMNS),
+    ]
     columns, duplicates, cross = run_together(
-        spark, describe_columns, count_duplicates, lambda: _gather(_cross_checks(facts, dimension), ["feed"])
+        facts.sparkSession,
+        partial(_describe_columns, tables),
+        partial(_count_duplicates, tables),
+        partial(_cross_section, facts, dimension),
     )
-    report = {
-        name: {
-            "cols": len(table.columns),
-            **duplicates[(name,)],
-            "expected_columns_missing": [column for column in expected if column not in table.columns],
-            "columns_per_type": dict(Counter(kind for _, kind in table.dtypes)),
-            "constant_columns": [column for column in table.columns if columns[name, column]["cardinality"] <= 1],
-            "columns": {column: columns[name, column] for column in table.columns},
+
+    def section(table: _Table, dataset: str) -> dict:
+        own = {name: columns[dataset, name] for name in table.types}
+        return {
+            "cols": len(own),
+            **duplicates[(dataset,)],
+            "expected_columns_missing": [name for name in table.expected if name not in own],
+            "columns_per_type": dict(Counter(table.types.values())),
+            "constant_columns": [name for name, figures in own.items() if figures["cardinality"] <= 1],
+            "columns": own,
         }
-        for name, (table, expected) in datasets.items()
-    }
-    report[CROSS_SECTION] = {
-        feed: {**checks, "sample_unmatched": checks["sample_unmatched"] or []} for (feed,), checks in sorted(cross.items())
-    }
-    return report
+
+    sections = {dataset: section(table, dataset) for table in tables for dataset in table.datasets}
+    return {**sections, CROSS_SECTION: cross}
 
 
 def report_metrics(report: Mapping) -> Iterator[tuple[str, str, str, float | None]]:
@@ -128,8 +146,9 @@ def report_metrics(report: Mapping) -> Iterator[tuple[str, str, str, float | Non
     for dataset, section in report.items():
         if dataset == CROSS_SECTION:
             continue
-        cross = {name: value for name, value in report[CROSS_SECTION].get(dataset, {}).items() if name in _CROSS_METRICS}
-        for column, figures in {"*": {**section, **cross}, **section["columns"]}.items():
+        cross = report[CROSS_SECTION].get(dataset, {})
+        overall = {**section, **{name: cross[name] for name in _CROSS_METRICS if name in cross}}
+        for column, figures in {"*": overall, **section["columns"]}.items():
             for metric, value in figures.items():
                 if value is None or isinstance(value, Real):
                     yield dataset, column, metric, None if value is None else float(value)
@@ -138,7 +157,7 @@ def report_metrics(report: Mapping) -> Iterator[tuple[str, str, str, float | Non
 def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the quality report as one JSON document, and return its figures as a long table."""
     warehouse = Warehouse(spark, data_dir)
-    warehouse.compute_products_once()
+    warehouse.compute_once("dimension")
     report = build_report(materialize(warehouse.clean_facts()), warehouse.dimension)
     OutputFolder(spark, out_dir).save_document("quality_report", report)
     schema = "dataset string, column_name string, metric string, metric_value double"

@@ -31,7 +31,9 @@ def demand_profiles(lines: DataFrame, first_month: str, last_month: str) -> Data
     )
     regular = codes.where((F.col("active_months") >= MIN_ACTIVE_SHARE * len(months)) & (F.col("total") > 0))
     shares = (f"coalesce(by_month['{month}'], 0) / total * {len(months)}" for month in months)
-    return regular.selectExpr("bnf_code", f"total / {len(months)} AS mean_items", f"array({', '.join(shares)}) AS profile")
+    return regular.selectExpr(
+        "bnf_code", f"total / {len(months)} AS mean_items", f"array({', '.join(shares)}) AS profile"
+    )
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
@@ -42,7 +44,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
     if clusters > 1:
         points = profiles.withColumn("features", array_to_vector("profile"))
         learner = KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=100, tol=1e-2, predictionCol="cluster_id")
-        assigned = learner.fit(TrainingSet(points, ["bnf_code"], found["count"]).in_stable_order("features")).transform(points)
+        model = learner.fit(TrainingSet(points, ["bnf_code"], found["count"]).in_stable_order("features"))
+        assigned = model.transform(points)
     else:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     means = (f"avg(profile[{month}])" for month in range(found["width"] or 1))

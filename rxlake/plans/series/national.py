@@ -12,7 +12,8 @@ NATIONAL_SERIES = Series(("feed",))
 
 
 def _national_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals_by_month(Warehouse(spark, data_dir).clean_amounts().withColumn("cost", feed_cost()), measures=["cost"])
+    facts = Warehouse(spark, data_dir).clean_amounts()
+    return totals_by_month(facts.withColumn("cost", feed_cost()), measures=["cost"])
 
 
 def national_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,8 @@ def substitution(episodes: DataFrame, facts: DataFrame, dimension: DataFrame) ->
     substances = products.groupBy(substance, "month_start").agg(F.sum("items").alias("all_items"))
     own = products.selectExpr("vmp_amp AS vmp", "month_start", "items")
     spans = _episode_months(episodes).join(products.selectExpr("vmp_amp AS vmp", substance).distinct(), "vmp")
-    months = spans.join(substances, [substance, "month_start"]).join(own, ["vmp", "month_start"], "left").fillna(0, "items")
+    months = spans.join(substances, [substance, "month_start"])
+    months = months.join(own, ["vmp", "month_start"], "left").fillna(0, "items")
 
     during = F.col("during")
     amounts = {"own": F.col("items"), "other": F.col("all_items") - F.col("items")}

@@ -95,7 +95,7 @@ def risk_examples(facts: DataFrame, concessions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Log-odds of shortage: `base` for an average product, plus each factor's weight times its distance from the mean."""
+    """Log-odds of shortage: `base` for an average product, plus each factor's weight times its excess over the mean."""
 
     base: float
     weights: Mapping[str, float]
@@ -112,8 +112,9 @@ class RiskModel:
         points = examples.withColumn("features", array_to_vector(F.array(*FACTORS)))
         learner = LogisticRegression(labelCol="in_shortage", regParam=1 / rows, maxIter=50, tol=1e-4)
         fitted = learner.fit(TrainingSet(points, _KEY, rows).in_stable_order("features", "in_shortage"))
-        weights = {name: round(float(weight), _DECIMALS) for name, weight in zip(FACTORS, fitted.coefficients.toArray())}
-        return cls(round(fitted.intercept + sum(weights[name] * means[name] for name in FACTORS), _DECIMALS), weights, means)
+        weights = dict(zip(FACTORS, fitted.coefficients.toArray().round(_DECIMALS).tolist()))
+        base = fitted.intercept + sum(weights[name] * means[name] for name in FACTORS)
+        return cls(round(base, _DECIMALS), weights, means)
 
     def _contribution(self, factor: str) -> str:
         return f"{self.weights[factor]!r}D * ({factor} - {self.means[factor]!r}D)"
@@ -135,7 +136,7 @@ class RiskModel:
         )
         strongest_first = Window.partitionBy(*_KEY).orderBy(F.abs("contribution").desc(), "factor")
         return factors.withColumns({
-            "effect": F.expr("CASE WHEN contribution > 0 THEN 'raises' WHEN contribution < 0 THEN 'lowers' ELSE 'none' END"),
+            "effect": F.expr("CASE sign(contribution) WHEN 1 THEN 'raises' WHEN -1 THEN 'lowers' ELSE 'none' END"),
             "factor_rank": F.row_number().over(strongest_first),
         })
 
@@ -157,7 +158,7 @@ def shortage_risk_scores(
     first_month: str = FIRST_SCORED_MONTH,
     last_month: str = LAST_SCORED_MONTH,
 ) -> DataFrame:
-    """Score each product's risk of shortage in the given months, beside the outcome, having learned from earlier ones."""
+    """Score each product's risk of shortage in the given months, beside the outcome. Only earlier months teach."""
     model, scored = _learn(spark, data_dir, out_dir, first_month, last_month)
     return model.score(scored).select(*_KEY, "in_shortage", "risk")
 

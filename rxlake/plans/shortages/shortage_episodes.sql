@@ -3,7 +3,8 @@ WITH parsed AS (
     SELECT @filled(vmp) AS vmp, @month(year_month) AS month, @number(price_concession) AS price FROM price_concessions
 ), listed AS (
     SELECT vmp, month, max(price) AS price,
-           date_diff('month', lag(@first_day(month)) OVER (PARTITION BY vmp ORDER BY month), @first_day(month)) - 1 AS gap
+           date_diff('month', lag(@first_day(month)) OVER (PARTITION BY vmp ORDER BY month), @first_day(month)) - 1
+               AS gap
     FROM parsed
     WHERE vmp IS NOT NULL AND month IS NOT NULL
     GROUP BY vmp, month

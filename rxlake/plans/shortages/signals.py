@@ -10,37 +10,50 @@ from rxlake.plans.reports.costs import feed_cost, totals_by_month
 from rxlake.plans.warehouse.catalog import Warehouse
 
 NORM_MONTHS = 6
-MIN_NORM_MONTHS = 3
-# A change in volume must also be this many standard deviations of the board's own monthly variation.
-MIN_VOLUME_DEVIATIONS = 3.0
+MIN_PRICE_MONTHS = 3
 
+# Local volumes are noisy, so a change must also be this many standard deviations of the board's own variation.
+# With a norm of six months, chance gives that about once in a hundred.
+MIN_VOLUME_DEVIATIONS = 4.4
+_MIN_LOG_SPREAD = 0.05
 
-def local_changes(facts: DataFrame) -> DataFrame:
-    """Per generic, care board and month without a concession: price and volume against the board's own norm.
+_LOCALITY = ("vmp_amp", "icb_code")
 
-    The norm is that of the concession-free months among the previous six, of which there must be three. Each feed
-    is compared with itself, as their units differ, and the feeds are then combined by their normal cost.
-    """
+
+def _with_norms(facts: DataFrame) -> DataFrame:
+    """Per feed, generic, board and concession-free month: cost, quantity, and what was usual in the months before."""
     placed = parse_or_drop(facts, icb_code=non_blank("icb_code")).where("generic_shortage = 0")
-    months = totals_by_month(placed.withColumn("cost", feed_cost()), "vmp_amp", "icb_code", measures=["cost", "total_quantity"])
-    priced = months.where("cost > 0 AND total_quantity > 0").repartition("vmp_amp", "icb_code").selectExpr(
-        "feed", "vmp_amp", "icb_code", "month_start", "double(cost) AS cost", "double(total_quantity) AS quantity"
+    costed = placed.withColumn("cost", feed_cost()).repartition(*_LOCALITY)
+    months = totals_by_month(costed, *_LOCALITY, measures=["cost", "total_quantity"])
+    priced = months.where("cost > 0 AND total_quantity > 0").selectExpr(
+        "feed", *_LOCALITY, "month_start", "double(cost) AS cost", "double(total_quantity) AS quantity"
     )
-    before = Window.partitionBy("vmp_amp", "icb_code", "feed").orderBy(month_number("month_start")).rangeBetween(-NORM_MONTHS, -1)
-    compared = priced.withColumns({
-        "months": F.count("*").over(before),
+    before = Window.partitionBy(*_LOCALITY, "feed").orderBy("month_no").rangeBetween(-NORM_MONTHS, -1)
+    log_quantity = F.log("quantity")
+    spread = F.greatest(F.stddev(log_quantity).over(before), F.lit(_MIN_LOG_SPREAD))
+    return priced.withColumn("month_no", month_number("month_start")).withColumns({
+        "norm_months": F.count("*").over(before),
         "usual_price": F.percentile(F.expr("cost / quantity"), 0.5).over(before),
         "usual_quantity": F.avg("quantity").over(before),
-        "quantity_variance": F.variance("quantity").over(before),
-    }).where(F.col("months") >= MIN_NORM_MONTHS)
-    return compared.groupBy("vmp_amp", "icb_code", month_text("month_start").alias("year_month")).agg(
+        "deviations": (log_quantity - F.avg(log_quantity).over(before)) / spread,
+    })
+
+
+def local_changes(facts: DataFrame) -> DataFrame:
+    """Per generic, care board and month without a concession: price and volume against the board's own norm.
+
+    The norm is that of the concession-free months among the previous six. Three are enough to judge a price, but
+    `volume_deviations` needs all six. Each feed is compared with itself, as their units differ, and the feeds are
+    then combined by their usual cost.
+    """
+    compared = _with_norms(facts).where(F.col("norm_months") >= MIN_PRICE_MONTHS)
+    deviations = F.when(F.col("norm_months") == NORM_MONTHS, F.col("deviations"))
+    return compared.groupBy(*_LOCALITY, month_text("month_start").alias("year_month")).agg(
         F.expr("int(count(*)) AS feeds_compared"),
         F.expr("sum(cost) AS cost"),
         F.expr("sum(cost) / sum(quantity * usual_price) AS price_ratio"),
         F.expr("sum(quantity * usual_price) / sum(usual_quantity * usual_price) AS volume_ratio"),
-        F.expr(
-            "try_divide(sum((quantity - usual_quantity) * usual_price), sqrt(sum(quantity_variance * pow(usual_price, 2))))"
-        ).alias("volume_deviations"),
+        F.try_divide(F.sum(deviations), F.sqrt(F.count(deviations))).alias("volume_deviations"),
     )
 
 
@@ -49,9 +62,8 @@ def find_signals(changes: DataFrame, price_rise: float, volume_factor: float) ->
 
     Stock running out shows as a `price_rise` or a `volume_drop`, and stockpiling as a `volume_surge`.
     """
-    unusual = F.coalesce(F.abs("volume_deviations") >= MIN_VOLUME_DEVIATIONS, F.lit(True))
-    price = F.log(price_rise, "price_ratio")
-    volume = F.when(unusual, F.log(volume_factor, "volume_ratio")).otherwise(0.0)
+    price = F.log(float(price_rise), "price_ratio")
+    volume = F.when(F.abs("volume_deviations") >= MIN_VOLUME_DEVIATIONS, F.log(float(volume_factor), "volume_ratio"))
     signs = {"price_rise": price, "volume_drop": -volume, "volume_surge": volume}
     return changes.withColumns({
         "signal": F.concat_ws("+", *(F.when(size >= 1, name) for name, size in signs.items())),

@@ -41,7 +41,8 @@ def rank_products(facts: DataFrame) -> DataFrame:
         rounded_ratio(flagged, F.count("*"), 2).cast("decimal(3,2)").alias("shortage_rate"),
         F.bround(F.sum("nic"), 2).cast("decimal(38,2)").alias("total_nic"),
     )
-    ranked = with_global_rank(products.where("shortage_count > 0"), [F.desc("shortage_count"), "vmp_amp"], "shortage_rank")
+    order = [F.desc("shortage_count"), "vmp_amp"]
+    ranked = with_global_rank(products.where("shortage_count > 0"), order, "shortage_rank")
     return ranked.withColumn("in_top_20", F.col("shortage_rank") <= 20)
 
 
@@ -63,7 +64,8 @@ def presentation_panel(facts: DataFrame, dimension: DataFrame, count: int, month
     """The `count` most flagged presentation names over the latest months of the facts; an empty cell is 0."""
     flags = facts.withColumnRenamed("generic_shortage", "flagged_rows")
     figures = ["actual_cost", "flagged_rows"]
-    named = with_attributes(sum_by(flags, ["vmp_amp", "year_month"], figures), dimension, "bnf_presentation", how="left")
+    products = sum_by(flags, ["vmp_amp", "year_month"], figures)
+    named = with_attributes(products, dimension, "bnf_presentation", how="left")
     key = ["bnf_presentation", "month_start"]
     cells = materialize(sum_by(named.withColumn("month_start", month_start("year_month")), key, figures))
 
@@ -71,7 +73,10 @@ def presentation_panel(facts: DataFrame, dimension: DataFrame, count: int, month
     names = _most_flagged(cells.where("bnf_presentation != ''"), "bnf_presentation", count)
     grid = names.withColumn("months", latest.select(F.collect_list("month_start")).scalar())
     return grid.withColumn("month_start", F.explode("months")).join(cells, key, "left").selectExpr(
-        *key, "shortage_rank", "coalesce(actual_cost, 0) AS actual_cost", "IF(flagged_rows > 0, 1, 0) AS generic_shortage"
+        *key,
+        "shortage_rank",
+        "coalesce(actual_cost, 0) AS actual_cost",
+        "IF(flagged_rows > 0, 1, 0) AS generic_shortage",
     )
 
 
@@ -90,7 +95,9 @@ def shortage_cost_pivot(spark: SparkSession, data_dir: str, feed: str = "PCA", c
     return cost_in_and_out_of_shortage(Warehouse(spark, data_dir).clean_facts([feed_named(feed)]), count)
 
 
-def shortage_presentation_panel(spark: SparkSession, data_dir: str, count: int = 10, month_count: int = 29) -> DataFrame:
+def shortage_presentation_panel(
+    spark: SparkSession, data_dir: str, count: int = 10, month_count: int = 29
+) -> DataFrame:
     """A panel without gaps, ready to chart, of prescribing cost and shortage status for the worst presentations."""
     warehouse = Warehouse(spark, data_dir)
     return presentation_panel(warehouse.clean_facts([EPD]), warehouse.dimension, count, month_count)

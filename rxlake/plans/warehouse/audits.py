@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxlake.feeds import FEED_NAMES, FEED_ROWS, PRIMARY_CARE
+from rxlake.feeds import FEED_NAMES, FEED_ROWS, FEEDS, PRIMARY_CARE
 from rxlake.functions.numbers import or_zero, percent, ratio, rounded_ratio, sum_where
 from rxlake.functions.text import strip
 from rxlake.operators.frames import row_for_each, stack
@@ -20,11 +20,6 @@ def _rows_per_feed(facts: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _facts_marked_known(warehouse: Warehouse) -> DataFrame:
-    facts = warehouse.facts().withColumn("vmp_amp", strip("vmp_amp"))
-    return cleaning.mark_known(facts, warehouse.presentations_by_product)
-
-
 def fill_by_release(codes: DataFrame, passes: DataFrame) -> DataFrame:
     """Per lookup and release, how many codes were still missing and how many it filled.
 
@@ -67,9 +62,11 @@ def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_code_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, the product codes that have no presentation and the fact rows that carry them."""
-    codes = _facts_marked_known(Warehouse(spark, data_dir)).groupBy("feed", "vmp_amp", "known").count()
-    missing = ~F.col("known")
-    feeds = codes.groupBy("feed").agg(
+    warehouse = Warehouse(spark, data_dir)
+    facts = stack({feed.name: warehouse.facts(feed) for feed in FEEDS})
+    codes = facts.groupBy("feed", strip("vmp_amp").alias("vmp_amp")).count()
+    missing = F.col("missing")
+    feeds = cleaning.mark_unknown(codes, warehouse.presentations_by_product, "missing").groupBy("feed").agg(
         F.sum("count").alias("fact_rows"),
         sum_where(missing, "count").alias("affected_rows"),
         F.count_if(missing).alias("missing_codes"),
@@ -84,9 +81,10 @@ def unmapped_code_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def short_product_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the old short codes still in the facts: the worklist for the supersession list."""
     warehouse = Warehouse(spark, data_dir)
-    codes = cleaning.mark_known(warehouse.product_codes, warehouse.presentations_by_product).where("NOT excluded")
-    short = codes.where(F.length("vmp_amp").between(1, cleaning.CURRENT_CODE_LENGTH - 1)).select("vmp_amp").distinct()
-    return OutputFolder(spark, out_dir).save("short_product_codes", short, csv_order=["vmp_amp"]).rows
+    codes = cleaning.mark_excluded(warehouse.product_codes_by_feed(), warehouse.presentations_by_product)
+    short = codes.where(f"NOT excluded AND vmp_amp != '' AND length(vmp_amp) < {cleaning.CURRENT_CODE_LENGTH}")
+    worklist = short.select("vmp_amp").distinct()
+    return OutputFolder(spark, out_dir).save("short_product_codes", worklist, csv_order=["vmp_amp"]).rows
 
 
 def unclassified_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +97,12 @@ def unclassified_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_level_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows by product level and feed, which shows what keeping only generics will lose."""
-    return _rows_per_feed(_facts_marked_known(Warehouse(spark, data_dir)).where("NOT excluded"), "vmp_amp_type")
+    warehouse = Warehouse(spark, data_dir)
+    facts = cleaning.mark_excluded({feed: warehouse.facts(feed) for feed in FEEDS}, warehouse.presentations_by_product)
+    return _rows_per_feed(facts.where("NOT excluded"), "vmp_amp_type")
 
 
 def cleaning_step_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every fact row of each feed: excluded, not generic, unclassified or kept."""
-    return cleaning.step_counts(Warehouse(spark, data_dir).traced_facts())
+    counts = Warehouse(spark, data_dir).traced_facts().groupBy("feed").agg(*cleaning.step_counts())
+    return row_for_each(counts, ["feed"], FEED_ROWS)

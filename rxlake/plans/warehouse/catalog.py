@@ -1,6 +1,6 @@
 """The one place that knows how each derived table follows from the source tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property, reduce
 from operator import or_
 
@@ -17,6 +17,7 @@ from rxlake.plans.ingest.jobs import aggregate_table
 from rxlake.plans.lookups.crosswalk import presentations_by_product, products_by_presentation
 from rxlake.plans.warehouse import cleaning, mapping
 from rxlake.plans.warehouse.dimension import PRODUCT_KEY, describe_products, split_missing
+from rxlake.session import map_together
 from rxlake.sources.outputs import OutputFolder
 from rxlake.sources.scratch import materialize
 from rxlake.sources.tables import has_table, read_tables
@@ -67,10 +68,30 @@ class Warehouse:
         self.store = store or OutputFolder(spark, data_dir)
         present = [name for name in SOURCE_TABLES if has_table(spark, data_dir, name)]
         self._sources = dict(zip(present, read_tables(spark, data_dir, *present)))
+        self._computed: dict[Feed | str, DataFrame] = {}
+
+    def compute_once(self, *tables: Feed | str) -> None:
+        """Compute tables now, side by side, for a job that would otherwise derive them several times.
+
+        A feed stands for its aggregate; other tables go by the name of their property, such as "dimension".
+        """
+
+        def compute(table: Feed | str) -> None:
+            if isinstance(table, str):
+                self._computed[table] = materialize(getattr(self, table))
+                setattr(self, table, self._computed[table])
+            elif self.has_source(table.table) and not self.store.has(aggregate_table(table)):
+                self._computed[table] = materialize(self.aggregate(table))
+
+        map_together(self.spark, compute, [table for table in tables if table not in self._computed])
+
+    def has_source(self, name: str) -> bool:
+        """Whether the data folder holds the source table."""
+        return name in self._sources
 
     def source(self, name: str) -> DataFrame:
         """A source table, or `MissingInputError`."""
-        if name not in self._sources:
+        if not self.has_source(name):
             raise MissingInputError(f"table {name} is not in {self.data_dir}")
         return self._sources[name]
 
@@ -89,28 +110,35 @@ class Warehouse:
         """The care board of each hospital trust."""
         return mapping.boards_by_trust(self.source("trust_register"))
 
+    def has_aggregate(self, feed: Feed) -> bool:
+        """Whether the feed's aggregate is stored or can be derived."""
+        return self.has_source(feed.table) or self.store.has(aggregate_table(feed))
+
     def has_facts(self, feed: Feed) -> bool:
         """Whether the feed's facts are stored or can be derived. The hospital facts need the prescribing ones."""
-        delivered = feed.table in self._sources or self.store.has(aggregate_table(feed))
-        return (delivered and (feed is not SCMD or self.has_facts(EPD))) or self.store.has(facts_table(feed))
+        derivable = self.has_aggregate(feed) and (feed is not SCMD or self.has_facts(EPD))
+        return derivable or self.store.has(facts_table(feed))
+
+    def _ready_aggregate(self, feed: Feed, months: Sequence[str] | None) -> DataFrame | None:
+        ready = self._computed[feed] if feed in self._computed else self.store.load(aggregate_table(feed))
+        return None if ready is None else _mentioning(ready, months).selectExpr(*feed.keys, *feed.measures)
 
     def conformed(self, feed: Feed, months: Sequence[str] | None = None) -> DataFrame:
-        """Rows with the feed's keys and measures that add up to its aggregate: that itself if stored, or the lines.
+        """Rows with the feed's keys and measures that add up to its aggregate: that itself if at hand, or the lines.
 
         Here and below, `months` is a hint with which most rows of other months are never read.
         """
-        if (stored := self.store.load(aggregate_table(feed))) is not None:
-            return _mentioning(stored, months).select(*feed.keys, *feed.measures)
-        return conform(_mentioning(self.source(feed.table), months), feed)
+        ready = self._ready_aggregate(feed, months)
+        return conform(_mentioning(self.source(feed.table), months), feed) if ready is None else ready
 
     def aggregate(self, feed: Feed, months: Sequence[str] | None = None) -> DataFrame:
         """The feed's own measures summed to its keys."""
-        rows = self.conformed(feed, months)
-        return rows if self.store.has(aggregate_table(feed)) else sum_by(rows, feed.keys, feed.measures)
+        ready = self._ready_aggregate(feed, months)
+        return sum_by(self.conformed(feed, months), feed.keys, feed.measures) if ready is None else ready
 
     def board_geography(self) -> DataFrame:
         """The name and region of each care board, which only the prescribing feed gives."""
-        prescribing = self.store.load(facts_table(EPD))
+        prescribing = self._stored_facts(EPD)
         if prescribing is None:
             keys = self.conformed(EPD).selectExpr(*EPD.keys).distinct()
             prescribing = mapping.with_products(keys, self.products_by_presentation)
@@ -130,49 +158,51 @@ class Warehouse:
             rows = mapping.without_products(aggregate, self.products_by_presentation)
         return with_all_measures(rows, feed.keys, MEASURES)
 
-    def facts(self, feeds: Sequence[Feed] = FEEDS, months: Sequence[str] | None = None) -> DataFrame:
-        """The mapped facts of the feeds, with a `feed` column."""
+    def _stored_facts(self, feed: Feed, months: Sequence[str] | None = None) -> DataFrame | None:
+        if (stored := self.store.load(facts_table(feed))) is None:
+            return None
+        require_columns(stored, (*FACT_KEY, *FACT_MEASURES), facts_table(feed))
+        return _mentioning(stored, months)
 
-        def of(feed: Feed) -> DataFrame:
-            if (stored := self.store.load(facts_table(feed))) is not None:
-                require_columns(stored, (*FACT_KEY, *FACT_MEASURES), facts_table(feed))
-                return _mentioning(stored, months)
-            # Hospital lines already have the grain of their aggregate, so summing them first would gain nothing.
-            return self.map_aggregate(feed, (self.conformed if feed is SCMD else self.aggregate)(feed, months))
+    def facts(self, feed: Feed, months: Sequence[str] | None = None) -> DataFrame:
+        """The feed summed to month, care board and product."""
+        if (stored := self._stored_facts(feed, months)) is not None:
+            return stored
+        # Hospital lines already have the grain of their aggregate, so summing them first would gain nothing.
+        return self.map_aggregate(feed, (self.conformed if feed is SCMD else self.aggregate)(feed, months))
 
-        return stack({feed.name: of(feed) for feed in feeds})
-
-    def _facts_without_place(self, feeds: Sequence[Feed], months: Sequence[str] | None) -> DataFrame:
+    def _facts_without_place(self, feed: Feed, months: Sequence[str] | None) -> DataFrame:
         key = ["year_month", *PRODUCT_KEY]
-
-        def of(feed: Feed) -> DataFrame:
-            if (stored := self.store.load(facts_table(feed))) is not None:
-                return _mentioning(stored, months)
-            rows = self.conformed(feed, months)
-            if feed is SCMD:
-                return sum_by(mapping.with_boards(rows, self.boards_by_trust), key, feed.measures)
-            presentations = sum_by(rows, ["year_month", "bnf_code"], feed.measures)
-            return mapping.with_products(presentations, self.products_by_presentation)
-
-        return stack({feed.name: with_all_measures(of(feed), key, FACT_MEASURES) for feed in feeds})
+        if (stored := self._stored_facts(feed, months)) is not None:
+            rows = stored
+        elif feed is SCMD:
+            rows = sum_by(mapping.with_boards(self.conformed(feed, months), self.boards_by_trust), key, feed.measures)
+        else:
+            presentations = sum_by(self.conformed(feed, months), ["year_month", "bnf_code"], feed.measures)
+            rows = mapping.with_products(presentations, self.products_by_presentation)
+        return with_all_measures(rows, key, FACT_MEASURES)
+
+    def _product_codes(self, feed: Feed) -> DataFrame:
+        if (stored := self._stored_facts(feed)) is not None:
+            rows = stored
+        elif feed is SCMD:
+            rows = mapping.with_boards(self.conformed(feed), self.boards_by_trust)
+        else:
+            presentations = self.conformed(feed).select("bnf_code").distinct()
+            rows = mapping.with_products(presentations, self.products_by_presentation)
+        return rows.selectExpr(*PRODUCT_KEY)
 
     @cached_property
     def product_codes(self) -> DataFrame:
         """The distinct (`feed`, stripped `vmp_amp`, `vmp_amp_type`) of the facts, from a scan of the codes alone."""
-
-        def of(feed: Feed) -> DataFrame:
-            if (stored := self.store.load(facts_table(feed))) is not None:
-                return stored
-            if feed is SCMD:
-                return mapping.with_boards(self.conformed(feed), self.boards_by_trust)
-            presentations = self.conformed(feed).select("bnf_code").distinct()
-            return mapping.with_products(presentations, self.products_by_presentation)
-
-        feeds = [feed for feed in FEEDS if self.has_facts(feed)]
-        if not feeds:
+        codes = {feed.name: self._product_codes(feed) for feed in FEEDS if self.has_facts(feed)}
+        if not codes:
             raise MissingInputError("no feed has facts")
-        codes = stack({feed.name: of(feed).selectExpr(*PRODUCT_KEY) for feed in feeds})
-        return codes.withColumn("vmp_amp", strip("vmp_amp")).distinct()
+        return stack(codes).withColumn("vmp_amp", strip("vmp_amp")).distinct()
+
+    def product_codes_by_feed(self) -> dict[Feed, DataFrame]:
+        """`product_codes` as a table for each feed."""
+        return {feed: self.product_codes.where(f"feed = '{feed.name}'").drop("feed") for feed in FEEDS}
 
     def described_products(self) -> DataFrame:
         """The dimension and the missing list in one table."""
@@ -184,21 +214,16 @@ class Warehouse:
         stored = self.store.load(DIMENSION_TABLE)
         return sized_at_run_time(split_missing(self.described_products())[0]) if stored is None else stored
 
-    def compute_products_once(self) -> None:
-        """Put `product_codes` and `dimension` in scratch tables, for a job that reads them many times."""
-        self.product_codes = materialize(self.product_codes)
-        self.dimension = materialize(self.dimension)
-
     def traced_products(self) -> DataFrame:
         """`product_codes` with the marks of the cleaning steps, for checks that need no months or measures."""
-        supersessions = self.source("vmp_supersessions")
-        return cleaning.trace_products(self.product_codes, self.presentations_by_product, supersessions, self.dimension)
+        codes, supersessions = self.product_codes_by_feed(), self.source("vmp_supersessions")
+        return cleaning.trace_products(codes, self.presentations_by_product, supersessions, self.dimension)
 
     def traced_facts(self, feeds: Sequence[Feed] = FEEDS, months: Sequence[str] | None = None) -> DataFrame:
         """All fact rows with the marks of the cleaning steps."""
-        return self._trace(self.facts(feeds, months))
+        return self._trace({feed: self.facts(feed, months) for feed in feeds})
 
-    def _trace(self, facts: DataFrame) -> DataFrame:
+    def _trace(self, facts: Mapping[Feed, DataFrame]) -> DataFrame:
         supersessions, concessions = self.source("vmp_supersessions"), self.source("price_concessions")
         return cleaning.trace_facts(facts, self.presentations_by_product, supersessions, concessions, self.dimension)
 
@@ -220,5 +245,5 @@ class Warehouse:
         """
         clean = self._stored_clean_facts(feeds)
         if clean is None:
-            clean = self._trace(self._facts_without_place(feeds, months)).where("kept")
+            clean = self._trace({feed: self._facts_without_place(feed, months) for feed in feeds}).where("kept")
         return _within(clean, months).selectExpr("feed", "year_month", "vmp_amp", *FACT_MEASURES, "generic_shortage")

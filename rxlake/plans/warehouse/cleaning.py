@@ -10,13 +10,16 @@ The order matters: a code is excluded as delivered, but flagged and classified a
 instead of removing them, so that the clean facts and every audit of them are views of one definition.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.feeds import FACT_KEY, FACT_MEASURES, FEED_ROWS, SCMD
+from rxlake.feeds import FACT_KEY, FACT_MEASURES, SCMD, Feed
+from rxlake.functions.columns import column
 from rxlake.functions.numbers import or_zero, percent
 from rxlake.functions.text import non_blank, strip
-from rxlake.operators.frames import require_columns, row_for_each
+from rxlake.operators.frames import require_columns, stack
 from rxlake.plans.lookups.crosswalk import GENERIC
 from rxlake.plans.lookups.lineage import supersession_links
 from rxlake.plans.warehouse.dimension import unclassified
@@ -30,17 +33,19 @@ CURRENT_CODE_LENGTH = 11
 def shortage_months(concessions: DataFrame) -> DataFrame:
     """The distinct stripped (`year_month`, `vmp_amp`) that have a price concession."""
     require_columns(concessions, ("year_month", "vmp"), "the price concession list")
-    return concessions.select(non_blank("year_month"), non_blank("vmp")).toDF("year_month", "vmp_amp").dropna().distinct()
+    listed = concessions.select(non_blank("year_month"), non_blank("vmp")).toDF("year_month", "vmp_amp")
+    return listed.dropna().distinct()
 
 
 def replace_superseded(rows: DataFrame, supersessions: DataFrame) -> DataFrame:
     """Replace each short `vmp_amp` that has a successor, one hop only, and mark `short_code` and `remapped` rows."""
-    links = supersession_links(supersessions).where(F.length("vmp_prev") < CURRENT_CODE_LENGTH)
-    return rows.join(links.toDF("vmp_amp", "successor"), "vmp_amp", "left").withColumns({
-        "short_code": F.length("vmp_amp") < CURRENT_CODE_LENGTH,
-        "remapped": F.isnotnull("successor"),
-        "vmp_amp": F.coalesce("successor", "vmp_amp"),
-    }).drop("successor")
+    links = supersession_links(supersessions).where(f"length(vmp_prev) < {CURRENT_CODE_LENGTH}")
+    return rows.join(links.toDF("vmp_amp", "successor"), "vmp_amp", "left").selectExpr(
+        "* EXCEPT (vmp_amp, successor)",
+        f"length(vmp_amp) < {CURRENT_CODE_LENGTH} AS short_code",
+        "successor IS NOT NULL AS remapped",
+        "coalesce(successor, vmp_amp) AS vmp_amp",
+    )
 
 
 def flag_shortages(rows: DataFrame, concessions: DataFrame) -> DataFrame:
@@ -50,36 +55,50 @@ def flag_shortages(rows: DataFrame, concessions: DataFrame) -> DataFrame:
     return flagged.withColumn("generic_shortage", or_zero("generic_shortage"))
 
 
-def mark_known(rows: DataFrame, presentations: DataFrame) -> DataFrame:
-    """Add `known`, whether the crosswalk resolves the row's `vmp_amp`, and `excluded` for hospital rows without."""
-    resolved = presentations.selectExpr("snomed_code AS vmp_amp", "bnf_code AS known")
-    return rows.join(resolved, "vmp_amp", "left").withColumns(
-        {"known": F.isnotnull("known"), "excluded": (F.col("feed") == SCMD.name) & F.isnull("known")}
+def mark_unknown(rows: DataFrame, presentations: DataFrame, mark: str) -> DataFrame:
+    """Add the column `mark`, true where the crosswalk cannot resolve the row's stripped `vmp_amp`."""
+    resolved = presentations.selectExpr("snomed_code", "bnf_code AS resolved_to")
+    return rows.join(resolved, strip("vmp_amp") == column("snomed_code"), "left").selectExpr(
+        "* EXCEPT (snomed_code, resolved_to)", f"resolved_to IS NULL AS {mark}"
     )
 
 
+def mark_excluded(rows: Mapping[Feed, DataFrame], presentations: DataFrame) -> DataFrame:
+    """The feeds' rows as one table with `feed`, a stripped `vmp_amp`, and whether step 1 has `excluded` them."""
+
+    def marked(feed: Feed) -> DataFrame:
+        if feed is SCMD:
+            return mark_unknown(rows[feed], presentations, "excluded")
+        return rows[feed].selectExpr("*", "false AS excluded")
+
+    return stack({feed.name: marked(feed) for feed in rows}).withColumn("vmp_amp", strip("vmp_amp"))
+
+
 def trace_products(
-    rows: DataFrame, presentations: DataFrame, supersessions: DataFrame, dimension: DataFrame
+    rows: Mapping[Feed, DataFrame], presentations: DataFrame, supersessions: DataFrame, dimension: DataFrame
 ) -> DataFrame:
-    """Take rows with a `feed` and a stripped product through the steps that do not depend on the month.
+    """Take the feeds' rows, which need only have a product, through the steps that do not depend on the month.
 
     Adds `excluded` (by step 1), `generic` (still there after step 3) and `kept` (still there after step 5).
     """
-    replaced = replace_superseded(mark_known(rows, presentations), supersessions)
-    no_chapter = unclassified(dimension).select("vmp_amp").distinct().withColumn("no_chapter", F.lit(True))
-    generic = ~F.col("excluded") & (F.col("vmp_amp_type") == GENERIC)
-    return replaced.join(no_chapter, "vmp_amp", "left").withColumns(
-        {"generic": generic, "kept": generic & F.isnull("no_chapter")}
-    ).drop("no_chapter")
+    replaced = replace_superseded(mark_excluded(rows, presentations), supersessions)
+    no_chapter = unclassified(dimension).select("vmp_amp").distinct().selectExpr("vmp_amp", "true AS no_chapter")
+    generic = f"NOT excluded AND vmp_amp_type = '{GENERIC}'"
+    return replaced.join(no_chapter, "vmp_amp", "left").selectExpr(
+        "* EXCEPT (no_chapter)", f"{generic} AS generic", f"{generic} AND no_chapter IS NULL AS kept"
+    )
 
 
 def trace_facts(
-    facts: DataFrame, presentations: DataFrame, supersessions: DataFrame, concessions: DataFrame, dimension: DataFrame
+    facts: Mapping[Feed, DataFrame],
+    presentations: DataFrame,
+    supersessions: DataFrame,
+    concessions: DataFrame,
+    dimension: DataFrame,
 ) -> DataFrame:
     """Every fact row, stripped, replaced and flagged, with the marks of `trace_products`."""
-    require_columns(facts, ("feed", "year_month", "vmp_amp", "vmp_amp_type"), "the fact table")
-    stripped = facts.withColumns({name: strip(name) for name in ("year_month", "vmp_amp")})
-    return flag_shortages(trace_products(stripped, presentations, supersessions, dimension), concessions)
+    traced = trace_products(facts, presentations, supersessions, dimension)
+    return flag_shortages(traced.withColumn("year_month", strip("year_month")), concessions)
 
 
 def survivors(traced: DataFrame) -> DataFrame:
@@ -88,18 +107,18 @@ def survivors(traced: DataFrame) -> DataFrame:
     return traced.where("kept").selectExpr(*CLEAN_COLUMNS)
 
 
-def step_counts(traced: DataFrame) -> DataFrame:
-    """Per feed, how many traced rows each step saw, changed or removed."""
-    counts = traced.groupBy("feed").agg(
-        F.count("*").alias("rows_in"),
-        F.count_if("excluded").alias("excluded_rows"),
+def step_counts() -> list[Column]:
+    """Aggregates over traced facts: how many rows each step saw, changed or removed."""
+    flagged, generic = F.expr("count_if(generic AND generic_shortage = 1)"), F.count_if("generic")
+    return [
+        F.expr("count(*) AS rows_in"),
+        F.expr("count_if(excluded) AS excluded_rows"),
         F.expr("count_if(short_code AND NOT excluded) AS short_code_rows"),
         F.expr("count_if(remapped AND NOT excluded) AS remapped_rows"),
         F.expr("count_if(NOT generic AND NOT excluded) AS non_generic_rows"),
-        F.count_if("generic").alias("generic_rows"),
-        (flagged := F.expr("count_if(generic AND generic_shortage = 1)")).alias("flagged_rows"),
-        percent(flagged, F.count_if("generic")).alias("flagged_pct"),
+        generic.alias("generic_rows"),
+        flagged.alias("flagged_rows"),
+        percent(flagged, generic).alias("flagged_pct"),
         F.expr("count_if(generic AND NOT kept) AS unclassified_rows"),
-        F.count_if("kept").alias("rows_out"),
-    )
-    return row_for_each(counts, ["feed"], FEED_ROWS)
+        F.expr("count_if(kept) AS rows_out"),
+    ]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.functions.text import matches_glob, non_blank, or_empty, pad_code
+from rxlake.functions.text import matches_glob, non_blank, pad_code
 from rxlake.operators.selection import first_per_key
 from rxlake.plans.lookups.hierarchy_files import SNAPSHOT_GLOB
 
@@ -21,15 +21,16 @@ def newest_snapshot(hierarchy: DataFrame) -> DataFrame:
     rows = hierarchy.where(F.col("source_file") == newest.scalar()).withColumn(
         "bnf_presentation_code", pad_code(non_blank("bnf_presentation_code"))
     )
-    return first_per_key(rows.dropna(subset="bnf_presentation_code"), ["bnf_presentation_code"], ["row_ord"], _DETAILS)
+    return first_per_key(rows.dropna(subset="bnf_presentation_code"), ["bnf_presentation_code"], "row_ord", _DETAILS)
 
 
 def describe_products(codes: DataFrame, presentations: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Each distinct product among `codes` with its `bnf_code`, if it has one, and that code's current details."""
-    products = codes.select(*PRODUCT_KEY).distinct().join(
+    products = codes.selectExpr(*PRODUCT_KEY).distinct().join(
         presentations.selectExpr("snomed_code AS vmp_amp", "bnf_code"), "vmp_amp", "left"
     )
-    described = products.join(newest_snapshot(hierarchy), pad_code("bnf_code") == F.col("bnf_presentation_code"), "left")
+    same_code = pad_code("bnf_code") == F.col("bnf_presentation_code")
+    described = products.join(newest_snapshot(hierarchy), same_code, "left")
     return described.withColumn("product_code", F.col("bnf_presentation")).selectExpr(*DIMENSION_COLUMNS)
 
 
@@ -40,7 +41,7 @@ def split_missing(products: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def unclassified(dimension: DataFrame) -> DataFrame:
     """The rows without a therapeutic chapter."""
-    return dimension.where(or_empty("bnf_chapter") == "")
+    return dimension.where("bnf_chapter IS NULL OR bnf_chapter = ''")
 
 
 def classified(dimension: DataFrame) -> DataFrame:

@@ -16,8 +16,10 @@ def care_board_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_code_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product in the facts with the feeds that use it. Those without a `bnf_code` are the missing list."""
     warehouse = Warehouse(spark, data_dir)
-    products = warehouse.product_codes.groupBy(*PRODUCT_KEY).agg(joined(F.array_sort(F.collect_set("feed"))).alias("feeds"))
-    return products.join(warehouse.presentations_by_product.selectExpr("snomed_code AS vmp_amp", "bnf_code"), "vmp_amp", "left")
+    feeds = joined(F.array_sort(F.collect_set("feed")))
+    products = warehouse.product_codes.groupBy(*PRODUCT_KEY).agg(feeds.alias("feeds"))
+    presentations = warehouse.presentations_by_product.selectExpr("snomed_code AS vmp_amp", "bnf_code")
+    return products.join(presentations, "vmp_amp", "left")
 
 
 def clean_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

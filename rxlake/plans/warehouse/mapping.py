@@ -49,24 +49,25 @@ def boards_by_trust(register: DataFrame) -> DataFrame:
     listed = register.where("source_list IN ('primary', 'fallback')").withColumns(
         {"ods_code": or_empty("organisation_code"), "icb_code": or_empty("high_level_health_geography")}
     )
-    return first_per_key(listed, ["ods_code"], [F.col("source_list") != "primary", "row_ord"], keep=["icb_code"])
+    return first_per_key(listed, ["ods_code"], "source_list != 'primary', row_ord", keep=["icb_code"])
 
 
 def board_geography(prescribing: DataFrame) -> DataFrame:
     """Per `icb_code`, its name and region in the earliest month of the mapped prescribing rows."""
     names = ["region_name", "region_code", "icb_name"]
-    places = prescribing.select("year_month", *PLACE).distinct()
-    return first_per_key(places, ["icb_code"], ["year_month", *names], keep=names)
+    places = prescribing.selectExpr("year_month", *PLACE).distinct()
+    return first_per_key(places, ["icb_code"], ", ".join(["year_month", *names]), keep=names)
 
 
 def with_boards(aggregate: DataFrame, boards: DataFrame) -> DataFrame:
     """The hospital rows of known trusts, with `icb_code` and with their generic as `vmp_amp` and `vmp_amp_type`."""
-    return aggregate.join(boards, "ods_code").withColumns({"vmp_amp": F.col("vmp_code"), "vmp_amp_type": F.lit(GENERIC)})
+    placed = aggregate.join(boards, "ods_code")
+    return placed.selectExpr("*", "vmp_code AS vmp_amp", f"'{GENERIC}' AS vmp_amp_type")
 
 
 def without_boards(aggregate: DataFrame, boards: DataFrame) -> DataFrame:
     """The rows that `with_boards` leaves out, unchanged."""
-    return aggregate.join(boards, "ods_code", "left_anti").select(*aggregate.columns)
+    return aggregate.join(boards, "ods_code", "left_anti").selectExpr(*aggregate.columns)
 
 
 def secondary_care_facts(aggregate: DataFrame, boards: DataFrame, geography: DataFrame) -> DataFrame:

@@ -6,17 +6,16 @@ from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rxlake.errors import MissingInputError
-from rxlake.feeds import FEED_NAMES, FEEDS, PRIMARY_CARE, SCMD, Feed
+from rxlake.feeds import FEED_NAMES, FEEDS, SCMD, Feed
 from rxlake.functions.numbers import TOTAL_TYPE
 from rxlake.operators.frames import row_for_each, stack, sum_by
 from rxlake.plans.ingest.aggregate import aggregate_feed, conform
 from rxlake.plans.ingest.delivery import from_lines
 from rxlake.plans.ingest.jobs import aggregate_table, ingest
 from rxlake.plans.warehouse.catalog import SOURCE_TABLES, Warehouse, clean_table, facts_table, quarantine_table
-from rxlake.plans.warehouse.stages import store_clean_facts, store_dimension, store_facts
+from rxlake.plans.warehouse.stages import store_clean_facts, store_dimension, store_facts, store_primary_care_facts
 from rxlake.session import map_together
 from rxlake.sources import filesystem
 from rxlake.sources.outputs import OutputFolder, new_version
@@ -29,18 +28,18 @@ _STORED_AT = {"ingested": aggregate_table, "quarantined": quarantine_table, "map
 
 
 def _ingest_feed(warehouse: Warehouse, feed: Feed) -> None:
+    """Store the feed's aggregate. A table without lines is reported, and gives an empty one."""
     lines = warehouse.source(feed.table)
     try:
         ingest(from_lines(lines, feed), warehouse.store)
     except MissingInputError as error:
-        log.warning("%s; going on with an empty aggregate", error)
-        warehouse.store.note("feed_failures", feed=feed.name, error=str(error))
+        warehouse.store.report_failed_feed(feed.name, error)
         warehouse.store.save(aggregate_table(feed), aggregate_feed(lines, feed))
 
 
 STAGES = {
     "ingest": lambda warehouse: map_together(warehouse.spark, partial(_ingest_feed, warehouse), FEEDS),
-    "map_primary_care": lambda warehouse: map_together(warehouse.spark, partial(store_facts, warehouse), PRIMARY_CARE),
+    "map_primary_care": store_primary_care_facts,
     "map_secondary_care": lambda warehouse: store_facts(warehouse, SCMD),
     "dimension": store_dimension,
     "clean": store_clean_facts,

@@ -4,30 +4,26 @@ Each starts from what earlier jobs left in the output folder, and derives from t
 there. Row counts go to the `stages` log.
 """
 
-import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.errors import MissingInputError
-from rxlake.feeds import FACT_KEY, FACT_MEASURES, FEEDS, SCMD, Feed, feeds_named
+from rxlake.feeds import EPD, FACT_KEY, FACT_MEASURES, FEEDS, PRIMARY_CARE, SCMD, Feed, feeds_named
 from rxlake.functions.numbers import TOTAL_TYPE
 from rxlake.functions.text import strip
 from rxlake.operators.frames import stack
 from rxlake.plans.ingest.aggregate import stack_aggregates
-from rxlake.plans.ingest.jobs import aggregate_table
 from rxlake.plans.warehouse import cleaning
 from rxlake.plans.warehouse.catalog import DIMENSION_TABLE, Warehouse, clean_table, facts_table, quarantine_table
 from rxlake.plans.warehouse.dimension import classified, for_analysis, split_missing
 from rxlake.session import map_together, run_together
 from rxlake.sources.outputs import OutputFolder
-from rxlake.sources.scratch import materialize, materialize_and_measure
+from rxlake.sources.scratch import materialize_and_measure
 from rxlake.sources.tables import small_table
 
-log = logging.getLogger(__name__)
-
 _FACT_SCHEMA = ", ".join(
     [*(f"{key} string" for key in ("feed", *FACT_KEY)), *(f"{measure} {TOTAL_TYPE}" for measure in FACT_MEASURES)]
 )
@@ -40,9 +36,8 @@ def _open(spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
 def store_facts(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Split the feed's aggregate into stored facts and a stored quarantine, and return the facts."""
     output = warehouse.store
-    aggregate = output.load(aggregate_table(feed))
-    if aggregate is None:
-        aggregate = materialize(warehouse.aggregate(feed))
+    warehouse.compute_once(feed)
+    aggregate = warehouse.aggregate(feed)
     facts, quarantine, loaded = run_together(
         warehouse.spark,
         partial(output.save, facts_table(feed), warehouse.map_aggregate(feed, aggregate)),
@@ -55,6 +50,13 @@ def store_facts(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return facts.rows
 
 
+def store_primary_care_facts(warehouse: Warehouse, feeds: Sequence[Feed] = PRIMARY_CARE) -> DataFrame:
+    """`store_facts` for primary-care feeds side by side, with the crosswalk resolved once for all of them."""
+    warehouse.compute_once(*feeds, "products_by_presentation")
+    facts = map_together(warehouse.spark, partial(store_facts, warehouse), feeds)
+    return stack({feed.name: rows for feed, rows in zip(feeds, facts)})
+
+
 def store_dimension(warehouse: Warehouse) -> DataFrame:
     """Store the product dimension and the `missing_products` list, and return the dimension."""
     output = warehouse.store
@@ -66,7 +68,7 @@ def store_dimension(warehouse: Warehouse) -> DataFrame:
     def hospital_impact() -> dict[str, int]:
         if not warehouse.has_facts(SCMD):
             return {}
-        codes = warehouse.facts([SCMD]).select(strip("vmp_amp").alias("vmp_amp")).join(missing, "vmp_amp", "left_semi")
+        codes = warehouse.facts(SCMD).select(strip("vmp_amp").alias("vmp_amp")).join(missing, "vmp_amp", "left_semi")
         impact = codes.selectExpr("count(DISTINCT vmp_amp) AS missing_hospital_codes", "count(*) AS hospital_rows_hit")
         return impact.first().asDict()
 
@@ -83,22 +85,19 @@ def store_dimension(warehouse: Warehouse) -> DataFrame:
 def store_clean_facts(warehouse: Warehouse) -> DataFrame:
     """Store each feed's clean facts and the `clean_dimension`, and return the clean facts of all feeds."""
     output = warehouse.store
-    traced = materialize(warehouse.traced_facts())
-    clean = cleaning.survivors(traced)
+    warehouse.compute_once(EPD, "products_by_presentation", "presentations_by_product")
+    warehouse.compute_once("dimension")
 
     def save(feed: Feed) -> DataFrame:
+        counts = Observation()
+        clean = cleaning.survivors(warehouse.traced_facts([feed]).observe(counts, *cleaning.step_counts()))
         # Sorted by month, so that a report on a few months skips the rest of each file.
-        rows = clean.where(F.col("feed") == feed.name).drop("feed").sortWithinPartitions("year_month")
-        return output.save(clean_table(feed), rows).rows
+        saved = output.save(clean_table(feed), clean.drop("feed").sortWithinPartitions("year_month"))
+        output.note("stages", stage="clean", feed=feed.name, **counts.get)
+        return saved.rows
 
-    counts, _, *saved = run_together(
-        warehouse.spark,
-        cleaning.step_counts(traced).collect,
-        partial(output.save, "clean_dimension", for_analysis(classified(warehouse.dimension))),
-        *(partial(save, feed) for feed in FEEDS),
-    )
-    for feed_counts in counts:
-        output.note("stages", stage="clean", **feed_counts.asDict())
+    save_dimension = partial(output.save, "clean_dimension", for_analysis(classified(warehouse.dimension)))
+    *saved, _ = run_together(warehouse.spark, *(partial(save, feed) for feed in FEEDS), save_dimension)
     return stack({feed.name: rows for feed, rows in zip(FEEDS, saved)})
 
 
@@ -113,18 +112,13 @@ def map_primary_care(
     if SCMD in chosen:
         raise ValueError("the hospital feed is mapped by map_secondary_care")
     warehouse = _open(spark, data_dir, out_dir)
-
-    def attempt(feed: Feed) -> DataFrame | None:
-        try:
-            return store_facts(warehouse, feed)
-        except MissingInputError as error:
-            log.warning("feed %s was not mapped: %s", feed.name, error)
-            warehouse.store.note("feed_failures", feed=feed.name, error=str(error))
-            return None
-
-    outcomes = zip(chosen, map_together(spark, attempt, chosen))
-    mapped = {feed.name: facts for feed, facts in outcomes if facts is not None}
-    return stack(mapped) if mapped else small_table(spark, [], _FACT_SCHEMA)
+    ready = []
+    for feed in chosen:
+        if warehouse.has_aggregate(feed) and warehouse.has_source("code_crosswalk"):
+            ready.append(feed)
+        else:
+            warehouse.store.report_failed_feed(feed.name, "not mapped, as its aggregate or the crosswalk is absent")
+    return store_primary_care_facts(warehouse, ready) if ready else small_table(spark, [], _FACT_SCHEMA)
 
 
 def map_secondary_care(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

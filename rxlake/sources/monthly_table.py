@@ -65,9 +65,17 @@ class MonthlyTable:
 
     @property
     def folders(self) -> dict[str, list[str]]:
-        """The folders that now hold each month. Any other folder under `root/data` is superseded."""
+        """The folders that now hold each month."""
         return {month: [f"{self.root}/{part}" for part in parts] for month, parts in self._state["months"].items()}
 
+    def superseded_folders(self) -> list[str]:
+        """Month folders that the latest commit does not use. Nothing is deleted here; that is left to retention."""
+        data = f"{self.root}/data"
+        current = {part for parts in self.folders.values() for part in parts}
+        versions = (f"{data}/{name}" for name in filesystem.list_names(self.spark, data))
+        parts = (f"{version}/{name}" for version in versions for name in filesystem.list_names(self.spark, version))
+        return [part for part in parts if part not in current]
+
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all months or of the given partitions."""
         if not self.exists:

@@ -117,6 +117,11 @@ class OutputFolder:
         filesystem.write_text(self.spark, f"{self.new_folder(f'logs/{name}.jsonl')}/record.json", line + "\n")
         log.info("%s: %s", name, line)
 
+    def report_failed_feed(self, feed: str, error: Exception | str) -> None:
+        """Log why a feed was left out, so that a job can go on with the others."""
+        log.warning("feed %s: %s", feed, error)
+        self.note("feed_failures", feed=feed, error=str(error))
+
     def report_skipped(self, files: DataFrame) -> None:
         """Log each `path` that has a `problem`, so that a job can go on without it."""
         skipped = files.where("problem IS NOT NULL").select("path", "problem")

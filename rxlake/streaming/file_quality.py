@@ -18,7 +18,8 @@ REASONS = ("bad_month", "blank_key", "bad_measure")
 def with_reason(lines: DataFrame) -> DataFrame:
     """Add the first of `REASONS` for which a hospital line is rejected; it is null for an accepted line."""
     quantity, cost = map(to_number, SCMD.measures.values())
-    return lines.withColumn("reason", F.coalesce(key_problem(), F.when(quantity.isNull() | cost.isNull(), "bad_measure")))
+    measure_problem = F.when(quantity.isNull() | cost.isNull(), "bad_measure")
+    return lines.withColumn("reason", F.coalesce(key_problem(), measure_problem))
 
 
 def scorecard(judged: DataFrame) -> DataFrame:

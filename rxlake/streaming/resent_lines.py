@@ -14,7 +14,7 @@ from rxlake.feeds import EPD
 from rxlake.functions.numbers import TOTAL_TYPE, number_or_zero
 from rxlake.functions.text import or_empty
 from rxlake.operators.frames import sum_by
-from rxlake.operators.selection import first_per_key
+from rxlake.operators.selection import top_rows
 from rxlake.sources.monthly_table import MonthlyTable, month_partition
 from rxlake.sources.outputs import OutputFolder
 from rxlake.streaming.runner import Pace, into_table, run, stored_rows, stream_lines
@@ -23,9 +23,8 @@ _TOTALS_SCHEMA = f"year_month string, lines bigint, cost {TOTAL_TYPE}"
 
 
 def fingerprint(columns: Sequence[str]) -> Column:
-    """The SHA-256 of text columns. Each is preceded by its length, so different rows never give the same input."""
-    parts = ", ".join(f"string(coalesce(octet_length({name}), -1)), {name}" for name in columns)
-    return F.expr(f"unhex(sha2(concat_ws(':', {parts}), 256))")
+    """The SHA-256 of text columns as a JSON array, in which null differs from every text."""
+    return F.unhex(F.sha2(F.to_json(F.array(*columns)), 256))
 
 
 def _month_totals(lines: DataFrame) -> DataFrame:
@@ -37,7 +36,8 @@ def _month_totals(lines: DataFrame) -> DataFrame:
 def keep_new_lines(table: MonthlyTable, lines: DataFrame, **notes: int) -> None:
     """Append one copy of each line that the table lacks, and record all that was received, in one commit."""
     received = table.write_page("received", _month_totals(lines), months=F.collect_set(month_partition()))
-    fresh = first_per_key(lines.withColumn("fingerprint", fingerprint(EPD.columns)), ["fingerprint"], ["source_file"])
+    marked = lines.withColumn("fingerprint", fingerprint(EPD.columns))
+    fresh = top_rows(marked, ["source_file"], 1, "copy_no", per=["fingerprint"]).drop("copy_no")
     if table.exists:
         fresh = fresh.join(table.read(set(received.measured["months"])), "fingerprint", "left_anti")
     table.append(fresh, **received.note, **notes)
@@ -62,5 +62,9 @@ def stream_drop_resent_lines(
     received = sum_by(table.read_pages("received", _TOTALS_SCHEMA), ["year_month"], ["lines", "cost"])
     kept = _month_totals(stored_rows(table, lines)).toDF("year_month", "kept_lines", "kept_cost")
     return received.join(kept, "year_month").selectExpr(
-        "year_month", "kept_lines", "lines - kept_lines AS dropped_lines", "kept_cost", "cost - kept_cost AS dropped_cost"
+        "year_month",
+        "kept_lines",
+        "lines - kept_lines AS dropped_lines",
+        "kept_cost",
+        "cost - kept_cost AS dropped_cost",
     )

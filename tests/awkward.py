@@ -57,7 +57,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         return [row | {"source_file": f"{feed.name}_{rng.choice([*MONTHS[::6], 'resent'])}.csv"} for row in rows]
 
     hospital = {"ods_code": lambda: code(TRUSTS), "vmp_snomed_code": lambda: code(GENERICS + BRANDS[:1])}
-    releases = {"map 20240101.xlsx": 9, "map 20240601.xlsx": 2, "map 20240601 (2).xlsx": 2, "extra.xlsx": 1, "a20259999": 3}
+    releases = {
+        "map 20240101.xlsx": 9, "map 20240601.xlsx": 2, "map 20240601 (2).xlsx": 2, "extra.xlsx": 1, "a20259999": 3,
+    }
+    details = COLUMNS["bnf_hierarchy"][3:]
     products = [("VMP", GENERICS), ("AMP", BRANDS), ("VMPP", ["555"])]
     snapshots = ["bnf_code_current_202401_version_88.csv", "bnf_code_current_202502_version_88.csv", "draft.csv"]
     return {
@@ -93,7 +96,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             for level, pool in rng.choices(products, weights=[8, 3, 0.3], k=rng.randrange(4))
         ],
         "bnf_hierarchy": [
-            {column: dirty(f"{column} {place % (2 + depth)}") for depth, column in enumerate(COLUMNS["bnf_hierarchy"][3:])}
+            {column: dirty(f"{column} {place % (2 + depth)}") for depth, column in enumerate(details)}
             | {
                 "source_file": name,
                 "year_month": a_month(),

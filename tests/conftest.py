@@ -44,15 +44,18 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    changed = []
+    before = {}
 
     def set_value(name, value):
-        changed.append(name)
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield set_value
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -60,4 +63,5 @@ def like_a_cluster(configure):
     """Make small data take the paths of large data: many partitions, and nothing small enough to broadcast."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     configure("spark.rxlake.broadcastLimitBytes", "0")

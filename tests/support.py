@@ -22,7 +22,9 @@ COLUMNS = {
         "row_ord", "source_file", "year_month",
         *(name for level in (*LEVELS, "bnf_presentation") for name in (level, f"{level}_code")),
     ),
-    "trust_register": ("row_ord", "source_list", "organisation_code", "organisation_name", "high_level_health_geography"),
+    "trust_register": (
+        "row_ord", "source_list", "organisation_code", "organisation_name", "high_level_health_geography",
+    ),
     "vmp_supersessions": ("row_ord", "vmp_prev", "vmp_new"),
     "price_concessions": ("year_month", "vmp", "price_concession"),
     "feed_files": ("path", "modified_at", "content"),

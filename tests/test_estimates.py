@@ -44,7 +44,8 @@ def test_quartiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     assert len(profile) == len(groups)
     for row in profile:
         values, count = np.array(groups[row[:3]]), row.value_count
-        assert (count, row.min_value, row.max_value) == pytest.approx((len(values), values.min(), values.max()), abs=1e-6)
+        assert count == len(values)
+        assert (row.min_value, row.max_value) == pytest.approx((values.min(), values.max()), abs=1e-6)
         assert sorted(row[4:]) == list(row[4:])
         for level, estimate in ((0.25, row.p25), (0.5, row.median), (0.75, row.p75)):
             assert (values < estimate - 1e-6).sum() <= (level + 0.005) * count + 1
@@ -105,7 +106,11 @@ def test_clusters_are_a_repeatable_k_means_solution(spark, sample_dir):
 
 
 def test_clusters_go_by_shape_and_not_by_size(spark, tmp_path):
-    shapes = {"steady": lambda t: 10, "growing": lambda t: t, "seasonal": lambda t: round(10 + 9 * math.sin(t * math.pi / 6))}
+    shapes = {
+        "steady": lambda t: 10,
+        "growing": lambda t: t,
+        "seasonal": lambda t: round(10 + 9 * math.sin(t * math.pi / 6)),
+    }
     lines = [
         {"bnf_code": f"{name} {size}", "year_month": f"{month(t):%Y%m}", "items": str(size * shape(t))}
         for name, shape in shapes.items()

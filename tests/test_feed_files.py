@@ -20,7 +20,8 @@ HOSPITAL_HEADER = "YEAR_MONTH,ODS_CODE,VMP_SNOMED_CODE,TOTAL_QUANITY_IN_VMP_UNIT
 
 # Made up for the tests, and damaged on purpose.
 ODD_FILES = {
-    "a/EPD_202302.csv": '\N{BYTE ORDER MARK}"NIC",BNF_CODE,REGION_NAME\r\n\r\n1.5,0012,"a ""b"",\nc"\r\n2,NA\r\n3,x,y,z',
+    "a/EPD_202302.csv": '\N{BYTE ORDER MARK}"NIC",BNF_CODE,REGION_NAME\r\n\r\n'
+    '1.5,0012,"a ""b"",\nc"\r\n2,NA\r\n3,x,y,z',
     "b [1]/EPD_202301 é+%.csv": 'BNF_CODE,NIC,NOTE\n0012, 4 ,4" gauze\n"",1e1,\n',
     "b [1]/EPD_202212.csv": "",
     "b [1]/EPD_latin.csv": "BNF_CODE,NIC\nné,1\n".encode("latin-1"),
@@ -93,10 +94,12 @@ def test_columns_are_checked_and_counted_by_type(spark, files_dir):
     expected = []
     for feed, path, header, records in files_of(files_dir):
         present = {name.replace("REGIONAL_OFFICE", "REGION") if feed.name == "EPD" else name for name in header or []}
-        missing = sorted({name.upper().replace("REGIONAL_OFFICE", "REGION") for name in feed.required_columns} - present)
+        required = {name.upper().replace("REGIONAL_OFFICE", "REGION") for name in feed.required_columns}
+        missing = sorted(required - present)
         columns = [[r[at] for r in records if (value_of(r[at]) or "").strip()] for at in range(len(header or []))]
         kinds = ["empty" if not cells else "number" if all(map(is_number, cells)) else "text" for cells in columns]
-        expected.append((path, feed.name, "|".join(missing), not missing, *map(kinds.count, ("number", "text", "empty"))))
+        counts = map(kinds.count, ("number", "text", "empty"))
+        expected.append((path, feed.name, "|".join(missing), not missing, *counts))
     assert tuples_of(api.required_columns_check(spark, files_dir)) == sorted(expected)
 
 
@@ -113,7 +116,8 @@ def test_ledger_keeps_earlier_runs_and_reports_a_feed_without_files(spark, odd_d
     assert hospitals[1:7] == ("SCMD", "000000", "000000", 2, 2 * RECORDS_PER_BLOCK + 5, 1)
     assert "EPD_202212_202302_agg" in prescribing.parquet_output
     assert spark.read.parquet(prescribing.parquet_output).count() == 4
-    exported = [row for part in Path(prescribing.csv_output).glob("*.csv") for row in csv.DictReader(part.open(newline=""))]
+    parts = Path(prescribing.csv_output).glob("*.csv")
+    exported = [row for part in parts for row in csv.DictReader(part.read_text().splitlines(keepends=True))]
     assert {row["region_name"] for row in exported} == {'a "b",\nc', "", "y"}
 
     output = OutputFolder(spark, tmp_path)

@@ -70,7 +70,8 @@ def test_preference_or_position_decides_between_headers(spark):
 
 def test_error_metrics_skip_a_zero_truth_only_in_the_percentage(spark):
     frame = small_table(spark, [(100.0, 110.0), (200.0, 180.0), (0.0, 0.0)], "truth double, guess double")
-    assert tuple(frame.agg(*accuracy.error_metrics("truth", "guess")).first()) == pytest.approx((10, (500 / 3) ** 0.5, 10))
+    scores = frame.agg(*accuracy.error_metrics("truth", "guess")).first()
+    assert tuple(scores) == pytest.approx((10, (500 / 3) ** 0.5, 10))
 
 
 def test_blend_weights_follow_the_inverse_error(spark):

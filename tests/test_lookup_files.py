@@ -59,7 +59,8 @@ ODD_FILES = {
     "mark.csv": "\N{BYTE ORDER MARK}\n",
     "trusts_a.csv": "ODS Code|ICB code|Organisation Code|icb-code\nx||NA|y\nx|Q1|NA|y\nx|NULL\nx|Q2| NA",
     "trusts_b.csv": "ODSCode,Name\nRA,x\n",
-    "bnf_code_current_202401_version_88.csv": f"a,b,Chapter\n{CODE}1,{CODE}1,x\n {CODE}2,{CODE}2\n{CODE}1,{CODE}3,y\n1\nNA",
+    "bnf_code_current_202401_version_88.csv": f"a,b,Chapter\n{CODE}1,{CODE}1,x\n {CODE}2,{CODE}2\n"
+    f"{CODE}1,{CODE}3,y\n1\nNA",
     "bnf_code_current_202402_version_88.csv": f"a\n{CODE}1\n{CODE}2\n3\n4\nNA",
     "bnf_code_current_x_version_88.csv": f"BNF 15,Pres Code,Chapter Name,BNF_CHAPTER\n1,{CODE}22,left,right\n2, ,a,b",
     "bnf_code_current_202403_version_88.csv": "Period,bnf15\n,5",
@@ -98,7 +99,8 @@ def code_column(header, records):
         return "unreadable", None, None
     if (at := first_present([compact(name) for name in header], CODE_HEADERS)) is not None:
         return "alias", at, None
-    shares = [sum(bool(re.fullmatch("[0-9]{15}", cell.strip())) for cell in cells) / len(records) for cells in zip(*records)]
+    matches = ([cell for cell in cells if re.fullmatch("[0-9]{15}", cell.strip())] for cells in zip(*records))
+    shares = [len(codes) / len(records) for codes in matches]
     best = max(shares, default=0)
     return ("content", shares.index(best), best) if best >= 0.6 else ("none", None, None)
 

@@ -22,9 +22,10 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
 def test_one_row_per_key_keeps_the_winners_nulls(spark):
-    rows = small_table(spark, [("a", 2, "x"), ("a", 1, None), (None, 3, "y"), (None, 4, "z")], "k string, n int, v string")
-    assert tuples_of(first_per_key(rows, ["k"], ["n"], keep=["v"])) == [(None, "y"), ("a", None)]
-    assert tuples_of(last_per_key(rows, ["k"], ["n"])) == [(None, 4, "z"), ("a", 2, "x")]
+    values = [("a", 2, "x"), ("a", 1, None), (None, 3, "y"), (None, 4, "z")]
+    rows = small_table(spark, values, "k string, n int, v string")
+    assert tuples_of(first_per_key(rows, ["k"], "n", keep=["v"])) == [(None, "y"), ("a", None)]
+    assert tuples_of(last_per_key(rows, ["k"], "n")) == [(None, 4, "z"), ("a", 2, "x")]
 
 
 def test_top_rows_overall_and_per_group(spark):

@@ -1,4 +1,4 @@
-"""Decomposition and stationarity tests against one-series-at-a-time calculations, in exact fractions where it matters."""
+"""Decomposition and stationarity tests against calculations on one series at a time, the latter in exact fractions."""
 
 import math
 import random
@@ -28,7 +28,8 @@ def least_squares(rows, targets):
         if system[at][at] == 0:
             return None
         pivot = [value / system[at][at] for value in system[at]]
-        system = [pivot if other == at else [x - row[at] * y for x, y in zip(row, pivot)] for other, row in enumerate(system)]
+        system = [[x - row[at] * y for x, y in zip(row, pivot)] for row in system]
+        system[at] = pivot
     residual = sum(y * y for y in targets) - sum(row[-2] * moment for row, moment in zip(system, moments))
     return (system[0][-2], system[0][-1], residual) if residual else None
 
@@ -76,7 +77,8 @@ def plain_components(values):
         return [(math.nan, math.nan, math.nan)] * n
     last, at, trend = n - 7, np.arange(n), np.zeros(n)
     trend[6:last + 1] = np.convolve(y, [1 / 24] + [1 / 12] * 11 + [1 / 24], "valid")
-    for fitted, extended in [(slice(6, min(18, last)), slice(0, 6)), (slice(max(6, last - 12), last), slice(last + 1, n))]:
+    start, end = (slice(6, min(18, last)), slice(0, 6)), (slice(max(6, last - 12), last), slice(last + 1, n))
+    for fitted, extended in (start, end):
         trend[extended] = np.polyval(np.polyfit(at[fitted], trend[fitted], 1), at[extended])
     effects = np.array([(y - trend)[phase::12].mean() for phase in range(12)])
     seasonal = (effects - effects.mean())[at % 12]
@@ -97,7 +99,10 @@ def shapes_dir(tmp_path_factory):
         "giant level": [1e9 + rng.randrange(100) / 1000 for _ in range(29)],
         "explosive": [2**step + rng.random() for step in range(12)],
         "gaps": [None if step % 5 == 2 else rng.gauss(0, 9) for step in range(30)],
-        **{f"walk {n}": list(accumulate(rng.gauss(0, 9) for _ in range(n))) for n in (1, 3, 4, 5, 8, 23, 24, 25, 31, 60)},
+        **{
+            f"walk {length}": list(accumulate(rng.gauss(0, 9) for _ in range(length)))
+            for length in (1, 3, 4, 5, 8, 23, 24, 25, 31, 60)
+        },
     }
     lines = [
         {"bnf_code": name, "year_month": f"{month(step):%Y%m}", "actual_cost": f"{value:.6f}"}
@@ -129,7 +134,8 @@ def assert_components(rows):
 @pytest.mark.parametrize(("job", "plain"), [(api.adf_test, plain_adf), (api.kpss_test, plain_kpss)])
 def test_stationarity_of_every_series(spark, series_dir, job, plain):
     expected = []
-    for (feed, code), rows in by_series(run_statement(series_dir, "monthly_cost_series"), "feed", "product_code").items():
+    costs = run_statement(series_dir, "monthly_cost_series")
+    for (feed, code), rows in by_series(costs, "feed", "product_code").items():
         values = [Fraction(row["cost"]) for row in rows if not row["is_filled"]]
         result = plain(values)
         status = "untestable" if result is UNTESTABLE else "ok"
@@ -168,9 +174,8 @@ def test_national_tests_skip_absent_months(spark, sample_dir):
 def test_national_decomposition_fills_absent_months(spark, sample_dir):
     observed = national_costs(sample_dir)
     result = by_series(rows_of(api.national_decomposition(spark, sample_dir)), "feed")
-    assert [(feed, f"{row['month_start']:%Y%m}") for (feed,), rows in result.items() for row in rows if row["is_filled"]] == [
-        ("PCA", "202408")
-    ]
+    filled = [(row["feed"], row["month_start"]) for rows in result.values() for row in rows if row["is_filled"]]
+    assert filled == [("PCA", month(19))]
     for (feed,), rows in result.items():
         assert_components(rows)
         for first, second, row in zip(rows, rows[1:], rows[2:]):

@@ -26,7 +26,8 @@ def listed(data_dir):
 
 
 def test_every_product_active_the_month_before_is_scored(scores, sample_dir):
-    following = {(row["vmp_amp"], NEXT_MONTH.get(row["year_month"], "")) for row in run_statement(sample_dir, "clean_facts")}
+    facts = run_statement(sample_dir, "clean_facts")
+    following = {(row["vmp_amp"], NEXT_MONTH.get(row["year_month"], "")) for row in facts}
     assert list(scores.index) == sorted(key for key in following if "202502" <= key[1] <= "202505")
     assert set(scores.index[scores.in_shortage == 1]) == set(scores.index) & listed(sample_dir)
 
@@ -59,7 +60,7 @@ def test_risk_ignores_its_own_and_later_months(spark, awkward_dir, tmp_path):
 
 
 def test_each_kind_of_local_change_gives_its_signal(spark):
-    usual = [(100, 100, 0), (105, 105, 0), (95, 95, 0), (100, 100, 0)]
+    usual = [(100, 100, 0), (105, 105, 0), (95, 95, 0)] * 2
     boards = {
         "calm": [*usual, (104, 102, 0)],
         "dearer": [*usual, (150, 100, 0)],
@@ -67,7 +68,7 @@ def test_each_kind_of_local_change_gives_its_signal(spark):
         "stockpiling": [*usual, (400, 400, 0)],
         "already announced": [*usual, (300, 100, 1)],
         "too new": [*usual[:2], (300, 100, 0)],
-        "erratic": [(1, 1, 0), (900, 900, 0), (2, 2, 0), (3, 3, 0)],
+        "erratic": [(1, 1, 0), (900, 900, 0)] * 4,
         "returns only": [*usual, (-50, -10, 0)],
         " ": [*usual, (150, 100, 0)],
     }
@@ -82,9 +83,9 @@ def test_each_kind_of_local_change_gives_its_signal(spark):
     )
     signals = find_signals(local_changes(small_table(spark, rows, schema)), price_rise=1.15, volume_factor=3.0)
     assert tuples_of(signals.select("icb_code", "year_month", "signal", "price_ratio", "volume_ratio")) == [
-        ("dearer", "202305", "price_rise", 1.5, 1.0),
-        ("dearer and scarce", "202305", "price_rise+volume_drop", 1.5, 0.2),
-        ("stockpiling", "202305", "volume_surge", 1.0, 4.0),
+        ("dearer", "202307", "price_rise", 1.5, 1.0),
+        ("dearer and scarce", "202307", "price_rise+volume_drop", 1.5, 0.2),
+        ("stockpiling", "202307", "volume_surge", 1.0, 4.0),
     ]
 
 
@@ -94,6 +95,7 @@ def test_price_signals_precede_shortages_far_more_often_than_chance(spark, sampl
     def followed_by_shortage(rows):
         return np.mean([(row["vmp_amp"], NEXT_MONTH.get(row["year_month"])) in shortages for row in rows])
 
-    chance = followed_by_shortage(row for row in run_statement(sample_dir, "clean_facts") if not row["generic_shortage"])
+    facts = run_statement(sample_dir, "clean_facts")
+    chance = followed_by_shortage(row for row in facts if not row["generic_shortage"])
     signals = rows_of(api.local_shortage_signals(spark, sample_dir).where("signal LIKE 'price_rise%'"))
     assert followed_by_shortage(signals) > 3 * chance

@@ -35,7 +35,8 @@ def stop_at(monkeypatch, module, function, path_part):
 
 
 def tables_without(folder, *absent, **replaced):
-    return write_tables(folder, **{name: rows for name, rows in awkward_tables().items() if name not in absent} | replaced)
+    tables = {name: rows for name, rows in awkward_tables().items() if name not in absent}
+    return write_tables(folder, **tables | replaced)
 
 
 def versions(out_dir, table):
@@ -51,7 +52,7 @@ def test_ingest_names_its_output_and_audits_each_file(spark, tmp_path):
     aggregate = api.ingest_scmd(spark, write_tables(tmp_path, scmd_lines=lines), tmp_path / "out")
     assert tuples_of(aggregate) == [("202301", "", "", 0, 0, 0, 0, 0, Decimal("1.5"))]
     (version,) = versions(tmp_path / "out", "SCMD_aggregate")
-    assert {path.name for path in version.glob("SCMD*")} == {"SCMD_202302_202403_agg.parquet", "SCMD_202302_202403_agg.csv"}
+    assert {path.suffix for path in version.glob("SCMD_202302_202403_agg.*")} == {".parquet", ".csv"}
     output = OutputFolder(spark, tmp_path / "out")
     assert tuples_of(output.read_log("file_audit").select("period", "raw_row_count")) == [("202302", 1), ("202403", 2)]
     assert tuples_of(output.read_log("run_ledger").select("total_input_rows", "aggregated_rows")) == [(3, 1)]
@@ -69,7 +70,8 @@ def test_an_absent_feed_is_skipped_where_the_job_can_do_without_it(spark, tmp_pa
     output = OutputFolder(spark, tmp_path / "out")
     assert output.read_log("feed_failures").first().feed == "EPD"
     logged = output.read_log("stages").first()
-    assert (logged.written, logged.quarantined) == (output.load("PCA_facts").count(), output.load("PCA_quarantine").count())
+    assert logged.written == output.load("PCA_facts").count()
+    assert logged.quarantined == output.load("PCA_quarantine").count()
     assert api.build_product_dimension(spark, data_dir, tmp_path / "out").count() > 0
     with pytest.raises(MissingInputError, match="epd_lines"):
         api.map_secondary_care(spark, data_dir)
@@ -154,6 +156,8 @@ def test_incremental_load_counts_each_file_once_and_leaves_other_months_alone(sp
     ]
     assert tuples_of(again.loaded_files()) == [("a", 1), ("b", 1), ("c", 2)]
     assert again.table.folders["202301"] == first.table.folders["202301"]
+    superseded = again.table.superseded_folders()
+    assert len(superseded) == 3 and first.table.folders["202302"][0] in superseded
 
 
 def test_revisions_give_the_same_figures_in_any_order_and_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
@@ -170,7 +174,8 @@ def test_revisions_give_the_same_figures_in_any_order_and_after_a_stop(spark, aw
 
 def test_lines_that_cannot_be_placed_are_quarantined_by_the_merge(spark, tmp_path):
     good = {"year_month": "202301", "ods_code": "RA", "vmp_snomed_code": "1"}
-    write_tables(tmp_path, scmd_lines=[good, good | {"year_month": "202313"}], scmd_revisions=[good | {"ods_code": " "}])
+    undated, unplaced = good | {"year_month": "202313"}, good | {"ods_code": " "}
+    write_tables(tmp_path, scmd_lines=[good, undated], scmd_revisions=[unplaced])
     assert api.merge_hospital_revisions(spark, str(tmp_path), tmp_path / "out").first().status == "provisional"
     rejected = OutputFolder(spark, tmp_path / "out").load("SCMD_rejected")
     assert tuples_of(rejected.select("reason", "ods_code")) == [("bad_month", "RA"), ("blank_key", " ")]
