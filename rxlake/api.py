@@ -22,6 +22,7 @@ from rxlake.plans.ingest.jobs import (
     ingest_scmd,
 )
 from rxlake.plans.ingest.revisions import merge_hospital_revisions
+from rxlake.plans.ingest.source_tables import import_source_tables
 from rxlake.plans.ingest.validation import required_columns_check
 from rxlake.plans.lookups.crosswalk import (
     crosswalk_history,
@@ -113,11 +114,11 @@ __all__ = [
     "demand_clusters", "detect_code_column", "domain_check", "ensemble_forecast", "explain_shortage_risk",
     "feature_importance", "feed_correlations", "feed_duplicates", "feed_file_audit", "feed_missingness",
     "forecast_model_scores", "forecast_national_costs", "forecast_product_costs", "full_refresh",
-    "hierarchy_cost_rollup", "hospital_cost_by_chapter", "hospital_cost_spikes", "incremental_month_load",
-    "ingest_epd", "ingest_feed_files", "ingest_pca", "ingest_run_ledger", "ingest_scmd", "kpss_test", "lag_features",
-    "late_line_report", "load_crosswalk_workbooks", "load_hierarchy_files", "load_trust_files",
-    "local_shortage_signals", "map_primary_care", "map_secondary_care", "mapping_coverage", "measure_sign_check",
-    "merge_hospital_revisions", "month_parse_check", "monthly_cost_series", "monthly_totals",
+    "hierarchy_cost_rollup", "hospital_cost_by_chapter", "hospital_cost_spikes", "import_source_tables",
+    "incremental_month_load", "ingest_epd", "ingest_feed_files", "ingest_pca", "ingest_run_ledger", "ingest_scmd",
+    "kpss_test", "lag_features", "late_line_report", "load_crosswalk_workbooks", "load_hierarchy_files",
+    "load_trust_files", "local_shortage_signals", "map_primary_care", "map_secondary_care", "mapping_coverage",
+    "measure_sign_check", "merge_hospital_revisions", "month_parse_check", "monthly_cost_series", "monthly_totals",
     "national_decomposition", "national_stationarity", "normalize_file_headers", "numeric_profile", "orphan_codes",
     "practice_shortage_exposure", "prescribed_vs_dispensed", "product_code_families", "product_code_universe",
     "product_feed_correlations", "product_level_crosstab", "product_shortage_ranking", "quality_assessment",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.operators.frames import union_all
-from rxlake.operators.lookup import Lookup
+from rxlake.operators.lookup import Lookup, size_in_bytes
 from rxlake.sources.scratch import materialize_and_measure
 
 # Task functions travel with the job, so executors need not have this package installed.
@@ -26,20 +26,22 @@ def follow_chains(links: DataFrame) -> DataFrame:
     pass doubles the reach of the unfinished walks and finishes at least one that can finish, so a pass that
     finishes none has left only cycles.
     """
-    tallies = {"finished": F.count_if("finished"), "walks": F.count("*")}
-    linked = links.selectExpr("source AS target", "false AS finished")
-    first_hop = links.join(linked, "target", "left").selectExpr(
-        "source", "target", "target AS end", "1L AS hops", "finished IS NULL AS finished"
+    tallies = {"finished": F.count_if("finished"), "walks": F.count("*"), "size": size_in_bytes()}
+    links, measured = materialize_and_measure(links, size=size_in_bytes())
+    linked = Lookup(links.selectExpr("source AS target", "true AS goes_on"), ["target"], measured["size"])
+    first_hop = linked.attach(links).selectExpr(
+        "source", "target", "target AS end", "1L AS hops", "goes_on IS NULL AS finished"
     )
     walks, tally = materialize_and_measure(first_hop, **tallies)
-    done = []
+    done, size = [], tally["size"]
     while 0 < tally["finished"] < tally["walks"]:
         onward = union_all([*done, walks]).selectExpr("source AS end", "struct(end, hops, finished) AS onward")
         done.append(walks.where("finished"))
-        longer = walks.where("NOT finished").join(onward, "end").selectExpr(
+        longer = Lookup(onward, ["end"], size).attach(walks.where("NOT finished")).selectExpr(
             "source", "target", "onward.end", "hops + onward.hops AS hops", "onward.finished"
         )
         walks, tally = materialize_and_measure(longer, **tallies)
+        size = max(size, tally["size"])
     return union_all([*done, walks]).selectExpr(
         "source", "target", "IF(finished, end, NULL) AS end", "IF(finished, hops, NULL) AS hops"
     )
@@ -65,7 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = levels.pop()
     for finer in reversed(levels):
-        coarser = Lookup(labels.selectExpr("node AS component", "component AS merged"), ["component"])
+        coarser = Lookup.measure(labels.selectExpr("node AS component", "component AS merged"), ["component"])
         labels = coarser.attach(finer).selectExpr("node", "coalesce(merged, component) AS component")
     return labels
 

@@ -1,16 +1,18 @@
 """Joining a lookup onto rows among which one key may be very common."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.sources.scratch import materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.rxlake.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-_SALTS = 32
+# Every salt needs its own copy of the lookup. Together they stay below this size.
+_COPIES_LIMIT = 64 * 2**30
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -22,25 +24,37 @@ def sized_at_run_time(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
+def size_in_bytes() -> Column:
+    """Aggregate: a generous estimate of the memory that the rows take up."""
+    return F.expr(f"coalesce(sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}), 0)")
+
+
+@dataclass(frozen=True)
 class Lookup:
-    """A table that is computed once, measured, and then joined in the way that its size allows.
+    """A stored table of known size, which is joined in the way that this size allows.
 
     Up to `spark.rxlake.broadcastLimitBytes` it is broadcast and the rows stay where they are. Beyond that both
-    sides are shuffled on the key and a salt, which spreads a hot key over many tasks.
+    sides are shuffled on the key and a salt, which spreads each key over a third of the shuffle partitions.
     """
 
-    def __init__(self, frame: DataFrame, keys: Sequence[str]):
-        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-        self.keys = list(keys)
-        self.table, measured = materialize_and_measure(frame, size=F.sum(row_bytes))
-        self.size_bytes = measured["size"] or 0
+    table: DataFrame
+    keys: Sequence[str]
+    size_bytes: int
+
+    @classmethod
+    def measure(cls, frame: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Compute a lookup once, and take its size on the way."""
+        table, measured = materialize_and_measure(frame, size=size_in_bytes())
+        return cls(table, keys, measured["size"])
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the lookup to `rows` on its keys; `how` is left, inner, left_semi or left_anti."""
-        limit = int(self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        if self.size_bytes <= limit:
-            return rows.join(F.broadcast(self.table), self.keys, how)
+        settings = self.table.sparkSession.conf
+        if self.size_bytes <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
+            return rows.join(F.broadcast(self.table), list(self.keys), how)
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        salts = min(partitions // 3, _COPIES_LIMIT // max(self.size_bytes, 1)) or 1
         # The partition number separates even identical rows, and a retried task gets the same one again.
-        salted = rows.withColumn("lookup_salt", F.spark_partition_id() % _SALTS)
-        copies = self.table.withColumn("lookup_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        salted = rows.withColumn("lookup_salt", F.spark_partition_id() % salts)
+        copies = self.table.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS lookup_salt").hint("merge")
         return salted.join(copies, [*self.keys, "lookup_salt"], how).drop("lookup_salt")

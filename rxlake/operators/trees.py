@@ -117,5 +117,7 @@ def _random_cuts(training: TrainingSet, features: Sequence[str], seed: int) -> l
 
 
 def _vector(inputs: Sequence[tuple[str, float | None]]) -> Column:
-    values = (feature if cut is None else f"double({feature} > {cut!r}D)" for feature, cut in inputs)
-    return array_to_vector(F.expr(f"array({', '.join(values)})"))
+    values = f"array({', '.join(feature for feature, _ in inputs)})"
+    if cuts := ", ".join(f"{cut!r}D" for _, cut in inputs if cut is not None):
+        values = f"zip_with({values}, array({cuts}), (value, cut) -> double(value > cut))"
+    return array_to_vector(F.expr(values))

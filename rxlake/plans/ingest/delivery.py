@@ -1,6 +1,8 @@
 """What has been delivered for a feed, whether as a table of lines, a table of files or a folder of files."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,21 +10,21 @@ from pyspark.sql import functions as F
 from rxlake.feeds import MEASURES, Feed
 from rxlake.functions.headers import position_of
 from rxlake.functions.months import file_period
-from rxlake.functions.text import file_name, matches_glob, null_if_token
+from rxlake.functions.text import file_name, matches_glob
 from rxlake.operators.frames import require_columns
 from rxlake.operators.selection import joined
 from rxlake.sources import delimited
 from rxlake.sources.csv_folder import CsvFolder
-from rxlake.sources.tables import small_table
+from rxlake.sources.tables import has_table, read_table
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """A feed's `lines`, with at least its required columns, and its `files`: `path`, `header` and `raw_row_count`."""
+    """A feed's `files` (`path`, `header`, `raw_row_count`), and how to `read` some columns of their lines."""
 
     feed: Feed
-    lines: DataFrame
     files: DataFrame
+    read: Callable[[Sequence[str]], DataFrame]
 
     def audit(self) -> DataFrame:
         """Per file: its period, its number of records, and how its header differs from the common schema.
@@ -64,23 +66,34 @@ def from_lines(lines: DataFrame, feed: Feed) -> Delivery:
     require_columns(lines, (*feed.required_columns, "source_file"), feed.table)
     header = [name.upper() for name in lines.columns if name != "source_file"]
     files = lines.groupBy(F.col("source_file").alias("path")).agg(F.count("*").alias("raw_row_count"))
-    return Delivery(feed, lines, files.withColumn("header", F.lit(header)))
+    return Delivery(feed, files.withColumn("header", F.lit(header)), lambda names: lines.select(*names, "source_file"))
 
 
 def from_file_table(files: DataFrame, feed: Feed) -> Delivery:
     """The feed's files in a table of `path` and binary `content`, each read by its own header."""
     opened = open_feed_files(files, feed)
-    positions = (position_of("header", feed.headers_of(name)).alias(name) for name in feed.required_columns)
-    lines = delimited.read_records(opened, *positions).select(
-        *(null_if_token(delimited.cell_at(name)).alias(name) for name in feed.required_columns)
-    )
-    return Delivery(feed, lines, opened.select("path", "header", delimited.record_count().alias("raw_row_count")))
+
+    def read(names: Sequence[str]) -> DataFrame:
+        positions = (position_of("header", feed.headers_of(name)).alias(name) for name in names)
+        records = delimited.read_records(opened, *positions, file_name("path").alias("source_file"))
+        return records.select(*(delimited.value_at(name).alias(name) for name in names), "source_file")
+
+    return Delivery(feed, opened.select("path", "header", delimited.record_count().alias("raw_row_count")), read)
 
 
 def from_folder(spark: SparkSession, folder: str, feed: Feed) -> Delivery:
     """The feed's CSV files, of any size, anywhere under a folder, each read by its own header."""
     source = CsvFolder(spark, folder, feed.file_glob)
-    lines = source.read({name: feed.headers_of(name) for name in feed.required_columns})
-    headers = small_table(spark, source.headers.items(), "path string, header array<string>")
-    counts = lines.groupBy("path").agg(F.count("*").alias("raw_row_count"))
-    return Delivery(feed, lines, headers.join(counts, "path", "left").fillna(0))
+
+    def read(names: Sequence[str]) -> DataFrame:
+        records = source.read({name: feed.headers_of(name) for name in names})
+        return records.select(*names, file_name("path").alias("source_file"))
+
+    return Delivery(feed, source.describe().withColumnRenamed("record_count", "raw_row_count"), read)
+
+
+def landed_files(spark: SparkSession, base_dir: str) -> Callable[[Feed], Delivery]:
+    """Where a feed's files are found: in the folder's `feed_files` table if it has one, else in the folder itself."""
+    if has_table(spark, base_dir, "feed_files"):
+        return partial(from_file_table, read_table(spark, base_dir, "feed_files"))
+    return partial(from_folder, spark, str(base_dir))

@@ -1,7 +1,6 @@
 """The ingest jobs: sum each feed, store the aggregate, and leave an audit trail of files and runs."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +10,10 @@ from rxlake.errors import MissingInputError
 from rxlake.feeds import EPD, FEED_NAMES, FEEDS, PCA, SCMD, Feed, feeds_named
 from rxlake.operators.frames import union_all
 from rxlake.plans.ingest.aggregate import COMMON_SCHEMA, aggregate_feed, stack_aggregates
-from rxlake.plans.ingest.delivery import Delivery, from_file_table, from_folder, from_lines
+from rxlake.plans.ingest.delivery import Delivery, from_lines, landed_files
 from rxlake.session import map_together
 from rxlake.sources.outputs import OutputFolder
-from rxlake.sources.tables import has_table, read_table, small_table
+from rxlake.sources.tables import read_table, small_table
 
 NO_PERIOD = "000000"
 LEDGER_SCHEMA = (
@@ -62,7 +61,8 @@ def ingest(delivery: Delivery, output: OutputFolder) -> Ingested:
     if not files["count"]:
         raise MissingInputError(f"feed {feed.name} has no input")
     first, last = files["first"] or NO_PERIOD, files["last"] or NO_PERIOD
-    saved = output.save(aggregate_table(feed), aggregate_feed(delivery.lines, feed), f"{feed.name}_{first}_{last}_agg")
+    aggregate = aggregate_feed(delivery.read(feed.required_columns), feed)
+    saved = output.save(aggregate_table(feed), aggregate, stem=f"{feed.name}_{first}_{last}_agg")
     record = LedgerRecord(
         feed.name, first, last, files["count"], files["rows"], saved.row_count, saved.csv_path, saved.parquet_path
     )
@@ -91,13 +91,6 @@ def ingest_scmd(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return ingest_table(spark, data_dir, SCMD, out_dir)
 
 
-def landed_files(spark: SparkSession, base_dir: str) -> Callable[[Feed], Delivery]:
-    """Where a feed's files are found: in the folder's `feed_files` table if it has one, else in the folder itself."""
-    if has_table(spark, base_dir, "feed_files"):
-        return partial(from_file_table, read_table(spark, base_dir, "feed_files"))
-    return partial(from_folder, spark, str(base_dir))
-
-
 def _ingest_landed(base_dir: str, feeds: Sequence[str], output: OutputFolder) -> dict[Feed, Ingested]:
     """Ingest the feeds side by side. A feed that fails is logged; the error is raised only if none succeeds."""
     delivery_of = landed_files(output.spark, base_dir)

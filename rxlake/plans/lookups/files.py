@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rxlake.functions.headers import compact, lower_snake, position_of, upper_snake
 from rxlake.functions.text import file_name, matches_glob, null_if_token, or_empty
+from rxlake.operators.frames import union_all
 from rxlake.operators.selection import first_per_key
 from rxlake.sources import delimited
 from rxlake.sources.outputs import OutputFolder
@@ -17,6 +18,8 @@ from rxlake.sources.scratch import materialize
 from rxlake.sources.tables import read_file_table
 from rxlake.sources.workbooks import read_first_sheets
 
+Headers = Mapping[str, Sequence[str]]
+
 # The headers, in upper snake case and in order of preference, under which each column is delivered.
 TRUST_HEADERS = {
     "ods_code": ("ORGANISATION_CODE", "ODSCODE", "ODS_CODE"),
@@ -27,7 +30,14 @@ CROSSWALK_HEADERS = {
     "bnf_code": ("BNF_CODE", "BNF"),
     "snomed_code": ("SNOMED_CODE", "SNOMED"),
 }
+SUPERSESSION_HEADERS = {"vmp_prev": ("VMPPREV", "VMP_PREV"), "vmp_new": ("VMPNEW", "VMP_NEW")}
+CONCESSION_HEADERS = {
+    "year_month": ("YEARMONTH", "YEAR_MONTH"),
+    "vmp": ("VMP",),
+    "price_concession": ("PRICE_CONCESSION",),
+}
 
+TRUST_GLOB = "trusts_*.csv"
 _LOCK_FILE_PREFIX = "~$"
 
 
@@ -36,7 +46,7 @@ def lookup_files(spark: SparkSession, data_dir: str, glob: str) -> DataFrame:
     return read_file_table(spark, data_dir, "lookup_files").where(matches_glob(file_name("path"), glob))
 
 
-def _with_positions(files: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
+def _with_positions(files: DataFrame, headers: Headers) -> DataFrame:
     """Add each wanted column's position in the file under its name; lacking one becomes the file's `problem`."""
     placed = files.withColumn("header", F.transform("header", upper_snake)).withColumns(
         {name: position_of("header", candidates) for name, candidates in headers.items()}
@@ -86,15 +96,25 @@ def trust_pairs(files: DataFrame, output: OutputFolder) -> DataFrame:
     return first_per_key(pairs, ["path", "ods_code"], "record_no")
 
 
-def crosswalk_rows(files: DataFrame, output: OutputFolder) -> DataFrame:
-    """The level, presentation code and product code in each filled row of every workbook's first sheet."""
+def workbook_rows(files: DataFrame, output: OutputFolder, *layouts: Headers) -> list[DataFrame]:
+    """For each layout, the `path`, `sheet_row` and columns of the filled rows in the first sheets that have them all.
+
+    The workbooks are unpacked once. Those that fit no layout are reported.
+    """
     is_lock = file_name("path").startswith(_LOCK_FILE_PREFIX)
-    sheets = materialize(_with_positions(read_first_sheets(files.where(~is_lock)), CROSSWALK_HEADERS))
-    locks = files.where(is_lock).select("path", F.lit("lock file").alias("problem"))
-    output.report_skipped(sheets.select("path", "problem").distinct().unionByName(locks))
-    rows = sheets.where("problem IS NULL").select("path", *CROSSWALK_HEADERS, F.inline("rows"))
-    values = rows.select("path", "sheet_row", *(delimited.cell_at(name).alias(name) for name in CROSSWALK_HEADERS))
-    return values.dropna(how="all", subset=list(CROSSWALK_HEADERS))
+    sheets = materialize(read_first_sheets(files.where(~is_lock)))
+    placed = [_with_positions(sheets, headers) for headers in layouts]
+    unused = union_all(blocks.select("path", "problem") for blocks in placed).groupBy("path").agg(
+        F.expr("IF(count(problem) = count(*), min(problem), NULL) AS problem")
+    )
+    output.report_skipped(unused.union(files.where(is_lock).select("path", F.lit("lock file"))))
+
+    def filled_rows(blocks: DataFrame, names: list[str]) -> DataFrame:
+        rows = blocks.where("problem IS NULL").select("path", *names, F.inline("rows"))
+        values = rows.select("path", "sheet_row", *(delimited.cell_at(name).alias(name) for name in names))
+        return values.dropna(how="all", subset=names)
+
+    return [filled_rows(blocks, list(headers)) for blocks, headers in zip(placed, layouts)]
 
 
 def read_lookup_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,9 +131,9 @@ def normalize_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_trust_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the trust registers as pairs of trust and care board."""
-    return trust_pairs(lookup_files(spark, data_dir, "trusts_*.csv"), OutputFolder(spark, out_dir))
+    return trust_pairs(lookup_files(spark, data_dir, TRUST_GLOB), OutputFolder(spark, out_dir))
 
 
 def load_crosswalk_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the crosswalk workbooks as text rows, passing over damaged, locked and incomplete ones."""
-    return crosswalk_rows(lookup_files(spark, data_dir, "*.xlsx"), OutputFolder(spark, out_dir))
+    return workbook_rows(lookup_files(spark, data_dir, "*.xlsx"), OutputFolder(spark, out_dir), CROSSWALK_HEADERS)[0]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.functions.headers import compact, leftmost_of, position_of
-from rxlake.functions.text import file_name, non_blank, null_if_token, pad_code, strip
+from rxlake.functions.text import file_name, non_blank, pad_code, strip
 from rxlake.operators.frames import parse_or_drop
 from rxlake.operators.selection import first_per_key
 from rxlake.plans.lookups.files import lookup_files
@@ -90,9 +90,9 @@ def hierarchy_rows(files: DataFrame, output: OutputFolder) -> DataFrame:
     records = delimited.read_records(
         placed, "path", "column_no", *DETAIL_ALIASES, F.when(F.isnull("year_month"), month_in_name).alias("file_month")
     )
-    details = {name: null_if_token(delimited.cell_at(name)) for name in DETAIL_ALIASES}
+    details = {name: delimited.value_at(name) for name in DETAIL_ALIASES}
     details["year_month"] = F.coalesce(details["year_month"], "file_month")
-    coded = parse_or_drop(records, code=non_blank(null_if_token(delimited.cell_at("column_no"))))
+    coded = parse_or_drop(records, code=non_blank(delimited.value_at("column_no")))
     rows = coded.withColumns({**details, "bnf_presentation_code": pad_code("code")})
     return first_per_key(rows, ["path", "bnf_presentation_code"], "record_no", keep=list(details))
 

@@ -46,7 +46,7 @@ def code_families(crosswalk: DataFrame, supersessions: DataFrame) -> DataFrame:
         F.count_if(~is_snomed).alias("bnf_codes"),
         F.count_if(is_snomed).alias("snomed_codes"),
     )
-    return Lookup(families, ["component"]).attach(members).drop("component")
+    return Lookup.measure(families, ["component"]).attach(members).drop("component")
 
 
 def supersession_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,7 +180,7 @@ def unit_cost_spikes(lines: DataFrame, factor: float) -> DataFrame:
     ).select("year_month", "ods_code", "vmp_code", *amounts, ratio("actual_cost", "total_quantity").alias("unit_cost"))
     unit_costs = profiling.value_counts(priced.withColumnRenamed("unit_cost", "value"), ["vmp_code"])
     medians = Distribution(unit_costs, ["vmp_code"]).quantiles({"median_unit_cost": "0.5"})
-    compared = Lookup(medians, ["vmp_code"]).attach(priced).selectExpr(
+    compared = Lookup.measure(medians, ["vmp_code"]).attach(priced).selectExpr(
         *priced.columns, "median_unit_cost", "unit_cost / median_unit_cost AS times_median"
     )
     return compared.where(F.col("times_median") > factor)

@@ -20,7 +20,8 @@ def presentations_in_shortage(products: DataFrame, supersessions: DataFrame, con
     """By `year_month` and `bnf_code`, the `short_generic` that a presentation stood for in a month of shortage."""
     generics = products.where(F.col("vmp_amp_type") == GENERIC).select("bnf_code", strip("vmp_amp").alias("vmp_amp"))
     listed = replace_superseded(generics, supersessions).join(shortage_months(concessions), "vmp_amp")
-    return Lookup(listed.selectExpr("year_month", "bnf_code", "vmp_amp AS short_generic"), ["year_month", "bnf_code"])
+    key = ["year_month", "bnf_code"]
+    return Lookup.measure(listed.selectExpr(*key, "vmp_amp AS short_generic"), key)
 
 
 def practice_exposure(lines: DataFrame, shortages: Lookup) -> DataFrame:

@@ -7,6 +7,7 @@ first, and then read by Spark's own CSV source in one scan per distinct layout.
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,55 +19,74 @@ from rxlake.sources import filesystem
 from rxlake.sources.delimited import split_fields
 from rxlake.sources.tables import small_table
 
-_LINE_WITH_CLOSED_QUOTES = r'\A(?:[^"]++|(?<![^,])"(?:[^"]++|"")*+"|(?<=[^,])")*+\z'
+_LINE_WITH_CLOSED_QUOTES = r'\A(?:[^"]+|(?<![^,])"(?:[^"]+|"")*+"|(?<=[^,])")*+\z'
 
 
 def _plain_path(uri: str) -> str:
     return re.sub(r"^file:/+", "file:/", unquote(uri))
 
 
+class CsvFile(NamedTuple):
+    """An inspected file. One that is empty or not UTF-8 has no header; one with line breaks in quotes has no count."""
+
+    header: list[str] | None = None
+    record_count: int | None = 0
+
+
 class CsvFolder:
     """The files anywhere under `folder` whose name matches `glob`.
 
-    `headers` gives each path's header, or None if the file is empty or not UTF-8. Like Spark's own file listing it
-    holds one entry per file, never per record.
+    Like Spark's own file listing, `files` holds one entry per file and never one per record.
     """
 
     def __init__(self, spark: SparkSession, folder: str, glob: str):
         self.spark = spark
-        self.headers: dict[str, list[str] | None] = {}
-        self._with_line_breaks: set[str] = set()
+        self.files: dict[str, CsvFile] = {}
         if filesystem.exists(spark, folder):
             self._inspect(spark.read.text(folder, pathGlobFilter=glob, recursiveFileLookup=True))
 
     def _inspect(self, lines: DataFrame) -> None:
-        self.headers = dict.fromkeys(map(_plain_path, lines.inputFiles()))
+        self.files = dict.fromkeys(map(_plain_path, lines.inputFiles()), CsvFile())
         line = F.col("value")
+        open_quote = line.contains('"') & ~line.rlike(_LINE_WITH_CLOSED_QUOTES)
         placed = lines.where(line != "").select(
             "value",
             F.col("_metadata.file_path").alias("uri"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+            F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"),
+            F.when(~F.is_valid_utf8(line), "encoding").when(open_quote, "line break").alias("oddity"),
         )
-        files = placed.groupBy("uri").agg(
+        # With a set among the aggregates Spark hashes by file; `min_by` on text alone would sort every line.
+        found = placed.groupBy("uri").agg(
             split_fields(F.min_by(line, "place"), F.lit(",")).alias("header"),
-            F.bool_and(F.is_valid_utf8(line)).alias("readable"),
-            F.bool_and(~line.contains('"') | line.rlike(_LINE_WITH_CLOSED_QUOTES)).alias("line_per_record"),
+            F.collect_set("oddity").alias("oddities"),
+            F.count("*").alias("lines"),
         )
-        for file in files.where("readable").collect():
-            self.headers[_plain_path(file.uri)] = file.header
-            if not file.line_per_record:
-                self._with_line_breaks.add(_plain_path(file.uri))
+        for file in found.collect():
+            if "encoding" not in file.oddities:
+                record_count = None if "line break" in file.oddities else file.lines - 1
+                self.files[_plain_path(file.uri)] = CsvFile(file.header, record_count)
+
+    def describe(self) -> DataFrame:
+        """The `path`, `header` and `record_count` of every file. Only files with line breaks in quotes are read."""
+        rows = [(path, *file) for path, file in self.files.items()]
+        inspected = small_table(self.spark, rows, "path string, header array<string>, record_count bigint")
+        uncounted = {path: file for path, file in self.files.items() if file.record_count is None}
+        counted = inspected.join(self._read(uncounted, {}).groupBy("path").count(), "path", "left")
+        return counted.selectExpr("path", "header", "coalesce(record_count, count, 0) AS record_count")
 
     def read(self, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
         """The `path` and wanted columns of every record, as text. `wanted` lists the headers to try for each.
 
         Absent columns and null tokens are null. Files are split over tasks unless they have line breaks in quotes.
         """
+        return self._read(self.files, wanted)
+
+    def _read(self, files: Mapping[str, CsvFile], wanted: Mapping[str, Sequence[str]]) -> DataFrame:
         layouts = defaultdict(list)
-        for path, header in self.headers.items():
+        for path, (header, record_count) in files.items():
             if header is not None:
                 found = (next((header.index(h) for h in tried if h in header), None) for tried in wanted.values())
-                layouts[len(header), tuple(found), path in self._with_line_breaks].append(path)
+                layouts[len(header), tuple(found), record_count is None].append(path)
         scans = [self._scan(paths, *layout).toDF("path", *wanted) for layout, paths in layouts.items()]
         if not scans:
             return small_table(self.spark, [], ", ".join(f"{name} string" for name in ("path", *wanted)))

@@ -11,20 +11,22 @@ that starts with a double quote may hold delimiters, line breaks and doubled quo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.functions.columns import ColumnOrName, column
+from rxlake.functions.columns import ColumnOrName, column, reusable
+from rxlake.functions.text import null_if_token
 
 DELIMITERS = (",", ";", "\t", "|")
 RECORDS_PER_BLOCK = 2000
 
 # In these patterns <D> stands for the delimiter.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"?+'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^<D>\n]){_QUOTED}|"|\r(?!\n))++'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^<D>\n]){_QUOTED}|"|\r(?!\n))++'
 _DELIMITED_FIELD = rf"<D>((?:{_QUOTED})?+[^<D>]*+)"
 _BEFORE_HEADER = r"\A\x{FEFF}?+(?:\r?\n)*+"
 
 
-def _pattern(template: str, delimiter: Column) -> Column:
+@reusable
+def _pattern(template: str, delimiter: ColumnOrName = "delimiter") -> Column:
     return F.replace(F.lit(template), F.lit("<D>"), F.concat(F.lit("\\"), delimiter))
 
 
@@ -34,7 +36,8 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
-def split_fields(record: ColumnOrName, delimiter: Column) -> Column:
+@reusable
+def split_fields(record: ColumnOrName, delimiter: ColumnOrName = "delimiter") -> Column:
     """The array of a record's fields, without their quotes."""
     record = column(record)
     quoted = F.regexp_extract_all(F.concat(delimiter, record), _pattern(_DELIMITED_FIELD, delimiter), 1)
@@ -56,12 +59,12 @@ def open_files(files: DataFrame, delimiter: str | None = None) -> DataFrame:
     """
     raw = F.col("content").cast("string")
     decoded = files.withColumn("text", F.regexp_replace(F.try_validate_utf8(raw), _BEFORE_HEADER, "")).drop("content")
-    text, separator = F.col("text"), F.col("delimiter")
+    text = F.col("text")
     described = decoded.withColumns({
         "problem": F.when(text.isNull(), "not UTF-8").when(text == "", "empty"),
         "delimiter": F.lit(delimiter) if delimiter else _commonest_delimiter(F.substring_index(text, "\n", 1)),
     })
-    return described.withColumn("header", split_fields(F.regexp_substr(text, _pattern(_RECORD, separator)), separator))
+    return described.withColumn("header", split_fields(F.regexp_substr(text, _pattern(_RECORD))))
 
 
 def deal_out(frame: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def deal_out(frame: DataFrame) -> DataFrame:
 
 def record_count() -> Column:
     """For opened files: the number of data records, which is not the number of lines."""
-    records = F.regexp_count("text", _pattern(_RECORD, F.col("delimiter")))
+    records = F.regexp_count("text", _pattern(_RECORD))
     return F.greatest(records - 1, F.lit(0)).cast("long")
 
 
@@ -81,9 +84,8 @@ def read_records(opened: DataFrame, *carried: ColumnOrName, only_if: Column | No
 
     `only_if` leaves out files by what opening them found. A filter would be pushed down and open them twice.
     """
-    delimiter = F.col("delimiter")
     text = F.col("text") if only_if is None else F.when(only_if, F.col("text"))
-    block = _pattern(rf"(?:{_RECORD}(?:\r?\n)*+){{1,{RECORDS_PER_BLOCK}}}+", delimiter)
+    block = _pattern(rf"(?:{_RECORD}(?:\r?\n)*+){{1,{RECORDS_PER_BLOCK}}}+")
     per_file = opened.select(*carried, "delimiter", text.alias("text"))
     names = per_file.columns[:-2]
     blocks = per_file.select(
@@ -93,15 +95,22 @@ def read_records(opened: DataFrame, *carried: ColumnOrName, only_if: Column | No
         *names,
         "delimiter",
         "block_no",
-        F.posexplode(F.regexp_extract_all("block", _pattern(_RECORD, delimiter), 0)).alias("place", "record"),
+        F.posexplode(F.regexp_extract_all("block", _pattern(_RECORD), 0)).alias("place", "record"),
     )
     return records.select(
         *names,
         (F.col("block_no").cast("long") * RECORDS_PER_BLOCK + F.col("place")).alias("record_no"),
-        split_fields("record", delimiter).alias("cells"),
+        split_fields("record").alias("cells"),
     ).where("record_no > 0")
 
 
+@reusable
 def cell_at(position: ColumnOrName) -> Column:
     """A record's cell at a position from 1; null if the position is null or the record is too short."""
     return F.try_element_at("cells", column(position))
+
+
+@reusable
+def value_at(position: ColumnOrName) -> Column:
+    """`cell_at`, with empty cells and texts such as `NA` turned into null."""
+    return null_if_token(cell_at(position))

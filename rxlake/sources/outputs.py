@@ -119,7 +119,7 @@ class OutputFolder:
 
     def report_failed_feed(self, feed: str, error: Exception | str) -> None:
         """Log why a feed was left out, so that a job can go on with the others."""
-        log.warning("feed %s: %s", feed, error)
+        log.warning("left out %s: %s", feed, error)
         self.note("feed_failures", feed=feed, error=str(error))
 
     def report_skipped(self, files: DataFrame) -> None:

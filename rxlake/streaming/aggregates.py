@@ -76,7 +76,7 @@ def stream_shortage_monitor(
     """
     pace = Pace(files_per_batch, interval)
     crosswalk, supersessions, concessions = read_tables(spark, data_dir, *SHORTAGE_LOOKUPS)
-    products = Lookup(products_by_presentation(crosswalk).drop("source_file"), ["bnf_code"])
+    products = Lookup.measure(products_by_presentation(crosswalk).drop("source_file"), ["bnf_code"])
     shortages = presentations_in_shortage(products.table, supersessions, concessions)
     totals = board_shortage_totals(stream_lines(spark, data_dir, PCA, pace), products, shortages)
     table = MonthlyTable(spark, f"{OutputFolder(spark, out_dir).root}/shortage_monitor")

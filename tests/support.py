@@ -72,11 +72,15 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 
 def run_statement(data_dir: str, name: str) -> list[dict]:
     """What the named DuckDB statement gives for the tables in a folder."""
+    return run_sql(data_dir, statement(name))
+
+
+def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        result = connection.execute(statement(name))
+        result = connection.execute(sql)
         names = [column[0] for column in result.description]
         return [dict(zip(names, row)) for row in result.fetchall()]
 

@@ -17,7 +17,7 @@ ROWS_WHEN_EMPTY = {
     "approx_column_cardinality": 61, "cleaning_step_audit": 3, "column_cardinality": 61, "domain_check": 4,
     "feed_correlations": 3, "feed_duplicates": 3, "mapping_coverage": 1, "measure_sign_check": 11,
     "month_parse_check": 4, "numeric_profile": 11, "orphan_codes": 3, "quality_assessment": 4, "quality_report": 298,
-    "unmapped_code_impact": 3,
+    "unmapped_code_impact": 3, "import_source_tables": 8,
 }
 
 

@@ -1,8 +1,6 @@
 """Lookup files of any delimiter and header spelling, and workbooks."""
 
-import io
 import re
-import zipfile
 
 import pytest
 
@@ -12,38 +10,12 @@ from rxlake.sources.delimited import RECORDS_PER_BLOCK
 from rxlake.sources.outputs import OutputFolder
 from tests.plain_files import parsed_files, value_of
 from tests.support import as_files, tuples_of, write_tables
+from tests.workbooks import text_row, workbook
 
 CODE = "0" * 14
 
-
-def workbook(rows: str, shared: str = "") -> bytes:
-    """A workbook whose first sheet has the given rows and is stored after its second."""
-    relation = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    parts = {
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="{relation}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets>'
-        "</workbook>",
-        "xl/_rels/workbook.xml.rels": "<Relationships>"
-        f'<Relationship Id="a" Type="{relation}/worksheet" Target="worksheets/sheet1.xml"/>'
-        f'<Relationship Id="b" Type="{relation}/worksheet" Target="/xl/worksheets/sheet2.xml"/>'
-        f'<Relationship Id="c" Type="{relation}/sharedStrings" Target="sharedStrings.xml"/></Relationships>',
-        "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData/></worksheet>",
-        "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>",
-        "xl/sharedStrings.xml": f"<sst {main}>{shared}</sst>",
-    }
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, text in parts.items():
-            archive.writestr(name, text)
-    return content.getvalue()
-
-
-def header_row(*names: str) -> str:
-    return "<row>" + "".join(f'<c t="inlineStr"><is><t>{name}</t></is></c>' for name in names) + "</row>"
-
-
 GOOD_WORKBOOK = workbook(
-    header_row("SNOMED", "Level", "BNF Code", "SNOMED Code", "bnf code")
+    text_row("SNOMED", "Level", "BNF Code", "SNOMED Code", "bnf code")
     + '<row r="2"><c r="B2" t="s"><v>0</v></c><c r="D2"><v>35908211000001104</v></c></row>'
     + '<row r="3"><c r="A3"><v>1</v></c><c r="B3" t="s"><v>1</v></c><c r="C3"/></row>'
     + '<row r="7"><c r="C7" t="inlineStr"><is><t> 012 </t></is></c><c r="E7"><v>9</v></c></row>',
@@ -67,8 +39,8 @@ ODD_FILES = {
     "good.xlsx": GOOD_WORKBOOK,
     "~$good.xlsx": GOOD_WORKBOOK,
     "cut.xlsx": GOOD_WORKBOOK[:200],
-    "torn.xlsx": workbook(header_row("Level", "BNF", "SNOMED") + header_row("VMP", "1", "2") + "<row>"),
-    "lacking.xlsx": workbook(header_row("Level", "BNF") + header_row("VMP", "1")),
+    "torn.xlsx": workbook(text_row("Level", "BNF", "SNOMED") + text_row("VMP", "1", "2") + "<row>"),
+    "lacking.xlsx": workbook(text_row("Level", "BNF") + text_row("VMP", "1")),
 }
 
 
@@ -191,7 +163,7 @@ def test_workbook_cells_keep_their_text_and_bad_workbooks_are_reported(spark, od
 
 def test_a_long_workbook_in_a_real_folder_comes_back_whole(spark, tmp_path):
     rows = [("VMP", f"{number:015d}", str(10**16 + number)) for number in range(4500)]
-    sheet = "".join(header_row(*row) for row in [("VMP / VMPP/ AMP / AMPP", "BNF", "SNOMED"), *rows])
+    sheet = "".join(text_row(*row) for row in [("VMP / VMPP/ AMP / AMPP", "BNF", "SNOMED"), *rows])
     (tmp_path / "release.xlsx").write_bytes(workbook(sheet))
     loaded = api.load_crosswalk_workbooks(spark, str(tmp_path)).drop("path")
     assert tuples_of(loaded) == [(sheet_row, *row) for sheet_row, row in enumerate(rows, 2)]

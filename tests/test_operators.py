@@ -43,7 +43,7 @@ def test_missing_columns_are_named(spark):
 def test_lookup_is_broadcast_only_below_its_limit(spark, configure, limit, strategy):
     configure(BROADCAST_LIMIT_SETTING, limit)
     rows = spark.range(0, 90, numPartitions=9).selectExpr("CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN 'cold' END AS k")
-    attached = Lookup(small_table(spark, [("hot", 1), ("unused", 2)], "k string, v int"), ["k"]).attach(rows)
+    attached = Lookup.measure(small_table(spark, [("hot", 1), ("unused", 2)], "k string, v int"), ["k"]).attach(rows)
     assert Counter(tuples_of(attached)) == {("hot", 1): 30, ("cold", None): 30, (None, None): 30}
     assert strategy in attached._jdf.queryExecution().executedPlan().toString()
 
