@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rxlake.errors import MissingColumnsError
 from rxlake.feeds import FEEDS, Feed
 from rxlake.functions.numbers import or_zero, to_number
-from rxlake.functions.text import is_blank
+from rxlake.functions.text import is_blank, null_if_token
 from rxlake.operators.frames import stack
 from rxlake.operators.selection import EXAMPLE_COUNT, joined
 from rxlake.plans.ingest.delivery import header_or_empty, open_feed_files
@@ -22,10 +22,10 @@ def _missing_columns(feed: Feed) -> Column:
 
 
 def _filled_columns(opened: DataFrame) -> DataFrame:
-    """Per file, how many of its columns hold only numbers and how many hold other text. Blanks are passed over."""
+    """Per file, how many columns hold only numbers and how many other text. Blanks and null tokens are neither."""
     records = delimited.read_records(opened, "path", F.size("header").alias("width"))
     cells = records.select("path", F.posexplode(F.slice("cells", 1, F.col("width"))).alias("column_no", "cell"))
-    is_text = F.when(to_number("cell").isNotNull(), False).when(~is_blank("cell"), True)
+    is_text = F.when(to_number("cell").isNotNull(), False).when(~is_blank(null_if_token("cell")), True)
     columns = cells.groupBy("path", "column_no").agg(F.bool_or(is_text).alias("has_text"))
     return columns.groupBy("path").agg(
         F.count_if(~F.col("has_text")).alias("numeric"), F.count_if("has_text").alias("textual")

@@ -24,6 +24,7 @@ ODD_FILES = {
     '1.5,0012,"a ""b"",\nc"\r\n2,NA\r\n3,x,y,z',
     "b [1]/EPD_202301 é+%.csv": 'BNF_CODE,NIC,NOTE\n0012, 4 ,4" gauze\n"",1e1,\n',
     "b [1]/EPD_202212.csv": "",
+    "b [1]/EPD_tokens.csv": "NIC,ICB_CODE\n2,NULL\nn/a,None\n",
     "b [1]/EPD_latin.csv": "BNF_CODE,NIC\nné,1\n".encode("latin-1"),
     "b [1]/epd_202001.csv": "BNF_CODE,NIC\nignored,1\n",
     "199901/SCMD_PROVISIONAL_big.csv": HOSPITAL_HEADER + '\n202301,"R\nA",007,1,2' * (2 * RECORDS_PER_BLOCK + 5),
@@ -36,7 +37,7 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd_files"), feed_files=as_files(ODD_FILES))
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
+@pytest.fixture(params=["large_sample_dir", "odd_dir"])
 def files_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -112,7 +113,7 @@ def test_ledger_keeps_earlier_runs_and_reports_a_feed_without_files(spark, odd_d
     api.ingest_run_ledger(spark, odd_dir, tmp_path, feeds=["scmd"])
     prescribing, hospitals = sorted(api.ingest_run_ledger(spark, odd_dir, tmp_path).collect(), key=lambda row: row.feed)
 
-    assert prescribing[1:7] == ("EPD", "202212", "202302", 4, 5, 4)
+    assert prescribing[1:7] == ("EPD", "202212", "202302", 5, 7, 4)
     assert hospitals[1:7] == ("SCMD", "000000", "000000", 2, 2 * RECORDS_PER_BLOCK + 5, 1)
     assert "EPD_202212_202302_agg" in prescribing.parquet_output
     assert spark.read.parquet(prescribing.parquet_output).count() == 4

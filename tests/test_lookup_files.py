@@ -49,7 +49,7 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd_lookups"), lookup_files=as_files(ODD_FILES))
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
+@pytest.fixture(params=["large_sample_dir", "odd_dir"])
 def files_dir(request):
     return request.getfixturevalue(request.param)
 
