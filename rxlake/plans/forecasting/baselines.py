@@ -33,6 +33,7 @@ def score_baselines(costs: DataFrame, validation: Period, test: Period) -> DataF
         *(mean_absolute_error("cost", model).alias(error) for model, error in zip(models, errors))
     )
     blends = {"mean_ensemble": mean_blend(models), "weighted_ensemble": inverse_error_blend(models, errors)}
+    # `feed_errors` has one row per feed.
     blended = forecasts.where(test.includes()).join(F.broadcast(feed_errors), "feed", "left").withColumns(blends)
     by_model = blended.unpivot([*PRODUCT_SERIES.keys, "cost"], [*models, *blends], "model", "predicted")
     return by_model.groupBy(*PRODUCT_SERIES.keys, "model").agg(

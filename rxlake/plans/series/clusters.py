@@ -51,6 +51,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
     means = (f"avg(profile[{month}])" for month in range(found["width"] or 1))
     centres = assigned.groupBy("cluster_id").agg(F.expr(f"array({', '.join(means)}) AS centre"))
     squares = "zip_with(profile, centre, (x, c) -> pow(x - c, 2))"
+    # `centres` has one row per cluster.
     return assigned.join(F.broadcast(centres), "cluster_id").selectExpr(
         "bnf_code", "mean_items", "cluster_id", f"sqrt(aggregate({squares}, 0D, (total, x) -> total + x)) AS distance"
     )

@@ -91,6 +91,15 @@ def test_audit_counts_records_and_lists_drift(spark, files_dir, base_dir, tmp_pa
     assert any("INDICATIVE_COST>ACTUAL_COST" in record.columns_renamed for record in logged)
 
 
+def test_a_real_file_split_over_tasks_keeps_its_header_and_every_record(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "500")
+    records = "".join(f"\r\n{number},202301,R{number % 2}" for number in range(200))
+    (tmp_path / "SCMD_PROVISIONAL_202301.csv").write_text(f"\nINDICATIVE_COST,YEAR_MONTH,ODS_CODE{records}", newline="")
+    aggregate = api.ingest_feed_files(spark, str(tmp_path), feeds=["SCMD"])
+    assert tuples_of(aggregate.select("ods_code", "actual_cost")) == [("R0", 9900), ("R1", 10000)]
+    assert api.feed_file_audit(spark, str(tmp_path)).first().raw_row_count == 200
+
+
 def test_columns_are_checked_and_counted_by_type(spark, files_dir):
     expected = []
     for feed, path, header, records in files_of(files_dir):

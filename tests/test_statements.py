@@ -27,6 +27,13 @@ def results(request, spark):
         pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize(
+    "name", ["clean_facts", "hospital_cost_spikes", "practice_shortage_exposure", "product_code_families"]
+)
+def test_result_is_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, like_a_cluster, name):
+    assert_same_rows(rows_of(getattr(api, name)(spark, awkward_dir)), run_statement(awkward_dir, name))
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATED)
 def test_job_agrees_with_its_statement(request, results, name, folder):
