@@ -11,8 +11,9 @@ from rxlake.sources.scratch import materialize_and_measure
 BROADCAST_LIMIT_SETTING = "spark.rxlake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-# Every salt needs its own copy of the lookup. Together they stay below this size.
+# Every salt needs its own copy of the lookup. Beyond the fewest salts, the copies stay below this size together.
 _COPIES_LIMIT = 64 * 2**30
+_FEWEST_SALTS = 4
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -34,26 +35,30 @@ class Lookup:
     """A stored table of known size, which is joined in the way that this size allows.
 
     Up to `spark.rxlake.broadcastLimitBytes` it is broadcast and the rows stay where they are. Beyond that both
-    sides are shuffled on the key and a salt, which spreads each key over a third of the shuffle partitions.
+    sides are shuffled on the key. Where the rows may have `common_keys`, a salt spreads each key over a third of
+    the shuffle partitions. A huge lookup gets fewer salts, but never just one, and adaptive execution splits further.
     """
 
     table: DataFrame
     keys: Sequence[str]
     size_bytes: int
+    common_keys: bool = True
 
     @classmethod
-    def measure(cls, frame: DataFrame, keys: Sequence[str]) -> "Lookup":
+    def measure(cls, frame: DataFrame, keys: Sequence[str], common_keys: bool = True) -> "Lookup":
         """Compute a lookup once, and take its size on the way."""
         table, measured = materialize_and_measure(frame, size=size_in_bytes())
-        return cls(table, keys, measured["size"])
+        return cls(table, keys, measured["size"], common_keys)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the lookup to `rows` on its keys; `how` is left, inner, left_semi or left_anti."""
         settings = self.table.sparkSession.conf
         if self.size_bytes <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
             return rows.join(F.broadcast(self.table), list(self.keys), how)
+        if not self.common_keys:
+            return rows.join(self.table.hint("shuffle_hash"), list(self.keys), how)
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        salts = min(partitions // 3, _COPIES_LIMIT // max(self.size_bytes, 1)) or 1
+        salts = max(min(partitions // 3, _COPIES_LIMIT // max(self.size_bytes, 1)), _FEWEST_SALTS)
         # The partition number separates even identical rows, and a retried task gets the same one again.
         salted = rows.withColumn("lookup_salt", F.spark_partition_id() % salts)
         copies = self.table.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS lookup_salt").hint("merge")
