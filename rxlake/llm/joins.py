@@ -1,0 +1,27 @@
+"""Bringing narrow results back to wide rows, and finding copies, without piling a common key into one task."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rxlake.llm.batches import working_name
+from rxlake.operators.lookup import Lookup
+
+
+def look_up(rows: DataFrame, table: DataFrame, into: str, *, common_keys: bool = False, **keys: Column) -> DataFrame:
+    """Add the struct column `into`: the row of `table` whose named columns equal the `keys`, or else null.
+
+    `table` is stored and measured. If it is small the rows stay where they are; otherwise both are shuffled, with
+    a salt if there may be `common_keys`. Column names of `rows` and `table` cannot clash.
+    """
+    aliases = {name: working_name() for name in keys}
+    values = F.struct(*(name for name in table.columns if name not in keys))
+    keyed = table.select(*(F.col(name).alias(alias) for name, alias in aliases.items()), values.alias(into))
+    stored = Lookup.measure(keyed, list(aliases.values()), common_keys)
+    return stored.attach(rows.withColumns({aliases[name]: key for name, key in keys.items()})).drop(*aliases.values())
+
+
+def with_first_copy(rows: DataFrame, key: str) -> DataFrame:
+    """Add `first`, the least `id` among the rows with the same `key`, and `copies`, their number."""
+    groups = rows.groupBy(key).agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    joined = Lookup.measure(groups.where("copies > 1"), [key]).attach(rows)
+    return joined.withColumns({"first": F.coalesce("first", "id"), "copies": F.coalesce("copies", F.lit(1))})
