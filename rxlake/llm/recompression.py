@@ -1,0 +1,99 @@
+"""Recompression of word sequences (Jeż, "Recompression", JACM 2016), and the anchors that it gives to windows.
+
+Rounds alternate. One replaces every maximal run of a symbol by a new symbol. The next divides the alphabet into left
+and right symbols, and replaces every left symbol that is followed by a right one, together with it, by a new symbol.
+A new symbol is named by a hash of what it replaces, and its side is a hash of its name and the round. Names are
+therefore global: all tasks agree on them without exchanging a dictionary.
+
+Each symbol also records its context, the words that were looked at to form it. If the context lies inside a window,
+the symbol is *interior*, and every equal window anywhere has the same symbol in the same place.
+"""
+
+from collections.abc import Iterator
+from itertools import count
+from typing import NamedTuple
+
+import numpy as np
+
+from rxlake.llm.words import combine, over_windows, run_starts
+
+
+class Symbols(NamedTuple):
+    """A sequence of symbols, with the number of words of each and its context as a span of words."""
+
+    names: np.ndarray
+    lengths: np.ndarray
+    context_starts: np.ndarray
+    context_ends: np.ndarray
+
+    def take(self, places: np.ndarray) -> "Symbols":
+        """The symbols at the given places."""
+        return Symbols(*(field[places] for field in self))
+
+
+def _merge(symbols: Symbols, firsts: np.ndarray, before: np.ndarray, after: np.ndarray) -> Symbols:
+    """The groups that begin at `firsts`, each decided by the symbols from `before` to `after`, not yet renamed."""
+    return Symbols(
+        symbols.names[firsts],
+        np.diff(np.cumsum(symbols.lengths)[np.append(firsts[1:], 0) - 1], prepend=0),
+        symbols.context_starts.take(before, mode="clip"),
+        symbols.context_ends.take(after, mode="clip"),
+    )
+
+
+def compress_runs(symbols: Symbols) -> tuple[Symbols, np.ndarray]:
+    """The sequence with its runs named, and where they are. That a run is maximal depends on both neighbours."""
+    firsts = run_starts(symbols.names)
+    repeats = np.diff(firsts, append=len(symbols.names))
+    merged, runs = _merge(symbols, firsts, firsts - 1, firsts + repeats), np.flatnonzero(repeats > 1)
+    merged.names[runs] = combine(merged.names[runs], repeats[runs])
+    return merged, runs
+
+
+def compress_pairs(symbols: Symbols, round_number: int) -> tuple[Symbols, np.ndarray]:
+    """The sequence with its pairs named, and where they are. A single symbol depends on the neighbour it faces."""
+    is_left = combine(symbols.names, round_number).view(np.int64) < 0
+    opens = np.append(is_left[:-1] & ~is_left[1:], False)
+    firsts = np.flatnonzero(~np.roll(opens, 1))
+    after = firsts + is_left[firsts]
+    merged, pairs = _merge(symbols, firsts, after - 1, after), np.flatnonzero(opens[firsts])
+    merged.names[pairs] = combine(merged.names[pairs], symbols.names[after[pairs]])
+    return merged, pairs
+
+
+def _new_symbols(word_names: np.ndarray, reach: int) -> Iterator[Symbols]:
+    """Round by round, the symbols that are formed from a context of at most `reach` words."""
+    # A sentinel at either end lies beyond reach, and passes that on to whatever depends on it.
+    places = np.concatenate([[-reach - 1], np.arange(len(word_names)), [len(word_names) + reach]])
+    symbols = Symbols(np.pad(word_names, 1), np.ones_like(places), places, places + 1)
+    yield symbols.take(np.arange(1, len(places) - 1))
+    for round_number in count():
+        symbols, new = compress_pairs(symbols, round_number) if round_number % 2 else compress_runs(symbols)
+        within_reach = symbols.context_ends - symbols.context_starts <= reach
+        if not within_reach.any():
+            return
+        yield symbols.take(new[within_reach[new]])
+
+
+def window_anchors(word_names: np.ndarray, windows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut the windows that start at the given words into stretches with one anchor: their starts, and its name.
+
+    Of the symbols whose context is at most half a window and starts in the first half of this one, the anchor is the
+    longest. It is named together with its context. Equal windows thus have anchors of equal name at the same offset.
+    """
+    reach = (width + 1) // 2
+    symbols = Symbols(*map(np.concatenate, zip(*_new_symbols(word_names, reach))))
+    # Ties in length go by name, then to the later round and place; none of these depends on where the window is.
+    length_bits = reach.bit_length()
+    merit = symbols.lengths.astype(np.uint64) << (64 - length_bits) | symbols.names >> length_bits
+    merit = merit >> 32 << 32 | np.arange(len(merit), dtype=np.uint64)
+    best = np.zeros(len(word_names), np.uint64)
+    np.maximum.at(best, symbols.context_starts, merit)
+    best = over_windows(best, width - reach + 1, np.maximum)[windows]
+
+    firsts = run_starts(best)
+    anchors = symbols.take(best[firsts].astype(np.uint32))
+    names = anchors.names
+    for offset in range(reach):
+        names = combine(names, word_names[np.minimum(anchors.context_starts + offset, anchors.context_ends - 1)])
+    return firsts, names
