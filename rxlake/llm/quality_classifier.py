@@ -1,0 +1,170 @@
+"""A quality classifier that can be read: a sparse ensemble of rules (Friedman and Popescu, 2008)."""
+
+import operator
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rxlake.llm.fitting import labelled_sample, sigmoid
+from rxlake.llm.text_statistics import MEASURES, measure, with_text_statistics
+
+_MEASURES_PER_SPLIT = 4
+_SMALLEST_LEAF = 3
+_LEARNING_RATE = 0.1
+
+
+class Condition(NamedTuple):
+    """That a measure of the text is above a cut, or that it is not."""
+
+    measure: str
+    above: bool
+    cut: float
+
+    def holds(self, value: Column | np.ndarray) -> Column | np.ndarray:
+        """The test, on a column or on an array of the measure's values."""
+        return value > self.cut if self.above else value <= self.cut
+
+    def __str__(self) -> str:
+        return f"{self.measure} {'>' if self.above else '<='} {self.cut:.4g}"
+
+
+Conjunction = tuple[Condition, ...]
+Values = Mapping[str, Column | np.ndarray]
+
+
+@dataclass(frozen=True)
+class RuleEnsemble:
+    """The log-odds of good quality: the `intercept` plus the `weights` of the rules whose conditions all hold."""
+
+    intercept: float
+    weights: Mapping[Conjunction, float]
+
+    def probability(self) -> Column:
+        """The model as one Spark expression over the text statistics."""
+        values = {name: measure(name) for name in MEASURES}
+        terms = [F.when(_fires(rule, values), weight).otherwise(0.0) for rule, weight in self.weights.items()]
+        return 1 / (1 + F.exp(-_balanced_sum([F.lit(self.intercept), *terms])))
+
+    def score(self, docs: DataFrame, *, accept_from: float = 0.5, text_column: str = "text") -> DataFrame:
+        """Add the text statistics, `score` (0 to 1) and `predicted` (1 from a score of `accept_from`, else 0).
+
+        Only the whole text counts, and each row is judged alone. A null text is scored as an empty one.
+        """
+        scored = with_text_statistics(docs, text_column).withColumn("score", self.probability())
+        return scored.withColumn("predicted", (F.col("score") >= accept_from).cast("int"))
+
+    def __str__(self) -> str:
+        rules = sorted(self.weights.items(), key=lambda item: -abs(item[1]))
+        lines = (f"{weight:+.2f} if {' and '.join(map(str, rule))}" for rule, weight in rules)
+        return "\n".join([f"{self.intercept:+.2f}", *lines])
+
+
+def fit_rule_ensemble(
+    docs: DataFrame,
+    labels: DataFrame,
+    label_column: str = "quality",
+    *,
+    max_training_rows: int = 20_000,
+    trees: int = 40,
+    depth: int = 3,
+    penalty: float = 1.0,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> RuleEnsemble:
+    """Learn from the statistics of at most `max_training_rows` documents that `labels` marks 1 (good) or 0.
+
+    The path to every node of `trees` boosted trees of that `depth` is a candidate rule. A logistic regression with a
+    lasso `penalty` gives most of them no weight. Null labels are ignored; without both labels there are no rules,
+    and every text gets the smoothed share of good ones, which is 0.5 without any label.
+    """
+    sample = labelled_sample(docs, labels, label_column, max_training_rows, id_column, text_column)
+    measured = with_text_statistics(sample).select("id", "label", *(measure(name).alias(name) for name in MEASURES))
+    table = measured.toArrow().sort_by("id")
+    values, good = {name: table[name].to_numpy() for name in MEASURES}, (table["label"].to_numpy() > 0).astype(float)
+    rules = extract_rules(values, good, trees, depth) if 0 < good.sum() < len(good) else []
+    if not rules:
+        return RuleEnsemble(float(np.log((good.sum() + 1) / (len(good) - good.sum() + 1))), {})
+    intercept, weights = fit_lasso(np.column_stack([_fires(rule, values) for rule in rules]), good, penalty)
+    return RuleEnsemble(intercept, {rule: float(weight) for rule, weight in zip(rules, weights) if weight})
+
+
+def extract_rules(values: Values, targets: np.ndarray, trees: int, depth: int) -> list[Conjunction]:
+    """The paths of gradient-boosted trees. Of rules that divide the examples alike, the shortest is returned."""
+    random, residuals, found = np.random.default_rng(0), targets - targets.mean(), []
+    for _ in range(trees):
+        fitted = np.zeros(len(targets))
+        for path, rows in _grow(values, residuals, np.arange(len(targets)), (), depth, random):
+            found.append(path)
+            fitted[rows] = residuals[rows].mean()
+        residuals = residuals - _LEARNING_RATE * fitted
+    distinct = {}
+    for rule in sorted(found, key=len):
+        fires = _fires(rule, values)
+        distinct.setdefault(np.packbits(fires ^ fires[0]).tobytes(), rule)
+    return list(distinct.values())
+
+
+def fit_lasso(fires: np.ndarray, targets: np.ndarray, penalty: float, max_steps: int = 50) -> tuple[float, np.ndarray]:
+    """Logistic regression with an L1 penalty: Newton steps, each solved by coordinate descent with soft thresholds."""
+    features = fires.astype(np.float32)
+    intercept, weights = 0.0, np.zeros(features.shape[1])
+    for _ in range(max_steps):
+        before, chances = weights.copy(), sigmoid(intercept + features @ weights)
+        curvature = np.maximum(chances * (1 - chances), 1e-6)
+        # Centring takes the intercept, which is not penalised, out of the quadratic model.
+        means = curvature @ features / curvature.sum()
+        centred = (features - means.astype(np.float32)) * np.sqrt(curvature, dtype=np.float32)[:, None]
+        hessian, slopes = (centred.T @ centred).astype(float), (chances - targets) / np.sqrt(curvature) @ centred
+        for _ in range(max_steps):
+            for rule in np.flatnonzero((weights != 0) | (np.abs(slopes) > penalty)):
+                pull = hessian[rule, rule] * weights[rule] - slopes[rule]
+                weight = np.sign(pull) * max(abs(pull) - penalty, 0) / hessian[rule, rule]
+                slopes += hessian[rule] * (weight - weights[rule])
+                weights[rule] = weight
+        shift = (chances - targets).sum() / curvature.sum() + means @ (weights - before)
+        intercept -= shift
+        if max(abs(shift), np.abs(weights - before).max()) < 1e-4:
+            break
+    return float(intercept), weights
+
+
+def _fires(rule: Conjunction, values: Values) -> Column | np.ndarray:
+    return reduce(operator.and_, (condition.holds(values[condition.measure]) for condition in rule))
+
+
+def _balanced_sum(terms: list[Column]) -> Column:
+    """A sum whose expression stays shallow however many terms it has."""
+    half = len(terms) // 2
+    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]
+
+
+def _grow(
+    values: Values, residuals: np.ndarray, rows: np.ndarray, path: Conjunction, depth: int, random: np.random.Generator
+) -> Iterator[tuple[Conjunction, np.ndarray]]:
+    """The path and the examples of every node below this one in a regression tree, parents first."""
+    if len(path) == depth or len(rows) < 2 * _SMALLEST_LEAF:
+        return
+    offered = random.permutation(list(values))[:_MEASURES_PER_SPLIT]
+    gain, cut, name = max((*_best_cut(values[name][rows], residuals[rows]), str(name)) for name in offered)
+    if gain < 1e-9:
+        return
+    for condition in (Condition(name, False, cut), Condition(name, True, cut)):
+        node = (*path, condition), rows[condition.holds(values[name][rows])]
+        yield node
+        yield from _grow(values, residuals, node[1], node[0], depth, random)
+
+
+def _best_cut(values: np.ndarray, residuals: np.ndarray) -> tuple[float, float]:
+    """The largest fall in squared error that a cut gives, and that cut, halfway between two values."""
+    order = np.argsort(values, kind="stable")
+    values, sums = values[order], np.cumsum(residuals[order] - residuals.mean())[:-1]
+    below = np.arange(1, len(values))
+    above = len(values) - below
+    cuts = (values[:-1] + values[1:]) / 2
+    gains = sums**2 * (1 / below + 1 / above) * ((cuts < values[1:]) & (np.minimum(below, above) >= _SMALLEST_LEAF))
+    return float(gains.max()), float(cuts[gains.argmax()])

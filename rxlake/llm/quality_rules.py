@@ -1,0 +1,127 @@
+"""Quality filtering by weak supervision: rules vote or abstain, and the corpus shows how far to trust each."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from math import inf
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rxlake.llm.fitting import sigmoid
+from rxlake.llm.text_statistics import COUNTS, measure, with_text_statistics
+from rxlake.sources.scratch import materialize
+
+# There are at most 3 to this power patterns of votes, and only the patterns leave the cluster.
+MAX_RULES = 12
+
+# Before seeing data, each rule counts as right in 8 of 10 votes, and a document as good in 2 of 4 cases.
+_PRIOR_RIGHT, _PRIOR_VOTES = 8, 10
+_PRIOR_GOOD, _PRIOR_DOCUMENTS = 2, 4
+
+
+@dataclass(frozen=True)
+class Rule:
+    """Votes against a text whose measure is outside `tolerable`, for one inside `typical`, and otherwise abstains."""
+
+    measure: str
+    tolerable: tuple[float, float]
+    typical: tuple[float, float] | None = None
+
+    def vote(self) -> Column:
+        """-1, 1 or 0, from the text statistics."""
+        value = measure(self.measure)
+        approves = value.between(*self.typical) if self.typical else F.lit(False)
+        return F.when(~value.between(*self.tolerable), -1).when(approves, 1).otherwise(0)
+
+
+# Ranges for prose in an alphabetic script. Rules that spot one defect have nothing to say in a text's favour.
+RULES = (
+    Rule("symbols_per_word", (0, 0.1)),
+    Rule("upper_word_share", (0, 0.3)),
+    Rule("mean_word_length", (3, 10)),
+    Rule("repeated_word_share", (0, 0.35)),
+    Rule("duplicate_line_share", (0, 0.3)),
+    Rule("non_letter_share", (0, 0.25), (0, 0.1)),
+    Rule("plain_word_share", (0.65, inf), (0.85, inf)),
+    Rule("distinct_word_share", (0.1, inf), (0.6, inf)),
+    Rule("short_word_share", (0.08, 0.7), (0.15, 0.55)),
+    Rule("sentence_end_share", (0.01, 0.3), (0.03, 0.2)),
+)
+
+
+@dataclass(frozen=True)
+class LabelModel:
+    """A share of the documents is good, and each rule that votes is right with its own accuracy, independently."""
+
+    rules: Sequence[Rule]
+    accuracies: np.ndarray
+    good_share: float
+
+    def probability(self) -> Column:
+        """The posterior probability that a text is good, from its statistics."""
+        votes = (rule.vote() * float(weight) for rule, weight in zip(self.rules, _log_odds(self.accuracies)))
+        return 1 / (1 + F.exp(-sum(votes, F.lit(float(_log_odds(self.good_share))))))
+
+
+def judge_by_rules(
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    *,
+    keep_from: float = 0.5,
+    min_words: int = 50,
+    max_repeat_percent: int = 50,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Per document: its id, its text statistics, `objections`, `p_good`, `base_failed` and `kept`.
+
+    `objections` names the measures whose rules voted against the text, and `p_good` weighs all votes by accuracies
+    that are estimated from all documents, without labels. A document is kept from a probability of `keep_from`, so
+    one objection need not remove it. Only two basic limits are absolute: at least `min_words`, and at most
+    `max_repeat_percent` of them in repeated phrases.
+
+    Whole texts are read. A null or empty text has no words and fails the basic limits. Repeated rows and null ids
+    each get their row, other columns are ignored, and an empty table gives an empty result.
+    """
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    statistics = materialize(with_text_statistics(texts).drop("text"))
+    model = fit_label_model(statistics, rules)
+    words = F.col("n_words")
+    return statistics.select(
+        F.col("id").alias(id_column),
+        *COUNTS,
+        F.array_compact(F.array(*(F.when(rule.vote() < 0, rule.measure) for rule in rules))).alias("objections"),
+        model.probability().alias("p_good"),
+        ((words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)).alias("base_failed"),
+    ).withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= keep_from))
+
+
+def fit_label_model(statistics: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
+    """Estimate the rules' accuracies from how often each pattern of votes occurs among all texts with words."""
+    if not 0 < len(rules) <= MAX_RULES:
+        raise ValueError(f"there must be 1 to {MAX_RULES} rules")
+    votes = {f"vote_{number}": rule.vote() for number, rule in enumerate(rules)}
+    patterns = statistics.where("n_words > 0").withColumns(votes).groupBy(*votes).count().toArrow()
+    patterns = patterns.sort_by([(name, "ascending") for name in votes])
+    matrix = np.column_stack([patterns[name] for name in votes])
+    return LabelModel(rules, *estimate_accuracies(matrix, patterns["count"].to_numpy()))
+
+
+def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, max_steps: int = 1000) -> tuple[np.ndarray, float]:
+    """Expectation-maximisation over rows of votes that occur `counts` times: the accuracies, and the good share."""
+    accuracies, good_share = np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES), _PRIOR_GOOD / _PRIOR_DOCUMENTS
+    for _ in range(max_steps):
+        before = np.append(accuracies, good_share)
+        good = counts * sigmoid(_log_odds(good_share) + votes @ _log_odds(accuracies))
+        right = good @ (votes > 0) + (counts - good) @ (votes < 0)
+        # A rule that does worse than chance is ignored rather than believed in reverse.
+        accuracies = np.maximum((right + _PRIOR_RIGHT) / (counts @ (votes != 0) + _PRIOR_VOTES), 0.5)
+        good_share = (good.sum() + _PRIOR_GOOD) / (counts.sum() + _PRIOR_DOCUMENTS)
+        if np.abs(np.append(accuracies, good_share) - before).max() < 1e-9:
+            break
+    return accuracies, float(good_share)
+
+
+def _log_odds(probability: np.ndarray | float) -> np.ndarray | float:
+    return np.log(probability) - np.log1p(-probability)

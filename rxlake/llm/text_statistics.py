@@ -1,0 +1,123 @@
+"""Counts over each whole text, and the ratios of them by which quality is judged. None depends on a language."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rxlake.llm.batches import Arrays, with_computed
+from rxlake.llm.words import Words, combine, covered, over_windows
+
+SYMBOLS = "#*$%&|<>"
+REPEAT_WINDOW = 3
+SHORT_WORD_BYTES = 3
+
+COUNTS = {
+    "n_words": "runs of characters other than ASCII white space",
+    "word_chars": "code points in words",
+    "n_symbols": f"characters of {SYMBOLS}",
+    "n_dup_lines": "lines with a word that equal an earlier line",
+    "n_repeat_words": f"words in windows of {REPEAT_WINDOW} words that the text has more than once",
+    "n_lines": "lines with a word",
+    "n_distinct_words": "different words",
+    "n_short_words": f"words of at most {SHORT_WORD_BYTES} bytes that end in a letter, as function words do",
+    "n_plain_words": "words of letters only, but for one final punctuation mark",
+    "n_upper_words": "words with one of A to Z after their first character",
+    "n_sentence_ends": "plain words that end in a full stop, question mark or exclamation mark",
+    "n_non_letters": "ASCII digits, signs and control characters in words",
+}
+
+RATIOS = {
+    "mean_word_length": ("word_chars", "n_words"),
+    "symbols_per_word": ("n_symbols", "n_words"),
+    "non_letter_share": ("n_non_letters", "word_chars"),
+    "duplicate_line_share": ("n_dup_lines", "n_lines"),
+    "repeated_word_share": ("n_repeat_words", "n_words"),
+    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "short_word_share": ("n_short_words", "n_words"),
+    "plain_word_share": ("n_plain_words", "n_words"),
+    "upper_word_share": ("n_upper_words", "n_words"),
+    "sentence_end_share": ("n_sentence_ends", "n_words"),
+    "words_per_line": ("n_words", "n_lines"),
+}
+
+MEASURES = ("n_words", *RATIOS)
+
+
+def with_text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """Add the `COUNTS` of each whole text. A null or empty text has 0 of everything."""
+    return with_computed(docs, _count, ", ".join(f"{name} long" for name in COUNTS), F.col(text_column))
+
+
+def measure(name: str) -> Column:
+    """One of the `MEASURES`, as a double, from the `COUNTS`. A ratio to nothing is 0."""
+    if name in RATIOS:
+        return F.coalesce(F.try_divide(*RATIOS[name]), F.lit(0.0))
+    return F.col(name).cast("double")
+
+
+def _among(data: np.ndarray, characters: str) -> np.ndarray:
+    return np.isin(data, list(characters.encode()))
+
+
+def _count(texts: pa.Array) -> Arrays:
+    words = Words(texts)
+    data, last_bytes = words.data, words.data[words.ends - 1]
+
+    def bytes_per_text(places: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(places, words.byte_bounds))
+
+    # Beyond ASCII, every character counts as a letter.
+    is_letter = ((data | 0x20) - np.uint8(ord("a")) < 26) | (data > 0x7F)
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    non_letters = np.flatnonzero(~is_letter & ~is_space)
+    inner_signs = np.bincount(np.searchsorted(words.ends, non_letters, "right"), minlength=len(words.ends))
+    plain = (inner_signs == _among(last_bytes, ".,;:!?")) & is_letter[words.starts]
+    short = (words.ends - words.starts <= SHORT_WORD_BYTES) & is_letter[words.ends - 1]
+    word_bytes = np.bincount(words.owners, words.ends - words.starts, len(texts)).astype(np.int64)
+
+    return {
+        "n_words": words.counts,
+        "word_chars": word_bytes - bytes_per_text(np.flatnonzero(data & 0xC0 == 0x80)),
+        "n_symbols": bytes_per_text(non_letters[_among(data[non_letters], SYMBOLS)]),
+        "n_non_letters": bytes_per_text(non_letters),
+        "n_short_words": words.count_per_text(short),
+        "n_plain_words": words.count_per_text(plain),
+        "n_upper_words": words.count_per_text(_has_inner_capital(words)),
+        "n_sentence_ends": words.count_per_text(plain & _among(last_bytes, ".!?")),
+        **_repetition(words),
+        **_lines(words),
+    }
+
+
+def _has_inner_capital(words: Words) -> np.ndarray:
+    capitals = np.flatnonzero(words.data - np.uint8(ord("A")) < 26)
+    holders = np.searchsorted(words.ends, capitals, "right")
+    return np.unique(holders[capitals > words.starts[holders]])
+
+
+def _equal_to_previous(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of equal names, in pairs: all of a name's places but one, and for each another one."""
+    order = np.argsort(names)
+    same = np.flatnonzero(np.diff(names[order]) == 0)
+    return order[same + 1], order[same]
+
+
+def _repetition(words: Words) -> Arrays:
+    names = combine(words.names(), words.owners)
+    windows = words.window_starts(REPEAT_WINDOW)
+    repeated = windows[np.concatenate(_equal_to_previous(over_windows(names, REPEAT_WINDOW, combine)[windows]))]
+    return {
+        "n_distinct_words": words.counts - words.count_per_text(_equal_to_previous(names)[0]),
+        "n_repeat_words": words.count_per_text(covered(repeated, repeated + REPEAT_WINDOW, len(names))),
+    }
+
+
+def _lines(words: Words) -> Arrays:
+    ends = np.flatnonzero(words.data == ord("\n"))
+    starts = np.append(0, ends[:-1] + 1)
+    first_words = np.searchsorted(words.starts, starts)
+    filled = first_words < np.searchsorted(words.starts, ends)
+    first_words = first_words[filled]
+    copies, _ = _equal_to_previous(combine(words.hash_spans(starts[filled], ends[filled]), words.owners[first_words]))
+    return {"n_lines": words.count_per_text(first_words), "n_dup_lines": words.count_per_text(first_words[copies])}
