@@ -1,0 +1,135 @@
+"""A SentencePiece model file, rebuilt as a pipeline of the `tokenizers` library."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+
+from rxlake.llm.words import bounds_of
+
+MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
+
+_Piece = ModelProto.SentencePiece
+
+# Texts on which a rebuilt model is likeliest to go wrong: white space, reserved spellings and rare characters.
+_PROBES = (
+    "",
+    " ",
+    " leading,  doubled and trailing ",
+    "x" + " " * 41 + "y",
+    "tab\tand\r\nline ends\n\n",
+    f"<s> </s> <unk> <0x41> {MARKER}",
+    "naïve ﬁancé 1,234.50 Ⅻ 東京 🧪\x00",
+)
+
+
+class ParityError(ValueError):
+    """The rebuilt model does not encode as the SentencePiece library does."""
+
+
+@dataclass(frozen=True)
+class PieceCodec:
+    """Encodes and decodes batches of texts.
+
+    `surfaces` holds the bytes that each piece decodes to, and after them those for the opening of a text.
+    """
+
+    tokenizer: Tokenizer
+    original: SentencePieceProcessor
+    surfaces: pa.BinaryArray
+    is_visible: np.ndarray
+
+    def encode(self, texts: Sequence[str]) -> list[list[int]]:
+        """The piece ids of each text, without control pieces. The library spreads the batch over its threads."""
+        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def agrees(self, texts: list[str], encoded: Sequence[list[int]]) -> list[bool]:
+        """For each text, whether the SentencePiece library gives the same ids."""
+        return [self.original.encode(text) == ids for text, ids in zip(texts, encoded)]
+
+    def decode(self, encoded: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids. Ids outside the vocabulary are unknown pieces; broken UTF-8 is replaced."""
+        bounds = bounds_of(encoded.value_lengths().fill_null(0).to_numpy())
+        ids, pieces = encoded.flatten().fill_null(-1).to_numpy(), len(self.is_visible)
+        ids = np.where((ids >= 0) & (ids < pieces), ids, self.original.unk_id())
+        visible = np.append(np.flatnonzero(self.is_visible[ids]), len(ids))
+        openings = visible[np.searchsorted(visible, bounds[:-1])]
+        ids[openings[openings < bounds[1:]]] += pieces
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, self.surfaces.take(ids), mask=encoded.is_null()), b"")
+        try:
+            return joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text and text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
+
+def parse_model(model_file: bytes) -> PieceCodec:
+    """Rebuild a unigram or BPE model from the bytes of its file.
+
+    Every piece of the vocabulary and some awkward texts are then encoded by both libraries. A model with a feature
+    that is not rebuilt, such as white space as a suffix, thus raises `ParityError`.
+    """
+    proto = ModelProto.FromString(model_file)
+    tokenizer = Tokenizer(_segmenter(proto))
+    tokenizer.normalizer = _normaliser(proto.normalizer_spec)
+    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
+    codec = PieceCodec(
+        tokenizer,
+        SentencePieceProcessor(model_proto=model_file),
+        pa.array([_surface(piece, proto, opening) for opening in (False, True) for piece in proto.pieces]),
+        np.array([piece.type != _Piece.CONTROL for piece in proto.pieces]),
+    )
+    probes = [*_PROBES, *(piece.piece.replace(MARKER, " ") for piece in proto.pieces)]
+    if not all(agreed := codec.agrees(probes, codec.encode(probes))):
+        raise ParityError(f"the rebuilt model encodes {probes[agreed.index(False)]!r} differently")
+    return codec
+
+
+def _normaliser(spec: NormalizerSpec) -> normalizers.Normalizer:
+    steps = []
+    if spec.precompiled_charsmap:
+        steps.append(normalizers.Precompiled(spec.precompiled_charsmap))
+    if spec.remove_extra_whitespaces:
+        steps.append(normalizers.Replace(Regex(r"\A +| +\z|(?<= ) +"), ""))
+    if spec.add_dummy_prefix:
+        steps.append(normalizers.Prepend(MARKER))
+    return normalizers.Sequence(steps)
+
+
+def _segmenter(proto: ModelProto) -> models.Model:
+    """The unigram model with the pieces' scores, or the BPE model whose merges those scores rank."""
+    # No space survives the marker, so with one in front, reserved pieces can never be spelled by a text.
+    reserved = (_Piece.UNKNOWN, _Piece.CONTROL, _Piece.UNUSED)
+    names = [f" {piece.piece}" if piece.type in reserved else piece.piece for piece in proto.pieces]
+    unknown = [piece.type for piece in proto.pieces].index(_Piece.UNKNOWN)
+    kind, fallback = proto.trainer_spec.model_type, proto.trainer_spec.byte_fallback
+    if kind == TrainerSpec.UNIGRAM:
+        # Byte pieces must keep their names, so they score below any other way to spell those six characters.
+        floor = 7 * min(-1.0, *(piece.score for piece in proto.pieces))
+        scores = [floor if piece.type == _Piece.BYTE else piece.score for piece in proto.pieces]
+        return models.Unigram(list(zip(names, scores)), unknown, fallback)
+    if kind != TrainerSpec.BPE:
+        raise ValueError("only unigram and BPE models can be rebuilt")
+    scores = {piece.piece: piece.score for piece in proto.pieces if piece.type == _Piece.NORMAL}
+    merges = [(piece[:cut], piece[cut:]) for piece in scores for cut in range(1, len(piece))]
+    merges = [(left, right) for left, right in merges if left in scores and right in scores]
+    # At equal scores SentencePiece merges leftmost first, which keeps extending the longer left part.
+    merges.sort(key=lambda merge: (-scores["".join(merge)], -len(merge[0])))
+    vocabulary = {name: number for number, name in enumerate(names)}
+    return models.BPE(vocabulary, merges, unk_token=names[unknown], fuse_unk=True, byte_fallback=fallback)
+
+
+def _surface(piece: _Piece, proto: ModelProto, opening: bool) -> bytes:
+    """What a piece decodes to. At the opening of a text, the space that encoding added is left out."""
+    if piece.type == _Piece.CONTROL:
+        return b""
+    if piece.type == _Piece.UNKNOWN:
+        return proto.trainer_spec.unk_surface.encode()
+    if piece.type == _Piece.BYTE:
+        return bytes.fromhex(piece.piece[3:5])
+    spelling = piece.piece.removeprefix(MARKER) if opening and proto.normalizer_spec.add_dummy_prefix else piece.piece
+    return spelling.replace(MARKER, " ").encode()
