@@ -15,10 +15,11 @@ _LINKS_AT_ONCE = 500_000
 def least_reachable(links: DataFrame) -> DataFrame:
     """For undirected links `a`, `b`: every `id` that reaches a smaller one, with the least of them as `component`.
 
-    In each pass, tasks merge the links that they hold into stars around local minima, and every node then moves on
-    to its parent's parent. Both steps keep the components and add no links, and paths at least halve, so passes
-    grow with the log of the diameter. Links are dealt by their larger end, so the centre of a large star is no hot
-    key, and the join on parents is between stored tables, which adaptive execution can split.
+    In each pass, tasks merge the links that they hold into stars around local minima. A node that got several
+    parents then hands them to the least, and every node moves on to its parent's parent. These are the small-star
+    and large-star steps of Kiveris et al. (2014): they add no links, and the passes grow with the log of a
+    component's size. Links are dealt by their larger end, so the centre of a large star is no hot key, and the join
+    on parents is between stored tables, which adaptive execution can split.
     """
     links = links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
     while True:
@@ -26,12 +27,11 @@ def least_reachable(links: DataFrame) -> DataFrame:
         # A node has at most one parent from each batch of links.
         grouped = stars.groupBy("a").agg(F.array_sort(F.collect_set("b")).alias("parents"))
         parents, merged = materialize_and_measure(grouped, torn=F.count_if(F.size("parents") > 1))
-        above = parents.selectExpr("a AS b", "parents[0] AS above")
-        jumped = parents.selectExpr("a", "explode(parents) AS b").join(above, "b", "left")
-        jumped, moved = materialize_and_measure(jumped, links=F.count("above"))
+        handed = parents.selectExpr("explode(array(a) || slice(parents, 2, size(parents))) AS a", "parents[0] AS b")
+        jumped = handed.join(parents.selectExpr("a AS b", "parents[0] AS above"), "b", "left")
+        if not merged["torn"] and jumped.where("above IS NOT NULL").isEmpty():
+            return handed.toDF("id", "component")
         links = jumped.selectExpr("a", "coalesce(above, b) AS b")
-        if not merged["torn"] and not moved["links"]:
-            return links.toDF("id", "component")
 
 
 def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
