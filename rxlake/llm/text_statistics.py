@@ -46,7 +46,7 @@ MEASURES = ("n_words", *RATIOS)
 
 def with_text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Add the `COUNTS` of each whole text. A null or empty text has 0 of everything."""
-    return with_computed(docs, _count, ", ".join(f"{name} long" for name in COUNTS), F.col(text_column))
+    return with_computed(docs, count_texts, ", ".join(f"{name} long" for name in COUNTS), F.col(text_column))
 
 
 def measure(name: str) -> Column:
@@ -60,7 +60,8 @@ def _among(data: np.ndarray, characters: str) -> np.ndarray:
     return np.isin(data, list(characters.encode()))
 
 
-def _count(texts: pa.Array) -> Arrays:
+def count_texts(texts: pa.Array) -> Arrays:
+    """The `COUNTS` of a batch of texts."""
     words = Words(texts)
     data, last_bytes = words.data, words.data[words.ends - 1]
 
