@@ -7,3 +7,7 @@ class MissingInputError(FileNotFoundError):
 
 class MissingColumnsError(ValueError):
     """A table or file lacks required columns. The message names them."""
+
+
+class ReconciliationError(RuntimeError):
+    """The costs in the stored tables do not add up to those of the feed's lines."""

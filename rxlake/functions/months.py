@@ -1,12 +1,17 @@
 """Months written as `yyyyMM`, in data and in file names."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rxlake.functions.columns import ColumnOrName, reusable
 
 # Valid months run from 200001 to 209912, so no monthly series has more than 1,200 points.
-_VALID_MONTH = r"(?U)\A\s*+(20[0-9]{2}(?:0[1-9]|1[0-2]))\s*+\z"
+_MONTH = r"20[0-9]{2}(?:0[1-9]|1[0-2])"
+_VALID_MONTH = rf"(?U)\A\s*+({_MONTH})\s*+\z"
+
+PARTITION, OTHER_MONTHS = "month", "other"
 
 _PERIOD_IN_NAME = r"[0-9]{4}(?:0[1-9]|1[0-2])"
 _DATE_IN_NAME = r"20[0-9]{6}"
@@ -18,6 +23,16 @@ def valid_month(text: ColumnOrName) -> Column:
     return F.nullif(F.regexp_extract(text, _VALID_MONTH, 1), F.lit(""))
 
 
+def month_partition() -> Column:
+    """The partition in which a row is stored: its valid `year_month`, or `other`. There are at most 1,201."""
+    return F.coalesce(valid_month("year_month"), F.lit(OTHER_MONTHS))
+
+
+def partition_of(month: str) -> str:
+    """`month_partition` for a month at hand."""
+    return month if re.fullmatch(_MONTH, month) else OTHER_MONTHS
+
+
 @reusable
 def month_start(text: ColumnOrName) -> Column:
     """The first day of a valid month, else null."""

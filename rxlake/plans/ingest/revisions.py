@@ -41,6 +41,12 @@ def _accepted(lines: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def _side_by_side(rows: DataFrame, provisional: Column, revision: Column) -> DataFrame:
+    return rows.select(
+        *_KEY, provisional.cast(_PROVISIONAL).alias("provisional"), revision.cast(_REVISION).alias("revision")
+    )
+
+
 def _merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return stored.alias("stored").join(changes.alias("changes"), _KEY, "full").select(
         *_KEY,
@@ -60,21 +66,18 @@ class HospitalFigures:
         self.table = MonthlyTable(spark, root)
 
     def store_provisional(self, lines: DataFrame, **notes: str) -> None:
-        """Set the provisional figures of every key among the lines to their sum."""
-        totals = sum_by(_accepted(lines), _KEY, SCMD.measures)
-        self._upsert(totals, F.struct(*SCMD.measures), F.lit(None), notes)
+        """Make the sums of a whole delivery the provisional figures. A key that it lacks stays only if revised."""
+        figures = _side_by_side(sum_by(_accepted(lines), _KEY, SCMD.measures), F.struct(*SCMD.measures), F.lit(None))
+        if self.table.exists:
+            revised = self.table.read().where("revision IS NOT NULL")
+            figures = _merge(_side_by_side(revised, F.lit(None), F.col("revision")), figures)
+        self.table.replace(figures, **notes)
 
     def apply_revisions(self, revisions: DataFrame) -> None:
         """Merge restated lines, which also have `published_at` and `row_ord`. Only their months are rewritten."""
         order = ["published_at", "row_ord"]
         latest = last_per_key(_accepted(revisions, *order), _KEY, ", ".join(order))
-        self._upsert(latest, F.lit(None), F.struct(*order, *SCMD.measures), {})
-
-    def _upsert(self, rows: DataFrame, provisional: Column, revision: Column, notes: dict) -> None:
-        changes = rows.select(
-            *_KEY, provisional.cast(_PROVISIONAL).alias("provisional"), revision.cast(_REVISION).alias("revision")
-        )
-        self.table.upsert(changes, _merge, **notes)
+        self.table.upsert(_side_by_side(latest, F.lit(None), F.struct(*order, *SCMD.measures)), _merge)
 
     def current(self) -> DataFrame:
         """The figures in force, with their `status` (provisional, updated or inserted) and time of publication."""

@@ -1,5 +1,6 @@
 """The one place that knows how each derived table follows from the source tables."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import cached_property, reduce
 from operator import or_
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.errors import MissingInputError
-from rxlake.feeds import EPD, FACT_KEY, FACT_MEASURES, FEEDS, MEASURES, SCMD, Feed
+from rxlake.feeds import EPD, FACT_KEY, FACT_MEASURES, FEEDS, MEASURES, PRIMARY_CARE, SCMD, Feed
 from rxlake.functions.text import strip
 from rxlake.operators.frames import require_columns, stack, sum_by
 from rxlake.operators.lookup import sized_at_run_time
@@ -18,15 +19,18 @@ from rxlake.plans.lookups.crosswalk import presentations_by_product, products_by
 from rxlake.plans.warehouse import cleaning, mapping
 from rxlake.plans.warehouse.dimension import PRODUCT_KEY, describe_products, split_missing
 from rxlake.session import map_together
-from rxlake.sources.outputs import OutputFolder
+from rxlake.sources.outputs import OutputFolder, SavedTable
 from rxlake.sources.scratch import materialize
-from rxlake.sources.tables import has_table, read_tables
+from rxlake.sources.tables import read_table, read_tables, table_signatures
+
+log = logging.getLogger(__name__)
 
 SOURCE_TABLES = (
     *(feed.table for feed in FEEDS),
     "code_crosswalk", "trust_register", "bnf_hierarchy", "vmp_supersessions", "price_concessions",
 )
-DIMENSION_TABLE = "product_dimension"
+REPEATS_TABLE = "epd_repeat_lines"
+DIMENSION_TABLE, MISSING_TABLE, CLEAN_DIMENSION_TABLE = "product_dimension", "missing_products", "clean_dimension"
 
 
 def facts_table(feed: Feed) -> str:
@@ -44,6 +48,19 @@ def clean_table(feed: Feed) -> str:
     return f"{feed.name}_clean"
 
 
+# What each stored table is made from.
+INPUTS = {
+    **{aggregate_table(feed): [feed.table] for feed in FEEDS},
+    **{facts_table(feed): [aggregate_table(feed), "code_crosswalk"] for feed in PRIMARY_CARE},
+    **{quarantine_table(feed): [aggregate_table(feed), "code_crosswalk"] for feed in PRIMARY_CARE},
+    facts_table(SCMD): [aggregate_table(SCMD), "trust_register", facts_table(EPD)],
+    quarantine_table(SCMD): [aggregate_table(SCMD), "trust_register"],
+    **dict.fromkeys((DIMENSION_TABLE, MISSING_TABLE), [*map(facts_table, FEEDS), "code_crosswalk", "bnf_hierarchy"]),
+    **{clean_table(feed): [DIMENSION_TABLE, "vmp_supersessions", "price_concessions"] for feed in FEEDS},
+    CLEAN_DIMENSION_TABLE: [DIMENSION_TABLE],
+}
+
+
 def _mentioning(rows: DataFrame, months: Sequence[str] | None) -> DataFrame:
     """The rows whose possibly padded month could be one of `months`, in a form that Parquet scans can apply."""
     return rows.where(reduce(or_, (F.col("year_month").contains(month) for month in months))) if months else rows
@@ -56,19 +73,59 @@ def _within(clean: DataFrame, months: Sequence[str] | None) -> DataFrame:
 class Warehouse:
     """The derived tables of a data folder, as DataFrames.
 
-    A table that an earlier job stored in `store` (by default the data folder itself) is read from there. Any other
-    is derived from the sources as a lazy plan, from which Spark prunes the feeds, columns and joins that a report
-    does not use. So reports run straight on raw data, and far faster after a refresh.
+    A table that an earlier job stored in `store` (by default the data folder itself) is read from there, unless
+    something that it was made from has changed since. Any other is derived from the sources, and Spark prunes the
+    feeds, columns and joins that a report does not use. So reports run straight on raw data, far faster after a
+    refresh, and never mix old tables with new ones. `with_repeats` adds the repeat prescriptions to their feed.
 
-    No lookup is forced into a broadcast, as all grow with the number of products; Spark chooses by their size.
+    No lookup is forced into a broadcast, as all grow with the number of products; they go by their size.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, store: OutputFolder | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, store: OutputFolder | None = None, with_repeats: bool = False
+    ):
         self.spark, self.data_dir = spark, data_dir
         self.store = store or OutputFolder(spark, data_dir)
-        present = [name for name in SOURCE_TABLES if has_table(spark, data_dir, name)]
-        self._sources = dict(zip(present, read_tables(spark, data_dir, *present)))
+        # Taken before the tables are opened, so that a file that lands meanwhile makes the output stale, not lost.
+        self._signatures = table_signatures(spark, data_dir, SOURCE_TABLES)
+        self._sources = dict(zip(self._signatures, read_tables(spark, data_dir, *self._signatures)))
+        if with_repeats:
+            self._sources[EPD.table] = self.source(EPD.table).unionByName(read_table(spark, data_dir, REPEATS_TABLE))
+            self._signatures[EPD.table] += table_signatures(spark, data_dir, [REPEATS_TABLE])[REPEATS_TABLE]
         self._computed: dict[Feed | str, DataFrame] = {}
+        self._sums: dict[Feed, DataFrame] = {}
+        self._reported_stale: set[str] = set()
+
+    def origin_of(self, name: str) -> dict[str, str]:
+        """The state of every source from which the table would be derived now, by way of stored tables or not."""
+        origin = {}
+        for table in INPUTS[name]:
+            if table in INPUTS:
+                origin |= self.store.origin(table) if self.has_stored(table) else self.origin_of(table)
+            elif self.has_source(table):
+                origin[table] = self._signatures[table]
+        return origin
+
+    def has_stored(self, name: str) -> bool:
+        """Whether the table is stored, and nothing that it was made from is known to have changed."""
+        if (stored := self.store.origin(name)) is None:
+            return False
+        first_input = INPUTS[name][0]
+        from_landed_files = first_input in SOURCE_TABLES and first_input not in stored
+        if from_landed_files or self.origin_of(name).items() <= stored.items():
+            return True
+        if name not in self._reported_stale:
+            self._reported_stale.add(name)
+            log.warning("%s in %s was made from other sources, and is not used", name, self.store.root)
+        return False
+
+    def stored(self, name: str, months: Sequence[str] | None = None) -> DataFrame | None:
+        """The stored table if it is up to date, else None. With `months`, other partitions are not read."""
+        return self.store.load(name, months) if self.has_stored(name) else None
+
+    def save(self, name: str, rows: DataFrame, monthly: bool = False) -> SavedTable:
+        """Store a table together with the state of its sources."""
+        return self.store.save(name, rows, monthly=monthly, origin=self.origin_of(name))
 
     def compute_once(self, *tables: Feed | str) -> None:
         """Compute tables now, side by side, for a job that would otherwise derive them several times.
@@ -80,7 +137,7 @@ class Warehouse:
             if isinstance(table, str):
                 self._computed[table] = materialize(getattr(self, table))
                 setattr(self, table, self._computed[table])
-            elif self.has_source(table.table) and not self.store.has(aggregate_table(table)):
+            elif self.has_source(table.table) and not self.has_stored(aggregate_table(table)):
                 self._computed[table] = materialize(self.aggregate(table))
 
         map_together(self.spark, compute, [table for table in tables if table not in self._computed])
@@ -112,15 +169,15 @@ class Warehouse:
 
     def has_aggregate(self, feed: Feed) -> bool:
         """Whether the feed's aggregate is stored or can be derived."""
-        return self.has_source(feed.table) or self.store.has(aggregate_table(feed))
+        return self.has_source(feed.table) or self.has_stored(aggregate_table(feed))
 
     def has_facts(self, feed: Feed) -> bool:
         """Whether the feed's facts are stored or can be derived. The hospital facts need the prescribing ones."""
         derivable = self.has_aggregate(feed) and (feed is not SCMD or self.has_facts(EPD))
-        return derivable or self.store.has(facts_table(feed))
+        return derivable or self.has_stored(facts_table(feed))
 
     def _ready_aggregate(self, feed: Feed, months: Sequence[str] | None) -> DataFrame | None:
-        ready = self._computed[feed] if feed in self._computed else self.store.load(aggregate_table(feed))
+        ready = self._computed[feed] if feed in self._computed else self.stored(aggregate_table(feed), months)
         return None if ready is None else _mentioning(ready, months).selectExpr(*feed.keys, *feed.measures)
 
     def conformed(self, feed: Feed, months: Sequence[str] | None = None) -> DataFrame:
@@ -140,8 +197,7 @@ class Warehouse:
         """The name and region of each care board, which only the prescribing feed gives."""
         prescribing = self._stored_facts(EPD)
         if prescribing is None:
-            keys = self.conformed(EPD).selectExpr(*EPD.keys).distinct()
-            prescribing = mapping.with_products(keys, self.products_by_presentation)
+            prescribing = mapping.mappable(self.conformed(EPD), self.products_by_presentation)
         return mapping.board_geography(prescribing)
 
     def map_aggregate(self, feed: Feed, aggregate: DataFrame) -> DataFrame:
@@ -159,10 +215,10 @@ class Warehouse:
         return with_all_measures(rows, feed.keys, MEASURES)
 
     def _stored_facts(self, feed: Feed, months: Sequence[str] | None = None) -> DataFrame | None:
-        if (stored := self.store.load(facts_table(feed))) is None:
+        if (stored := self.stored(facts_table(feed), months)) is None:
             return None
         require_columns(stored, (*FACT_KEY, *FACT_MEASURES), facts_table(feed))
-        return _mentioning(stored, months)
+        return stored
 
     def facts(self, feed: Feed, months: Sequence[str] | None = None) -> DataFrame:
         """The feed summed to month, care board and product."""
@@ -171,19 +227,27 @@ class Warehouse:
         # Hospital lines already have the grain of their aggregate, so summing them first would gain nothing.
         return self.map_aggregate(feed, (self.conformed if feed is SCMD else self.aggregate)(feed, months))
 
-    def _facts_without_place(self, feed: Feed, months: Sequence[str] | None) -> DataFrame:
-        key = ["year_month", *PRODUCT_KEY]
-        if (stored := self._stored_facts(feed, months)) is not None:
-            rows = stored
-        elif feed is SCMD:
-            rows = sum_by(mapping.with_boards(self.conformed(feed, months), self.boards_by_trust), key, feed.measures)
+    def _sum_by_product(self, feed: Feed, months: Sequence[str] | None) -> DataFrame:
+        """A feed summed to month and product. The sums of all months are kept, and also give the feed's codes."""
+        if feed is SCMD:
+            placed = mapping.with_boards(self.conformed(feed, months), self.boards_by_trust)
+            rows = sum_by(placed, ["year_month", *PRODUCT_KEY], feed.measures)
         else:
             presentations = sum_by(self.conformed(feed, months), ["year_month", "bnf_code"], feed.measures)
             rows = mapping.with_products(presentations, self.products_by_presentation)
-        return with_all_measures(rows, key, FACT_MEASURES)
+        if months is None:
+            rows = self._sums[feed] = materialize(rows.drop("bnf_code", "adqusage"))
+        return rows
+
+    def _facts_without_place(self, feed: Feed, months: Sequence[str] | None) -> DataFrame:
+        stored = self._stored_facts(feed, months)
+        rows = self._sum_by_product(feed, months) if stored is None else stored
+        return with_all_measures(rows, ["year_month", *PRODUCT_KEY], FACT_MEASURES)
 
     def _product_codes(self, feed: Feed) -> DataFrame:
-        if (stored := self._stored_facts(feed)) is not None:
+        if feed in self._sums:
+            rows = self._sums[feed]
+        elif (stored := self._stored_facts(feed)) is not None:
             rows = stored
         elif feed is SCMD:
             rows = mapping.with_boards(self.conformed(feed), self.boards_by_trust)
@@ -194,7 +258,7 @@ class Warehouse:
 
     @cached_property
     def product_codes(self) -> DataFrame:
-        """The distinct (`feed`, stripped `vmp_amp`, `vmp_amp_type`) of the facts, from a scan of the codes alone."""
+        """The distinct (`feed`, stripped `vmp_amp`, `vmp_amp_type`) of the facts, from their sums or codes alone."""
         codes = {feed.name: self._product_codes(feed) for feed in FEEDS if self.has_facts(feed)}
         if not codes:
             raise MissingInputError("no feed has facts")
@@ -211,7 +275,7 @@ class Warehouse:
     @cached_property
     def dimension(self) -> DataFrame:
         """The product dimension."""
-        stored = self.store.load(DIMENSION_TABLE)
+        stored = self.stored(DIMENSION_TABLE)
         return sized_at_run_time(split_missing(self.described_products())[0]) if stored is None else stored
 
     def traced_products(self) -> DataFrame:
@@ -221,19 +285,22 @@ class Warehouse:
 
     def traced_facts(self, feeds: Sequence[Feed] = FEEDS, months: Sequence[str] | None = None) -> DataFrame:
         """All fact rows with the marks of the cleaning steps."""
+        if months is None:
+            # The facts, their product codes and the boards' names then all come from one scan of each feed.
+            self.compute_once(*(feed for feed in feeds if not self.has_stored(facts_table(feed))))
         return self._trace({feed: self.facts(feed, months) for feed in feeds})
 
     def _trace(self, facts: Mapping[Feed, DataFrame]) -> DataFrame:
         supersessions, concessions = self.source("vmp_supersessions"), self.source("price_concessions")
         return cleaning.trace_facts(facts, self.presentations_by_product, supersessions, concessions, self.dimension)
 
-    def _stored_clean_facts(self, feeds: Sequence[Feed]) -> DataFrame | None:
-        stored = {feed.name: self.store.load(clean_table(feed)) for feed in feeds}
+    def _stored_clean_facts(self, feeds: Sequence[Feed], months: Sequence[str] | None) -> DataFrame | None:
+        stored = {feed.name: self.stored(clean_table(feed), months) for feed in feeds}
         return stack(stored) if all(rows is not None for rows in stored.values()) else None
 
     def clean_facts(self, feeds: Sequence[Feed] = FEEDS, months: Sequence[str] | None = None) -> DataFrame:
         """The analysis-ready facts of the feeds, in all months or in exactly the given ones (`yyyyMM`)."""
-        clean = self._stored_clean_facts(feeds)
+        clean = self._stored_clean_facts(feeds, months)
         if clean is None:
             clean = cleaning.survivors(self.traced_facts(feeds, months))
         return _within(clean, months)
@@ -243,7 +310,8 @@ class Warehouse:
 
         They serve reports that sum but do not count rows; leaving the place out early shrinks every shuffle.
         """
-        clean = self._stored_clean_facts(feeds)
+        clean = self._stored_clean_facts(feeds, months)
         if clean is None:
-            clean = self._trace({feed: self._facts_without_place(feed, months) for feed in feeds}).where("kept")
+            facts = map_together(self.spark, lambda feed: self._facts_without_place(feed, months), feeds)
+            clean = self._trace(dict(zip(feeds, facts))).where("kept")
         return _within(clean, months).selectExpr("feed", "year_month", "vmp_amp", *FACT_MEASURES, "generic_shortage")

@@ -101,10 +101,10 @@ def trace_facts(
     return flag_shortages(traced.withColumn("year_month", strip("year_month")), concessions)
 
 
-def survivors(traced: DataFrame) -> DataFrame:
+def survivors(traced: DataFrame, *extra: str) -> DataFrame:
     """The clean facts. Rows are not summed again, so a replaced code can repeat the key of its successor."""
     require_columns(traced, CLEAN_COLUMNS, "the fact table")
-    return traced.where("kept").selectExpr(*CLEAN_COLUMNS)
+    return traced.where("kept").selectExpr(*CLEAN_COLUMNS, *extra)
 
 
 def step_counts() -> list[Column]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rxlake.feeds import FACT_KEY, FACT_MEASURES, PLACE
 from rxlake.functions.text import or_empty, strip
 from rxlake.operators.frames import sum_by
+from rxlake.operators.lookup import Lookup
 from rxlake.operators.selection import first_per_key
 from rxlake.plans.ingest.aggregate import with_all_measures
 from rxlake.plans.lookups.crosswalk import GENERIC
@@ -31,6 +32,12 @@ def with_products(aggregate: DataFrame, products: DataFrame) -> DataFrame:
     return _join_products(aggregate, products, "inner")
 
 
+def mappable(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines that `with_products` would keep. Only the codes are looked up, so the lines need no shuffle."""
+    known = Lookup.measure(products.select("bnf_code"), ["bnf_code"])
+    return known.attach(lines.withColumn("bnf_code", strip("bnf_code")), "left_semi")
+
+
 def without_products(aggregate: DataFrame, products: DataFrame) -> DataFrame:
     """The rows that `with_products` leaves out, unchanged."""
     return _join_products(aggregate, products, "left_anti")

@@ -1,25 +1,33 @@
 """The whole way from raw feeds to clean facts as one job that can be restarted."""
 
-import hashlib
 import logging
+from collections.abc import Callable, Sequence
+from fractions import Fraction
 from functools import partial
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlake.errors import MissingInputError
-from rxlake.feeds import FEED_NAMES, FEEDS, SCMD, Feed
+from rxlake.errors import MissingInputError, ReconciliationError
+from rxlake.feeds import FEED_NAMES, FEEDS, PRIMARY_CARE, SCMD, Feed
 from rxlake.functions.numbers import TOTAL_TYPE
 from rxlake.operators.frames import row_for_each, stack, sum_by
 from rxlake.plans.ingest.aggregate import aggregate_feed, conform
 from rxlake.plans.ingest.delivery import from_lines
 from rxlake.plans.ingest.jobs import aggregate_table, ingest
-from rxlake.plans.warehouse.catalog import SOURCE_TABLES, Warehouse, clean_table, facts_table, quarantine_table
+from rxlake.plans.warehouse.catalog import (
+    CLEAN_DIMENSION_TABLE,
+    DIMENSION_TABLE,
+    MISSING_TABLE,
+    Warehouse,
+    clean_table,
+    facts_table,
+    quarantine_table,
+)
 from rxlake.plans.warehouse.stages import store_clean_facts, store_dimension, store_facts, store_primary_care_facts
 from rxlake.session import map_together
-from rxlake.sources import filesystem
-from rxlake.sources.outputs import OutputFolder, new_version
-from rxlake.sources.tables import table_path
+from rxlake.sources.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
 
@@ -27,50 +35,53 @@ _COSTS = ("nic", "actual_cost")
 _STORED_AT = {"ingested": aggregate_table, "quarantined": quarantine_table, "mapped": facts_table, "clean": clean_table}
 
 
-def _ingest_feed(warehouse: Warehouse, feed: Feed) -> None:
-    """Store the feed's aggregate. A table without lines is reported, and gives an empty one."""
-    lines = warehouse.source(feed.table)
-    try:
-        ingest(from_lines(lines, feed), warehouse.store)
-    except MissingInputError as error:
-        warehouse.store.report_failed_feed(feed.name, error)
-        warehouse.store.save(aggregate_table(feed), aggregate_feed(lines, feed))
+class Stage(NamedTuple):
+    """A step of the refresh, and the tables that it stores."""
 
+    run: Callable[[Warehouse], object]
+    tables: Sequence[str]
 
-STAGES = {
-    "ingest": lambda warehouse: map_together(warehouse.spark, partial(_ingest_feed, warehouse), FEEDS),
-    "map_primary_care": store_primary_care_facts,
-    "map_secondary_care": lambda warehouse: store_facts(warehouse, SCMD),
-    "dimension": store_dimension,
-    "clean": store_clean_facts,
-}
 
+def _ingest_feeds(warehouse: Warehouse) -> None:
+    """Store each feed's aggregate. A table without lines is reported, and gives an empty one."""
+
+    def ingest_feed(feed: Feed) -> None:
+        lines = warehouse.source(feed.table)
+        try:
+            ingest(partial(from_lines, lines), feed, warehouse.store, warehouse.origin_of(aggregate_table(feed)))
+        except MissingInputError as error:
+            warehouse.store.report_failed_feed(feed.name, error)
+            warehouse.save(aggregate_table(feed), aggregate_feed(lines, feed))
 
-def _source_state(warehouse: Warehouse) -> str:
-    signatures = (filesystem.signature(warehouse.spark, table_path(warehouse.data_dir, name)) for name in SOURCE_TABLES)
-    return hashlib.sha256(" ".join(signatures).encode()).hexdigest()[:16]
+    map_together(warehouse.spark, ingest_feed, FEEDS)
+
+
+STAGES = {
+    "ingest": Stage(_ingest_feeds, [*map(aggregate_table, FEEDS)]),
+    "map_primary_care": Stage(
+        store_primary_care_facts, [*map(facts_table, PRIMARY_CARE), *map(quarantine_table, PRIMARY_CARE)]
+    ),
+    "map_secondary_care": Stage(partial(store_facts, feed=SCMD), [facts_table(SCMD), quarantine_table(SCMD)]),
+    "dimension": Stage(store_dimension, [DIMENSION_TABLE, MISSING_TABLE]),
+    "clean": Stage(store_clean_facts, [*map(clean_table, FEEDS), CLEAN_DIMENSION_TABLE]),
+}
 
 
 def run_stages(warehouse: Warehouse, redo_from: str | None = None) -> None:
-    """Run the stages that are not finished, and every stage after one that runs.
+    """Run the first stage that is not finished, or else `redo_from`, and every stage after it.
 
-    A finished stage leaves a marker, filed under the marker of the stage before it; the first is filed under the
-    state of the source tables. Changed sources or a repeated stage thus make all later markers obsolete.
+    A stage is finished if the newest complete version of each of its tables was made from the present sources.
     """
     if redo_from not in (None, *STAGES):
         raise ValueError(f"unknown stage {redo_from!r}; choose from {', '.join(STAGES)}")
-    spark, output = warehouse.spark, warehouse.store
-    previous = _source_state(warehouse)
-    for name, run in STAGES.items():
-        folder = f"{output.root}/finished_stages/{name}/{previous}"
-        markers = filesystem.list_names(spark, folder)
-        if markers and name != redo_from:
-            log.info("stage %s is already finished", name)
-            previous = markers[-1]
-        else:
+    running = False
+    for name, (run, tables) in STAGES.items():
+        finished = all(warehouse.store.origin(table) == warehouse.origin_of(table) for table in tables)
+        running = running or name == redo_from or not finished
+        if running:
             run(warehouse)
-            previous = new_version()
-            filesystem.write_text(spark, f"{folder}/{previous}", output.run_id)
+        else:
+            log.info("stage %s is already finished", name)
 
 
 def reconcile(warehouse: Warehouse) -> DataFrame:
@@ -89,13 +100,22 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     return row_for_each(totals, labels, product(FEED_NAMES, ["raw", *_STORED_AT]))
 
 
+def check_balance(reconciliation: DataFrame) -> None:
+    """Raise `ReconciliationError` if any cost was lost or gained between a feed's lines and its facts."""
+    rows = {(row.feed, row.stage): row for row in reconciliation.collect()}
+    for feed, cost in product(FEED_NAMES, _COSTS):
+        raw, ingested, quarantined, mapped, _ = (rows[feed, stage][cost] for stage in ("raw", *_STORED_AT))
+        if raw != ingested or Fraction(ingested) != Fraction(mapped) + Fraction(quarantined):
+            raise ReconciliationError(f"{feed} {cost}: {raw=!s}, {ingested=!s}, {mapped=!s}, {quarantined=!s}")
+
+
 def full_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, redo_from: str | None = None
 ) -> DataFrame:
     """Ingest, map, build the dimension and clean; return rows and costs per feed and stage.
 
     Run again with the same `out_dir`, it goes on after the last finished stage, or repeats everything from
-    `redo_from`. In the result, raw costs equal ingested costs, which equal mapped plus quarantined costs.
+    `redo_from`. It fails unless raw costs equal ingested costs, and those equal mapped plus quarantined costs.
     """
     output = OutputFolder(spark, out_dir)
     output.note("refreshes", status="started", data_dir=str(data_dir))
@@ -103,6 +123,7 @@ def full_refresh(
         warehouse = Warehouse(spark, data_dir, output)
         run_stages(warehouse, redo_from)
         reconciliation = output.save("reconciliation", reconcile(warehouse), csv=False).rows
+        check_balance(reconciliation)
     except Exception as error:
         output.note("refreshes", status="failed", error=str(error))
         raise

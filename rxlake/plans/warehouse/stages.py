@@ -1,7 +1,7 @@
 """The jobs that store facts, the dimension and the clean facts.
 
 Each starts from what earlier jobs left in the output folder, and derives from the source tables whatever is not
-there. Row counts go to the `stages` log.
+there or is out of date. Row counts go to the `stages` log.
 """
 
 from collections.abc import Sequence
@@ -11,16 +11,25 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.errors import MissingInputError
-from rxlake.feeds import EPD, FACT_KEY, FACT_MEASURES, FEEDS, PRIMARY_CARE, SCMD, Feed, feeds_named
+from rxlake.feeds import FACT_KEY, FACT_MEASURES, FEEDS, PRIMARY_CARE, SCMD, Feed, feeds_named
+from rxlake.functions.months import PARTITION
 from rxlake.functions.numbers import TOTAL_TYPE
 from rxlake.functions.text import strip
 from rxlake.operators.frames import stack
 from rxlake.plans.ingest.aggregate import stack_aggregates
 from rxlake.plans.warehouse import cleaning
-from rxlake.plans.warehouse.catalog import DIMENSION_TABLE, Warehouse, clean_table, facts_table, quarantine_table
+from rxlake.plans.warehouse.catalog import (
+    CLEAN_DIMENSION_TABLE,
+    DIMENSION_TABLE,
+    MISSING_TABLE,
+    Warehouse,
+    clean_table,
+    facts_table,
+    quarantine_table,
+)
 from rxlake.plans.warehouse.dimension import classified, for_analysis, split_missing
 from rxlake.session import map_together, run_together
-from rxlake.sources.outputs import OutputFolder
+from rxlake.sources.outputs import OutputFolder, by_month
 from rxlake.sources.scratch import materialize_and_measure
 from rxlake.sources.tables import small_table
 
@@ -40,8 +49,8 @@ def store_facts(warehouse: Warehouse, feed: Feed) -> DataFrame:
     aggregate = warehouse.aggregate(feed)
     facts, quarantine, loaded = run_together(
         warehouse.spark,
-        partial(output.save, facts_table(feed), warehouse.map_aggregate(feed, aggregate)),
-        partial(output.save, quarantine_table(feed), warehouse.unmappable(feed, aggregate)),
+        partial(warehouse.save, facts_table(feed), by_month(warehouse.map_aggregate(feed, aggregate)), monthly=True),
+        partial(warehouse.save, quarantine_table(feed), warehouse.unmappable(feed, aggregate)),
         aggregate.count,
     )
     output.note(
@@ -74,8 +83,8 @@ def store_dimension(warehouse: Warehouse) -> DataFrame:
 
     saved, saved_missing, impact = run_together(
         warehouse.spark,
-        partial(output.save, DIMENSION_TABLE, dimension),
-        partial(output.save, "missing_products", missing),
+        partial(warehouse.save, DIMENSION_TABLE, dimension),
+        partial(warehouse.save, MISSING_TABLE, missing),
         hospital_impact,
     )
     output.note("stages", stage="dimension", written=saved.row_count, missing=saved_missing.row_count, **impact)
@@ -85,18 +94,18 @@ def store_dimension(warehouse: Warehouse) -> DataFrame:
 def store_clean_facts(warehouse: Warehouse) -> DataFrame:
     """Store each feed's clean facts and the `clean_dimension`, and return the clean facts of all feeds."""
     output = warehouse.store
-    warehouse.compute_once(EPD, "products_by_presentation", "presentations_by_product")
+    underived = (feed for feed in FEEDS if not warehouse.has_stored(facts_table(feed)))
+    warehouse.compute_once(*underived, "products_by_presentation", "presentations_by_product")
     warehouse.compute_once("dimension")
 
     def save(feed: Feed) -> DataFrame:
         counts = Observation()
-        clean = cleaning.survivors(warehouse.traced_facts([feed]).observe(counts, *cleaning.step_counts()))
-        # Sorted by month, so that a report on a few months skips the rest of each file.
-        saved = output.save(clean_table(feed), clean.drop("feed").sortWithinPartitions("year_month"))
+        traced = by_month(warehouse.traced_facts([feed])).observe(counts, *cleaning.step_counts())
+        saved = warehouse.save(clean_table(feed), cleaning.survivors(traced, PARTITION).drop("feed"), monthly=True)
         output.note("stages", stage="clean", feed=feed.name, **counts.get)
         return saved.rows
 
-    save_dimension = partial(output.save, "clean_dimension", for_analysis(classified(warehouse.dimension)))
+    save_dimension = partial(warehouse.save, CLEAN_DIMENSION_TABLE, for_analysis(classified(warehouse.dimension)))
     *saved, _ = run_together(warehouse.spark, *(partial(save, feed) for feed in FEEDS), save_dimension)
     return stack({feed.name: rows for feed, rows in zip(FEEDS, saved)})
 
@@ -134,7 +143,7 @@ def unmapped_records(spark: SparkSession, data_dir: str, out_dir: str | None = N
     warehouse = _open(spark, data_dir, out_dir)
 
     def save(feed: Feed) -> DataFrame:
-        return warehouse.store.save(quarantine_table(feed), warehouse.unmappable(feed, warehouse.aggregate(feed))).rows
+        return warehouse.save(quarantine_table(feed), warehouse.unmappable(feed, warehouse.aggregate(feed))).rows
 
     return stack_aggregates(dict(zip(FEEDS, map_together(spark, save, FEEDS))))
 

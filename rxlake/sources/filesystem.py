@@ -1,15 +1,36 @@
 """The few folder operations that jobs need, on whichever file system the session is configured for."""
 
+import hashlib
+import re
 import uuid
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileEntry(NamedTuple):
+    """A file's full path, its size in bytes, and when it was last changed, in milliseconds since 1970."""
+
+    path: str
+    size: int
+    modified_at: int
+
+    def matches(self, glob: str) -> bool:
+        """Whether the file's name fits the pattern. Case matters."""
+        return fnmatchcase(self.path.rpartition("/")[2], glob)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _is_hidden(name: str) -> bool:
+    return name.startswith((".", "_"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -22,30 +43,53 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A full path as Spark writes it in `_metadata.file_path`."""
+    return _locate(spark, path)[1].toUri().toString()
+
+
+def escape_pattern(path: str) -> str:
+    """The path in a form that Spark's readers, which take patterns, read literally."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones left out. A folder that does not exist is empty."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    return sorted(name for name in names if not _is_hidden(name))
 
 
-def signature(spark: SparkSession, path: str) -> str:
-    """A text that changes when files under the path are added, removed or replaced."""
+def list_files(spark: SparkSession, path: str) -> list[FileEntry]:
+    """The file at the path, or all files at any depth under it, in order. Hidden ones are left out."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return "absent"
-    summary = system.getContentSummary(location)
-    return f"{summary.getFileCount()}:{summary.getLength()}:{system.getFileStatus(location).getModificationTime()}"
+
+    def walk(folder) -> Iterator[FileEntry]:
+        for status in system.listStatus(folder):
+            found = status.getPath().toString()
+            if _is_hidden(found.rpartition("/")[2]):
+                continue
+            if status.isDirectory():
+                yield from walk(status.getPath())
+            else:
+                yield FileEntry(found, status.getLen(), status.getModificationTime())
+
+    return sorted(walk(location)) if system.exists(location) else []
+
+
+def signature(spark: SparkSession, path: str) -> str:
+    """A text that changes when any file under the path is added, removed or written again."""
+    return hashlib.sha256(repr(list_files(spark, path)).encode()).hexdigest()[:32]
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of a small file."""
+def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
+    """The content of a small file, or at most the first `limit` bytes of any file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
     finally:
         stream.close()
 
@@ -57,14 +101,21 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"could not publish {path}")
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not yet taken."""
+    system, location = _locate(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    system.mkdirs(location.getParent())
+    if not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")

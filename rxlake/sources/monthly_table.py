@@ -9,24 +9,16 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxlake.errors import MissingInputError
-from rxlake.functions.months import valid_month
+from rxlake.functions.months import PARTITION, month_partition
 from rxlake.sources import filesystem
-from rxlake.sources.outputs import new_version
-from rxlake.sources.scratch import materialize_and_measure, write_and_read
+from rxlake.sources.outputs import by_month, new_version
+from rxlake.sources.scratch import held, write_and_read
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-_PARTITION = "month"
-
-
-def month_partition() -> Column:
-    """The partition of a row: its valid `year_month`, or `other`. There are at most 1,201 of them."""
-    return F.coalesce(valid_month("year_month"), F.lit("other"))
-
 
 def replace_by(keys: Sequence[str]) -> Merge:
     """The merge in which a changed row takes the place of the stored row with its (non-null) key."""
@@ -85,15 +77,25 @@ class MonthlyTable:
 
     def upsert(self, changes: DataFrame, merge: Merge, **notes: Any) -> None:
         """Replace each month that has changes by `merge(stored, changes)`. The first rows are stored as they are."""
-        if self.folders:
-            changes, touched = materialize_and_measure(changes, months=F.collect_set(month_partition()))
-            changes = merge(self.read(set(touched["months"])), changes)
-        self._commit(changes.schema, {month: [part] for month, part in self._write(changes).items()}, notes)
+        if not self.folders:
+            self.replace(changes, **notes)
+            return
+        with held(changes):
+            touched = {month for (month,) in changes.select(month_partition()).distinct().collect()}
+            merged = merge(self.read(touched), changes)
+            written = self._write(by_month(merged))
+        self._commit(merged.schema, self._state["months"] | {month: [part] for month, part in written.items()}, notes)
+
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
+        """Make these rows the whole table."""
+        self._commit(rows.schema, {month: [part] for month, part in self._write(by_month(rows)).items()}, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows without rewriting any."""
+        """Add rows without rewriting any, and without a shuffle: each task writes a file for each month that it has."""
+        placed = rows if PARTITION in rows.columns else rows.withColumn(PARTITION, month_partition())
         stored = self._state["months"]
-        self._commit(rows.schema, {m: [*stored.get(m, []), part] for m, part in self._write(rows).items()}, notes)
+        grown = {month: [*stored.get(month, []), part] for month, part in self._write(placed).items()}
+        self._commit(placed.drop(PARTITION).schema, stored | grown, notes)
 
     def write_page(self, book: str, rows: DataFrame, **measures: Column) -> Page:
         """Write rows for a side table, such as a ledger. They count once the page's `note` is part of a commit."""
@@ -107,15 +109,14 @@ class MonthlyTable:
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{new_version()}"
-        by_month = rows.withColumn(_PARTITION, month_partition()).hint("rebalance", _PARTITION)
-        by_month.write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
+        rows.write.partitionBy(PARTITION).parquet(f"{self.root}/{folder}")
         written = filesystem.list_names(self.spark, f"{self.root}/{folder}")
-        return {name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}" for name in written}
+        return {name.removeprefix(f"{PARTITION}="): f"{folder}/{name}" for name in written}
 
     def _commit(self, schema: StructType, months: Mapping[str, list[str]], notes: Mapping[str, Any]) -> None:
         state = {
             "number": self._state["number"] + 1,
-            "months": {**self._state["months"], **months},
+            "months": months,
             "notes": {**self.notes, **notes},
             "schema": schema.jsonValue(),
         }

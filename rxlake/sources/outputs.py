@@ -1,6 +1,6 @@
 """The folder into which jobs write their tables, documents and logs.
 
-    <table>/<version>/<stem>.parquet     the rows
+    <table>/<version>/<stem>.parquet     the rows, in a folder per month if they are aggregates or facts
     <table>/<version>/<stem>.csv         the same rows with a header, where asked for
     <table>/<version>/_FINISHED          written last; a version without it is never read
     logs/<log>.jsonl/<version>           appended records
@@ -11,7 +11,7 @@ Every write goes to a new version, so nothing is overwritten and a stopped job l
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Any
@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rxlake.functions.months import PARTITION, month_partition, partition_of
 from rxlake.sources import filesystem
-from rxlake.sources.scratch import scratch_path, write_and_measure, write_and_read
+from rxlake.sources.scratch import scratch_path, write_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +39,11 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
+def by_month(rows: DataFrame) -> DataFrame:
+    """Add the partition column for `year_month`, and gather each month into as few tasks as its size allows."""
+    return rows.withColumn(PARTITION, month_partition()).hint("rebalance", PARTITION)
+
+
 @dataclass(frozen=True)
 class SavedTable:
     """A finished version of a table; `rows` reads what was written."""
@@ -61,37 +67,60 @@ class OutputFolder:
         return f"{self.root}/{name}/{new_version()}"
 
     def save(
-        self, name: str, frame: DataFrame, stem: str | None = None, csv: bool = True, csv_order: Sequence[str] = ()
+        self,
+        name: str,
+        frame: DataFrame,
+        stem: str | None = None,
+        csv: bool = True,
+        csv_order: Sequence[str] = (),
+        monthly: bool = False,
+        origin: Mapping[str, str] | None = None,
     ) -> SavedTable:
-        """Write a new version of a table. The CSV copy is made from the Parquet one, so `frame` runs once."""
+        """Write a new version of a table. The CSV copy is made from the Parquet one, so `frame` runs once.
+
+        A `monthly` table, prepared with `by_month`, is partitioned. `origin` says what the rows were made from.
+        """
         folder, stem = self.new_folder(name), stem or name
         parquet_path = f"{folder}/{stem}.parquet"
         csv_path = f"{folder}/{stem}.csv" if csv else None
-        rows, measured = write_and_read(frame, parquet_path, row_count=F.count("*"))
+        partitions = [PARTITION] if monthly else []
+        description = write_and_measure(
+            frame, lambda rows: rows.write.parquet(parquet_path, partitionBy=partitions), row_count=F.count("*")
+        )
+        description |= {"stem": stem, "schema": frame.schema.jsonValue(), "monthly": monthly, "origin": origin or {}}
+        rows = self._read(folder, description)
         if csv_path:
             write_csv(rows.orderBy(*csv_order) if csv_order else rows, csv_path)
-        description = {"stem": stem, "row_count": measured["row_count"], "schema": rows.schema.jsonValue()}
         filesystem.write_text(self.spark, f"{folder}/{_FINISHED}", json.dumps(description))
-        log.info("wrote %d rows to %s", measured["row_count"], parquet_path)
-        return SavedTable(rows, measured["row_count"], parquet_path, csv_path)
-
-    def _finished_folder(self, name: str) -> str | None:
-        versions = reversed(filesystem.list_names(self.spark, f"{self.root}/{name}"))
-        folders = (f"{self.root}/{name}/{version}" for version in versions)
-        return next((folder for folder in folders if filesystem.exists(self.spark, f"{folder}/{_FINISHED}")), None)
-
-    def has(self, name: str) -> bool:
-        """Whether the table has a finished version."""
-        return self._finished_folder(name) is not None
-
-    def load(self, name: str) -> DataFrame | None:
-        """The newest finished version of a table, or None."""
-        folder = self._finished_folder(name)
-        if folder is None:
-            return None
-        description = json.loads(filesystem.read_text(self.spark, f"{folder}/{_FINISHED}"))
+        log.info("wrote %d rows to %s", description["row_count"], parquet_path)
+        return SavedTable(rows, description["row_count"], parquet_path, csv_path)
+
+    def _read(self, folder: str, description: dict, months: Sequence[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(description["schema"])
-        return self.spark.read.schema(schema).parquet(f"{folder}/{description['stem']}.parquet")
+        rows = self.spark.read.schema(schema).parquet(f"{folder}/{description['stem']}.parquet")
+        if not description.get("monthly"):
+            return rows
+        if months is not None:
+            rows = rows.where(F.col(PARTITION).isin([partition_of(month) for month in months]))
+        return rows.drop(PARTITION)
+
+    def _newest(self, name: str) -> tuple[str, dict] | None:
+        """The folder and the description of the newest finished version."""
+        for version in reversed(filesystem.list_names(self.spark, f"{self.root}/{name}")):
+            folder = f"{self.root}/{name}/{version}"
+            if filesystem.exists(self.spark, f"{folder}/{_FINISHED}"):
+                return folder, json.loads(filesystem.read_text(self.spark, f"{folder}/{_FINISHED}"))
+        return None
+
+    def origin(self, name: str) -> dict[str, str] | None:
+        """What the newest finished version of a table was made from, or None if there is no such version."""
+        newest = self._newest(name)
+        return newest and newest[1].get("origin", {})
+
+    def load(self, name: str, months: Sequence[str] | None = None) -> DataFrame | None:
+        """The newest finished version of a table, or None. Of a monthly one, only the partitions of `months`."""
+        newest = self._newest(name)
+        return newest and self._read(*newest, months)
 
     def save_document(self, name: str, document: dict) -> str:
         """Write a small nested JSON document and return its path."""

@@ -10,7 +10,8 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -64,3 +65,12 @@ def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataF
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the rows now, once, and return them as a table in the shared folder."""
     return materialize_and_measure(frame)[0]
+
+
+@contextmanager
+def held(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for a while, leaving no files behind. A lost part is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

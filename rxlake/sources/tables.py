@@ -40,12 +40,29 @@ def read_feeds(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS
     return dict(zip(feeds, read_tables(spark, data_dir, *(feed.table for feed in feeds))))
 
 
-def read_file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Delivered files as `path`, `modified_at` and `content`: the named table, or else the folder's own files."""
-    if has_table(spark, data_dir, name):
-        return spark.read.parquet(table_path(data_dir, name))
-    files = spark.read.load(str(data_dir), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{csv,xlsx}")
-    return files.selectExpr("path", "modificationTime AS modified_at", "content")
+def read_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`path`, `modified_at` and `content` of the table `lookup_files`, or else of the folder's own such files.
+
+    Those are its CSV files and workbooks, but for the feed files, which are too large to be held as one value.
+    """
+    if has_table(spark, data_dir, "lookup_files"):
+        return read_table(spark, data_dir, "lookup_files")
+    found = [
+        file
+        for file in filesystem.list_files(spark, str(data_dir))
+        if file.path.lower().endswith((".csv", ".xlsx")) and not any(file.matches(feed.file_glob) for feed in FEEDS)
+    ]
+    files = spark.read.load([filesystem.escape_pattern(file.path) for file in found if file.size], "binaryFile")
+    files = files.selectExpr("path", "modificationTime AS modified_at", "content")
+    # Spark's reader passes over files without bytes, which jobs have to report.
+    empty = small_table(spark, [file for file in found if not file.size], "path string, size long, millis long")
+    return files.union(empty.selectExpr("path", "timestamp_millis(millis)", "binary('')"))
+
+
+def table_signatures(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, str]:
+    """For each of the tables that the folder holds, a text that changes whenever one of its files does."""
+    present = (name for name in names if has_table(spark, data_dir, name))
+    return {name: filesystem.signature(spark, table_path(data_dir, name)) for name in present}
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

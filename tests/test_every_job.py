@@ -8,7 +8,7 @@ import pytest
 from rxlake import api, cli
 from rxlake.errors import MissingInputError
 from rxlake.sources import scratch
-from tests.support import COLUMNS, run_statement, write_tables
+from tests.support import COLUMNS, plan_of, run_statement, write_tables
 
 NEED_INPUT = {"ingest_epd", "ingest_pca", "ingest_scmd", "build_product_dimension", "full_refresh"}
 
@@ -21,10 +21,6 @@ ROWS_WHEN_EMPTY = {
 }
 
 
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def test_jobs_cope_with_empty_tables(spark, tmp_path):
     data_dir = write_tables(tmp_path, **dict.fromkeys(COLUMNS, []))
 
@@ -60,6 +56,22 @@ def test_no_growing_table_is_broadcast_regardless_of_size(spark, sample_dir, lik
     assert not re.search("Broadcast|Cartesian", plan_of(getattr(api, name)(spark, sample_dir)))
 
 
+def test_board_names_need_no_shuffle_of_lines_by_presentation(spark, sample_dir):
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*", plan_of(api.care_board_geography(spark, sample_dir)))
+    assert shuffles and not any("bnf_code" in keys for keys in shuffles)
+
+
+@pytest.mark.parametrize("name", ["monthly_totals", "shortage_kpis"])
+def test_a_report_on_all_months_scans_each_feed_once(spark, sample_dir, configure, monkeypatch, name):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    plans, write = [], scratch.write_and_read
+    monkeypatch.setattr(
+        scratch, "write_and_read", lambda rows, path, **sums: plans.append(plan_of(rows)) or write(rows, path, **sums)
+    )
+    plans.append(plan_of(getattr(api, name)(spark, sample_dir)))
+    assert sorted(re.findall(r"(\w+)_lines\.parquet", "".join(plans))) == ["epd", "pca", "scmd"]
+
+
 def test_scratch_tables_go_to_the_configured_folder(spark):
     (file, *_) = scratch.materialize(spark.range(3)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

@@ -1,21 +1,26 @@
 """What the storing jobs write, how they fail, and how they pick up after a stop."""
 
 import json
+import os
+import re
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from rxlake import api
-from rxlake.errors import MissingColumnsError, MissingInputError
-from rxlake.feeds import PCA
+from rxlake.errors import MissingColumnsError, MissingInputError, ReconciliationError
+from rxlake.feeds import EPD, FEED_NAMES, PCA
 from rxlake.plans.ingest.incremental import IncrementalAggregate
 from rxlake.plans.ingest.revisions import HospitalFigures
+from rxlake.plans.warehouse.catalog import Warehouse
+from rxlake.plans.warehouse.refresh import check_balance
 from rxlake.sources import filesystem, outputs
 from rxlake.sources.outputs import OutputFolder
-from rxlake.sources.tables import read_table
+from rxlake.sources.tables import read_table, small_table
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, rows_of, run_statement, tuples_of, write_tables
+from tests.small_world import issued, prescribed, short, write_world
+from tests.support import assert_same_rows, plan_of, rows_of, run_statement, tuples_of, write_tables
 
 
 class Stopped(Exception):
@@ -119,6 +124,53 @@ def test_refresh_starts_over_when_a_source_changes(spark, tmp_path):
     assert_same_rows(rows_of(api.full_refresh(spark, data_dir, data_dir)), run_statement(data_dir, "full_refresh"))
 
 
+def test_refresh_of_one_folder_after_another_and_back_shows_the_folder_asked_for(spark, tmp_path):
+    folders = {cost: write_world(tmp_path / str(cost), epd_lines=[prescribed("A", 0, cost=cost)]) for cost in (1, 2)}
+    for cost in (1, 2, 1):
+        stages = api.full_refresh(spark, folders[cost], tmp_path / "out").where("feed = 'EPD' AND row_count > 0")
+        assert [row.nic for row in stages.collect()] == [cost] * 4
+
+
+def test_refresh_fails_if_costs_do_not_add_up(spark):
+    costs = {"raw": 3, "ingested": 3, "quarantined": 1, "mapped": 2, "clean": 0}
+    rows = [(feed, stage, cost, cost) for feed in FEED_NAMES for stage, cost in costs.items()]
+    balanced = small_table(spark, rows, "feed string, stage string, nic int, actual_cost int")
+    check_balance(balanced)
+    with pytest.raises(ReconciliationError, match="EPD nic: raw=3, ingested=3, mapped=5, quarantined=1"):
+        check_balance(balanced.replace(2, 5))
+
+
+def test_a_same_size_overwrite_deep_in_a_table_changes_its_signature(spark, tmp_path):
+    part = tmp_path / "month=1" / "part"
+    part.parent.mkdir()
+    part.write_text("1")
+    os.utime(part, (0, 0))
+    before = filesystem.signature(spark, str(tmp_path))
+    assert filesystem.signature(spark, str(tmp_path)) == before
+    part.write_text("2")
+    assert filesystem.signature(spark, str(tmp_path)) != before
+
+
+def test_a_stored_aggregate_is_used_only_until_its_lines_change(spark, tmp_path, caplog):
+    data_dir = write_world(tmp_path, epd_lines=[prescribed("A", 0, cost=1)])
+    api.ingest_epd(spark, data_dir, data_dir)
+    assert "EPD_aggregate" in Warehouse(spark, data_dir).aggregate(EPD).inputFiles()[0]
+    write_tables(tmp_path, epd_lines=[prescribed("A", 0, cost=1), prescribed("A", 0, cost=500)])
+    assert api.map_primary_care(spark, data_dir, data_dir, ["EPD"]).first().nic == 501
+    assert "EPD_aggregate" in caplog.text
+
+
+def test_stored_clean_facts_are_pruned_by_month_and_follow_new_concessions(spark, tmp_path, configure):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    data_dir = write_world(tmp_path, epd_lines=[prescribed("A", 25), prescribed("A", 26)])
+    api.clean_facts(spark, data_dir, data_dir)
+    report = api.regional_cost_and_shortage(spark, data_dir)
+    assert re.search(r"EPD_clean.*PartitionFilters: \[month#\d+ IN \(202503,202504,202505\)\]", plan_of(report))
+    assert report.select("fact_rows", "flagged_rows").first() == (1, 0)
+    write_tables(tmp_path, price_concessions=short("A", 26))
+    assert api.regional_cost_and_shortage(spark, data_dir).first().flagged_rows == 1
+
+
 def test_short_codes_are_exported_in_text_order(spark, sample_dir, tmp_path):
     codes = [code for (code,) in tuples_of(api.short_product_codes(spark, sample_dir, tmp_path))]
     parts = sorted(tmp_path.rglob("part-*.csv"))
@@ -172,6 +224,16 @@ def test_revisions_give_the_same_figures_in_any_order_and_after_a_stop(spark, aw
     assert_same_rows(rows_of(figures.current()), run_statement(awkward_dir, "merge_hospital_revisions"))
 
 
+def test_a_new_delivery_withdraws_the_provisional_figures_that_it_lacks(spark, tmp_path):
+    def merged(*lines):
+        data_dir = write_tables(tmp_path, scmd_lines=lines, scmd_revisions=[issued("revised", 1, 7)])
+        figures = api.merge_hospital_revisions(spark, data_dir, tmp_path / "out")
+        return tuples_of(figures.select("vmp_code", "actual_cost", "status"))
+
+    assert len(merged(issued("stays", 0, 1), issued("revised", 1, 2), issued("withdrawn", 2, 3))) == 3
+    assert merged(issued("stays", 0, 4)) == [("revised", 7, "inserted"), ("stays", 4, "provisional")]
+
+
 def test_lines_that_cannot_be_placed_are_quarantined_by_the_merge(spark, tmp_path):
     good = {"year_month": "202301", "ods_code": "RA", "vmp_snomed_code": "1"}
     undated, unplaced = good | {"year_month": "202313"}, good | {"ods_code": " "}
