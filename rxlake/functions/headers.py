@@ -38,3 +38,12 @@ def position_of(header: ColumnOrName, candidates: Iterable[str]) -> Column:
 def leftmost_of(header: ColumnOrName, aliases: Iterable[str]) -> Column:
     """The position, from 1, of the leftmost header that is any of the aliases, else null."""
     return F.array_min(_positions(header, aliases)).cast("int")
+
+
+def position_containing(header: ColumnOrName, parts: Iterable[str]) -> Column:
+    """The position, from 1, of the leftmost header that contains the first part that any contains, else null."""
+
+    def leftmost_with(part: str) -> Column:
+        return F.nullif(F.array_position(F.transform(header, lambda name: name.contains(part)), True), F.lit(0))
+
+    return F.coalesce(*map(leftmost_with, parts)).cast("int")

@@ -1,8 +1,12 @@
-"""What has been delivered for a feed, whether as a table of lines, a table of files or a folder of files."""
+"""What has been delivered for a feed, whether as a table of lines, a table of files or a folder of files.
+
+Files are parsed once. A job says how their records are to be reduced, and gets both that result and what is known
+about each file from the same pass.
+"""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +15,24 @@ from rxlake.feeds import MEASURES, Feed
 from rxlake.functions.headers import position_of
 from rxlake.functions.months import file_period
 from rxlake.functions.text import file_name, matches_glob
-from rxlake.operators.frames import require_columns
+from rxlake.operators.frames import require_columns, sum_by
 from rxlake.operators.selection import joined
 from rxlake.sources import delimited
-from rxlake.sources.csv_folder import CsvFolder
+from rxlake.sources.csv_folder import TORN, CsvFolder
+from rxlake.sources.scratch import materialize
 from rxlake.sources.tables import has_table, read_table
 
+# Takes records with the feed's columns, all `cells` if they come from files, and a `record_count` of 1. The result
+# must keep the columns that the second argument names, and must still add up to the same `record_count` for them.
+Reduction = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
-@dataclass(frozen=True)
-class Delivery:
-    """A feed's `files` (`path`, `header`, `raw_row_count`), and how to `read` some columns of their lines."""
+class Delivery(NamedTuple):
+    """A feed's `files` (`path`, `header`, `problem`, `raw_row_count`) and the reduced `rows` of the readable ones."""
 
     feed: Feed
     files: DataFrame
-    read: Callable[[Sequence[str]], DataFrame]
+    rows: DataFrame
 
     def audit(self) -> DataFrame:
         """Per file: its period, its number of records, and how its header differs from the common schema.
@@ -48,6 +56,7 @@ class Delivery:
             joined(F.array_except(F.lit(target), header)).alias("columns_added"),
             joined(F.filter(header, lambda name: ~name.isin(target))).alias("columns_dropped"),
             joined(F.array(*renames)).alias("columns_renamed"),
+            "problem",
         )
 
 
@@ -56,44 +65,66 @@ def header_or_empty() -> Column:
     return F.coalesce("header", F.array().cast("array<string>"))
 
 
-def open_feed_files(files: DataFrame, feed: Feed) -> DataFrame:
-    """The rows of a (`path`, `content`) table whose file name belongs to the feed, opened as CSV."""
-    return delimited.open_files(files.where(matches_glob(file_name("path"), feed.file_glob)), ",")
+def count_records(records: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The reduction for jobs that only want to know about the files."""
+    return sum_by(records, by, ["record_count"])
+
+
+def _positions(feed: Feed) -> list[Column]:
+    return [position_of("header", feed.headers_of(name)).alias(name) for name in feed.columns]
+
 
+def _with_values(records: DataFrame, feed: Feed) -> DataFrame:
+    return records.withColumns({name: delimited.value_at(name) for name in feed.columns} | {"record_count": F.lit(1)})
 
-def from_lines(lines: DataFrame, feed: Feed) -> Delivery:
+
+def _counted(feed: Feed, files: DataFrame, rows: DataFrame) -> Delivery:
+    counts = rows.groupBy("path").agg(F.sum("record_count").alias("raw_row_count"))
+    return Delivery(feed, files.join(counts, "path", "left").fillna(0, "raw_row_count"), rows)
+
+
+def from_lines(lines: DataFrame, feed: Feed, reduce: Reduction) -> Delivery:
     """Lines that are already a table, each with the `source_file` that it came from."""
     require_columns(lines, (*feed.required_columns, "source_file"), feed.table)
     header = [name.upper() for name in lines.columns if name != "source_file"]
     files = lines.groupBy(F.col("source_file").alias("path")).agg(F.count("*").alias("raw_row_count"))
-    return Delivery(feed, files.withColumn("header", F.lit(header)), lambda names: lines.select(*names, "source_file"))
+    files = files.withColumns({"header": F.lit(header), "problem": F.lit(None).cast("string")})
+    return Delivery(feed, files, reduce(lines.withColumn("record_count", F.lit(1)), []))
 
 
-def from_file_table(files: DataFrame, feed: Feed) -> Delivery:
+def from_file_table(files: DataFrame, feed: Feed, reduce: Reduction) -> Delivery:
     """The feed's files in a table of `path` and binary `content`, each read by its own header."""
-    opened = open_feed_files(files, feed)
-
-    def read(names: Sequence[str]) -> DataFrame:
-        positions = (position_of("header", feed.headers_of(name)).alias(name) for name in names)
-        records = delimited.read_records(opened, *positions, file_name("path").alias("source_file"))
-        return records.select(*(delimited.value_at(name).alias(name) for name in names), "source_file")
-
-    return Delivery(feed, opened.select("path", "header", delimited.record_count().alias("raw_row_count")), read)
+    opened = delimited.open_files(files.where(matches_glob(file_name("path"), feed.file_glob)), ",")
+    about = F.struct("header", "problem").alias("about")
+    records = delimited.read_records(opened, "path", about, *_positions(feed), with_headers=True)
+    # What is known about a file travels on its header row, which is thereby a group of its own.
+    records = records.withColumn("about", F.when(F.col("record_no") == 0, F.col("about")))
+    reduced = materialize(reduce(_with_values(records, feed), ["path", "about"]))
+    described = reduced.where("about IS NOT NULL").select("path", "about.*")
+    return _counted(feed, described, reduced.where("about IS NULL").drop("about"))
 
 
-def from_folder(spark: SparkSession, folder: str, feed: Feed) -> Delivery:
+def from_folder(spark: SparkSession, folder: str, feed: Feed, reduce: Reduction) -> Delivery:
     """The feed's CSV files, of any size, anywhere under a folder, each read by its own header."""
     source = CsvFolder(spark, folder, feed.file_glob)
 
-    def read(names: Sequence[str]) -> DataFrame:
-        records = source.read({name: feed.headers_of(name) for name in names})
-        return records.select(*names, file_name("path").alias("source_file"))
+    def read(paths: Sequence[str], whole: bool) -> DataFrame:
+        records = source.read_records(paths, *_positions(feed), whole=whole)
+        return materialize(reduce(_with_values(records, feed), ["path", "problem"]))
 
-    return Delivery(feed, source.describe().withColumnRenamed("record_count", "raw_row_count"), read)
+    reduced = read(source.readable, whole=False)
+    if torn := [row.path for row in reduced.where(F.col("problem") == TORN).select("path").distinct().collect()]:
+        reduced = reduced.where(~F.col("path").isin(torn)).unionByName(read(torn, whole=True))
+    # One record that is not UTF-8 makes its whole file unreadable. There is at most one such row per file.
+    faults = F.broadcast(reduced.where("problem IS NOT NULL").selectExpr("path", "problem AS fault").distinct())
+    described = source.files.join(faults, "path", "left").selectExpr(
+        "path", "IF(fault IS NULL, header, NULL) AS header", "coalesce(problem, fault) AS problem"
+    )
+    return _counted(feed, described, reduced.drop("problem").join(faults, "path", "left_anti"))
 
 
-def landed_files(spark: SparkSession, base_dir: str) -> Callable[[Feed], Delivery]:
-    """Where a feed's files are found: in the folder's `feed_files` table if it has one, else in the folder itself."""
+def landed_files(spark: SparkSession, base_dir: str) -> Callable[[Feed, Reduction], Delivery]:
+    """How to read a feed's files: from the folder's `feed_files` table if it has one, else from the folder itself."""
     if has_table(spark, base_dir, "feed_files"):
         return partial(from_file_table, read_table(spark, base_dir, "feed_files"))
     return partial(from_folder, spark, str(base_dir))

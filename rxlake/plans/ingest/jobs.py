@@ -1,19 +1,20 @@
 """The ingest jobs: sum each feed, store the aggregate, and leave an audit trail of files and runs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.errors import MissingInputError
-from rxlake.feeds import EPD, FEED_NAMES, FEEDS, PCA, SCMD, Feed, feeds_named
-from rxlake.operators.frames import union_all
-from rxlake.plans.ingest.aggregate import COMMON_SCHEMA, aggregate_feed, stack_aggregates
-from rxlake.plans.ingest.delivery import Delivery, from_lines, landed_files
+from rxlake.feeds import EPD, FEED_NAMES, FEEDS, MEASURES, PCA, SCMD, Feed, feeds_named
+from rxlake.operators.frames import sum_by, union_all
+from rxlake.plans.ingest.aggregate import COMMON_SCHEMA, conform, stack_aggregates, with_all_measures
+from rxlake.plans.ingest.delivery import Delivery, Reduction, count_records, from_lines, landed_files
 from rxlake.session import map_together
-from rxlake.sources.outputs import OutputFolder
-from rxlake.sources.tables import read_table, small_table
+from rxlake.sources.outputs import OutputFolder, by_month
+from rxlake.sources.tables import read_table, small_table, table_signatures
 
 NO_PERIOD = "000000"
 LEDGER_SCHEMA = (
@@ -47,9 +48,15 @@ def aggregate_table(feed: Feed) -> str:
     return f"{feed.name}_aggregate"
 
 
-def ingest(delivery: Delivery, output: OutputFolder) -> Ingested:
+def ingest(
+    read: Callable[[Feed, Reduction], Delivery], feed: Feed, output: OutputFolder, origin: Mapping[str, str]
+) -> Ingested:
     """Audit the delivered files, store their aggregate as `FEED_first_last_agg`, and add the run to the ledger."""
-    feed = delivery.feed
+
+    def sum_by_key(records: DataFrame, by: Sequence[str]) -> DataFrame:
+        return sum_by(conform(records, feed, *by, "record_count"), [*by, *feed.keys], [*feed.measures, "record_count"])
+
+    delivery = read(feed, sum_by_key)
     files = output.append_log(
         "file_audit",
         delivery.audit(),
@@ -61,8 +68,9 @@ def ingest(delivery: Delivery, output: OutputFolder) -> Ingested:
     if not files["count"]:
         raise MissingInputError(f"feed {feed.name} has no input")
     first, last = files["first"] or NO_PERIOD, files["last"] or NO_PERIOD
-    aggregate = aggregate_feed(delivery.read(feed.required_columns), feed)
-    saved = output.save(aggregate_table(feed), aggregate, stem=f"{feed.name}_{first}_{last}_agg")
+    aggregate = by_month(with_all_measures(sum_by(delivery.rows, feed.keys, feed.measures), feed.keys, MEASURES))
+    stem = f"{feed.name}_{first}_{last}_agg"
+    saved = output.save(aggregate_table(feed), aggregate, stem, monthly=True, origin=origin)
     record = LedgerRecord(
         feed.name, first, last, files["count"], files["rows"], saved.row_count, saved.csv_path, saved.parquet_path
     )
@@ -73,7 +81,9 @@ def ingest(delivery: Delivery, output: OutputFolder) -> Ingested:
 
 def ingest_table(spark: SparkSession, data_dir: str, feed: Feed, out_dir: str | None = None) -> DataFrame:
     """Ingest one feed from its table of lines and return the stored aggregate. Fails if there are no lines."""
-    return ingest(from_lines(read_table(spark, data_dir, feed.table), feed), OutputFolder(spark, out_dir)).aggregate
+    origin = table_signatures(spark, data_dir, [feed.table])
+    read = partial(from_lines, read_table(spark, data_dir, feed.table))
+    return ingest(read, feed, OutputFolder(spark, out_dir), origin).aggregate
 
 
 def ingest_epd(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,11 +103,11 @@ def ingest_scmd(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def _ingest_landed(base_dir: str, feeds: Sequence[str], output: OutputFolder) -> dict[Feed, Ingested]:
     """Ingest the feeds side by side. A feed that fails is logged; the error is raised only if none succeeds."""
-    delivery_of = landed_files(output.spark, base_dir)
+    read = landed_files(output.spark, base_dir)
 
     def attempt(feed: Feed) -> Ingested | Exception:
         try:
-            return ingest(delivery_of(feed), output)
+            return ingest(read, feed, output, {f"{feed.name} files": output.run_id})
         except Exception as error:
             output.report_failed_feed(feed.name, error)
             return error
@@ -136,8 +146,9 @@ def ingest_run_ledger(
 
 def feed_file_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log and return the period, record count and schema drift of every landed feed file, without ingesting it."""
-    delivery_of = landed_files(spark, base_dir)
+    read = landed_files(spark, base_dir)
     output = OutputFolder(spark, out_dir)
-    audit = output.save("file_audit", union_all(delivery_of(feed).audit() for feed in FEEDS), csv=False).rows
+    audits = map_together(spark, lambda feed: read(feed, count_records).audit(), FEEDS)
+    audit = output.save("file_audit", union_all(audits), csv=False).rows
     output.append_log("file_audit", audit)
-    return audit.drop("columns_renamed")
+    return audit.drop("columns_renamed", "problem")

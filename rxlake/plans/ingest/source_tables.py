@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.feeds import FEEDS
+from rxlake.feeds import FEEDS, Feed
 from rxlake.functions.columns import ColumnOrName
-from rxlake.functions.text import file_name
+from rxlake.functions.text import file_name, matches_glob
 from rxlake.operators.frames import stack
 from rxlake.operators.ordering import with_global_rank
 from rxlake.plans.ingest.delivery import landed_files
@@ -19,10 +19,12 @@ from rxlake.plans.lookups.files import (
     workbook_rows,
 )
 from rxlake.plans.lookups.hierarchy_files import SNAPSHOT_GLOB, hierarchy_rows
+from rxlake.plans.lookups.mapping_files import code_pairs
 from rxlake.session import map_together, run_together
+from rxlake.sources import filesystem
 from rxlake.sources.outputs import OutputFolder
 from rxlake.sources.scratch import write_and_read
-from rxlake.sources.tables import small_table, table_path
+from rxlake.sources.tables import has_table, read_lookup_files, small_table, table_path
 
 
 def _in_load_order(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
@@ -31,11 +33,17 @@ def _in_load_order(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     return numbered.drop("path", "record_no", "sheet_row")
 
 
-def _workbook_tables(workbooks: DataFrame, output: OutputFolder) -> dict[str, DataFrame]:
+def _workbook_tables(files: DataFrame, output: OutputFolder, loose_headers: bool) -> dict[str, DataFrame]:
+    workbooks = files.where(F.col("path").endswith(".xlsx"))
     crosswalk, supersessions, concessions = workbook_rows(
-        workbooks, output, CROSSWALK_HEADERS, SUPERSESSION_HEADERS, CONCESSION_HEADERS
+        workbooks, None if loose_headers else output, CROSSWALK_HEADERS, SUPERSESSION_HEADERS, CONCESSION_HEADERS
     )
-    saved_at = workbooks.selectExpr("path", "modified_at AS file_modified_at")
+    if loose_headers:
+        used = union_all(rows.select("path").distinct() for rows in (crosswalk, supersessions, concessions))
+        pairs = code_pairs(files.join(used, "path", "left_anti"), output)
+        pairs = pairs.selectExpr("path", "record_no AS sheet_row", "bnf_code", "snomed_code")
+        crosswalk = crosswalk.unionByName(pairs, allowMissingColumns=True)
+    saved_at = files.selectExpr("path", "modified_at AS file_modified_at")
     return {
         "code_crosswalk": _in_load_order(crosswalk.join(saved_at, "path"), "path", "sheet_row"),
         "vmp_supersessions": _in_load_order(supersessions, "source_file", "path", "sheet_row"),
@@ -49,18 +57,28 @@ def import_source_tables(
     out_dir: str | None = None,
     primary_trusts: str = TRUST_GLOB,
     fallback_trusts: str = f"fallback_{TRUST_GLOB}",
+    loose_headers: bool = False,
 ) -> DataFrame:
-    """Write the landed files as the source tables of a new data folder, and return the rows in each table.
+    """Write the landed files as the source tables of a data folder, and return the rows in each table.
 
     Feed files and hierarchy snapshots are known by their names, and trust lists by the two patterns. Crosswalk,
     supersession and concession workbooks are known by their headers. Where trust lists or supersession lists
-    disagree among themselves, the file with the greater name will decide.
+    disagree among themselves, the file with the greater name will decide. With `loose_headers`, any other file whose
+    headers mention both codes joins the crosswalk, without a level. Unusable files go to the `skipped_files` log.
+
+    All tables are written aside, and take their places only when all are complete. Those of an earlier import are
+    kept under `replaced`, so the job can be stopped or run again.
     """
     output = OutputFolder(spark, out_dir)
+    drafts, replaced = output.new_folder("drafts"), output.new_folder("replaced")
+
+    def lines_of(feed: Feed) -> DataFrame:
+        delivery = landed_files(spark, base_dir)(feed, lambda rows, by: rows.select(*by, *feed.columns, "record_count"))
+        output.report_skipped(delivery.files)
+        return delivery.rows.select(*feed.columns, file_name("path").alias("source_file"))
 
     def feeds() -> dict[str, DataFrame]:
-        delivery_of = landed_files(spark, base_dir)
-        return {feed.table: delivery_of(feed).read(feed.columns) for feed in FEEDS}
+        return {feed.table: lines for feed, lines in zip(FEEDS, map_together(spark, lines_of, FEEDS))}
 
     def hierarchy() -> dict[str, DataFrame]:
         rows = hierarchy_rows(lookup_files(spark, base_dir, SNAPSHOT_GLOB), output)
@@ -75,12 +93,20 @@ def import_source_tables(
         return {"trust_register": _in_load_order(register, F.desc("source_file"), "path", "source_list", "record_no")}
 
     def workbooks() -> dict[str, DataFrame]:
-        return _workbook_tables(lookup_files(spark, base_dir, "*.xlsx"), output)
+        files = read_lookup_files(spark, base_dir)
+        for glob in (SNAPSHOT_GLOB, primary_trusts, fallback_trusts):
+            files = files.where(~matches_glob(file_name("path"), glob))
+        return _workbook_tables(files, output, loose_headers)
 
     def write(table: tuple[str, DataFrame]) -> tuple[str, int]:
         name, rows = table
-        _, written = write_and_read(rows, table_path(output.root, name), count=F.count("*"))
+        _, written = write_and_read(rows, table_path(drafts, name), count=F.count("*"))
         return name, written["count"]
 
     tables = [table for group in run_together(spark, feeds, hierarchy, trusts, workbooks) for table in group.items()]
-    return small_table(spark, map_together(spark, write, tables), "table_name string, row_count bigint")
+    counts = map_together(spark, write, tables)
+    for name, _ in counts:
+        if has_table(spark, output.root, name):
+            filesystem.move(spark, table_path(output.root, name), table_path(replaced, name))
+        filesystem.move(spark, table_path(drafts, name), table_path(output.root, name))
+    return small_table(spark, counts, "table_name string, row_count bigint")

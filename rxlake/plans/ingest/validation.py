@@ -1,5 +1,7 @@
 """Checking landed feed files for the columns that ingest needs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,13 @@ from rxlake.errors import MissingColumnsError
 from rxlake.feeds import FEEDS, Feed
 from rxlake.functions.numbers import or_zero, to_number
 from rxlake.functions.text import is_blank, null_if_token
-from rxlake.operators.frames import stack
+from rxlake.operators.frames import sum_by, union_all
 from rxlake.operators.selection import EXAMPLE_COUNT, joined
-from rxlake.plans.ingest.delivery import header_or_empty, open_feed_files
-from rxlake.sources import delimited
-from rxlake.sources.tables import read_file_table
+from rxlake.plans.ingest.delivery import Delivery, header_or_empty, landed_files
+from rxlake.session import map_together
+
+# A column is of the highest kind among its cells.
+_BLANK, _NUMBER, _TEXT = range(3)
 
 
 def _missing_columns(feed: Feed) -> Column:
@@ -21,32 +25,29 @@ def _missing_columns(feed: Feed) -> Column:
     return joined(F.array(*(F.when(~F.arrays_overlap(header, F.lit(names)), names[-1]) for names in accepted)))
 
 
-def _filled_columns(opened: DataFrame) -> DataFrame:
-    """Per file, how many columns hold only numbers and how many other text. Blanks and null tokens are neither."""
-    records = delimited.read_records(opened, "path", F.size("header").alias("width"))
-    cells = records.select("path", F.posexplode(F.slice("cells", 1, F.col("width"))).alias("column_no", "cell"))
-    is_text = F.when(to_number("cell").isNotNull(), False).when(~is_blank(null_if_token("cell")), True)
-    columns = cells.groupBy("path", "column_no").agg(F.bool_or(is_text).alias("has_text"))
-    return columns.groupBy("path").agg(
-        F.count_if(~F.col("has_text")).alias("numeric"), F.count_if("has_text").alias("textual")
-    )
+def _kind(cell: Column) -> Column:
+    return F.when(to_number(cell).isNotNull(), _NUMBER).when(is_blank(null_if_token(cell)), _BLANK).otherwise(_TEXT)
 
 
-def check_feed_files(files: DataFrame, strict: bool = False) -> DataFrame:
-    """Per feed file in a (`path`, `content`) table: its missing required columns, and its columns counted by type.
+def kinds_of_cells(records: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Reduce records to their distinct sequences of `kinds` of cell, of which a file has few."""
+    return sum_by(records.withColumn("kinds", F.transform("cells", _kind)), [*by, "kinds"], ["record_count"])
 
-    With `strict`, files that lack a column raise `MissingColumnsError` instead.
-    """
-    opened = stack({
-        feed.name: open_feed_files(files, feed).withColumn("missing_columns", _missing_columns(feed)) for feed in FEEDS
-    })
-    checked = opened.select("path", "feed", "missing_columns", F.size(header_or_empty()).alias("width"))
-    if strict and (invalid := checked.where("missing_columns != ''").orderBy("path").take(EXAMPLE_COUNT)):
-        raise MissingColumnsError("; ".join(f"{file.path} lacks {file.missing_columns}" for file in invalid))
-    numeric, textual = or_zero("numeric").cast("int"), or_zero("textual").cast("int")
-    return checked.join(_filled_columns(opened), "path", "left").select(
+
+def check_delivery(delivery: Delivery) -> DataFrame:
+    """Per file that was read with `kinds_of_cells`: its missing required columns, and its columns counted by type."""
+    files = delivery.files.select(
+        "path", _missing_columns(delivery.feed).alias("missing_columns"), F.size(header_or_empty()).alias("width")
+    )
+    columns = delivery.rows.select("path", F.posexplode("kinds")).groupBy("path", "pos").agg(F.max("col").alias("kind"))
+    kinds = columns.groupBy("path").agg(F.collect_list(F.struct("pos", "kind")).alias("columns"))
+    numeric, textual = (
+        or_zero(F.expr(f"array_size(filter(columns, c -> c.pos < width AND c.kind = {kind}))"))
+        for kind in (_NUMBER, _TEXT)
+    )
+    return files.join(kinds, "path", "left").select(
         "path",
-        "feed",
+        F.lit(delivery.feed.name).alias("feed"),
         "missing_columns",
         (F.col("missing_columns") == "").alias("is_valid"),
         numeric.alias("numeric_columns"),
@@ -55,6 +56,24 @@ def check_feed_files(files: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def _refuse_invalid(checked: DataFrame) -> None:
+    invalid = checked.where("NOT is_valid")
+    count, lists = invalid.agg(F.count("*"), F.collect_set("missing_columns")).first()
+    if count:
+        names = ", ".join(sorted({name for names in lists for name in names.split("|")}))
+        first = invalid.orderBy("path").take(EXAMPLE_COUNT)
+        examples = "; ".join(f"{file.path} lacks {file.missing_columns}" for file in first)
+        raise MissingColumnsError(f"{count} files lack required columns ({names}). The first {len(first)}: {examples}")
+
+
 def required_columns_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Validate the header of every landed feed file, and count its numeric, text and empty columns."""
-    return check_feed_files(read_file_table(spark, data_dir, "feed_files"), strict)
+    """Validate the header of every landed feed file, and count its numeric, text and empty columns.
+
+    An empty or non-UTF-8 file lacks every column. With `strict`, any invalid file raises `MissingColumnsError`,
+    which gives their number and every column that is missing somewhere.
+    """
+    read = landed_files(spark, data_dir)
+    checked = union_all(map_together(spark, lambda feed: check_delivery(read(feed, kinds_of_cells)), FEEDS))
+    if strict:
+        _refuse_invalid(checked)
+    return checked

@@ -15,7 +15,7 @@ from rxlake.operators.selection import first_per_key
 from rxlake.sources import delimited
 from rxlake.sources.outputs import OutputFolder
 from rxlake.sources.scratch import materialize
-from rxlake.sources.tables import read_file_table
+from rxlake.sources.tables import read_lookup_files
 from rxlake.sources.workbooks import read_first_sheets
 
 Headers = Mapping[str, Sequence[str]]
@@ -43,7 +43,12 @@ _LOCK_FILE_PREFIX = "~$"
 
 def lookup_files(spark: SparkSession, data_dir: str, glob: str) -> DataFrame:
     """The landed lookup files whose name matches the pattern."""
-    return read_file_table(spark, data_dir, "lookup_files").where(matches_glob(file_name("path"), glob))
+    return read_lookup_files(spark, data_dir).where(matches_glob(file_name("path"), glob))
+
+
+def is_lock_file() -> Column:
+    """Whether `path` is the placeholder that a spreadsheet program leaves beside an open file."""
+    return file_name("path").startswith(_LOCK_FILE_PREFIX)
 
 
 def _with_positions(files: DataFrame, headers: Headers) -> DataFrame:
@@ -96,18 +101,19 @@ def trust_pairs(files: DataFrame, output: OutputFolder) -> DataFrame:
     return first_per_key(pairs, ["path", "ods_code"], "record_no")
 
 
-def workbook_rows(files: DataFrame, output: OutputFolder, *layouts: Headers) -> list[DataFrame]:
+def workbook_rows(files: DataFrame, output: OutputFolder | None, *layouts: Headers) -> list[DataFrame]:
     """For each layout, the `path`, `sheet_row` and columns of the filled rows in the first sheets that have them all.
 
-    The workbooks are unpacked once. Those that fit no layout are reported.
+    The workbooks are unpacked once. Those that fit no layout are reported to `output`, if there is one.
     """
-    is_lock = file_name("path").startswith(_LOCK_FILE_PREFIX)
+    is_lock = is_lock_file()
     sheets = materialize(read_first_sheets(files.where(~is_lock)))
     placed = [_with_positions(sheets, headers) for headers in layouts]
     unused = union_all(blocks.select("path", "problem") for blocks in placed).groupBy("path").agg(
         F.expr("IF(count(problem) = count(*), min(problem), NULL) AS problem")
     )
-    output.report_skipped(unused.union(files.where(is_lock).select("path", F.lit("lock file"))))
+    if output:
+        output.report_skipped(unused.union(files.where(is_lock).select("path", F.lit("lock file"))))
 
     def filled_rows(blocks: DataFrame, names: list[str]) -> DataFrame:
         rows = blocks.where("problem IS NULL").select("path", *names, F.inline("rows"))

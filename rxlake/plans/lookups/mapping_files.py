@@ -1,0 +1,67 @@
+"""Product and presentation codes from mapping files whose headers only roughly say what they hold."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlake.functions.headers import lower_snake, position_containing
+from rxlake.functions.text import clean_code
+from rxlake.operators.frames import parse_or_drop, union_all
+from rxlake.operators.selection import last_per_key
+from rxlake.plans.lookups.files import is_lock_file
+from rxlake.sources import delimited
+from rxlake.sources.outputs import OutputFolder
+from rxlake.sources.scratch import materialize
+from rxlake.sources.tables import read_lookup_files
+from rxlake.sources.workbooks import read_first_sheets
+
+# What a header in lower snake case may contain for each code, the most telling first.
+HEADER_PARTS = {
+    "snomed_code": (
+        "snomed_code", "snomed", "sctid", "dmd_product_code", "dm_d_product_code", "dm_d_product", "product_code",
+    ),
+    "bnf_code": ("bnf_code", "bnfcode", "bnf"),
+}
+
+_HEADER_NAMES = {"snomed_code": "snomed_header", "bnf_code": "bnf_header"}
+_PER_FILE = ("path", "modified_at", *_HEADER_NAMES.values(), *HEADER_PARTS)
+
+
+def _with_code_positions(files: DataFrame) -> DataFrame:
+    placed = files.withColumn("header", F.transform("header", lower_snake)).withColumns(
+        {code: position_containing("header", parts) for code, parts in HEADER_PARTS.items()}
+    )
+    lacking = (F.when(F.isnull(code), f"no column for {code}") for code in HEADER_PARTS)
+    headers = {name: F.try_element_at("header", F.col(code)) for code, name in _HEADER_NAMES.items()}
+    return placed.withColumns(headers | {"problem": F.coalesce("problem", *lacking)})
+
+
+def code_pairs(files: DataFrame, output: OutputFolder) -> DataFrame:
+    """The cleaned `snomed_code` and `bnf_code` of every record that has both, in CSV files and workbooks.
+
+    Each comes with its `path`, `modified_at`, `record_no` and the two headers. Other files are reported as skipped.
+    """
+    name = F.lower("path")
+    usable = files.where(~is_lock_file())
+    texts = _with_code_positions(delimited.open_files(usable.where(name.endswith(".csv"))))
+    workbooks = usable.where(name.endswith(".xlsx"))
+    sheets = materialize(read_first_sheets(workbooks)).join(workbooks.select("path", "modified_at"), "path")
+    sheets = _with_code_positions(sheets)
+    locks = files.where(is_lock_file()).withColumn("problem", F.lit("lock file"))
+    output.report_skipped(union_all(kind.select("path", "problem") for kind in (texts, sheets, locks)).distinct())
+
+    records = delimited.read_records(texts, *_PER_FILE, only_if=F.isnull("problem")).unionByName(
+        sheets.where("problem IS NULL").select(*_PER_FILE, F.inline("rows")).withColumnRenamed("sheet_row", "record_no")
+    )
+    codes = {code: clean_code(delimited.value_at(code)) for code in HEADER_PARTS}
+    return parse_or_drop(records, **codes).drop("cells")
+
+
+def resolve_mapping_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Resolve product codes to presentation codes straight from landed CSV files and workbooks.
+
+    The two columns are found by parts of their headers, and no level column is needed. The file saved last wins,
+    then the greatest path, then the first record.
+    """
+    pairs = code_pairs(read_lookup_files(spark, data_dir), OutputFolder(spark, out_dir))
+    kept = ["bnf_code", "path", *_HEADER_NAMES.values()]
+    return last_per_key(pairs, ["snomed_code"], "modified_at, path, -record_no", kept)

@@ -1,107 +1,136 @@
-"""Reading a folder of large comma-separated files whose headers drift.
+"""Reading a folder of large comma-separated files whose headers drift, in one pass over each.
 
-One Spark read over files with reordered columns would silently swap their values. So the files are inspected
-first, and then read by Spark's own CSV source in one scan per distinct layout.
+One Spark CSV read over files with reordered columns would silently swap their values, and it ends records at a bare
+carriage return. So only the headers are read first. The files are then scanned together as lines of text, split over
+tasks, and taken apart by the same expressions as files that are held in a table.
 """
 
+import csv
+import io
 import re
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+import sys
+from collections.abc import Collection, Iterator
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.functions.text import null_if_token
-from rxlake.operators.frames import union_all
+from rxlake.session import map_together
 from rxlake.sources import filesystem
-from rxlake.sources.delimited import split_fields
+from rxlake.sources.delimited import EMPTY, NOT_UTF8, split_fields
 from rxlake.sources.tables import small_table
 
-_LINE_WITH_CLOSED_QUOTES = r'\A(?:[^"]+|(?<![^,])"(?:[^"]+|"")*+"|(?<=[^,])")*+\z'
-
-
-def _plain_path(uri: str) -> str:
-    return re.sub(r"^file:/+", "file:/", unquote(uri))
+# Task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+TORN = "split inside a quoted field"
 
-class CsvFile(NamedTuple):
-    """An inspected file. One that is empty or not UTF-8 has no header; one with line breaks in quotes has no count."""
-
-    header: list[str] | None = None
-    record_count: int | None = 0
+_HEAD_BYTES = 2**16
+_LINE_WITH_CLOSED_QUOTES = r'\A(?:[^"]+|(?<![^,])"(?:[^"]+|"")*+"|(?<=[^,])")*+\z'
+# A line that begins inside quotes and ends inside them, having perhaps closed the field and opened another.
+_STILL_QUOTED = re.compile(rb'(?:[^"]|""|"(?!")[^,]*,(?:(?!")[^,]*,)*")*')
 
 
 class CsvFolder:
     """The files anywhere under `folder` whose name matches `glob`.
 
-    Like Spark's own file listing, `files` holds one entry per file and never one per record.
+    `files` has the `path` and `header` of each, or its `problem`. Like Spark's own listing, it grows with the number
+    of files and never with their records.
     """
 
     def __init__(self, spark: SparkSession, folder: str, glob: str):
         self.spark = spark
-        self.files: dict[str, CsvFile] = {}
-        if filesystem.exists(spark, folder):
-            self._inspect(spark.read.text(folder, pathGlobFilter=glob, recursiveFileLookup=True))
-
-    def _inspect(self, lines: DataFrame) -> None:
-        self.files = dict.fromkeys(map(_plain_path, lines.inputFiles()), CsvFile())
+        paths = [file.path for file in filesystem.list_files(spark, folder) if file.matches(glob)]
+        heads = map_together(spark, self._read_head, paths)
+        self.readable = [path for path, (_, problem) in zip(paths, heads) if problem is None]
+        rows = [(number, filesystem.as_uri(spark, path), path, *heads[number]) for number, path in enumerate(paths)]
+        self.files = small_table(spark, rows, "file int, uri string, path string, header array<string>, problem string")
+
+    def _read_head(self, path: str, size: int = _HEAD_BYTES) -> tuple[list[str] | None, str | None]:
+        head = filesystem.read_bytes(self.spark, path, size)
+        # Lone carriage returns are part of a field, and are hidden from the parser behind an undecodable character.
+        text = re.sub("\r(?!\n)", "\ud800", head.decode("utf-8-sig", "surrogateescape"))
+        rest = io.StringIO(text, newline="")
+        header = next(filter(None, csv.reader(rest)), None)
+        if header and re.search("[\udc80-\udcff]", "".join(header)):
+            return None, NOT_UTF8
+        if len(head) == size and not rest.read(1):
+            return self._read_head(path, 2 * size)
+        return ([name.replace("\ud800", "\r") for name in header], None) if header else (None, EMPTY)
+
+    def read_records(self, paths: Collection[str], *carried: Column, whole: bool = False) -> DataFrame:
+        """One row per data record of the files: `path`, the `carried` columns of `files`, `cells` and `problem`.
+
+        A record that is not UTF-8 has that `problem`. Each task assumes that its part of a file begins outside
+        quotes. If the part before ends inside them, a row says `TORN`, and that file must be read again `whole`,
+        which brings its lines to one task.
+        """
         line = F.col("value")
-        open_quote = line.contains('"') & ~line.rlike(_LINE_WITH_CLOSED_QUOTES)
-        placed = lines.where(line != "").select(
-            "value",
+        lines = self.spark.read.text([filesystem.escape_pattern(path) for path in paths], lineSep="\n").select(
             F.col("_metadata.file_path").alias("uri"),
-            F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"),
-            F.when(~F.is_valid_utf8(line), "encoding").when(open_quote, "line break").alias("oddity"),
-        )
-        # With a set among the aggregates Spark hashes by file; `min_by` on text alone would sort every line.
-        found = placed.groupBy("uri").agg(
-            split_fields(F.min_by(line, "place"), F.lit(",")).alias("header"),
-            F.collect_set("oddity").alias("oddities"),
-            F.count("*").alias("lines"),
-        )
-        for file in found.collect():
-            if "encoding" not in file.oddities:
-                record_count = None if "line break" in file.oddities else file.lines - 1
-                self.files[_plain_path(file.uri)] = CsvFile(file.header, record_count)
-
-    def describe(self) -> DataFrame:
-        """The `path`, `header` and `record_count` of every file. Only files with line breaks in quotes are read."""
-        rows = [(path, *file) for path, file in self.files.items()]
-        inspected = small_table(self.spark, rows, "path string, header array<string>, record_count bigint")
-        uncounted = {path: file for path, file in self.files.items() if file.record_count is None}
-        counted = inspected.join(self._read(uncounted, {}).groupBy("path").count(), "path", "left")
-        return counted.selectExpr("path", "header", "coalesce(record_count, count, 0) AS record_count")
-
-    def read(self, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
-        """The `path` and wanted columns of every record, as text. `wanted` lists the headers to try for each.
-
-        Absent columns and null tokens are null. Files are split over tasks unless they have line breaks in quotes.
-        """
-        return self._read(self.files, wanted)
-
-    def _read(self, files: Mapping[str, CsvFile], wanted: Mapping[str, Sequence[str]]) -> DataFrame:
-        layouts = defaultdict(list)
-        for path, (header, record_count) in files.items():
-            if header is not None:
-                found = (next((header.index(h) for h in tried if h in header), None) for tried in wanted.values())
-                layouts[len(header), tuple(found), record_count is None].append(path)
-        scans = [self._scan(paths, *layout).toDF("path", *wanted) for layout, paths in layouts.items()]
-        if not scans:
-            return small_table(self.spark, [], ", ".join(f"{name} string" for name in ("path", *wanted)))
-        return union_all(scans)
-
-    def _scan(self, paths: list[str], width: int, positions: Sequence[int | None], line_breaks: bool) -> DataFrame:
-        records = self.spark.read.csv(
-            [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths],
-            schema=", ".join(f"field_{position} string" for position in range(width)),
-            header=True,
-            escape='"',
-            multiLine=line_breaks,
+            F.col("_metadata.file_block_start").alias("part"),
+            F.expr("_metadata.file_block_start + _metadata.file_block_length = _metadata.file_size AS is_last_part"),
+            line.cast("binary").alias("line"),
+            (line.contains('"') & ~line.rlike(_LINE_WITH_CLOSED_QUOTES)).alias("opens"),
         )
-        uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-        return records.select(
-            F.regexp_replace(F.url_decode(uri), "^file:/+", "file:/"),
-            *(F.lit(None).cast("string") if at is None else null_if_token(f"field_{at}") for at in positions),
+        # `files` has one short row per file.
+        lines = lines.join(F.broadcast(self.files.select("uri", "file")), "uri", "left").drop("uri")
+        if whole:
+            ordered = lines.withColumn("place", F.monotonically_increasing_id()).repartition("file")
+            ordered = ordered.sortWithinPartitions("file", "part", "place")
+            lines = ordered.withColumns({"part": F.lit(0), "is_last_part": F.lit(True)})
+        records = lines.mapInArrow(_join_lines, "file int, record binary, problem string")
+        per_file, text = self.files.select("file", "path", *carried), F.col("record").cast("string")
+        return records.join(F.broadcast(per_file), "file").select(
+            *per_file.columns[1:],
+            split_fields(text, F.lit(",")).alias("cells"),
+            F.coalesce("problem", F.when(~F.is_valid_utf8(text), NOT_UTF8)).alias("problem"),
         )
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a task's lines into records: without empty lines and headers, and with quoted line breaks put back."""
+    for (file, part, is_last_part), pieces in groupby(chain.from_iterable(map(_by_part, batches)), itemgetter(0)):
+        unfinished, headers_left = [], int(part == 0)
+        for _, lines in pieces:
+            records = _finish_records(lines, unfinished)
+            yield _record_batch(file, records[headers_left:])
+            headers_left = 0 if len(records) else headers_left
+        if unfinished and not is_last_part:
+            yield _record_batch(file, pa.array([b""]), TORN)
+        elif unfinished and not headers_left:
+            yield _record_batch(file, pa.array([b"\n".join(unfinished)]))
+
+
+def _by_part(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int, bool], pa.RecordBatch]]:
+    changes = np.flatnonzero(np.diff(batch["file"].to_numpy()) | np.diff(batch["part"].to_numpy())) + 1
+    for start, end in pairwise([0, *changes, len(batch)]):
+        yield tuple(batch[name][start].as_py() for name in ("file", "part", "is_last_part")), batch[start:end]
+
+
+def _finish_records(batch: pa.RecordBatch, unfinished: list[bytes]) -> pa.Array:
+    """The records that end among these lines. `unfinished` holds the lines of one that began before or goes on."""
+    lines, runs, done = batch["line"], [], 0
+    for start in [*([0] if unfinished else []), *np.flatnonzero(batch["opens"])]:
+        if start < done:
+            continue
+        runs.append(lines[done:start])
+        for done in range(start + 1, len(lines) + 1):
+            unfinished.append(lines[done - 1].as_py())
+            if len(unfinished) > 1 and not _STILL_QUOTED.fullmatch(unfinished[-1]):
+                runs.append(pa.array([b"\n".join(unfinished)]))
+                unfinished.clear()
+                break
+    records = pa.concat_arrays([*runs, lines[done:]])
+    records = pc.if_else(pc.ends_with(records, "\r"), pc.binary_slice(records, 0, -1), records)
+    return records.filter(pc.not_equal(records, b""))
+
+
+def _record_batch(file: int, records: pa.Array, problem: str | None = None) -> pa.RecordBatch:
+    files, problems = np.full(len(records), file, np.int32), pa.repeat(pa.scalar(problem, pa.string()), len(records))
+    return pa.record_batch({"file": files, "record": records, "problem": problems})

@@ -17,6 +17,8 @@ from rxlake.functions.text import null_if_token
 DELIMITERS = (",", ";", "\t", "|")
 RECORDS_PER_BLOCK = 2000
 
+NOT_UTF8, EMPTY = "not UTF-8", "empty"
+
 # In these patterns <D> stands for the delimiter.
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"?+'
@@ -61,7 +63,7 @@ def open_files(files: DataFrame, delimiter: str | None = None) -> DataFrame:
     decoded = files.withColumn("text", F.regexp_replace(F.try_validate_utf8(raw), _BEFORE_HEADER, "")).drop("content")
     text = F.col("text")
     described = decoded.withColumns({
-        "problem": F.when(text.isNull(), "not UTF-8").when(text == "", "empty"),
+        "problem": F.when(text.isNull(), NOT_UTF8).when(text == "", EMPTY),
         "delimiter": F.lit(delimiter) if delimiter else _commonest_delimiter(F.substring_index(text, "\n", 1)),
     })
     return described.withColumn("header", split_fields(F.regexp_substr(text, _pattern(_RECORD))))
@@ -73,35 +75,30 @@ def deal_out(frame: DataFrame) -> DataFrame:
     return frame.repartition(max(cores, frame.rdd.getNumPartitions()))
 
 
-def record_count() -> Column:
-    """For opened files: the number of data records, which is not the number of lines."""
-    records = F.regexp_count("text", _pattern(_RECORD))
-    return F.greatest(records - 1, F.lit(0)).cast("long")
-
-
-def read_records(opened: DataFrame, *carried: ColumnOrName, only_if: Column | None = None) -> DataFrame:
+def read_records(
+    opened: DataFrame, *carried: ColumnOrName, only_if: Column | None = None, with_headers: bool = False
+) -> DataFrame:
     """One row per data record of opened files: the `carried` per-file columns, `record_no` from 1, and `cells`.
 
     `only_if` leaves out files by what opening them found. A filter would be pushed down and open them twice.
+    `with_headers` gives every file a further row with `record_no` 0, even if it is unreadable.
     """
     text = F.col("text") if only_if is None else F.when(only_if, F.col("text"))
     block = _pattern(rf"(?:{_RECORD}(?:\r?\n)*+){{1,{RECORDS_PER_BLOCK}}}+")
     per_file = opened.select(*carried, "delimiter", text.alias("text"))
     names = per_file.columns[:-2]
     blocks = per_file.select(
-        *names, "delimiter", F.posexplode(F.regexp_extract_all("text", block, 0)).alias("block_no", "block")
+        *names, "delimiter", F.posexplode_outer(F.regexp_extract_all("text", block, 0)).alias("block_no", "block")
     )
     records = deal_out(blocks).select(
         *names,
         "delimiter",
         "block_no",
-        F.posexplode(F.regexp_extract_all("block", _pattern(_RECORD), 0)).alias("place", "record"),
+        F.posexplode_outer(F.regexp_extract_all("block", _pattern(_RECORD), 0)).alias("place", "record"),
     )
-    return records.select(
-        *names,
-        (F.col("block_no").cast("long") * RECORDS_PER_BLOCK + F.col("place")).alias("record_no"),
-        split_fields("record").alias("cells"),
-    ).where("record_no > 0")
+    number = F.coalesce(F.col("block_no").cast("long") * RECORDS_PER_BLOCK + F.col("place"), F.lit(0))
+    numbered = records.select(*names, number.alias("record_no"), split_fields("record").alias("cells"))
+    return numbered if with_headers else numbered.where("record_no > 0")
 
 
 @reusable

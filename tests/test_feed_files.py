@@ -14,7 +14,16 @@ from rxlake.plans.ingest.aggregate import COMMON_KEY
 from rxlake.sources.delimited import RECORDS_PER_BLOCK
 from rxlake.sources.outputs import OutputFolder
 from tests.plain_files import is_number, parsed_files, value_of
-from tests.support import as_files, assert_same_rows, read_rows, rows_of, run_statement, tuples_of, write_tables
+from tests.support import (
+    as_files,
+    assert_same_rows,
+    plan_of,
+    read_rows,
+    rows_of,
+    run_statement,
+    tuples_of,
+    write_tables,
+)
 
 HOSPITAL_HEADER = "YEAR_MONTH,ODS_CODE,VMP_SNOMED_CODE,TOTAL_QUANITY_IN_VMP_UNIT,INDICATIVE_COST"
 
@@ -100,7 +109,39 @@ def test_a_real_file_split_over_tasks_keeps_its_header_and_every_record(spark, t
     assert api.feed_file_audit(spark, str(tmp_path)).first().raw_row_count == 200
 
 
-def test_columns_are_checked_and_counted_by_type(spark, files_dir):
+def test_a_table_and_a_folder_agree_on_bare_returns_and_quoted_breaks_at_any_split(spark, tmp_path, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    records = '202301,RA,a\rb,5\r\n202301,"R\n\n""B"",\r\n"x,"c\nd",7\n\n202301,RC,4" gauze,1\n'
+    files = {
+        "SCMD_PROVISIONAL_1.csv": f'YEAR_MONTH,ODS_CODE,"NO\nTE",INDICATIVE_COST\n{records * 20}202301,"open\nend',
+        "SCMD_PROVISIONAL_2.csv": f"{HOSPITAL_HEADER}\n{records * 5}202301,Ré".encode("latin-1"),
+    }
+    (tmp_path / "landed").mkdir()
+    for file in as_files(files):
+        (tmp_path / "landed" / file["path"]).write_bytes(file["content"])
+    table_dir = write_tables(tmp_path / "table", feed_files=as_files(files))
+    for base_dir, split_bytes in ((table_dir, 2**20), (f"{tmp_path}/landed", 2**20), (f"{tmp_path}/landed", 100)):
+        configure("spark.sql.files.maxPartitionBytes", str(split_bytes))
+        aggregate = api.ingest_feed_files(spark, base_dir, feeds=["SCMD"])
+        assert tuples_of(aggregate.select("ods_code", "actual_cost")) == [
+            ('R\n\n"B",\r\nx', 140), ("RA", 100), ("RC", 20), ("open\nend", 0),
+        ]
+
+
+def test_ingest_makes_one_pass_over_the_files(spark, odd_dir, tmp_path, configure, monkeypatch):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    (tmp_path / "SCMD_PROVISIONAL_1.csv").write_text(ODD_FILES["199901/SCMD_PROVISIONAL_big.csv"])
+    plans, frame_type = [], type(spark.range(0))
+    writer = frame_type.write
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(plan_of(rows)) or writer.fget(rows)))
+    for base_dir in (odd_dir, str(tmp_path)):
+        api.ingest_feed_files(spark, base_dir, feeds=["SCMD"])
+    assert re.findall(r"feed_files\.parquet|FileScan (?:text|csv|binaryFile)", "".join(plans)) == [
+        "feed_files.parquet", "FileScan text",
+    ]
+
+
+def test_columns_are_checked_and_counted_by_type(spark, files_dir, base_dir):
     expected = []
     for feed, path, header, records in files_of(files_dir):
         present = {name.replace("REGIONAL_OFFICE", "REGION") if feed.name == "EPD" else name for name in header or []}
@@ -110,7 +151,8 @@ def test_columns_are_checked_and_counted_by_type(spark, files_dir):
         kinds = ["empty" if not cells else "number" if all(map(is_number, cells)) else "text" for cells in columns]
         counts = map(kinds.count, ("number", "text", "empty"))
         expected.append((path, feed.name, "|".join(missing), not missing, *counts))
-    assert tuples_of(api.required_columns_check(spark, files_dir)) == sorted(expected)
+    checked = tuples_of(api.required_columns_check(spark, base_dir))
+    assert [(path.rpartition("/landed/")[2], *rest) for path, *rest in checked] == sorted(expected)
 
 
 def test_strict_check_names_the_missing_columns(spark, odd_dir):
@@ -118,6 +160,14 @@ def test_strict_check_names_the_missing_columns(spark, odd_dir):
         api.required_columns_check(spark, odd_dir, strict=True)
 
 
+def test_strict_check_counts_every_invalid_file_and_refuses_empty_ones(spark, tmp_path):
+    for number in range(11):
+        (tmp_path / f"EPD_{number}.csv").touch()
+    (tmp_path / "SCMD_PROVISIONAL_1.csv").write_text(HOSPITAL_HEADER.replace("ODS_CODE", "TRUST"))
+    with pytest.raises(MissingColumnsError, match=r"^12 files lack required columns \(.*NIC, ODS_CODE.*The first 10"):
+        api.required_columns_check(spark, str(tmp_path), strict=True)
+
+
 def test_ledger_keeps_earlier_runs_and_reports_a_feed_without_files(spark, odd_dir, tmp_path):
     api.ingest_run_ledger(spark, odd_dir, tmp_path, feeds=["scmd"])
     prescribing, hospitals = sorted(api.ingest_run_ledger(spark, odd_dir, tmp_path).collect(), key=lambda row: row.feed)
@@ -137,14 +187,14 @@ def test_ledger_keeps_earlier_runs_and_reports_a_feed_without_files(spark, odd_d
 
 
 def test_a_failing_feed_does_not_stop_the_others(spark, odd_dir, monkeypatch):
-    real = jobs.aggregate_feed
+    real = jobs.conform
 
-    def failing_for_prescribing(lines, feed):
+    def failing_for_prescribing(lines, feed, *extra):
         if feed.name == "EPD":
             raise RuntimeError("broken on purpose")
-        return real(lines, feed)
+        return real(lines, feed, *extra)
 
-    monkeypatch.setattr(jobs, "aggregate_feed", failing_for_prescribing)
+    monkeypatch.setattr(jobs, "conform", failing_for_prescribing)
     assert tuples_of(api.ingest_feed_files(spark, odd_dir).select("feed")) == [("SCMD",)]
     with pytest.raises(RuntimeError, match="broken on purpose"):
         api.ingest_feed_files(spark, odd_dir, feeds=["EPD"])

@@ -1,7 +1,9 @@
 """From a folder of real files all the way to a report."""
 
 from rxlake import api
-from tests.support import tuples_of
+from rxlake.sources.outputs import OutputFolder
+from rxlake.sources.tables import read_table
+from tests.support import as_files, moment, tuples_of, write_tables
 from tests.workbooks import text_row, workbook
 
 GENERIC, OLD_CODE, PRESENTATION = "35908211000001104", "300000001", "0101010C0AAAAAA"
@@ -29,13 +31,16 @@ LANDED = {
 }
 
 
-def test_imported_files_serve_the_reports(spark, tmp_path):
-    landed, data_dir = tmp_path / "landed", str(tmp_path / "data")
-    landed.mkdir()
-    for name, content in LANDED.items():
-        (landed / name).write_bytes(content.encode() if isinstance(content, str) else content)
+def land(folder, files) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
 
-    assert dict(api.import_source_tables(spark, str(landed), data_dir).collect()) == {
+
+def test_imported_files_serve_the_reports_and_can_be_imported_again(spark, tmp_path):
+    landed, data_dir = land(tmp_path / "landed", LANDED), str(tmp_path / "data")
+    assert dict(api.import_source_tables(spark, landed, data_dir).collect()) == {
         "epd_lines": 2, "pca_lines": 0, "scmd_lines": 2, "bnf_hierarchy": 1, "trust_register": 4,
         "code_crosswalk": 2, "vmp_supersessions": 2, "price_concessions": 1,
     }
@@ -45,3 +50,41 @@ def test_imported_files_serve_the_reports(spark, tmp_path):
     ]
     exposure = api.practice_shortage_exposure(spark, data_dir)
     assert tuples_of(exposure.select("practice_code", "shortage_items")) == [("A1", 2), ("B1", 0)]
+
+    more = {
+        "EPD_202504.csv": "YEAR_MONTH\n202504\n",
+        "EPD_latin.csv": "YEAR_MONTH\né\n".encode("latin-1"),
+        "trusts_empty.csv": "",
+        "loose.xlsx": sheet(("dm+d SNOMED id", "Full BNF"), ("42", "0202")),
+    }
+    land(tmp_path / "landed", more)
+    again = dict(api.import_source_tables(spark, landed, data_dir, loose_headers=True).collect())
+    assert again["code_crosswalk"] == again["epd_lines"] == read_table(spark, data_dir, "epd_lines").count() == 3
+    assert api.resolve_snomed_codes(spark, data_dir).where("snomed_code = '42'").first().bnf_code == "0202"
+    skipped = OutputFolder(spark, data_dir).read_log("skipped_files").collect()
+    assert {(file.path.rpartition("/")[2], file.problem) for file in skipped} >= {
+        ("EPD_latin.csv", "not UTF-8"), ("trusts_empty.csv", "empty"),
+    }
+
+
+def test_mapping_files_are_resolved_by_loose_headers(spark, tmp_path):
+    files = {
+        "a/old.csv": "Product code;BNF\n1;from old\n2;from old\n3;only here\n",
+        "a/new.CSV": "BNF name,Old SNOMED,BNF Code,SNOMED Code (VMP),BNF Code\n"
+        "x,9, 01.0 ,1,y\nx,9,second,1,y\nx,9,NA,2,y\n",
+        "a/tied.XLSX": sheet(("SCTID", "BNFCode"), ("2", "loses"), ("4", "n/a"), ("nan", "04")),
+        "b/tied.xlsx": sheet(("dm/d product", "bnf"), ("2.0", "02")),
+        "b/~$tied.xlsx": "lock",
+        "b/broken.xlsx": "not a workbook",
+        "b/trusts.csv": "ODS Code,BNF\nRA,1\n",
+        "b/empty.csv": "",
+        "b/notes.txt": "SNOMED,BNF\n5,05\n",
+    }
+    saved = [file | {"modified_at": moment(1 if "old" in file["path"] else 2)} for file in as_files(files)]
+    assert tuples_of(api.resolve_mapping_files(spark, write_tables(tmp_path, lookup_files=saved), tmp_path)) == [
+        ("1", "01", "a/new.CSV", "snomed_code_vmp", "bnf_code"),
+        ("2", "02", "b/tied.xlsx", "dm_d_product", "bnf"),
+        ("3", "only here", "a/old.csv", "product_code", "bnf"),
+    ]
+    skipped = OutputFolder(spark, tmp_path).read_log("skipped_files").select("path")
+    assert tuples_of(skipped) == [("b/broken.xlsx",), ("b/empty.csv",), ("b/trusts.csv",), ("b/~$tied.xlsx",)]
