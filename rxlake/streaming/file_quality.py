@@ -2,18 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from rxlake.feeds import SCMD
 from rxlake.functions.months import file_period, valid_month
 from rxlake.functions.numbers import to_number
+from rxlake.operators.frames import sum_by
 from rxlake.plans.ingest.revisions import key_problem
+from rxlake.sources.monthly_table import MonthlyTable
 from rxlake.sources.outputs import OutputFolder
-from rxlake.sources.tables import small_table
-from rxlake.streaming.runner import Pace, run, stream_lines
+from rxlake.sources.scratch import held
+from rxlake.streaming.runner import Pace, into_table, run, stream_lines
 
 REASONS = ("bad_month", "blank_key", "bad_measure")
 
+_COUNTS = ("line_count", *(f"{kind}_lines" for kind in (*REASONS, "accepted", "negative", "late")))
+
 
 def with_reason(lines: DataFrame) -> DataFrame:
     """Add the first of `REASONS` for which a hospital line is rejected; it is null for an accepted line."""
@@ -36,6 +39,33 @@ def scorecard(judged: DataFrame) -> DataFrame:
     )
 
 
+class CheckedLines:
+    """Hospital lines under `root`: the accepted ones as `table`, with their quarantine and scorecard beside them.
+
+    One commit adds a batch to all three, so they agree wherever a run stops.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = MonthlyTable(spark, root)
+
+    def add(self, lines: DataFrame, **notes: int) -> None:
+        """Judge a batch, which is read once. Only its own files get further counts."""
+        with held(with_reason(lines)) as judged:
+            counts = self.table.write_page("scorecard", scorecard(judged))
+            rejected = self.table.write_page("quarantine", judged.where("reason IS NOT NULL"))
+            self.table.append(judged.where("reason IS NULL").drop("reason"), **counts.note, **rejected.note, **notes)
+
+    def quarantine(self) -> DataFrame:
+        """The rejected lines, unchanged, with their `reason`."""
+        names = (*SCMD.columns, "source_file", "reason")
+        return self.table.read_pages("quarantine", ", ".join(f"{name} string" for name in names))
+
+    def scorecard(self) -> DataFrame:
+        """The counts of every delivered file over all batches."""
+        schema = ", ".join(["source_file string", *(f"{name} bigint" for name in _COUNTS)])
+        return sum_by(self.table.read_pages("scorecard", schema), ["source_file"], _COUNTS)
+
+
 def stream_file_quality(
     spark: SparkSession,
     data_dir: str,
@@ -45,28 +75,9 @@ def stream_file_quality(
 ) -> DataFrame:
     """Sort arriving hospital lines into accepted and quarantined ones, and return the scorecard of each file.
 
-    `SCMD_accepted_lines` and `SCMD_quarantined_lines` are plain Parquet tables, appended to exactly once by
-    Spark's file sink. The scorecard is stream state, and is stored after every batch.
+    `CheckedLines` reads all three from `SCMD_checked_lines` in the output folder.
     """
     pace = Pace(files_per_batch, interval)
-    output = OutputFolder(spark, out_dir)
-    judged = with_reason(stream_lines(spark, data_dir, SCMD, pace))
-    scores = scorecard(judged)
-
-    def writer(rows: DataFrame, name: str) -> DataStreamWriter:
-        return rows.writeStream.option("checkpointLocation", f"{output.root}/progress/{name}")
-
-    def appended(rows: DataFrame, name: str) -> DataStreamWriter:
-        return writer(rows, name).format("parquet").option("path", f"{output.root}/{name}")
-
-    def store_scores(rows: DataFrame, _batch: int) -> None:
-        output.save("SCMD_scorecard", rows, csv=False)
-
-    run(
-        pace,
-        appended(judged.where("reason IS NULL").drop("reason"), "SCMD_accepted_lines"),
-        appended(judged.where("reason IS NOT NULL"), "SCMD_quarantined_lines"),
-        writer(scores, "SCMD_scorecard").outputMode("complete").foreachBatch(store_scores),
-    )
-    stored = output.load("SCMD_scorecard")
-    return small_table(spark, [], scores.schema) if stored is None else stored
+    checked = CheckedLines(spark, f"{OutputFolder(spark, out_dir).root}/SCMD_checked_lines")
+    run(pace, into_table(stream_lines(spark, data_dir, SCMD, pace), checked.table, checked.add))
+    return checked.scorecard()

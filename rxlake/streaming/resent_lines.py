@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.feeds import EPD
+from rxlake.functions.months import PARTITION, month_partition
 from rxlake.functions.numbers import TOTAL_TYPE, number_or_zero
 from rxlake.functions.text import or_empty
 from rxlake.operators.frames import sum_by
 from rxlake.operators.selection import top_rows
-from rxlake.sources.monthly_table import MonthlyTable, month_partition
+from rxlake.sources.monthly_table import MonthlyTable
 from rxlake.sources.outputs import OutputFolder
 from rxlake.streaming.runner import Pace, into_table, run, stored_rows, stream_lines
 
@@ -36,11 +37,14 @@ def _month_totals(lines: DataFrame) -> DataFrame:
 def keep_new_lines(table: MonthlyTable, lines: DataFrame, **notes: int) -> None:
     """Append one copy of each line that the table lacks, and record all that was received, in one commit."""
     received = table.write_page("received", _month_totals(lines), months=F.collect_set(month_partition()))
-    marked = lines.withColumn("fingerprint", fingerprint(EPD.columns))
-    fresh = top_rows(marked, ["source_file"], 1, "copy_no", per=["fingerprint"]).drop("copy_no")
+    marked = lines.withColumns({"fingerprint": fingerprint(EPD.columns), "is_new": F.lit(True)})
     if table.exists:
-        fresh = fresh.join(table.read(set(received.measured["months"])), "fingerprint", "left_anti")
-    table.append(fresh, **received.note, **notes)
+        known = table.read(set(received.measured["months"])).selectExpr("year_month", "fingerprint", "false AS is_new")
+        marked = marked.unionByName(known, allowMissingColumns=True)
+    # A stored fingerprint ranks before its copies. The one shuffle leaves the lines in the order of their partitions.
+    marked = marked.withColumn(PARTITION, month_partition())
+    firsts = top_rows(marked, ["is_new", "source_file"], 1, "copy_no", per=[PARTITION, "fingerprint"])
+    table.append(firsts.where("is_new").drop("is_new", "copy_no"), **received.note, **notes)
 
 
 def stream_drop_resent_lines(

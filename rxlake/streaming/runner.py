@@ -56,18 +56,14 @@ def into_table(stream: DataFrame, table: MonthlyTable, commit: Callable[..., Non
     return stream.writeStream.foreachBatch(commit_once).option("checkpointLocation", f"{table.root}/progress")
 
 
-def run(pace: Pace, *writers: DataStreamWriter) -> None:
-    """Run the streams side by side until all have ended. If one fails, the others are stopped."""
+def run(pace: Pace, writer: DataStreamWriter) -> None:
+    """Run the stream until it ends, fails or is interrupted."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    queries = []
+    query = writer.trigger(**trigger).start()
     try:
-        for writer in writers:
-            queries.append(writer.trigger(**trigger).start())
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def stored_rows(table: MonthlyTable, like: DataFrame) -> DataFrame:

@@ -1,11 +1,16 @@
 """Streams give the batch result whatever the batch boundaries, across restarts and repeated batches."""
 
+from pathlib import Path
+
 import pytest
 
 from rxlake import api
 from rxlake.sources.monthly_table import MonthlyTable
+from rxlake.sources.tables import read_table
+from rxlake.streaming.file_quality import CheckedLines
+from rxlake.streaming.resent_lines import keep_new_lines
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, rows_of, run_statement, write_table, write_tables
+from tests.support import assert_same_rows, plan_of, rows_of, run_statement, write_table, write_tables
 
 STREAMS = {
     "stream_ingest_epd": "epd_lines",
@@ -53,9 +58,10 @@ def test_monitor_also_works_with_lookups_too_large_to_broadcast(spark, awkward_d
 def test_every_hospital_line_is_accepted_or_quarantined_once(spark, tmp_path):
     scores = run_with_a_restart(spark, "stream_file_quality", tmp_path / "data", tmp_path / "out")
     assert_same_rows(scores, run_statement(tmp_path / "data", "stream_file_quality"))
-    accepted = spark.read.parquet(f"{tmp_path}/out/SCMD_accepted_lines")
-    assert accepted.count() == sum(file["accepted_lines"] for file in scores)
-    reasons = spark.read.parquet(f"{tmp_path}/out/SCMD_quarantined_lines").groupBy("reason").count()
+    checked = CheckedLines(spark, f"{tmp_path}/out/SCMD_checked_lines")
+    assert checked.table.read().count() == sum(file["accepted_lines"] for file in scores)
+    assert len(list((tmp_path / "out").rglob("offsets"))) == 1
+    reasons = checked.quarantine().groupBy("reason").count()
     assert dict(reasons.collect()) == {
         reason: sum(file[f"{reason}_lines"] for file in scores) for reason in ("bad_month", "blank_key", "bad_measure")
     }
@@ -68,6 +74,25 @@ def test_copies_are_recognised_across_batches_and_restarts(spark, tmp_path):
     assert kept.count() == kept.distinct().count() == sum(month["kept_lines"] for month in months)
 
 
+def test_a_batch_of_resent_lines_is_shuffled_once(spark, awkward_dir, tmp_path, monkeypatch):
+    table, lines, plans = MonthlyTable(spark, str(tmp_path)), read_table(spark, awkward_dir, "epd_lines"), []
+    keep_new_lines(table, lines)
+    monkeypatch.setattr(table, "_write", lambda rows: plans.append(plan_of(rows)) or {})
+    keep_new_lines(table, lines)
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
+def test_an_upsert_leaves_nothing_behind(spark, tmp_path):
+    def leftovers():
+        scratch = set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/table-*"))
+        return scratch, set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    table, before = MonthlyTable(spark, str(tmp_path)), leftovers()
+    for _ in range(2):
+        table.upsert(spark.range(3).selectExpr("'202301' AS year_month"), lambda stored, added: stored.union(added))
+    assert table.read().count() == 6 and all(now <= then for now, then in zip(leftovers(), before))
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_without_files_gives_no_rows(spark, tmp_path, name):
     write_tables(tmp_path, code_crosswalk=[], vmp_supersessions=[], price_concessions=[])
