@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rxlake.feeds import EPD
 from rxlake.functions.months import month_number, month_start, month_text, months_from
-from rxlake.functions.numbers import ratio, sum_where, to_number
+from rxlake.functions.numbers import or_zero, ratio, sum_where, to_number
 from rxlake.functions.text import non_blank
 from rxlake.operators.frames import parse_or_drop
 from rxlake.plans.reports.costs import totals_by_month
@@ -79,28 +79,34 @@ def excess_cost(episodes: DataFrame, facts: DataFrame) -> DataFrame:
 def substitution(episodes: DataFrame, facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per episode: monthly items of the product and of its substance's other generics, before and during it.
 
-    The others are the substance's total less the product, so products are never paired with each other.
+    Items are averaged over the months that the feed delivered, and are null if there are none. The others are the
+    substance's total less the product, so products are never paired with each other.
     """
     substance = "bnf_chemical_substance_code"
-    products = materialize(with_attributes(totals_by_month(facts, "vmp_amp", measures=["items"]), dimension, substance))
+    totals = totals_by_month(facts, "vmp_amp", measures=["items"])
+    products = materialize(with_attributes(totals, dimension, substance, how="left"))
     substances = products.groupBy(substance, "month_start").agg(F.sum("items").alias("all_items"))
     own = products.selectExpr("vmp_amp AS vmp", "month_start", "items")
-    spans = _episode_months(episodes).join(products.selectExpr("vmp_amp AS vmp", substance).distinct(), "vmp")
-    months = spans.join(substances, [substance, "month_start"])
-    months = months.join(own, ["vmp", "month_start"], "left").fillna(0, "items")
-
-    during = F.col("during")
-    amounts = {"own": F.col("items"), "other": F.col("all_items") - F.col("items")}
-    periods = {"before": (~during, F.lit(BASELINE_MONTHS)), "during": (during, F.max("month_count"))}
-    rates = months.where(F.col(substance) != "").groupBy("vmp", "start_month", "end_month", substance).agg(*(
-        ratio(sum_where(within, items), length).alias(f"{whose}_items_{when}")
-        for whose, items in amounts.items()
-        for when, (within, length) in periods.items()
-    ))
+    described = products.where(F.col(substance) != "").selectExpr("vmp_amp AS vmp", substance).distinct()
+    # A feed has at most 1,200 months.
+    delivered = F.broadcast(products.select("month_start").distinct())
+    spans = _episode_months(episodes).join(delivered, "month_start").join(described, "vmp")
+    months = spans.join(substances, [substance, "month_start"], "left").join(own, ["vmp", "month_start"], "left")
+
+    amounts = {"own": or_zero("items"), "other": or_zero("all_items") - or_zero("items")}
+    periods = {"before": ~F.col("during"), "during": F.col("during")}
+    rates = months.groupBy("vmp", "start_month", "end_month", substance).agg(
+        F.count("all_items").alias("prescribed_months"),
+        *(
+            ratio(sum_where(within, items), F.count_if(within)).alias(f"{whose}_items_{when}")
+            for whose, items in amounts.items()
+            for when, within in periods.items()
+        ),
+    )
     before, after = (
         ratio(f"other_items_{when}", F.expr(f"own_items_{when} + other_items_{when}")) for when in periods
     )
-    return rates.withColumn("share_shift", after - before)
+    return rates.where("prescribed_months > 0").drop("prescribed_months").withColumn("share_shift", after - before)
 
 
 def shortage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,11 +120,12 @@ def shortage_excess_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return excess_cost(find_episodes(warehouse.source("price_concessions")), warehouse.clean_amounts([EPD]))
 
 
-def shortage_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortage_substitution(spark: SparkSession, data_dir: str, with_repeats: bool = False) -> DataFrame:
     """Show whether prescribers moved to other generics of the same substance while a product was short.
 
     `share_shift` is the change in the others' share of the substance's items; above 0, demand moved away.
+    `with_repeats` adds the repeat prescriptions to the prescribing feed.
     """
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, with_repeats=with_repeats)
     episodes = find_episodes(warehouse.source("price_concessions"))
     return substitution(episodes, warehouse.clean_amounts([EPD]), warehouse.dimension)

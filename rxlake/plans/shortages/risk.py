@@ -51,8 +51,8 @@ def _market_changes(facts: DataFrame) -> DataFrame:
     """Per feed, product and month, how unit cost and quantity compare with the median of the six months before."""
 
     def change(value: str) -> str:
-        log_ratio = f"ln(try_divide({value}, percentile({value}, 0.5) {_months_back('vmp_amp, feed', 6, 1)}))"
-        return f"least(greatest(coalesce({log_ratio}, 0), -1), 1)"
+        norm = f"percentile({value}, 0.5) {_months_back('vmp_amp, feed', 6, 1)}"
+        return f"coalesce(ln(try_divide({value}, {norm})), 0)"
 
     totals = totals_by_month(facts.withColumn("cost", feed_cost()), "vmp_amp", measures=["cost", "total_quantity"])
     return totals.repartition("vmp_amp").selectExpr(
@@ -65,15 +65,19 @@ def _market_changes(facts: DataFrame) -> DataFrame:
     )
 
 
-def risk_examples(facts: DataFrame, concessions: DataFrame) -> DataFrame:
-    """Per product and `year_month` that follows a month with facts: the `FACTORS`, and the outcome `in_shortage`."""
+def risk_examples(facts: DataFrame, concessions: DataFrame, further: DataFrame | None = None) -> DataFrame:
+    """Per product and `year_month` that follows a month with facts: the `FACTORS`, and the outcome `in_shortage`.
+
+    `further` lists (`vmp_amp`, `month_start`) that are to be followed by an example even if they have no facts.
+    """
     listed = parse_or_drop(shortage_months(concessions), month_start=month_start("year_month"))
-    events = _market_changes(facts).unionByName(
-        listed.selectExpr("vmp_amp", "month_start", "1 AS listed"), allowMissingColumns=True
-    )
+    events = _market_changes(facts)
+    for more in (listed.selectExpr("vmp_amp", "month_start", "1 AS listed"), further):
+        events = events if more is None else events.unionByName(more, allowMissingColumns=True)
     feeds = {feed.name.lower(): f"feed = '{feed.name}'" for feed in FEEDS}
     months = events.repartition("vmp_amp").groupBy("vmp_amp", "month_start").agg(
         F.expr("coalesce(max(listed), 0) AS listed"),
+        F.expr("any(listed IS NULL) AS wanted"),
         F.expr("count(feed) AS feeds"),
         F.expr("sum(cost) AS cost"),
         F.expr(" + ".join(f"sum(IF({is_feed}, volume_change, 0))" for is_feed in feeds.values())).alias("volume"),
@@ -81,16 +85,16 @@ def risk_examples(facts: DataFrame, concessions: DataFrame) -> DataFrame:
     )
     examples = months.withColumn("year_month", month_text(F.add_months("month_start", 1))).selectExpr(
         *_KEY,
-        "feeds",
+        "wanted",
         f"coalesce(max(listed) {_months_back('vmp_amp', -1, -1)}, 0) AS in_shortage",
         "double(listed) AS in_shortage_last_month",
         f"double(listed * sum(listed) {_months_back('vmp_amp', 5, 0)}) AS shortage_length",
         f"(1 - listed) * sum(listed) {_months_back('vmp_amp', 11, 0)} / 12 AS earlier_shortages",
         *(f"(1 - listed) * greatest({name}_price, 0) AS {name}_price_rise" for name in feeds),
-        "try_divide(volume, feeds) AS volume_change",
+        "volume / greatest(feeds, 1) AS volume_change",
         "log1p(greatest(cost, 0)) AS market_size",
     )
-    return examples.where("feeds > 0").drop("feeds")
+    return examples.where("wanted").drop("wanted")
 
 
 @dataclass(frozen=True)

@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxlake.functions.months import month_number, month_text
+from rxlake.functions.months import month_number, month_start, month_text, months_from
+from rxlake.functions.numbers import percent, ratio
 from rxlake.functions.text import non_blank
 from rxlake.operators.frames import parse_or_drop
 from rxlake.plans.reports.costs import feed_cost, totals_by_month
-from rxlake.plans.warehouse.catalog import Warehouse
+from rxlake.plans.warehouse.catalog import REPEATS_TABLE, Warehouse
+from rxlake.plans.warehouse.cleaning import shortage_months
+from rxlake.sources.scratch import materialize
+from rxlake.sources.tables import has_table
 
 NORM_MONTHS = 6
 MIN_PRICE_MONTHS = 3
+# One month of the norm may be missing, be it a month that the feed lacks or the first month of a stock-out.
+MIN_VOLUME_MONTHS = 5
 
 # Local volumes are noisy, so a change must also be this many standard deviations of the board's own variation.
 # With a norm of six months, chance gives that about once in a hundred.
@@ -18,64 +24,129 @@ MIN_VOLUME_DEVIATIONS = 4.4
 _MIN_LOG_SPREAD = 0.05
 
 _LOCALITY = ("vmp_amp", "icb_code")
+_SERIES = (*_LOCALITY, "feed")
 
 
-def _with_norms(facts: DataFrame) -> DataFrame:
-    """Per feed, generic, board and concession-free month: cost, quantity, and what was usual in the months before."""
-    placed = parse_or_drop(facts, icb_code=non_blank("icb_code")).where("generic_shortage = 0")
-    costed = placed.withColumn("cost", feed_cost()).repartition(*_LOCALITY)
-    months = totals_by_month(costed, *_LOCALITY, measures=["cost", "total_quantity"])
-    priced = months.where("cost > 0 AND total_quantity > 0").selectExpr(
-        "feed", *_LOCALITY, "month_start", "double(cost) AS cost", "double(total_quantity) AS quantity"
+def _local_months(facts: DataFrame, concessions: DataFrame) -> DataFrame:
+    """Cost and quantity per feed, generic, board and concession-free month.
+
+    A month that the feed delivered without a line for the series has quantity 0, for as long as the series could
+    have a norm. So has a month of net returns. A month that the whole feed lacks has no row.
+    """
+    costed = facts.withColumns({"icb_code": non_blank("icb_code"), "cost": feed_cost()})
+    totals = materialize(totals_by_month(costed, *_LOCALITY, measures=["cost", "total_quantity"]))
+    before_next = F.add_months(F.lead("month_start").over(Window.partitionBy(*_SERIES).orderBy("month_start")), -1)
+    until = F.least(before_next, F.add_months("month_start", NORM_MONTHS - MIN_VOLUME_MONTHS + 1))
+    spans = totals.dropna(subset="icb_code").repartition(*_LOCALITY).withColumn("until", until)
+    filled = spans.select("*", F.posexplode(months_from("month_start", "until"))).selectExpr(
+        "feed",
+        *_LOCALITY,
+        "col AS month_start",
+        "IF(pos = 0, double(cost), 0) AS cost",
+        "IF(pos = 0, greatest(double(total_quantity), 0), 0) AS quantity",
     )
-    before = Window.partitionBy(*_LOCALITY, "feed").orderBy("month_no").rangeBetween(-NORM_MONTHS, -1)
-    log_quantity = F.log("quantity")
-    spread = F.greatest(F.stddev(log_quantity).over(before), F.lit(_MIN_LOG_SPREAD))
-    return priced.withColumn("month_no", month_number("month_start")).withColumns({
-        "norm_months": F.count("*").over(before),
-        "usual_price": F.percentile(F.expr("cost / quantity"), 0.5).over(before),
-        "usual_quantity": F.avg("quantity").over(before),
-        "deviations": (log_quantity - F.avg(log_quantity).over(before)) / spread,
+    # Three feeds have at most 1,200 months each.
+    delivered = F.broadcast(totals.select("feed", "month_start").distinct())
+    months = filled.join(delivered, ["feed", "month_start"]).withColumn("year_month", month_text("month_start"))
+    return months.join(shortage_months(concessions), ["year_month", "vmp_amp"], "left_anti")
+
+
+def _with_norms(months: DataFrame) -> DataFrame:
+    """Add what was usual in those of the previous months that had any volume."""
+    before = Window.partitionBy(*_SERIES).orderBy("month_no").rangeBetween(-NORM_MONTHS, -1)
+    price, volume = F.expr("IF(cost > 0 AND quantity > 0, cost / quantity, NULL)"), F.expr("nullif(quantity, 0)")
+    spread = F.greatest(F.stddev(F.log1p(volume)).over(before), F.lit(_MIN_LOG_SPREAD))
+    return months.withColumns({"month_no": month_number("month_start"), "price": price}).withColumns({
+        "price_months": F.count("price").over(before),
+        "usual_price": F.percentile("price", 0.5).over(before),
+        "usual_quantity": F.avg(volume).over(before),
+        "regular": F.count(volume).over(before) >= MIN_VOLUME_MONTHS,
+        "deviations": (F.log1p("quantity") - F.avg(F.log1p(volume)).over(before)) / spread,
     })
 
 
-def local_changes(facts: DataFrame) -> DataFrame:
+def local_changes(facts: DataFrame, concessions: DataFrame) -> DataFrame:
     """Per generic, care board and month without a concession: price and volume against the board's own norm.
 
-    The norm is that of the concession-free months among the previous six. Three are enough to judge a price, but
-    `volume_deviations` needs all six. Each feed is compared with itself, as their units differ, and the feeds are
-    then combined by their usual cost.
+    The norm is that of the concession-free months with volume among the previous six. Three are enough to judge a
+    price, and five to judge a volume, which may have fallen to nothing. Each feed is compared with itself, as their
+    units differ, and the feeds are then combined by their usual cost.
     """
-    compared = _with_norms(facts).where(F.col("norm_months") >= MIN_PRICE_MONTHS)
-    deviations = F.when(F.col("norm_months") == NORM_MONTHS, F.col("deviations"))
-    return compared.groupBy(*_LOCALITY, month_text("month_start").alias("year_month")).agg(
+    normed = _with_norms(_local_months(facts, concessions))
+    compared = normed.where(f"price_months >= {MIN_PRICE_MONTHS} AND (regular OR price IS NOT NULL)")
+
+    def at_usual_prices(quantity: str) -> str:
+        return f"sum(({quantity}) * usual_price) FILTER (WHERE regular)"
+
+    return compared.groupBy(*_LOCALITY, "year_month").agg(
         F.expr("int(count(*)) AS feeds_compared"),
         F.expr("sum(cost) AS cost"),
-        F.expr("sum(cost) / sum(quantity * usual_price) AS price_ratio"),
-        F.expr("sum(quantity * usual_price) / sum(usual_quantity * usual_price) AS volume_ratio"),
-        F.try_divide(F.sum(deviations), F.sqrt(F.count(deviations))).alias("volume_deviations"),
+        F.expr("sum(price * quantity) / sum(usual_price * quantity) FILTER (WHERE price IS NOT NULL) AS price_ratio"),
+        F.expr(f"{at_usual_prices('quantity')} / {at_usual_prices('usual_quantity')} AS volume_ratio"),
+        # One unit more on both sides keeps the log finite at a stock-out.
+        F.expr(f"ln({at_usual_prices('quantity + 1')} / {at_usual_prices('usual_quantity + 1')}) AS volume_change"),
+        F.expr("try_divide(sum(deviations) FILTER (WHERE regular), sqrt(count_if(regular))) AS volume_deviations"),
     )
 
 
-def find_signals(changes: DataFrame, price_rise: float, volume_factor: float) -> DataFrame:
-    """The local changes that give a `signal`, with a `strength` that is 1 at the threshold of a single sign.
+def with_signals(changes: DataFrame, price_rise: float, volume_factor: float) -> DataFrame:
+    """Add each local change's `signal`, which may be empty, and a `strength` that is 1 at a single sign's threshold.
 
     Stock running out shows as a `price_rise` or a `volume_drop`, and stockpiling as a `volume_surge`.
     """
     price = F.log(float(price_rise), "price_ratio")
-    volume = F.when(F.abs("volume_deviations") >= MIN_VOLUME_DEVIATIONS, F.log(float(volume_factor), "volume_ratio"))
+    unusual = F.abs("volume_deviations") >= MIN_VOLUME_DEVIATIONS
+    volume = F.when(unusual, F.col("volume_change") / F.log(F.lit(volume_factor)))
     signs = {"price_rise": price, "volume_drop": -volume, "volume_surge": volume}
     return changes.withColumns({
         "signal": F.concat_ws("+", *(F.when(size >= 1, name) for name, size in signs.items())),
         "strength": sum(F.when(size >= 1, size).otherwise(0.0) for size in signs.values()),
-    }).where("strength > 0")
+    })
+
+
+def track_record(signals: DataFrame, concessions: DataFrame, lead_months: int) -> DataFrame:
+    """Per `signal`, `none` included: how often a concession followed within `lead_months`, and the `lift` over chance.
+
+    Months too close to the end of the concession list for their outcome to be known are left out.
+    """
+    listed = parse_or_drop(shortage_months(concessions), month_start=month_start("year_month"))
+    leading = listed.withColumn("lead", F.explode(F.sequence(F.lit(1), F.lit(lead_months)))).select(
+        "vmp_amp", month_text(F.add_months("month_start", -F.col("lead"))).alias("year_month"), F.lit(1).alias("hit")
+    )
+    last_known = listed.select(month_text(F.add_months(F.max("month_start"), -lead_months)))
+    judged = signals.where(F.col("year_month") <= last_known.scalar())
+    outcomes = judged.join(leading.distinct(), ["vmp_amp", "year_month"], "left")
+    kinds = outcomes.groupBy(F.expr("IF(signal = '', 'none', signal) AS signal")).agg(
+        F.count("*").alias("cases"), F.count("hit").alias("followed_cases")
+    )
+    # There are six kinds of signal at most.
+    chance = ratio(*(F.sum(name).over(Window.partitionBy()) for name in ("followed_cases", "cases")))
+    return kinds.withColumns({
+        "followed_pct": percent("followed_cases", "cases"), "lift": ratio(ratio("followed_cases", "cases"), chance)
+    })
 
 
 def local_shortage_signals(
-    spark: SparkSession, data_dir: str, price_rise: float = 1.15, volume_factor: float = 3.0
+    spark: SparkSession, data_dir: str, price_rise: float = 1.15, volume_factor: float = 2.0, with_repeats: bool = False
 ) -> DataFrame:
     """List the generics, care boards and months in which price or volume left its local norm before any concession.
 
-    A signal uses only its own and earlier months, so past ones can be held against what followed.
+    A signal uses only its own and earlier months, so past ones can be held against what followed. `with_repeats`
+    adds the repeat prescriptions to the prescribing feed; being steady, they show a fall in volume best.
+    """
+    warehouse = Warehouse(spark, data_dir, with_repeats=with_repeats)
+    changes = local_changes(warehouse.clean_facts(), warehouse.source("price_concessions"))
+    return with_signals(changes, price_rise, volume_factor).where("strength > 0")
+
+
+def signal_track_record(
+    spark: SparkSession, data_dir: str, price_rise: float = 1.15, volume_factor: float = 2.0, lead_months: int = 2
+) -> DataFrame:
+    """Show which local signals deserve attention: how much more often than by chance a shortage followed each kind.
+
+    Repeat prescriptions are part of the prescribing feed here, if the folder has them.
     """
-    return find_signals(local_changes(Warehouse(spark, data_dir).clean_facts()), price_rise, volume_factor)
+    warehouse = Warehouse(spark, data_dir, with_repeats=has_table(spark, data_dir, REPEATS_TABLE))
+    concessions = warehouse.source("price_concessions")
+    signals = with_signals(local_changes(warehouse.clean_facts(), concessions), price_rise, volume_factor)
+    return track_record(signals, concessions, lead_months)

@@ -6,14 +6,15 @@ import numpy as np
 import pytest
 
 from rxlake import api
-from rxlake.plans.shortages.risk import FACTORS
-from rxlake.plans.shortages.signals import find_signals, local_changes
+from rxlake.plans.shortages.risk import FACTORS, risk_examples
+from rxlake.plans.shortages.signals import local_changes, with_signals
 from rxlake.sources.tables import small_table
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, month, rows_of, run_statement, tuples_of, write_tables
 
 KEY = ["vmp_amp", "year_month"]
 NEXT_MONTH = {f"{month(number):%Y%m}": f"{month(number + 1):%Y%m}" for number in range(29)}
+USUAL = [(100, 100), (105, 105), (95, 95)] * 2
 
 
 @pytest.fixture(scope="module")
@@ -59,36 +60,80 @@ def test_risk_ignores_its_own_and_later_months(spark, awkward_dir, tmp_path):
     assert_same_rows(until_april(write_tables(tmp_path, **tables)), until_april(awkward_dir))
 
 
-def test_each_kind_of_local_change_gives_its_signal(spark):
-    usual = [(100, 100, 0), (105, 105, 0), (95, 95, 0)] * 2
-    boards = {
-        "calm": [*usual, (104, 102, 0)],
-        "dearer": [*usual, (150, 100, 0)],
-        "dearer and scarce": [*usual, (30, 20, 0)],
-        "stockpiling": [*usual, (400, 400, 0)],
-        "already announced": [*usual, (300, 100, 1)],
-        "too new": [*usual[:2], (300, 100, 0)],
-        "erratic": [(1, 1, 0), (900, 900, 0)] * 4,
-        "returns only": [*usual, (-50, -10, 0)],
-        " ": [*usual, (150, 100, 0)],
-    }
+def signals_of(spark, boards, announced=()):
+    """The signals of series given as (cost, quantity) per month, or None for a month without a line."""
     rows = [
-        ("EPD", "generic", board, f"{month(step):%Y%m}", Decimal(0), Decimal(cost), Decimal(quantity), flag)
+        ("EPD", board, board, f"{month(step):%Y%m}", Decimal(0), *map(Decimal, figures))
         for board, months in boards.items()
-        for step, (cost, quantity, flag) in enumerate(months)
+        for step, figures in enumerate(months)
+        if figures
     ]
-    schema = (
-        "feed string, vmp_amp string, icb_code string, year_month string, "
-        "nic decimal, actual_cost decimal, total_quantity decimal, generic_shortage int"
-    )
-    signals = find_signals(local_changes(small_table(spark, rows, schema)), price_rise=1.15, volume_factor=3.0)
-    assert tuples_of(signals.select("icb_code", "year_month", "signal", "price_ratio", "volume_ratio")) == [
+    keys = "feed string, vmp_amp string, icb_code string, year_month string"
+    facts = small_table(spark, rows, f"{keys}, nic decimal, actual_cost decimal, total_quantity decimal")
+    changes = local_changes(facts, small_table(spark, announced, "year_month string, vmp string"))
+    signals = with_signals(changes, price_rise=1.15, volume_factor=3.0).where("strength > 0")
+    return tuples_of(signals.select("icb_code", "year_month", "signal", "price_ratio", "volume_ratio"))
+
+
+def test_each_kind_of_local_change_gives_its_signal(spark):
+    boards = {
+        "calm": [*USUAL, (104, 102)],
+        "dearer": [*USUAL, (150, 100)],
+        "dearer and scarce": [*USUAL, (30, 20)],
+        "stockpiling": [*USUAL, (400, 400)],
+        "already announced": [*USUAL, (300, 100)],
+        "announced and gone": USUAL,
+        "too new": [*USUAL[:2], (300, 100)],
+        "erratic": [(1, 1), (900, 900)] * 3 + [(1, 1)],
+        "no line": USUAL,
+        "nothing issued": [*USUAL, (0, 0)],
+        "returns only": [*USUAL, (-50, -10)],
+        " ": [*USUAL, (150, 100)],
+    }
+    assert signals_of(spark, boards, [("202307", "already announced"), ("202307", "announced and gone")]) == [
         ("dearer", "202307", "price_rise", 1.5, 1.0),
         ("dearer and scarce", "202307", "price_rise+volume_drop", 1.5, 0.2),
+        ("no line", "202307", "volume_drop", None, 0.0),
+        ("nothing issued", "202307", "volume_drop", None, 0.0),
+        ("returns only", "202307", "volume_drop", None, 0.0),
         ("stockpiling", "202307", "volume_surge", 1.0, 4.0),
     ]
 
 
+def test_a_month_that_the_whole_feed_lacks_gives_no_signal(spark):
+    boards = {"calm": [*USUAL, None, (100, 100)], "gone afterwards": [*USUAL, None, None]}
+    assert signals_of(spark, boards) == [("gone afterwards", "202308", "volume_drop", None, 0.0)]
+
+
+def test_a_price_factor_is_the_plain_log_of_any_rise(spark):
+    rows = [
+        ("EPD", product, f"{month(step):%Y%m}", Decimal(0), Decimal(cost), Decimal(1))
+        for product, costs in {"tripled": (1, 3), "hundredfold": (1, 100)}.items()
+        for step, cost in enumerate(costs)
+    ]
+    schema = "feed string, vmp_amp string, year_month string, nic decimal, actual_cost decimal, total_quantity decimal"
+    examples = risk_examples(small_table(spark, rows, schema), small_table(spark, [], "year_month string, vmp string"))
+    rises = dict(examples.where("year_month = '202303'").select("vmp_amp", "epd_price_rise").collect())
+    assert rises == pytest.approx({"tripled": np.log(3), "hundredfold": np.log(100)})
+
+
+def test_with_repeat_prescriptions_falls_in_volume_precede_shortages_too(spark, sample_dir):
+    lift = dict(api.signal_track_record(spark, sample_dir).select("signal", "lift").collect())
+    assert lift["none"] < 1 and lift["volume_drop"] > 1.5 and lift["price_rise"] > 10
+
+
+def test_the_watchlist_is_calibrated_and_ranked_by_cost_at_risk(spark, large_sample_dir):
+    watched = api.shortage_watchlist(spark, large_sample_dir).toPandas().sort_values("watch_rank")
+    products = watched[["vmp_amp", "in_shortage_now", "risk"]].drop_duplicates()
+    mean_risk = products.groupby("in_shortage_now").risk.mean()
+    assert products.vmp_amp.is_unique and mean_risk[1] > 5 * mean_risk[0]
+    assert 0.5 < products.risk.mean() / products.in_shortage_now.mean() < 2
+    np.testing.assert_allclose(watched.cost_at_risk, watched.risk * watched.recent_cost.astype(float) / 3)
+    for _, ranking in watched.groupby(["icb_code", "in_shortage_now"]):
+        assert list(ranking.watch_rank) == list(range(1, len(ranking) + 1))
+        assert ranking.cost_at_risk.is_monotonic_decreasing
+
+
 def test_price_signals_precede_shortages_far_more_often_than_chance(spark, sample_dir):
     shortages = listed(sample_dir)
 
