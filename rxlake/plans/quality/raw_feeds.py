@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxlake.feeds import EPD, FACT_MEASURES, FEEDS, PCA, SCMD, Feed
 from rxlake.functions.months import file_period, month_number, month_start, valid_month
 from rxlake.functions.numbers import number_or_zero, percent, ratio, sum_where, to_number
-from rxlake.functions.text import is_blank, non_blank
+from rxlake.functions.text import is_blank, non_blank, strip
 from rxlake.operators import profiling
 from rxlake.operators.frames import parse_or_drop, row_for_each, stack
 from rxlake.operators.lookup import Lookup
@@ -71,7 +71,7 @@ def month_parse_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table with months: how many parse, examples that do not, and the months missing from its range."""
     names = [*(feed.table for feed in FEEDS), "price_concessions"]
     tables = zip(names, read_tables(spark, data_dir, *names))
-    months = stack({name: table.selectExpr("year_month AS value") for name, table in tables}, "table_name")
+    months = stack({name: table.select(strip("year_month").alias("value")) for name, table in tables}, "table_name")
     checked = profiling.check_months(profiling.value_counts(months, ["table_name"]), ["table_name"])
     parsed = F.col("filled_count") - F.col("bad_count")
     return row_for_each(checked, ["table_name"], [(name,) for name in names]).select(
