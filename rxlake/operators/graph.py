@@ -18,6 +18,8 @@ from rxlake.sources.scratch import materialize_and_measure
 # Task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_EDGES_AT_ONCE = 500_000
+
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow `source` -> `target` links, one per source, to the first node that has no link.
@@ -52,12 +54,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass sends a node's edges to one partition, and every task merges what it can see connected into one
     representative. The representatives that share a node are linked in the next, smaller graph. Rebalancing splits
-    the edges of a hub over tasks, and a node has at most one representative per task.
+    the edges of a hub over tasks, and a task takes on a bounded number of edges at a time.
     """
     levels = []
     for seed in count():
         both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct().hint("rebalance", "a")
-        merged = both_ways.mapInPandas(partial(_merge_partition, seed=seed), "node string, root string")
+        in_order = both_ways.sortWithinPartitions("a")
+        merged = in_order.mapInPandas(partial(_merge_partition, seed=seed), "node string, root string")
         roots = merged.groupBy("node").agg(F.array_sort(F.collect_set("root")).alias("roots"))
         level, tally = materialize_and_measure(roots, torn=F.count_if(F.size("roots") > 1))
         levels.append(level.selectExpr("node", "roots[0] AS component"))
@@ -73,11 +76,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_partition(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
-    """Give each node of one partition the member of its local component that has the least seeded hash."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pd.concat(batches)
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _EDGES_AT_ONCE:
+            yield _merge_edges(pd.concat(held), seed)
+            held = []
+    if held:
+        yield _merge_edges(pd.concat(held), seed)
+
+
+def _merge_edges(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
+    """Give each node the member of its component among these edges that has the least seeded hash."""
     ends, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
     by_hash = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}"))
     nodes, (a, b) = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
@@ -86,4 +96,4 @@ def _merge_partition(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+    return pd.DataFrame({"node": nodes, "root": nodes[root]})
