@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 
 DEFAULT_SEED = 42
 
+PARTITION_ROWS_SETTING = "spark.rxlake.trainingRowsPerPartition"
+DEFAULT_PARTITION_ROWS = 20_000
+
 
 class TrainingSet:
     """Rows to learn from, told apart by `key`. They are read several times, so they should come from a table."""
@@ -19,9 +22,10 @@ class TrainingSet:
         """The key and the given columns, laid out in a way that depends only on the rows themselves.
 
         MLlib draws its random numbers per partition and row, so a seed alone would not give the same model on
-        another cluster, after a lost executor, or when unrelated rows change. The number of partitions grows with
-        the square root of the rows: 2 for ten thousand, 20 for a million and 2,000 for ten billion.
+        another cluster, after a lost executor, or when unrelated rows change. A partition has about as many rows
+        as `spark.rxlake.trainingRowsPerPartition` says.
         """
-        partitions = max(1, math.ceil(math.sqrt(self.count) / 50))
-        rows = self.rows.selectExpr(*self.key, *columns)
+        per_partition = int(self.rows.sparkSession.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS)))
+        partitions = max(1, math.ceil(self.count / per_partition))
+        rows = self.rows.selectExpr(*dict.fromkeys([*self.key, *columns]))
         return rows.repartition(partitions, *self.key).sortWithinPartitions(*self.key)

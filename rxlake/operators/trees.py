@@ -1,123 +1,188 @@
-"""Three kinds of regression-tree ensemble behind one interface, all trained by MLlib."""
+"""Three kinds of regression-tree ensemble behind one interface."""
 
 import json
+import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxlake.operators.randomized_trees import RandomizedTrees, grow_randomized_trees
 from rxlake.operators.training import TrainingSet
 from rxlake.sources import filesystem
+from rxlake.sources.scratch import shared_folder
 
 RANDOM_FOREST, GRADIENT_BOOSTING, RANDOMIZED_TREES = "RandomForest", "GradientBoosting", "RandomizedTrees"
 
-_CUTS_PER_FEATURE = 6
+# The search for an ensemble's size starts here, and doubles while that lowers the error by this share.
+FIRST_SIZES = {RANDOM_FOREST: 128, GRADIENT_BOOSTING: 32, RANDOMIZED_TREES: 128}
+WORTHWHILE_GAIN = 0.005
+
+DEFAULT_CUT_QUANTILES = 4096
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How to grow an ensemble. `max_features` is the share of candidate splits that each node may choose from."""
+    """How to grow an ensemble.
+
+    Without `n_estimators`, `choose_size` finds the number of trees, up to `max_estimators`. `max_features` is the
+    share of the features that a node tries, and `subsample` the share of the rows that a tree sees; a forest draws
+    them with replacement unless `bootstrap` is false. A split must lower its node's mean squared error by
+    `min_impurity_decrease`. Randomised trees draw their cuts among `cut_quantiles` quantiles of each feature.
+    """
 
     kind: str
-    n_estimators: int
     max_depth: int
     min_samples_leaf: int
-    max_features: float
+    max_features: float = 1.0
+    n_estimators: int | None = None
     learning_rate: float | None = None
+    subsample: float | None = None
+    bootstrap: bool | None = None
+    min_impurity_decrease: float = 0.0
+    cut_quantiles: int | None = None
+    max_estimators: int = 1024
+
+    def with_size(self, n_estimators: int | None) -> "TreeSettings":
+        """These settings with the given number of trees, if one is given."""
+        return self if n_estimators is None else replace(self, n_estimators=n_estimators)
 
     def as_dict(self) -> dict:
-        """The settings that apply to this kind."""
-        return {name: value for name, value in asdict(self).items() if name != "kind" and value is not None}
+        """The settings that shape an ensemble of this kind."""
+        shaping = {name: value for name, value in asdict(self).items() if name not in ("kind", "max_estimators")}
+        return {name: value for name, value in shaping.items() if value is not None}
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A trained ensemble. Each of its `inputs` is a feature, with the cut at which it is tested if it has one.
-
-    `ensemble` is None if there was nothing to learn from; such a model predicts 0.
-    """
+    """A trained ensemble. `ensemble` is None if there was nothing to learn from; such a model predicts 0."""
 
     settings: TreeSettings
-    inputs: Sequence[tuple[str, float | None]]
-    ensemble: GBTRegressionModel | RandomForestRegressionModel | None
+    features: Sequence[str]
+    ensemble: GBTRegressionModel | RandomForestRegressionModel | RandomizedTrees | None
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction as the column `output`."""
         if self.ensemble is None:
             return rows.withColumn(output, F.lit(0.0))
-        predicted = self.ensemble.transform(rows.withColumn("features", _vector(self.inputs)))
+        if isinstance(self.ensemble, RandomizedTrees):
+            return rows.withColumn(output, self.ensemble.prediction(self.features))
+        predicted = self.ensemble.transform(_with_vector(rows, self.features))
         return predicted.drop("features").withColumnRenamed("prediction", output)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the error reduction achieved by the splits."""
-        shares = dict.fromkeys((feature for feature, _ in self.inputs), 0.0)
-        if self.ensemble is not None:
-            for (feature, _), share in zip(self.inputs, self.ensemble.featureImportances.toArray()):
-                shares[feature] += float(share)
-        return shares
+        if self.ensemble is None:
+            return dict.fromkeys(self.features, 0.0)
+        if isinstance(self.ensemble, RandomizedTrees):
+            gains = np.bincount(self.ensemble.feature, self.ensemble.gain, len(self.features))
+        else:
+            gains = self.ensemble.featureImportances.toArray()
+        return dict(zip(self.features, (gains / (gains.sum() or 1)).tolist()))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder."""
-        if self.ensemble is not None:
+        """Write the model, with its settings, to a new folder."""
+        trained = self.ensemble is not None
+        description = {"settings": asdict(self.settings), "features": self.features, "trained": trained}
+        if isinstance(self.ensemble, RandomizedTrees):
+            description["nodes"] = self.ensemble.as_lists()
+        elif trained:
             self.ensemble.save(f"{path}/ensemble")
-        description = {"settings": asdict(self.settings), "inputs": self.inputs, "trained": self.ensemble is not None}
         filesystem.write_text(spark, f"{path}/model.json", json.dumps(description))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
         """Read a model that `save` wrote."""
         description = json.loads(filesystem.read_text(spark, f"{path}/model.json"))
-        settings = TreeSettings(**description["settings"])
-        stored_as = GBTRegressionModel if settings.kind == GRADIENT_BOOSTING else RandomForestRegressionModel
-        ensemble = stored_as.load(f"{path}/ensemble") if description["trained"] else None
-        return cls(settings, [tuple(entry) for entry in description["inputs"]], ensemble)
+        settings, ensemble = TreeSettings(**description["settings"]), None
+        if "nodes" in description:
+            ensemble = RandomizedTrees(**{name: np.array(values) for name, values in description["nodes"].items()})
+        elif description["trained"]:
+            stored_as = GBTRegressionModel if settings.kind == GRADIENT_BOOSTING else RandomForestRegressionModel
+            ensemble = stored_as.load(f"{path}/ensemble")
+        return cls(settings, description["features"], ensemble)
 
 
 def fit_trees(training: TrainingSet, features: Sequence[str], settings: TreeSettings, seed: int) -> TreeModel:
-    """Train on rows with a `label`, a `weight` and finite double `features`.
-
-    MLlib has no extremely randomised trees. They are made from its forest: every tree sees all rows, and the inputs
-    are yes-or-no tests at randomly drawn cuts, of which each node is offered a random few.
-    """
-    inputs = [(feature, None) for feature in features]
+    """Train `n_estimators` trees on rows with a `label`, a positive `weight` and finite double `features`."""
     if not training.count or not features:
-        return TreeModel(settings, inputs, None)
+        return TreeModel(settings, features, None)
+    if settings.kind == RANDOMIZED_TREES:
+        return TreeModel(settings, features, _fit_randomized(training, features, settings, seed))
     shape = {
         "maxDepth": settings.max_depth,
         "minInstancesPerNode": settings.min_samples_leaf,
+        "minInfoGain": settings.min_impurity_decrease,
         "featureSubsetStrategy": str(float(settings.max_features)),
+        "subsamplingRate": settings.subsample or 1.0,
         "weightCol": "weight",
         "seed": seed,
     }
     if settings.kind == GRADIENT_BOOSTING:
         learner = GBTRegressor(maxIter=settings.n_estimators, stepSize=settings.learning_rate, **shape)
+        _allow_checkpoints(training.rows.sparkSession)
     elif settings.kind == RANDOM_FOREST:
-        learner = RandomForestRegressor(numTrees=settings.n_estimators, **shape)
-    elif settings.kind == RANDOMIZED_TREES:
-        learner = RandomForestRegressor(numTrees=settings.n_estimators, bootstrap=False, maxBins=2, **shape)
-        inputs = _random_cuts(training, features, seed)
+        bootstrap = settings.bootstrap is not False
+        learner = RandomForestRegressor(numTrees=settings.n_estimators, bootstrap=bootstrap, **shape)
     else:
         raise ValueError(f"unknown kind of ensemble {settings.kind!r}")
-    rows = training.in_stable_order("label", "weight", *features).withColumn("features", _vector(inputs))
-    return TreeModel(settings, inputs, learner.fit(rows))
+    rows = _with_vector(training.in_stable_order("label", "weight", *features), features)
+    return TreeModel(settings, features, learner.fit(rows))
 
 
-def _random_cuts(training: TrainingSet, features: Sequence[str], seed: int) -> list[tuple[str, float]]:
-    """For each feature, its values in a few training rows of its own, so that cuts fall where the data are."""
+def choose_size(
+    training: TrainingSet, validation: TrainingSet, features: Sequence[str], settings: TreeSettings, seed: int
+) -> int:
+    """The number of trees with the least weighted absolute error on the `validation` rows.
+
+    The ensemble is doubled for as long as its second half still helps. Boosting is scored after every step.
+    """
+    size, errors = min(FIRST_SIZES[settings.kind], settings.max_estimators), {}
+    if not (training.count and validation.count and features):
+        return size
+    while True:
+        model = fit_trees(training, features, settings.with_size(size), seed)
+        if settings.kind == GRADIENT_BOOSTING:
+            steps = model.ensemble.evaluateEachIteration(_with_vector(validation.rows, features), "absolute")
+            errors = dict(enumerate(steps, 1))
+        else:
+            predicted = model.predict(validation.rows, "predicted")
+            errors[size] = predicted.selectExpr("sum(weight * abs(predicted - label)) / sum(weight)").first()[0]
+        at_half = min((error for trees, error in errors.items() if 2 * trees <= size), default=math.inf)
+        if size == settings.max_estimators or min(errors.values()) >= (1 - WORTHWHILE_GAIN) * at_half:
+            # Beyond ten decimals an error depends on the order in which tasks finish.
+            return min(errors, key=lambda trees: round(errors[trees], 10))
+        size = min(2 * size, settings.max_estimators)
+
+
+def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(features)})")))
+
+
+def _allow_checkpoints(spark: SparkSession) -> None:
+    """Boosting cuts its ever longer lineage only if the context has a checkpoint folder."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
+def _fit_randomized(
+    training: TrainingSet, features: Sequence[str], settings: TreeSettings, seed: int
+) -> RandomizedTrees:
     shuffled = training.rows.orderBy(F.xxhash64(F.lit(seed), *training.key))
-    drawn = shuffled.select(*features).take(_CUTS_PER_FEATURE * len(features))
-    return [
-        (feature, cut)
-        for number, feature in enumerate(features)
-        for cut in sorted({row[feature] for row in drawn[number::len(features)] or drawn})
-    ]
-
-
-def _vector(inputs: Sequence[tuple[str, float | None]]) -> Column:
-    values = f"array({', '.join(feature for feature, _ in inputs)})"
-    if cuts := ", ".join(f"{cut!r}D" for _, cut in inputs if cut is not None):
-        values = f"zip_with({values}, array({cuts}), (value, cut) -> double(value > cut))"
-    return array_to_vector(F.expr(values))
+    drawn = shuffled.select(*features).limit(settings.cut_quantiles or DEFAULT_CUT_QUANTILES).toArrow()
+    rows = training.in_stable_order("label", "weight", f"array({', '.join(features)}) AS features")
+    return grow_randomized_trees(
+        rows.select("label", "weight", "features"),
+        quantiles=np.sort(np.array(drawn.columns, float)),
+        trees=settings.n_estimators,
+        max_depth=settings.max_depth,
+        min_leaf=settings.min_samples_leaf,
+        min_gain=settings.min_impurity_decrease,
+        cuts=math.ceil(settings.max_features * len(features)),
+        seed=seed,
+    )

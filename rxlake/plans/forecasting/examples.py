@@ -25,10 +25,10 @@ FEATURES = {
 MODEL_FEATURES = (*FEATURES, "log_scale", "volatility_12")
 EXAMPLE_KEY = (*PRODUCT_SERIES.keys, "month_start", "months_ahead")
 SELECTED_FEATURE_COUNT = 25
+# The scale of a series that cost nothing, or next to nothing, for a year.
+SMALLEST_SCALE = 0.01
 
 _UNITLESS_PREFIXES = ("value_pct_change", "value_vs", "momentum", "quarter")
-# Labels are capped at this many times the series' scale, so that one keying error cannot steer a model.
-_LABEL_LIMIT = 3
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ def forecast_examples(costs: DataFrame, horizon: int = 1) -> DataFrame:
         "targets",
         "double(cost) AS last_cost",
         f"({year[0]} + ({' + '.join(year[:3])}) / 3 + ({' + '.join(year)}) / 6) / 4 AS anchor",
-        f"greatest(({' + '.join(f'abs({value})' for value in year)}) / 12, 0.01D) AS scale",
+        f"greatest(({' + '.join(f'abs({value})' for value in year)}) / 12, {SMALLEST_SCALE}D) AS scale",
         f"({' + '.join(swings)}) / 11 AS volatility_12",
         *(f"double({formula}) AS {name}" for name, formula in FEATURES.items()),
     )
@@ -90,9 +90,11 @@ def next_month_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_examples(cost_series(spark, data_dir, PRIMARY_CARE)).where("cost IS NOT NULL")
 
 
-def model_inputs(examples: DataFrame) -> DataFrame:
+def model_inputs(examples: DataFrame, linear_range: float = 0.25) -> DataFrame:
     """Make examples of all sizes comparable: amounts in units of `scale`, and as `label` the anchor's error.
 
+    The label is the inverse hyperbolic sine of that error, which `predict_costs` undoes. It is linear up to about
+    `linear_range` times the scale and logarithmic beyond, so a keying error keeps its order but cannot steer a model.
     Larger series get more `weight`, as they matter more and are less noisy.
     """
     amounts = [name for name in (*FEATURES, "volatility_12") if not name.startswith(_UNITLESS_PREFIXES)]
@@ -102,8 +104,8 @@ def model_inputs(examples: DataFrame) -> DataFrame:
         "cost",
         "last_cost",
         "anchor",
-        "scale",
-        f"least(greatest((cost - anchor) / scale, -{_LABEL_LIMIT}), {_LABEL_LIMIT}) AS label",
+        f"{linear_range} * scale AS label_unit",
+        f"asinh((cost - anchor) / ({linear_range} * scale)) AS label",
         "sqrt(scale) AS weight",
         "ln(scale) AS log_scale",
         *(f"{name} / scale AS {name}" for name in amounts),

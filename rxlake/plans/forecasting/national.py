@@ -1,0 +1,211 @@
+"""National prescribing and dispensing cost, forecast as the sum of its products' forecasts.
+
+A national series has a few dozen points, too few to learn from. Its products have thousands between them.
+"""
+
+import logging
+from collections.abc import Mapping, Sequence
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rxlake.feeds import PRIMARY_CARE
+from rxlake.functions.accuracy import error_metrics, inverse_error_blend, mean_blend
+from rxlake.functions.numbers import or_zero
+from rxlake.operators.frames import union_all
+from rxlake.operators.series import complete_months
+from rxlake.operators.training import DEFAULT_SEED
+from rxlake.operators.trees import TreeModel, TreeSettings
+from rxlake.plans.forecasting.evaluation import IMPORTANCE_SCHEMA
+from rxlake.plans.forecasting.examples import SMALLEST_SCALE, Period, forecast_examples, model_inputs
+from rxlake.plans.forecasting.models import (
+    BOOSTING,
+    MEMBERS,
+    Fit,
+    of_feed,
+    predict_costs,
+    ranked_importances,
+    settings_used,
+    train,
+)
+from rxlake.plans.forecasting.outlook import HORIZON, INTERVAL, MIN_SERIES_MONTHS, look_ahead
+from rxlake.plans.reports.costs import feed_cost, totals_by_month
+from rxlake.plans.series.products import PRODUCT_SERIES
+from rxlake.plans.warehouse.catalog import Warehouse
+from rxlake.session import map_together
+from rxlake.sources.outputs import OutputFolder
+from rxlake.sources.scratch import materialize
+from rxlake.sources.tables import small_table
+
+log = logging.getLogger(__name__)
+
+SERIES_NAMES = {"EPD": "EPD_ActualCost", "PCA": "PCA_NIC"}
+SCORED_MONTHS = 4
+# A published forecast is kept within these multiples of the lowest and highest total of the past year.
+PLAUSIBLE_RANGE = (0.75, 1.25)
+
+# Forecasts that are added up must aim at the mean, so labels stay linear up to this many times a series' scale.
+_LINEAR_RANGE = 5
+
+
+class NationalCosts(NamedTuple):
+    """The series with enough months, each under its name in the column `feed`.
+
+    `months` lists those delivered. `totals` has their `cost`, and `inputs` the stored examples of the products.
+    """
+
+    months: Mapping[str, Sequence[date]]
+    totals: DataFrame
+    inputs: DataFrame
+
+
+def national_costs(facts: DataFrame, horizon: int) -> NationalCosts:
+    """Split the national series of primary-care facts into product series that add up to them.
+
+    A product that is absent from a delivered month cost nothing in it. A month that the whole feed lacks is unknown,
+    and repeats the month before. A product without any cost for a year gives no example, so whether it appears later
+    makes no difference.
+    """
+    costed = facts.withColumn("cost", feed_cost()).withColumnRenamed("vmp_amp", "product_code")
+    products = totals_by_month(costed, "product_code", measures=["cost"])
+    products = materialize(products.replace(SERIES_NAMES, subset="feed"))
+    # There are two series, of at most 1,200 months.
+    delivered = products.groupBy("feed").agg(F.array_sort(F.collect_set("month_start"))).collect()
+    months = {name: own for name, own in delivered if len(own) >= MIN_SERIES_MONTHS}
+    products = products.where(F.col("feed").isin(list(months)))
+
+    by_month = F.map_from_entries(F.collect_list(F.struct("month_start", "cost"))).alias("by_month")
+    calendar = small_table(facts.sparkSession, months.items(), "feed string, months array<date>")
+    grid = products.groupBy(*PRODUCT_SERIES.keys).agg(by_month).join(F.broadcast(calendar), "feed")
+    points = grid.withColumn("month_start", F.explode("months"))
+    points = points.withColumn("cost", or_zero(F.expr("by_month[month_start]")))
+    examples = forecast_examples(complete_months(points, PRODUCT_SERIES), horizon)
+    inputs = materialize(model_inputs(examples.where(F.col("scale") > SMALLEST_SCALE), _LINEAR_RANGE))
+    return NationalCosts(months, products.groupBy("feed", "month_start").agg(F.sum("cost").alias("cost")), inputs)
+
+
+def national_outlook(facts: DataFrame, settings: TreeSettings, seed: int, output: OutputFolder) -> DataFrame:
+    """Four months of each series: the model's own `model_value`, and `predicted_value` within the plausible range."""
+    months, totals, inputs = national_costs(facts, HORIZON)
+    latest = {name: own[-1] for name, own in months.items()}
+    forecasts = look_ahead(inputs, latest, settings, seed, output, "national")
+    sums = materialize(
+        forecasts.groupBy("feed", "month_start", "months_ahead").agg(F.sum("predicted_value").alias("model_value"))
+    )
+    errors = sums.join(totals, ["feed", "month_start"]).groupBy("feed").agg(
+        F.stddev(F.expr("model_value - cost")).alias("prediction_std")
+    )
+    last_year = "slice(sort_array(collect_list(struct(month_start, double(cost) AS cost)), false), 1, 12).cost"
+    history = totals.groupBy("feed").agg(F.expr(f"{last_year} AS year"), F.max("month_start").alias("latest"))
+    future = history.selectExpr(
+        "*", f"explode(transform(sequence(1, {HORIZON}), ahead -> add_months(latest, ahead))) AS month_start"
+    )
+    low, high = PLAUSIBLE_RANGE
+    plausible = f"least(greatest(model_value, {low} * array_min(year)), {high} * array_max(year))"
+    known = future.join(sums, ["feed", "month_start"], "left").join(errors, "feed", "left").fillna(0.0)
+    return known.withColumn("predicted_value", F.expr(f"IF(array_min(year) > 0, {plausible}, model_value)")).selectExpr(
+        "feed AS series", "month_start", "date_format(month_start, 'yyyy-MM') AS year_month", *INTERVAL, "model_value"
+    )
+
+
+def national_backtest(
+    facts: DataFrame, members: Sequence[TreeSettings], seed: int
+) -> tuple[DataFrame, dict[Fit, TreeModel]]:
+    """Each model's forecast of each series' last four months, one month ahead, and the tree models that made them.
+
+    The four months before are forecast likewise, by models of their own, to weigh the blend. Where no product has
+    the year of history that the trees need, they repeat the previous total.
+    """
+    months, totals, inputs = national_costs(facts, 1)
+    kinds = [settings.kind for settings in members]
+    tests, validations = (
+        {name: Period(own[-back * SCORED_MONTHS], own[-(back - 1) * SCORED_MONTHS - 1]) for name, own in months.items()}
+        for back in (1, 2)
+    )
+    scopes = [*tests.items(), *validations.items()]
+    models = train(inputs, [Fit(name, settings, period) for name, period in scopes for settings in members], seed)
+
+    def forecast(name: str, period: Period) -> DataFrame:
+        own = {settings.kind: models[Fit(name, settings, period)] for settings in members}
+        return predict_costs(of_feed(inputs, name).where(period.includes()), own)
+
+    no_rows = inputs.limit(0).withColumns(dict.fromkeys(kinds, F.lit(0.0)))
+    products = union_all([no_rows, *(forecast(*scope) for scope in scopes)])
+    sums = products.groupBy("feed", "month_start").agg(*(F.sum(kind).alias(kind) for kind in kinds))
+
+    series = Window.partitionBy("feed")
+    newest_first = series.orderBy(F.desc("month_start"))
+    timeline = totals.join(sums, ["feed", "month_start"], "left").withColumns(
+        {"age": F.row_number().over(newest_first), "LastMonth": F.lead("cost").over(newest_first).cast("double")}
+    )
+    timeline = timeline.where(F.col("age") <= 2 * SCORED_MONTHS)
+    timeline = timeline.withColumns({kind: F.coalesce(kind, "LastMonth") for kind in kinds})
+    misses = {f"{kind}_mae": F.expr(f"IF(age > {SCORED_MONTHS}, abs({kind} - cost), NULL)") for kind in kinds}
+    errors = {name: F.avg(miss).over(series) for name, miss in misses.items()}
+    blends = {"TreeEnsemble": mean_blend(kinds), "WeightedTreeEnsemble": inverse_error_blend(kinds, list(errors))}
+    blended = timeline.withColumns(errors).where(F.col("age") <= SCORED_MONTHS).withColumns(blends)
+    entries = (
+        f"struct('{model}' AS model, {model} AS predicted_value, "
+        f"{f'{model}_mae' if model in kinds else 'double(NULL)'} AS validation_mae)"
+        for model in (*kinds, *blends, "LastMonth")
+    )
+    by_model = blended.selectExpr("feed AS series", "month_start", "cost", f"inline(array({', '.join(entries)}))")
+    return by_model, {fit: model for fit, model in models.items() if fit.period == tests[fit.feed]}
+
+
+def forecast_national_costs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: TreeSettings = BOOSTING,
+    seed: int = DEFAULT_SEED,
+    n_estimators: int | None = None,
+) -> DataFrame:
+    """Forecast four months of national prescribing and dispensing cost; store the models and a table per series.
+
+    A forecast below 0.75 times the past year's lowest total, or above 1.25 times its highest, is moved to that
+    bound. Each such case goes to the `bounded_forecasts` log, and the stored tables keep the `model_value` too.
+    """
+    output = OutputFolder(spark, out_dir)
+    facts = Warehouse(spark, data_dir).clean_amounts(PRIMARY_CARE)
+    outlook = materialize(national_outlook(facts, settings.with_size(n_estimators), seed, output))
+    report_bounded(outlook, output)
+
+    def save(name: str) -> None:
+        output.save(f"{name}_predictions", outlook.where(F.col("series") == name), csv_order=["month_start"])
+
+    map_together(spark, save, SERIES_NAMES.values())
+    return outlook.drop("model_value")
+
+
+def report_bounded(outlook: DataFrame, output: OutputFolder) -> None:
+    """Log each of the outlook's eight forecasts that is a bound and not the model's value."""
+    bounded = outlook.where("predicted_value != model_value")
+    for forecast in bounded.select("series", "year_month", "model_value", "predicted_value").collect():
+        log.warning("%s %s: the model's %.0f is outside the plausible range, and is published as %.0f", *forecast)
+        output.note("bounded_forecasts", **forecast.asDict())
+
+
+def national_forecast_scores(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    members: Sequence[TreeSettings] = MEMBERS,
+    seed: int = DEFAULT_SEED,
+    n_estimators: int | None = None,
+) -> DataFrame:
+    """Score the tree models, their blends and repeating last month on the last four months of national cost.
+
+    Stores the scores, and each tree model's settings and feature importances.
+    """
+    output = OutputFolder(spark, out_dir)
+    facts = Warehouse(spark, data_dir).clean_amounts(PRIMARY_CARE)
+    forecasts, models = national_backtest(facts, [settings.with_size(n_estimators) for settings in members], seed)
+    forecasts = materialize(forecasts)
+    scores = forecasts.groupBy("series", "model").agg(*error_metrics("cost", "predicted_value"))
+    importances = small_table(spark, ranked_importances(models), IMPORTANCE_SCHEMA)
+    output.save("national_importances", importances.withColumnRenamed("feed", "series"))
+    output.save_document("national_settings", settings_used(models))
+    return forecasts.join(output.save("national_scores", scores).rows, ["series", "model"])
