@@ -51,7 +51,7 @@ _LINEAR_RANGE = 5
 
 
 class NationalCosts(NamedTuple):
-    """The series with enough months, each under its name in the column `feed`.
+    """The feeds with enough months for a forecast.
 
     `months` lists those delivered. `totals` has their `cost`, and `inputs` the stored examples of the products.
     """
@@ -69,8 +69,7 @@ def national_costs(facts: DataFrame, horizon: int) -> NationalCosts:
     makes no difference.
     """
     costed = facts.withColumn("cost", feed_cost()).withColumnRenamed("vmp_amp", "product_code")
-    products = totals_by_month(costed, "product_code", measures=["cost"])
-    products = materialize(products.replace(SERIES_NAMES, subset="feed"))
+    products = materialize(totals_by_month(costed, "product_code", measures=["cost"]))
     # There are two series, of at most 1,200 months.
     delivered = products.groupBy("feed").agg(F.array_sort(F.collect_set("month_start"))).collect()
     months = {name: own for name, own in delivered if len(own) >= MIN_SERIES_MONTHS}
@@ -105,7 +104,8 @@ def national_outlook(facts: DataFrame, settings: TreeSettings, seed: int, output
     low, high = PLAUSIBLE_RANGE
     plausible = f"least(greatest(model_value, {low} * array_min(year)), {high} * array_max(year))"
     known = future.join(sums, ["feed", "month_start"], "left").join(errors, "feed", "left").fillna(0.0)
-    return known.withColumn("predicted_value", F.expr(f"IF(array_min(year) > 0, {plausible}, model_value)")).selectExpr(
+    published = known.withColumn("predicted_value", F.expr(f"IF(array_min(year) > 0, {plausible}, model_value)"))
+    return published.replace(SERIES_NAMES, subset="feed").selectExpr(
         "feed AS series", "month_start", "date_format(month_start, 'yyyy-MM') AS year_month", *INTERVAL, "model_value"
     )
 
@@ -152,7 +152,8 @@ def national_backtest(
         for model in (*kinds, *blends, "LastMonth")
     )
     by_model = blended.selectExpr("feed AS series", "month_start", "cost", f"inline(array({', '.join(entries)}))")
-    return by_model, {fit: model for fit, model in models.items() if fit.period == tests[fit.feed]}
+    tested = {fit._replace(feed=SERIES_NAMES[fit.feed]): models[fit] for fit in models if fit.period == tests[fit.feed]}
+    return by_model.replace(SERIES_NAMES, subset="series"), tested
 
 
 def forecast_national_costs(
