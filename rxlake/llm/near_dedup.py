@@ -18,6 +18,8 @@ from rxlake.operators.frames import union_all
 from rxlake.operators.lookup import Lookup
 from rxlake.sources.scratch import materialize
 
+# A candidate shares this many of its buckets. One or two can come from a common passage alone.
+_SHARED_BUCKETS = 3
 _FOLLOWERS_PER_SALT = 1024
 # A block holds about `block_shingles` shingles; counting each document as this many at least also bounds its rows.
 _LEAST_WEIGHT = 512
@@ -57,7 +59,7 @@ def near_duplicate_groups(
         raise ValueError("the threshold must be above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(F.col(text_column).alias("text"), F.col(id_column).cast("long").alias("id"))
-    bands = bands_needed(threshold, band_rows, miss_probability)
+    bands = bands_needed(threshold, band_rows, _SHARED_BUCKETS, miss_probability)
     sketch = partial(_sketch, width=shingle_words, bands=bands, band_rows=band_rows)
     sketches = materialize(map_slices(texts, sketch, "id long, n_shingles long, digest binary, buckets array<long>"))
 
@@ -70,7 +72,9 @@ def near_duplicate_groups(
     hub_links = materialize(_links_to_hubs(members, sets, share))
     unsettled = materialize(_unsettled(members, hub_links))
     other_links = _links_in_tiles(_able_to_link(unsettled, sets, share), sets, share, block_shingles)
-    links = union_all([copies.selectExpr("id AS a", "first AS b"), hub_links.toDF("a", "b"), other_links])
+    links = union_all(
+        pairs.toDF("a", "b") for pairs in (copies.select("id", "first"), hub_links.select("id", "label"), other_links)
+    )
     return sketches.join(least_reachable(links), "id", "left").select(
         F.col("id").alias(id_column),
         "n_shingles",
@@ -119,13 +123,14 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     placed = sketches.selectExpr("id", "explode(buckets) AS bucket")
     shared = Lookup.measure(placed.groupBy("bucket").count().where("count > 1"), ["bucket"]).attach(placed, "inner")
     crowds = shared.groupBy("id").agg(F.sum("count").alias("crowd"), F.collect_set("bucket").alias("buckets"))
-    placed = materialize(crowds).selectExpr("id", "crowd", "explode(buckets) AS bucket")
-    hubs = placed.groupBy("bucket").agg(F.max(F.struct("crowd", F.col("id").alias("hub"))).alias("best"))
-    return Lookup.measure(hubs, ["bucket"]).attach(placed, "inner").select("id", "best.*").distinct()
+    candidates = materialize(crowds.where(F.size("buckets") >= _SHARED_BUCKETS))
+    placed = candidates.selectExpr("id", "crowd", "explode(buckets) AS bucket")
+    hubs = placed.groupBy("bucket").agg(F.expr("max(struct(crowd, id AS hub)) AS best"), F.count("*").alias("mates"))
+    return Lookup.measure(hubs.where("mates > 1"), ["bucket"]).attach(placed, "inner").select("id", "best.*").distinct()
 
 
 def _links_to_hubs(members: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
-    """The documents (`id`) that are similar to the most crowded of their hubs (`label`)."""
+    """Each `id` that is similar to the most crowded of its hubs (`label`), and how many of its shingles it `lacks`."""
     best = members.groupBy("id").agg(F.max(F.struct("crowd", "hub")).alias("best")).select("id", "best.*")
     # A hub has fewer followers than its crowd, and its set is sent once to each salt of them.
     pairs = best.where("id != hub").selectExpr(
@@ -135,33 +140,43 @@ def _links_to_hubs(members: DataFrame, sets: DataFrame, share: Fraction) -> Data
     sizes = pairs.join(sets, "id").join(hub_sets, ["hub", "salt"]).selectExpr(
         "id",
         "hub",
-        "bigint(size(shingles)) + size(hub_shingles) AS total",
-        # A generator keeps the filter below from repeating the intersection.
-        "explode(array(bigint(size(array_intersect(shingles, hub_shingles))))) AS common",
+        "bigint(size(shingles)) AS size",
+        "bigint(size(hub_shingles)) AS hub_size",
+        # A generator keeps the filter below from repeating the comparison.
+        "explode(array(size(array_except(hub_shingles, shingles)))) AS lacks",
     )
-    return sizes.where(_reaches(F.col("common"), F.expr("total - common"), share)).selectExpr("id", "hub AS label")
+    similar = _reaches(F.expr("hub_size - lacks"), F.expr("size + lacks"), share)
+    return sizes.where(similar).selectExpr("id", "hub AS label", "lacks")
 
 
 def _unsettled(members: DataFrame, hub_links: DataFrame) -> DataFrame:
     """The members of neighbourhoods with several labels. Those of the hub's own label are its `core`."""
-    labelled = members.join(hub_links.distinct(), "id", "left").selectExpr("hub", "id", "coalesce(label, id) AS label")
+    labelled = members.join(hub_links, "id", "left").selectExpr(
+        "hub", "id", "coalesce(label, id) AS label", "coalesce(lacks, 0) AS lacks"
+    )
     mixed = labelled.groupBy("hub").agg(
         F.expr("max(IF(id = hub, label, NULL)) AS hub_label"), F.expr("min(label) < max(label) AS mixed")
     )
     joined = Lookup.measure(mixed.where("mixed").drop("mixed"), ["hub"]).attach(labelled, "inner")
-    return joined.selectExpr("hub", "id", "label", "label = hub_label AS core")
+    return joined.selectExpr("hub", "id", "label", "lacks", "label = hub_label AS core")
 
 
 def _able_to_link(unsettled: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
-    """The members, with their set's `size`, that have at least `share` of their shingles under other labels too."""
-    shingles = sets.join(unsettled.select("id", "label").distinct(), "id").selectExpr(
-        "id", "label", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
+    """The members, with their set's `size`, of whose shingles `share` or more may occur under other labels.
+
+    Some shingles of the document that a label names occur under no other label. A member has them too, but for the
+    few that it lacks. So one sum over shingles bounds every member, and nothing is joined back on a shingle.
+    """
+    holders = unsettled.selectExpr("explode(array(id, label)) AS id", "label").distinct()
+    shingles = sets.join(holders, "id").selectExpr("label", "id = label AS own", "explode(shingles) AS shingle")
+    spread = shingles.groupBy("shingle").agg(
+        F.min("label").alias("label"), F.expr("min(label) = max(label) AND any(own) AS private")
     )
-    spread = shingles.groupBy("shingle").agg(F.expr("min(label) < max(label) AS spread")).where("spread")
-    shared = Lookup.measure(spread.select("shingle"), ["shingle"]).attach(shingles, "left_semi")
-    counts = shared.groupBy("id").agg(F.count("*").alias("shared"), F.min("size").alias("size"))
-    able = counts.where(_reaches(F.col("shared"), F.col("size"), share))
-    return materialize(unsettled.join(able, "id").select("hub", "id", "core", "size"))
+    private = Lookup.measure(spread.where("private").groupBy("label").count(), ["label"])
+    sizes = sets.groupBy("id").agg(F.sum(F.size("shingles")).alias("size"), F.min(F.size("shingles")).alias("least"))
+    members = private.attach(unsettled.join(sizes, "id"))
+    able = _reaches(F.expr("size - coalesce(count, 0) + lacks"), F.col("least").cast("long"), share)
+    return materialize(members.where(able).select("hub", "id", "core", "size"))
 
 
 def _links_in_tiles(members: DataFrame, sets: DataFrame, share: Fraction, block_shingles: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Word shingles and their fast similarity sketches (Dahlgaard, Knudsen and Thorup, FOCS 2017)."""
 
 import math
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -65,10 +66,14 @@ def similarity_sketches(sets: ShingleSets, bins: int) -> np.ndarray:
     return sketches
 
 
-def bands_needed(similarity: float, band_rows: int, miss_probability: float) -> int:
-    """How many bands it takes for a pair of that similarity to share none with at most the given probability."""
-    agreement = similarity**band_rows
-    return 1 if agreement == 1 else math.ceil(math.log(miss_probability) / math.log1p(-agreement))
+def bands_needed(similarity: float, band_rows: int, matches: int, miss_probability: float) -> int:
+    """How many bands it takes for a pair of that similarity to share fewer than `matches` at most that probably."""
+    hit = similarity**band_rows
+
+    def misses(bands: int) -> float:
+        return sum(math.comb(bands, hits) * hit**hits * (1 - hit) ** (bands - hits) for hits in range(matches))
+
+    return next(bands for bands in count(matches) if misses(bands) <= miss_probability)
 
 
 def band_keys(sketches: np.ndarray, bands: int) -> np.ndarray:
