@@ -37,7 +37,8 @@ def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 0.0]]
     rows = [
         *enumerate([*odd, *odd], 10),
-        (1, [1e200, 0.0]), (2, [1e-200, 0.0]), (3, [1.0, 0.0, 0.0]), (None, [0.0, 1.0]), (4, [0.0, 1.0]), (4, [0.0, 1.0]),
+        (1, [1e200, 0.0]), (2, [1e-200, 0.0]), (3, [1.0, 0.0, 0.0]),
+        (None, [0.0, 1.0]), (4, [0.0, 1.0]), (4, [0.0, 1.0]),
     ]
     assert tuples_of(near_duplicate_vectors(with_clashes(small_table(spark, rows, SCHEMA), "vector", "kept"))) == [
         (None, 0, None, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 1, 4, True), (4, 1, 4, True),

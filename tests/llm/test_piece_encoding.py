@@ -15,7 +15,8 @@ from rxlake.sources.tables import small_table
 from tests.llm.corpus import assert_clashes_survive, documents, odd_texts, with_clashes
 from tests.support import rows_of
 
-TEXTS = st.text() | st.lists(st.sampled_from([*"abcé🧪ﬁ\n\t", " ", " " * 7, "<s>", "<0x41>", MARKER, "the"])).map("".join)
+AWKWARD = [*"abcé🧪ﬁ\n\t", " ", " " * 7, "<s>", "<0x41>", MARKER, "the"]
+TEXTS = st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join)
 
 
 def unigram_model(byte_fallback: bool, normalised: bool) -> ModelProto:
@@ -23,7 +24,8 @@ def unigram_model(byte_fallback: bool, normalised: bool) -> ModelProto:
     proto, kinds = ModelProto(), ModelProto.SentencePiece
     proto.trainer_spec.model_type, proto.trainer_spec.byte_fallback = TrainerSpec.UNIGRAM, byte_fallback
     if normalised:
-        proto.normalizer_spec.MergeFromString(SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec())
+        rules = SentencePieceNormalizer(rule_name="nmt_nfkc")
+        proto.normalizer_spec.MergeFromString(rules.serialized_normalizer_spec())
     proto.normalizer_spec.remove_extra_whitespaces = normalised
     proto.normalizer_spec.add_dummy_prefix = proto.normalizer_spec.escape_whitespaces = True
     proto.pieces.add(piece="<unk>", type=kinds.UNKNOWN)
