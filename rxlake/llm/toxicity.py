@@ -87,7 +87,7 @@ def fit_severity_model(
     examples = map_slices(sample, partial(_examples, terms=terms), schema).toArrow().sort_by("id")
     features, observed = SparseRows(examples["columns"], examples["values"], len(terms)), examples["label"].to_numpy()
     if set(observed) == {0, 1}:
-        observed = _grade_flags(observed, features.times(np.ones(len(terms))), flag_grades)
+        observed = _grade_flags(features, observed, flag_grades, penalty)
     grades, ranks = np.unique(observed if len(observed) else [0], return_inverse=True)
     if len(grades) == 1:
         return SeverityModel(grades, terms, np.zeros(len(terms)), np.zeros(0))
@@ -117,7 +117,9 @@ def fit_cumulative_link(features: SparseRows, ranks: np.ndarray, penalty: float)
     return unpack(minimise(loss, np.zeros(features.width + ranks.max())))[:2]
 
 
-def _grade_flags(flags: np.ndarray, amounts: np.ndarray, grades: int) -> np.ndarray:
+def _grade_flags(features: SparseRows, flags: np.ndarray, grades: int, penalty: float) -> np.ndarray:
+    """Grades from 1 for the flagged rows, by their amount of offending vocabulary as a fit to the flags weighs it."""
+    amounts = features.times(fit_cumulative_link(features, flags, penalty)[0])
     cuts = np.quantile(amounts[flags == 1], np.arange(1, grades) / grades)
     return flags * (1 + np.searchsorted(cuts, amounts))
 
