@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rxlake.feeds import FEEDS, Feed
 from rxlake.functions.columns import ColumnOrName
 from rxlake.functions.text import file_name, matches_glob
-from rxlake.operators.frames import stack
+from rxlake.operators.frames import stack, union_all
 from rxlake.operators.ordering import with_global_rank
 from rxlake.plans.ingest.delivery import landed_files
 from rxlake.plans.lookups.files import (
