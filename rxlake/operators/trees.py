@@ -20,7 +20,7 @@ RANDOM_FOREST, GRADIENT_BOOSTING, RANDOMIZED_TREES = "RandomForest", "GradientBo
 
 # The search for an ensemble's size starts here, and doubles while that lowers the error by this share.
 FIRST_SIZES = {RANDOM_FOREST: 128, GRADIENT_BOOSTING: 32, RANDOMIZED_TREES: 128}
-WORTHWHILE_GAIN = 0.005
+WORTHWHILE_GAIN = 0.01
 
 DEFAULT_CUT_QUANTILES = 4096
 
