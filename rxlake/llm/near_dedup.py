@@ -113,6 +113,11 @@ def _shingle(texts: pa.Array, ids: pa.Array, width: int) -> Arrays:
     return {"id": ids, "shingles": shingle_sets(texts, width).as_lists()}
 
 
+def _with_sets(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Join narrow rows to the `shingles` of their `id`. The sets stay where they are while the rows are few."""
+    return Lookup.measure(rows, ["id"], common_keys=False).attach(sets, "inner")
+
+
 def _reaches(part: Column | np.ndarray, whole: Column | np.ndarray, share: Fraction) -> Column | np.ndarray:
     """Whether `part` is at least that share of `whole`, in exact integers."""
     return part * share.denominator >= whole * share.numerator
@@ -136,8 +141,9 @@ def _links_to_hubs(members: DataFrame, sets: DataFrame, share: Fraction) -> Data
     pairs = best.where("id != hub").selectExpr(
         "id", "hub", f"pmod(xxhash64(id), 1 + crowd DIV {_FOLLOWERS_PER_SALT}) AS salt"
     )
-    hub_sets = pairs.select("hub", "salt").distinct().join(sets.toDF("hub", "hub_shingles"), "hub")
-    sizes = pairs.join(sets, "id").join(hub_sets, ["hub", "salt"]).selectExpr(
+    placed = _with_sets(pairs.selectExpr("explode(array(id, hub)) AS id", "hub", "salt").distinct(), sets)
+    hub_sets = placed.where("id = hub").selectExpr("hub", "salt", "shingles AS hub_shingles")
+    sizes = placed.where("id != hub").join(hub_sets, ["hub", "salt"]).selectExpr(
         "id",
         "hub",
         "bigint(size(shingles)) AS size",
@@ -168,7 +174,7 @@ def _able_to_link(unsettled: DataFrame, sets: DataFrame, share: Fraction) -> Dat
     few that it lacks. So one sum over shingles bounds every member, and nothing is joined back on a shingle.
     """
     holders = unsettled.selectExpr("explode(array(id, label)) AS id", "label").distinct()
-    shingles = sets.join(holders, "id").selectExpr("label", "id = label AS own", "explode(shingles) AS shingle")
+    shingles = _with_sets(holders, sets).selectExpr("label", "id = label AS own", "explode(shingles) AS shingle")
     spread = shingles.groupBy("shingle").agg(
         F.min("label").alias("label"), F.expr("min(label) = max(label) AND any(own) AS private")
     )
@@ -191,7 +197,7 @@ def _links_in_tiles(members: DataFrame, sets: DataFrame, share: Fraction, block_
     # Core blocks have negative numbers, and meet only outer blocks.
     block = F.expr("IF(core, -1 - pmod(xxhash64(id), core_blocks), pmod(xxhash64(id), outer_blocks))")
     partner = F.expr("explode(sequence(IF(core, 0, -core_blocks), outer_blocks - 1))")
-    tiles = placed.withColumn("block", block).join(sets, "id").withColumn("partner", partner).selectExpr(
+    tiles = _with_sets(placed.withColumn("block", block), sets).withColumn("partner", partner).selectExpr(
         "hub", "least(block, partner) AS low", "greatest(block, partner) AS high", "id", "shingles"
     )
 
