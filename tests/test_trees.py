@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 import numpy as np
-import pytest
 
 from rxlake.operators import trees
 from rxlake.operators.training import PARTITION_ROWS_SETTING, TrainingSet
