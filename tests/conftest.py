@@ -7,16 +7,27 @@ import pytest
 
 from rxlake.session import build_session
 from tests.awkward import awkward_tables
+from tests.side_by_side import run_modules
 from tests.support import write_tables
 
 
+def pytest_runtestloop(session):
+    """Share the modules among `TEST_PROCESSES` processes; with 1, or a single module, pytest runs as usual."""
+    wanted = int(os.environ.get("TEST_PROCESSES", min(4, os.cpu_count() // 2)))
+    processes = min(wanted, len({item.path for item in session.items}))
+    if processes < 2 or session.testsfailed or session.config.option.collectonly:
+        return None
+    run_modules(session, processes)
+    return True
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "rxlake tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             # The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
