@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 DEFAULT_SEED = 42
 
 PARTITION_ROWS_SETTING = "spark.rxlake.trainingRowsPerPartition"
-DEFAULT_PARTITION_ROWS = 20_000
+DEFAULT_PARTITION_ROWS = 4_000
 
 
 class TrainingSet:
