@@ -16,7 +16,7 @@ from rxlake.sources.scratch import materialize_and_measure
 
 # A text's terms are its words and their beginnings of these lengths in bytes, which catch inflected forms.
 STEM_BYTES = (4, 6)
-# The G statistic that a term must reach to become a feature. Chance gives it to one term in ten thousand.
+# The G statistic that a term must reach to become a feature. One evenly spread term in ten thousand does by chance.
 MIN_EVIDENCE = 15.1
 # Feature values fall with the fourth root of a text's words, counted from this many.
 _LENGTH_OFFSET = 100
@@ -134,18 +134,25 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(names)
 
 
+def _damped(counts: np.ndarray) -> np.ndarray:
+    """How much a term's occurrences in one text count: more than a single one, but far less than one in each text."""
+    return 1 + np.log(counts)
+
+
 def _term_counts(texts: pa.Array, labels: pa.Array) -> Arrays:
     owners, names = _terms(Words.of_letters(texts))
-    _, once = np.unique(combine(names, owners), return_index=True)
+    _, once, counts = np.unique(combine(names, owners), return_index=True, return_counts=True)
     terms, numbers = np.unique(names[once], return_inverse=True)
-    toxic = np.bincount(numbers[labels.to_numpy()[owners[once]] > 0], minlength=len(terms))
-    return {"term": terms.view(np.int64), "toxic": toxic, "clean": np.bincount(numbers) - toxic}
+    is_toxic = labels.to_numpy()[owners[once]] > 0
+    toxic, clean = (np.bincount(numbers, _damped(counts) * side, len(terms)) for side in (is_toxic, ~is_toxic))
+    return {"term": terms.view(np.int64), "toxic": toxic, "clean": clean}
 
 
 def _marking_terms(sample: DataFrame, toxic_share: float, count: int) -> np.ndarray:
-    """The terms that are most clearly in more toxic documents than their share of the text would explain."""
-    counts = map_slices(sample.select("text", "label"), _term_counts, "term long, toxic int, clean int")
-    totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    """The terms that toxic documents most clearly use more than their share of the text would explain."""
+    counts = map_slices(sample.select("text", "label"), _term_counts, "term long, toxic double, clean double")
+    # Rounding hides the order in which tasks finish.
+    totals = counts.groupBy("term").agg(*(F.round(F.sum(side), 6).alias(side) for side in ("toxic", "clean")))
     toxic, clean = F.col("toxic"), F.col("clean")
     evidence = 2 * sum(
         F.when(seen > 0, seen * F.log(seen / ((toxic + clean) * share))).otherwise(0)
@@ -162,7 +169,7 @@ def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarra
     numbers = pc.index_in(names.view(np.int64), pa.array(terms)).fill_null(-1).to_numpy()
     cells, counts = np.unique(owners[numbers >= 0] << 32 | numbers[numbers >= 0], return_counts=True)
     owners = cells >> 32
-    return owners, cells & 0xFFFFFFFF, (1 + np.log(counts)) * (1 + words.counts[owners] / _LENGTH_OFFSET) ** -0.25
+    return owners, cells & 0xFFFFFFFF, _damped(counts) * (1 + words.counts[owners] / _LENGTH_OFFSET) ** -0.25
 
 
 def _examples(texts: pa.Array, labels: pa.Array, ids: pa.Array, terms: np.ndarray) -> Arrays:

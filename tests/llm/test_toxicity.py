@@ -54,6 +54,15 @@ def test_flags_are_enough_to_find_held_out_toxic_documents(spark, large_sample_d
     assert scored.toxic[scored.flagged].mean() > 0.9 and scored.toxic[~scored.flagged].mean() < 0.01
 
 
+def test_an_insult_that_few_documents_repeat_is_learned(spark):
+    rng = random.Random(5)
+    endings = [""] * 180 + ["zyxxle"] * 17 + ["quovvar quovvar quovvar"] * 3
+    docs = documents(spark, [f"{prose(rng, 60)} {ending}" for ending in endings])
+    fitted = fit_severity_model(docs, labels(spark, "toxic", [int(bool(ending)) for ending in endings]))
+    scored = fitted.score(documents(spark, [prose(rng, 60), f"{prose(rng, 60)} quovvar quovvar"]))
+    assert [row.toxic for row in scored.orderBy("doc_id").collect()] == [False, True]
+
+
 def test_odd_texts_are_clean_and_long_ones_are_read_to_the_end(spark, model):
     rng = random.Random(4)
     texts = [*odd_texts(rng), f"{prose(rng, 3000)} {INSULTS[3]}"]
