@@ -1,7 +1,6 @@
 """Encoding a corpus to SentencePiece ids, and decoding it again."""
 
 import os
-import zlib
 from functools import partial
 from pathlib import Path
 
@@ -24,19 +23,16 @@ def load_codec(spark: SparkSession, model_path: str | None = None) -> PieceCodec
     return parse_model(filesystem.read_bytes(spark, model_path))
 
 
-def encode_texts(
-    docs: DataFrame, codec: PieceCodec, *, threads: int = 2, parity_share: float = 1 / 16, text_column: str = "text"
-) -> DataFrame:
+def encode_texts(docs: DataFrame, codec: PieceCodec, *, threads: int = 2, text_column: str = "text") -> DataFrame:
     """Add each whole text's `token_ids`, `n_tokens`, `round_trip` and `parity`. A task encodes on `threads` threads.
 
     `round_trip` says for every text whether decoding gives it back, which normalisation or a literal space marker
-    prevents. `parity` says whether the SentencePiece library gives the same ids. That costs as much as encoding, so
-    it is checked for the `parity_share` of the texts that their checksum picks, and is null for the others.
+    prevents. `parity` says, also for every text, whether the SentencePiece library gives the same ids.
 
     A null text has null ids, 0 tokens and a true round trip; an empty text has no ids. Spellings of control pieces,
     such as `<s>`, are ordinary text. Each row is encoded alone, so repeated rows get equal results.
     """
-    encode = partial(_encode, codec=codec, threads=threads, parity_share=parity_share)
+    encode = partial(_encode, codec=codec, threads=threads)
     schema = "token_ids array<int>, n_tokens long, round_trip boolean, parity boolean"
     return with_computed(docs, encode, schema, F.col(text_column))
 
@@ -50,17 +46,15 @@ def decode_ids(rows: DataFrame, codec: PieceCodec, *, ids_column: str = "token_i
     return rows.withColumn("decoded_text", F.arrow_udf(decode, "string")(ids_column))
 
 
-def _encode(texts: pa.Array, codec: PieceCodec, threads: int, parity_share: float) -> Arrays:
+def _encode(texts: pa.Array, codec: PieceCodec, threads: int) -> Arrays:
     # The library sizes its thread pool from the environment when a worker first encodes.
     os.environ.update(RAYON_NUM_THREADS=str(threads), TOKENIZERS_PARALLELISM=str(threads > 1))
     strings = texts.fill_null("").to_pylist()
     encoded = codec.encode(strings)
-    checked = [row for row, text in enumerate(strings) if zlib.crc32(text.encode()) < parity_share * 2**32]
-    parity = dict(zip(checked, codec.agrees([strings[row] for row in checked], [encoded[row] for row in checked])))
     ids = pa.array(encoded, pa.list_(pa.int32()), mask=texts.is_null().to_numpy(zero_copy_only=False))
     return {
         "token_ids": ids,
         "n_tokens": ids.value_lengths().fill_null(0),
         "round_trip": pc.equal(codec.decode(ids), texts).fill_null(True),
-        "parity": pa.array(map(parity.get, range(len(strings))), pa.bool_()),
+        "parity": pa.array(codec.agrees(strings, encoded), pa.bool_()),
     }

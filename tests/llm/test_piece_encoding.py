@@ -77,7 +77,7 @@ def test_a_model_that_cannot_be_rebuilt_is_refused():
 
 def test_odd_texts_make_the_round_trip(spark, codec):
     texts = [*odd_texts(random.Random(1)), "one", " <s>  two ", f"a{MARKER}b"]
-    encoded = encode_texts(with_clashes(documents(spark, texts), "token_ids"), codec, parity_share=1)
+    encoded = encode_texts(with_clashes(documents(spark, texts), "token_ids"), codec)
     rows = rows_of(decode_ids(encoded, codec).orderBy("doc_id"))
     assert [row["token_ids"] for row in rows] == [None, *codec.original.encode(texts[1:])]
     assert [row["decoded_text"] for row in rows] == [*texts[:-1], "a b"]
