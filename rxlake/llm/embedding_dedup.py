@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,14 @@ from rxlake.operators.ordering import with_global_rank
 from rxlake.sources.scratch import materialize, materialize_and_measure
 from rxlake.sources.tables import small_table
 
-# Bounds give way by this much, so that rounding never stops a pair that the final cosine would link.
-_SLACK = 1e-9
+# Bounds are summed in single precision. They give way by this much for each term, several times its rounding error,
+# so that they never stop a pair that the final cosine would link.
+_SLACK = 2.0**-21
 _STAGES = 4
 _ROWS_AT_ONCE = 512
+# A task needs about ten times the bytes of a block's components.
+_BLOCK_BYTES = 2**25
+_TILES_PER_CORE = 2
 
 # Spark orders NaN above infinity.
 _USABLE = "id IS NOT NULL AND exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('Infinity'))"
@@ -29,7 +34,7 @@ def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.95,
     *,
-    block_rows: int = 8192,
+    block_rows: int | None = None,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -42,7 +47,8 @@ def near_duplicate_vectors(
     tile, products are summed over the leading axes first. What the other axes can add is at most the product of the
     two remaining norms, and the work stops where that cannot reach the threshold. A tile returns link counts and a
     spanning forest, never pairs. The less the vectors concentrate on their leading axes, the closer the number of
-    tiles comes to the square of the number of blocks.
+    tiles comes to the square of the number of blocks. A vector is sent once to each of its tiles, so by default
+    blocks are as large as keeps every core busy, up to 32 MiB. Their size has no effect on the result.
 
     A vector that is null, empty, zero, or has a null or non-finite component links with nothing, nor do vectors of
     different lengths. A row without an id takes no part: it is kept, with a null component. Repeated rows are
@@ -55,8 +61,11 @@ def near_duplicate_vectors(
     distinct, sizes = materialize_and_measure(
         usable.groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")),
         longest=F.max(F.size("vector")),
+        rows=F.count("*"),
     )
     axes = principal_axes(distinct.select("vector"), sizes["longest"] or 1)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    block_rows = block_rows or _block_rows(sizes["rows"], len(axes), cores)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, axes, threshold)
@@ -98,24 +107,35 @@ class Block:
         self.left_factors, self.right_factors, previous = [], [], np.zeros(len(vectors))
         for start, end in pairwise(np.unique(np.linspace(0, len(axes), _STAGES + 1).astype(int))):
             remaining = np.linalg.norm(rotated[:, end:], axis=1)
-            self.left_factors.append(np.column_stack([rotated[:, start:end], remaining, previous]))
-            self.right_factors.append(np.column_stack([rotated[:, start:end], remaining, -previous]))
+            for factors, taken_back in ((self.left_factors, previous), (self.right_factors, -previous)):
+                factors.append(np.column_stack([rotated[:, start:end], remaining, taken_back]).astype(np.float32))
             previous = remaining
+        self.slack = _SLACK * sum(factors.shape[1] for factors in self.left_factors)
 
-    def links(self, rows: np.ndarray, columns: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of one of `rows` and one of `columns` whose cosine reaches the threshold."""
-        bound = None
+    def links(self, rows: np.ndarray, columns: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+        """Those of `rows` and `columns` that no bound rules out, and a matrix of whether their cosines link them."""
+        bound, least = None, threshold - self.slack
         for left, right in zip(self.left_factors, self.right_factors):
             change = left[rows] @ right[columns].T
             bound = change if bound is None else bound + change
-            possible = bound >= threshold - _SLACK
-            live_rows, live_columns = possible.any(axis=1), possible.any(axis=0)
-            rows, columns, bound = rows[live_rows], columns[live_columns], bound[np.ix_(live_rows, live_columns)]
-            if not len(rows):
-                return rows, columns
+            live_rows = bound.max(axis=1) >= least
+            if not live_rows.any():
+                return rows[:0], columns[:0], np.zeros((0, 0), bool)
+            bound = bound[live_rows]
+            live_columns = bound.max(axis=0) >= least
+            rows, columns, bound = rows[live_rows], columns[live_columns], bound.compress(live_columns, axis=1)
         cosines = self.values[rows] @ self.values[columns].T / np.outer(self.norms[rows], self.norms[columns])
-        a, b = np.nonzero((cosines >= threshold) & (self.lengths[rows, None] == self.lengths[columns]))
-        return rows[a], columns[b]
+        return rows, columns, (cosines >= threshold) & (self.lengths[rows, None] == self.lengths[columns])
+
+
+def _block_rows(rows: int, dimensions: int, cores: int) -> int:
+    blocks = ceil(sqrt(2 * _TILES_PER_CORE * cores))
+    return max(min(ceil(rows / blocks), _BLOCK_BYTES // (8 * dimensions)), 1)
+
+
+def _reach(threshold: float) -> float:
+    """Linked directions are no further apart than this, on any axis."""
+    return sqrt(2 - 2 * threshold + _SLACK)
 
 
 def _as_matrix(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,31 +168,45 @@ def _tiles(distinct: DataFrame, axes: np.ndarray, threshold: float, block_rows:
     blocks = materialize(ranked.withColumn("block", F.expr(f"(rank - 1) DIV {block_rows}")))
     extents = blocks.groupBy("block").agg(F.min("lead").alias("start"), F.max("lead").alias("end")).toArrow()
     starts, ends = (extents.sort_by("block")[side].to_numpy() for side in ("start", "end"))
-    # Linked directions are no further apart than this, on any axis.
-    reach = np.sqrt(2 - 2 * threshold + _SLACK)
+    reach = _reach(threshold)
     partners = zip(range(len(starts)), np.searchsorted(ends, starts - reach), np.searchsorted(starts, ends + reach))
     partners = small_table(distinct.sparkSession, partners, "block long, nearest long, beyond long")
     paired = Lookup.measure(partners, ["block"], common_keys=False).attach(blocks)
-    return paired.withColumn("partner", F.expr("explode(sequence(nearest, beyond - 1))")).selectExpr(
-        "least(block, partner) AS low", "greatest(block, partner) AS high", "block", "first", "copies", "vector"
-    )
+    tile = ("least(block, partner) AS low", "greatest(block, partner) AS high")
+    paired = paired.withColumn("partner", F.expr("explode(sequence(nearest, beyond - 1))"))
+    return paired.selectExpr(*tile, "block", "lead", "first", "copies", "vector")
 
 
-def _compare_tile(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
-    """For each vector with a link in this tile: how many rows it is linked with, and its root in the tile's forest."""
-    tile = tile.sort_by("block")
-    ids, copies, numbers = (tile[name].to_numpy() for name in ("first", "copies", "block"))
-    block, degrees, roots = Block(tile["vector"].combine_chunks(), axes), np.zeros_like(ids), np.arange(len(ids))
+def _patches(tile: pa.Table, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows and columns of the small squares of a sorted tile that lie within reach on the first axis."""
+    numbers, leads = tile["block"].to_numpy(), tile["lead"].to_numpy()
     low, high = (
         np.split(side, np.arange(_ROWS_AT_ONCE, len(side), _ROWS_AT_ONCE))
         for side in (np.flatnonzero(numbers == tile[name][0].as_py()) for name in ("low", "high"))
     )
-    for rows in filter(len, low):
-        for columns in (part for part in high if len(part) and part[-1] > rows[0]):
-            a, b = block.links(rows, columns, threshold)
-            a, b = a[a < b], b[a < b]
-            np.add.at(degrees, a, copies[b])
-            np.add.at(degrees, b, copies[a])
-            merge_roots(roots, a, b)
-    linked = degrees > 0
-    return pa.table({"first": ids[linked], "links": degrees[linked], "root": ids[roots[linked]]})
+    for rows, columns in product(filter(len, low), filter(len, high)):
+        if columns[-1] > rows[0] and leads[columns[0]] - leads[rows[-1]] <= reach:
+            yield rows, columns
+
+
+def _compare_tile(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
+    """For each vector with a link in this tile: how many rows it is linked with, and its root in the tile's forest."""
+    tile = tile.sort_by([("block", "ascending"), ("lead", "ascending")])
+    ids, copies = tile["first"].to_numpy(), tile["copies"].to_numpy()
+    block, degrees, roots = Block(tile["vector"].combine_chunks(), axes), np.zeros_like(ids), np.arange(len(ids))
+    # Merging passes over all roots, so links between trees wait until they are as many.
+    waiting, count = np.empty((2, len(ids) + _ROWS_AT_ONCE**2), np.int64), 0
+    for patch in _patches(tile, _reach(threshold)):
+        rows, columns, linked = block.links(*patch, threshold)
+        linked &= rows[:, None] < columns
+        degrees[rows] += linked @ copies[columns]
+        degrees[columns] += copies[rows] @ linked
+        a, b = np.nonzero(linked & (roots[rows, None] != roots[columns]))
+        waiting[:, count : count + len(a)] = rows[a], columns[b]
+        count += len(a)
+        if count >= len(ids):
+            merge_roots(roots, *waiting[:, :count])
+            count = 0
+    merge_roots(roots, *waiting[:, :count])
+    found = degrees > 0
+    return pa.table({"first": ids[found], "links": degrees[found], "root": ids[roots[found]]})

@@ -21,7 +21,7 @@ def clustered_vectors() -> np.ndarray:
     return random.permutation(np.vstack([vectors, vectors[:40], vectors[[7] * 600]]))
 
 
-@pytest.mark.parametrize("block_rows", [8192, 150])
+@pytest.mark.parametrize("block_rows", [None, 8192, 150])
 def test_links_and_components_equal_those_of_all_pairs(spark, request, block_rows):
     if block_rows == 150:
         request.getfixturevalue("like_a_cluster")
@@ -33,6 +33,16 @@ def test_links_and_components_equal_those_of_all_pairs(spark, request, block_row
     assert tuples_of(found) == [(n, linked[n].sum() - 1, least[n], least[n] == n) for n in range(len(vectors))]
 
 
+@pytest.mark.parametrize("dimensions", [16, 384])
+def test_pairs_a_hair_from_the_threshold_are_told_apart(spark, dimensions):
+    random, vectors = np.random.default_rng(3), []
+    for cosine in [0.95 + 1e-12, 0.95 - 1e-12] * 40:
+        along, across = np.linalg.qr(random.normal(size=(dimensions, 2)))[0].T
+        vectors += [along.tolist(), (cosine * along + np.sqrt(1 - cosine**2) * across).tolist()]
+    found = near_duplicate_vectors(small_table(spark, enumerate(vectors), SCHEMA))
+    assert [links for _, links, _, _ in tuples_of(found)] == [1, 1, 0, 0] * 40
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 0.0]]
     rows = [
