@@ -12,8 +12,6 @@ from rxlake.llm.words import WORD_PATTERN
 from rxlake.operators.lookup import Lookup
 from rxlake.sources.scratch import materialize
 
-_EVERY_DRAW = 2**63 - 1
-
 
 def mix_sources(
     docs: DataFrame,
@@ -38,7 +36,8 @@ def mix_sources(
     Each source is hashed into blocks of about `block_tokens`, which grow if there would be over `max_blocks`. Every
     epoch permutes the blocks anew, and they are taken in that order until the source's quota is used. The last block
     is cut between documents, so the quota is met to within half a document, and a source's documents are drawn
-    equally often to within one. Only counts are shuffled; the texts stay where they are while the plan is small.
+    equally often to within one. A row computes its own turns, and only has to learn where its source ends. So the
+    plan has one row per source at any size of corpus, and only counts are shuffled unless sources are very many.
 
     Adds `n_tokens`, `epoch` (from 0), `position` (0 to 1: sorting by it interleaves the sources at their weights),
     `source_weight` and `exponent`. The result depends on the rows and the `seed`, not on their partitioning.
@@ -58,26 +57,28 @@ def mix_sources(
     budget = passes * sum(size * n for size, n in sizes.items()) if budget_tokens is None else budget_tokens
     exponent = choose_exponent(sizes, budget, target_entropy, max_epochs)
     weight = F.pow("size", exponent) / fsum(n * size**exponent for size, n in sizes.items())
+    block_bits = F.greatest(F.round(F.log2(F.col("size") / block_tokens)), F.lit(0))
     sources = sources.withColumns({
         "weight": weight,
         "quota": F.round(weight * budget).cast("long"),
-        "blocks": F.least(F.ceil(F.col("size") / block_tokens), F.lit(max_blocks)),
+        "blocks": F.pow(2, F.least(block_bits, F.lit(max_blocks.bit_length() - 1))).cast("long"),
     })
 
-    row, share, plan, turn = (working_name() for _ in range(4))
-    rows = docs.withColumn(row, F.struct(draw.alias("draw"), tokens.alias("tokens")))
-    rows = look_up(rows, sources.select("source", "weight", "blocks"), share, common_keys=True, source=source)
-    block = F.pmod(F.col(row).draw, F.col(share).blocks)
-    rows = look_up(rows, _block_turns(counted, sources, seed), plan, source=source, block=block)
-    drawn = rows.withColumn(turn, F.explode(F.col(plan).turns)).where(F.col(row).draw <= F.col(turn).last_draw)
+    row, plan, epoch = (working_name() for _ in range(3))
+    own, ending = F.col(row), F.col(plan)
+    rows = docs.withColumn(row, F.struct(source.alias("source"), draw.alias("draw"), tokens.alias("tokens")))
+    rows = look_up(rows, _endings(counted, sources, seed), plan, common_keys=True, source=source)
+    rows = rows.withColumn(epoch, F.explode(F.sequence(F.lit(0), ending.last_epoch)))
+    turn = _turn(own.source, own.draw, F.col(epoch), ending.blocks, seed)
+    drawn = rows.where((turn < ending.last_turn) | ((turn == ending.last_turn) & (own.draw <= ending.last_draw)))
     result = F.struct(
-        F.col(row).tokens.alias("n_tokens"),
-        F.col(turn).epoch.alias("epoch"),
-        F.col(turn).position.alias("position"),
-        F.col(share).weight.alias("source_weight"),
+        own.tokens.alias("n_tokens"),
+        F.col(epoch).alias("epoch"),
+        ((turn + F.least(turn + 1, ending.turns)) / 2 / ending.turns).alias("position"),
+        ending.weight.alias("source_weight"),
         F.lit(exponent).alias("exponent"),
     )
-    return unpack(drawn.withColumn(row, result).drop(share, plan, turn), row)
+    return unpack(drawn.withColumn(row, result).drop(plan, epoch), row)
 
 
 def choose_exponent(sizes: Mapping[int, int], budget: float, target_entropy: float, max_epochs: float) -> float:
@@ -116,28 +117,34 @@ def _bisect(holds: Callable[[float], bool], safe: float, wanted: float) -> float
     return safe
 
 
-def _block_turns(counted: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Per `source` and `block`, its `turns`: the `epoch`, the `position` and the `last_draw` that is still taken."""
-    blocked = Lookup.measure(sources.where("quota > 0"), ["source"]).attach(counted, "inner")
-    blocked = blocked.withColumn("block", F.pmod("draw", "blocks"))
-    blocks = blocked.groupBy("source", "block", "size", "quota").agg(F.sum("tokens").alias("length"))
-    epochs = blocks.withColumn("epoch", F.expr("explode(sequence(0, int((quota - 1) DIV size)))"))
-    lot = F.xxhash64(F.lit(seed), "source", "epoch", "block")
-    permuted = Window.partitionBy("source", "epoch").orderBy(lot, "block")
-    start = F.col("epoch") * F.col("size") + F.sum("length").over(permuted) - F.col("length")
-    turns = materialize(epochs.withColumn("start", start).where("start < quota"))
-
-    cut = turns.where("start + length > quota").selectExpr("source", "block", "epoch", "quota - start AS room")
-    inside = Lookup.measure(cut, ["source", "block"], common_keys=False).attach(blocked, "inner")
-    documents = inside.groupBy("source", "block", "epoch", "room", "draw").agg(F.sum("tokens").alias("tokens"))
-    middle = F.sum("tokens").over(Window.partitionBy("source").orderBy("draw")) - F.col("tokens") / 2
-    limits = documents.withColumn("middle", middle).groupBy("source", "block", "epoch").agg(
-        F.expr("max(IF(middle <= room, draw, NULL)) AS cut_after")
-    )
-    turn = F.struct(
-        "epoch",
-        F.expr("(start + least(start + length, quota)) / 2 / quota AS position"),
-        F.expr(f"IF(start + length > quota, cut_after, {_EVERY_DRAW}) AS last_draw"),
+def _turn(source: Column, draw: Column, epoch: Column, blocks: Column, seed: int) -> Column:
+    """When the block of a `draw` is taken in an epoch, counted in blocks from the start of the source's first epoch.
+
+    The number of blocks is a power of two, so an odd stride and any offset permute them.
+    """
+    stride, offset = (F.pmod(F.xxhash64(F.lit(seed), source, epoch, F.lit(part)), blocks) for part in range(2))
+    return epoch * blocks + (F.pmod(draw, blocks) * stride.bitwiseOR(1) + offset) % blocks
+
+
+def _endings(counted: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Where each source's quota runs out: in `last_epoch`, at `last_turn`, after `last_draw` (null if none fits).
+
+    `turns` is the number of blocks taken by then, with the last one as a fraction.
+    """
+    sources = sources.where("quota > 0").withColumn("last_epoch", F.expr("int((quota - 1) DIV size)"))
+    placed = Lookup.measure(sources, ["source"]).attach(counted, "inner")
+    placed = placed.withColumn("last_turn", _turn(*map(F.col, ("source", "draw", "last_epoch", "blocks")), seed))
+    blocks = placed.groupBy("source", "last_turn", F.expr("quota - last_epoch * size").alias("rest")).agg(
+        F.sum("tokens").alias("length")
     )
-    planned = turns.join(limits, ["source", "block", "epoch"], "left")
-    return planned.groupBy("source", "block").agg(F.collect_list(turn).alias("turns"))
+    start = F.sum("length").over(Window.partitionBy("source").orderBy("last_turn")) - F.col("length")
+    begun = blocks.withColumn("room", F.col("rest") - start).where("room >= 0")
+    cuts = begun.groupBy("source").agg(F.expr("max(struct(last_turn, room, length)) AS cut")).select("source", "cut.*")
+    cuts = cuts.withColumn("turns", F.expr("last_turn + IF(room < length, room / length, 1)"))
+
+    ending = ("source", "weight", "blocks", "last_epoch", "last_turn", "turns")
+    inside = Lookup.measure(cuts, ["source", "last_turn"]).attach(placed, "inner")
+    documents = inside.groupBy(*ending, "room", "draw").agg(F.sum("tokens").alias("tokens"))
+    middle = F.sum("tokens").over(Window.partitionBy("source").orderBy("draw")) - F.col("tokens") / 2
+    fitting = documents.withColumn("fits", middle <= F.col("room"))
+    return fitting.groupBy(*ending).agg(F.expr("max(IF(fits, draw, NULL)) AS last_draw"))

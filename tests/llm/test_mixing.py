@@ -55,6 +55,21 @@ def test_the_mix_depends_on_the_seed_alone_and_runs_no_python(docs, like_a_clust
     assert not re.search("Python|Pandas|MapInArrow|Broadcast", mixed._jdf.queryExecution().executedPlan().toString())
 
 
+def test_texts_stay_in_place_however_many_blocks_there_are(docs, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.rxlake.broadcastLimitBytes", "4096")
+    mixed = mix_sources(docs, block_tokens=10)
+    assert "hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_whole_epochs_hold_every_document_and_differ_in_order(spark):
+    docs = documents(spark, ["two words"] * 200 + ["", None] * 20)
+    mixed = mix_sources(docs, passes=3, block_tokens=2).toPandas().sort_values(["position", "doc_id"])
+    orders = {tuple(ids) for _, ids in mixed.groupby("epoch").doc_id}
+    assert len(orders) == 3 and all(sorted(order) == list(range(240)) for order in orders)
+    assert mixed.epoch.is_monotonic_increasing and mixed.position.between(0, 1).all()
+
+
 def test_odd_rows_are_drawn_with_their_source(spark):
     texts = [*odd_texts(random.Random(2)), "twice", "twice", None]
     docs = documents(spark, texts, [*range(7), None, None, 9], source=["web"] * 9 + ["wordless"])
