@@ -21,17 +21,18 @@ def least_reachable(links: DataFrame) -> DataFrame:
     component's size. Links are dealt by their larger end, so the centre of a large star is no hot key, and the join
     on parents is between stored tables, which adaptive execution can split.
     """
-    links = links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+    links = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
         stars = links.hint("rebalance", "a").mapInArrow(_merge_into_stars, "a long, b long")
         # A node has at most one parent from each batch of links.
         grouped = stars.groupBy("a").agg(F.array_sort(F.collect_set("b")).alias("parents"))
         parents, merged = materialize_and_measure(grouped, torn=F.count_if(F.size("parents") > 1))
-        handed = parents.selectExpr("explode(array(a) || slice(parents, 2, size(parents))) AS a", "parents[0] AS b")
-        jumped = handed.join(parents.selectExpr("a AS b", "parents[0] AS above"), "b", "left")
-        if not merged["torn"] and jumped.where("above IS NOT NULL").isEmpty():
+        node_and_later_parents = F.concat(F.array("a"), F.slice("parents", 2, F.size("parents")))
+        handed = parents.select(F.explode(node_and_later_parents).alias("a"), F.col("parents")[0].alias("b"))
+        jumped = handed.join(parents.select(F.col("a").alias("b"), F.col("parents")[0].alias("above")), "b", "left")
+        if not merged["torn"] and jumped.where(F.col("above").isNotNull()).isEmpty():
             return handed.toDF("id", "component")
-        links = jumped.selectExpr("a", "coalesce(above, b) AS b")
+        links = jumped.select("a", F.coalesce("above", "b").alias("b"))
 
 
 def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

@@ -26,9 +26,6 @@ _ROWS_AT_ONCE = 512
 _BLOCK_BYTES = 2**25
 _TILES_PER_CORE = 2
 
-# Spark orders NaN above infinity.
-_USABLE = "id IS NOT NULL AND exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('Infinity'))"
-
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -57,7 +54,9 @@ def near_duplicate_vectors(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    usable = rows.where(_USABLE)
+    # Spark orders NaN above infinity.
+    finite = F.forall("vector", lambda component: F.abs(component) < float("inf"))
+    usable = rows.where(F.col("id").isNotNull() & F.exists("vector", lambda component: component != 0) & finite)
     distinct, sizes = materialize_and_measure(
         usable.groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")),
         longest=F.max(F.size("vector")),
@@ -73,13 +72,19 @@ def near_duplicate_vectors(
     tiles = _tiles(distinct, axes, threshold, block_rows).groupBy("low", "high")
     found = materialize(tiles.applyInArrow(compare, "first long, links long, root long"))
 
-    copies = Lookup.measure(distinct.where("copies > 1"), ["vector"]).attach(rows)
-    copies = copies.selectExpr("id", "nvl2(id, coalesce(first, id), NULL) AS first", "nvl2(id, copies - 1, 0) AS twins")
-    links = found.selectExpr("first AS a", "root AS b").unionByName(copies.selectExpr("id AS a", "first AS b"))
+    copies = Lookup.measure(distinct.where(F.col("copies") > 1), ["vector"]).attach(rows)
+    copies = copies.select(
+        "id",
+        F.when(F.col("id").isNotNull(), F.coalesce("first", "id")).alias("first"),
+        F.when(F.col("id").isNotNull(), F.col("copies") - 1).otherwise(0).alias("twins"),
+    )
+    links = found.select(F.col("first").alias("a"), F.col("root").alias("b")).unionByName(
+        copies.select(F.col("id").alias("a"), F.col("first").alias("b"))
+    )
     degrees = Lookup.measure(found.groupBy("first").agg(F.sum("links").alias("links")), ["first"])
     return degrees.attach(copies).join(least_reachable(links), "id", "left").select(
         F.col("id").alias(id_column),
-        F.expr("coalesce(links, 0) + coalesce(twins, 0) AS n_links"),
+        (F.coalesce("links", F.lit(0)) + F.coalesce("twins", F.lit(0))).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),
         F.isnull("component").alias("kept"),
     )
@@ -165,16 +170,16 @@ def _tiles(distinct: DataFrame, axes: np.ndarray, threshold: float, block_rows:
         return pa.array(matrix @ axes[:, 0] / norms)
 
     ranked = with_global_rank(distinct.withColumn("lead", on_first_axis("vector")), ["lead", "first"], "rank")
-    blocks = materialize(ranked.withColumn("block", F.expr(f"(rank - 1) DIV {block_rows}")))
+    blocks = materialize(ranked.withColumn("block", F.floor((F.col("rank") - 1) / block_rows)))
     extents = blocks.groupBy("block").agg(F.min("lead").alias("start"), F.max("lead").alias("end")).toArrow()
     starts, ends = (extents.sort_by("block")[side].to_numpy() for side in ("start", "end"))
     reach = _reach(threshold)
     partners = zip(range(len(starts)), np.searchsorted(ends, starts - reach), np.searchsorted(starts, ends + reach))
     partners = small_table(distinct.sparkSession, partners, "block long, nearest long, beyond long")
     paired = Lookup.measure(partners, ["block"], common_keys=False).attach(blocks)
-    tile = ("least(block, partner) AS low", "greatest(block, partner) AS high")
-    paired = paired.withColumn("partner", F.expr("explode(sequence(nearest, beyond - 1))"))
-    return paired.selectExpr(*tile, "block", "lead", "first", "copies", "vector")
+    paired = paired.withColumn("partner", F.explode(F.sequence("nearest", F.col("beyond") - 1)))
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    return paired.select(low.alias("low"), high.alias("high"), "block", "lead", "first", "copies", "vector")
 
 
 def _patches(tile: pa.Table, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -23,5 +23,5 @@ def look_up(rows: DataFrame, table: DataFrame, into: str, *, common_keys: bool =
 def with_first_copy(rows: DataFrame, key: str) -> DataFrame:
     """Add `first`, the least `id` among the rows with the same `key`, and `copies`, their number."""
     groups = rows.groupBy(key).agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    joined = Lookup.measure(groups.where("copies > 1"), [key]).attach(rows)
+    joined = Lookup.measure(groups.where(F.col("copies") > 1), [key]).attach(rows)
     return joined.withColumns({"first": F.coalesce("first", "id"), "copies": F.coalesce("copies", F.lit(1))})

@@ -115,7 +115,9 @@ def fit_language_model(
     """
     labelled = docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("language"))
     sample = materialize(_sample(labelled, rows_per_language))
-    languages = sorted(row.language for row in sample.where("rank = 1").select("language").take(MAX_LANGUAGES + 1))
+    languages = sorted(
+        row.language for row in sample.where(F.col("rank") == 1).select("language").take(MAX_LANGUAGES + 1)
+    )
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{language_column} has more than {MAX_LANGUAGES} values")
     family_of = {language: family for family, members in families.items() for language in members}
@@ -156,7 +158,12 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     limits = steps.withColumn("before", before).where(F.col("before") < size).groupBy("language").agg(
         F.max("last").alias("last")
     )
-    drawn = Lookup.measure(limits, ["language"]).attach(usable, "inner").where("draw <= last").distinct()
+    drawn = (
+        Lookup.measure(limits, ["language"])
+        .attach(usable, "inner")
+        .where(F.col("draw") <= F.col("last"))
+        .distinct()
+    )
     rank = F.row_number().over(Window.partitionBy("language").orderBy("draw", "text"))
     return drawn.select("text", "language", rank.alias("rank")).where(F.col("rank") <= size)
 
@@ -181,7 +188,7 @@ def _train_duels(sample: DataFrame, duels: Sequence[tuple[Team, Team]], size: in
         weights = fit_machine(features, table["side"].to_numpy(), penalty)
         return pa.table({"duel": table["duel"][:1], "weights": [weights.astype(np.float32)]})
 
-    entries = examples.drop("text").join(F.broadcast(roster), "language").where("rank <= quota")
+    entries = examples.drop("text").join(F.broadcast(roster), "language").where(F.col("rank") <= F.col("quota"))
     machines = entries.groupBy("duel").applyInArrow(train, "duel int, weights array<float>").toArrow()
     return pc.list_flatten(machines.sort_by("duel")["weights"]).to_numpy().reshape(-1, _FEATURES)
 

@@ -50,7 +50,7 @@ def mix_sources(
     tokens = F.regexp_count(text_column, F.lit(WORD_PATTERN)) if tokens is None else tokens
     tokens = F.greatest(tokens.cast("long"), F.lit(0))
     counted = materialize(docs.select(source.alias("source"), draw.alias("draw"), tokens.alias("tokens")))
-    sources = materialize(counted.groupBy("source").agg(F.sum("tokens").alias("size")).where("size > 0"))
+    sources = materialize(counted.groupBy("source").agg(F.sum("tokens").alias("size")).where(F.col("size") > 0))
 
     # Different sizes that add up to n are fewer than the root of 2n, however many sources there are.
     sizes = dict(sources.groupBy("size").count().collect())
@@ -131,20 +131,29 @@ def _endings(counted: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
 
     `turns` is the number of blocks taken by then, with the last one as a fraction.
     """
-    sources = sources.where("quota > 0").withColumn("last_epoch", F.expr("int((quota - 1) DIV size)"))
+    last_epoch = F.floor((F.col("quota") - 1) / F.col("size")).cast("int")
+    sources = sources.where(F.col("quota") > 0).withColumn("last_epoch", last_epoch)
     placed = Lookup.measure(sources, ["source"]).attach(counted, "inner")
     placed = placed.withColumn("last_turn", _turn(*map(F.col, ("source", "draw", "last_epoch", "blocks")), seed))
-    blocks = placed.groupBy("source", "last_turn", F.expr("quota - last_epoch * size").alias("rest")).agg(
-        F.sum("tokens").alias("length")
+    blocks = (
+        placed.groupBy("source", "last_turn", (F.col("quota") - F.col("last_epoch") * F.col("size")).alias("rest"))
+        .agg(F.sum("tokens").alias("length"))
     )
     start = F.sum("length").over(Window.partitionBy("source").orderBy("last_turn")) - F.col("length")
-    begun = blocks.withColumn("room", F.col("rest") - start).where("room >= 0")
-    cuts = begun.groupBy("source").agg(F.expr("max(struct(last_turn, room, length)) AS cut")).select("source", "cut.*")
-    cuts = cuts.withColumn("turns", F.expr("last_turn + IF(room < length, room / length, 1)"))
+    begun = blocks.withColumn("room", F.col("rest") - start).where(F.col("room") >= 0)
+    cuts = (
+        begun.groupBy("source")
+        .agg(F.max(F.struct("last_turn", "room", "length")).alias("cut"))
+        .select("source", "cut.*")
+    )
+    cuts = cuts.withColumn(
+        "turns",
+        F.col("last_turn") + F.when(F.col("room") < F.col("length"), F.col("room") / F.col("length")).otherwise(1),
+    )
 
     ending = ("source", "weight", "blocks", "last_epoch", "last_turn", "turns")
     inside = Lookup.measure(cuts, ["source", "last_turn"]).attach(placed, "inner")
     documents = inside.groupBy(*ending, "room", "draw").agg(F.sum("tokens").alias("tokens"))
     middle = F.sum("tokens").over(Window.partitionBy("source").orderBy("draw")) - F.col("tokens") / 2
     fitting = documents.withColumn("fits", middle <= F.col("room"))
-    return fitting.groupBy(*ending).agg(F.expr("max(IF(fits, draw, NULL)) AS last_draw"))
+    return fitting.groupBy(*ending).agg(F.max(F.when(F.col("fits"), F.col("draw"))).alias("last_draw"))

@@ -1,7 +1,7 @@
 """Grouping documents whose word shingles are nearly the same."""
 
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,6 @@ from rxlake.llm.components import least_reachable, merge_roots
 from rxlake.llm.joins import look_up, with_first_copy
 from rxlake.llm.sketching import band_keys, bands_needed, shingle_sets, similarity_sketches
 from rxlake.llm.words import bounds_of, run_starts
-from rxlake.operators.frames import union_all
 from rxlake.operators.lookup import Lookup
 from rxlake.sources.scratch import materialize
 
@@ -63,8 +62,8 @@ def near_duplicate_groups(
     sketch = partial(_sketch, width=shingle_words, bands=bands, band_rows=band_rows)
     sketches = materialize(map_slices(texts, sketch, "id long, n_shingles long, digest binary, buckets array<long>"))
 
-    copies = with_first_copy(sketches.where("id IS NOT NULL AND n_shingles > 0"), "digest")
-    members = materialize(_neighbourhoods(copies.where("id = first")))
+    copies = with_first_copy(sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0)), "digest")
+    members = materialize(_neighbourhoods(copies.where(F.col("id") == F.col("first"))))
     wanted = Lookup.measure(members.select("id").distinct(), ["id"], common_keys=False).attach(texts, "left_semi")
     shingle = partial(_shingle, width=shingle_words)
     sets = materialize(map_slices(wanted.select("text", "id"), shingle, "id long, shingles array<long>").distinct())
@@ -72,8 +71,12 @@ def near_duplicate_groups(
     hub_links = materialize(_links_to_hubs(members, sets, share))
     unsettled = materialize(_unsettled(members, hub_links))
     other_links = _links_in_tiles(_able_to_link(unsettled, sets, share), sets, share, block_shingles)
-    links = union_all(
-        pairs.toDF("a", "b") for pairs in (copies.select("id", "first"), hub_links.select("id", "label"), other_links)
+    links = reduce(
+        DataFrame.unionByName,
+        [
+            pairs.toDF("a", "b")
+            for pairs in (copies.select("id", "first"), hub_links.select("id", "label"), other_links)
+        ],
     )
     return sketches.join(least_reachable(links), "id", "left").select(
         F.col("id").alias(id_column),
@@ -87,11 +90,11 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, *, id_column:
     """The rows that `near_duplicate_groups` keeps, with their own columns. Of rows that share an id, one stays."""
     groups = near_duplicate_groups(docs, threshold, id_column=id_column, **options)
     verdicts = groups.groupBy(F.col(id_column).alias("id")).agg(F.every("kept").alias("kept"), F.count("*").alias("n"))
-    exceptions = materialize(verdicts.where("id IS NOT NULL AND (NOT kept OR n > 1)").drop("n"))
+    exceptions = materialize(verdicts.where(F.col("id").isNotNull() & (~F.col("kept") | (F.col("n") > 1))).drop("n"))
     verdict = working_name()
     marked = look_up(docs, exceptions, verdict, id=F.col(id_column).cast("long"))
     single = marked.where(F.isnull(verdict)).drop(verdict)
-    if exceptions.where("kept").isEmpty():
+    if exceptions.where(F.col("kept")).isEmpty():
         return single
     row = F.struct(*(marked[f"`{name}`"] for name in docs.columns))
     chosen = marked.where(F.col(verdict).kept).groupBy(id_column).agg(F.min_by(row, F.to_json(row)).alias(verdict))
@@ -125,46 +128,54 @@ def _reaches(part: Column | np.ndarray, whole: Column | np.ndarray, share: Fract
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     """Each `id` with the `hub` of each of its shared buckets: the member with the largest `crowd` of bucket mates."""
-    placed = sketches.selectExpr("id", "explode(buckets) AS bucket")
-    shared = Lookup.measure(placed.groupBy("bucket").count().where("count > 1"), ["bucket"]).attach(placed, "inner")
+    placed = sketches.select("id", F.explode("buckets").alias("bucket"))
+    bucket_sizes = placed.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = Lookup.measure(bucket_sizes, ["bucket"]).attach(placed, "inner")
     crowds = shared.groupBy("id").agg(F.sum("count").alias("crowd"), F.collect_set("bucket").alias("buckets"))
     candidates = materialize(crowds.where(F.size("buckets") >= _SHARED_BUCKETS))
-    placed = candidates.selectExpr("id", "crowd", "explode(buckets) AS bucket")
-    hubs = placed.groupBy("bucket").agg(F.expr("max(struct(crowd, id AS hub)) AS best"), F.count("*").alias("mates"))
-    return Lookup.measure(hubs.where("mates > 1"), ["bucket"]).attach(placed, "inner").select("id", "best.*").distinct()
+    placed = candidates.select("id", "crowd", F.explode("buckets").alias("bucket"))
+    hubs = placed.groupBy("bucket").agg(
+        F.max(F.struct("crowd", F.col("id").alias("hub"))).alias("best"), F.count("*").alias("mates")
+    )
+    return (
+        Lookup.measure(hubs.where(F.col("mates") > 1), ["bucket"])
+        .attach(placed, "inner")
+        .select("id", "best.*")
+        .distinct()
+    )
 
 
 def _links_to_hubs(members: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
     """Each `id` that is similar to the most crowded of its hubs (`label`), and how many of its shingles it `lacks`."""
     best = members.groupBy("id").agg(F.max(F.struct("crowd", "hub")).alias("best")).select("id", "best.*")
     # A hub has fewer followers than its crowd, and its set is sent once to each salt of them.
-    pairs = best.where("id != hub").selectExpr(
-        "id", "hub", f"pmod(xxhash64(id), 1 + crowd DIV {_FOLLOWERS_PER_SALT}) AS salt"
-    )
-    placed = _with_sets(pairs.selectExpr("explode(array(id, hub)) AS id", "hub", "salt").distinct(), sets)
-    hub_sets = placed.where("id = hub").selectExpr("hub", "salt", "shingles AS hub_shingles")
-    sizes = placed.where("id != hub").join(hub_sets, ["hub", "salt"]).selectExpr(
+    salt = F.pmod(F.xxhash64("id"), 1 + F.floor(F.col("crowd") / _FOLLOWERS_PER_SALT))
+    pairs = best.where(F.col("id") != F.col("hub")).select("id", "hub", salt.alias("salt"))
+    placed = _with_sets(pairs.select(F.explode(F.array("id", "hub")).alias("id"), "hub", "salt").distinct(), sets)
+    hub_sets = placed.where(F.col("id") == F.col("hub")).select("hub", "salt", F.col("shingles").alias("hub_shingles"))
+    sizes = placed.where(F.col("id") != F.col("hub")).join(hub_sets, ["hub", "salt"]).select(
         "id",
         "hub",
-        "bigint(size(shingles)) AS size",
-        "bigint(size(hub_shingles)) AS hub_size",
+        F.size("shingles").cast("long").alias("size"),
+        F.size("hub_shingles").cast("long").alias("hub_size"),
         # A generator keeps the filter below from repeating the comparison.
-        "explode(array(size(array_except(hub_shingles, shingles)))) AS lacks",
+        F.explode(F.array(F.size(F.array_except("hub_shingles", "shingles")))).alias("lacks"),
     )
-    similar = _reaches(F.expr("hub_size - lacks"), F.expr("size + lacks"), share)
-    return sizes.where(similar).selectExpr("id", "hub AS label", "lacks")
+    similar = _reaches(F.col("hub_size") - F.col("lacks"), F.col("size") + F.col("lacks"), share)
+    return sizes.where(similar).select("id", F.col("hub").alias("label"), "lacks")
 
 
 def _unsettled(members: DataFrame, hub_links: DataFrame) -> DataFrame:
     """The members of neighbourhoods with several labels. Those of the hub's own label are its `core`."""
-    labelled = members.join(hub_links, "id", "left").selectExpr(
-        "hub", "id", "coalesce(label, id) AS label", "coalesce(lacks, 0) AS lacks"
+    labelled = members.join(hub_links, "id", "left").select(
+        "hub", "id", F.coalesce("label", "id").alias("label"), F.coalesce("lacks", F.lit(0)).alias("lacks")
     )
     mixed = labelled.groupBy("hub").agg(
-        F.expr("max(IF(id = hub, label, NULL)) AS hub_label"), F.expr("min(label) < max(label) AS mixed")
+        F.max(F.when(F.col("id") == F.col("hub"), F.col("label"))).alias("hub_label"),
+        (F.min("label") < F.max("label")).alias("mixed"),
     )
-    joined = Lookup.measure(mixed.where("mixed").drop("mixed"), ["hub"]).attach(labelled, "inner")
-    return joined.selectExpr("hub", "id", "label", "lacks", "label = hub_label AS core")
+    joined = Lookup.measure(mixed.where(F.col("mixed")).drop("mixed"), ["hub"]).attach(labelled, "inner")
+    return joined.select("hub", "id", "label", "lacks", (F.col("label") == F.col("hub_label")).alias("core"))
 
 
 def _able_to_link(unsettled: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
@@ -173,32 +184,36 @@ def _able_to_link(unsettled: DataFrame, sets: DataFrame, share: Fraction) -> Dat
     Some shingles of the document that a label names occur under no other label. A member has them too, but for the
     few that it lacks. So one sum over shingles bounds every member, and nothing is joined back on a shingle.
     """
-    holders = unsettled.selectExpr("explode(array(id, label)) AS id", "label").distinct()
-    shingles = _with_sets(holders, sets).selectExpr("label", "id = label AS own", "explode(shingles) AS shingle")
+    holders = unsettled.select(F.explode(F.array("id", "label")).alias("id"), "label").distinct()
+    shingles = _with_sets(holders, sets).select(
+        "label", (F.col("id") == F.col("label")).alias("own"), F.explode("shingles").alias("shingle")
+    )
     spread = shingles.groupBy("shingle").agg(
-        F.min("label").alias("label"), F.expr("min(label) = max(label) AND any(own) AS private")
+        F.min("label").alias("label"), ((F.min("label") == F.max("label")) & F.bool_or("own")).alias("private")
     )
-    private = Lookup.measure(spread.where("private").groupBy("label").count(), ["label"])
+    private = Lookup.measure(spread.where(F.col("private")).groupBy("label").count(), ["label"])
     sizes = sets.groupBy("id").agg(F.sum(F.size("shingles")).alias("size"), F.min(F.size("shingles")).alias("least"))
     members = private.attach(unsettled.join(sizes, "id"))
-    able = _reaches(F.expr("size - coalesce(count, 0) + lacks"), F.col("least").cast("long"), share)
+    able = _reaches(F.col("size") - F.coalesce("count", F.lit(0)) + F.col("lacks"), F.col("least").cast("long"), share)
     return materialize(members.where(able).select("hub", "id", "core", "size"))
 
 
 def _links_in_tiles(members: DataFrame, sets: DataFrame, share: Fraction, block_shingles: int) -> DataFrame:
     """Links (`a`, `b`) that connect whatever is similar within a neighbourhood. Its core is connected already."""
-    weight = f"least(greatest(size, {_LEAST_WEIGHT}) / {block_shingles}, 1)"
+    core, draw = F.col("core"), F.xxhash64("id")
+    weight = F.least(F.greatest("size", F.lit(_LEAST_WEIGHT)) / block_shingles, F.lit(1))
     blocks = members.groupBy("hub").agg(
-        F.expr(f"int(ceil(sum(IF(core, {weight}, 0)))) AS core_blocks"),
-        F.expr(f"int(ceil(sum(IF(core, 0, {weight})))) AS outer_blocks"),
+        F.ceil(F.sum(F.when(core, weight).otherwise(0))).cast("int").alias("core_blocks"),
+        F.ceil(F.sum(F.when(core, 0).otherwise(weight))).cast("int").alias("outer_blocks"),
         F.count("*").alias("members"),
     )
-    placed = Lookup.measure(blocks.where("outer_blocks > 0 AND members > 1"), ["hub"]).attach(members, "inner")
+    blocks = blocks.where((F.col("outer_blocks") > 0) & (F.col("members") > 1))
+    placed = Lookup.measure(blocks, ["hub"]).attach(members, "inner")
     # Core blocks have negative numbers, and meet only outer blocks.
-    block = F.expr("IF(core, -1 - pmod(xxhash64(id), core_blocks), pmod(xxhash64(id), outer_blocks))")
-    partner = F.expr("explode(sequence(IF(core, 0, -core_blocks), outer_blocks - 1))")
-    tiles = _with_sets(placed.withColumn("block", block), sets).withColumn("partner", partner).selectExpr(
-        "hub", "least(block, partner) AS low", "greatest(block, partner) AS high", "id", "shingles"
+    block = F.when(core, -1 - F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, "outer_blocks"))
+    partner = F.explode(F.sequence(F.when(core, 0).otherwise(-F.col("core_blocks")), F.col("outer_blocks") - 1))
+    tiles = _with_sets(placed.withColumn("block", block), sets).withColumn("partner", partner).select(
+        "hub", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), "id", "shingles"
     )
 
     def link_tile(tile: pa.Table) -> pa.Table:

@@ -102,7 +102,7 @@ def fit_label_model(statistics: DataFrame, rules: Sequence[Rule] = RULES) -> Lab
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"there must be 1 to {MAX_RULES} rules")
     votes = {f"vote_{number}": rule.vote() for number, rule in enumerate(rules)}
-    patterns = statistics.where("n_words > 0").withColumns(votes).groupBy(*votes).count().toArrow()
+    patterns = statistics.where(F.col("n_words") > 0).withColumns(votes).groupBy(*votes).count().toArrow()
     patterns = patterns.sort_by([(name, "ascending") for name in votes])
     matrix = np.column_stack([patterns[name] for name in votes])
     return LabelModel(rules, *estimate_accuracies(matrix, patterns["count"].to_numpy()))

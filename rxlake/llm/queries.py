@@ -13,24 +13,24 @@ from rxlake.llm.quality_rules import judge_by_rules
 from rxlake.llm.sharding import assign_shards
 from rxlake.llm.substring_dedup import remove_repeated_passages
 from rxlake.llm.toxicity import fit_severity_model
-from rxlake.sources.tables import read_table, read_tables
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's expected severity, and whether it is rejected as toxic, learned from `labels.toxic`."""
-    docs, labels = read_tables(spark, data_dir, "documents", "labels")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     scored = fit_severity_model(docs, labels).score(docs)
     return scored.select("doc_id", "severity", "grade", "p_toxic", "toxic", (~F.col("toxic")).alias("kept"))
 
 
 def embedding_groups(spark: SparkSession, data_dir: str, threshold: float = 0.95) -> DataFrame:
     """Every embedding's number of links by cosine, and its group of near duplicates."""
-    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold)
+    return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), threshold)
 
 
 def quality_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's basic counts, and whether the weighed votes of the quality rules keep it."""
-    return judge_by_rules(read_table(spark, data_dir, "documents")).select(
+    return judge_by_rules(spark.read.parquet(f"{data_dir}/documents.parquet")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "p_good", "objections",
     )
@@ -38,32 +38,33 @@ def quality_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter of the documents is held out of training."""
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(4) == 2)
-    model = fit_language_model(docs.where("NOT held_out"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").withColumn("held_out", _fold(4) == 2)
+    model = fit_language_model(docs.where(~F.col("held_out")))
     return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score", "family_pred")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
     """Every document's group of near duplicates by five-word shingles."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), threshold)
+    return near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), threshold)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, width: int = 35) -> DataFrame:
     """How many words every document loses to repeated passages, and a digest of the words that stay."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), width)
+    cleaned = remove_repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"), width)
     kept_words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training mix: a row for every time that a document is drawn."""
-    mixed = mix_sources(read_table(spark, data_dir, "documents"))
+    mixed = mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"))
     return mixed.select("doc_id", "source", "n_tokens", "epoch", "position", "source_weight", "exponent")
 
 
 def quality_scores(spark: SparkSession, data_dir: str, accept_from: float = 0.3) -> DataFrame:
     """Every document's quality score, learned from `labels.quality`. A fifth of the documents is held out."""
-    docs, labels = read_tables(spark, data_dir, "documents", "labels")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     held_out = _fold(5) == 0
     scored = fit_rule_ensemble(docs, labels.where(~held_out)).score(docs, accept_from=accept_from)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
@@ -75,15 +76,23 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
     Balanced shards are cut anew when their number changes, so no `grown_shard` is known in advance.
     """
     checksum = F.crc32(F.coalesce("text", F.lit("")))
-    placed = assign_shards(read_table(spark, data_dir, "documents").withColumn("text_crc32", checksum), shards)
-    return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    placed = assign_shards(
+        spark.read.parquet(f"{data_dir}/documents.parquet").withColumn("text_crc32", checksum), shards
+    )
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), load_codec(spark, model_path))
+    encoded = encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), load_codec(spark, model_path))
     return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip", "parity")
 
 

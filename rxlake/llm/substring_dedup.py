@@ -59,7 +59,7 @@ def remove_repeated_passages(
 
 def _occurring_once(rows: DataFrame, *name: str) -> DataFrame:
     place = [F.min(column).alias(column) for column in rows.columns if column not in name]
-    return rows.groupBy(*name).agg(F.count("*").alias("occurrences"), *place).where("occurrences = 1")
+    return rows.groupBy(*name).agg(F.count("*").alias("occurrences"), *place).where(F.col("occurrences") == 1)
 
 
 def _spans_per_text(spans: DataFrame) -> DataFrame:

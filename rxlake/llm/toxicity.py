@@ -78,7 +78,7 @@ def fit_severity_model(
     """
     drawn = labelled_sample(docs, labels, grade_column, max_training_rows, id_column, text_column)
     sample, size = materialize_and_measure(
-        drawn, all=F.expr("sum(length(text))"), toxic=F.expr("sum(IF(label > 0, length(text), 0))")
+        drawn, all=F.sum(F.length("text")), toxic=F.sum(F.when(F.col("label") > 0, F.length("text")).otherwise(0))
     )
     contrasting = 0 < (size["toxic"] or 0) < (size["all"] or 0)
     terms = _marking_terms(sample, size["toxic"] / size["all"], max_features) if contrasting else np.zeros(0, np.int64)

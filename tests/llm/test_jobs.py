@@ -11,7 +11,6 @@ import corpus_pipeline
 from rxlake.llm import queries
 from rxlake.llm.piece_encoding import load_codec
 from rxlake.sources.scratch import materialize
-from rxlake.sources.tables import read_table, read_tables
 from tests.llm.corpus import assert_clashes_survive, documents, labels, odd_texts, prose, with_clashes
 from tests.support import assert_same_rows, read_rows, rows_of, run_statement
 
@@ -36,7 +35,9 @@ def test_held_out_languages_are_found_and_never_learned_from(spark, sample_dir,
     assert sum(row["lang_pred"] == truth[row["doc_id"]] for row in held_out) > 0.98 * len(held_out)
 
     hidden = F.expr("IF(crc32(string(doc_id)) % 4 = 2, 'xx', lang)")
-    read_table(spark, sample_dir, "documents").withColumn("lang", hidden).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{sample_dir}/documents.parquet").withColumn("lang", hidden).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     assert_same_rows(rows_of(queries.document_languages(spark, str(tmp_path))), rows)
 
 
@@ -47,7 +48,8 @@ def test_held_out_quality_is_found_and_never_learned_from(spark, sample_dir, tmp
     held_out = [row for row in rows if row["held_out"] and row["doc_id"] in truth]
     assert sum(row["predicted"] == truth[row["doc_id"]] for row in held_out) > 0.95 * len(held_out)
 
-    docs, known = read_tables(spark, sample_dir, "documents", "labels")
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    known = spark.read.parquet(f"{sample_dir}/labels.parquet")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.expr("IF(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)")
     known.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
@@ -88,7 +90,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     docs.union(docs.where("doc_id = 5")).write.parquet(f"{tmp_path}/documents.parquet")
     labels(spark, "toxic", [0] * 60 + [1] * 20).write.parquet(f"{tmp_path}/labels.parquet")
 
-    outputs = [read_table(spark, str(tmp_path), "documents")]
+    outputs = [spark.read.parquet(f"{tmp_path}/documents.parquet")]
     for _, stage in corpus_pipeline.STAGES:
         outputs.append(materialize(stage(spark, outputs[-1], str(tmp_path))))
     assert all(output.dtypes == docs.dtypes for output in outputs[:-1])

@@ -8,7 +8,6 @@ import pytest
 
 from rxlake.llm.fitting import SparseRows
 from rxlake.llm.toxicity import fit_cumulative_link, fit_severity_model
-from rxlake.sources.tables import read_tables
 from tests.llm.corpus import assert_clashes_survive, documents, labels, odd_texts, prose, with_clashes
 from tests.support import rows_of
 
@@ -46,7 +45,8 @@ def test_held_out_texts_get_their_grade(spark, model):
 
 
 def test_flags_are_enough_to_find_held_out_toxic_documents(spark, large_sample_dir):
-    docs, flags = read_tables(spark, large_sample_dir, "documents", "labels")
+    docs = spark.read.parquet(f"{large_sample_dir}/documents.parquet")
+    flags = spark.read.parquet(f"{large_sample_dir}/labels.parquet")
     fitted = fit_severity_model(docs, flags.where("doc_id % 4 != 0"))
     held_out = flags.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 AS flagged")
     scored = fitted.score(docs.join(held_out, "doc_id")).drop("text").toPandas()
