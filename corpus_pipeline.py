@@ -15,13 +15,14 @@ from rxlake.llm.piece_encoding import encode_texts, load_codec
 from rxlake.llm.substring_dedup import remove_repeated_passages
 from rxlake.llm.toxicity import fit_severity_model
 from rxlake.sources.scratch import materialize
-from rxlake.sources.tables import read_table, read_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a severity model, learned from the folder's labelled documents, rejects."""
-    model = fit_severity_model(*read_tables(spark, sf_dir, "documents", "labels"))
-    return with_own_columns(docs, lambda rows: model.score(rows).where("NOT toxic"), "text")
+    corpus = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    model = fit_severity_model(corpus, labels)
+    return with_own_columns(docs, lambda rows: model.score(rows).where(~F.col("toxic")), "text")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +34,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut repeated passages of 35 words or more out of `text`, and update `n_chars`. Documents cut to nothing go."""
 
     def cut(rows: DataFrame) -> DataFrame:
-        cleaned = remove_repeated_passages(rows).where("n_removed = 0 OR n_removed < n_words")
+        cleaned = remove_repeated_passages(rows).where(
+            (F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words"))
+        )
         return cleaned.withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")})
 
     return with_own_columns(docs, cut, "doc_id", "text", "n_chars")
@@ -60,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each reads the one before it from Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
