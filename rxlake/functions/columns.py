@@ -1,27 +1,11 @@
 """What the expression helpers share."""
 
-from collections.abc import Callable
-from functools import lru_cache, wraps
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
 
-def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Build an expression over column names only once: columns are immutable, and each step is a call to the JVM."""
-    remembered = lru_cache(maxsize=256)(build)
-
-    @wraps(build)
-    def expression(*args, **options) -> Column:
-        by_name = not any(isinstance(value, Column) for value in (*args, *options.values()))
-        return (remembered if by_name else build)(*args, **options)
-
-    return expression
-
-
-@reusable
 def column(value: ColumnOrName) -> Column:
     """Accept a column or its name."""
     return F.col(value) if isinstance(value, str) else value

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rxlake.functions.columns import ColumnOrName, reusable
+from rxlake.functions.columns import ColumnOrName
 
 # Valid months run from 200001 to 209912, so no monthly series has more than 1,200 points.
 _MONTH = r"20[0-9]{2}(?:0[1-9]|1[0-2])"
@@ -17,7 +17,6 @@ _PERIOD_IN_NAME = r"[0-9]{4}(?:0[1-9]|1[0-2])"
 _DATE_IN_NAME = r"20[0-9]{6}"
 
 
-@reusable
 def valid_month(text: ColumnOrName) -> Column:
     """The stripped text if it is a month `yyyyMM` of this century, else null."""
     return F.nullif(F.regexp_extract(text, _VALID_MONTH, 1), F.lit(""))
@@ -33,19 +32,16 @@ def partition_of(month: str) -> str:
     return month if re.fullmatch(_MONTH, month) else OTHER_MONTHS
 
 
-@reusable
 def month_start(text: ColumnOrName) -> Column:
     """The first day of a valid month, else null."""
     return F.to_date(valid_month(text), "yyyyMM")
 
 
-@reusable
 def month_text(day: ColumnOrName) -> Column:
     """The month of a date as `yyyyMM`."""
     return (F.year(day) * 100 + F.month(day)).cast("string")
 
 
-@reusable
 def month_number(day: ColumnOrName) -> Column:
     """A running number for the month of a date: consecutive months differ by one, also across year ends."""
     return F.year(day) * 12 + F.month(day)
@@ -53,7 +49,7 @@ def month_number(day: ColumnOrName) -> Column:
 
 def months_from(first: ColumnOrName, last: ColumnOrName) -> Column:
     """The array of month starts from `first` to `last`, both included."""
-    return F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
+    return F.sequence(first, last, F.make_ym_interval(months=F.lit(1)))
 
 
 def file_period(name: ColumnOrName) -> Column:
@@ -61,7 +57,6 @@ def file_period(name: ColumnOrName) -> Column:
     return F.regexp_substr(name, F.lit(_PERIOD_IN_NAME))
 
 
-@reusable
 def release_date(name: ColumnOrName) -> Column:
     """The `yyyyMMdd` text in the name of a lookup release, else null. It need not be a real date."""
     return F.regexp_substr(name, F.lit(_DATE_IN_NAME))

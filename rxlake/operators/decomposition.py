@@ -1,10 +1,11 @@
 """Classical additive decomposition of monthly series, entirely in window functions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from rxlake.operators.series import Series
 
-MIN_MONTHS = 24
+MIN_SEASONAL_MONTHS = 24
 
 
 def decompose(rows: DataFrame, series: Series) -> DataFrame:
@@ -14,35 +15,38 @@ def decompose(rows: DataFrame, series: Series) -> DataFrame:
     fitted to its ends. The seasonal part is each calendar month's mean distance from the trend, centred on zero.
     A series shorter than two years has the status `not_enough_data` and no components.
     """
-    value, whole = series.value, series.over_all()
-
-    def around(months: int) -> str:
-        return f"sum(double({value})) {series.over(f'ROWS BETWEEN {months} PRECEDING AND {months} FOLLOWING')}"
-
-    def line_through(first: str, end: str) -> str:
-        points = f"IF(position >= {first} AND position < {end}, centred, NULL), position"
-        return f"regr_intercept({points}) {whole} + regr_slope({points}) {whole} * position"
-
-    averaged = rows.selectExpr(
-        "*",
-        f"row_number() {series.over()} - 1 AS position",
-        f"({around(6)} + {around(5)}) / 24 AS centred",
-        f"count(*) {whole} - 7 AS last_centred",
-        f"count(*) {whole} >= {MIN_MONTHS} AS long_enough",
-    )
-    trended = averaged.selectExpr(
-        "*",
-        f"""CASE WHEN NOT long_enough THEN NULL
-                 WHEN position < 6 THEN {line_through('6', 'least(18, last_centred)')}
-                 WHEN position > last_centred THEN {line_through('greatest(6, last_centred - 12)', 'last_centred')}
-                 ELSE centred END AS trend""",
+    whole = Window.partitionBy(*series.keys)
+    in_order = whole.orderBy("month_start")
+    same_calendar_month = Window.partitionBy(*series.keys, F.month("month_start"))
+    value, position, last_centred = F.col(series.value), F.col("position"), F.col("last_centred")
+
+    def around(months: int) -> Column:
+        return F.sum(value.cast("double")).over(in_order.rowsBetween(-months, months))
+
+    def line_through(first: Column | int, end: Column) -> Column:
+        points = F.when((position >= first) & (position < end), F.col("centred"))
+        return F.regr_intercept(points, position).over(whole) + F.regr_slope(points, position).over(whole) * position
+
+    averaged = rows.withColumns({
+        "position": F.row_number().over(in_order) - 1,
+        "centred": (around(6) + around(5)) / 24,
+        "last_centred": F.count("*").over(whole) - 7,
+        "long_enough": F.count("*").over(whole) >= MIN_SEASONAL_MONTHS,
+    })
+    trend = (
+        F.when(position < 6, line_through(6, F.least(F.lit(18), last_centred)))
+        .when(position > last_centred, line_through(F.greatest(F.lit(6), last_centred - 12), last_centred))
+        .otherwise(F.col("centred"))
     )
-    effects = trended.selectExpr("*", f"avg({value} - trend) {series.over_all('month(month_start)')} AS effect")
-    seasonal = effects.selectExpr("*", f"effect - avg(IF(position < 12, effect, NULL)) {whole} AS seasonal")
-    return seasonal.selectExpr(
-        *rows.columns,
-        "IF(long_enough, 'ok', 'not_enough_data') AS status",
-        "trend",
-        "seasonal",
-        f"{value} - trend - seasonal AS residual",
+    return (
+        averaged.withColumn("trend", F.when(F.col("long_enough"), trend))
+        .withColumn("effect", F.avg(value - F.col("trend")).over(same_calendar_month))
+        .withColumn("seasonal", F.col("effect") - F.avg(F.when(position < 12, F.col("effect"))).over(whole))
+        .select(
+            *rows.columns,
+            F.when(F.col("long_enough"), "ok").otherwise("not_enough_data").alias("status"),
+            "trend",
+            "seasonal",
+            (value - F.col("trend") - F.col("seasonal")).alias("residual"),
+        )
     )

@@ -1,13 +1,11 @@
 """Checking, stacking and summing tables."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.errors import MissingColumnsError
-from rxlake.functions.columns import column, reusable
 from rxlake.sources.tables import small_table
 
 
@@ -19,26 +17,6 @@ def require_columns(frame: DataFrame, columns: Iterable[str], label: str) -> Non
         raise MissingColumnsError(f"{label} lacks required columns: {', '.join(missing)}")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of tables with the same column names, repeats kept."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def stack(frames: Mapping[str, DataFrame], label: str = "feed") -> DataFrame:
-    """The union of named tables, with the name in a first column called `label`."""
-    return union_all(frame.selectExpr(f"{name!r} AS {label}", "*") for name, frame in frames.items())
-
-
-@reusable
-def _total(measure: str) -> Column:
-    return F.sum(measure).alias(measure)
-
-
-def sum_by(frame: DataFrame, keys: Iterable[str], measures: Iterable[str]) -> DataFrame:
-    """One row per key with the sum of each measure under its own name. A null key is a group like any other."""
-    return frame.groupBy(*map(column, keys)).agg(*map(_total, measures))
-
-
 def parse_or_drop(frame: DataFrame, **parsed: Column) -> DataFrame:
     """Set the named columns and keep the rows in which none of them is null.
 
@@ -46,7 +24,7 @@ def parse_or_drop(frame: DataFrame, **parsed: Column) -> DataFrame:
     copy of each expression, and every row would be parsed twice.
     """
     values = F.struct(*(value.alias(name) for name, value in parsed.items()))
-    fields = {name: column(f"parsed.{name}") for name in parsed}
+    fields = {name: F.col(f"parsed.{name}") for name in parsed}
     rows = frame.withColumn("parsed", F.explode(F.array(values))).withColumns(fields).drop("parsed")
     return rows.dropna(subset=list(parsed))
 

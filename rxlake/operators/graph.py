@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -11,7 +11,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.operators.frames import union_all
 from rxlake.operators.lookup import Lookup, size_in_bytes
 from rxlake.sources.scratch import materialize_and_measure
 
@@ -30,22 +29,33 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     tallies = {"finished": F.count_if("finished"), "walks": F.count("*"), "size": size_in_bytes()}
     links, measured = materialize_and_measure(links, size=size_in_bytes())
-    linked = Lookup(links.selectExpr("source AS target", "true AS goes_on"), ["target"], measured["size"])
-    first_hop = linked.attach(links).selectExpr(
-        "source", "target", "target AS end", "1L AS hops", "goes_on IS NULL AS finished"
+    linked = Lookup(
+        links.select(F.col("source").alias("target"), F.lit(True).alias("goes_on")), ["target"], measured["size"]
+    )
+    first_hop = linked.attach(links).select(
+        "source",
+        "target",
+        F.col("target").alias("end"),
+        F.lit(1).cast("long").alias("hops"),
+        F.col("goes_on").isNull().alias("finished"),
     )
     walks, tally = materialize_and_measure(first_hop, **tallies)
     done, size = [], tally["size"]
     while 0 < tally["finished"] < tally["walks"]:
-        onward = union_all([*done, walks]).selectExpr("source AS end", "struct(end, hops, finished) AS onward")
-        done.append(walks.where("finished"))
-        longer = Lookup(onward, ["end"], size).attach(walks.where("NOT finished")).selectExpr(
-            "source", "target", "onward.end", "hops + onward.hops AS hops", "onward.finished"
+        onward = reduce(DataFrame.unionByName, [*done, walks]).select(
+            F.col("source").alias("end"), F.struct("end", "hops", "finished").alias("onward")
+        )
+        done.append(walks.where(F.col("finished")))
+        longer = Lookup(onward, ["end"], size).attach(walks.where(~F.col("finished"))).select(
+            "source", "target", "onward.end", (F.col("hops") + F.col("onward.hops")).alias("hops"), "onward.finished"
         )
         walks, tally = materialize_and_measure(longer, **tallies)
         size = max(size, tally["size"])
-    return union_all([*done, walks]).selectExpr(
-        "source", "target", "IF(finished, end, NULL) AS end", "IF(finished, hops, NULL) AS hops"
+    return reduce(DataFrame.unionByName, [*done, walks]).select(
+        "source",
+        "target",
+        F.when(F.col("finished"), F.col("end")).alias("end"),
+        F.when(F.col("finished"), F.col("hops")).alias("hops"),
     )
 
 
@@ -58,20 +68,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     for seed in count():
-        both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct().hint("rebalance", "a")
+        ends = F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b")
+        both_ways = edges.select(ends).distinct().hint("rebalance", "a")
         in_order = both_ways.sortWithinPartitions("a")
         merged = in_order.mapInPandas(partial(_merge_partition, seed=seed), "node string, root string")
         roots = merged.groupBy("node").agg(F.array_sort(F.collect_set("root")).alias("roots"))
         level, tally = materialize_and_measure(roots, torn=F.count_if(F.size("roots") > 1))
-        levels.append(level.selectExpr("node", "roots[0] AS component"))
+        levels.append(level.select("node", F.col("roots")[0].alias("component")))
         if not tally["torn"]:
             break
-        edges = level.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
+        edges = level.select(F.col("roots")[0].alias("a"), F.explode(F.slice("roots", 2, F.size("roots"))).alias("b"))
 
     labels = levels.pop()
     for finer in reversed(levels):
-        coarser = Lookup.measure(labels.selectExpr("node AS component", "component AS merged"), ["component"])
-        labels = coarser.attach(finer).selectExpr("node", "coalesce(merged, component) AS component")
+        coarser = Lookup.measure(
+            labels.select(F.col("node").alias("component"), F.col("component").alias("merged")), ["component"]
+        )
+        labels = coarser.attach(finer).select("node", F.coalesce("merged", "component").alias("component"))
     return labels
 
 

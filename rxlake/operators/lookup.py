@@ -17,17 +17,9 @@ _FEWEST_SALTS = 4
 _ROW_OVERHEAD_BYTES = 48
 
 
-def sized_at_run_time(lookup: DataFrame) -> DataFrame:
-    """Let adaptive execution see the true size of a lookup made by joins, which Spark otherwise vastly overestimates.
-
-    The lookup passes through a shuffle of its own, and is then broadcast if it turns out to be small.
-    """
-    return lookup.hint("rebalance")
-
-
 def size_in_bytes() -> Column:
     """Aggregate: a generous estimate of the memory that the rows take up."""
-    return F.expr(f"coalesce(sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}), 0)")
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES), F.lit(0))
 
 
 @dataclass(frozen=True)
@@ -61,5 +53,5 @@ class Lookup:
         salts = max(min(partitions // 3, _COPIES_LIMIT // max(self.size_bytes, 1)), _FEWEST_SALTS)
         # The partition number separates even identical rows, and a retried task gets the same one again.
         salted = rows.withColumn("lookup_salt", F.spark_partition_id() % salts)
-        copies = self.table.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS lookup_salt").hint("merge")
+        copies = self.table.withColumn("lookup_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).hint("merge")
         return salted.join(copies, [*self.keys, "lookup_salt"], how).drop("lookup_salt")

@@ -5,6 +5,7 @@ a row's position is then the size of all earlier slices plus its position within
 """
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,11 +57,11 @@ class Distribution:
 
         Levels are given as text, such as "0.25", so that decimal values give exact decimal quantiles.
         """
-        places = [f"(value_count - 1) * {level}" for level in levels.values()]
-        neighbours = ", ".join(f"bigint({whole}({place}))" for place in places for whole in ("floor", "ceil"))
+        places = [(F.col("value_count") - 1) * F.lit(Decimal(level)) for level in levels.values()]
+        neighbours = F.array(*(whole(place).cast("long") for place in places for whole in (F.floor, F.ceil)))
         bounds = _slice_bounds(self.counts, self.groups, "occurrences")
-        wanted = bounds.selectExpr("*", f"array({neighbours}) AS neighbours").where(
-            "exists(neighbours, position -> slice_start <= position AND position < slice_end)"
+        wanted = bounds.withColumn("neighbours", neighbours).where(
+            F.exists("neighbours", lambda place: (place >= F.col("slice_start")) & (place < F.col("slice_end")))
         )
         # A row covers the positions just below its reach.
         so_far = Window.partitionBy(*self.groups, "slice").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
@@ -69,8 +70,9 @@ class Distribution:
         )
 
         def interpolated(number: int) -> Column:
-            below, above = (f"min(IF(reach > neighbours[{2 * number + side}], value, NULL))" for side in (0, 1))
-            return F.expr(f"{below} + ({above} - {below}) * ({places[number]} % 1)")
+            below = F.min(F.when(F.col("reach") > F.col("neighbours")[2 * number], F.col("value")))
+            above = F.min(F.when(F.col("reach") > F.col("neighbours")[2 * number + 1], F.col("value")))
+            return below + (above - below) * (places[number] % 1)
 
         return placed.groupBy(*self.groups, "value_count").agg(
             *(interpolated(number).alias(name) for number, name in enumerate(levels))

@@ -4,11 +4,11 @@ Most work on the long form, a row per cell, so that all columns of several table
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.functions.columns import column
 from rxlake.functions.months import month_start, month_text, months_from
 from rxlake.functions.numbers import sum_where
 from rxlake.functions.text import is_blank
@@ -21,7 +21,7 @@ FENCES = ("lower_bound", "upper_bound")
 
 def cells(frame: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
     """The long form: per row and listed column, the `kept` columns, its `column_name` and its `value` as text."""
-    text = frame.selectExpr(*kept, *(f"CAST(`{name}` AS string) AS `{name}`" for name in columns))
+    text = frame.select(*kept, *(F.col(f"`{name}`").cast("string").alias(name) for name in columns))
     return text.unpivot(list(kept), None, "column_name", "value")
 
 
@@ -34,7 +34,11 @@ def blank_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column that has any non-empty value, the exact `distinct_count` of such values."""
     # Every cell is hashed, so columns go by their number until the values are counted.
-    values = frame.select(F.posexplode(F.array(*columns)).alias("number", "value")).where("value != ''").distinct()
+    values = (
+        frame.select(F.posexplode(F.array(*columns)).alias("number", "value"))
+        .where(F.col("value") != "")
+        .distinct()
+    )
     name = F.get(F.lit(list(columns)), F.col("number")).alias("column_name")
     return values.groupBy("number").agg(name, F.count("*").alias("distinct_count")).drop("number")
 
@@ -59,7 +63,7 @@ def check_values(counts: DataFrame, groups: Sequence[str], acceptable: Column, *
         F.count_if(filled).alias("distinct_count"),
         *further,
     )
-    return summary.join(smallest_examples(judged.where("bad_rows > 0"), groups, "value"), list(groups), "left")
+    return summary.join(smallest_examples(judged.where(F.col("bad_rows") > 0), groups, "value"), list(groups), "left")
 
 
 def check_months(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -79,18 +83,28 @@ def quartile_profile(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """
     # In eighths, quartiles and fences need no more decimal places than the values, so nothing is ever rounded.
     distribution = Distribution(counts.withColumn("value", F.col("value") * 8), groups)
-    fences = distribution.quantiles(QUARTILES).selectExpr(
-        "*", "p25 - 1.5 * (p75 - p25) AS lower_bound", "p75 + 1.5 * (p75 - p25) AS upper_bound"
+    margin = (F.col("p75") - F.col("p25")) * F.lit(Decimal("1.5"))
+    fences = distribution.quantiles(QUARTILES).withColumns(
+        {"lower_bound": F.col("p25") - margin, "upper_bound": F.col("p75") + margin}
     )
     figures = [*QUARTILES, *FENCES]
-    per_group = fences.selectExpr(
-        *groups, "lower_bound AS low", "upper_bound AS high", *(f"double({name}) / 8 AS {name}" for name in figures)
+    per_group = fences.select(
+        *groups,
+        F.col("lower_bound").alias("low"),
+        F.col("upper_bound").alias("high"),
+        *((F.col(name).cast("double") / 8).alias(name) for name in figures),
     )
-    return distribution.counts.join(F.broadcast(per_group), list(groups)).groupBy(*groups, *figures).agg(
-        F.sum("occurrences").alias("value_count"),
-        sum_where(F.expr("value < 0"), "occurrences").alias("neg_count"),
-        sum_where(F.expr("value = 0"), "occurrences").alias("zero_count"),
-        sum_where(F.expr("value < low OR value > high"), "occurrences").alias("outlier_count"),
+    return (
+        distribution.counts
+        .join(F.broadcast(per_group), list(groups))
+        .groupBy(*groups, *figures)
+        .agg(
+            F.sum("occurrences").alias("value_count"),
+            sum_where(F.col("value") < 0, "occurrences").alias("neg_count"),
+            sum_where(F.col("value") == 0, "occurrences").alias("zero_count"),
+            sum_where((F.col("value") < F.col("low")) | (F.col("value") > F.col("high")), "occurrences")
+            .alias("outlier_count"),
+        )
     )
 
 
@@ -99,16 +113,16 @@ def duplicate_counts(frame: DataFrame, groups: Sequence[str], key: Sequence[str]
 
     Nulls equal each other. Copies collapse within each task, so a row repeated a billion times moves once per task.
     """
-    rows = frame.groupBy(*map(column, frame.columns)).agg(F.count("*").alias("copies"))
+    rows = frame.groupBy(*frame.columns).agg(F.count("*").alias("copies"))
     keys = rows.groupBy(*groups, *key).agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("variants"),
         *(F.bool_or(flag).alias(name) for name, flag in flags.items()),
     )
     return keys.groupBy(*groups).agg(
-        F.expr("sum(copies) AS row_count"),
-        F.expr("sum(copies) - sum(variants) AS duplicate_rows"),
-        F.expr("sum(copies) - count(*) AS duplicate_keys"),
+        F.sum("copies").alias("row_count"),
+        (F.sum("copies") - F.sum("variants")).alias("duplicate_rows"),
+        (F.sum("copies") - F.count("*")).alias("duplicate_keys"),
         *(F.bool_or(name).alias(name) for name in flags),
     )
 
@@ -120,5 +134,5 @@ def assess(frame: DataFrame, groups: Sequence[str], key: Sequence[str]) -> DataF
         for name, kind in frame.dtypes
         if name not in groups
     }
-    with_gaps = F.expr(" + ".join(f"int({gap})" for gap in gaps))
+    with_gaps = sum(F.col(gap).cast("int") for gap in gaps)
     return duplicate_counts(frame, groups, key, **gaps).withColumn("columns_with_missing", with_gaps).drop(*gaps)

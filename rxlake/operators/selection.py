@@ -8,25 +8,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxlake.functions.columns import ColumnOrName, column
+from rxlake.functions.columns import ColumnOrName
 
 EXAMPLE_COUNT = 10
 
 
-def _one_per_key(frame: DataFrame, keys: Sequence[str], order: str, keep: Sequence[str], pick: str) -> DataFrame:
-    kept = ", ".join(keep or [name for name in frame.columns if name not in keys])
-    winner = F.expr(f"{pick}(struct({kept}), struct({order})) AS winner")
-    return frame.groupBy(*map(column, keys)).agg(winner).selectExpr(*keys, "winner.*")
-
-
-def first_per_key(frame: DataFrame, keys: Sequence[str], order: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Per key, the `keep` columns (or all) of the row that is least by the SQL list `order`. Nulls are least."""
-    return _one_per_key(frame, keys, order, keep, "min_by")
+def first_per_key(
+    frame: DataFrame, keys: Sequence[str], *order: ColumnOrName, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Per key, the `keep` columns (or all) of the row that is least by the `order` columns. Nulls are least."""
+    kept = F.struct(*(keep or [name for name in frame.columns if name not in keys]))
+    return frame.groupBy(*keys).agg(F.min_by(kept, F.struct(*order)).alias("winner")).select(*keys, "winner.*")
 
 
-def last_per_key(frame: DataFrame, keys: Sequence[str], order: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Per key, the `keep` columns (or all) of the row that is greatest by the SQL list `order`. Nulls are least."""
-    return _one_per_key(frame, keys, order, keep, "max_by")
+def last_per_key(frame: DataFrame, keys: Sequence[str], *order: ColumnOrName, keep: Sequence[str] = ()) -> DataFrame:
+    """Per key, the `keep` columns (or all) of the row that is greatest by the `order` columns. Nulls are least."""
+    kept = F.struct(*(keep or [name for name in frame.columns if name not in keys]))
+    return frame.groupBy(*keys).agg(F.max_by(kept, F.struct(*order)).alias("winner")).select(*keys, "winner.*")
 
 
 def top_rows(

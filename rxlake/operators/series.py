@@ -7,7 +7,11 @@ the series key, however many are chained. Sums and differences stay decimal, so
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rxlake.functions.months import months_from
+from rxlake.functions.numbers import ratio
 
 LAGS = (1, 2, 3, 6, 12)
 SPANS = (3, 6, 12)
@@ -21,105 +25,95 @@ class Series:
     keys: tuple[str, ...]
     value: str = "cost"
 
-    def over(self, frame: str = "") -> str:
-        """The SQL window over one series in month order."""
-        return f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY month_start {frame})"
-
-    def over_all(self, *within: str) -> str:
-        """The SQL window over all of one series, or over its rows that agree on further expressions."""
-        return f"OVER (PARTITION BY {', '.join([*self.keys, *within])})"
-
-    def ago(self, months: int) -> str:
+    def ago(self, months: int) -> Column:
         """The column of `with_history` that holds the value some months earlier."""
-        return f"{self.value}_{months}_ago" if months else self.value
+        return F.col(f"{self.value}_{months}_ago" if months else self.value)
 
-    def latest(self, months: int) -> list[str]:
+    def latest(self, months: int) -> list[Column]:
         """The columns of `with_history` that hold this month's value and those before it, `months` in all."""
         return [self.ago(back) for back in range(months)]
 
 
 def complete_months(points: DataFrame, series: Series) -> DataFrame:
     """Add the months missing inside each series. They repeat the value before them and have `is_filled` set."""
-    spans = points.selectExpr("*", f"coalesce(add_months(lead(month_start) {series.over()}, -1), month_start) AS until")
-    months = spans.selectExpr(*series.keys, series.value, "posexplode(sequence(month_start, until, INTERVAL 1 MONTH))")
-    return months.selectExpr(*series.keys, "col AS month_start", series.value, "pos > 0 AS is_filled")
+    in_order = Window.partitionBy(*series.keys).orderBy("month_start")
+    before_next = F.add_months(F.lead("month_start").over(in_order), -1)
+    return (
+        points.withColumn("until", F.coalesce(before_next, "month_start"))
+        .select(*series.keys, series.value, F.posexplode(months_from("month_start", "until")))
+        .select(*series.keys, F.col("col").alias("month_start"), series.value, (F.col("pos") > 0).alias("is_filled"))
+    )
 
 
 def with_history(rows: DataFrame, series: Series, months: int = HISTORY) -> DataFrame:
     """Add each row's `position` in its series, from 0, and the values of the rows before it."""
-    earlier = (f"lag({series.value}, {back}) {series.over()} AS {series.ago(back)}" for back in range(1, months + 1))
-    return rows.selectExpr("*", f"row_number() {series.over()} - 1 AS position", *earlier)
-
-
-def with_features(rows: DataFrame, series: Series, features: Mapping[str, str], months: int = HISTORY) -> DataFrame:
-    """Add features, each a SQL expression over the columns of `with_history`. None can see a later month."""
-    return with_history(rows, series, months).selectExpr(
-        *rows.columns, *(f"{formula} AS {name}" for name, formula in features.items())
-    )
+    in_order = Window.partitionBy(*series.keys).orderBy("month_start")
+    earlier = {f"{series.value}_{back}_ago": F.lag(series.value, back).over(in_order) for back in range(1, months + 1)}
+    return rows.withColumns({"position": F.row_number().over(in_order) - 1, **earlier})
 
 
-def _ratio(numerator: str, denominator: str) -> str:
-    return f"try_divide(double({numerator}), double({denominator}))"
+def with_features(rows: DataFrame, series: Series, features: Mapping[str, Column], months: int = HISTORY) -> DataFrame:
+    """Add features, each an expression over the columns of `with_history`. None can see a later month."""
+    named = [formula.alias(name) for name, formula in features.items()]
+    return with_history(rows, series, months).select(*rows.columns, *named)
 
 
-def rolling_statistics(series: Series, span: int = 3) -> dict[str, str]:
+def rolling_statistics(series: Series, span: int = 3) -> dict[str, Column]:
     """The trailing mean and sample standard deviation, null until `span` months exist, and the monthly change."""
     values = series.latest(span)
-    offsets = [f"double({earlier} - {series.value})" for earlier in values[1:]]
-    squares = " + ".join(f"pow({offset}, 2)" for offset in offsets)
+    offsets = [(earlier - values[0]).cast("double") for earlier in values[1:]]
+    squares = sum(F.pow(offset, 2) for offset in offsets)
     return {
-        "rolling_mean": f"double({' + '.join(values)}) / {span}",
-        "rolling_std": f"sqrt(({squares} - pow({' + '.join(offsets)}, 2) / {span}) / {span - 1})",
-        "first_difference": f"{series.value} - {series.ago(1)}",
+        "rolling_mean": sum(values).cast("double") / span,
+        "rolling_std": F.sqrt((squares - F.pow(sum(offsets), 2) / span) / (span - 1)),
+        "first_difference": series.ago(0) - series.ago(1),
     }
 
 
-def lag_formulas(series: Series) -> dict[str, str]:
+def lag_formulas(series: Series) -> dict[str, Column]:
     """Earlier values, and the absolute and relative change since then."""
-    changes = {back: f"{series.value} - {series.ago(back)}" for back in LAGS}
+    earlier = {back: series.ago(back) for back in LAGS}
+    changes = {back: series.ago(0) - earlier[back] for back in LAGS}
     return {
-        **{f"value_lag_{back}": series.ago(back) for back in LAGS},
-        **{f"value_diff_lag_{back}": change for back, change in changes.items()},
-        **{f"value_pct_change_lag_{back}": _ratio(change, series.ago(back)) for back, change in changes.items()},
+        **{f"value_lag_{back}": earlier[back] for back in LAGS},
+        **{f"value_diff_lag_{back}": changes[back] for back in LAGS},
+        **{f"value_pct_change_lag_{back}": ratio(changes[back], earlier[back]) for back in LAGS},
     }
 
 
-def rolling_formulas(series: Series) -> dict[str, str]:
+def rolling_formulas(series: Series) -> dict[str, Column]:
     """Mean, maximum and quartiles of three months, and the value against trailing minimums and means."""
-
-    def extreme(function: str, span: int) -> str:
-        return f"IF(position >= {span - 1}, {function}({', '.join(series.latest(span))}), NULL)"
-
-    def total(span: int) -> str:
-        return " + ".join(series.latest(span))
-
-    least, greatest = extreme("least", 3), extreme("greatest", 3)
+    values = series.latest(max(SPANS))
+    total = {span: sum(values[:span]) for span in SPANS}
+    least = {span: F.when(F.col("position") >= span - 1, F.least(*values[:span])) for span in SPANS}
+    greatest = F.when(F.col("position") >= 2, F.greatest(*values[:3]))
     return {
-        "value_mean_3": f"double({total(3)}) / 3",
-        "value_max_3": f"double({greatest})",
-        "value_median_3": f"double({total(3)} - {least} - {greatest})",
-        "value_q25_3": f"double({total(3)} - {greatest}) / 2",
-        "value_q75_3": f"double({total(3)} - {least}) / 2",
-        **{f"value_vs_min_{span}": _ratio(series.value, extreme("least", span)) for span in SPANS},
-        **{f"value_vs_mean_{span}": _ratio(f"{span} * {series.value}", total(span)) for span in SPANS},
+        "value_mean_3": total[3].cast("double") / 3,
+        "value_max_3": greatest.cast("double"),
+        "value_median_3": (total[3] - least[3] - greatest).cast("double"),
+        "value_q25_3": (total[3] - greatest).cast("double") / 2,
+        "value_q75_3": (total[3] - least[3]).cast("double") / 2,
+        **{f"value_vs_min_{span}": ratio(values[0], least[span]) for span in SPANS},
+        **{f"value_vs_mean_{span}": ratio(span * values[0], total[span]) for span in SPANS},
     }
 
 
-def trend_formulas(series: Series) -> dict[str, str]:
+def trend_formulas(series: Series) -> dict[str, Column]:
     """The least-squares slope over six months, growth over three and six, and the second difference."""
-    ago = series.ago
+    ago = series.latest(7)
     return {
-        "trend_slope_6": f"double(5 * ({ago(0)} - {ago(5)}) + 3 * ({ago(1)} - {ago(4)}) + {ago(2)} - {ago(3)}) / 35",
-        "momentum_3": _ratio(ago(0), ago(3)),
-        "momentum_6": _ratio(ago(0), ago(6)),
-        "acceleration": f"{ago(0)} - 2 * {ago(1)} + {ago(2)}",
+        "trend_slope_6": (5 * (ago[0] - ago[5]) + 3 * (ago[1] - ago[4]) + ago[2] - ago[3]).cast("double") / 35,
+        "momentum_3": ratio(ago[0], ago[3]),
+        "momentum_6": ratio(ago[0], ago[6]),
+        "acceleration": ago[0] - 2 * ago[1] + ago[2],
     }
 
 
-def calendar_formulas() -> dict[str, str]:
+def calendar_formulas() -> dict[str, Column]:
     """The quarter of the year as a number, as a label, and as the cosine of its angle."""
+    quarter = F.quarter("month_start")
     return {
-        "quarter": "quarter(month_start)",
-        "quarter_cat": "concat('Q', string(quarter(month_start)))",
-        "quarter_cos": "element_at(array(0D, -1D, 0D, 1D), quarter(month_start))",
+        "quarter": quarter,
+        "quarter_cat": F.concat(F.lit("Q"), quarter.cast("string")),
+        "quarter_cos": F.element_at(F.lit([0.0, -1.0, 0.0, 1.0]), quarter),
     }

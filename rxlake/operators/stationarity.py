@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.operators.series import Series
@@ -42,12 +42,14 @@ def gather_series(points: DataFrame, series: Series) -> DataFrame:
     Absent months are skipped. Neither test minds a shift or a change of unit, so levels are given in millionths
     from the first one: whole numbers, which lose no digits on their way to doubles.
     """
-    in_order = F.expr(f"sort_array(collect_list(struct(month_start, {series.value}))).{series.value} AS v")
-    return points.groupBy(*series.keys).agg(in_order).selectExpr(
+    in_order = F.sort_array(F.collect_list(F.struct("month_start", series.value)))[series.value]
+    values = F.col("values")
+    later = F.slice(values, 2, F.size(values))
+    return points.groupBy(*series.keys).agg(in_order.alias("values")).select(
         *series.keys,
-        "size(v) AS month_count",
-        "transform(v, x -> double((x - v[0]) * 1000000)) AS levels",
-        "transform(slice(v, 2, size(v)), (x, i) -> double((x - v[i]) * 1000000)) AS steps",
+        F.size(values).alias("month_count"),
+        F.transform(values, lambda value: ((value - values[0]) * 1_000_000).cast("double")).alias("levels"),
+        F.transform(later, lambda value, i: ((value - values[i]) * 1_000_000).cast("double")).alias("steps"),
     )
 
 
@@ -125,45 +127,46 @@ def _adf_p_value(statistic: float) -> float:
 
 def with_kpss(gathered: DataFrame) -> DataFrame:
     """Add `kpss`, the test of stationarity around a level. Here a low p-value means not stationary."""
+    n, residuals, covariances = F.col("month_count"), F.col("residuals"), F.col("covariances")
+    used_lags, statistic = F.col("used_lags"), F.col("statistic")
 
-    def total(values: str) -> str:
-        return f"aggregate({values}, 0D, (so_far, term) -> so_far + term)"
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, term: so_far + term)
 
-    def autocovariances(lags: str) -> str:
-        products = "transform(slice(e, j + 1, n), (x, i) -> x * e[i])"
-        return f"transform(sequence(0, {lags}), j -> {total(products)} / n)"
+    def autocovariance(lag: Column) -> Column:
+        return total(F.transform(F.slice(residuals, lag + 1, n), lambda later, i: later * residuals[i])) / n
 
-    running_squares = (
-        "aggregate(e, struct(0D AS s, 0D AS squares), "
-        "(a, x) -> struct(a.s + x AS s, a.squares + pow(a.s + x, 2) AS squares)).squares"
-    )
-    between_table_rows = (
-        f"WHEN statistic < {high} THEN {p_low}D + (statistic - {low}) * {(p_high - p_low) / (high - low)}D"
-        for (low, p_low), (high, p_high) in pairwise(KPSS_TABLE)
+    def add_residual(so_far: Column, residual: Column) -> Column:
+        running = so_far["running"] + residual
+        return F.struct(running.alias("running"), (so_far["squares"] + F.pow(running, 2)).alias("squares"))
+
+    # The number of lags follows Hobijn, Franses and Ooms (1998).
+    pilot_lags = (F.pow(n, 2 / 9) + 1e-9).cast("int")
+    chosen_lags = F.least(n - 1, 1.1447 * F.cbrt(n * F.pow(F.col("s1") / F.col("s0"), 2))).cast("int")
+    testable = (n >= MIN_MONTHS) & (F.abs("s0") > _NEGLIGIBLE * covariances[0])
+
+    weighted = F.transform(
+        F.sequence(F.lit(0), used_lags), lambda lag: autocovariance(lag) * (1 - lag / (used_lags + 1))
     )
+    long_run_variance = 2 * total(weighted) - covariances[0]
+    nothing_yet = F.struct(F.lit(0.0).alias("running"), F.lit(0.0).alias("squares"))
+    running_squares = F.aggregate(residuals, nothing_yet, add_residual)["squares"]
+
     (lowest, p_lowest), (_, p_highest) = KPSS_TABLE[0], KPSS_TABLE[-1]
-    # The number of lags follows Hobijn, Franses and Ooms (1998).
-    steps = {
-        "n": "month_count",
-        "mean": f"{total('levels')} / n",
-        "e": "transform(levels, x -> x - mean)",
-        "g": autocovariances("int(pow(n, 2D / 9) + 1e-9)"),
-        "s0": f"2 * {total('g')} - g[0]",
-        "s1": f"2 * {total('transform(g, (x, j) -> j * x)')}",
-        "used_lags": (
-            f"IF(n >= {MIN_MONTHS} AND abs(s0) > {_NEGLIGIBLE} * g[0], "
-            "int(least(n - 1, 1.1447 * cbrt(n * pow(s1 / s0, 2)))), NULL)"
-        ),
-        "weighted": f"transform({autocovariances('used_lags')}, (x, j) -> x * (1 - j / (used_lags + 1)))",
-        "statistic": f"try_divide({running_squares}, (2 * {total('weighted')} - g[0]) * n * n)",
-        "p_value": (
-            f"CASE WHEN statistic < {lowest} THEN {p_lowest}D {' '.join(between_table_rows)} "
-            f"WHEN statistic IS NOT NULL THEN {p_highest}D END"
-        ),
-    }
-    rows = gathered
-    for name, formula in steps.items():
-        rows = rows.selectExpr("*", f"{formula} AS {name}")
-    return rows.selectExpr(
-        *gathered.columns, f"struct(used_lags, statistic, p_value, p_value >= {SIGNIFICANCE} AS is_stationary) AS kpss"
+    p_value = F.when(statistic < lowest, p_lowest)
+    for (low, p_low), (high, p_high) in pairwise(KPSS_TABLE):
+        p_value = p_value.when(statistic < high, p_low + (statistic - low) * ((p_high - p_low) / (high - low)))
+    p_value = p_value.when(statistic.isNotNull(), p_highest)
+    is_stationary = (F.col("p_value") >= SIGNIFICANCE).alias("is_stationary")
+
+    return (
+        gathered.withColumn("mean", total(F.col("levels")) / n)
+        .withColumn("residuals", F.transform("levels", lambda level: level - F.col("mean")))
+        .withColumn("covariances", F.transform(F.sequence(F.lit(0), pilot_lags), autocovariance))
+        .withColumn("s0", 2 * total(covariances) - covariances[0])
+        .withColumn("s1", 2 * total(F.transform(covariances, lambda covariance, lag: lag * covariance)))
+        .withColumn("used_lags", F.when(testable, chosen_lags))
+        .withColumn("statistic", F.try_divide(running_squares, long_run_variance * n * n))
+        .withColumn("p_value", p_value)
+        .select(*gathered.columns, F.struct("used_lags", "statistic", "p_value", is_stationary).alias("kpss"))
     )

@@ -27,5 +27,5 @@ class TrainingSet:
         """
         per_partition = int(self.rows.sparkSession.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS)))
         partitions = max(1, math.ceil(self.count / per_partition))
-        rows = self.rows.selectExpr(*dict.fromkeys([*self.key, *columns]))
+        rows = self.rows.select(*dict.fromkeys([*self.key, *columns]))
         return rows.repartition(partitions, *self.key).sortWithinPartitions(*self.key)

@@ -151,7 +151,8 @@ def choose_size(
             errors = dict(enumerate(steps, 1))
         else:
             predicted = model.predict(validation.rows, "predicted")
-            errors[size] = predicted.selectExpr("sum(weight * abs(predicted - label)) / sum(weight)").first()[0]
+            miss = F.abs(F.col("predicted") - F.col("label"))
+            errors[size] = predicted.agg(F.sum(F.col("weight") * miss) / F.sum("weight")).first()[0]
         at_half = min((error for trees, error in errors.items() if 2 * trees <= size), default=math.inf)
         if size == settings.max_estimators or min(errors.values()) >= (1 - WORTHWHILE_GAIN) * at_half:
             # Beyond ten decimals an error depends on the order in which tasks finish.
@@ -160,7 +161,7 @@ def choose_size(
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(features)})")))
+    return rows.withColumn("features", array_to_vector(F.array(*features)))
 
 
 def _allow_checkpoints(spark: SparkSession) -> None:
@@ -175,9 +176,9 @@ def _fit_randomized(
 ) -> RandomizedTrees:
     shuffled = training.rows.orderBy(F.xxhash64(F.lit(seed), *training.key))
     drawn = shuffled.select(*features).limit(settings.cut_quantiles or DEFAULT_CUT_QUANTILES).toArrow()
-    rows = training.in_stable_order("label", "weight", f"array({', '.join(features)}) AS features")
+    rows = training.in_stable_order("label", "weight", *features)
     return grow_randomized_trees(
-        rows.select("label", "weight", "features"),
+        rows.select("label", "weight", F.array(*features).alias("features")),
         quantiles=np.sort(np.array(drawn.columns, float)),
         trees=settings.n_estimators,
         max_depth=settings.max_depth,

@@ -10,25 +10,22 @@ from rxlake.plans.forecasting.examples import TEST, VALIDATION, Period
 from rxlake.plans.series.products import PRODUCT_SERIES, cost_series
 from rxlake.sources.scratch import materialize
 
-BASELINES = {
-    "last_month": "double(cost_1_ago)",
-    "last_year": "double(cost_12_ago)",
-    "mean_3": "cost_1_ago + double(cost_2_ago + cost_3_ago - 2 * cost_1_ago) / 3",
-}
-
 
 def score_baselines(costs: DataFrame, validation: Period, test: Period) -> DataFrame:
     """Per gap-free series and simple model, its errors in `test`. Blend weights come from `validation` alone."""
-    usable = with_history(costs, PRODUCT_SERIES).where(f"NOT is_filled AND position > {HISTORY}")
+    usable = with_history(costs, PRODUCT_SERIES).where(~F.col("is_filled") & (F.col("position") > HISTORY))
+    last, second_last, third_last = (PRODUCT_SERIES.ago(back) for back in (1, 2, 3))
+    baselines = {
+        "last_month": last.cast("double"),
+        "last_year": PRODUCT_SERIES.ago(12).cast("double"),
+        "mean_3": last + (second_last + third_last - 2 * last).cast("double") / 3,
+    }
     forecasts = materialize(
-        usable.where(validation.includes() | test.includes()).selectExpr(
-            *PRODUCT_SERIES.keys,
-            "month_start",
-            "cost",
-            *(f"{formula} AS {name}" for name, formula in BASELINES.items()),
-        )
+        usable.where(validation.includes() | test.includes())
+        .withColumns(baselines)
+        .select(*PRODUCT_SERIES.keys, "month_start", "cost", *baselines)
     )
-    models, errors = list(BASELINES), [f"{name}_mae" for name in BASELINES]
+    models, errors = list(baselines), [f"{name}_mae" for name in baselines]
     feed_errors = forecasts.where(validation.includes()).groupBy("feed").agg(
         *(mean_absolute_error("cost", model).alias(error) for model, error in zip(models, errors))
     )

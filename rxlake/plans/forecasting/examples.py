@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 from datetime import date, datetime
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxlake.feeds import PRIMARY_CARE
@@ -12,16 +13,17 @@ from rxlake.operators import series
 from rxlake.operators.selection import top_rows
 from rxlake.plans.series.products import PRODUCT_SERIES, cost_series
 
-FEATURES = {
-    name: formula
-    for name, formula in (
-        series.lag_formulas(PRODUCT_SERIES)
-        | series.rolling_formulas(PRODUCT_SERIES)
-        | series.trend_formulas(PRODUCT_SERIES)
-        | series.calendar_formulas()
-    ).items()
-    if name != "quarter_cat"
-}
+FEATURES = (
+    *(f"value_{kind}_{back}" for kind in ("lag", "diff_lag", "pct_change_lag") for back in series.LAGS),
+    *(f"value_{summary}_3" for summary in ("mean", "max", "median", "q25", "q75")),
+    *(f"value_vs_{summary}_{span}" for summary in ("min", "mean") for span in series.SPANS),
+    "trend_slope_6",
+    "momentum_3",
+    "momentum_6",
+    "acceleration",
+    "quarter",
+    "quarter_cos",
+)
 MODEL_FEATURES = (*FEATURES, "log_scale", "volatility_12")
 EXAMPLE_KEY = (*PRODUCT_SERIES.keys, "month_start", "months_ahead")
 SELECTED_FEATURE_COUNT = 25
@@ -66,28 +68,39 @@ def forecast_examples(costs: DataFrame, horizon: int = 1) -> DataFrame:
     `cost` is null if that was filled in or lies beyond the series. `anchor` is a simple forecast, a blend of the
     last one, three and twelve months, and `scale` is the series' typical size.
     """
-    year = [f"double({name})" for name in PRODUCT_SERIES.latest(12)]
-    swings = (f"abs({later} - {earlier})" for later, earlier in zip(year, year[1:]))
-    targets = (f"lead(IF(is_filled, NULL, cost), {ahead}) {PRODUCT_SERIES.over()}" for ahead in range(1, horizon + 1))
-    history = series.with_history(costs, PRODUCT_SERIES).selectExpr("*", f"array({', '.join(targets)}) AS targets")
-    origins = history.where(f"position >= {series.HISTORY}").selectExpr(
+    in_order = Window.partitionBy(*PRODUCT_SERIES.keys).orderBy("month_start")
+    observed_cost = F.when(~F.col("is_filled"), F.col("cost"))
+    targets = F.array(*(F.lead(observed_cost, ahead).over(in_order) for ahead in range(1, horizon + 1)))
+    history = series.with_history(costs, PRODUCT_SERIES).withColumn("targets", targets)
+
+    year = [cost.cast("double") for cost in PRODUCT_SERIES.latest(12)]
+    formulas = (
+        series.lag_formulas(PRODUCT_SERIES)
+        | series.rolling_formulas(PRODUCT_SERIES)
+        | series.trend_formulas(PRODUCT_SERIES)
+        | series.calendar_formulas()
+    )
+    origins = history.where(F.col("position") >= series.HISTORY).select(
         *PRODUCT_SERIES.keys,
-        "month_start AS origin",
+        F.col("month_start").alias("origin"),
         "targets",
-        "double(cost) AS last_cost",
-        f"({year[0]} + ({' + '.join(year[:3])}) / 3 + ({' + '.join(year)}) / 6) / 4 AS anchor",
-        f"greatest(({' + '.join(f'abs({value})' for value in year)}) / 12, {SMALLEST_SCALE}D) AS scale",
-        f"({' + '.join(swings)}) / 11 AS volatility_12",
-        *(f"double({formula}) AS {name}" for name, formula in FEATURES.items()),
+        year[0].alias("last_cost"),
+        ((year[0] + sum(year[:3]) / 3 + sum(year) / 6) / 4).alias("anchor"),
+        F.greatest(sum(F.abs(cost) for cost in year) / 12, F.lit(SMALLEST_SCALE)).alias("scale"),
+        (sum(F.abs(later - earlier) for later, earlier in pairwise(year)) / 11).alias("volatility_12"),
+        *(formulas[name].cast("double").alias(name) for name in FEATURES),
     )
-    return origins.selectExpr("*", "posexplode(targets) AS (step, cost)").selectExpr(
-        "* EXCEPT (targets, step)", "step + 1 AS months_ahead", "add_months(origin, step + 1) AS month_start"
+    return (
+        origins.select("*", F.posexplode("targets").alias("step", "cost"))
+        .withColumn("months_ahead", F.col("step") + 1)
+        .withColumn("month_start", F.add_months("origin", "months_ahead"))
+        .drop("targets", "step")
     )
 
 
 def next_month_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples of both primary-care feeds whose target, one month ahead, was observed."""
-    return forecast_examples(cost_series(spark, data_dir, PRIMARY_CARE)).where("cost IS NOT NULL")
+    return forecast_examples(cost_series(spark, data_dir, PRIMARY_CARE)).where(F.col("cost").isNotNull())
 
 
 def model_inputs(examples: DataFrame, linear_range: float = 0.25) -> DataFrame:
@@ -98,30 +111,32 @@ def model_inputs(examples: DataFrame, linear_range: float = 0.25) -> DataFrame:
     Larger series get more `weight`, as they matter more and are less noisy.
     """
     amounts = [name for name in (*FEATURES, "volatility_12") if not name.startswith(_UNITLESS_PREFIXES)]
-    return examples.selectExpr(
+    scale = F.col("scale")
+    label_unit = linear_range * scale
+    return examples.select(
         *EXAMPLE_KEY,
         "origin",
         "cost",
         "last_cost",
         "anchor",
-        f"{linear_range} * scale AS label_unit",
-        f"asinh((cost - anchor) / ({linear_range} * scale)) AS label",
-        "sqrt(scale) AS weight",
-        "ln(scale) AS log_scale",
-        *(f"{name} / scale AS {name}" for name in amounts),
-        *(f"coalesce({name}, 0) AS {name}" for name in FEATURES if name not in amounts),
+        label_unit.alias("label_unit"),
+        F.asinh((F.col("cost") - F.col("anchor")) / label_unit).alias("label"),
+        F.sqrt(scale).alias("weight"),
+        F.ln(scale).alias("log_scale"),
+        *((F.col(name) / scale).alias(name) for name in amounts),
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in FEATURES if name not in amounts),
     )
 
 
 def strongest_features(examples: DataFrame, count: int = SELECTED_FEATURE_COUNT) -> DataFrame:
     """Per feed, the `count` features whose correlation with the target cost is furthest from zero."""
     pairs = examples.unpivot(["feed", F.col("cost").cast("double").alias("cost")], list(FEATURES), "feature", "value")
-    scores = pairs.where("value IS NOT NULL").groupBy("feed", "feature").agg(
+    scores = pairs.where(F.col("value").isNotNull()).groupBy("feed", "feature").agg(
         F.count("*").alias("pair_count"), correlation("value", "cost").alias("correlation")
     )
     # Some features differ only by a constant; at nine decimals they tie, and the name decides.
     order = [F.round(F.abs("correlation"), 9).desc(), "feature"]
-    return top_rows(scores.where("correlation IS NOT NULL"), order, count, "feature_rank", per=["feed"])
+    return top_rows(scores.where(F.col("correlation").isNotNull()), order, count, "feature_rank", per=["feed"])
 
 
 def select_features(spark: SparkSession, data_dir: str, test: Period = TEST) -> DataFrame:

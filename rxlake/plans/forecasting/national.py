@@ -6,6 +6,7 @@ A national series has a few dozen points, too few to learn from. Its products ha
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from rxlake.feeds import PRIMARY_CARE
 from rxlake.functions.accuracy import error_metrics, inverse_error_blend, mean_blend
 from rxlake.functions.numbers import or_zero
-from rxlake.operators.frames import union_all
 from rxlake.operators.series import complete_months
 from rxlake.operators.training import DEFAULT_SEED
 from rxlake.operators.trees import TreeModel, TreeSettings
@@ -30,7 +30,7 @@ from rxlake.plans.forecasting.models import (
     settings_used,
     train,
 )
-from rxlake.plans.forecasting.outlook import HORIZON, INTERVAL, MIN_SERIES_MONTHS, look_ahead
+from rxlake.plans.forecasting.outlook import HORIZON, MIN_SERIES_MONTHS, forecast_with_interval, look_ahead
 from rxlake.plans.reports.costs import feed_cost, totals_by_month
 from rxlake.plans.series.products import PRODUCT_SERIES
 from rxlake.plans.warehouse.catalog import Warehouse
@@ -79,7 +79,7 @@ def national_costs(facts: DataFrame, horizon: int) -> NationalCosts:
     calendar = small_table(facts.sparkSession, months.items(), "feed string, months array<date>")
     grid = products.groupBy(*PRODUCT_SERIES.keys).agg(by_month).join(F.broadcast(calendar), "feed")
     points = grid.withColumn("month_start", F.explode("months"))
-    points = points.withColumn("cost", or_zero(F.expr("by_month[month_start]")))
+    points = points.withColumn("cost", or_zero(F.col("by_month")[F.col("month_start")]))
     examples = forecast_examples(complete_months(points, PRODUCT_SERIES), horizon)
     inputs = materialize(model_inputs(examples.where(F.col("scale") > SMALLEST_SCALE), _LINEAR_RANGE))
     return NationalCosts(months, products.groupBy("feed", "month_start").agg(F.sum("cost").alias("cost")), inputs)
@@ -94,19 +94,25 @@ def national_outlook(facts: DataFrame, settings: TreeSettings, seed: int, output
         forecasts.groupBy("feed", "month_start", "months_ahead").agg(F.sum("predicted_value").alias("model_value"))
     )
     errors = sums.join(totals, ["feed", "month_start"]).groupBy("feed").agg(
-        F.stddev(F.expr("model_value - cost")).alias("prediction_std")
-    )
-    last_year = "slice(sort_array(collect_list(struct(month_start, double(cost) AS cost)), false), 1, 12).cost"
-    history = totals.groupBy("feed").agg(F.expr(f"{last_year} AS year"), F.max("month_start").alias("latest"))
-    future = history.selectExpr(
-        "*", f"explode(transform(sequence(1, {HORIZON}), ahead -> add_months(latest, ahead))) AS month_start"
+        F.stddev(F.col("model_value") - F.col("cost")).alias("prediction_std")
     )
+    newest_first = F.sort_array(F.collect_list(F.struct("month_start", "cost")), asc=False)
+    last_year = F.slice(newest_first, 1, 12)["cost"].cast("array<double>")
+    history = totals.groupBy("feed").agg(last_year.alias("year"), F.max("month_start").alias("latest"))
+    coming_months = F.array(*(F.add_months("latest", ahead) for ahead in range(1, HORIZON + 1)))
+    future = history.withColumn("month_start", F.explode(coming_months))
     low, high = PLAUSIBLE_RANGE
-    plausible = f"least(greatest(model_value, {low} * array_min(year)), {high} * array_max(year))"
+    plausible = F.least(F.greatest("model_value", low * F.array_min("year")), high * F.array_max("year"))
     known = future.join(sums, ["feed", "month_start"], "left").join(errors, "feed", "left").fillna(0.0)
-    published = known.withColumn("predicted_value", F.expr(f"IF(array_min(year) > 0, {plausible}, model_value)"))
-    return published.replace(SERIES_NAMES, subset="feed").selectExpr(
-        "feed AS series", "month_start", "date_format(month_start, 'yyyy-MM') AS year_month", *INTERVAL, "model_value"
+    published = known.withColumn(
+        "predicted_value", F.when(F.array_min("year") > 0, plausible).otherwise(F.col("model_value"))
+    )
+    return published.replace(SERIES_NAMES, subset="feed").select(
+        F.col("feed").alias("series"),
+        "month_start",
+        F.date_format("month_start", "yyyy-MM").alias("year_month"),
+        *forecast_with_interval(),
+        "model_value",
     )
 
 
@@ -132,7 +138,7 @@ def national_backtest(
         return predict_costs(of_feed(inputs, name).where(period.includes()), own)
 
     no_rows = inputs.limit(0).withColumns(dict.fromkeys(kinds, F.lit(0.0)))
-    products = union_all([no_rows, *(forecast(*scope) for scope in scopes)])
+    products = reduce(DataFrame.unionByName, [no_rows, *(forecast(*scope) for scope in scopes)])
     sums = products.groupBy("feed", "month_start").agg(*(F.sum(kind).alias(kind) for kind in kinds))
 
     series = Window.partitionBy("feed")
@@ -142,16 +148,20 @@ def national_backtest(
     )
     timeline = timeline.where(F.col("age") <= 2 * SCORED_MONTHS)
     timeline = timeline.withColumns({kind: F.coalesce(kind, "LastMonth") for kind in kinds})
-    misses = {f"{kind}_mae": F.expr(f"IF(age > {SCORED_MONTHS}, abs({kind} - cost), NULL)") for kind in kinds}
+    in_validation = F.col("age") > SCORED_MONTHS
+    misses = {f"{kind}_mae": F.when(in_validation, F.abs(F.col(kind) - F.col("cost"))) for kind in kinds}
     errors = {name: F.avg(miss).over(series) for name, miss in misses.items()}
     blends = {"TreeEnsemble": mean_blend(kinds), "WeightedTreeEnsemble": inverse_error_blend(kinds, list(errors))}
     blended = timeline.withColumns(errors).where(F.col("age") <= SCORED_MONTHS).withColumns(blends)
-    entries = (
-        f"struct('{model}' AS model, {model} AS predicted_value, "
-        f"{f'{model}_mae' if model in kinds else 'double(NULL)'} AS validation_mae)"
+    entries = [
+        F.struct(
+            F.lit(model).alias("model"),
+            F.col(model).alias("predicted_value"),
+            (F.col(f"{model}_mae") if model in kinds else F.lit(None).cast("double")).alias("validation_mae"),
+        )
         for model in (*kinds, *blends, "LastMonth")
-    )
-    by_model = blended.selectExpr("feed AS series", "month_start", "cost", f"inline(array({', '.join(entries)}))")
+    ]
+    by_model = blended.select(F.col("feed").alias("series"), "month_start", "cost", F.inline(F.array(*entries)))
     tested = {fit._replace(feed=SERIES_NAMES[fit.feed]): models[fit] for fit in models if fit.period == tests[fit.feed]}
     return by_model.replace(SERIES_NAMES, subset="series"), tested
 
@@ -183,7 +193,7 @@ def forecast_national_costs(
 
 def report_bounded(outlook: DataFrame, output: OutputFolder) -> None:
     """Log each of the outlook's eight forecasts that is a bound and not the model's value."""
-    bounded = outlook.where("predicted_value != model_value")
+    bounded = outlook.where(F.col("predicted_value") != F.col("model_value"))
     for forecast in bounded.select("series", "year_month", "model_value", "predicted_value").collect():
         log.warning("%s %s: the model's %.0f is outside the plausible range, and is published as %.0f", *forecast)
         output.note("bounded_forecasts", **forecast.asDict())

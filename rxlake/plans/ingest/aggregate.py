@@ -1,14 +1,15 @@
 """Conforming a feed's lines to the common schema and summing them to month, place and product."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rxlake.feeds import MEASURES, PLACE, Feed
-from rxlake.functions.columns import reusable
 from rxlake.functions.numbers import TOTAL_TYPE, number_or_zero
 from rxlake.functions.text import or_empty
-from rxlake.operators.frames import require_columns, stack, sum_by
+from rxlake.operators.frames import require_columns
 
 COMMON_KEY = ("year_month", *PLACE, "ods_code", "product_code")
 COMMON_SCHEMA = ", ".join(
@@ -16,7 +17,6 @@ COMMON_SCHEMA = ", ".join(
 )
 
 
-@reusable
 def _conformed(name: str, source: str) -> Column:
     return (number_or_zero if name in MEASURES else or_empty)(source).alias(name)
 
@@ -33,13 +33,14 @@ def conform(lines: DataFrame, feed: Feed, *extra: str) -> DataFrame:
 def with_all_measures(rows: DataFrame, keys: Iterable[str], measures: Iterable[str]) -> DataFrame:
     """Just the keys and measures, in that order, with 0 for each measure that the rows lack."""
     present = rows.columns
-    amounts = (name if name in present else f"CAST(0 AS {TOTAL_TYPE}) AS {name}" for name in measures)
-    return rows.selectExpr(*keys, *amounts)
+    amounts = [name if name in present else F.lit(0).cast(TOTAL_TYPE).alias(name) for name in measures]
+    return rows.select(*keys, *amounts)
 
 
 def aggregate_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     """One row per key of the feed with the exact sums of all six measures; those that the feed lacks are 0."""
-    return with_all_measures(sum_by(conform(lines, feed), feed.keys, feed.measures), feed.keys, MEASURES)
+    sums = conform(lines, feed).groupBy(*feed.keys).agg(*(F.sum(name).alias(name) for name in feed.measures))
+    return with_all_measures(sums, feed.keys, MEASURES)
 
 
 def stack_aggregates(aggregates: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -47,6 +48,7 @@ def stack_aggregates(aggregates: Mapping[Feed, DataFrame]) -> DataFrame:
 
     def widen(feed: Feed, rows: DataFrame) -> DataFrame:
         rows = rows.withColumnRenamed(feed.product, "product_code")
-        return rows.selectExpr(*(key if key in rows.columns else f"'' AS {key}" for key in COMMON_KEY), *MEASURES)
+        return rows.select(*(key if key in rows.columns else F.lit("").alias(key) for key in COMMON_KEY), *MEASURES)
 
-    return stack({feed.name: widen(feed, rows) for feed, rows in aggregates.items()})
+    per_feed = [widen(feed, rows).select(F.lit(feed.name).alias("feed"), "*") for feed, rows in aggregates.items()]
+    return reduce(DataFrame.unionByName, per_feed)

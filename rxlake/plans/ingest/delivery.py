@@ -15,12 +15,12 @@ from rxlake.feeds import MEASURES, Feed
 from rxlake.functions.headers import position_of
 from rxlake.functions.months import file_period
 from rxlake.functions.text import file_name, matches_glob
-from rxlake.operators.frames import require_columns, sum_by
+from rxlake.operators.frames import require_columns
 from rxlake.operators.selection import joined
 from rxlake.sources import delimited
 from rxlake.sources.csv_folder import TORN, CsvFolder
 from rxlake.sources.scratch import materialize
-from rxlake.sources.tables import has_table, read_table
+from rxlake.sources.tables import has_table
 
 # Takes records with the feed's columns, all `cells` if they come from files, and a `record_count` of 1. The result
 # must keep the columns that the second argument names, and must still add up to the same `record_count` for them.
@@ -67,7 +67,7 @@ def header_or_empty() -> Column:
 
 def count_records(records: DataFrame, by: Sequence[str]) -> DataFrame:
     """The reduction for jobs that only want to know about the files."""
-    return sum_by(records, by, ["record_count"])
+    return records.groupBy(*by).agg(F.sum("record_count").alias("record_count"))
 
 
 def _positions(feed: Feed) -> list[Column]:
@@ -100,8 +100,8 @@ def from_file_table(files: DataFrame, feed: Feed, reduce: Reduction) -> Delivery
     # What is known about a file travels on its header row, which is thereby a group of its own.
     records = records.withColumn("about", F.when(F.col("record_no") == 0, F.col("about")))
     reduced = materialize(reduce(_with_values(records, feed), ["path", "about"]))
-    described = reduced.where("about IS NOT NULL").select("path", "about.*")
-    return _counted(feed, described, reduced.where("about IS NULL").drop("about"))
+    described = reduced.where(F.col("about").isNotNull()).select("path", "about.*")
+    return _counted(feed, described, reduced.where(F.col("about").isNull()).drop("about"))
 
 
 def from_folder(spark: SparkSession, folder: str, feed: Feed, reduce: Reduction) -> Delivery:
@@ -116,9 +116,13 @@ def from_folder(spark: SparkSession, folder: str, feed: Feed, reduce: Reduction)
     if torn := [row.path for row in reduced.where(F.col("problem") == TORN).select("path").distinct().collect()]:
         reduced = reduced.where(~F.col("path").isin(torn)).unionByName(read(torn, whole=True))
     # One record that is not UTF-8 makes its whole file unreadable. There is at most one such row per file.
-    faults = F.broadcast(reduced.where("problem IS NOT NULL").selectExpr("path", "problem AS fault").distinct())
-    described = source.files.join(faults, "path", "left").selectExpr(
-        "path", "IF(fault IS NULL, header, NULL) AS header", "coalesce(problem, fault) AS problem"
+    faults = F.broadcast(
+        reduced.where(F.col("problem").isNotNull()).select("path", F.col("problem").alias("fault")).distinct()
+    )
+    described = source.files.join(faults, "path", "left").select(
+        "path",
+        F.when(F.col("fault").isNull(), F.col("header")).alias("header"),
+        F.coalesce("problem", "fault").alias("problem"),
     )
     return _counted(feed, described, reduced.drop("problem").join(faults, "path", "left_anti"))
 
@@ -126,5 +130,5 @@ def from_folder(spark: SparkSession, folder: str, feed: Feed, reduce: Reduction)
 def landed_files(spark: SparkSession, base_dir: str) -> Callable[[Feed, Reduction], Delivery]:
     """How to read a feed's files: from the folder's `feed_files` table if it has one, else from the folder itself."""
     if has_table(spark, base_dir, "feed_files"):
-        return partial(from_file_table, read_table(spark, base_dir, "feed_files"))
+        return partial(from_file_table, spark.read.parquet(f"{base_dir}/feed_files.parquet"))
     return partial(from_folder, spark, str(base_dir))

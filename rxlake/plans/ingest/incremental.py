@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.feeds import PCA, Feed
-from rxlake.operators.frames import sum_by
 from rxlake.plans.ingest.aggregate import conform
 from rxlake.sources.monthly_table import MonthlyTable
 from rxlake.sources.outputs import OutputFolder
-from rxlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -46,9 +44,12 @@ class IncrementalAggregate:
             nearby = offered.where(F.col("source_file").between(found["least"], found["greatest"]))
             lines = conform(nearby.join(new_files, "source_file", "left_semi"), self.feed, "source_file")
             counted = lines.withColumn("line_count", F.lit(1))
-            per_file = sum_by(counted, [*self.feed.keys, "source_file"], [*self.feed.measures, "line_count"])
+            per_file = counted.groupBy(*self.feed.keys, "source_file").agg(
+                *(F.sum(name).alias(name) for name in self.feed.measures), F.sum("line_count").alias("line_count")
+            )
+            per_file = per_file.withColumns({"first_file": F.col("source_file"), "last_file": F.col("source_file")})
             self.table.upsert(
-                self._combine(per_file.selectExpr("*", "source_file AS first_file", "source_file AS last_file")),
+                self._combine(per_file),
                 lambda stored, added: self._combine(stored.unionByName(added)),
                 **ledger_note,
             )
@@ -70,7 +71,7 @@ def incremental_month_load(
     The backlog is loaded in one run and the newest `monthly_runs` files in a run each. A last run is offered every
     file, to pick up whatever the ledger still lacks.
     """
-    lines = read_table(spark, data_dir, PCA.table)
+    lines = spark.read.parquet(f"{data_dir}/{PCA.table}.parquet")
     aggregate = IncrementalAggregate(spark, f"{OutputFolder(spark, out_dir).root}/PCA_incremental", PCA)
     name = F.col("source_file")
     newest = sorted(row.source_file for row in lines.select(name).distinct().orderBy(name.desc()).take(monthly_runs))

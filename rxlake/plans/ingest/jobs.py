@@ -1,7 +1,7 @@
 """The ingest jobs: sum each feed, store the aggregate, and leave an audit trail of files and runs."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from rxlake.errors import MissingInputError
 from rxlake.feeds import EPD, FEED_NAMES, FEEDS, MEASURES, PCA, SCMD, Feed, feeds_named
-from rxlake.operators.frames import sum_by, union_all
 from rxlake.plans.ingest.aggregate import COMMON_SCHEMA, conform, stack_aggregates, with_all_measures
 from rxlake.plans.ingest.delivery import Delivery, Reduction, count_records, from_lines, landed_files
 from rxlake.session import map_together
 from rxlake.sources.outputs import OutputFolder, by_month
-from rxlake.sources.tables import read_table, small_table, table_signatures
+from rxlake.sources.tables import small_table, table_signatures
 
 NO_PERIOD = "000000"
 LEDGER_SCHEMA = (
@@ -54,7 +53,9 @@ def ingest(
     """Audit the delivered files, store their aggregate as `FEED_first_last_agg`, and add the run to the ledger."""
 
     def sum_by_key(records: DataFrame, by: Sequence[str]) -> DataFrame:
-        return sum_by(conform(records, feed, *by, "record_count"), [*by, *feed.keys], [*feed.measures, "record_count"])
+        return conform(records, feed, *by, "record_count").groupBy(*by, *feed.keys).agg(
+            *(F.sum(name).alias(name) for name in feed.measures), F.sum("record_count").alias("record_count")
+        )
 
     delivery = read(feed, sum_by_key)
     files = output.append_log(
@@ -68,7 +69,8 @@ def ingest(
     if not files["count"]:
         raise MissingInputError(f"feed {feed.name} has no input")
     first, last = files["first"] or NO_PERIOD, files["last"] or NO_PERIOD
-    aggregate = by_month(with_all_measures(sum_by(delivery.rows, feed.keys, feed.measures), feed.keys, MEASURES))
+    sums = delivery.rows.groupBy(*feed.keys).agg(*(F.sum(name).alias(name) for name in feed.measures))
+    aggregate = by_month(with_all_measures(sums, feed.keys, MEASURES))
     stem = f"{feed.name}_{first}_{last}_agg"
     saved = output.save(aggregate_table(feed), aggregate, stem, monthly=True, origin=origin)
     record = LedgerRecord(
@@ -82,7 +84,9 @@ def ingest(
 def ingest_table(spark: SparkSession, data_dir: str, feed: Feed, out_dir: str | None = None) -> DataFrame:
     """Ingest one feed from its table of lines and return the stored aggregate. Fails if there are no lines."""
     origin = table_signatures(spark, data_dir, [feed.table])
-    read = partial(from_lines, read_table(spark, data_dir, feed.table))
+    if feed.table not in origin:
+        raise MissingInputError(f"table {feed.table} is not in {data_dir}")
+    read = partial(from_lines, spark.read.parquet(f"{data_dir}/{feed.table}.parquet"))
     return ingest(read, feed, OutputFolder(spark, out_dir), origin).aggregate
 
 
@@ -149,6 +153,6 @@ def feed_file_audit(spark: SparkSession, base_dir: str, out_dir: str | None = No
     read = landed_files(spark, base_dir)
     output = OutputFolder(spark, out_dir)
     audits = map_together(spark, lambda feed: read(feed, count_records).audit(), FEEDS)
-    audit = output.save("file_audit", union_all(audits), csv=False).rows
+    audit = output.save("file_audit", reduce(DataFrame.unionByName, audits), csv=False).rows
     output.append_log("file_audit", audit)
     return audit.drop("columns_renamed", "problem")

@@ -7,13 +7,11 @@ from rxlake.feeds import SCMD
 from rxlake.functions.months import valid_month
 from rxlake.functions.numbers import TOTAL_TYPE, number_or_zero
 from rxlake.functions.text import is_blank, strip
-from rxlake.operators.frames import sum_by
 from rxlake.operators.selection import last_per_key
 from rxlake.session import run_together
 from rxlake.sources import filesystem
 from rxlake.sources.monthly_table import MonthlyTable
 from rxlake.sources.outputs import OutputFolder
-from rxlake.sources.tables import read_tables, table_path
 
 _KEY = list(SCMD.keys)
 _FIGURES = f"total_quantity: {TOTAL_TYPE}, actual_cost: {TOTAL_TYPE}"
@@ -30,7 +28,7 @@ def key_problem() -> Column:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be placed, unchanged, with the `reason`."""
-    return lines.withColumn("reason", key_problem()).where("reason IS NOT NULL")
+    return lines.withColumn("reason", key_problem()).where(F.col("reason").isNotNull())
 
 
 def _accepted(lines: DataFrame, *extra: str) -> DataFrame:
@@ -67,16 +65,17 @@ class HospitalFigures:
 
     def store_provisional(self, lines: DataFrame, **notes: str) -> None:
         """Make the sums of a whole delivery the provisional figures. A key that it lacks stays only if revised."""
-        figures = _side_by_side(sum_by(_accepted(lines), _KEY, SCMD.measures), F.struct(*SCMD.measures), F.lit(None))
+        sums = _accepted(lines).groupBy(*_KEY).agg(*(F.sum(name).alias(name) for name in SCMD.measures))
+        figures = _side_by_side(sums, F.struct(*SCMD.measures), F.lit(None))
         if self.table.exists:
-            revised = self.table.read().where("revision IS NOT NULL")
+            revised = self.table.read().where(F.col("revision").isNotNull())
             figures = _merge(_side_by_side(revised, F.lit(None), F.col("revision")), figures)
         self.table.replace(figures, **notes)
 
     def apply_revisions(self, revisions: DataFrame) -> None:
         """Merge restated lines, which also have `published_at` and `row_ord`. Only their months are rewritten."""
         order = ["published_at", "row_ord"]
-        latest = last_per_key(_accepted(revisions, *order), _KEY, ", ".join(order))
+        latest = last_per_key(_accepted(revisions, *order), _KEY, *order)
         self.table.upsert(_side_by_side(latest, F.lit(None), F.struct(*order, *SCMD.measures)), _merge)
 
     def current(self) -> DataFrame:
@@ -97,12 +96,13 @@ def merge_hospital_revisions(spark: SparkSession, data_dir: str, out_dir: str |
 
     Lines of either table without a valid month, a trust or a product go to the `SCMD_rejected` quarantine.
     """
-    lines, revisions = read_tables(spark, data_dir, SCMD.table, "scmd_revisions")
+    lines = spark.read.parquet(f"{data_dir}/{SCMD.table}.parquet")
+    revisions = spark.read.parquet(f"{data_dir}/scmd_revisions.parquet")
     output = OutputFolder(spark, out_dir)
     figures = HospitalFigures(spark, f"{output.root}/SCMD_revised")
 
     def merge() -> None:
-        delivered = filesystem.signature(spark, table_path(data_dir, SCMD.table))
+        delivered = filesystem.signature(spark, f"{data_dir}/{SCMD.table}.parquet")
         if figures.table.notes.get("provisional") != delivered:
             figures.store_provisional(lines, provisional=delivered)
         figures.apply_revisions(revisions)

@@ -1,12 +1,13 @@
 """Turning landed CSV files and workbooks into a data folder that every other job can read."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.feeds import FEEDS, Feed
 from rxlake.functions.columns import ColumnOrName
 from rxlake.functions.text import file_name, matches_glob
-from rxlake.operators.frames import stack, union_all
 from rxlake.operators.ordering import with_global_rank
 from rxlake.plans.ingest.delivery import landed_files
 from rxlake.plans.lookups.files import (
@@ -24,7 +25,7 @@ from rxlake.session import map_together, run_together
 from rxlake.sources import filesystem
 from rxlake.sources.outputs import OutputFolder
 from rxlake.sources.scratch import write_and_read
-from rxlake.sources.tables import has_table, read_lookup_files, small_table, table_path
+from rxlake.sources.tables import has_table, read_lookup_files, small_table
 
 
 def _in_load_order(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
@@ -39,11 +40,13 @@ def _workbook_tables(files: DataFrame, output: OutputFolder, loose_headers: bool
         workbooks, None if loose_headers else output, CROSSWALK_HEADERS, SUPERSESSION_HEADERS, CONCESSION_HEADERS
     )
     if loose_headers:
-        used = union_all(rows.select("path").distinct() for rows in (crosswalk, supersessions, concessions))
+        used = reduce(
+            DataFrame.unionByName, [rows.select("path").distinct() for rows in (crosswalk, supersessions, concessions)]
+        )
         pairs = code_pairs(files.join(used, "path", "left_anti"), output)
-        pairs = pairs.selectExpr("path", "record_no AS sheet_row", "bnf_code", "snomed_code")
+        pairs = pairs.select("path", F.col("record_no").alias("sheet_row"), "bnf_code", "snomed_code")
         crosswalk = crosswalk.unionByName(pairs, allowMissingColumns=True)
-    saved_at = files.selectExpr("path", "modified_at AS file_modified_at")
+    saved_at = files.select("path", F.col("modified_at").alias("file_modified_at"))
     return {
         "code_crosswalk": _in_load_order(crosswalk.join(saved_at, "path"), "path", "sheet_row"),
         "vmp_supersessions": _in_load_order(supersessions, "source_file", "path", "sheet_row"),
@@ -87,7 +90,8 @@ def import_source_tables(
     def trusts() -> dict[str, DataFrame]:
         globs = {"primary": primary_trusts, "fallback": fallback_trusts}
         lists = {name: trust_pairs(lookup_files(spark, base_dir, glob), output) for name, glob in globs.items()}
-        register = stack(lists, "source_list").withColumnsRenamed(
+        per_list = [rows.select(F.lit(name).alias("source_list"), "*") for name, rows in lists.items()]
+        register = reduce(DataFrame.unionByName, per_list).withColumnsRenamed(
             {"ods_code": "organisation_code", "icb_code": "high_level_health_geography"}
         )
         return {"trust_register": _in_load_order(register, F.desc("source_file"), "path", "source_list", "record_no")}
@@ -100,13 +104,13 @@ def import_source_tables(
 
     def write(table: tuple[str, DataFrame]) -> tuple[str, int]:
         name, rows = table
-        _, written = write_and_read(rows, table_path(drafts, name), count=F.count("*"))
+        _, written = write_and_read(rows, f"{drafts}/{name}.parquet", count=F.count("*"))
         return name, written["count"]
 
     tables = [table for group in run_together(spark, feeds, hierarchy, trusts, workbooks) for table in group.items()]
     counts = map_together(spark, write, tables)
     for name, _ in counts:
         if has_table(spark, output.root, name):
-            filesystem.move(spark, table_path(output.root, name), table_path(replaced, name))
-        filesystem.move(spark, table_path(drafts, name), table_path(output.root, name))
+            filesystem.move(spark, f"{output.root}/{name}.parquet", f"{replaced}/{name}.parquet")
+        filesystem.move(spark, f"{drafts}/{name}.parquet", f"{output.root}/{name}.parquet")
     return small_table(spark, counts, "table_name string, row_count bigint")

@@ -1,6 +1,7 @@
 """Checking landed feed files for the columns that ingest needs."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from rxlake.errors import MissingColumnsError
 from rxlake.feeds import FEEDS, Feed
 from rxlake.functions.numbers import or_zero, to_number
 from rxlake.functions.text import is_blank, null_if_token
-from rxlake.operators.frames import sum_by, union_all
 from rxlake.operators.selection import EXAMPLE_COUNT, joined
 from rxlake.plans.ingest.delivery import Delivery, header_or_empty, landed_files
 from rxlake.session import map_together
@@ -31,7 +31,11 @@ def _kind(cell: Column) -> Column:
 
 def kinds_of_cells(records: DataFrame, by: Sequence[str]) -> DataFrame:
     """Reduce records to their distinct sequences of `kinds` of cell, of which a file has few."""
-    return sum_by(records.withColumn("kinds", F.transform("cells", _kind)), [*by, "kinds"], ["record_count"])
+    return (
+        records.withColumn("kinds", F.transform("cells", _kind))
+        .groupBy(*by, "kinds")
+        .agg(F.sum("record_count").alias("record_count"))
+    )
 
 
 def check_delivery(delivery: Delivery) -> DataFrame:
@@ -41,10 +45,9 @@ def check_delivery(delivery: Delivery) -> DataFrame:
     )
     columns = delivery.rows.select("path", F.posexplode("kinds")).groupBy("path", "pos").agg(F.max("col").alias("kind"))
     kinds = columns.groupBy("path").agg(F.collect_list(F.struct("pos", "kind")).alias("columns"))
-    numeric, textual = (
-        or_zero(F.expr(f"array_size(filter(columns, c -> c.pos < width AND c.kind = {kind}))"))
-        for kind in (_NUMBER, _TEXT)
-    )
+    named = F.filter("columns", lambda found: found["pos"] < F.col("width"))
+    numeric = or_zero(F.array_size(F.filter(named, lambda found: found["kind"] == _NUMBER)))
+    textual = or_zero(F.array_size(F.filter(named, lambda found: found["kind"] == _TEXT)))
     return files.join(kinds, "path", "left").select(
         "path",
         F.lit(delivery.feed.name).alias("feed"),
@@ -57,7 +60,7 @@ def check_delivery(delivery: Delivery) -> DataFrame:
 
 
 def _refuse_invalid(checked: DataFrame) -> None:
-    invalid = checked.where("NOT is_valid")
+    invalid = checked.where(~F.col("is_valid"))
     count, lists = invalid.agg(F.count("*"), F.collect_set("missing_columns")).first()
     if count:
         names = ", ".join(sorted({name for names in lists for name in names.split("|")}))
@@ -73,7 +76,8 @@ def required_columns_check(spark: SparkSession, data_dir: str, strict: bool = Fa
     which gives their number and every column that is missing somewhere.
     """
     read = landed_files(spark, data_dir)
-    checked = union_all(map_together(spark, lambda feed: check_delivery(read(feed, kinds_of_cells)), FEEDS))
+    per_feed = map_together(spark, lambda feed: check_delivery(read(feed, kinds_of_cells)), FEEDS)
+    checked = reduce(DataFrame.unionByName, per_feed)
     if strict:
         _refuse_invalid(checked)
     return checked

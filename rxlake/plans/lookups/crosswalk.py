@@ -10,7 +10,6 @@ from rxlake.functions.months import release_date
 from rxlake.functions.text import NULL_CODES, clean_code, null_if_token, strip
 from rxlake.operators.frames import parse_or_drop
 from rxlake.operators.selection import first_per_key, last_per_key
-from rxlake.sources.tables import read_table
 
 GENERIC, BRANDED = "VMP", "AMP"
 
@@ -40,29 +39,31 @@ def release_picks(crosswalk: DataFrame) -> DataFrame:
     """
     candidates = crosswalk.withColumns(
         {"vmp_amp": null_if_token("snomed_code", NULL_CODES), "vmp_amp_type": F.upper(strip("product_level"))}
-    ).where(f"bnf_code NOT IN {NULL_CODES} AND vmp_amp_type IN ('{GENERIC}', '{BRANDED}')")
-    priority = f"vmp_amp_type != '{GENERIC}', vmp_amp IS NULL, vmp_amp"
-    return first_per_key(candidates, ["source_file", "bnf_code"], priority, keep=["vmp_amp", "vmp_amp_type"])
+    ).where(~F.col("bnf_code").isin(*NULL_CODES) & F.col("vmp_amp_type").isin(GENERIC, BRANDED))
+    priority = [F.col("vmp_amp_type") != GENERIC, F.col("vmp_amp").isNull(), "vmp_amp"]
+    return first_per_key(candidates, ["source_file", "bnf_code"], *priority, keep=["vmp_amp", "vmp_amp_type"])
 
 
 def products_by_presentation(crosswalk: DataFrame) -> DataFrame:
     """Per `bnf_code`, the pick of the newest release, by the date in its name, that has a product code for it."""
-    picks = release_picks(crosswalk).where("vmp_amp IS NOT NULL").withColumn("released", release_date("source_file"))
-    return last_per_key(picks, ["bnf_code"], "released, source_file", keep=["vmp_amp", "vmp_amp_type", "source_file"])
+    picks = release_picks(crosswalk).where(F.col("vmp_amp").isNotNull()).withColumn(
+        "released", release_date("source_file")
+    )
+    return last_per_key(picks, ["bnf_code"], "released", "source_file", keep=["vmp_amp", "vmp_amp_type", "source_file"])
 
 
 def presentations_by_product(crosswalk: DataFrame) -> DataFrame:
     """Per `snomed_code`, the `bnf_code` in its first row of the most recently saved release that holds it."""
     pairs = parse_or_drop(crosswalk, snomed_code=clean_code("snomed_code"), bnf_code=clean_code("bnf_code"))
-    recency = "file_modified_at, source_file, -row_ord"
-    return last_per_key(pairs, ["snomed_code"], recency, keep=["bnf_code", "source_file"])
+    recency = ["file_modified_at", "source_file", -F.col("row_ord")]
+    return last_per_key(pairs, ["snomed_code"], *recency, keep=["bnf_code", "source_file"])
 
 
 def mapping_runs(crosswalk: DataFrame) -> DataFrame:
     """Per presentation, each unbroken run of releases in which it mapped to the same product."""
-    ages = release_ranks(crosswalk).selectExpr("source_file", "rank_by_date AS age")
+    ages = release_ranks(crosswalk).select("source_file", F.col("rank_by_date").alias("age"))
     mapping = ["bnf_code", "vmp_amp", "vmp_amp_type"]
-    picks = release_picks(crosswalk).where("vmp_amp IS NOT NULL").join(ages, "source_file")
+    picks = release_picks(crosswalk).where(F.col("vmp_amp").isNotNull()).join(ages, "source_file")
     # A code has at most one pick per release, and age minus row number is constant along a run.
     runs = picks.withColumn("run", F.col("age") - F.row_number().over(Window.partitionBy(*mapping).orderBy("age")))
     return runs.groupBy(*mapping, "run").agg(
@@ -75,24 +76,24 @@ def mapping_runs(crosswalk: DataFrame) -> DataFrame:
 
 def rank_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the crosswalk releases in the three ways that can decide which one is newest."""
-    return release_ranks(read_table(spark, data_dir, "code_crosswalk"))
+    return release_ranks(spark.read.parquet(f"{data_dir}/code_crosswalk.parquet"))
 
 
 def release_priority_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose one product for each presentation code within every crosswalk release."""
-    return release_picks(read_table(spark, data_dir, "code_crosswalk"))
+    return release_picks(spark.read.parquet(f"{data_dir}/code_crosswalk.parquet"))
 
 
 def resolve_bnf_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve presentation codes to products, falling back on older releases where newer ones cannot."""
-    return products_by_presentation(read_table(spark, data_dir, "code_crosswalk"))
+    return products_by_presentation(spark.read.parquet(f"{data_dir}/code_crosswalk.parquet"))
 
 
 def resolve_snomed_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve product codes of every level back to presentation codes."""
-    return presentations_by_product(read_table(spark, data_dir, "code_crosswalk"))
+    return presentations_by_product(spark.read.parquet(f"{data_dir}/code_crosswalk.parquet"))
 
 
 def crosswalk_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which product each presentation code mapped to over the releases, and whether it still does."""
-    return mapping_runs(read_table(spark, data_dir, "code_crosswalk"))
+    return mapping_runs(spark.read.parquet(f"{data_dir}/code_crosswalk.parquet"))

@@ -4,13 +4,13 @@ A file that cannot be used is written to the `skipped_files` log with the reason
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxlake.functions.headers import compact, lower_snake, position_of, upper_snake
 from rxlake.functions.text import file_name, matches_glob, null_if_token, or_empty
-from rxlake.operators.frames import union_all
 from rxlake.operators.selection import first_per_key
 from rxlake.sources import delimited
 from rxlake.sources.outputs import OutputFolder
@@ -68,7 +68,7 @@ def csv_cells(opened: DataFrame) -> DataFrame:
     """One row per opened file, record and header position, with the cell as written; null tokens are null."""
     records = delimited.read_records(opened, "path", "header")
     cells = records.select("path", "record_no", F.posexplode(F.arrays_zip("header", "cells")))
-    return cells.where("col.header IS NOT NULL").select(
+    return cells.where(F.col("col.header").isNotNull()).select(
         "path",
         "record_no",
         _column_no(),
@@ -79,7 +79,7 @@ def csv_cells(opened: DataFrame) -> DataFrame:
 
 def header_styles(opened: DataFrame) -> DataFrame:
     """Every header of the opened files in three naming styles, and whether upper snake case makes it ambiguous."""
-    names = opened.select("path", F.posexplode_outer("header")).where("pos IS NOT NULL").select(
+    names = opened.select("path", F.posexplode_outer("header")).where(F.col("pos").isNotNull()).select(
         "path",
         _column_no(),
         F.col("col").alias("column_name"),
@@ -109,14 +109,14 @@ def workbook_rows(files: DataFrame, output: OutputFolder | None, *layouts: Heade
     is_lock = is_lock_file()
     sheets = materialize(read_first_sheets(files.where(~is_lock)))
     placed = [_with_positions(sheets, headers) for headers in layouts]
-    unused = union_all(blocks.select("path", "problem") for blocks in placed).groupBy("path").agg(
-        F.expr("IF(count(problem) = count(*), min(problem), NULL) AS problem")
+    unused = reduce(DataFrame.unionByName, [blocks.select("path", "problem") for blocks in placed]).groupBy("path").agg(
+        F.when(F.count("problem") == F.count("*"), F.min("problem")).alias("problem")
     )
     if output:
         output.report_skipped(unused.union(files.where(is_lock).select("path", F.lit("lock file"))))
 
     def filled_rows(blocks: DataFrame, names: list[str]) -> DataFrame:
-        rows = blocks.where("problem IS NULL").select("path", *names, F.inline("rows"))
+        rows = blocks.where(F.col("problem").isNull()).select("path", *names, F.inline("rows"))
         values = rows.select("path", "sheet_row", *(delimited.cell_at(name).alias(name) for name in names))
         return values.dropna(how="all", subset=names)
 

@@ -83,8 +83,14 @@ def hierarchy_rows(files: DataFrame, output: OutputFolder) -> DataFrame:
     problem = F.when(F.col("found_by") == "unreadable", "unreadable").when(F.isnull("column_no"), "no code column")
     output.report_skipped(detected.withColumn("problem", problem))
 
-    placed = _open(files.join(detected.where("column_no IS NOT NULL").select("path", "column_no"), "path")).withColumns(
-        {name: leftmost_of("compact_header", (name.replace("_", ""), *other)) for name, other in DETAIL_ALIASES.items()}
+    placed = (
+        _open(files.join(detected.where(F.col("column_no").isNotNull()).select("path", "column_no"), "path"))
+        .withColumns(
+            {
+            name: leftmost_of("compact_header", (name.replace("_", ""), *other))
+            for name, other in DETAIL_ALIASES.items()
+        },
+        )
     )
     month_in_name = F.regexp_substr(file_name("path"), F.lit("(?<=bnf_code_current_)[0-9]{6}"))
     records = delimited.read_records(

@@ -8,7 +8,6 @@ from rxlake.operators.frames import parse_or_drop, require_columns
 from rxlake.operators.graph import connected_components, follow_chains
 from rxlake.operators.lookup import Lookup
 from rxlake.operators.selection import last_per_key
-from rxlake.sources.tables import read_table, read_tables
 
 
 def supersession_links(supersessions: DataFrame) -> DataFrame:
@@ -20,12 +19,12 @@ def supersession_links(supersessions: DataFrame) -> DataFrame:
 
 def current_codes(supersessions: DataFrame) -> DataFrame:
     """Per replaced code: its successor, and the code at the end of its chain unless that runs into a cycle."""
-    return follow_chains(supersession_links(supersessions).toDF("source", "target")).selectExpr(
-        "source AS vmp_prev",
-        "target AS next_code",
-        "end AS final_code",
-        "CAST(hops AS int) AS hops",
-        "IF(end IS NULL, 'cycle', 'resolved') AS status",
+    return follow_chains(supersession_links(supersessions).toDF("source", "target")).select(
+        F.col("source").alias("vmp_prev"),
+        F.col("target").alias("next_code"),
+        F.col("end").alias("final_code"),
+        F.col("hops").cast("int").alias("hops"),
+        F.when(F.col("end").isNull(), "cycle").otherwise("resolved").alias("status"),
     )
 
 
@@ -37,8 +36,9 @@ def code_families(crosswalk: DataFrame, supersessions: DataFrame) -> DataFrame:
 
     mapped = parse_or_drop(crosswalk, a=node("BNF", "bnf_code"), b=node("SNOMED", "snomed_code"))
     replaced = parse_or_drop(supersessions, a=node("SNOMED", "vmp_prev"), b=node("SNOMED", "vmp_new"))
-    members = connected_components(mapped.select("a", "b").union(replaced.select("a", "b"))).selectExpr(
-        "substring_index(node, ':', 1) AS code_system", "substring(node, instr(node, ':') + 1) AS code", "component"
+    parts = F.split("node", ":", 2)
+    members = connected_components(mapped.select("a", "b").union(replaced.select("a", "b"))).select(
+        parts[0].alias("code_system"), parts[1].alias("code"), "component"
     )
     is_snomed = F.col("code_system") == "SNOMED"
     families = members.groupBy("component").agg(
@@ -51,9 +51,11 @@ def code_families(crosswalk: DataFrame, supersessions: DataFrame) -> DataFrame:
 
 def supersession_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every replaced product code to the code in use today, and expose replacements that loop."""
-    return current_codes(read_table(spark, data_dir, "vmp_supersessions"))
+    return current_codes(spark.read.parquet(f"{data_dir}/vmp_supersessions.parquet"))
 
 
 def product_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the presentation and product codes that any crosswalk release or replacement ever connected."""
-    return code_families(*read_tables(spark, data_dir, "code_crosswalk", "vmp_supersessions"))
+    crosswalk = spark.read.parquet(f"{data_dir}/code_crosswalk.parquet")
+    supersessions = spark.read.parquet(f"{data_dir}/vmp_supersessions.parquet")
+    return code_families(crosswalk, supersessions)

@@ -1,11 +1,13 @@
 """Product and presentation codes from mapping files whose headers only roughly say what they hold."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.functions.headers import lower_snake, position_containing
 from rxlake.functions.text import clean_code
-from rxlake.operators.frames import parse_or_drop, union_all
+from rxlake.operators.frames import parse_or_drop
 from rxlake.operators.selection import last_per_key
 from rxlake.plans.lookups.files import is_lock_file
 from rxlake.sources import delimited
@@ -47,10 +49,14 @@ def code_pairs(files: DataFrame, output: OutputFolder) -> DataFrame:
     sheets = materialize(read_first_sheets(workbooks)).join(workbooks.select("path", "modified_at"), "path")
     sheets = _with_code_positions(sheets)
     locks = files.where(is_lock_file()).withColumn("problem", F.lit("lock file"))
-    output.report_skipped(union_all(kind.select("path", "problem") for kind in (texts, sheets, locks)).distinct())
+    output.report_skipped(
+        reduce(DataFrame.unionByName, [kind.select("path", "problem") for kind in (texts, sheets, locks)]).distinct()
+    )
 
     records = delimited.read_records(texts, *_PER_FILE, only_if=F.isnull("problem")).unionByName(
-        sheets.where("problem IS NULL").select(*_PER_FILE, F.inline("rows")).withColumnRenamed("sheet_row", "record_no")
+        sheets.where(F.col("problem").isNull())
+        .select(*_PER_FILE, F.inline("rows"))
+        .withColumnRenamed("sheet_row", "record_no"),
     )
     codes = {code: clean_code(delimited.value_at(code)) for code in HEADER_PARTS}
     return parse_or_drop(records, **codes).drop("cells")
@@ -64,4 +70,4 @@ def resolve_mapping_files(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     pairs = code_pairs(read_lookup_files(spark, data_dir), OutputFolder(spark, out_dir))
     kept = ["bnf_code", "path", *_HEADER_NAMES.values()]
-    return last_per_key(pairs, ["snomed_code"], "modified_at, path, -record_no", kept)
+    return last_per_key(pairs, ["snomed_code"], "modified_at", "path", -F.col("record_no"), keep=kept)

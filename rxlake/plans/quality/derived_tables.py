@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rxlake.feeds import FACT_KEY, FEED_ROWS
 from rxlake.functions.numbers import percent
-from rxlake.operators.frames import row_for_each, stack
+from rxlake.operators.frames import row_for_each
 from rxlake.operators.profiling import assess
 from rxlake.operators.selection import joined, smallest_examples
 from rxlake.plans.warehouse.catalog import Warehouse
@@ -18,10 +18,10 @@ DIMENSION_DATASET = "MAP"
 
 def key_coverage(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """One row: how many distinct products the facts have, how many are in the dimension, and some that are not."""
-    listed = dimension.selectExpr(*PRODUCT_KEY, "true AS covered")
+    listed = dimension.select(*PRODUCT_KEY, F.lit(True).alias("covered"))
     keys = materialize(facts.select(*PRODUCT_KEY).distinct().join(listed, list(PRODUCT_KEY), "left"))
-    examples = smallest_examples(keys.where("covered IS NULL"), [], "vmp_amp").scalar()
-    return keys.selectExpr("count(*) AS total_keys", "count(covered) AS covered_keys").withColumns(
+    examples = smallest_examples(keys.where(F.col("covered").isNull()), [], "vmp_amp").scalar()
+    return keys.select(F.count("*").alias("total_keys"), F.count("covered").alias("covered_keys")).withColumns(
         {"covered_pct": percent("covered_keys", "total_keys"), "missing_examples": joined(examples)}
     )
 
@@ -39,7 +39,7 @@ def match_with_dimension(facts: DataFrame, dimension: DataFrame) -> DataFrame:
         F.sum(F.array_size("used")).alias("in_src"),
         F.sum(F.array_size(F.array_intersect("used", "listed"))).alias("in_both"),
     )
-    samples = smallest_examples(codes.where("listed IS NULL"), ["feed"], "vmp_amp")
+    samples = smallest_examples(codes.where(F.col("listed").isNull()), ["feed"], "vmp_amp")
     return row_for_each(counts.join(samples, "feed", "left"), ["feed"], FEED_ROWS).select(
         "feed",
         "unique_codes",
@@ -57,7 +57,7 @@ def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many of the generics in the facts, under their current codes, the dimension describes."""
     warehouse = Warehouse(spark, data_dir)
     warehouse.compute_once("product_codes", "presentations_by_product")
-    return key_coverage(warehouse.traced_products().where("generic"), warehouse.dimension)
+    return key_coverage(warehouse.traced_products().where(F.col("generic")), warehouse.dimension)
 
 
 def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     warehouse.compute_once("product_codes", "presentations_by_product")
     warehouse.compute_once("dimension")
-    matches = match_with_dimension(warehouse.traced_products().where("kept"), warehouse.dimension)
+    matches = match_with_dimension(warehouse.traced_products().where(F.col("kept")), warehouse.dimension)
     return matches.withColumn("sample_unmatched", joined("sample_unmatched"))
 
 
@@ -75,8 +75,8 @@ def quality_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     It looks at the facts before unclassified products are dropped, which is the decision that it informs.
     """
     warehouse = Warehouse(spark, data_dir)
-    facts = warehouse.traced_facts().where("generic").selectExpr(*CLEAN_COLUMNS).withColumnRenamed("feed", "dataset")
-    dimension = stack({DIMENSION_DATASET: for_analysis(warehouse.dimension)}, "dataset")
+    facts = warehouse.traced_facts().where(F.col("generic")).select(*CLEAN_COLUMNS).withColumnRenamed("feed", "dataset")
+    dimension = for_analysis(warehouse.dimension).select(F.lit(DIMENSION_DATASET).alias("dataset"), "*")
     figures = assess(facts, ["dataset"], FACT_KEY).union(assess(dimension, ["dataset"], PRODUCT_KEY))
     width = F.when(F.col("dataset") == DIMENSION_DATASET, len(dimension.columns)).otherwise(len(facts.columns)) - 1
     return row_for_each(figures, ["dataset"], [*FEED_ROWS, (DIMENSION_DATASET,)]).select(

@@ -1,6 +1,7 @@
 """Exact checks on the feeds as delivered."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,12 +11,11 @@ from rxlake.functions.months import file_period, month_number, month_start, vali
 from rxlake.functions.numbers import number_or_zero, percent, ratio, sum_where, to_number
 from rxlake.functions.text import is_blank, non_blank, strip
 from rxlake.operators import profiling
-from rxlake.operators.frames import parse_or_drop, row_for_each, stack
+from rxlake.operators.frames import parse_or_drop, row_for_each
 from rxlake.operators.lookup import Lookup
 from rxlake.operators.ordering import Distribution
 from rxlake.operators.selection import joined
 from rxlake.plans.ingest.aggregate import conform, with_all_measures
-from rxlake.sources.tables import read_feeds, read_table, read_tables
 
 _PREPARATION_CLASSES = ["01", "02", "03", "04", "05"]
 
@@ -33,16 +33,24 @@ _ALL_MEASURES = [(feed.name, name) for feed in FEEDS for name in feed.measures.v
 
 
 def _measure_cells(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
-    values = stack({feed.name: profiling.cells(lines, list(feed.measures.values())) for feed, lines in feeds.items()})
+    per_feed = [
+        profiling.cells(lines, list(feed.measures.values())).select(F.lit(feed.name).alias("feed"), "*")
+        for feed, lines in feeds.items()
+    ]
+    values = reduce(DataFrame.unionByName, per_feed)
     return values.withColumnRenamed("column_name", "measure")
 
 
 def feed_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each feed that have null or blank values, worst first. Texts such as `n/a` count as values."""
-    feeds = read_feeds(spark, data_dir)
-    columns = stack({feed.name: profiling.blank_counts(lines, feed.columns) for feed, lines in feeds.items()})
+    feeds = {feed: spark.read.parquet(f"{data_dir}/{feed.table}.parquet") for feed in FEEDS}
+    per_feed = [
+        profiling.blank_counts(lines, feed.columns).select(F.lit(feed.name).alias("feed"), "*")
+        for feed, lines in feeds.items()
+    ]
+    columns = reduce(DataFrame.unionByName, per_feed)
     worst_first = Window.partitionBy("feed").orderBy(F.desc("missing_count"), "column_name")
-    return columns.where("missing_count > 0").select(
+    return columns.where(F.col("missing_count") > 0).select(
         *_COLUMN,
         "missing_count",
         percent("missing_count", "row_count").alias("missing_pct"),
@@ -52,26 +60,36 @@ def feed_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, the lines that repeat another one, from whichever file, and those that repeat a natural key."""
-    counts = stack({
-        feed.name: profiling.duplicate_counts(lines.selectExpr(*feed.columns), [], feed.line_key)
-        for feed, lines in read_feeds(spark, data_dir).items()
-    })
-    return counts.fillna(0).selectExpr("*", "duplicate_keys = 0 AS key_unique_ok")
+    tables = {feed: spark.read.parquet(f"{data_dir}/{feed.table}.parquet") for feed in FEEDS}
+    per_feed = [
+        profiling.duplicate_counts(lines.select(*feed.columns), [], feed.line_key).select(
+            F.lit(feed.name).alias("feed"), "*"
+        )
+        for feed, lines in tables.items()
+    ]
+    counts = reduce(DataFrame.unionByName, per_feed)
+    return counts.fillna(0).select("*", (F.col("duplicate_keys") == 0).alias("key_unique_ok"))
 
 
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of distinct non-empty values, as written, in every column of the feeds."""
-    counts = stack({
-        feed.name: profiling.distinct_counts(lines, feed.columns) for feed, lines in read_feeds(spark, data_dir).items()
-    })
-    return row_for_each(counts, _COLUMN, _ALL_COLUMNS).selectExpr("*", "distinct_count <= 1 AS is_constant")
+    tables = {feed: spark.read.parquet(f"{data_dir}/{feed.table}.parquet") for feed in FEEDS}
+    per_feed = [
+        profiling.distinct_counts(lines, feed.columns).select(F.lit(feed.name).alias("feed"), "*")
+        for feed, lines in tables.items()
+    ]
+    counts = reduce(DataFrame.unionByName, per_feed)
+    return row_for_each(counts, _COLUMN, _ALL_COLUMNS).select("*", (F.col("distinct_count") <= 1).alias("is_constant"))
 
 
 def month_parse_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table with months: how many parse, examples that do not, and the months missing from its range."""
     names = [*(feed.table for feed in FEEDS), "price_concessions"]
-    tables = zip(names, read_tables(spark, data_dir, *names))
-    months = stack({name: table.select(strip("year_month").alias("value")) for name, table in tables}, "table_name")
+    tables = [(name, spark.read.parquet(f"{data_dir}/{name}.parquet")) for name in names]
+    per_table = [
+        table.select(F.lit(name).alias("table_name"), strip("year_month").alias("value")) for name, table in tables
+    ]
+    months = reduce(DataFrame.unionByName, per_table)
     checked = profiling.check_months(profiling.value_counts(months, ["table_name"]), ["table_name"])
     parsed = F.col("filled_count") - F.col("bad_count")
     return row_for_each(checked, ["table_name"], [(name,) for name in names]).select(
@@ -89,8 +107,12 @@ def month_parse_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per categorical column, the values outside its allowed set. Other case or padding makes a value unknown."""
     key = ["table_name", "column_name"]
-    tables = zip(DOMAINS, read_tables(spark, data_dir, *DOMAINS))
-    values = stack({name: profiling.cells(table, list(DOMAINS[name])) for name, table in tables}, "table_name")
+    tables = [(name, spark.read.parquet(f"{data_dir}/{name}.parquet")) for name in DOMAINS]
+    per_table = [
+        profiling.cells(table, list(DOMAINS[name])).select(F.lit(name).alias("table_name"), "*")
+        for name, table in tables
+    ]
+    values = reduce(DataFrame.unionByName, per_table)
     allowed = {(table, name): domain for table, columns in DOMAINS.items() for name, domain in columns.items()}
     acceptable = F.coalesce(*(
         F.when((F.col("table_name") == table) & (F.col("column_name") == name), F.col("value").isin(domain))
@@ -108,29 +130,34 @@ def domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_sign_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the values of every measure into negative, zero, positive, blank and unparsable."""
-    values = _measure_cells(read_feeds(spark, data_dir)).withColumns(
+    tables = {feed: spark.read.parquet(f"{data_dir}/{feed.table}.parquet") for feed in FEEDS}
+    values = _measure_cells(tables).withColumns(
         {"sign": F.signum(to_number("value")), "blank": is_blank("value")}
     )
     counts = values.groupBy(*_MEASURE).agg(
-        F.expr("count_if(sign < 0) AS neg_count"),
-        F.expr("count_if(sign = 0) AS zero_count"),
-        F.expr("count_if(sign > 0) AS positive_count"),
-        F.expr("count_if(blank) AS blank_count"),
-        F.expr("count_if(sign IS NULL AND NOT blank) AS unparsable_count"),
+        F.count_if(F.col("sign") < 0).alias("neg_count"),
+        F.count_if(F.col("sign") == 0).alias("zero_count"),
+        F.count_if(F.col("sign") > 0).alias("positive_count"),
+        F.count_if("blank").alias("blank_count"),
+        F.count_if(F.col("sign").isNull() & ~F.col("blank")).alias("unparsable_count"),
     )
     return row_for_each(counts, _MEASURE, _ALL_MEASURES)
 
 
 def coherence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, the lines with a negative measure and those whose total quantity is below one item's."""
-    lines = stack({
-        feed.name: with_all_measures(conform(lines, feed, "source_file"), ["source_file"], FACT_MEASURES)
-        for feed, lines in read_feeds(spark, data_dir).items()
-    })
+    tables = {feed: spark.read.parquet(f"{data_dir}/{feed.table}.parquet") for feed in FEEDS}
+    per_feed = [
+        with_all_measures(conform(lines, feed, "source_file"), ["source_file"], FACT_MEASURES).select(
+            F.lit(feed.name).alias("feed"), "*"
+        )
+        for feed, lines in tables.items()
+    ]
+    lines = reduce(DataFrame.unionByName, per_feed)
     files = lines.groupBy("feed", "source_file").agg(
         F.count("*").alias("line_count"),
         F.count_if(F.least(*FACT_MEASURES) < 0).alias("negative_lines"),
-        F.expr("count_if(total_quantity < quantity) AS total_lt_quantity_count"),
+        F.count_if(F.col("total_quantity") < F.col("quantity")).alias("total_lt_quantity_count"),
     )
     return files.withColumn("total_lt_quantity_pct", percent("total_lt_quantity_count", "line_count"))
 
@@ -145,7 +172,9 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
         cost = number_or_zero(feed.measures[feed.cost])
         return lines.groupBy("year_month", "source_file").agg(F.count("*").alias("lines"), F.sum(cost).alias("cost"))
 
-    written = stack({feed.name: deliveries(feed, lines) for feed, lines in read_feeds(spark, data_dir).items()})
+    tables = {feed: spark.read.parquet(f"{data_dir}/{feed.table}.parquet") for feed in FEEDS}
+    per_feed = [deliveries(feed, lines).select(F.lit(feed.name).alias("feed"), "*") for feed, lines in tables.items()]
+    written = reduce(DataFrame.unionByName, per_feed)
     delay = month_number(month_start(file_period("source_file"))) - month_number(month_start("year_month"))
     dated = parse_or_drop(written, year_month=valid_month("year_month"), delay=F.greatest(delay, F.lit(0)))
     late = F.col("delay") > 0
@@ -160,7 +189,8 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact range, quartiles and interquartile outliers of every measure, over the values that are numbers."""
-    texts = profiling.value_counts(_measure_cells(read_feeds(spark, data_dir)), _MEASURE)
+    tables = {feed: spark.read.parquet(f"{data_dir}/{feed.table}.parquet") for feed in FEEDS}
+    texts = profiling.value_counts(_measure_cells(tables), _MEASURE)
     profile = profiling.quartile_profile(parse_or_drop(texts, value=to_number("value")), _MEASURE)
     return row_for_each(profile, _MEASURE, _ALL_MEASURES, ["value_count", "outlier_count"]).select(
         *_MEASURE,
@@ -176,16 +206,16 @@ def unit_cost_spikes(lines: DataFrame, factor: float) -> DataFrame:
     """The hospital lines whose unit cost is more than `factor` times the exact median of their product."""
     amounts = {name: to_number(source) for name, source in SCMD.measures.items()}
     priced = parse_or_drop(lines, vmp_code=non_blank("vmp_snomed_code"), **amounts).where(
-        "total_quantity > 0 AND actual_cost > 0"
+        (F.col("total_quantity") > 0) & (F.col("actual_cost") > 0)
     ).select("year_month", "ods_code", "vmp_code", *amounts, ratio("actual_cost", "total_quantity").alias("unit_cost"))
     unit_costs = profiling.value_counts(priced.withColumnRenamed("unit_cost", "value"), ["vmp_code"])
     medians = Distribution(unit_costs, ["vmp_code"]).quantiles({"median_unit_cost": "0.5"})
-    compared = Lookup.measure(medians, ["vmp_code"]).attach(priced).selectExpr(
-        *priced.columns, "median_unit_cost", "unit_cost / median_unit_cost AS times_median"
+    compared = Lookup.measure(medians, ["vmp_code"]).attach(priced).select(
+        *priced.columns, "median_unit_cost", (F.col("unit_cost") / F.col("median_unit_cost")).alias("times_median")
     )
     return compared.where(F.col("times_median") > factor)
 
 
 def hospital_cost_spikes(spark: SparkSession, data_dir: str, factor: float = 10.0) -> DataFrame:
     """Find hospital lines priced far above their product's usual unit cost; one such slip can distort a month."""
-    return unit_cost_spikes(read_table(spark, data_dir, SCMD.table), factor)
+    return unit_cost_spikes(spark.read.parquet(f"{data_dir}/{SCMD.table}.parquet"), factor)

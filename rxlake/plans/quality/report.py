@@ -5,7 +5,7 @@ Spark reduces the tables to a few figures per column; only those are gathered to
 
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from numbers import Real
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from rxlake.feeds import FACT_KEY, FACT_MEASURES, FEED_NAMES
 from rxlake.functions.months import valid_month
 from rxlake.functions.numbers import TOTAL_TYPE, percent
 from rxlake.operators import profiling
-from rxlake.operators.frames import parse_or_drop, row_for_each, stack, union_all
+from rxlake.operators.frames import parse_or_drop, row_for_each
 from rxlake.plans.lookups.crosswalk import BRANDED, GENERIC
 from rxlake.plans.quality.derived_tables import DIMENSION_DATASET, match_with_dimension
 from rxlake.plans.warehouse.catalog import Warehouse
@@ -62,7 +62,7 @@ def _check_columns(counts: DataFrame, columns: Sequence[tuple[str, str]]) -> dic
         F.lit(True),
     )
     checked = row_for_each(profiling.check_values(counts, _COLUMN, acceptable), _COLUMN, columns)
-    ok_pct = percent(F.expr("filled_count - bad_count"), "filled_count", if_empty=100.0)
+    ok_pct = percent(F.col("filled_count") - F.col("bad_count"), "filled_count", if_empty=100.0)
     return _gather(checked.withColumn("ok_pct", ok_pct), _COLUMN)
 
 
@@ -86,7 +86,9 @@ def _column_section(name: str, checked: Mapping, profile: Mapping) -> dict:
 def _describe_columns(tables: Sequence[_Table]) -> dict[tuple, dict]:
     """The section of every (dataset, column), all from one count of the distinct values."""
     columns = [(dataset, name) for table in tables for dataset in table.datasets for name in table.types]
-    values = union_all(profiling.cells(table.rows, list(table.types), "dataset") for table in tables)
+    values = reduce(
+        DataFrame.unionByName, [profiling.cells(table.rows, list(table.types), "dataset") for table in tables]
+    )
     counts = materialize(profiling.value_counts(values, _COLUMN))
     checks, profiles = run_together(
         counts.sparkSession, partial(_check_columns, counts, columns), partial(_profile_measures, counts, columns)
@@ -95,14 +97,18 @@ def _describe_columns(tables: Sequence[_Table]) -> dict[tuple, dict]:
 
 
 def _count_duplicates(tables: Sequence[_Table]) -> dict[tuple, dict]:
-    counts = union_all(profiling.duplicate_counts(table.rows, ["dataset"], table.key) for table in tables)
+    counts = reduce(
+        DataFrame.unionByName, [profiling.duplicate_counts(table.rows, ["dataset"], table.key) for table in tables]
+    )
     complete = row_for_each(counts, ["dataset"], [(dataset,) for table in tables for dataset in table.datasets])
     return _gather(complete.withColumnRenamed("row_count", "rows"), ["dataset"])
 
 
 def _cross_section(facts: DataFrame, dimension: DataFrame) -> dict[str, dict]:
     matches = match_with_dimension(facts.select("feed", *PRODUCT_KEY).distinct(), dimension)
-    incoherent = facts.groupBy("feed").agg(F.expr("count_if(total_quantity < quantity) AS total_lt_quantity_count"))
+    incoherent = facts.groupBy("feed").agg(
+        F.count_if(F.col("total_quantity") < F.col("quantity")).alias("total_lt_quantity_count")
+    )
     feeds = _gather(matches.join(incoherent, "feed", "left").fillna(0), ["feed"])
     return {
         feed: {**checks, "sample_unmatched": checks["sample_unmatched"] or []}
@@ -115,9 +121,15 @@ def build_report(facts: DataFrame, dimension: DataFrame) -> dict:
 
     Both inputs are read several times, so they should be stored tables.
     """
+    by_dataset = facts.select(F.col("feed").alias("dataset"), "*").drop("feed")
     tables = [
-        _Table(facts.selectExpr("feed AS dataset", "* EXCEPT (feed)"), FEED_NAMES, FACT_KEY, CLEAN_COLUMNS[1:]),
-        _Table(stack({DIMENSION_DATASET: dimension}, "dataset"), [DIMENSION_DATASET], PRODUCT_KEY, DIMENSION_COLUMNS),
+        _Table(by_dataset, FEED_NAMES, FACT_KEY, CLEAN_COLUMNS[1:]),
+        _Table(
+            dimension.select(F.lit(DIMENSION_DATASET).alias("dataset"), "*"),
+            [DIMENSION_DATASET],
+            PRODUCT_KEY,
+            DIMENSION_COLUMNS,
+        ),
     ]
     columns, duplicates, cross = run_together(
         facts.sparkSession,

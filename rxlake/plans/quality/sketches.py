@@ -1,17 +1,18 @@
 """Profiles from mergeable sketches: one scan, bounded memory, and almost nothing to shuffle."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.feeds import EPD
+from rxlake.feeds import EPD, FEEDS
 from rxlake.functions.months import valid_month
 from rxlake.functions.numbers import to_number
 from rxlake.functions.text import non_blank
-from rxlake.operators.frames import parse_or_drop, stack
+from rxlake.operators.frames import parse_or_drop
 from rxlake.session import map_together
-from rxlake.sources.tables import read_feeds, read_table, small_table
+from rxlake.sources.tables import small_table
 
 # Distinct counts use 2^14 registers, for a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -26,16 +27,26 @@ def monthly_quartiles(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
     numbers = parse_or_drop(lines, year_month=valid_month("year_month")).select(
         "year_month", *(to_number(name).cast("double").alias(name) for name in measures)
     )
-    summaries = (
-        F.expr(
-            f"struct('{name}' AS measure, count({name}) AS value_count, min({name}) AS min_value, "
-            f"percentile_approx({name}, array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY}) AS q, max({name}) AS max_value)"
+    summaries = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.count(name).alias("value_count"),
+            F.min(name).alias("min_value"),
+            F.percentile_approx(name, [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("q"),
+            F.max(name).alias("max_value"),
         )
         for name in measures
-    )
+    ]
     months = numbers.groupBy("year_month").agg(F.inline(F.array(*summaries)))
-    return months.where("value_count > 0").selectExpr(
-        "measure", "year_month", "value_count", "min_value", "q[0] AS p25", "q[1] AS median", "q[2] AS p75", "max_value"
+    return months.where(F.col("value_count") > 0).select(
+        "measure",
+        "year_month",
+        "value_count",
+        "min_value",
+        F.col("q")[0].alias("p25"),
+        F.col("q")[1].alias("median"),
+        F.col("q")[2].alias("p75"),
+        "max_value",
     )
 
 
@@ -45,15 +56,18 @@ def estimate_cardinality(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     The scan works on hashes, which is twice as fast as comparing texts. Two different hashes prove that a column
     varies; only the rare column with a single hash is read again, to prove that it does not.
     """
-    hashes = frame.selectExpr(*(f"IF({name} != '', xxhash64({name}), NULL) AS {name}" for name in columns))
-    summaries = (
-        f"struct(count({name}) AS filled, hll_sketch_estimate(hll_sketch_agg({name}, {SKETCH_BITS})) AS estimate, "
-        f"min({name}) = max({name}) AS one_hash) AS {name}"
+    hashes = frame.select(*(F.when(F.col(name) != "", F.xxhash64(name)).alias(name) for name in columns))
+    summaries = [
+        F.struct(
+            F.count(name).alias("filled"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_BITS)).alias("estimate"),
+            (F.min(name) == F.max(name)).alias("one_hash"),
+        ).alias(name)
         for name in columns
-    )
-    found = hashes.selectExpr(*summaries).first().asDict()
-    checks = [f"min(nullif({name}, '')) = max({name}) AS {name}" for name in columns if found[name].one_hash]
-    constant = frame.selectExpr(*checks).first().asDict() if checks else {}
+    ]
+    found = hashes.agg(*summaries).first().asDict()
+    checks = [(F.min(F.nullif(name, F.lit(""))) == F.max(name)).alias(name) for name in columns if found[name].one_hash]
+    constant = frame.agg(*checks).first().asDict() if checks else {}
     rows = [(name, seen.filled, seen.estimate, constant.get(name, not seen.filled)) for name, seen in found.items()]
     schema = "column_name string, filled_count bigint, approx_distinct bigint, is_constant boolean"
     return small_table(frame.sparkSession, rows, schema)
@@ -73,7 +87,7 @@ def practice_reach(lines: DataFrame) -> DataFrame:
     months = known.groupBy("substance_code", "month").agg(
         F.count("*").alias("lines"), F.hll_sketch_agg("practice", SKETCH_BITS).alias("practices")
     )
-    periods = months.selectExpr("*", "explode(array(month, left(month, 4), 'ALL')) AS period")
+    periods = months.withColumn("period", F.explode(F.array("month", F.substring("month", 1, 4), F.lit("ALL"))))
     return periods.groupBy("substance_code", "period").agg(
         F.sum("lines").alias("line_count"),
         F.hll_sketch_estimate(F.hll_union_agg("practices")).alias("approx_practices"),
@@ -82,17 +96,22 @@ def practice_reach(lines: DataFrame) -> DataFrame:
 
 def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate monthly quartiles of every measure, for feeds that are too large to sort."""
-    feeds = read_feeds(spark, data_dir)
-    return stack({feed.name: monthly_quartiles(lines, list(feed.measures.values())) for feed, lines in feeds.items()})
+    feeds = {feed: spark.read.parquet(f"{data_dir}/{feed.table}.parquet") for feed in FEEDS}
+    per_feed = [
+        monthly_quartiles(lines, list(feed.measures.values())).select(F.lit(feed.name).alias("feed"), "*")
+        for feed, lines in feeds.items()
+    ]
+    return reduce(DataFrame.unionByName, per_feed)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct values in every column of the feeds."""
-    feeds = read_feeds(spark, data_dir)
+    feeds = {feed: spark.read.parquet(f"{data_dir}/{feed.table}.parquet") for feed in FEEDS}
     estimates = map_together(spark, lambda feed: estimate_cardinality(feeds[feed], feed.columns), feeds)
-    return stack({feed.name: columns for feed, columns in zip(feeds, estimates)})
+    per_feed = [columns.select(F.lit(feed.name).alias("feed"), "*") for feed, columns in zip(feeds, estimates)]
+    return reduce(DataFrame.unionByName, per_feed)
 
 
 def approx_practice_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many practices prescribe each substance, and so how far a shortage of it would be felt."""
-    return practice_reach(read_table(spark, data_dir, EPD.table))
+    return practice_reach(spark.read.parquet(f"{data_dir}/{EPD.table}.parquet"))

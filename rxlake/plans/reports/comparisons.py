@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.feeds import EPD, PCA, PRIMARY_CARE, SCMD, Feed
+from rxlake.feeds import EPD, PCA, SCMD, Feed
 from rxlake.functions.months import valid_month
-from rxlake.functions.numbers import correlation, number_or_zero
+from rxlake.functions.numbers import correlation, number_or_zero, or_zero
 from rxlake.functions.text import non_blank
 from rxlake.operators.frames import parse_or_drop, row_for_each
 from rxlake.plans.warehouse.catalog import Warehouse
-from rxlake.sources.tables import read_feeds
 
 # The pairs of monthly series that are expected to move together.
 COMPARISONS = {
@@ -26,7 +25,7 @@ def correlate_feeds(facts: DataFrame, *keys: str) -> DataFrame:
     """
 
     def total(feed: Feed, measure: str) -> Column:
-        return F.expr(f"sum(IF(feed = '{feed.name}', {measure}, NULL))")
+        return F.sum(F.when(F.col("feed") == feed.name, F.col(measure)))
 
     pairs = (
         F.struct(F.lit(name).alias("comparison"), total(*left).alias("left"), total(*right).alias("right"))
@@ -53,15 +52,16 @@ def reconcile_primary_care(prescribed: DataFrame, dispensed: DataFrame) -> DataF
         sums = (F.sum(number_or_zero(name)).alias(f"{feed.name.lower()}_{name}") for name in ("items", "nic"))
         return placed.groupBy(*key).agg(*sums)
 
-    return totals(prescribed, EPD).join(totals(dispensed, PCA), key, "full").selectExpr(
+    presence = F.when(F.isnull("pca_nic"), "epd_only").when(F.isnull("epd_nic"), "pca_only").otherwise("both")
+    return totals(prescribed, EPD).join(totals(dispensed, PCA), key, "full").select(
         *key,
-        "CASE WHEN pca_nic IS NULL THEN 'epd_only' WHEN epd_nic IS NULL THEN 'pca_only' ELSE 'both' END AS presence",
+        presence.alias("presence"),
         "epd_items",
         "pca_items",
-        "coalesce(epd_items, 0) - coalesce(pca_items, 0) AS items_gap",
+        (or_zero("epd_items") - or_zero("pca_items")).alias("items_gap"),
         "epd_nic",
         "pca_nic",
-        "coalesce(epd_nic, 0) - coalesce(pca_nic, 0) AS nic_gap",
+        (or_zero("epd_nic") - or_zero("pca_nic")).alias("nic_gap"),
     )
 
 
@@ -78,4 +78,6 @@ def product_feed_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prescribed_vs_dispensed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where what was prescribed differs from what was dispensed, or only one feed has it."""
-    return reconcile_primary_care(*read_feeds(spark, data_dir, PRIMARY_CARE).values())
+    prescribed = spark.read.parquet(f"{data_dir}/{EPD.table}.parquet")
+    dispensed = spark.read.parquet(f"{data_dir}/{PCA.table}.parquet")
+    return reconcile_primary_care(prescribed, dispensed)

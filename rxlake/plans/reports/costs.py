@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rxlake.feeds import EPD, FEEDS, SCMD, Feed
 from rxlake.functions.months import month_start, valid_month
 from rxlake.functions.numbers import percent, sum_where
-from rxlake.operators.frames import parse_or_drop, sum_by
+from rxlake.operators.frames import parse_or_drop
 from rxlake.operators.selection import top_rows
 from rxlake.plans.warehouse.catalog import Warehouse
 from rxlake.plans.warehouse.dimension import with_attributes
@@ -41,13 +41,13 @@ def _highest_first(measure: str, name: str) -> Column:
 
 def totals_by_month(facts: DataFrame, *keys: str, measures: Sequence[str] = TREND_MEASURES) -> DataFrame:
     """Clean facts summed per feed, further keys and valid month, which is given as `month_start`."""
-    totals = sum_by(facts, ["feed", *keys, "year_month"], measures)
+    totals = facts.groupBy("feed", *keys, "year_month").agg(*(F.sum(name).alias(name) for name in measures))
     return parse_or_drop(totals, month_start=month_start("year_month")).select("feed", *keys, "month_start", *measures)
 
 
 def regional_summary(facts: DataFrame) -> DataFrame:
     """Per named region, the cost and the share of fact rows in shortage, with a rank by each."""
-    regions = facts.where("region_name != ''").groupBy("region_name").agg(
+    regions = facts.where(F.col("region_name") != "").groupBy("region_name").agg(
         F.sum("actual_cost").alias("actual_cost"),
         F.count("*").alias("fact_rows"),
         F.sum("generic_shortage").alias("flagged_rows"),
@@ -60,16 +60,23 @@ def regional_summary(facts: DataFrame) -> DataFrame:
 
 def chapter_costs(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Actual cost per therapeutic chapter, ranked. Products outside the dimension are left out."""
-    products = with_attributes(sum_by(facts, ["vmp_amp"], ["actual_cost"]), dimension, "bnf_chapter")
-    chapters = sum_by(products, ["bnf_chapter"], ["actual_cost"])
+    sums = facts.groupBy("vmp_amp").agg(F.sum("actual_cost").alias("actual_cost"))
+    products = with_attributes(sums, dimension, "bnf_chapter")
+    chapters = products.groupBy("bnf_chapter").agg(F.sum("actual_cost").alias("actual_cost"))
     return chapters.withColumn("cost_rank", _highest_first("actual_cost", "bnf_chapter"))
 
 
 def costliest_in_top_chapter(facts: DataFrame, dimension: DataFrame, count: int) -> DataFrame:
     """The costliest fully described products in the chapter that costs most."""
     details = (*_TREE, "bnf_presentation")
-    products = materialize(with_attributes(sum_by(facts, ["vmp_amp"], ["actual_cost"]), dimension, *details))
-    chapter = sum_by(products, ["bnf_chapter"], ["actual_cost"]).orderBy(F.desc("actual_cost"), "bnf_chapter").limit(1)
+    sums = facts.groupBy("vmp_amp").agg(F.sum("actual_cost").alias("actual_cost"))
+    products = materialize(with_attributes(sums, dimension, *details))
+    chapter = (
+        products.groupBy("bnf_chapter")
+        .agg(F.sum("actual_cost").alias("actual_cost"))
+        .orderBy(F.desc("actual_cost"), "bnf_chapter")
+        .limit(1)
+    )
     described = products.where(" AND ".join(f"{name} != ''" for name in details))
     inside = described.join(chapter, "bnf_chapter", "left_semi").select("vmp_amp", *details, "actual_cost")
     return top_rows(inside, [F.desc("actual_cost"), "vmp_amp"], count, "cost_rank")
@@ -78,7 +85,11 @@ def costliest_in_top_chapter(facts: DataFrame, dimension: DataFrame, count: int)
 def top_boards(facts: DataFrame, count: int) -> DataFrame:
     """Two lists of named care boards: those with the highest quantity and those with the highest cost."""
     measures = ["total_quantity", "actual_cost"]
-    boards = sum_by(facts.where("icb_name != ''"), ["icb_name"], measures)
+    boards = (
+        facts.where(F.col("icb_name") != "")
+        .groupBy("icb_name")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+    )
     amounts = boards.unpivot("icb_name", measures, "measure", "amount").select("measure", "icb_name", "amount")
     return top_rows(amounts, [F.desc("amount"), "icb_name"], count, "board_rank", per=["measure"])
 
@@ -86,7 +97,8 @@ def top_boards(facts: DataFrame, count: int) -> DataFrame:
 def top_chapters(facts: DataFrame, dimension: DataFrame, count: int) -> DataFrame:
     """Per feed, the chapters with the highest volume in the measure that suits the feed."""
     volumes = facts.withColumn("amount", by_feed(lambda feed: F.col(feed.volume)))
-    products = with_attributes(sum_by(volumes, ["feed", "vmp_amp"], ["amount"]), dimension, "bnf_chapter")
+    sums = volumes.groupBy("feed", "vmp_amp").agg(F.sum("amount").alias("amount"))
+    products = with_attributes(sums, dimension, "bnf_chapter")
     chapters = products.groupBy("feed", "bnf_chapter").agg(
         by_feed(lambda feed: feed.volume).alias("measure"), F.sum("amount").alias("amount")
     )

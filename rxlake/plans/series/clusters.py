@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from rxlake.feeds import EPD
 from rxlake.functions.months import month_range, valid_month
-from rxlake.functions.numbers import number_or_zero
+from rxlake.functions.numbers import number_or_zero, or_zero
 from rxlake.functions.text import non_blank
-from rxlake.operators.frames import parse_or_drop, sum_by
+from rxlake.operators.frames import parse_or_drop
 from rxlake.operators.training import DEFAULT_SEED, TrainingSet
 from rxlake.sources.scratch import materialize_and_measure
-from rxlake.sources.tables import read_table
 
 # A presentation is clustered if it had demand in at least this share of the months.
 MIN_ACTIVE_SHARE = 0.75
@@ -24,16 +23,15 @@ def demand_profiles(lines: DataFrame, first_month: str, last_month: str) -> Data
     written = lines.groupBy("bnf_code", "year_month").agg(F.sum(number_or_zero("items")).alias("items"))
     parsed = parse_or_drop(written, bnf_code=non_blank("bnf_code"), year_month=valid_month("year_month"))
     inside = parsed.where(F.col("year_month").between(first_month, last_month)).repartition("bnf_code")
-    codes = sum_by(inside, ["bnf_code", "year_month"], ["items"]).groupBy("bnf_code").agg(
+    codes = inside.groupBy("bnf_code", "year_month").agg(F.sum("items").alias("items")).groupBy("bnf_code").agg(
         F.map_from_entries(F.collect_list(F.struct("year_month", "items"))).alias("by_month"),
-        F.expr("count_if(items > 0) AS active_months"),
+        F.count_if(F.col("items") > 0).alias("active_months"),
         F.sum("items").cast("double").alias("total"),
     )
     regular = codes.where((F.col("active_months") >= MIN_ACTIVE_SHARE * len(months)) & (F.col("total") > 0))
-    shares = (f"coalesce(by_month['{month}'], 0) / total * {len(months)}" for month in months)
-    return regular.selectExpr(
-        "bnf_code", f"total / {len(months)} AS mean_items", f"array({', '.join(shares)}) AS profile"
-    )
+    total = F.col("total")
+    profile = F.transform(F.lit(months), lambda month: or_zero(F.col("by_month")[month]) / total * len(months))
+    return regular.select("bnf_code", (total / len(months)).alias("mean_items"), profile.alias("profile"))
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
@@ -48,12 +46,13 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
         assigned = model.transform(points)
     else:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
-    means = (f"avg(profile[{month}])" for month in range(found["width"] or 1))
-    centres = assigned.groupBy("cluster_id").agg(F.expr(f"array({', '.join(means)}) AS centre"))
-    squares = "zip_with(profile, centre, (x, c) -> pow(x - c, 2))"
+    means = [F.avg(F.col("profile")[month]) for month in range(found["width"] or 1)]
+    centres = assigned.groupBy("cluster_id").agg(F.array(*means).alias("centre"))
+    squares = F.zip_with("profile", "centre", lambda own, typical: F.pow(own - typical, 2))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     # `centres` has one row per cluster.
-    return assigned.join(F.broadcast(centres), "cluster_id").selectExpr(
-        "bnf_code", "mean_items", "cluster_id", f"sqrt(aggregate({squares}, 0D, (total, x) -> total + x)) AS distance"
+    return assigned.join(F.broadcast(centres), "cluster_id").select(
+        "bnf_code", "mean_items", "cluster_id", distance.alias("distance")
     )
 
 
@@ -66,5 +65,5 @@ def demand_clusters(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Cluster presentations by their monthly prescribing, which separates steady, rising, fading and seasonal ones."""
-    profiles = demand_profiles(read_table(spark, data_dir, EPD.table), first_month, last_month)
+    profiles = demand_profiles(spark.read.parquet(f"{data_dir}/{EPD.table}.parquet"), first_month, last_month)
     return cluster_profiles(profiles, clusters, seed)

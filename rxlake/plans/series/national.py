@@ -1,6 +1,7 @@
 """Diagnostics of the national monthly cost of each clean feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxlake.operators.decomposition import decompose
 from rxlake.operators.series import Series, complete_months, rolling_statistics, with_features
@@ -20,8 +21,8 @@ def national_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stationarity tests on each feed's national cost, skipping absent months. They may disagree."""
     tested = with_kpss(with_adf(gather_series(_national_costs(spark, data_dir), NATIONAL_SERIES)))
     names = {"statistic": "statistic", "p_value": "p_value", "is_stationary": "stationary"}
-    results = (f"{test}.{field} AS {test}_{name}" for test in ("adf", "kpss") for field, name in names.items())
-    return tested.selectExpr("feed", "month_count", *results)
+    results = [F.col(test)[field].alias(f"{test}_{name}") for test in ("adf", "kpss") for field, name in names.items()]
+    return tested.select("feed", "month_count", *results)
 
 
 def national_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:

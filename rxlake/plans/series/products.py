@@ -1,8 +1,9 @@
 """The monthly cost series of every product in every feed, and what can be read from each."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.feeds import FEEDS, Feed
@@ -11,9 +12,8 @@ from rxlake.functions.numbers import number_or_zero
 from rxlake.functions.text import non_blank
 from rxlake.operators import series
 from rxlake.operators.decomposition import decompose
-from rxlake.operators.frames import parse_or_drop, stack, sum_by
+from rxlake.operators.frames import parse_or_drop
 from rxlake.operators.stationarity import gather_series, with_adf, with_kpss
-from rxlake.sources.tables import read_feeds
 
 PRODUCT_SERIES = series.Series(("feed", "product_code"))
 
@@ -30,27 +30,34 @@ def monthly_costs(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
         )
 
     # Summing under the keys as written comes first, so that they are parsed once per group and not once per line.
-    written = stack({feed.name: costs(feed, lines) for feed, lines in feeds.items()})
+    per_feed = [costs(feed, lines).select(F.lit(feed.name).alias("feed"), "*") for feed, lines in feeds.items()]
+    written = reduce(DataFrame.unionByName, per_feed)
     parsed = parse_or_drop(written, product_code=non_blank("product_code"), month_start=month_start("year_month"))
-    return sum_by(parsed.repartition(*PRODUCT_SERIES.keys), [*PRODUCT_SERIES.keys, "month_start"], ["cost"])
+    return (
+        parsed.repartition(*PRODUCT_SERIES.keys)
+        .groupBy(*PRODUCT_SERIES.keys, "month_start")
+        .agg(F.sum("cost").alias("cost"))
+    )
 
 
 def cost_series(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
     """`monthly_cost_series` for some of the feeds."""
-    return series.complete_months(monthly_costs(read_feeds(spark, data_dir, feeds)), PRODUCT_SERIES)
+    tables = {feed: spark.read.parquet(f"{data_dir}/{feed.table}.parquet") for feed in feeds}
+    return series.complete_months(monthly_costs(tables), PRODUCT_SERIES)
 
 
-def _features(spark: SparkSession, data_dir: str, formulas: Mapping[str, str]) -> DataFrame:
+def _features(spark: SparkSession, data_dir: str, formulas: Mapping[str, Column]) -> DataFrame:
     return series.with_features(cost_series(spark, data_dir, FEEDS), PRODUCT_SERIES, formulas).drop("is_filled")
 
 
 def _observed_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gather_series(monthly_costs(read_feeds(spark, data_dir)), PRODUCT_SERIES)
+    tables = {feed: spark.read.parquet(f"{data_dir}/{feed.table}.parquet") for feed in FEEDS}
+    return gather_series(monthly_costs(tables), PRODUCT_SERIES)
 
 
 def _verdicts(tested: DataFrame, test: str) -> DataFrame:
-    status = f"IF({test}.statistic IS NULL, 'untestable', 'ok') AS status"
-    return tested.selectExpr(*PRODUCT_SERIES.keys, "month_count", status, f"{test}.*")
+    status = F.when(F.col(f"{test}.statistic").isNull(), "untestable").otherwise("ok")
+    return tested.select(*PRODUCT_SERIES.keys, "month_count", status.alias("status"), f"{test}.*")
 
 
 def monthly_cost_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from rxlake.plans.reports.costs import totals_by_month
 from rxlake.plans.warehouse.catalog import Warehouse
 from rxlake.plans.warehouse.dimension import with_attributes
 from rxlake.sources.scratch import materialize
-from rxlake.sources.tables import read_table
 
 BASELINE_MONTHS = 3
 
@@ -64,9 +63,11 @@ def excess_cost(episodes: DataFrame, facts: DataFrame) -> DataFrame:
         sum_where(before, "actual_cost").alias("cost_before"),
         sum_where(before, "total_quantity").alias("quantity_before"),
     )
-    baseline = F.when(F.expr("cost_before > 0 AND quantity_before > 0"), ratio("cost_before", "quantity_before"))
+    baseline = F.when(
+        (F.col("cost_before") > 0) & (F.col("quantity_before") > 0), ratio("cost_before", "quantity_before")
+    )
     usual_cost = F.when(F.col("total_quantity") > 0, F.col("total_quantity") * baseline)
-    return totals.where("has_facts").select(
+    return totals.where(F.col("has_facts")).select(
         *key,
         "actual_cost",
         "total_quantity",
@@ -86,8 +87,8 @@ def substitution(episodes: DataFrame, facts: DataFrame, dimension: DataFrame) ->
     totals = totals_by_month(facts, "vmp_amp", measures=["items"])
     products = materialize(with_attributes(totals, dimension, substance, how="left"))
     substances = products.groupBy(substance, "month_start").agg(F.sum("items").alias("all_items"))
-    own = products.selectExpr("vmp_amp AS vmp", "month_start", "items")
-    described = products.where(F.col(substance) != "").selectExpr("vmp_amp AS vmp", substance).distinct()
+    own = products.select(F.col("vmp_amp").alias("vmp"), "month_start", "items")
+    described = products.where(F.col(substance) != "").select(F.col("vmp_amp").alias("vmp"), substance).distinct()
     # A feed has at most 1,200 months.
     delivered = F.broadcast(products.select("month_start").distinct())
     spans = _episode_months(episodes).join(delivered, "month_start").join(described, "vmp")
@@ -104,14 +105,18 @@ def substitution(episodes: DataFrame, facts: DataFrame, dimension: DataFrame) ->
         ),
     )
     before, after = (
-        ratio(f"other_items_{when}", F.expr(f"own_items_{when} + other_items_{when}")) for when in periods
+        ratio(f"other_items_{when}", F.col(f"own_items_{when}") + F.col(f"other_items_{when}")) for when in periods
+    )
+    return (
+        rates.where(F.col("prescribed_months") > 0)
+        .drop("prescribed_months")
+        .withColumn("share_shift", after - before)
     )
-    return rates.where("prescribed_months > 0").drop("prescribed_months").withColumn("share_shift", after - before)
 
 
 def shortage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the monthly price concessions into episodes, and mark those that are still going on."""
-    return find_episodes(read_table(spark, data_dir, "price_concessions"))
+    return find_episodes(spark.read.parquet(f"{data_dir}/price_concessions.parquet"))
 
 
 def shortage_excess_cost(spark: SparkSession, data_dir: str) -> DataFrame:

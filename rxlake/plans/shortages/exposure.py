@@ -11,9 +11,6 @@ from rxlake.operators.frames import parse_or_drop
 from rxlake.operators.lookup import Lookup
 from rxlake.plans.lookups.crosswalk import GENERIC, products_by_presentation
 from rxlake.plans.warehouse.cleaning import replace_superseded, shortage_months
-from rxlake.sources.tables import read_table, read_tables
-
-SHORTAGE_LOOKUPS = ("code_crosswalk", "vmp_supersessions", "price_concessions")
 
 
 def presentations_in_shortage(products: DataFrame, supersessions: DataFrame, concessions: DataFrame) -> Lookup:
@@ -21,7 +18,7 @@ def presentations_in_shortage(products: DataFrame, supersessions: DataFrame, con
     generics = products.where(F.col("vmp_amp_type") == GENERIC).select("bnf_code", strip("vmp_amp").alias("vmp_amp"))
     listed = replace_superseded(generics, supersessions).join(shortage_months(concessions), "vmp_amp")
     key = ["year_month", "bnf_code"]
-    return Lookup.measure(listed.selectExpr(*key, "vmp_amp AS short_generic"), key)
+    return Lookup.measure(listed.select(*key, F.col("vmp_amp").alias("short_generic")), key)
 
 
 def practice_exposure(lines: DataFrame, shortages: Lookup) -> DataFrame:
@@ -52,7 +49,7 @@ def supplier_shares(lines: DataFrame) -> DataFrame:
         supplier=F.lower(non_blank("supplier_name")),
         quantity=to_number("total_quantity"),
     )
-    suppliers = supplied.where("quantity > 0").groupBy(*key, "supplier").agg(F.sum("quantity").alias("quantity"))
+    suppliers = supplied.where(F.col("quantity") > 0).groupBy(*key, "supplier").agg(F.sum("quantity").alias("quantity"))
     total = F.sum("quantity")
     return suppliers.groupBy(*key).agg(
         total.alias("total_quantity"),
@@ -65,11 +62,14 @@ def supplier_shares(lines: DataFrame) -> DataFrame:
 
 def practice_shortage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each practice's monthly prescribing was hit by shortages."""
-    lines, crosswalk, supersessions, concessions = read_tables(spark, data_dir, EPD.table, *SHORTAGE_LOOKUPS)
+    lines = spark.read.parquet(f"{data_dir}/{EPD.table}.parquet")
+    crosswalk = spark.read.parquet(f"{data_dir}/code_crosswalk.parquet")
+    supersessions = spark.read.parquet(f"{data_dir}/vmp_supersessions.parquet")
+    concessions = spark.read.parquet(f"{data_dir}/price_concessions.parquet")
     shortages = presentations_in_shortage(products_by_presentation(crosswalk), supersessions, concessions)
     return practice_exposure(lines, shortages)
 
 
 def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each generic's monthly dispensing rests on few suppliers, which makes a shortage likelier."""
-    return supplier_shares(read_table(spark, data_dir, PCA.table))
+    return supplier_shares(spark.read.parquet(f"{data_dir}/{PCA.table}.parquet"))

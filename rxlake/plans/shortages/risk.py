@@ -10,11 +10,12 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxlake.feeds import FEEDS
-from rxlake.functions.months import month_start, month_text
+from rxlake.functions.months import month_number, month_start, month_text
+from rxlake.functions.numbers import sum_where
 from rxlake.operators.frames import parse_or_drop
 from rxlake.operators.training import TrainingSet
 from rxlake.plans.reports.costs import feed_cost, totals_by_month
@@ -42,26 +43,23 @@ _KEY = ["vmp_amp", "year_month"]
 _DECIMALS = 7
 
 
-def _months_back(partition: str, earliest: int, latest: int) -> str:
-    order = "year(month_start) * 12 + month(month_start)"
-    return f"OVER (PARTITION BY {partition} ORDER BY {order} RANGE BETWEEN {earliest} PRECEDING AND {latest} PRECEDING)"
-
-
 def _market_changes(facts: DataFrame) -> DataFrame:
     """Per feed, product and month, how unit cost and quantity compare with the median of the six months before."""
+    six_months_before = Window.partitionBy("vmp_amp", "feed").orderBy(month_number("month_start")).rangeBetween(-6, -1)
 
-    def change(value: str) -> str:
-        norm = f"percentile({value}, 0.5) {_months_back('vmp_amp, feed', 6, 1)}"
-        return f"coalesce(ln(try_divide({value}, {norm})), 0)"
+    def change(value: Column) -> Column:
+        norm = F.percentile(value, 0.5).over(six_months_before)
+        return F.coalesce(F.ln(F.try_divide(value, norm)), F.lit(0))
 
     totals = totals_by_month(facts.withColumn("cost", feed_cost()), "vmp_amp", measures=["cost", "total_quantity"])
-    return totals.repartition("vmp_amp").selectExpr(
+    cost, quantity = F.col("cost"), F.col("total_quantity")
+    return totals.repartition("vmp_amp").select(
         "feed",
         "vmp_amp",
         "month_start",
         "cost",
-        f"{change('IF(cost > 0 AND total_quantity > 0, double(cost) / total_quantity, NULL)')} AS price_change",
-        f"{change('double(total_quantity)')} AS volume_change",
+        change(F.when((cost > 0) & (quantity > 0), cost.cast("double") / quantity)).alias("price_change"),
+        change(quantity.cast("double")).alias("volume_change"),
     )
 
 
@@ -72,29 +70,31 @@ def risk_examples(facts: DataFrame, concessions: DataFrame, further: DataFrame |
     """
     listed = parse_or_drop(shortage_months(concessions), month_start=month_start("year_month"))
     events = _market_changes(facts)
-    for more in (listed.selectExpr("vmp_amp", "month_start", "1 AS listed"), further):
+    for more in (listed.select("vmp_amp", "month_start", F.lit(1).alias("listed")), further):
         events = events if more is None else events.unionByName(more, allowMissingColumns=True)
-    feeds = {feed.name.lower(): f"feed = '{feed.name}'" for feed in FEEDS}
+    feeds = {feed.name.lower(): F.col("feed") == feed.name for feed in FEEDS}
     months = events.repartition("vmp_amp").groupBy("vmp_amp", "month_start").agg(
-        F.expr("coalesce(max(listed), 0) AS listed"),
-        F.expr("any(listed IS NULL) AS wanted"),
-        F.expr("count(feed) AS feeds"),
-        F.expr("sum(cost) AS cost"),
-        F.expr(" + ".join(f"sum(IF({is_feed}, volume_change, 0))" for is_feed in feeds.values())).alias("volume"),
-        *(F.expr(f"sum(IF({is_feed}, price_change, 0)) AS {name}_price") for name, is_feed in feeds.items()),
+        F.coalesce(F.max("listed"), F.lit(0)).alias("listed"),
+        F.bool_or(F.col("listed").isNull()).alias("wanted"),
+        F.count("feed").alias("feeds"),
+        F.sum("cost").alias("cost"),
+        sum(sum_where(is_feed, "volume_change") for is_feed in feeds.values()).alias("volume"),
+        *(sum_where(is_feed, "price_change").alias(f"{name}_price") for name, is_feed in feeds.items()),
     )
-    examples = months.withColumn("year_month", month_text(F.add_months("month_start", 1))).selectExpr(
+    timeline = Window.partitionBy("vmp_amp").orderBy(month_number("month_start"))
+    short = F.col("listed")
+    examples = months.withColumn("year_month", month_text(F.add_months("month_start", 1))).select(
         *_KEY,
         "wanted",
-        f"coalesce(max(listed) {_months_back('vmp_amp', -1, -1)}, 0) AS in_shortage",
-        "double(listed) AS in_shortage_last_month",
-        f"double(listed * sum(listed) {_months_back('vmp_amp', 5, 0)}) AS shortage_length",
-        f"(1 - listed) * sum(listed) {_months_back('vmp_amp', 11, 0)} / 12 AS earlier_shortages",
-        *(f"(1 - listed) * greatest({name}_price, 0) AS {name}_price_rise" for name in feeds),
-        "volume / greatest(feeds, 1) AS volume_change",
-        "log1p(greatest(cost, 0)) AS market_size",
+        F.coalesce(F.max(short).over(timeline.rangeBetween(1, 1)), F.lit(0)).alias("in_shortage"),
+        short.cast("double").alias("in_shortage_last_month"),
+        (short * F.sum(short).over(timeline.rangeBetween(-5, 0))).cast("double").alias("shortage_length"),
+        ((1 - short) * F.sum(short).over(timeline.rangeBetween(-11, 0)) / 12).alias("earlier_shortages"),
+        *(((1 - short) * F.greatest(f"{name}_price", F.lit(0))).alias(f"{name}_price_rise") for name in feeds),
+        (F.col("volume") / F.greatest("feeds", F.lit(1))).alias("volume_change"),
+        F.log1p(F.greatest("cost", F.lit(0))).alias("market_size"),
     )
-    return examples.where("wanted").drop("wanted")
+    return examples.where(F.col("wanted")).drop("wanted")
 
 
 @dataclass(frozen=True)
@@ -108,7 +108,7 @@ class RiskModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> "RiskModel":
         """Learn from stored examples. Unless both outcomes occur among them, only a smoothed base rate is learned."""
-        summary = examples.agg(F.count("*"), F.count_if(F.expr("in_shortage = 1")), *map(F.avg, FACTORS))
+        summary = examples.agg(F.count("*"), F.count_if(F.col("in_shortage") == 1), *map(F.avg, FACTORS))
         rows, shortages, *averages = summary.first()
         means = {name: round(average or 0.0, _DECIMALS) for name, average in zip(FACTORS, averages)}
         if shortages in (0, rows):
@@ -120,27 +120,33 @@ class RiskModel:
         base = fitted.intercept + sum(weights[name] * means[name] for name in FACTORS)
         return cls(round(base, _DECIMALS), weights, means)
 
-    def _contribution(self, factor: str) -> str:
-        return f"{self.weights[factor]!r}D * ({factor} - {self.means[factor]!r}D)"
+    def _contribution(self, factor: str) -> Column:
+        return (F.col(factor) - self.means[factor]) * self.weights[factor]
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add `risk`, the probability of shortage."""
-        log_odds = " + ".join([f"{self.base!r}D", *map(self._contribution, FACTORS)])
-        return examples.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS risk")
+        log_odds = sum(map(self._contribution, FACTORS), F.lit(self.base))
+        return examples.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
 
     def explain(self, examples: DataFrame) -> DataFrame:
         """A row per example and factor. `base_log_odds` and an example's contributions add up to its log-odds."""
-        parts = (
-            f"struct('{name}' AS factor, {meaning!r} AS meaning, {name} AS value, "
-            f"{self.means[name]!r}D AS typical_value, {self._contribution(name)} AS contribution)"
+        parts = [
+            F.struct(
+                F.lit(name).alias("factor"),
+                F.lit(meaning).alias("meaning"),
+                F.col(name).alias("value"),
+                F.lit(self.means[name]).alias("typical_value"),
+                self._contribution(name).alias("contribution"),
+            )
             for name, meaning in FACTORS.items()
+        ]
+        factors = self.score(examples).select(
+            *_KEY, "risk", F.lit(self.base).alias("base_log_odds"), F.inline(F.array(*parts))
         )
-        factors = self.score(examples).selectExpr(
-            *_KEY, "risk", f"{self.base!r}D AS base_log_odds", f"inline(array({', '.join(parts)}))"
-        )
-        strongest_first = Window.partitionBy(*_KEY).orderBy(F.abs("contribution").desc(), "factor")
+        contribution = F.col("contribution")
+        strongest_first = Window.partitionBy(*_KEY).orderBy(F.abs(contribution).desc(), "factor")
         return factors.withColumns({
-            "effect": F.expr("CASE sign(contribution) WHEN 1 THEN 'raises' WHEN -1 THEN 'lowers' ELSE 'none' END"),
+            "effect": F.when(contribution > 0, "raises").when(contribution < 0, "lowers").otherwise("none"),
             "factor_rank": F.row_number().over(strongest_first),
         })
 

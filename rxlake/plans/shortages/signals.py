@@ -1,6 +1,6 @@
 """Local warnings: a care board's price or volume of a generic moves before any concession is announced."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxlake.functions.months import month_number, month_start, month_text, months_from
@@ -38,12 +38,13 @@ def _local_months(facts: DataFrame, concessions: DataFrame) -> DataFrame:
     before_next = F.add_months(F.lead("month_start").over(Window.partitionBy(*_SERIES).orderBy("month_start")), -1)
     until = F.least(before_next, F.add_months("month_start", NORM_MONTHS - MIN_VOLUME_MONTHS + 1))
     spans = totals.dropna(subset="icb_code").repartition(*_LOCALITY).withColumn("until", until)
-    filled = spans.select("*", F.posexplode(months_from("month_start", "until"))).selectExpr(
+    observed = F.col("pos") == 0
+    filled = spans.select("*", F.posexplode(months_from("month_start", "until"))).select(
         "feed",
         *_LOCALITY,
-        "col AS month_start",
-        "IF(pos = 0, double(cost), 0) AS cost",
-        "IF(pos = 0, greatest(double(total_quantity), 0), 0) AS quantity",
+        F.col("col").alias("month_start"),
+        F.when(observed, F.col("cost").cast("double")).otherwise(0).alias("cost"),
+        F.when(observed, F.greatest(F.col("total_quantity").cast("double"), F.lit(0))).otherwise(0).alias("quantity"),
     )
     # Three feeds have at most 1,200 months each.
     delivered = F.broadcast(totals.select("feed", "month_start").distinct())
@@ -54,7 +55,10 @@ def _local_months(facts: DataFrame, concessions: DataFrame) -> DataFrame:
 def _with_norms(months: DataFrame) -> DataFrame:
     """Add what was usual in those of the previous months that had any volume."""
     before = Window.partitionBy(*_SERIES).orderBy("month_no").rangeBetween(-NORM_MONTHS, -1)
-    price, volume = F.expr("IF(cost > 0 AND quantity > 0, cost / quantity, NULL)"), F.expr("nullif(quantity, 0)")
+    price, volume = (
+        F.when((F.col("cost") > 0) & (F.col("quantity") > 0), F.col("cost") / F.col("quantity")),
+        F.nullif("quantity", F.lit(0)),
+    )
     spread = F.greatest(F.stddev(F.log1p(volume)).over(before), F.lit(_MIN_LOG_SPREAD))
     return months.withColumns({"month_no": month_number("month_start"), "price": price}).withColumns({
         "price_months": F.count("price").over(before),
@@ -73,19 +77,25 @@ def local_changes(facts: DataFrame, concessions: DataFrame) -> DataFrame:
     units differ, and the feeds are then combined by their usual cost.
     """
     normed = _with_norms(_local_months(facts, concessions))
-    compared = normed.where(f"price_months >= {MIN_PRICE_MONTHS} AND (regular OR price IS NOT NULL)")
+    compared = normed.where(
+        (F.col("price_months") >= MIN_PRICE_MONTHS) & (F.col("regular") | F.col("price").isNotNull())
+    )
+
+    regular, price, usual_price = F.col("regular"), F.col("price"), F.col("usual_price")
+    quantity, usual_quantity = F.col("quantity"), F.col("usual_quantity")
 
-    def at_usual_prices(quantity: str) -> str:
-        return f"sum(({quantity}) * usual_price) FILTER (WHERE regular)"
+    def at_usual_prices(amount: Column) -> Column:
+        return F.sum(F.when(regular, amount * usual_price))
 
+    deviations = F.try_divide(F.sum(F.when(regular, F.col("deviations"))), F.sqrt(F.count_if(regular)))
     return compared.groupBy(*_LOCALITY, "year_month").agg(
-        F.expr("int(count(*)) AS feeds_compared"),
-        F.expr("sum(cost) AS cost"),
-        F.expr("sum(price * quantity) / sum(usual_price * quantity) FILTER (WHERE price IS NOT NULL) AS price_ratio"),
-        F.expr(f"{at_usual_prices('quantity')} / {at_usual_prices('usual_quantity')} AS volume_ratio"),
+        F.count("*").cast("int").alias("feeds_compared"),
+        F.sum("cost").alias("cost"),
+        (F.sum(price * quantity) / F.sum(F.when(price.isNotNull(), usual_price * quantity))).alias("price_ratio"),
+        (at_usual_prices(quantity) / at_usual_prices(usual_quantity)).alias("volume_ratio"),
         # One unit more on both sides keeps the log finite at a stock-out.
-        F.expr(f"ln({at_usual_prices('quantity + 1')} / {at_usual_prices('usual_quantity + 1')}) AS volume_change"),
-        F.expr("try_divide(sum(deviations) FILTER (WHERE regular), sqrt(count_if(regular))) AS volume_deviations"),
+        F.ln(at_usual_prices(quantity + 1) / at_usual_prices(usual_quantity + 1)).alias("volume_change"),
+        deviations.alias("volume_deviations"),
     )
 
 
@@ -116,7 +126,7 @@ def track_record(signals: DataFrame, concessions: DataFrame, lead_months: int) -
     last_known = listed.select(month_text(F.add_months(F.max("month_start"), -lead_months)))
     judged = signals.where(F.col("year_month") <= last_known.scalar())
     outcomes = judged.join(leading.distinct(), ["vmp_amp", "year_month"], "left")
-    kinds = outcomes.groupBy(F.expr("IF(signal = '', 'none', signal) AS signal")).agg(
+    kinds = outcomes.groupBy(F.when(F.col("signal") == "", "none").otherwise(F.col("signal")).alias("signal")).agg(
         F.count("*").alias("cases"), F.count("hit").alias("followed_cases")
     )
     # There are six kinds of signal at most.
@@ -136,7 +146,7 @@ def local_shortage_signals(
     """
     warehouse = Warehouse(spark, data_dir, with_repeats=with_repeats)
     changes = local_changes(warehouse.clean_facts(), warehouse.source("price_concessions"))
-    return with_signals(changes, price_rise, volume_factor).where("strength > 0")
+    return with_signals(changes, price_rise, volume_factor).where(F.col("strength") > 0)
 
 
 def signal_track_record(

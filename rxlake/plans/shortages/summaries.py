@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from rxlake.feeds import EPD, feed_named
 from rxlake.functions.months import month_start, valid_month
 from rxlake.functions.numbers import percent, rounded_ratio, sum_where
-from rxlake.operators.frames import sum_by
 from rxlake.operators.ordering import with_global_rank
 from rxlake.operators.selection import top_rows
 from rxlake.plans.warehouse.catalog import Warehouse
@@ -15,14 +14,14 @@ from rxlake.sources.scratch import materialize
 
 
 def _most_flagged(rows: DataFrame, key: str, count: int) -> DataFrame:
-    flagged = sum_by(rows, [key], ["flagged_rows"]).where("flagged_rows > 0")
+    flagged = rows.groupBy(key).agg(F.sum("flagged_rows").alias("flagged_rows")).where(F.col("flagged_rows") > 0)
     return top_rows(flagged, [F.desc("flagged_rows"), key], count, "shortage_rank").drop("flagged_rows")
 
 
 def headline_figures(facts: DataFrame) -> DataFrame:
     """Per feed: flagged rows, their share of all rows, the products among them and their list cost."""
     # All unflagged rows of a feed fall into one group, which each task reduces to a single row.
-    product_if_flagged = F.expr("IF(generic_shortage = 1, vmp_amp, NULL) AS product")
+    product_if_flagged = F.when(F.col("generic_shortage") == 1, F.col("vmp_amp")).alias("product")
     products = facts.groupBy("feed", product_if_flagged).agg(F.count("*").alias("rows"), F.sum("nic").alias("nic"))
     flagged = F.isnotnull("product")
     return products.groupBy("feed").agg(
@@ -42,7 +41,7 @@ def rank_products(facts: DataFrame) -> DataFrame:
         F.bround(F.sum("nic"), 2).cast("decimal(38,2)").alias("total_nic"),
     )
     order = [F.desc("shortage_count"), "vmp_amp"]
-    ranked = with_global_rank(products.where("shortage_count > 0"), order, "shortage_rank")
+    ranked = with_global_rank(products.where(F.col("shortage_count") > 0), order, "shortage_rank")
     return ranked.withColumn("in_top_20", F.col("shortage_rank") <= 20)
 
 
@@ -64,19 +63,23 @@ def presentation_panel(facts: DataFrame, dimension: DataFrame, count: int, month
     """The `count` most flagged presentation names over the latest months of the facts; an empty cell is 0."""
     flags = facts.withColumnRenamed("generic_shortage", "flagged_rows")
     figures = ["actual_cost", "flagged_rows"]
-    products = sum_by(flags, ["vmp_amp", "year_month"], figures)
+    products = flags.groupBy("vmp_amp", "year_month").agg(*(F.sum(name).alias(name) for name in figures))
     named = with_attributes(products, dimension, "bnf_presentation", how="left")
     key = ["bnf_presentation", "month_start"]
-    cells = materialize(sum_by(named.withColumn("month_start", month_start("year_month")), key, figures))
+    cells = materialize(
+        named.withColumn("month_start", month_start("year_month"))
+        .groupBy(*key)
+        .agg(*(F.sum(name).alias(name) for name in figures)),
+    )
 
     latest = cells.select("month_start").distinct().orderBy(F.desc_nulls_last("month_start")).limit(month_count)
-    names = _most_flagged(cells.where("bnf_presentation != ''"), "bnf_presentation", count)
+    names = _most_flagged(cells.where(F.col("bnf_presentation") != ""), "bnf_presentation", count)
     grid = names.withColumn("months", latest.select(F.collect_list("month_start")).scalar())
-    return grid.withColumn("month_start", F.explode("months")).join(cells, key, "left").selectExpr(
+    return grid.withColumn("month_start", F.explode("months")).join(cells, key, "left").select(
         *key,
         "shortage_rank",
-        "coalesce(actual_cost, 0) AS actual_cost",
-        "IF(flagged_rows > 0, 1, 0) AS generic_shortage",
+        F.coalesce("actual_cost", F.lit(0)).alias("actual_cost"),
+        F.when(F.col("flagged_rows") > 0, 1).otherwise(0).alias("generic_shortage"),
     )
 
 

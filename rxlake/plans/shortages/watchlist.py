@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rxlake.feeds import EPD, SCMD
 from rxlake.functions.months import month_start, month_text, valid_month
 from rxlake.functions.text import is_blank
-from rxlake.operators.frames import sum_by
 from rxlake.plans.shortages.risk import RiskModel, risk_examples
 from rxlake.plans.warehouse.catalog import Warehouse
 from rxlake.sources.outputs import OutputFolder
@@ -20,7 +19,11 @@ RECENT_MONTHS = 3
 def watchlist(facts: DataFrame, concessions: DataFrame) -> tuple[DataFrame, RiskModel]:
     """The ranked products of every board for the month after the facts end, and the model that gave their risk."""
     totals, found = materialize_and_measure(
-        sum_by(facts, ["feed", "year_month", "icb_code", "vmp_amp"], ["total_quantity", "nic", "actual_cost"]),
+        facts.groupBy("feed", "year_month", "icb_code", "vmp_amp").agg(
+            F.sum("total_quantity").alias("total_quantity"),
+            F.sum("nic").alias("nic"),
+            F.sum("actual_cost").alias("actual_cost"),
+        ),
         latest=F.max(valid_month("year_month")),
     )
     latest = month_start(F.lit(found["latest"]).cast("string"))
@@ -28,20 +31,20 @@ def watchlist(facts: DataFrame, concessions: DataFrame) -> tuple[DataFrame, Risk
     spent = totals.where(F.col("feed").isin(EPD.name, SCMD.name) & ~is_blank("icb_code"))
     recent = spent.where(month_start("year_month") > F.add_months(latest, -RECENT_MONTHS))
     boards = recent.groupBy("icb_code", "vmp_amp").agg(F.sum("actual_cost").alias("recent_cost"))
-    boards = boards.where("recent_cost > 0")
+    boards = boards.where(F.col("recent_cost") > 0)
 
     watched = boards.select("vmp_amp", latest.alias("month_start")).distinct()
     examples = materialize(risk_examples(totals, concessions, watched))
     model = RiskModel.fit(examples.where(F.col("year_month") <= month_text(latest)))
     risks = model.score(examples.where(F.col("year_month") == month_text(F.add_months(latest, 1))))
-    listed = boards.join(risks, "vmp_amp").selectExpr(
+    listed = boards.join(risks, "vmp_amp").select(
         "icb_code",
         "vmp_amp",
         "year_month",
         "recent_cost",
-        "int(in_shortage_last_month) AS in_shortage_now",
+        F.col("in_shortage_last_month").cast("int").alias("in_shortage_now"),
         "risk",
-        f"risk * recent_cost / {RECENT_MONTHS} AS cost_at_risk",
+        (F.col("risk") * F.col("recent_cost") / RECENT_MONTHS).alias("cost_at_risk"),
     )
     order = Window.partitionBy("icb_code", "in_shortage_now").orderBy(F.desc("cost_at_risk"), "vmp_amp")
     return listed.withColumn("watch_rank", F.row_number().over(order)), model

@@ -1,12 +1,14 @@
 """What mapping and cleaning did: which codes and rows were filled in, changed or lost at each step."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxlake.feeds import FEED_NAMES, FEED_ROWS, FEEDS, PRIMARY_CARE
 from rxlake.functions.numbers import or_zero, percent, ratio, rounded_ratio, sum_where
 from rxlake.functions.text import strip
-from rxlake.operators.frames import row_for_each, stack
+from rxlake.operators.frames import row_for_each
 from rxlake.plans.lookups.crosswalk import release_ranks
 from rxlake.plans.warehouse import cleaning
 from rxlake.plans.warehouse.catalog import Warehouse
@@ -39,13 +41,16 @@ def fill_by_release(codes: DataFrame, passes: DataFrame) -> DataFrame:
         (total - so_far + F.col("newly_filled")).alias("missing_before"),
         "newly_filled",
         or_zero(ratio(so_far, total)).alias("mapped_share"),
-    ).where("pass_no IS NOT NULL")
+    ).where(F.col("pass_no").isNotNull())
 
 
 def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each older crosswalk release helps, for both primary-care feeds and for the dimension."""
     warehouse = Warehouse(spark, data_dir)
-    presentations = stack({feed.name: warehouse.conformed(feed).select("bnf_code") for feed in PRIMARY_CARE}, "lookup")
+    per_feed = [
+        warehouse.conformed(feed).select(F.lit(feed.name).alias("lookup"), "bnf_code") for feed in PRIMARY_CARE
+    ]
+    presentations = reduce(DataFrame.unionByName, per_feed)
     forward = presentations.withColumn("bnf_code", strip("bnf_code")).distinct().join(
         warehouse.products_by_presentation, "bnf_code", "left"
     )
@@ -53,17 +58,19 @@ def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.presentations_by_product.withColumnRenamed("snomed_code", "vmp_amp"), "vmp_amp", "left"
     )
     codes = forward.select("lookup", "source_file").union(backward.select(F.lit("PRODUCTS"), "source_file"))
-    passes = release_ranks(warehouse.source("code_crosswalk")).selectExpr(
-        "stack(3, 'EPD', rank_by_date, 'PCA', rank_by_date, 'PRODUCTS', rank_by_time) AS (lookup, pass_no)",
-        "source_file",
-    )
+    orders = [
+        F.struct(F.lit(lookup).alias("lookup"), F.col(rank).alias("pass_no"))
+        for lookup, rank in {"EPD": "rank_by_date", "PCA": "rank_by_date", "PRODUCTS": "rank_by_time"}.items()
+    ]
+    passes = release_ranks(warehouse.source("code_crosswalk")).select(F.inline(F.array(*orders)), "source_file")
     return fill_by_release(codes, passes)
 
 
 def unmapped_code_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, the product codes that have no presentation and the fact rows that carry them."""
     warehouse = Warehouse(spark, data_dir)
-    facts = stack({feed.name: warehouse.facts(feed) for feed in FEEDS})
+    per_feed = [warehouse.facts(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS]
+    facts = reduce(DataFrame.unionByName, per_feed)
     codes = facts.groupBy("feed", strip("vmp_amp").alias("vmp_amp")).count()
     missing = F.col("missing")
     feeds = cleaning.mark_unknown(codes, warehouse.presentations_by_product, "missing").groupBy("feed").agg(
@@ -82,7 +89,9 @@ def short_product_codes(spark: SparkSession, data_dir: str, out_dir: str | None
     """Store and return the old short codes still in the facts: the worklist for the supersession list."""
     warehouse = Warehouse(spark, data_dir)
     codes = cleaning.mark_excluded(warehouse.product_codes_by_feed(), warehouse.presentations_by_product)
-    short = codes.where(f"NOT excluded AND vmp_amp != '' AND length(vmp_amp) < {cleaning.CURRENT_CODE_LENGTH}")
+    short = codes.where(
+        ~F.col("excluded") & (F.col("vmp_amp") != "") & (F.length("vmp_amp") < cleaning.CURRENT_CODE_LENGTH)
+    )
     worklist = short.select("vmp_amp").distinct()
     return OutputFolder(spark, out_dir).save("short_product_codes", worklist, csv_order=["vmp_amp"]).rows
 
@@ -91,7 +100,7 @@ def unclassified_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products without a therapeutic chapter, and how many rows of each feed are dropped with them."""
     warehouse = Warehouse(spark, data_dir)
     products = unclassified(warehouse.dimension).select("vmp_amp", "bnf_code", "bnf_presentation").distinct()
-    rows = _rows_per_feed(warehouse.traced_facts().where("generic"), "vmp_amp")
+    rows = _rows_per_feed(warehouse.traced_facts().where(F.col("generic")), "vmp_amp")
     return products.join(rows, "vmp_amp", "left").fillna(0)
 
 
@@ -99,7 +108,7 @@ def product_level_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows by product level and feed, which shows what keeping only generics will lose."""
     warehouse = Warehouse(spark, data_dir)
     facts = cleaning.mark_excluded({feed: warehouse.facts(feed) for feed in FEEDS}, warehouse.presentations_by_product)
-    return _rows_per_feed(facts.where("NOT excluded"), "vmp_amp_type")
+    return _rows_per_feed(facts.where(~F.col("excluded")), "vmp_amp_type")
 
 
 def cleaning_step_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from rxlake.errors import MissingInputError
 from rxlake.feeds import EPD, FACT_KEY, FACT_MEASURES, FEEDS, MEASURES, PRIMARY_CARE, SCMD, Feed
 from rxlake.functions.text import strip
-from rxlake.operators.frames import require_columns, stack, sum_by
-from rxlake.operators.lookup import sized_at_run_time
+from rxlake.operators.frames import require_columns
 from rxlake.plans.ingest.aggregate import conform, with_all_measures
 from rxlake.plans.ingest.jobs import aggregate_table
 from rxlake.plans.lookups.crosswalk import presentations_by_product, products_by_presentation
@@ -21,7 +20,7 @@ from rxlake.plans.warehouse.dimension import PRODUCT_KEY, describe_products, spl
 from rxlake.session import map_together
 from rxlake.sources.outputs import OutputFolder, SavedTable
 from rxlake.sources.scratch import materialize
-from rxlake.sources.tables import read_table, read_tables, table_signatures
+from rxlake.sources.tables import table_signatures
 
 log = logging.getLogger(__name__)
 
@@ -88,9 +87,11 @@ class Warehouse:
         self.store = store or OutputFolder(spark, data_dir)
         # Taken before the tables are opened, so that a file that lands meanwhile makes the output stale, not lost.
         self._signatures = table_signatures(spark, data_dir, SOURCE_TABLES)
-        self._sources = dict(zip(self._signatures, read_tables(spark, data_dir, *self._signatures)))
+        paths = [f"{data_dir}/{name}.parquet" for name in self._signatures]
+        self._sources = dict(zip(self._signatures, map_together(spark, lambda path: spark.read.parquet(path), paths)))
         if with_repeats:
-            self._sources[EPD.table] = self.source(EPD.table).unionByName(read_table(spark, data_dir, REPEATS_TABLE))
+            repeats = spark.read.parquet(f"{data_dir}/{REPEATS_TABLE}.parquet")
+            self._sources[EPD.table] = self.source(EPD.table).unionByName(repeats)
             self._signatures[EPD.table] += table_signatures(spark, data_dir, [REPEATS_TABLE])[REPEATS_TABLE]
         self._computed: dict[Feed | str, DataFrame] = {}
         self._sums: dict[Feed, DataFrame] = {}
@@ -178,7 +179,7 @@ class Warehouse:
 
     def _ready_aggregate(self, feed: Feed, months: Sequence[str] | None) -> DataFrame | None:
         ready = self._computed[feed] if feed in self._computed else self.stored(aggregate_table(feed), months)
-        return None if ready is None else _mentioning(ready, months).selectExpr(*feed.keys, *feed.measures)
+        return None if ready is None else _mentioning(ready, months).select(*feed.keys, *feed.measures)
 
     def conformed(self, feed: Feed, months: Sequence[str] | None = None) -> DataFrame:
         """Rows with the feed's keys and measures that add up to its aggregate: that itself if at hand, or the lines.
@@ -191,7 +192,10 @@ class Warehouse:
     def aggregate(self, feed: Feed, months: Sequence[str] | None = None) -> DataFrame:
         """The feed's own measures summed to its keys."""
         ready = self._ready_aggregate(feed, months)
-        return sum_by(self.conformed(feed, months), feed.keys, feed.measures) if ready is None else ready
+        if ready is not None:
+            return ready
+        sums = [F.sum(name).alias(name) for name in feed.measures]
+        return self.conformed(feed, months).groupBy(*feed.keys).agg(*sums)
 
     def board_geography(self) -> DataFrame:
         """The name and region of each care board, which only the prescribing feed gives."""
@@ -231,9 +235,13 @@ class Warehouse:
         """A feed summed to month and product. The sums of all months are kept, and also give the feed's codes."""
         if feed is SCMD:
             placed = mapping.with_boards(self.conformed(feed, months), self.boards_by_trust)
-            rows = sum_by(placed, ["year_month", *PRODUCT_KEY], feed.measures)
+            rows = placed.groupBy("year_month", *PRODUCT_KEY).agg(*(F.sum(name).alias(name) for name in feed.measures))
         else:
-            presentations = sum_by(self.conformed(feed, months), ["year_month", "bnf_code"], feed.measures)
+            presentations = (
+                self.conformed(feed, months)
+                .groupBy("year_month", "bnf_code")
+                .agg(*(F.sum(name).alias(name) for name in feed.measures))
+            )
             rows = mapping.with_products(presentations, self.products_by_presentation)
         if months is None:
             rows = self._sums[feed] = materialize(rows.drop("bnf_code", "adqusage"))
@@ -254,7 +262,7 @@ class Warehouse:
         else:
             presentations = self.conformed(feed).select("bnf_code").distinct()
             rows = mapping.with_products(presentations, self.products_by_presentation)
-        return rows.selectExpr(*PRODUCT_KEY)
+        return rows.select(*PRODUCT_KEY)
 
     @cached_property
     def product_codes(self) -> DataFrame:
@@ -262,11 +270,12 @@ class Warehouse:
         codes = {feed.name: self._product_codes(feed) for feed in FEEDS if self.has_facts(feed)}
         if not codes:
             raise MissingInputError("no feed has facts")
-        return stack(codes).withColumn("vmp_amp", strip("vmp_amp")).distinct()
+        per_feed = [rows.select(F.lit(name).alias("feed"), "*") for name, rows in codes.items()]
+        return reduce(DataFrame.unionByName, per_feed).withColumn("vmp_amp", strip("vmp_amp")).distinct()
 
     def product_codes_by_feed(self) -> dict[Feed, DataFrame]:
         """`product_codes` as a table for each feed."""
-        return {feed: self.product_codes.where(f"feed = '{feed.name}'").drop("feed") for feed in FEEDS}
+        return {feed: self.product_codes.where(F.col("feed") == feed.name).drop("feed") for feed in FEEDS}
 
     def described_products(self) -> DataFrame:
         """The dimension and the missing list in one table."""
@@ -276,7 +285,8 @@ class Warehouse:
     def dimension(self) -> DataFrame:
         """The product dimension."""
         stored = self.stored(DIMENSION_TABLE)
-        return sized_at_run_time(split_missing(self.described_products())[0]) if stored is None else stored
+        # Spark vastly overestimates a table made by joins. A shuffle of its own shows adaptive execution its true size.
+        return split_missing(self.described_products())[0].hint("rebalance") if stored is None else stored
 
     def traced_products(self) -> DataFrame:
         """`product_codes` with the marks of the cleaning steps, for checks that need no months or measures."""
@@ -296,7 +306,10 @@ class Warehouse:
 
     def _stored_clean_facts(self, feeds: Sequence[Feed], months: Sequence[str] | None) -> DataFrame | None:
         stored = {feed.name: self.stored(clean_table(feed), months) for feed in feeds}
-        return stack(stored) if all(rows is not None for rows in stored.values()) else None
+        if any(rows is None for rows in stored.values()):
+            return None
+        per_feed = [rows.select(F.lit(name).alias("feed"), "*") for name, rows in stored.items()]
+        return reduce(DataFrame.unionByName, per_feed)
 
     def clean_facts(self, feeds: Sequence[Feed] = FEEDS, months: Sequence[str] | None = None) -> DataFrame:
         """The analysis-ready facts of the feeds, in all months or in exactly the given ones (`yyyyMM`)."""
@@ -313,5 +326,5 @@ class Warehouse:
         clean = self._stored_clean_facts(feeds, months)
         if clean is None:
             facts = map_together(self.spark, lambda feed: self._facts_without_place(feed, months), feeds)
-            clean = self._trace(dict(zip(feeds, facts))).where("kept")
-        return _within(clean, months).selectExpr("feed", "year_month", "vmp_amp", *FACT_MEASURES, "generic_shortage")
+            clean = self._trace(dict(zip(feeds, facts))).where(F.col("kept"))
+        return _within(clean, months).select("feed", "year_month", "vmp_amp", *FACT_MEASURES, "generic_shortage")

@@ -11,15 +11,15 @@ instead of removing them, so that the clean facts and every audit of them are vi
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.feeds import FACT_KEY, FACT_MEASURES, SCMD, Feed
-from rxlake.functions.columns import column
 from rxlake.functions.numbers import or_zero, percent
 from rxlake.functions.text import non_blank, strip
-from rxlake.operators.frames import require_columns, stack
+from rxlake.operators.frames import require_columns
 from rxlake.plans.lookups.crosswalk import GENERIC
 from rxlake.plans.lookups.lineage import supersession_links
 from rxlake.plans.warehouse.dimension import unclassified
@@ -39,12 +39,12 @@ def shortage_months(concessions: DataFrame) -> DataFrame:
 
 def replace_superseded(rows: DataFrame, supersessions: DataFrame) -> DataFrame:
     """Replace each short `vmp_amp` that has a successor, one hop only, and mark `short_code` and `remapped` rows."""
-    links = supersession_links(supersessions).where(f"length(vmp_prev) < {CURRENT_CODE_LENGTH}")
-    return rows.join(links.toDF("vmp_amp", "successor"), "vmp_amp", "left").selectExpr(
-        "* EXCEPT (vmp_amp, successor)",
-        f"length(vmp_amp) < {CURRENT_CODE_LENGTH} AS short_code",
-        "successor IS NOT NULL AS remapped",
-        "coalesce(successor, vmp_amp) AS vmp_amp",
+    links = supersession_links(supersessions).where(F.length("vmp_prev") < CURRENT_CODE_LENGTH)
+    return rows.join(links.toDF("vmp_amp", "successor"), "vmp_amp", "left").select(
+        *(name for name in rows.columns if name != "vmp_amp"),
+        (F.length("vmp_amp") < CURRENT_CODE_LENGTH).alias("short_code"),
+        F.col("successor").isNotNull().alias("remapped"),
+        F.coalesce("successor", "vmp_amp").alias("vmp_amp"),
     )
 
 
@@ -57,9 +57,11 @@ def flag_shortages(rows: DataFrame, concessions: DataFrame) -> DataFrame:
 
 def mark_unknown(rows: DataFrame, presentations: DataFrame, mark: str) -> DataFrame:
     """Add the column `mark`, true where the crosswalk cannot resolve the row's stripped `vmp_amp`."""
-    resolved = presentations.selectExpr("snomed_code", "bnf_code AS resolved_to")
-    return rows.join(resolved, strip("vmp_amp") == column("snomed_code"), "left").selectExpr(
-        "* EXCEPT (snomed_code, resolved_to)", f"resolved_to IS NULL AS {mark}"
+    resolved = presentations.select("snomed_code", F.col("bnf_code").alias("resolved_to"))
+    return (
+        rows.join(resolved, strip("vmp_amp") == F.col("snomed_code"), "left")
+        .withColumn(mark, F.col("resolved_to").isNull())
+        .drop("snomed_code", "resolved_to")
     )
 
 
@@ -69,9 +71,10 @@ def mark_excluded(rows: Mapping[Feed, DataFrame], presentations: DataFrame) -> D
     def marked(feed: Feed) -> DataFrame:
         if feed is SCMD:
             return mark_unknown(rows[feed], presentations, "excluded")
-        return rows[feed].selectExpr("*", "false AS excluded")
+        return rows[feed].select("*", F.lit(False).alias("excluded"))
 
-    return stack({feed.name: marked(feed) for feed in rows}).withColumn("vmp_amp", strip("vmp_amp"))
+    per_feed = [marked(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in rows]
+    return reduce(DataFrame.unionByName, per_feed).withColumn("vmp_amp", strip("vmp_amp"))
 
 
 def trace_products(
@@ -82,10 +85,12 @@ def trace_products(
     Adds `excluded` (by step 1), `generic` (still there after step 3) and `kept` (still there after step 5).
     """
     replaced = replace_superseded(mark_excluded(rows, presentations), supersessions)
-    no_chapter = unclassified(dimension).select("vmp_amp").distinct().selectExpr("vmp_amp", "true AS no_chapter")
-    generic = f"NOT excluded AND vmp_amp_type = '{GENERIC}'"
-    return replaced.join(no_chapter, "vmp_amp", "left").selectExpr(
-        "* EXCEPT (no_chapter)", f"{generic} AS generic", f"{generic} AND no_chapter IS NULL AS kept"
+    no_chapter = unclassified(dimension).select("vmp_amp").distinct().select("vmp_amp", F.lit(True).alias("no_chapter"))
+    generic = ~F.col("excluded") & (F.col("vmp_amp_type") == GENERIC)
+    return (
+        replaced.join(no_chapter, "vmp_amp", "left")
+        .withColumns({"generic": generic, "kept": generic & F.col("no_chapter").isNull()})
+        .drop("no_chapter")
     )
 
 
@@ -104,21 +109,21 @@ def trace_facts(
 def survivors(traced: DataFrame, *extra: str) -> DataFrame:
     """The clean facts. Rows are not summed again, so a replaced code can repeat the key of its successor."""
     require_columns(traced, CLEAN_COLUMNS, "the fact table")
-    return traced.where("kept").selectExpr(*CLEAN_COLUMNS, *extra)
+    return traced.where(F.col("kept")).select(*CLEAN_COLUMNS, *extra)
 
 
 def step_counts() -> list[Column]:
     """Aggregates over traced facts: how many rows each step saw, changed or removed."""
-    flagged, generic = F.expr("count_if(generic AND generic_shortage = 1)"), F.count_if("generic")
+    flagged, generic = F.count_if(F.col("generic") & (F.col("generic_shortage") == 1)), F.count_if("generic")
     return [
-        F.expr("count(*) AS rows_in"),
-        F.expr("count_if(excluded) AS excluded_rows"),
-        F.expr("count_if(short_code AND NOT excluded) AS short_code_rows"),
-        F.expr("count_if(remapped AND NOT excluded) AS remapped_rows"),
-        F.expr("count_if(NOT generic AND NOT excluded) AS non_generic_rows"),
+        F.count("*").alias("rows_in"),
+        F.count_if("excluded").alias("excluded_rows"),
+        F.count_if(F.col("short_code") & ~F.col("excluded")).alias("short_code_rows"),
+        F.count_if(F.col("remapped") & ~F.col("excluded")).alias("remapped_rows"),
+        F.count_if(~F.col("generic") & ~F.col("excluded")).alias("non_generic_rows"),
         generic.alias("generic_rows"),
         flagged.alias("flagged_rows"),
         percent(flagged, generic).alias("flagged_pct"),
-        F.expr("count_if(generic AND NOT kept) AS unclassified_rows"),
-        F.expr("count_if(kept) AS rows_out"),
+        F.count_if(F.col("generic") & ~F.col("kept")).alias("unclassified_rows"),
+        F.count_if("kept").alias("rows_out"),
     ]

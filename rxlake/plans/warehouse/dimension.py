@@ -21,32 +21,34 @@ def newest_snapshot(hierarchy: DataFrame) -> DataFrame:
     rows = hierarchy.where(F.col("source_file") == newest.scalar()).withColumn(
         "bnf_presentation_code", pad_code(non_blank("bnf_presentation_code"))
     )
-    return first_per_key(rows.dropna(subset="bnf_presentation_code"), ["bnf_presentation_code"], "row_ord", _DETAILS)
+    return first_per_key(
+        rows.dropna(subset="bnf_presentation_code"), ["bnf_presentation_code"], "row_ord", keep=_DETAILS
+    )
 
 
 def describe_products(codes: DataFrame, presentations: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Each distinct product among `codes` with its `bnf_code`, if it has one, and that code's current details."""
-    products = codes.selectExpr(*PRODUCT_KEY).distinct().join(
-        presentations.selectExpr("snomed_code AS vmp_amp", "bnf_code"), "vmp_amp", "left"
+    products = codes.select(*PRODUCT_KEY).distinct().join(
+        presentations.select(F.col("snomed_code").alias("vmp_amp"), "bnf_code"), "vmp_amp", "left"
     )
     same_code = pad_code("bnf_code") == F.col("bnf_presentation_code")
     described = products.join(newest_snapshot(hierarchy), same_code, "left")
-    return described.withColumn("product_code", F.col("bnf_presentation")).selectExpr(*DIMENSION_COLUMNS)
+    return described.withColumn("product_code", F.col("bnf_presentation")).select(*DIMENSION_COLUMNS)
 
 
 def split_missing(products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Described products as the dimension, and the missing list of those without a presentation code."""
-    return products.where("bnf_code IS NOT NULL"), products.where("bnf_code IS NULL")
+    return products.where(F.col("bnf_code").isNotNull()), products.where(F.col("bnf_code").isNull())
 
 
 def unclassified(dimension: DataFrame) -> DataFrame:
     """The rows without a therapeutic chapter."""
-    return dimension.where("bnf_chapter IS NULL OR bnf_chapter = ''")
+    return dimension.where(F.col("bnf_chapter").isNull() | (F.col("bnf_chapter") == ""))
 
 
 def classified(dimension: DataFrame) -> DataFrame:
     """The rows with a therapeutic chapter."""
-    return dimension.where("bnf_chapter != ''")
+    return dimension.where(F.col("bnf_chapter") != "")
 
 
 def for_analysis(dimension: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def product_code_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     feeds = joined(F.array_sort(F.collect_set("feed")))
     products = warehouse.product_codes.groupBy(*PRODUCT_KEY).agg(feeds.alias("feeds"))
-    presentations = warehouse.presentations_by_product.selectExpr("snomed_code AS vmp_amp", "bnf_code")
+    presentations = warehouse.presentations_by_product.select(F.col("snomed_code").alias("vmp_amp"), "bnf_code")
     return products.join(presentations, "vmp_amp", "left")
 
 

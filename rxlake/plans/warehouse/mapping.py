@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from rxlake.feeds import FACT_KEY, FACT_MEASURES, PLACE
 from rxlake.functions.text import or_empty, strip
-from rxlake.operators.frames import sum_by
 from rxlake.operators.lookup import Lookup
 from rxlake.operators.selection import first_per_key
 from rxlake.plans.ingest.aggregate import with_all_measures
@@ -19,11 +18,13 @@ from rxlake.plans.lookups.crosswalk import GENERIC
 
 
 def _sum_facts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return sum_by(rows, keys, [name for name in rows.columns if name in FACT_MEASURES])
+    return rows.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in [name for name in rows.columns if name in FACT_MEASURES])
+    )
 
 
 def _join_products(aggregate: DataFrame, products: DataFrame, how: str) -> DataFrame:
-    lookup = products.selectExpr("bnf_code AS presentation", "vmp_amp", "vmp_amp_type")
+    lookup = products.select(F.col("bnf_code").alias("presentation"), "vmp_amp", "vmp_amp_type")
     return aggregate.join(lookup, strip("bnf_code") == F.col("presentation"), how).drop("presentation")
 
 
@@ -53,28 +54,28 @@ def boards_by_trust(register: DataFrame) -> DataFrame:
 
     A trust that the primary list names without a board counts as found, under the empty board.
     """
-    listed = register.where("source_list IN ('primary', 'fallback')").withColumns(
+    listed = register.where(F.col("source_list").isin("primary", "fallback")).withColumns(
         {"ods_code": or_empty("organisation_code"), "icb_code": or_empty("high_level_health_geography")}
     )
-    return first_per_key(listed, ["ods_code"], "source_list != 'primary', row_ord", keep=["icb_code"])
+    return first_per_key(listed, ["ods_code"], F.col("source_list") != "primary", "row_ord", keep=["icb_code"])
 
 
 def board_geography(prescribing: DataFrame) -> DataFrame:
     """Per `icb_code`, its name and region in the earliest month of the mapped prescribing rows."""
     names = ["region_name", "region_code", "icb_name"]
-    places = prescribing.selectExpr("year_month", *PLACE).distinct()
-    return first_per_key(places, ["icb_code"], ", ".join(["year_month", *names]), keep=names)
+    places = prescribing.select("year_month", *PLACE).distinct()
+    return first_per_key(places, ["icb_code"], "year_month", *names, keep=names)
 
 
 def with_boards(aggregate: DataFrame, boards: DataFrame) -> DataFrame:
     """The hospital rows of known trusts, with `icb_code` and with their generic as `vmp_amp` and `vmp_amp_type`."""
     placed = aggregate.join(boards, "ods_code")
-    return placed.selectExpr("*", "vmp_code AS vmp_amp", f"'{GENERIC}' AS vmp_amp_type")
+    return placed.withColumns({"vmp_amp": F.col("vmp_code"), "vmp_amp_type": F.lit(GENERIC)})
 
 
 def without_boards(aggregate: DataFrame, boards: DataFrame) -> DataFrame:
     """The rows that `with_boards` leaves out, unchanged."""
-    return aggregate.join(boards, "ods_code", "left_anti").selectExpr(*aggregate.columns)
+    return aggregate.join(boards, "ods_code", "left_anti").select(*aggregate.columns)
 
 
 def secondary_care_facts(aggregate: DataFrame, boards: DataFrame, geography: DataFrame) -> DataFrame:

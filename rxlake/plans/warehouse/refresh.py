@@ -3,16 +3,17 @@
 import logging
 from collections.abc import Callable, Sequence
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxlake.errors import MissingInputError, ReconciliationError
 from rxlake.feeds import FEED_NAMES, FEEDS, PRIMARY_CARE, SCMD, Feed
 from rxlake.functions.numbers import TOTAL_TYPE
-from rxlake.operators.frames import row_for_each, stack, sum_by
+from rxlake.operators.frames import row_for_each
 from rxlake.plans.ingest.aggregate import aggregate_feed, conform
 from rxlake.plans.ingest.delivery import from_lines
 from rxlake.plans.ingest.jobs import aggregate_table, ingest
@@ -88,15 +89,20 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     """Per feed, the rows and costs of its raw lines and of each table that the stages stored."""
 
     def costs(rows: DataFrame) -> DataFrame:
-        amounts = (f"CAST({name if name in rows.columns else 0} AS {TOTAL_TYPE}) AS {name}" for name in _COSTS)
-        return rows.selectExpr("1L AS row_count", *amounts)
+        amounts = [(F.col(name) if name in rows.columns else F.lit(0)).cast(TOTAL_TYPE).alias(name) for name in _COSTS]
+        return rows.select(F.lit(1).alias("row_count"), *amounts)
 
     def stages_of(feed: Feed) -> DataFrame:
         stored = {stage: costs(warehouse.store.load(table(feed))) for stage, table in _STORED_AT.items()}
-        return stack({"raw": costs(conform(warehouse.source(feed.table), feed)), **stored}, "stage")
+        stages = {"raw": costs(conform(warehouse.source(feed.table), feed)), **stored}
+        per_stage = [rows.select(F.lit(stage).alias("stage"), "*") for stage, rows in stages.items()]
+        return reduce(DataFrame.unionByName, per_stage)
 
     labels = ["feed", "stage"]
-    totals = sum_by(stack({feed.name: stages_of(feed) for feed in FEEDS}), labels, ["row_count", *_COSTS])
+    per_feed = [stages_of(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS]
+    totals = reduce(DataFrame.unionByName, per_feed).groupBy(*labels).agg(
+        F.sum("row_count").alias("row_count"), *(F.sum(name).alias(name) for name in _COSTS)
+    )
     return row_for_each(totals, labels, product(FEED_NAMES, ["raw", *_STORED_AT]))
 
 

@@ -5,7 +5,7 @@ there or is out of date. Row counts go to the `stages` log.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from rxlake.feeds import FACT_KEY, FACT_MEASURES, FEEDS, PRIMARY_CARE, SCMD, Fee
 from rxlake.functions.months import PARTITION
 from rxlake.functions.numbers import TOTAL_TYPE
 from rxlake.functions.text import strip
-from rxlake.operators.frames import stack
 from rxlake.plans.ingest.aggregate import stack_aggregates
 from rxlake.plans.warehouse import cleaning
 from rxlake.plans.warehouse.catalog import (
@@ -63,7 +62,8 @@ def store_primary_care_facts(warehouse: Warehouse, feeds: Sequence[Feed] = PRIMA
     """`store_facts` for primary-care feeds side by side, with the crosswalk resolved once for all of them."""
     warehouse.compute_once(*feeds, "products_by_presentation")
     facts = map_together(warehouse.spark, partial(store_facts, warehouse), feeds)
-    return stack({feed.name: rows for feed, rows in zip(feeds, facts)})
+    per_feed = [rows.select(F.lit(feed.name).alias("feed"), "*") for feed, rows in zip(feeds, facts)]
+    return reduce(DataFrame.unionByName, per_feed)
 
 
 def store_dimension(warehouse: Warehouse) -> DataFrame:
@@ -78,7 +78,9 @@ def store_dimension(warehouse: Warehouse) -> DataFrame:
         if not warehouse.has_facts(SCMD):
             return {}
         codes = warehouse.facts(SCMD).select(strip("vmp_amp").alias("vmp_amp")).join(missing, "vmp_amp", "left_semi")
-        impact = codes.selectExpr("count(DISTINCT vmp_amp) AS missing_hospital_codes", "count(*) AS hospital_rows_hit")
+        impact = codes.select(
+            F.count_distinct("vmp_amp").alias("missing_hospital_codes"), F.count("*").alias("hospital_rows_hit")
+        )
         return impact.first().asDict()
 
     saved, saved_missing, impact = run_together(
@@ -107,7 +109,8 @@ def store_clean_facts(warehouse: Warehouse) -> DataFrame:
 
     save_dimension = partial(warehouse.save, CLEAN_DIMENSION_TABLE, for_analysis(classified(warehouse.dimension)))
     *saved, _ = run_together(warehouse.spark, *(partial(save, feed) for feed in FEEDS), save_dimension)
-    return stack({feed.name: rows for feed, rows in zip(FEEDS, saved)})
+    per_feed = [rows.select(F.lit(feed.name).alias("feed"), "*") for feed, rows in zip(FEEDS, saved)]
+    return reduce(DataFrame.unionByName, per_feed)
 
 
 def map_primary_care(

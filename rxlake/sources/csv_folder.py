@@ -71,10 +71,11 @@ class CsvFolder:
         which brings its lines to one task.
         """
         line = F.col("value")
+        part_end = F.col("_metadata.file_block_start") + F.col("_metadata.file_block_length")
         lines = self.spark.read.text([filesystem.escape_pattern(path) for path in paths], lineSep="\n").select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("part"),
-            F.expr("_metadata.file_block_start + _metadata.file_block_length = _metadata.file_size AS is_last_part"),
+            (part_end == F.col("_metadata.file_size")).alias("is_last_part"),
             line.cast("binary").alias("line"),
             (line.contains('"') & ~line.rlike(_LINE_WITH_CLOSED_QUOTES)).alias("opens"),
         )

@@ -11,7 +11,7 @@ that starts with a double quote may hold delimiters, line breaks and doubled quo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.functions.columns import ColumnOrName, column, reusable
+from rxlake.functions.columns import ColumnOrName, column
 from rxlake.functions.text import null_if_token
 
 DELIMITERS = (",", ";", "\t", "|")
@@ -27,7 +27,6 @@ _DELIMITED_FIELD = rf"<D>((?:{_QUOTED})?+[^<D>]*+)"
 _BEFORE_HEADER = r"\A\x{FEFF}?+(?:\r?\n)*+"
 
 
-@reusable
 def _pattern(template: str, delimiter: ColumnOrName = "delimiter") -> Column:
     return F.replace(F.lit(template), F.lit("<D>"), F.concat(F.lit("\\"), delimiter))
 
@@ -38,7 +37,6 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
-@reusable
 def split_fields(record: ColumnOrName, delimiter: ColumnOrName = "delimiter") -> Column:
     """The array of a record's fields, without their quotes."""
     record = column(record)
@@ -98,16 +96,14 @@ def read_records(
     )
     number = F.coalesce(F.col("block_no").cast("long") * RECORDS_PER_BLOCK + F.col("place"), F.lit(0))
     numbered = records.select(*names, number.alias("record_no"), split_fields("record").alias("cells"))
-    return numbered if with_headers else numbered.where("record_no > 0")
+    return numbered if with_headers else numbered.where(F.col("record_no") > 0)
 
 
-@reusable
 def cell_at(position: ColumnOrName) -> Column:
     """A record's cell at a position from 1; null if the position is null or the record is too short."""
     return F.try_element_at("cells", column(position))
 
 
-@reusable
 def value_at(position: ColumnOrName) -> Column:
     """`cell_at`, with empty cells and texts such as `NA` turned into null."""
     return null_if_token(cell_at(position))

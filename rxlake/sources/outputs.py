@@ -153,7 +153,7 @@ class OutputFolder:
 
     def report_skipped(self, files: DataFrame) -> None:
         """Log each `path` that has a `problem`, so that a job can go on without it."""
-        skipped = files.where("problem IS NOT NULL").select("path", "problem")
+        skipped = files.where(F.col("problem").isNotNull()).select("path", "problem")
         found = self.append_log("skipped_files", skipped, files=F.count("*"), example=F.min("path"))
         if found["files"]:
             log.warning(

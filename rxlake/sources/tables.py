@@ -4,40 +4,17 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rxlake.errors import MissingInputError
-from rxlake.feeds import FEEDS, Feed
-from rxlake.session import map_together
+from rxlake.feeds import FEEDS
 from rxlake.sources import filesystem
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a source table lies."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
-
-
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the table."""
-    return filesystem.exists(spark, table_path(data_dir, name))
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open a source table, or raise `MissingInputError`."""
-    if not has_table(spark, data_dir, name):
-        raise MissingInputError(f"table {name} is not in {data_dir}")
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Open several source tables, listing their files at the same time."""
-    return map_together(spark, lambda name: read_table(spark, data_dir, name), names)
-
-
-def read_feeds(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> dict[Feed, DataFrame]:
-    """The raw lines of each feed."""
-    return dict(zip(feeds, read_tables(spark, data_dir, *(feed.table for feed in feeds))))
+    return filesystem.exists(spark, f"{data_dir}/{name}.parquet")
 
 
 def read_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,23 +23,23 @@ def read_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Those are its CSV files and workbooks, but for the feed files, which are too large to be held as one value.
     """
     if has_table(spark, data_dir, "lookup_files"):
-        return read_table(spark, data_dir, "lookup_files")
+        return spark.read.parquet(f"{data_dir}/lookup_files.parquet")
     found = [
         file
         for file in filesystem.list_files(spark, str(data_dir))
         if file.path.lower().endswith((".csv", ".xlsx")) and not any(file.matches(feed.file_glob) for feed in FEEDS)
     ]
     files = spark.read.load([filesystem.escape_pattern(file.path) for file in found if file.size], "binaryFile")
-    files = files.selectExpr("path", "modificationTime AS modified_at", "content")
+    files = files.select("path", F.col("modificationTime").alias("modified_at"), "content")
     # Spark's reader passes over files without bytes, which jobs have to report.
     empty = small_table(spark, [file for file in found if not file.size], "path string, size long, millis long")
-    return files.union(empty.selectExpr("path", "timestamp_millis(millis)", "binary('')"))
+    return files.union(empty.select("path", F.timestamp_millis("millis"), F.lit("").cast("binary")))
 
 
 def table_signatures(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, str]:
     """For each of the tables that the folder holds, a text that changes whenever one of its files does."""
     present = (name for name in names if has_table(spark, data_dir, name))
-    return {name: filesystem.signature(spark, table_path(data_dir, name)) for name in present}
+    return {name: filesystem.signature(spark, f"{data_dir}/{name}.parquet") for name in present}
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -9,14 +9,13 @@ from rxlake.feeds import EPD, PCA
 from rxlake.functions.months import valid_month
 from rxlake.functions.numbers import number_or_zero, sum_where
 from rxlake.functions.text import or_empty, strip
-from rxlake.operators.frames import parse_or_drop, sum_by
+from rxlake.operators.frames import parse_or_drop
 from rxlake.operators.lookup import Lookup
 from rxlake.plans.ingest.aggregate import conform
 from rxlake.plans.lookups.crosswalk import products_by_presentation
-from rxlake.plans.shortages.exposure import SHORTAGE_LOOKUPS, presentations_in_shortage
+from rxlake.plans.shortages.exposure import presentations_in_shortage
 from rxlake.sources.monthly_table import MonthlyTable, replace_by
 from rxlake.sources.outputs import OutputFolder
-from rxlake.sources.tables import read_tables
 from rxlake.streaming.runner import Pace, into_table, run, stored_rows, stream_lines
 
 _BOARD_MONTH = ["year_month", "icb_code"]
@@ -37,13 +36,16 @@ def stream_ingest_epd(
     pace = Pace(files_per_batch, interval)
     table = MonthlyTable(spark, f"{OutputFolder(spark, out_dir).root}/EPD_live_aggregate")
     lines = conform(stream_lines(spark, data_dir, EPD, pace), EPD)
-    total = partial(sum_by, keys=EPD.keys, measures=EPD.measures)
+    sums = [F.sum(name).alias(name) for name in EPD.measures]
+
+    def merge(stored: DataFrame, added: DataFrame) -> DataFrame:
+        return stored.unionByName(added).groupBy(*EPD.keys).agg(*sums)
 
     def add(rows: DataFrame, **notes: int) -> None:
-        table.upsert(total(rows), lambda stored, added: total(stored.unionByName(added)), **notes)
+        table.upsert(rows.groupBy(*EPD.keys).agg(*sums), merge, **notes)
 
     run(pace, into_table(lines, table, add))
-    return stored_rows(table, total(lines))
+    return stored_rows(table, lines.groupBy(*EPD.keys).agg(*sums))
 
 
 def board_shortage_totals(lines: DataFrame, products: Lookup, shortages: Lookup) -> DataFrame:
@@ -75,7 +77,9 @@ def stream_shortage_monitor(
     The running totals, one per month and board, are stream state. The lookups are read once, at the start.
     """
     pace = Pace(files_per_batch, interval)
-    crosswalk, supersessions, concessions = read_tables(spark, data_dir, *SHORTAGE_LOOKUPS)
+    crosswalk = spark.read.parquet(f"{data_dir}/code_crosswalk.parquet")
+    supersessions = spark.read.parquet(f"{data_dir}/vmp_supersessions.parquet")
+    concessions = spark.read.parquet(f"{data_dir}/price_concessions.parquet")
     products = Lookup.measure(products_by_presentation(crosswalk).drop("source_file"), ["bnf_code"])
     shortages = presentations_in_shortage(products.table, supersessions, concessions)
     totals = board_shortage_totals(stream_lines(spark, data_dir, PCA, pace), products, shortages)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from rxlake.feeds import SCMD
 from rxlake.functions.months import file_period, valid_month
 from rxlake.functions.numbers import to_number
-from rxlake.operators.frames import sum_by
 from rxlake.plans.ingest.revisions import key_problem
 from rxlake.sources.monthly_table import MonthlyTable
 from rxlake.sources.outputs import OutputFolder
@@ -52,8 +51,10 @@ class CheckedLines:
         """Judge a batch, which is read once. Only its own files get further counts."""
         with held(with_reason(lines)) as judged:
             counts = self.table.write_page("scorecard", scorecard(judged))
-            rejected = self.table.write_page("quarantine", judged.where("reason IS NOT NULL"))
-            self.table.append(judged.where("reason IS NULL").drop("reason"), **counts.note, **rejected.note, **notes)
+            rejected = self.table.write_page("quarantine", judged.where(F.col("reason").isNotNull()))
+            self.table.append(
+                judged.where(F.col("reason").isNull()).drop("reason"), **counts.note, **rejected.note, **notes
+            )
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, unchanged, with their `reason`."""
@@ -63,7 +64,12 @@ class CheckedLines:
     def scorecard(self) -> DataFrame:
         """The counts of every delivered file over all batches."""
         schema = ", ".join(["source_file string", *(f"{name} bigint" for name in _COUNTS)])
-        return sum_by(self.table.read_pages("scorecard", schema), ["source_file"], _COUNTS)
+        return (
+            self.table
+            .read_pages("scorecard", schema)
+            .groupBy("source_file")
+            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        )
 
 
 def stream_file_quality(

@@ -14,7 +14,6 @@ from rxlake.feeds import EPD
 from rxlake.functions.months import PARTITION, month_partition
 from rxlake.functions.numbers import TOTAL_TYPE, number_or_zero
 from rxlake.functions.text import or_empty
-from rxlake.operators.frames import sum_by
 from rxlake.operators.selection import top_rows
 from rxlake.sources.monthly_table import MonthlyTable
 from rxlake.sources.outputs import OutputFolder
@@ -39,12 +38,14 @@ def keep_new_lines(table: MonthlyTable, lines: DataFrame, **notes: int) -> None:
     received = table.write_page("received", _month_totals(lines), months=F.collect_set(month_partition()))
     marked = lines.withColumns({"fingerprint": fingerprint(EPD.columns), "is_new": F.lit(True)})
     if table.exists:
-        known = table.read(set(received.measured["months"])).selectExpr("year_month", "fingerprint", "false AS is_new")
+        known = table.read(set(received.measured["months"])).select(
+            "year_month", "fingerprint", F.lit(False).alias("is_new")
+        )
         marked = marked.unionByName(known, allowMissingColumns=True)
     # A stored fingerprint ranks before its copies. The one shuffle leaves the lines in the order of their partitions.
     marked = marked.withColumn(PARTITION, month_partition())
     firsts = top_rows(marked, ["is_new", "source_file"], 1, "copy_no", per=[PARTITION, "fingerprint"])
-    table.append(firsts.where("is_new").drop("is_new", "copy_no"), **received.note, **notes)
+    table.append(firsts.where(F.col("is_new")).drop("is_new", "copy_no"), **received.note, **notes)
 
 
 def stream_drop_resent_lines(
@@ -63,12 +64,16 @@ def stream_drop_resent_lines(
     lines = stream_lines(spark, data_dir, EPD, pace)
     run(pace, into_table(lines, table, lambda rows, **notes: keep_new_lines(table, rows, **notes)))
 
-    received = sum_by(table.read_pages("received", _TOTALS_SCHEMA), ["year_month"], ["lines", "cost"])
+    received = (
+        table.read_pages("received", _TOTALS_SCHEMA)
+        .groupBy("year_month")
+        .agg(F.sum("lines").alias("lines"), F.sum("cost").alias("cost"))
+    )
     kept = _month_totals(stored_rows(table, lines)).toDF("year_month", "kept_lines", "kept_cost")
-    return received.join(kept, "year_month").selectExpr(
+    return received.join(kept, "year_month").select(
         "year_month",
         "kept_lines",
-        "lines - kept_lines AS dropped_lines",
+        (F.col("lines") - F.col("kept_lines")).alias("dropped_lines"),
         "kept_cost",
-        "cost - kept_cost AS dropped_cost",
+        (F.col("cost") - F.col("kept_cost")).alias("dropped_cost"),
     )

@@ -11,7 +11,7 @@ from rxlake.errors import MissingInputError
 from rxlake.feeds import Feed
 from rxlake.sources import filesystem
 from rxlake.sources.monthly_table import MonthlyTable
-from rxlake.sources.tables import has_table, small_table, table_path
+from rxlake.sources.tables import has_table, small_table
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ def stream_lines(spark: SparkSession, data_dir: str, feed: Feed, pace: Pace) ->
     """The feed's lines as a stream with a declared schema in which every column is text."""
     if not has_table(spark, data_dir, feed.table):
         raise MissingInputError(f"table {feed.table} is not in {data_dir}")
-    path = table_path(data_dir, feed.table)
+    path = f"{data_dir}/{feed.table}.parquet"
     if not filesystem.is_folder(spark, path):
         # The file source takes folders and patterns, so a lone file is named by a pattern that only it matches.
         path = re.sub(r"(.)$", r"[\1]", path)

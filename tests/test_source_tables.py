@@ -2,7 +2,6 @@
 
 from rxlake import api
 from rxlake.sources.outputs import OutputFolder
-from rxlake.sources.tables import read_table
 from tests.support import as_files, moment, tuples_of, write_tables
 from tests.workbooks import text_row, workbook
 
@@ -59,7 +58,8 @@ def test_imported_files_serve_the_reports_and_can_be_imported_again(spark, tmp_p
     }
     land(tmp_path / "landed", more)
     again = dict(api.import_source_tables(spark, landed, data_dir, loose_headers=True).collect())
-    assert again["code_crosswalk"] == again["epd_lines"] == read_table(spark, data_dir, "epd_lines").count() == 3
+    lines = spark.read.parquet(f"{data_dir}/epd_lines.parquet")
+    assert again["code_crosswalk"] == again["epd_lines"] == lines.count() == 3
     assert api.resolve_snomed_codes(spark, data_dir).where("snomed_code = '42'").first().bnf_code == "0202"
     skipped = OutputFolder(spark, data_dir).read_log("skipped_files").collect()
     assert {(file.path.rpartition("/")[2], file.problem) for file in skipped} >= {

@@ -17,7 +17,7 @@ from rxlake.plans.warehouse.catalog import Warehouse
 from rxlake.plans.warehouse.refresh import check_balance
 from rxlake.sources import filesystem, outputs
 from rxlake.sources.outputs import OutputFolder
-from rxlake.sources.tables import read_table, small_table
+from rxlake.sources.tables import small_table
 from tests.awkward import awkward_tables
 from tests.small_world import issued, prescribed, short, write_world
 from tests.support import assert_same_rows, plan_of, rows_of, run_statement, tuples_of, write_tables
@@ -90,7 +90,7 @@ def test_dimension_fails_if_no_feed_has_facts(spark, tmp_path):
 @pytest.mark.parametrize(("table", "column"), [("price_concessions", "vmp"), ("vmp_supersessions", "vmp_new")])
 def test_cleaning_names_a_missing_column(spark, awkward_dir, tmp_path, table, column):
     data_dir = tables_without(tmp_path, table)
-    read_table(spark, awkward_dir, table).drop(column).write.parquet(f"{data_dir}/{table}.parquet")
+    spark.read.parquet(f"{awkward_dir}/{table}.parquet").drop(column).write.parquet(f"{data_dir}/{table}.parquet")
     with pytest.raises(MissingColumnsError, match=f"lacks required columns: {column}"):
         api.clean_facts(spark, data_dir)
 
@@ -193,7 +193,7 @@ def test_quality_report_is_one_nested_document(spark, awkward_dir, tmp_path):
 def test_incremental_load_counts_each_file_once_and_leaves_other_months_alone(spark, tmp_path, monkeypatch):
     deliveries = [("a", "202301", "1"), ("b", "202302", "10"), ("c", "202303", "100"), ("c", "202302", "1000")]
     write_tables(tmp_path, pca_lines=[dict(zip(("source_file", "year_month", "nic"), line)) for line in deliveries])
-    lines, root = read_table(spark, str(tmp_path), PCA.table), f"{tmp_path}/stored"
+    lines, root = spark.read.parquet(f"{tmp_path}/{PCA.table}.parquet"), f"{tmp_path}/stored"
 
     first = IncrementalAggregate(spark, root, PCA)
     assert first.load(lines.where("source_file < 'c'")) == 2
@@ -213,9 +213,9 @@ def test_incremental_load_counts_each_file_once_and_leaves_other_months_alone(sp
 
 
 def test_revisions_give_the_same_figures_in_any_order_and_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
-    revisions = read_table(spark, awkward_dir, "scmd_revisions")
+    revisions = spark.read.parquet(f"{awkward_dir}/scmd_revisions.parquet")
     HospitalFigures(spark, str(tmp_path)).apply_revisions(revisions.where("row_ord % 2 = 1"))
-    HospitalFigures(spark, str(tmp_path)).store_provisional(read_table(spark, awkward_dir, "scmd_lines"))
+    HospitalFigures(spark, str(tmp_path)).store_provisional(spark.read.parquet(f"{awkward_dir}/scmd_lines.parquet"))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_at(patch, filesystem, "write_text", "commits")
         HospitalFigures(spark, str(tmp_path)).apply_revisions(revisions)

@@ -6,7 +6,6 @@ import pytest
 
 from rxlake import api
 from rxlake.sources.monthly_table import MonthlyTable
-from rxlake.sources.tables import read_table
 from rxlake.streaming.file_quality import CheckedLines
 from rxlake.streaming.resent_lines import keep_new_lines
 from tests.awkward import awkward_tables
@@ -75,7 +74,7 @@ def test_copies_are_recognised_across_batches_and_restarts(spark, tmp_path):
 
 
 def test_a_batch_of_resent_lines_is_shuffled_once(spark, awkward_dir, tmp_path, monkeypatch):
-    table, lines, plans = MonthlyTable(spark, str(tmp_path)), read_table(spark, awkward_dir, "epd_lines"), []
+    table, lines, plans = MonthlyTable(spark, str(tmp_path)), spark.read.parquet(f"{awkward_dir}/epd_lines.parquet"), []
     keep_new_lines(table, lines)
     monkeypatch.setattr(table, "_write", lambda rows: plans.append(plan_of(rows)) or {})
     keep_new_lines(table, lines)
