@@ -13,6 +13,8 @@ def run_modules(session: pytest.Session, processes: int) -> None:
     """Run the collected tests, whole modules at a time, and report them as if they had run here."""
     modules = [list(items) for _, items in groupby(session.items, lambda item: item.path)]
     context, config = multiprocessing.get_context("fork"), session.config
+    # pytest empties a given `--basetemp` on first use, which must happen once and not in every process.
+    config._tmp_path_factory.getbasetemp()
     waiting, reports = context.SimpleQueue(), context.Queue()
     for number in [*reversed(range(len(modules))), *[None] * processes]:
         waiting.put(number)
