@@ -8,7 +8,7 @@ from math import ceil, sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.llm.components import least_reachable, merge_roots
@@ -215,3 +215,9 @@ def _compare_tile(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Tabl
     merge_roots(roots, *waiting[:, :count])
     found = degrees > 0
     return pa.table({"first": ids[found], "links": degrees[found], "root": ids[roots[found]]})
+
+
+def embedding_groups(spark: SparkSession, data_dir: str, threshold: float = 0.95) -> DataFrame:
+    """Every embedding's number of links by cosine, and its group of near duplicates."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return near_duplicate_vectors(vectors, threshold)

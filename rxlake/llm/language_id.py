@@ -9,7 +9,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxlake.llm.batches import Arrays, with_computed
@@ -212,3 +212,11 @@ def _sparse_grams(texts: pa.Array) -> Arrays:
     rows, columns = np.nonzero(features)
     as_lists = partial(pa.ListArray.from_arrays, bounds_of(np.bincount(rows, minlength=len(texts))))
     return {"columns": as_lists(columns), "values": as_lists(features[rows, columns])}
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language. A quarter of the documents is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").withColumn("held_out", held_out)
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score", "family_pred")

@@ -3,11 +3,10 @@
 from collections.abc import Callable, Mapping
 from math import fsum, log
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxlake.llm.batches import unpack, working_name
-from rxlake.llm.joins import look_up
+from rxlake.llm.batches import look_up, unpack, working_name
 from rxlake.llm.words import WORD_PATTERN
 from rxlake.operators.lookup import Lookup
 from rxlake.sources.scratch import materialize
@@ -157,3 +156,10 @@ def _endings(counted: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     middle = F.sum("tokens").over(Window.partitionBy("source").orderBy("draw")) - F.col("tokens") / 2
     fitting = documents.withColumn("fits", middle <= F.col("room"))
     return fitting.groupBy(*ending).agg(F.max(F.when(F.col("fits"), F.col("draw"))).alias("last_draw"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training mix: a row for every time that a document is drawn."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    mixed = mix_sources(docs)
+    return mixed.select("doc_id", "source", "n_tokens", "epoch", "position", "source_weight", "exponent")

@@ -1,22 +1,30 @@
-"""Grouping documents whose word shingles are nearly the same."""
+"""Grouping documents whose word shingles are nearly the same.
 
+Candidates come from fast similarity sketches (Dahlgaard, Knudsen and Thorup, FOCS 2017), and every link is verified
+on the full shingle sets.
+"""
+
+import math
 from fractions import Fraction
 from functools import partial, reduce
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.llm.batches import Arrays, map_slices, working_name
+from rxlake.llm.batches import Arrays, look_up, map_slices, with_first_copy, working_name
 from rxlake.llm.components import least_reachable, merge_roots
-from rxlake.llm.joins import look_up, with_first_copy
-from rxlake.llm.sketching import band_keys, bands_needed, shingle_sets, similarity_sketches
-from rxlake.llm.words import bounds_of, run_starts
+from rxlake.llm.words import ASCII_LOWER_CASE, Words, bounds_of, combine, places_in_groups, run_starts
 from rxlake.operators.lookup import Lookup
 from rxlake.sources.scratch import materialize
 
+_VALUE_BITS = 48
+_EMPTY = np.iinfo(np.uint64).max
+
 # A candidate shares this many of its buckets. One or two can come from a common passage alone.
 _SHARED_BUCKETS = 3
 _FOLLOWERS_PER_SALT = 1024
@@ -26,6 +34,77 @@ _LEAST_WEIGHT = 512
 _COMMON, _COLUMNS_AT_ONCE = 16, 2048
 
 
+class ShingleSets(NamedTuple):
+    """The sorted 64-bit names of each text's distinct shingles, one set after the other, and the size of each set."""
+
+    names: np.ndarray
+    sizes: np.ndarray
+
+    def as_lists(self) -> pa.ListArray:
+        """One Arrow list per set."""
+        return pa.ListArray.from_arrays(bounds_of(self.sizes), self.names.view(np.int64))
+
+
+def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
+    """The runs of `width` words, with A to Z in lower case. A text with fewer words, but some, is one shingle."""
+    words = Words(texts, ASCII_LOWER_CASE)
+    counts = np.where(words.counts > 0, np.maximum(words.counts - width + 1, 1), 0)
+    # Zeros after each text fill up the shingle of a short one.
+    padded = np.zeros(len(words.starts) + width * len(texts), np.uint64)
+    padded[np.arange(len(words.starts)) + width * words.owners] = words.names()
+    starts = np.repeat(words.bounds[:-1] + width * np.arange(len(texts)), counts) + places_in_groups(counts)
+    names = padded[starts]
+    for offset in range(1, width):
+        names = combine(names, padded[starts + offset])
+
+    bounds = bounds_of(counts)
+    for start, end in zip(bounds, bounds[1:]):
+        names[start:end].sort()
+    distinct = names != np.roll(names, 1)
+    distinct[bounds[:-1][counts > 0]] = True
+    return ShingleSets(names[distinct], np.diff(bounds_of(distinct)[bounds]))
+
+
+def similarity_sketches(sets: ShingleSets, bins: int) -> np.ndarray:
+    """A row of `bins` values per set. Two rows agree in each bin with the sets' Jaccard similarity as probability.
+
+    In each of the first `bins` rounds every shingle is hashed to a bin, and in each of as many further rounds all go
+    to one bin in turn, so no bin stays empty. A bin keeps its least value, and a value starts with its round. A set
+    is thus finished once its bins are full, which for most takes one round. Unlike borrowing values from other
+    bins, this keeps the share of agreeing bins within Chernoff bounds for sets of any size.
+    """
+    sketches = np.full((len(sets.sizes), bins), _EMPTY)
+    names, owners = sets.names, np.repeat(np.arange(len(sets.sizes)), sets.sizes)
+    done = 0
+    while len(names):
+        rounds = np.arange(done, min(2 * done + 1, 2 * bins), dtype=np.uint64)[:, None]
+        hashes = combine(names, rounds)
+        chosen = np.where(rounds < bins, (hashes >> 32) * bins >> 32, rounds - bins).astype(np.int64)
+        values = rounds << _VALUE_BITS | hashes & (2**_VALUE_BITS - 1)
+        np.minimum.at(sketches.ravel(), (owners * bins + chosen).ravel(), values.ravel())
+        unfinished = (sketches == _EMPTY).any(axis=1)[owners]
+        names, owners, done = names[unfinished], owners[unfinished], done + len(rounds)
+    return sketches
+
+
+def bands_needed(similarity: float, band_rows: int, matches: int, miss_probability: float) -> int:
+    """How many bands it takes for a pair of that similarity to share fewer than `matches` at most that probably."""
+    hit = similarity**band_rows
+
+    def misses(bands: int) -> float:
+        return sum(math.comb(bands, hits) * hit**hits * (1 - hit) ** (bands - hits) for hits in range(matches))
+
+    return next(bands for bands in count(matches) if misses(bands) <= miss_probability)
+
+
+def band_keys(sketches: np.ndarray, bands: int) -> np.ndarray:
+    """A row of `bands` keys per sketch, each a hash of the band's number and its bins."""
+    keys = np.arange(bands, dtype=np.uint64)
+    for values in np.split(sketches, sketches.shape[1] // bands, axis=1):
+        keys = combine(keys, values)
+    return keys
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -249,3 +328,9 @@ def _intersections(names: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         held[owners[bounds[first] : bounds[first + len(columns)]], np.repeat(np.arange(len(columns)), columns)] = 1
         counts += (held @ held.T).astype(np.int64)
     return counts
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
+    """Every document's group of near duplicates by five-word shingles."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return near_duplicate_groups(docs, threshold)

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxlake.llm.batches import unpack, working_name
@@ -117,3 +117,22 @@ def _new_splitters(records: DataFrame, ranges: _Ranges, overfull: np.ndarray, li
     texts, hits = np.unique(cuts[~one_text] >> _ID_BITS, return_counts=True)
     # A text that holds several quantiles gets a range of its own, which the next attempt can divide by id.
     return np.concatenate([cuts[one_text], texts << _ID_BITS, (texts[hits > 1] + 1) << _ID_BITS])
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+    """The manifest of shards balanced by bytes: every document's size, checksum, shard and slot.
+
+    Balanced shards are cut anew when their number changes, so no `grown_shard` is known in advance.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    checksum = F.crc32(F.coalesce("text", F.lit("")))
+    placed = assign_shards(docs.withColumn("text_crc32", checksum), shards)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rxlake.llm import queries
+from rxlake.llm.embedding_dedup import embedding_groups
+from rxlake.llm.language_id import document_languages
+from rxlake.llm.mixing import source_mix
+from rxlake.llm.near_dedup import near_duplicate_documents
+from rxlake.llm.piece_encoding import encoded_documents
+from rxlake.llm.quality import quality_by_rules, quality_scores
+from rxlake.llm.sharding import document_shards
+from rxlake.llm.substring_dedup import repeated_passages
+from rxlake.llm.toxicity import toxicity_severity
 from rxlake.llm.piece_encoding import load_codec
 from rxlake.sources.scratch import materialize
 from tests.llm.corpus import assert_clashes_survive, documents, labels, odd_texts, prose, with_clashes
@@ -23,13 +31,13 @@ def by_id(data_dir, table, column):
     return {row["doc_id"]: row[column] for row in read_rows(data_dir, table)}
 
 
-@pytest.mark.parametrize("name", ["embedding_groups", "near_duplicate_documents", "repeated_passages"])
-def test_job_agrees_with_its_statement(spark, sample_dir, name):
-    assert_same_rows(rows_of(getattr(queries, name)(spark, sample_dir)), run_statement(sample_dir, name))
+@pytest.mark.parametrize("job", [embedding_groups, near_duplicate_documents, repeated_passages])
+def test_job_agrees_with_its_statement(spark, sample_dir, job):
+    assert_same_rows(rows_of(job(spark, sample_dir)), run_statement(sample_dir, job.__name__))
 
 
 def test_held_out_languages_are_found_and_never_learned_from(spark, sample_dir, tmp_path):
-    rows, truth = rows_of(queries.document_languages(spark, sample_dir)), by_id(sample_dir, "documents", "lang")
+    rows, truth = rows_of(document_languages(spark, sample_dir)), by_id(sample_dir, "documents", "lang")
     held_out = [row for row in rows if row["held_out"]]
     assert {row["doc_id"] for row in held_out} == {doc_id for doc_id in truth if fold(doc_id, 4) == 2}
     assert sum(row["lang_pred"] == truth[row["doc_id"]] for row in held_out) > 0.98 * len(held_out)
@@ -38,11 +46,11 @@ def test_held_out_languages_are_found_and_never_learned_from(spark, sample_dir,
     spark.read.parquet(f"{sample_dir}/documents.parquet").withColumn("lang", hidden).write.parquet(
         f"{tmp_path}/documents.parquet"
     )
-    assert_same_rows(rows_of(queries.document_languages(spark, str(tmp_path))), rows)
+    assert_same_rows(rows_of(document_languages(spark, str(tmp_path))), rows)
 
 
 def test_held_out_quality_is_found_and_never_learned_from(spark, sample_dir, tmp_path):
-    rows, truth = rows_of(queries.quality_scores(spark, sample_dir)), by_id(sample_dir, "labels", "quality")
+    rows, truth = rows_of(quality_scores(spark, sample_dir)), by_id(sample_dir, "labels", "quality")
     assert all(row["held_out"] == (fold(row["doc_id"], 5) == 0) for row in rows)
     assert all(row["predicted"] == (row["score"] >= 0.3) for row in rows)
     held_out = [row for row in rows if row["held_out"] and row["doc_id"] in truth]
@@ -53,18 +61,18 @@ def test_held_out_quality_is_found_and_never_learned_from(spark, sample_dir, tmp
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.expr("IF(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)")
     known.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    assert_same_rows(rows_of(queries.quality_scores(spark, str(tmp_path))), rows)
+    assert_same_rows(rows_of(quality_scores(spark, str(tmp_path))), rows)
 
 
 def test_rules_agree_with_labels_that_they_never_saw(spark, large_sample_dir):
     truth = by_id(large_sample_dir, "labels", "quality")
-    verdicts = rows_of(queries.quality_by_rules(spark, large_sample_dir).where("NOT base_failed"))
+    verdicts = rows_of(quality_by_rules(spark, large_sample_dir).where("NOT base_failed"))
     outcomes = Counter((truth.get(row["doc_id"]), row["kept"]) for row in verdicts)
     assert outcomes[1, False] < 0.01 * outcomes[1, True] and outcomes[0, True] < 0.02 * outcomes[0, False]
 
 
 def test_the_shard_manifest_describes_every_text(spark, sample_dir):
-    manifest = rows_of(queries.document_shards(spark, sample_dir))
+    manifest = rows_of(document_shards(spark, sample_dir))
     assert {row["doc_id"]: (row["size"], row["text_crc32"]) for row in manifest} == {
         doc_id: (len(text.encode()) + 16, zlib.crc32(text.encode()))
         for doc_id, text in by_id(sample_dir, "documents", "text").items()
@@ -72,7 +80,7 @@ def test_the_shard_manifest_describes_every_text(spark, sample_dir):
     assert {row["shard"] for row in manifest} == set(range(40))
 
 
-@pytest.mark.parametrize("job", [queries.toxicity_severity, queries.source_mix, queries.encoded_documents])
+@pytest.mark.parametrize("job", [toxicity_severity, source_mix, encoded_documents])
 def test_job_covers_every_document(spark, sample_dir, job):
     assert {row["doc_id"] for row in rows_of(job(spark, sample_dir))} == set(by_id(sample_dir, "documents", "lang"))
 

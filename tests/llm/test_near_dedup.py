@@ -7,8 +7,14 @@ import pyarrow as pa
 import pytest
 
 from rxlake.llm import near_dedup
-from rxlake.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
-from rxlake.llm.sketching import ShingleSets, bands_needed, shingle_sets, similarity_sketches
+from rxlake.llm.near_dedup import (
+    ShingleSets,
+    bands_needed,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    shingle_sets,
+    similarity_sketches,
+)
 from tests.llm.corpus import (
     assert_clashes_survive,
     documents,

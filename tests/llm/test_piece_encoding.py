@@ -9,8 +9,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from rxlake.llm.piece_encoding import decode_ids, encode_texts, load_codec
-from rxlake.llm.piece_model import MARKER, ParityError, parse_model
+from rxlake.llm.piece_encoding import MARKER, ParityError, decode_ids, encode_texts, load_codec, parse_model
 from rxlake.sources.tables import small_table
 from tests.llm.corpus import assert_clashes_survive, documents, odd_texts, with_clashes
 from tests.support import rows_of

@@ -9,9 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rxlake.llm.fitting import sigmoid
-from rxlake.llm.quality_classifier import fit_lasso, fit_rule_ensemble
-from rxlake.llm.quality_rules import estimate_accuracies, judge_by_rules
-from rxlake.llm.text_statistics import MEASURES, count_texts, measure
+from rxlake.llm.quality import (
+    MEASURES,
+    count_texts,
+    estimate_accuracies,
+    fit_lasso,
+    fit_rule_ensemble,
+    judge_by_rules,
+    measure,
+)
 from tests.llm.corpus import (
     assert_clashes_survive,
     documents,

@@ -8,8 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rxlake.llm.recompression import window_anchors
-from rxlake.llm.substring_dedup import remove_repeated_passages
+from rxlake.llm.substring_dedup import remove_repeated_passages, window_anchors
 from rxlake.llm.words import Words
 from tests.llm.corpus import (
     assert_clashes_survive,
