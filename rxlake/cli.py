@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from rxlake import api
-from rxlake.plans.forecasting.examples import Period
+from rxlake.plans.forecasting.models import Period
 from rxlake.session import build_session
 from rxlake.sources.outputs import write_csv
 

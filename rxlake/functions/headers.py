@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rxlake.functions.columns import ColumnOrName
+from rxlake.functions.text import ColumnOrName
 
 
 def upper_snake(name: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rxlake.functions.columns import ColumnOrName
+from rxlake.functions.text import ColumnOrName
 
 # Valid months run from 200001 to 209912, so no monthly series has more than 1,200 points.
 _MONTH = r"20[0-9]{2}(?:0[1-9]|1[0-2])"

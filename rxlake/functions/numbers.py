@@ -6,8 +6,7 @@ Measures are decimals so that a sum is the same in whichever order the cluster a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rxlake.functions.columns import ColumnOrName, column
-from rxlake.functions.text import strip
+from rxlake.functions.text import ColumnOrName, column, strip
 
 MEASURE_TYPE = "decimal(28,6)"
 TOTAL_TYPE = "decimal(38,6)"

@@ -1,7 +1,9 @@
-"""Exact ranks and quantiles that never bring a whole group into one task.
+"""Picks, ranks and exact quantiles that never bring a whole group into one task.
 
-The rows are range-partitioned into ordered slices. Only the sizes of the slices, one row each, meet in a window;
-a row's position is then the size of all earlier slices plus its position within its own.
+When rows are picked, each task discards its own losers before the shuffle, so a hot key costs no more than another.
+
+For ranks and quantiles the rows are range-partitioned into ordered slices. Only the sizes of the slices meet in a
+window; a row's position is then the size of all earlier slices plus its position within its own.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,9 +12,46 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxlake.functions.columns import ColumnOrName
+from rxlake.functions.text import ColumnOrName
 from rxlake.sources.scratch import materialize
 
+EXAMPLE_COUNT = 10
+
+
+def first_per_key(
+    frame: DataFrame, keys: Sequence[str], *order: ColumnOrName, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Per key, the `keep` columns (or all) of the row that is least by the `order` columns. Nulls are least."""
+    kept = F.struct(*(keep or [name for name in frame.columns if name not in keys]))
+    return frame.groupBy(*keys).agg(F.min_by(kept, F.struct(*order)).alias("winner")).select(*keys, "winner.*")
+
+
+def last_per_key(frame: DataFrame, keys: Sequence[str], *order: ColumnOrName, keep: Sequence[str] = ()) -> DataFrame:
+    """Per key, the `keep` columns (or all) of the row that is greatest by the `order` columns. Nulls are least."""
+    kept = F.struct(*(keep or [name for name in frame.columns if name not in keys]))
+    return frame.groupBy(*keys).agg(F.max_by(kept, F.struct(*order)).alias("winner")).select(*keys, "winner.*")
+
+
+def top_rows(
+    frame: DataFrame, order: Sequence[ColumnOrName], count: int, rank: str, per: Sequence[str] = ()
+) -> DataFrame:
+    """The first `count` rows, overall or per group, numbered from 1 in the column `rank`."""
+    place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+    if per:
+        return frame.withColumn(rank, place).where(F.col(rank) <= count)
+    return frame.orderBy(*order).limit(count).withColumn(rank, place)
+
+
+def smallest_examples(frame: DataFrame, per: Sequence[str], value: str, count: int = EXAMPLE_COUNT) -> DataFrame:
+    """Per group, the ascending array `examples` of its smallest values. The values should be distinct already."""
+    smallest = top_rows(frame.select(*per, value), [value], count, "place", per)
+    return smallest.groupBy(*per).agg(F.array_sort(F.collect_list(value)).alias("examples"))
+
+
+def joined(values: ColumnOrName) -> Column:
+    """An array as one text with `|` between its values; no array gives the empty string."""
+    return F.concat_ws("|", values)
+
 
 def _slice(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     # Range bounds come from a sample, so the slices are stored to be the same for every reader.

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from rxlake.functions.months import month_start, month_text, months_from
 from rxlake.functions.numbers import sum_where
 from rxlake.functions.text import is_blank
-from rxlake.operators.ordering import Distribution
-from rxlake.operators.selection import smallest_examples
+from rxlake.operators.ordering import Distribution, smallest_examples
 
 QUARTILES = {"min_value": "0", "p25": "0.25", "median": "0.5", "p75": "0.75", "max_value": "1"}
 FENCES = ("lower_bound", "upper_bound")

@@ -1,21 +1,32 @@
-"""Three kinds of regression-tree ensemble behind one interface."""
+"""Three kinds of regression-tree ensemble behind one interface.
+
+Forests and boosting come from MLlib, which lacks extremely randomised trees (Geurts, Ernst and Wehenkel, 2006).
+Those are grown here. Every tree sees all rows, and every node draws cuts of its own. All trees grow together, a level
+per pass: tasks sum their rows on each side of every drawn cut, Spark adds the sums up, and each node keeps its best.
+"""
 
 import json
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+import sys
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, fields, replace
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.operators.randomized_trees import RandomizedTrees, grow_randomized_trees
 from rxlake.operators.training import TrainingSet
 from rxlake.sources import filesystem
 from rxlake.sources.scratch import shared_folder
 
+# Task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RANDOM_FOREST, GRADIENT_BOOSTING, RANDOMIZED_TREES = "RandomForest", "GradientBoosting", "RandomizedTrees"
 
 # The search for an ensemble's size starts here, and doubles while that lowers the error by this share.
@@ -25,6 +36,134 @@ WORTHWHILE_GAIN = 0.01
 DEFAULT_CUT_QUANTILES = 4096
 
 
+@dataclass(frozen=True)
+class RandomizedTrees:
+    """The nodes of all trees, roots first. A row goes on to node `lower`, or to the next if `feature` is above `cut`.
+
+    A leaf leads to itself. `value` is a node's mean label, and `gain` the squared error that its split removes.
+    """
+
+    tree: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    lower: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+
+    @classmethod
+    def of_leaves(cls, tree: np.ndarray, value: np.ndarray, first: int = 0) -> "RandomizedTrees":
+        """Unsplit nodes, numbered from `first`."""
+        size = len(tree)
+        return cls(tree, np.zeros(size, int), np.full(size, np.inf), first + np.arange(size), value, np.zeros(size))
+
+    def as_lists(self) -> dict[str, list]:
+        """The fields in a form that JSON can hold."""
+        return {field.name: getattr(self, field.name).tolist() for field in fields(self)}
+
+    def leaves(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """Tree by tree, the leaf of each row of features."""
+        rows = np.arange(len(matrix))
+        for root in range(self.tree.max() + 1):
+            nodes = np.full(len(matrix), root)
+            while ((lower := self.lower[nodes]) != nodes).any():
+                nodes = lower + (matrix[rows, self.feature[nodes]] > self.cut[nodes])
+            yield nodes
+
+    def prediction(self, features: Sequence[str]) -> Column:
+        """The mean of the trees' values."""
+
+        def predict(rows: pa.Array) -> pa.Array:
+            matrix = rows.flatten().to_numpy().reshape(len(rows), len(features))
+            return pa.array(sum(self.value[nodes] for nodes in self.leaves(matrix)) / (self.tree.max() + 1))
+
+        return F.arrow_udf(predict, "double")(F.array(*features))
+
+
+def grow_randomized_trees(
+    rows: DataFrame,
+    quantiles: np.ndarray,
+    *,
+    trees: int,
+    max_depth: int,
+    min_leaf: int,
+    min_gain: float,
+    cuts: int,
+    seed: int,
+) -> RandomizedTrees:
+    """Grow on rows of `label`, `weight` and the array `features`, drawing that many `cuts` at each node.
+
+    `quantiles` has a row of sorted values for each feature. A cut is any of them that the node's path leaves open.
+    """
+    random = np.random.default_rng(seed % 2**64)
+    model, growing = RandomizedTrees.of_leaves(np.arange(trees), np.zeros(trees)), np.arange(trees)
+    # Per growing node and feature, the first and the last quantile that its rows can have.
+    first, last = (np.full((trees, len(quantiles)), place) for place in (0, quantiles.shape[1] - 1))
+    for _ in range(max_depth):
+        features = random.integers(len(quantiles), size=(len(growing), cuts))
+        places = random.integers(*(np.take_along_axis(side, features, 1) for side in (first, last)), endpoint=True)
+        counts, weights, totals = _side_sums(rows, model, growing, features, quantiles[features, places])
+        means = np.divide(totals, weights, out=np.zeros_like(totals), where=weights > 0)
+        node_weights = weights[:, 0].sum(axis=1)
+        model.value[growing] = totals[:, 0].sum(axis=1) / node_weights
+        gains = weights.prod(axis=2) / node_weights[:, None] * np.diff(means)[..., 0] ** 2
+        gains[counts.min(axis=2) < min_leaf] = 0
+
+        split = np.flatnonzero(gains.max(axis=1) > max(min_gain, 1e-12) * node_weights)
+        best, parents = (split, gains[split].argmax(axis=1)), growing[split]
+        children = RandomizedTrees.of_leaves(np.repeat(model.tree[parents], 2), means[best].ravel(), len(model.tree))
+        model.feature[parents], model.cut[parents] = features[best], quantiles[features[best], places[best]]
+        model.lower[parents], model.gain[parents] = children.lower[::2], gains[best]
+        model = RandomizedTrees(*map(np.append, vars(model).values(), vars(children).values()))
+
+        first, last = np.repeat(first[split], 2, axis=0), np.repeat(last[split], 2, axis=0)
+        lower_children = 2 * np.arange(len(split))
+        last[lower_children, features[best]] = first[lower_children + 1, features[best]] = places[best]
+        large = counts[best].ravel() >= 2 * min_leaf
+        growing, first, last = children.lower[large], first[large], last[large]
+        if not len(growing):
+            break
+    return model
+
+
+def _side_sums(
+    rows: DataFrame, model: RandomizedTrees, nodes: np.ndarray, features: np.ndarray, cuts: np.ndarray
+) -> np.ndarray:
+    """The rows, their weight and their weighted labels, each by node, drawn cut and side of it."""
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        # A fixed order of addition makes the model the same in every run.
+        sums = np.stack(parts.sort_by("task")["sums"].to_numpy()).sum(axis=0)
+        return pa.table({"tree": parts["tree"][:1], "sums": [sums]})
+
+    in_task = partial(_sum_partition, model=model, nodes=nodes, features=features, cuts=cuts)
+    parts = rows.mapInArrow(in_task, "tree long, task long, sums array<double>")
+    sums = parts.groupBy("tree").applyInArrow(add_up, "tree long, sums array<double>").toArrow().sort_by("tree")
+    return np.moveaxis(np.concatenate(sums["sums"].to_numpy()).reshape(*cuts.shape, 2, 3), -1, 0)
+
+
+def _sum_partition(
+    batches: Iterator[pa.RecordBatch], model: RandomizedTrees, nodes: np.ndarray, features: np.ndarray, cuts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    slots, width = np.full(len(model.tree), -1), 2 * cuts.shape[1]
+    slots[nodes] = np.arange(len(nodes))
+    # The growing nodes are in the order of their trees.
+    starts = np.searchsorted(model.tree[nodes], np.arange(model.tree.max() + 2))
+    sums = [np.zeros((count * width, 3)) for count in np.diff(starts)]
+    for batch in batches:
+        matrix = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
+        weights = batch["weight"].to_numpy()
+        amounts = (np.ones(len(batch)), weights, weights * batch["label"].to_numpy())
+        for total, start, leaves in zip(sums, starts, model.leaves(matrix)):
+            rows = np.flatnonzero(slots[leaves] >= 0)
+            at = slots[leaves[rows]]
+            above = matrix[rows[:, None], features[at]] > cuts[at]
+            cells = ((at - start)[:, None] * width + np.arange(0, width, 2) + above).ravel()
+            for column, amount in enumerate(amounts):
+                total[:, column] += np.bincount(cells, np.repeat(amount[rows], cuts.shape[1]), len(total))
+    task = np.full(len(sums), TaskContext.get().partitionId())
+    yield pa.record_batch({"tree": np.arange(len(sums)), "task": task, "sums": [total.ravel() for total in sums]})
+
+
 @dataclass(frozen=True)
 class TreeSettings:
     """How to grow an ensemble.

@@ -16,7 +16,7 @@ from rxlake.functions.headers import position_of
 from rxlake.functions.months import file_period
 from rxlake.functions.text import file_name, matches_glob
 from rxlake.operators.frames import require_columns
-from rxlake.operators.selection import joined
+from rxlake.operators.ordering import joined
 from rxlake.sources import delimited
 from rxlake.sources.csv_folder import TORN, CsvFolder
 from rxlake.sources.scratch import materialize

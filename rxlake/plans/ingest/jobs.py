@@ -1,16 +1,19 @@
-"""The ingest jobs: sum each feed, store the aggregate, and leave an audit trail of files and runs."""
+"""The ingest jobs: check landed files, sum each feed, store the aggregate, and leave an audit trail."""
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.errors import MissingInputError
+from rxlake.errors import MissingColumnsError, MissingInputError
 from rxlake.feeds import EPD, FEED_NAMES, FEEDS, MEASURES, PCA, SCMD, Feed, feeds_named
+from rxlake.functions.numbers import or_zero, to_number
+from rxlake.functions.text import is_blank, null_if_token
+from rxlake.operators.ordering import EXAMPLE_COUNT, joined
 from rxlake.plans.ingest.aggregate import COMMON_SCHEMA, conform, stack_aggregates, with_all_measures
-from rxlake.plans.ingest.delivery import Delivery, Reduction, count_records, from_lines, landed_files
+from rxlake.plans.ingest.delivery import Delivery, Reduction, count_records, from_lines, header_or_empty, landed_files
 from rxlake.session import map_together
 from rxlake.sources.outputs import OutputFolder, by_month
 from rxlake.sources.tables import small_table, table_signatures
@@ -21,6 +24,9 @@ LEDGER_SCHEMA = (
     "aggregated_rows bigint, csv_output string, parquet_output string"
 )
 
+# A column is of the highest kind among its cells.
+_BLANK, _NUMBER, _TEXT = range(3)
+
 
 class LedgerRecord(NamedTuple):
     """What one run read and wrote for one feed."""
@@ -156,3 +162,68 @@ def feed_file_audit(spark: SparkSession, base_dir: str, out_dir: str | None = No
     audit = output.save("file_audit", reduce(DataFrame.unionByName, audits), csv=False).rows
     output.append_log("file_audit", audit)
     return audit.drop("columns_renamed", "problem")
+
+
+def _missing_columns(feed: Feed) -> Column:
+    """The required headers that a file lacks. A column with an alias is reported under the alias, its common name."""
+    header = header_or_empty()
+    accepted = sorted((list(feed.headers_of(name)) for name in feed.required_columns), key=lambda names: names[-1])
+    return joined(F.array(*(F.when(~F.arrays_overlap(header, F.lit(names)), names[-1]) for names in accepted)))
+
+
+def _kind(cell: Column) -> Column:
+    return F.when(to_number(cell).isNotNull(), _NUMBER).when(is_blank(null_if_token(cell)), _BLANK).otherwise(_TEXT)
+
+
+def kinds_of_cells(records: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Reduce records to their distinct sequences of `kinds` of cell, of which a file has few."""
+    return (
+        records.withColumn("kinds", F.transform("cells", _kind))
+        .groupBy(*by, "kinds")
+        .agg(F.sum("record_count").alias("record_count"))
+    )
+
+
+def check_delivery(delivery: Delivery) -> DataFrame:
+    """Per file that was read with `kinds_of_cells`: its missing required columns, and its columns counted by type."""
+    files = delivery.files.select(
+        "path", _missing_columns(delivery.feed).alias("missing_columns"), F.size(header_or_empty()).alias("width")
+    )
+    columns = delivery.rows.select("path", F.posexplode("kinds")).groupBy("path", "pos").agg(F.max("col").alias("kind"))
+    kinds = columns.groupBy("path").agg(F.collect_list(F.struct("pos", "kind")).alias("columns"))
+    named = F.filter("columns", lambda found: found["pos"] < F.col("width"))
+    numeric = or_zero(F.array_size(F.filter(named, lambda found: found["kind"] == _NUMBER)))
+    textual = or_zero(F.array_size(F.filter(named, lambda found: found["kind"] == _TEXT)))
+    return files.join(kinds, "path", "left").select(
+        "path",
+        F.lit(delivery.feed.name).alias("feed"),
+        "missing_columns",
+        (F.col("missing_columns") == "").alias("is_valid"),
+        numeric.alias("numeric_columns"),
+        textual.alias("text_columns"),
+        (F.col("width") - numeric - textual).alias("empty_columns"),
+    )
+
+
+def _refuse_invalid(checked: DataFrame) -> None:
+    invalid = checked.where(~F.col("is_valid"))
+    count, lists = invalid.agg(F.count("*"), F.collect_set("missing_columns")).first()
+    if count:
+        names = ", ".join(sorted({name for names in lists for name in names.split("|")}))
+        first = invalid.orderBy("path").take(EXAMPLE_COUNT)
+        examples = "; ".join(f"{file.path} lacks {file.missing_columns}" for file in first)
+        raise MissingColumnsError(f"{count} files lack required columns ({names}). The first {len(first)}: {examples}")
+
+
+def required_columns_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Validate the header of every landed feed file, and count its numeric, text and empty columns.
+
+    An empty or non-UTF-8 file lacks every column. With `strict`, any invalid file raises `MissingColumnsError`,
+    which gives their number and every column that is missing somewhere.
+    """
+    read = landed_files(spark, data_dir)
+    per_feed = map_together(spark, lambda feed: check_delivery(read(feed, kinds_of_cells)), FEEDS)
+    checked = reduce(DataFrame.unionByName, per_feed)
+    if strict:
+        _refuse_invalid(checked)
+    return checked

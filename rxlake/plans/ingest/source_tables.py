@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.feeds import FEEDS, Feed
-from rxlake.functions.columns import ColumnOrName
-from rxlake.functions.text import file_name, matches_glob
+from rxlake.functions.text import ColumnOrName, file_name, matches_glob
 from rxlake.operators.ordering import with_global_rank
 from rxlake.plans.ingest.delivery import landed_files
 from rxlake.plans.lookups.files import (
     CONCESSION_HEADERS,
     CROSSWALK_HEADERS,
+    SNAPSHOT_GLOB,
     SUPERSESSION_HEADERS,
     TRUST_GLOB,
+    code_pairs,
+    hierarchy_rows,
     lookup_files,
     trust_pairs,
     workbook_rows,
 )
-from rxlake.plans.lookups.hierarchy_files import SNAPSHOT_GLOB, hierarchy_rows
-from rxlake.plans.lookups.mapping_files import code_pairs
 from rxlake.session import map_together, run_together
 from rxlake.sources import filesystem
 from rxlake.sources.outputs import OutputFolder

@@ -1,6 +1,9 @@
-"""Exact checks on the feeds as delivered."""
+"""Checks on the feeds as delivered.
 
-from collections.abc import Mapping
+All are exact but the `approx_` jobs, which use mergeable sketches: one scan, bounded memory and little to shuffle.
+"""
+
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,9 +16,10 @@ from rxlake.functions.text import is_blank, non_blank, strip
 from rxlake.operators import profiling
 from rxlake.operators.frames import parse_or_drop, row_for_each
 from rxlake.operators.lookup import Lookup
-from rxlake.operators.ordering import Distribution
-from rxlake.operators.selection import joined
+from rxlake.operators.ordering import Distribution, joined
 from rxlake.plans.ingest.aggregate import conform, with_all_measures
+from rxlake.session import map_together
+from rxlake.sources.tables import small_table
 
 _PREPARATION_CLASSES = ["01", "02", "03", "04", "05"]
 
@@ -31,6 +35,13 @@ _MEASURE = ["feed", "measure"]
 _ALL_COLUMNS = [(feed.name, name) for feed in FEEDS for name in feed.columns]
 _ALL_MEASURES = [(feed.name, name) for feed in FEEDS for name in feed.measures.values()]
 
+# Distinct counts use 2^14 registers, for a standard error of about 0.8%.
+SKETCH_BITS = 14
+# Quantiles are off by at most one rank in this many.
+QUANTILE_ACCURACY = 1000
+
+UNIDENTIFIED_PRACTICE = "-"
+
 
 def _measure_cells(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     per_feed = [
@@ -219,3 +230,98 @@ def unit_cost_spikes(lines: DataFrame, factor: float) -> DataFrame:
 def hospital_cost_spikes(spark: SparkSession, data_dir: str, factor: float = 10.0) -> DataFrame:
     """Find hospital lines priced far above their product's usual unit cost; one such slip can distort a month."""
     return unit_cost_spikes(spark.read.parquet(f"{data_dir}/{SCMD.table}.parquet"), factor)
+
+
+def monthly_quartiles(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per text measure and valid month: the exact count and range of its numbers, and approximate quartiles."""
+    numbers = parse_or_drop(lines, year_month=valid_month("year_month")).select(
+        "year_month", *(to_number(name).cast("double").alias(name) for name in measures)
+    )
+    summaries = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.count(name).alias("value_count"),
+            F.min(name).alias("min_value"),
+            F.percentile_approx(name, [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("q"),
+            F.max(name).alias("max_value"),
+        )
+        for name in measures
+    ]
+    months = numbers.groupBy("year_month").agg(F.inline(F.array(*summaries)))
+    return months.where(F.col("value_count") > 0).select(
+        "measure",
+        "year_month",
+        "value_count",
+        "min_value",
+        F.col("q")[0].alias("p25"),
+        F.col("q")[1].alias("median"),
+        F.col("q")[2].alias("p75"),
+        "max_value",
+    )
+
+
+def estimate_cardinality(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per text column: its non-empty values counted exactly, their distinct number estimated, and if all are equal.
+
+    The scan works on hashes, which is twice as fast as comparing texts. Two different hashes prove that a column
+    varies; only the rare column with a single hash is read again, to prove that it does not.
+    """
+    hashes = frame.select(*(F.when(F.col(name) != "", F.xxhash64(name)).alias(name) for name in columns))
+    summaries = [
+        F.struct(
+            F.count(name).alias("filled"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_BITS)).alias("estimate"),
+            (F.min(name) == F.max(name)).alias("one_hash"),
+        ).alias(name)
+        for name in columns
+    ]
+    found = hashes.agg(*summaries).first().asDict()
+    checks = [(F.min(F.nullif(name, F.lit(""))) == F.max(name)).alias(name) for name in columns if found[name].one_hash]
+    constant = frame.agg(*checks).first().asDict() if checks else {}
+    rows = [(name, seen.filled, seen.estimate, constant.get(name, not seen.filled)) for name, seen in found.items()]
+    schema = "column_name string, filled_count bigint, approx_distinct bigint, is_constant boolean"
+    return small_table(frame.sparkSession, rows, schema)
+
+
+def practice_reach(lines: DataFrame) -> DataFrame:
+    """Per substance and month, year or `ALL`: its lines, and the estimated number of practices behind them.
+
+    The lines are sketched once, per month; years and the total are unions of those sketches.
+    """
+    known = parse_or_drop(
+        lines,
+        substance_code=non_blank("bnf_chemical_substance"),
+        month=valid_month("year_month"),
+        practice=non_blank("practice_code"),
+    ).where(F.col("practice") != UNIDENTIFIED_PRACTICE)
+    months = known.groupBy("substance_code", "month").agg(
+        F.count("*").alias("lines"), F.hll_sketch_agg("practice", SKETCH_BITS).alias("practices")
+    )
+    periods = months.withColumn("period", F.explode(F.array("month", F.substring("month", 1, 4), F.lit("ALL"))))
+    return periods.groupBy("substance_code", "period").agg(
+        F.sum("lines").alias("line_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("practices")).alias("approx_practices"),
+    )
+
+
+def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate monthly quartiles of every measure, for feeds that are too large to sort."""
+    feeds = {feed: spark.read.parquet(f"{data_dir}/{feed.table}.parquet") for feed in FEEDS}
+    per_feed = [
+        monthly_quartiles(lines, list(feed.measures.values())).select(F.lit(feed.name).alias("feed"), "*")
+        for feed, lines in feeds.items()
+    ]
+    return reduce(DataFrame.unionByName, per_feed)
+
+
+def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the number of distinct values in every column of the feeds."""
+    feeds = {feed: spark.read.parquet(f"{data_dir}/{feed.table}.parquet") for feed in FEEDS}
+    estimates = map_together(spark, lambda feed: estimate_cardinality(feeds[feed], feed.columns), feeds)
+    per_feed = [columns.select(F.lit(feed.name).alias("feed"), "*") for feed, columns in zip(feeds, estimates)]
+    return reduce(DataFrame.unionByName, per_feed)
+
+
+def approx_practice_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many practices prescribe each substance, and so how far a shortage of it would be felt."""
+    return practice_reach(spark.read.parquet(f"{data_dir}/{EPD.table}.parquet"))

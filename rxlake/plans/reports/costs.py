@@ -1,4 +1,4 @@
-"""Where the money and the volume go: by month, region, care board and therapeutic chapter.
+"""Where the money and the volume go, by month, place and therapeutic chapter, and how well the feeds agree.
 
 Facts are summed per product before the dimension is joined, and ties in a ranking go to the name.
 """
@@ -8,13 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxlake.feeds import EPD, FEEDS, SCMD, Feed
+from rxlake.feeds import EPD, FEEDS, PCA, SCMD, Feed
 from rxlake.functions.months import month_start, valid_month
-from rxlake.functions.numbers import percent, sum_where
-from rxlake.operators.frames import parse_or_drop
-from rxlake.operators.selection import top_rows
+from rxlake.functions.numbers import correlation, number_or_zero, or_zero, percent, sum_where
+from rxlake.functions.text import non_blank
+from rxlake.operators.frames import parse_or_drop, row_for_each
+from rxlake.operators.ordering import top_rows
 from rxlake.plans.warehouse.catalog import Warehouse
-from rxlake.plans.warehouse.dimension import with_attributes
+from rxlake.plans.warehouse.mapping import with_attributes
 from rxlake.sources.scratch import materialize
 
 REPORT_QUARTER = ("202503", "202504", "202505")
@@ -23,6 +24,13 @@ TREND_MEASURES = ("items", "total_quantity", "nic", "actual_cost")
 
 _TREE = ("bnf_chapter", "bnf_section", "bnf_paragraph")
 
+# The pairs of monthly series that are expected to move together.
+COMPARISONS = {
+    "epd_cost_pca_nic": ((EPD, "actual_cost"), (PCA, "nic")),
+    "epd_cost_scmd_cost": ((EPD, "actual_cost"), (SCMD, "actual_cost")),
+    "epd_quantity_scmd_quantity": ((EPD, "total_quantity"), (SCMD, "total_quantity")),
+}
+
 
 def by_feed(value_for: Callable[[Feed], Column | str]) -> Column:
     """A column whose definition depends on the row's `feed`."""
@@ -165,3 +173,68 @@ def hierarchy_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cost, and the part of it in shortage, with subtotals at each level of the therapeutic tree."""
     warehouse = Warehouse(spark, data_dir)
     return cost_tree(warehouse.clean_amounts(), warehouse.dimension)
+
+
+def correlate_feeds(facts: DataFrame, *keys: str) -> DataFrame:
+    """Per key and comparison, Pearson's r over the valid months that both feeds have. Nothing is filled in.
+
+    One aggregate lays the feeds side by side, so no series is joined to another.
+    """
+
+    def total(feed: Feed, measure: str) -> Column:
+        return F.sum(F.when(F.col("feed") == feed.name, F.col(measure)))
+
+    pairs = (
+        F.struct(F.lit(name).alias("comparison"), total(*left).alias("left"), total(*right).alias("right"))
+        for name, (left, right) in COMPARISONS.items()
+    )
+    months = facts.groupBy(*keys, "year_month").agg(F.array(*pairs).alias("pairs"))
+    common = parse_or_drop(months, year_month=valid_month("year_month")).select(*keys, F.inline("pairs")).dropna()
+    return common.groupBy(*keys, "comparison").agg(
+        F.count("*").cast("int").alias("common_months"), correlation("left", "right").alias("pearson_r")
+    )
+
+
+def reconcile_primary_care(prescribed: DataFrame, dispensed: DataFrame) -> DataFrame:
+    """Items and list cost of both feeds' raw lines side by side, per month, care board and presentation."""
+    key = ["year_month", "icb_code", "bnf_code"]
+
+    def totals(lines: DataFrame, feed: Feed) -> DataFrame:
+        placed = parse_or_drop(
+            lines,
+            year_month=valid_month("year_month"),
+            icb_code=non_blank("icb_code"),
+            bnf_code=non_blank(feed.keys["bnf_code"]),
+        )
+        sums = (F.sum(number_or_zero(name)).alias(f"{feed.name.lower()}_{name}") for name in ("items", "nic"))
+        return placed.groupBy(*key).agg(*sums)
+
+    presence = F.when(F.isnull("pca_nic"), "epd_only").when(F.isnull("epd_nic"), "pca_only").otherwise("both")
+    return totals(prescribed, EPD).join(totals(dispensed, PCA), key, "full").select(
+        *key,
+        presence.alias("presence"),
+        "epd_items",
+        "pca_items",
+        (or_zero("epd_items") - or_zero("pca_items")).alias("items_gap"),
+        "epd_nic",
+        "pca_nic",
+        (or_zero("epd_nic") - or_zero("pca_nic")).alias("nic_gap"),
+    )
+
+
+def feed_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate national prescribing with dispensing and with hospital use, month by month."""
+    national = correlate_feeds(Warehouse(spark, data_dir).clean_amounts())
+    return row_for_each(national, ["comparison"], [(name,) for name in COMPARISONS], ["common_months"])
+
+
+def product_feed_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate each product's prescribing with its dispensing and its hospital use."""
+    return correlate_feeds(Warehouse(spark, data_dir).clean_amounts(), "vmp_amp")
+
+
+def prescribed_vs_dispensed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where what was prescribed differs from what was dispensed, or only one feed has it."""
+    prescribed = spark.read.parquet(f"{data_dir}/{EPD.table}.parquet")
+    dispensed = spark.read.parquet(f"{data_dir}/{PCA.table}.parquet")
+    return reconcile_primary_care(prescribed, dispensed)

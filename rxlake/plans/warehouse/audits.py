@@ -1,4 +1,4 @@
-"""What mapping and cleaning did: which codes and rows were filled in, changed or lost at each step."""
+"""What mapping and cleaning filled in, changed or lost at each step, and the small tables behind the facts."""
 
 from functools import reduce
 
@@ -9,10 +9,11 @@ from rxlake.feeds import FEED_NAMES, FEED_ROWS, FEEDS, PRIMARY_CARE
 from rxlake.functions.numbers import or_zero, percent, ratio, rounded_ratio, sum_where
 from rxlake.functions.text import strip
 from rxlake.operators.frames import row_for_each
+from rxlake.operators.ordering import joined
 from rxlake.plans.lookups.crosswalk import release_ranks
 from rxlake.plans.warehouse import cleaning
 from rxlake.plans.warehouse.catalog import Warehouse
-from rxlake.plans.warehouse.dimension import PRODUCT_KEY, unclassified
+from rxlake.plans.warehouse.mapping import PRODUCT_KEY, classified, for_analysis, unclassified
 from rxlake.sources.outputs import OutputFolder
 
 
@@ -115,3 +116,22 @@ def cleaning_step_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every fact row of each feed: excluded, not generic, unclassified or kept."""
     counts = Warehouse(spark, data_dir).traced_facts().groupBy("feed").agg(*cleaning.step_counts())
     return row_for_each(counts, ["feed"], FEED_ROWS)
+
+
+def care_board_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name and region under which each care board's hospital facts are reported."""
+    return Warehouse(spark, data_dir).board_geography()
+
+
+def product_code_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product in the facts with the feeds that use it. Those without a `bnf_code` are the missing list."""
+    warehouse = Warehouse(spark, data_dir)
+    feeds = joined(F.array_sort(F.collect_set("feed")))
+    products = warehouse.product_codes.groupBy(*PRODUCT_KEY).agg(feeds.alias("feeds"))
+    presentations = warehouse.presentations_by_product.select(F.col("snomed_code").alias("vmp_amp"), "bnf_code")
+    return products.join(presentations, "vmp_amp", "left")
+
+
+def clean_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension that goes with the clean facts: classified products only, without its working columns."""
+    return for_analysis(classified(Warehouse(spark, data_dir).dimension))

@@ -16,7 +16,7 @@ from rxlake.plans.ingest.aggregate import conform, with_all_measures
 from rxlake.plans.ingest.jobs import aggregate_table
 from rxlake.plans.lookups.crosswalk import presentations_by_product, products_by_presentation
 from rxlake.plans.warehouse import cleaning, mapping
-from rxlake.plans.warehouse.dimension import PRODUCT_KEY, describe_products, split_missing
+from rxlake.plans.warehouse.mapping import PRODUCT_KEY, describe_products, split_missing
 from rxlake.session import map_together
 from rxlake.sources.outputs import OutputFolder, SavedTable
 from rxlake.sources.scratch import materialize

@@ -20,9 +20,8 @@ from rxlake.feeds import FACT_KEY, FACT_MEASURES, SCMD, Feed
 from rxlake.functions.numbers import or_zero, percent
 from rxlake.functions.text import non_blank, strip
 from rxlake.operators.frames import require_columns
-from rxlake.plans.lookups.crosswalk import GENERIC
-from rxlake.plans.lookups.lineage import supersession_links
-from rxlake.plans.warehouse.dimension import unclassified
+from rxlake.plans.lookups.crosswalk import GENERIC, supersession_links
+from rxlake.plans.warehouse.mapping import unclassified
 
 CLEAN_COLUMNS = ("feed", *FACT_KEY, *FACT_MEASURES, "generic_shortage")
 

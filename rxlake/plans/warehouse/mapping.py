@@ -1,4 +1,4 @@
-"""Bringing all feeds to one grain: month, care board and product.
+"""Bringing all feeds to month, care board and product, and placing the products in the therapeutic hierarchy.
 
 Primary care is keyed by presentation and needs a product; hospitals are keyed by trust and need a board. The
 crosswalk is joined to aggregates and not to lines, so even a very popular code has one row per month and place.
@@ -10,11 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.feeds import FACT_KEY, FACT_MEASURES, PLACE
-from rxlake.functions.text import or_empty, strip
+from rxlake.functions.text import matches_glob, non_blank, or_empty, pad_code, strip
 from rxlake.operators.lookup import Lookup
-from rxlake.operators.selection import first_per_key
+from rxlake.operators.ordering import first_per_key
 from rxlake.plans.ingest.aggregate import with_all_measures
 from rxlake.plans.lookups.crosswalk import GENERIC
+from rxlake.plans.lookups.files import SNAPSHOT_GLOB
+
+PRODUCT_KEY = ("vmp_amp", "vmp_amp_type")
+LEVELS = ("bnf_chapter", "bnf_section", "bnf_paragraph", "bnf_subparagraph", "bnf_chemical_substance")
+
+_DETAILS = ("bnf_presentation", "year_month", *(name for level in LEVELS for name in (level, f"{level}_code")))
+DIMENSION_COLUMNS = (*PRODUCT_KEY, "bnf_code", "bnf_presentation_code", *_DETAILS, "product_code")
+_WORKING_COLUMNS = ("product_code", "bnf_code", "bnf_presentation_code", "year_month")
 
 
 def _sum_facts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,3 +90,49 @@ def secondary_care_facts(aggregate: DataFrame, boards: DataFrame, geography: Dat
     """The hospital aggregate summed from trusts to boards. A board that `geography` lacks has null names."""
     totals = _sum_facts(with_boards(aggregate, boards), ["year_month", "icb_code", "vmp_amp", "vmp_amp_type"])
     return with_all_measures(totals.join(geography, "icb_code", "left"), FACT_KEY, FACT_MEASURES)
+
+
+def newest_snapshot(hierarchy: DataFrame) -> DataFrame:
+    """The first row for each padded presentation code in the snapshot with the greatest file name."""
+    newest = hierarchy.where(matches_glob("source_file", SNAPSHOT_GLOB)).select(F.max("source_file"))
+    rows = hierarchy.where(F.col("source_file") == newest.scalar()).withColumn(
+        "bnf_presentation_code", pad_code(non_blank("bnf_presentation_code"))
+    )
+    return first_per_key(
+        rows.dropna(subset="bnf_presentation_code"), ["bnf_presentation_code"], "row_ord", keep=_DETAILS
+    )
+
+
+def describe_products(codes: DataFrame, presentations: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Each distinct product among `codes` with its `bnf_code`, if it has one, and that code's current details."""
+    products = codes.select(*PRODUCT_KEY).distinct().join(
+        presentations.select(F.col("snomed_code").alias("vmp_amp"), "bnf_code"), "vmp_amp", "left"
+    )
+    same_code = pad_code("bnf_code") == F.col("bnf_presentation_code")
+    described = products.join(newest_snapshot(hierarchy), same_code, "left")
+    return described.withColumn("product_code", F.col("bnf_presentation")).select(*DIMENSION_COLUMNS)
+
+
+def split_missing(products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Described products as the dimension, and the missing list of those without a presentation code."""
+    return products.where(F.col("bnf_code").isNotNull()), products.where(F.col("bnf_code").isNull())
+
+
+def unclassified(dimension: DataFrame) -> DataFrame:
+    """The rows without a therapeutic chapter."""
+    return dimension.where(F.col("bnf_chapter").isNull() | (F.col("bnf_chapter") == ""))
+
+
+def classified(dimension: DataFrame) -> DataFrame:
+    """The rows with a therapeutic chapter."""
+    return dimension.where(F.col("bnf_chapter") != "")
+
+
+def for_analysis(dimension: DataFrame) -> DataFrame:
+    """The dimension without the columns that only served to build it."""
+    return dimension.drop(*_WORKING_COLUMNS)
+
+
+def with_attributes(rows: DataFrame, dimension: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
+    """Add dimension columns by `vmp_amp` alone. A code listed under both product types does not multiply rows."""
+    return rows.join(dimension.select("vmp_amp", *attributes).distinct(), "vmp_amp", how)

@@ -1,21 +1,28 @@
-"""The jobs that store facts, the dimension and the clean facts.
+"""The jobs that store facts, the dimension and the clean facts, and the restartable refresh that runs them all.
 
 Each starts from what earlier jobs left in the output folder, and derives from the source tables whatever is not
 there or is out of date. Row counts go to the `stages` log.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
+from fractions import Fraction
 from functools import partial, reduce
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.errors import MissingInputError
-from rxlake.feeds import FACT_KEY, FACT_MEASURES, FEEDS, PRIMARY_CARE, SCMD, Feed, feeds_named
+from rxlake.errors import MissingInputError, ReconciliationError
+from rxlake.feeds import FACT_KEY, FACT_MEASURES, FEED_NAMES, FEEDS, PRIMARY_CARE, SCMD, Feed, feeds_named
 from rxlake.functions.months import PARTITION
 from rxlake.functions.numbers import TOTAL_TYPE
 from rxlake.functions.text import strip
-from rxlake.plans.ingest.aggregate import stack_aggregates
+from rxlake.operators.frames import row_for_each
+from rxlake.plans.ingest.aggregate import aggregate_feed, conform, stack_aggregates
+from rxlake.plans.ingest.delivery import from_lines
+from rxlake.plans.ingest.jobs import aggregate_table, ingest
 from rxlake.plans.warehouse import cleaning
 from rxlake.plans.warehouse.catalog import (
     CLEAN_DIMENSION_TABLE,
@@ -26,7 +33,7 @@ from rxlake.plans.warehouse.catalog import (
     facts_table,
     quarantine_table,
 )
-from rxlake.plans.warehouse.dimension import classified, for_analysis, split_missing
+from rxlake.plans.warehouse.mapping import classified, for_analysis, split_missing
 from rxlake.session import map_together, run_together
 from rxlake.sources.outputs import OutputFolder, by_month
 from rxlake.sources.scratch import materialize_and_measure
@@ -36,6 +43,11 @@ _FACT_SCHEMA = ", ".join(
     [*(f"{key} string" for key in ("feed", *FACT_KEY)), *(f"{measure} {TOTAL_TYPE}" for measure in FACT_MEASURES)]
 )
 
+log = logging.getLogger(__name__)
+
+_COSTS = ("nic", "actual_cost")
+_STORED_AT = {"ingested": aggregate_table, "quarantined": quarantine_table, "mapped": facts_table, "clean": clean_table}
+
 
 def _open(spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
     return Warehouse(spark, data_dir, OutputFolder(spark, out_dir))
@@ -159,3 +171,104 @@ def build_product_dimension(spark: SparkSession, data_dir: str, out_dir: str | N
 def clean_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the facts of all feeds as classified generics under current codes, flagged for shortage."""
     return store_clean_facts(_open(spark, data_dir, out_dir))
+
+
+class Stage(NamedTuple):
+    """A step of the refresh, and the tables that it stores."""
+
+    run: Callable[[Warehouse], object]
+    tables: Sequence[str]
+
+
+def _ingest_feeds(warehouse: Warehouse) -> None:
+    """Store each feed's aggregate. A table without lines is reported, and gives an empty one."""
+
+    def ingest_feed(feed: Feed) -> None:
+        lines = warehouse.source(feed.table)
+        try:
+            ingest(partial(from_lines, lines), feed, warehouse.store, warehouse.origin_of(aggregate_table(feed)))
+        except MissingInputError as error:
+            warehouse.store.report_failed_feed(feed.name, error)
+            warehouse.save(aggregate_table(feed), aggregate_feed(lines, feed))
+
+    map_together(warehouse.spark, ingest_feed, FEEDS)
+
+
+STAGES = {
+    "ingest": Stage(_ingest_feeds, [*map(aggregate_table, FEEDS)]),
+    "map_primary_care": Stage(
+        store_primary_care_facts, [*map(facts_table, PRIMARY_CARE), *map(quarantine_table, PRIMARY_CARE)]
+    ),
+    "map_secondary_care": Stage(partial(store_facts, feed=SCMD), [facts_table(SCMD), quarantine_table(SCMD)]),
+    "dimension": Stage(store_dimension, [DIMENSION_TABLE, MISSING_TABLE]),
+    "clean": Stage(store_clean_facts, [*map(clean_table, FEEDS), CLEAN_DIMENSION_TABLE]),
+}
+
+
+def run_stages(warehouse: Warehouse, redo_from: str | None = None) -> None:
+    """Run the first stage that is not finished, or else `redo_from`, and every stage after it.
+
+    A stage is finished if the newest complete version of each of its tables was made from the present sources.
+    """
+    if redo_from not in (None, *STAGES):
+        raise ValueError(f"unknown stage {redo_from!r}; choose from {', '.join(STAGES)}")
+    running = False
+    for name, (run, tables) in STAGES.items():
+        finished = all(warehouse.store.origin(table) == warehouse.origin_of(table) for table in tables)
+        running = running or name == redo_from or not finished
+        if running:
+            run(warehouse)
+        else:
+            log.info("stage %s is already finished", name)
+
+
+def reconcile(warehouse: Warehouse) -> DataFrame:
+    """Per feed, the rows and costs of its raw lines and of each table that the stages stored."""
+
+    def costs(rows: DataFrame) -> DataFrame:
+        amounts = [(F.col(name) if name in rows.columns else F.lit(0)).cast(TOTAL_TYPE).alias(name) for name in _COSTS]
+        return rows.select(F.lit(1).alias("row_count"), *amounts)
+
+    def stages_of(feed: Feed) -> DataFrame:
+        stored = {stage: costs(warehouse.store.load(table(feed))) for stage, table in _STORED_AT.items()}
+        stages = {"raw": costs(conform(warehouse.source(feed.table), feed)), **stored}
+        per_stage = [rows.select(F.lit(stage).alias("stage"), "*") for stage, rows in stages.items()]
+        return reduce(DataFrame.unionByName, per_stage)
+
+    labels = ["feed", "stage"]
+    per_feed = [stages_of(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS]
+    totals = reduce(DataFrame.unionByName, per_feed).groupBy(*labels).agg(
+        F.sum("row_count").alias("row_count"), *(F.sum(name).alias(name) for name in _COSTS)
+    )
+    return row_for_each(totals, labels, product(FEED_NAMES, ["raw", *_STORED_AT]))
+
+
+def check_balance(reconciliation: DataFrame) -> None:
+    """Raise `ReconciliationError` if any cost was lost or gained between a feed's lines and its facts."""
+    rows = {(row.feed, row.stage): row for row in reconciliation.collect()}
+    for feed, cost in product(FEED_NAMES, _COSTS):
+        raw, ingested, quarantined, mapped, _ = (rows[feed, stage][cost] for stage in ("raw", *_STORED_AT))
+        if raw != ingested or Fraction(ingested) != Fraction(mapped) + Fraction(quarantined):
+            raise ReconciliationError(f"{feed} {cost}: {raw=!s}, {ingested=!s}, {mapped=!s}, {quarantined=!s}")
+
+
+def full_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, redo_from: str | None = None
+) -> DataFrame:
+    """Ingest, map, build the dimension and clean; return rows and costs per feed and stage.
+
+    Run again with the same `out_dir`, it goes on after the last finished stage, or repeats everything from
+    `redo_from`. It fails unless raw costs equal ingested costs, and those equal mapped plus quarantined costs.
+    """
+    output = OutputFolder(spark, out_dir)
+    output.note("refreshes", status="started", data_dir=str(data_dir))
+    try:
+        warehouse = Warehouse(spark, data_dir, output)
+        run_stages(warehouse, redo_from)
+        reconciliation = output.save("reconciliation", reconcile(warehouse), csv=False).rows
+        check_balance(reconciliation)
+    except Exception as error:
+        output.note("refreshes", status="failed", error=str(error))
+        raise
+    output.note("refreshes", status="succeeded")
+    return reconciliation

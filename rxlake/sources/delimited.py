@@ -11,8 +11,7 @@ that starts with a double quote may hold delimiters, line breaks and doubled quo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.functions.columns import ColumnOrName, column
-from rxlake.functions.text import null_if_token
+from rxlake.functions.text import ColumnOrName, column, null_if_token
 
 DELIMITERS = (",", ";", "\t", "|")
 RECORDS_PER_BLOCK = 2000

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from rxlake.feeds import EPD, PCA, SCMD
-from rxlake.plans.warehouse.dimension import LEVELS
+from rxlake.plans.warehouse.mapping import LEVELS
 from rxlake.statements import statement
 
 COLUMNS = {

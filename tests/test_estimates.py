@@ -9,7 +9,7 @@ import pytest
 
 from rxlake import api
 from rxlake.feeds import FEEDS
-from rxlake.plans.quality.sketches import estimate_cardinality, practice_reach
+from rxlake.plans.quality.raw_feeds import estimate_cardinality, practice_reach
 from tests.plain_files import is_number
 from tests.support import month, read_rows, tuples_of, write_tables
 

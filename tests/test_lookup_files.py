@@ -5,7 +5,7 @@ import re
 import pytest
 
 from rxlake import api
-from rxlake.plans.lookups.hierarchy_files import CODE_HEADERS, DETAIL_ALIASES, SNAPSHOT_GLOB
+from rxlake.plans.lookups.files import CODE_HEADERS, DETAIL_ALIASES, SNAPSHOT_GLOB
 from rxlake.sources.delimited import RECORDS_PER_BLOCK
 from rxlake.sources.outputs import OutputFolder
 from tests.plain_files import parsed_files, value_of

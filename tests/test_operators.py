@@ -13,8 +13,7 @@ from rxlake.operators import profiling
 from rxlake.operators.frames import require_columns
 from rxlake.operators.graph import connected_components, follow_chains
 from rxlake.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
-from rxlake.operators.ordering import Distribution, with_global_rank
-from rxlake.operators.selection import first_per_key, last_per_key, top_rows
+from rxlake.operators.ordering import Distribution, first_per_key, last_per_key, top_rows, with_global_rank
 from rxlake.sources.tables import small_table
 from tests.support import tuples_of
 

@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 
 from rxlake import api
-from rxlake.plans.shortages.risk import FACTORS, risk_examples
-from rxlake.plans.shortages.signals import local_changes, with_signals
+from rxlake.plans.shortages.early_warning import FACTORS, local_changes, risk_examples, with_signals
 from rxlake.sources.tables import small_table
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, month, rows_of, run_statement, tuples_of, write_tables

@@ -11,10 +11,9 @@ import pytest
 from rxlake import api
 from rxlake.errors import MissingColumnsError, MissingInputError, ReconciliationError
 from rxlake.feeds import EPD, FEED_NAMES, PCA
-from rxlake.plans.ingest.incremental import IncrementalAggregate
-from rxlake.plans.ingest.revisions import HospitalFigures
+from rxlake.plans.ingest.incremental import HospitalFigures, IncrementalAggregate
 from rxlake.plans.warehouse.catalog import Warehouse
-from rxlake.plans.warehouse.refresh import check_balance
+from rxlake.plans.warehouse.stages import check_balance
 from rxlake.sources import filesystem, outputs
 from rxlake.sources.outputs import OutputFolder
 from rxlake.sources.tables import small_table

@@ -6,8 +6,7 @@ import pytest
 
 from rxlake import api
 from rxlake.sources.monthly_table import MonthlyTable
-from rxlake.streaming.file_quality import CheckedLines
-from rxlake.streaming.resent_lines import keep_new_lines
+from rxlake.streaming.feed_streams import CheckedLines, keep_new_lines
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, plan_of, rows_of, run_statement, write_table, write_tables
 
