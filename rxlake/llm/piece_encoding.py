@@ -35,6 +35,8 @@ _PROBES = (
 )
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
+# Encodings are far larger than their texts, and a reused worker keeps the memory of its largest batch.
+_SLICE_BYTES = 2**16
 
 
 class ParityError(ValueError):
@@ -162,7 +164,7 @@ def encode_texts(docs: DataFrame, codec: PieceCodec, *, threads: int = 2, text_c
     """
     encode = partial(_encode, codec=codec, threads=threads)
     schema = "token_ids array<int>, n_tokens long, round_trip boolean, parity boolean"
-    return with_computed(docs, encode, schema, F.col(text_column))
+    return with_computed(docs, encode, schema, F.col(text_column), max_bytes=_SLICE_BYTES)
 
 
 def decode_ids(rows: DataFrame, codec: PieceCodec, *, ids_column: str = "token_ids") -> DataFrame:
