@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,9 @@ from rxlake.operators.lookup import Lookup
 SLICE_BYTES = 2**19
 SLICE_ROWS = 512
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 * SLICE_BYTES
+
 Arrays = Mapping[str, np.ndarray | pa.Array]
 
 
@@ -37,12 +40,23 @@ def slices(batch: pa.RecordBatch, max_bytes: int = SLICE_BYTES, max_rows: int =
         start += rows
 
 
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few slices at a time, unless the session has a limit of its own.
+
+    A batch is held several times outside the heap: as vectors, in the send buffer and in the worker. At Spark's
+    default of 64 MiB that adds hundreds of megabytes to an executor. Plans run later, so the setting has to stay.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def _as_batch(arrays: Arrays, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([arrays[name] for name in schema.names], names=schema.names).cast(schema)
 
 
 def map_slices(rows: DataFrame, compute: Callable[..., Arrays], schema: str, **limits: int) -> DataFrame:
     """The rows, any number of them, that `compute` makes from the columns of each slice. Text comes first."""
+    _limit_arrow_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -58,6 +72,7 @@ def with_computed(
     rows: DataFrame, compute: Callable[..., Arrays], schema: str, *inputs: Column, **limits: int
 ) -> DataFrame:
     """Add the columns that `compute` makes, a value per row, from slices of the `inputs`. Text comes first."""
+    _limit_arrow_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 

@@ -6,9 +6,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rxlake.llm import components
-from rxlake.llm.batches import slices
+from rxlake.llm.batches import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, map_slices, slices, with_computed
 from rxlake.llm.words import Words
 from rxlake.sources.tables import small_table
 from tests.llm.corpus import least_linked, words_of
@@ -39,6 +40,21 @@ def test_slices_are_bounded_and_lose_nothing():
     ]
 
 
+@pytest.mark.parametrize("own_limit", [None, 2**18])
+@pytest.mark.parametrize("apply, inputs", [(map_slices, ()), (with_computed, ("text",))])
+def test_workers_receive_whole_texts_in_small_batches(spark, configure, apply, inputs, own_limit):
+    def sizes(texts):
+        return {"length": pa.array(map(len, texts.to_pylist())), "batch": [texts.buffers()[2].size] * len(texts)}
+
+    configure(ARROW_BATCH_SETTING, str(own_limit or 1))
+    if own_limit is None:
+        spark.conf.unset(ARROW_BATCH_SETTING)
+    texts = spark.range(100, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    rows = apply(texts, sizes, "length long, batch long", *map(F.col, inputs)).select("length", "batch").collect()
+    assert [row.length for row in rows] == [100_000] * 100
+    assert max(row.batch for row in rows) <= (own_limit or ARROW_BATCH_BYTES) + 100_000
+
+
 @pytest.mark.parametrize("links_at_once", [7, 500_000])
 def test_components_of_paths_stars_and_random_links(spark, like_a_cluster, configure, monkeypatch, links_at_once):
     monkeypatch.setattr(components, "_LINKS_AT_ONCE", links_at_once)
