@@ -68,6 +68,15 @@ def over_windows(values: np.ndarray, width: int, merge: Callable[[np.ndarray, np
     return values
 
 
+def lower_case_keeping(kept: str) -> bytes:
+    """The translation for `Words` that lower-cases A to Z, and then cuts at all ASCII characters but the `kept`."""
+    return bytes(byte if byte > 127 or chr(byte) in kept else ord(" ") for byte in ASCII_LOWER_CASE)
+
+
+def _in_word(data: np.ndarray) -> np.ndarray:
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+
+
 class Words:
     """Texts cut at ASCII white space. A null text has no words.
 
@@ -83,7 +92,7 @@ class Words:
         padded = ended.buffers()[2][:size].to_pybytes().translate(translation) + bytes(8)
         self.data = np.frombuffer(padded, np.uint8, size)
         self._eight_bytes_from = np.ndarray(size, "<u8", padded, strides=1)
-        self.starts, self.ends = true_spans((self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D)))
+        self.starts, self.ends = true_spans(_in_word(self.data))
         self.bounds = np.searchsorted(self.starts, self.byte_bounds)
         self.counts = np.diff(self.bounds)
         self.owners = np.repeat(np.arange(len(texts)), self.counts)
@@ -93,6 +102,11 @@ class Words:
         """The runs of letters in any script, in lower case."""
         return cls(pc.replace_substring_regex(pc.utf8_lower(texts), _SIGNS_BEYOND_ASCII, " "), _LETTERS_ONLY)
 
+    def spellings(self) -> pa.StringArray:
+        """The words themselves."""
+        offsets, letters = bounds_of(self.ends - self.starts).astype(np.int32), self.data[_in_word(self.data)]
+        return pa.StringArray.from_buffers(len(self.starts), pa.py_buffer(offsets), pa.py_buffer(letters))
+
     def names(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
         return self.hash_spans(self.starts, self.ends)
