@@ -2,29 +2,31 @@
 
 import json
 import os
-import re
-from array import array
 from collections.abc import Callable
-from itertools import chain
+from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Tokenizer
 
+from rxlake.functions.text import WHITE_SPACE
+from rxlake.llm.batches import slices
 from rxlake.llm.words import bounds_of
 from rxlake.sources import filesystem
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 SPACE_MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
-# A word ends only where a plain space follows something other than white space.
-_SPACED_WORD = re.compile(r"\s+\S*(?:[^\S ]\s*\S*)*")
-_MEMORY_BYTES, _BYTES_PER_WORD, _BYTES_PER_CHARACTER = 48 * 2**20, 130, 3
+# The last two bytes of each kind of white space. U+180E was one in older versions of Unicode.
+_WHITE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:], "big") for space in f"{WHITE_SPACE}\u180e"]
+_WORDS_PER_LINE, _BYTES_PER_CALL = 32, 2**16
+_IDS = pa.list_(pa.int32())
 
 # Byte-level vocabularies write these bytes as themselves, and the others, in order, as the characters from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -105,25 +107,73 @@ def piece_vocabulary(model_file: bytes) -> Vocabulary:
     return Vocabulary(pa.array(map(bytes_of, proto.pieces)), start, wordwise)
 
 
+class SpacedTexts:
+    """Texts with a space put first. A word begins at each plain space that does not follow other white space."""
+
+    def __init__(self, texts: pa.StringArray):
+        self.texts = pc.binary_join_element_wise(" ", texts, "")
+
+    @cached_property
+    def words(self) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All words, as numbers in a dictionary of the distinct ones, and the bounds of each text among them."""
+        data, text_bounds = _bytes_and_bounds(self.texts)
+        opens = np.append(data == 0x20, True)
+        spaces = np.flatnonzero(opens)
+        opens[spaces[_may_follow_white_space(data, spaces)]] = False
+        opens[text_bounds] = True
+        bounds = np.flatnonzero(opens).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+        return words.dictionary_encode(), np.searchsorted(bounds, text_bounds)
+
+
+def _bytes_and_bounds(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    bounds = bounds_of(pc.binary_length(strings).to_numpy())
+    return np.frombuffer(strings.buffers()[2], np.uint8, bounds[-1]), bounds
+
+
+def _may_follow_white_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    last, second_last = (data.take(places - back, mode="clip").astype(np.uint16) for back in (1, 2))
+    return (last <= 0x20) | np.isin(second_last << 8 | last, _WHITE_SPACE_ENDINGS)
+
+
 class Encoder:
-    """One task's use of a vocabulary. For a wordwise one it remembers recent words, in bounded memory."""
+    """One task's use of a vocabulary. `lengths` has the number of bytes of each id."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self._encode = vocabulary, vocabulary.start()
-        self._packed_ids: dict[str, bytes] = {}
-        self._held_bytes = 0
-
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        """The ids of each text, which has to begin with a space."""
-        words = [_SPACED_WORD.findall(text) if self.vocabulary.wordwise else [text] for text in texts]
-        self._learn(set(chain.from_iterable(words)))
-        packed = [b"".join(map(self._packed_ids.__getitem__, own)) for own in words]
-        bounds = bounds_of(np.fromiter(map(len, packed), int, len(packed)) // 4)
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
-
-    def _learn(self, words: set[str]) -> None:
-        if self._held_bytes > _MEMORY_BYTES:
-            self._packed_ids, self._held_bytes = {}, 0
-        if new := list(words.difference(self._packed_ids)):
-            self._packed_ids.update(zip(new, (array("i", ids).tobytes() for ids in self._encode(new))))
-            self._held_bytes += _BYTES_PER_WORD * len(new) + _BYTES_PER_CHARACTER * sum(map(len, new))
+        self.lengths = pc.binary_length(vocabulary.token_bytes).to_numpy()
+
+    def encode(self, spaced: SpacedTexts) -> pa.ListArray:
+        """The ids of each text. A wordwise vocabulary encodes a word once, however often these texts use it."""
+        if not self.vocabulary.wordwise:
+            return self._encode_each(spaced.texts)
+        words, bounds = spaced.words
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+
+    def restores(self, ids: pa.ListArray, texts: pa.StringArray) -> np.ndarray:
+        """Whether each text is exactly the bytes of its tokens."""
+        tokens = self.vocabulary.token_bytes.take(ids.flatten())
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds_of(ids.value_lengths().to_numpy()), tokens), b"")
+        return pc.equal(joined, texts.cast(pa.binary())).to_numpy(zero_copy_only=False)
+
+    def _encode_each(self, strings: pa.StringArray) -> pa.ListArray:
+        parts = slices(pa.record_batch({"text": strings}), _BYTES_PER_CALL)
+        encoded = (pa.array(self._encode(part["text"].to_pylist()), _IDS) for part in parts)
+        return pa.chunked_array(encoded, _IDS).combine_chunks()
+
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """Encode words in lines of many, which the libraries do faster, and divide the ids by their bytes."""
+        data, bounds = _bytes_and_bounds(words)
+        breaks = _may_follow_white_space(data, bounds)
+        breaks[::_WORDS_PER_LINE] = breaks[-1] = True
+        line_bounds = np.flatnonzero(breaks)
+        lines = pc.binary_join(pa.ListArray.from_arrays(line_bounds, words), "")
+        encoded = self._encode_each(lines)
+        faithful = self.restores(encoded, lines)
+
+        # Where a tokenizer changed bytes, they do not tell which id is whose, so those words are encoded alone.
+        ids, divisible = encoded.filter(faithful).flatten(), np.repeat(faithful, np.diff(line_bounds))
+        first_ids = np.searchsorted(bounds_of(self.lengths[ids]), bounds_of(np.diff(bounds)[divisible]))
+        both = pa.concat_arrays([pa.ListArray.from_arrays(first_ids, ids), self._encode_each(words.filter(~divisible))])
+        return both.take(np.argsort(np.argsort(~divisible, kind="stable"), kind="stable"))

@@ -9,6 +9,7 @@ copied. Its links are weighted by the number of copies, and its measures are joi
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxlake.llm.batches import look_up, slices, working_name
-from rxlake.llm.encoders import Encoder, Vocabulary, byte_level_vocabulary, piece_vocabulary, read_model_file
+from rxlake.llm.encoders import (
+    Encoder,
+    SpacedTexts,
+    Vocabulary,
+    byte_level_vocabulary,
+    piece_vocabulary,
+    read_model_file,
+)
 from rxlake.llm.words import bounds_of, run_starts
 from rxlake.operators.lookup import Lookup
 from rxlake.sources.scratch import materialize
@@ -32,7 +40,7 @@ _ALIGNED = (
 )
 # An id pair is one number, and in a slice it shares 63 bits with the number of its text.
 _ID_BITS = 24
-_SLICE_BYTES = 2**18
+_BLOCK_BYTES = 2**23
 
 
 class Alignment(NamedTuple):
@@ -108,31 +116,29 @@ def _pair_counts(links: DataFrame) -> DataFrame:
     return counts.withColumn("is_best", F.col("count") == highest)
 
 
-class _Side:
-    """One tokenizer within a task."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self.encoder, self.token_bytes = Encoder(vocabulary), vocabulary.token_bytes
-        self.lengths = pc.binary_length(self.token_bytes).to_numpy()
-
-    def restores(self, ids: pa.ListArray, texts: pa.Array) -> pa.Array:
-        """Whether each text is exactly the bytes of its tokens."""
-        tokens = pa.ListArray.from_arrays(ids.offsets, self.token_bytes.take(ids.values))
-        return pc.equal(pc.binary_join(tokens, b""), texts.cast(pa.binary()))
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in blocks of about `_BLOCK_BYTES`, which are large enough for most words to recur within one."""
+    held = []
+    for part in chain.from_iterable(map(slices, batches)):
+        held.append(part)
+        if sum(part.nbytes for part in held) >= _BLOCK_BYTES:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _align_partition(batches: Iterator[pa.RecordBatch], a: Vocabulary, b: Vocabulary) -> Iterator[pa.RecordBatch]:
-    side_a, side_b = _Side(a), _Side(b)
+    side_a, side_b = Encoder(a), Encoder(b)
     numerals = pa.array(np.arange(max(len(a.token_bytes), len(b.token_bytes)))).cast(pa.string())
     spellings = pa.concat_arrays([pc.binary_join_element_wise(numerals, mark, "") for mark in (",", "|", ";", "")])
-    for batch in batches:
-        for part in slices(batch, _SLICE_BYTES):
-            texts = pc.binary_join_element_wise(" ", part["text"].cast(pa.string()), "")
-            strings = texts.to_pylist()
-            ids_a, ids_b = side_a.encoder.encode(strings), side_b.encoder.encode(strings)
-            faithful = pc.and_(side_a.restores(ids_a, texts), side_b.restores(ids_b, texts))
-            aligned = _align(ids_a.filter(faithful), ids_b.filter(faithful), side_a.lengths, side_b.lengths, spellings)
-            yield pa.record_batch({name: part[name].filter(faithful) for name in ("digest", "copies")} | aligned)
+    for block in _blocks(batches):
+        spaced = SpacedTexts(block["text"].cast(pa.string()))
+        encoded = {"text": spaced.texts, "a": side_a.encode(spaced), "b": side_b.encode(spaced)}
+        for part in slices(pa.record_batch(encoded | {name: block[name] for name in ("digest", "copies")})):
+            part = part.filter(side_a.restores(part["a"], part["text"]) & side_b.restores(part["b"], part["text"]))
+            aligned = _align(part["a"], part["b"], side_a.lengths, side_b.lengths, spellings)
+            yield pa.record_batch({"digest": part["digest"], "copies": part["copies"], **aligned})
 
 
 def _align(

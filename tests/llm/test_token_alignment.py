@@ -7,6 +7,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from itertools import accumulate, pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,8 +15,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from rxlake.llm import encoders
-from rxlake.llm.encoders import SPACE_MARKER, Encoder, byte_level_vocabulary, piece_vocabulary, read_model_file
+from rxlake.llm.encoders import (
+    SPACE_MARKER,
+    Encoder,
+    SpacedTexts,
+    byte_level_vocabulary,
+    piece_vocabulary,
+    read_model_file,
+)
 from rxlake.llm.token_alignment import (
     DEFAULT_BYTE_LEVEL_FILE,
     DEFAULT_PIECE_FILE,
@@ -124,17 +131,19 @@ def test_each_distinct_text_is_tokenised_once(spark, vocabularies):
     assert seen.value == 2
 
 
-def test_remembered_words_give_the_ids_of_the_whole_text(vocabularies, encode_whole, monkeypatch):
-    monkeypatch.setattr(encoders, "_MEMORY_BYTES", 5000)
+def test_encoding_by_words_gives_the_ids_of_the_whole_text(vocabularies, encode_whole):
     assert all(vocabulary.wordwise for vocabulary in vocabularies)
     both = [Encoder(vocabulary) for vocabulary in vocabularies]
     odd_spaces = map(chr, [0x0B, 0x1C, 0x85, 0xA0, 0x180E, 0x200B, 0x2028])
     parts = st.sampled_from([*"    \n\t\r.'1é東", *odd_spaces, "'s", "the", "<s>"])
+    one_text = st.lists(parts | st.characters(codec="utf-8", exclude_characters=SPACE_MARKER), min_size=1).map("".join)
 
     @settings(max_examples=1500, deadline=None, database=None)
-    @given(st.lists(parts | st.characters(codec="utf-8", exclude_characters=SPACE_MARKER), min_size=1).map("".join))
-    def agree(text):
-        assert tuple(encoder.encode([f" {text}"])[0].as_py() for encoder in both) == encode_whole(text)
+    @given(st.lists(one_text, min_size=1, max_size=3), st.sampled_from([[], [f"a changed {SPACE_MARKER} word"]]))
+    def agree(texts, others):
+        spaced = SpacedTexts(pa.array([*others, *texts]))
+        ids = zip(*(encoder.encode(spaced)[len(others) :].to_pylist() for encoder in both))
+        assert list(ids) == [encode_whole(text) for text in texts]
 
     agree()
 
