@@ -41,6 +41,7 @@ _ALIGNED = (
 # An id pair is one number, and in a slice it shares 63 bits with the number of its text.
 _ID_BITS = 24
 _BLOCK_BYTES = 2**23
+_COMMON_COPIES = 32
 
 
 class Alignment(NamedTuple):
@@ -73,7 +74,7 @@ def align_tokenizers(
     if max(len(a.token_bytes), len(b.token_bytes)) > 2**_ID_BITS:
         raise ValueError(f"a vocabulary can have at most {2**_ID_BITS} ids")
     text = F.col(text_column)
-    usable = docs.where((text != "") & F.is_valid_utf8(text)).select(text.alias("text"))
+    usable = docs.where(_is_usable(text)).select(text.alias("text"))
     distinct = usable.groupBy("text").agg(_digest(F.col("text")).alias("digest"), F.count("*").alias("copies"))
     aligned = distinct.mapInArrow(partial(_align_partition, a=a, b=b), _ALIGNED)
     aligned = materialize(aligned.withColumn("groups", groups_as(F.col("groups"))))
@@ -84,10 +85,10 @@ def align_tokenizers(
         F.sum(F.when(F.col("is_best"), F.col("links"))).alias("n_best"),
         F.sum(F.col("links") * F.col("count")).alias("count_sum"),
     )
-    measures, found = aligned.select("digest", *_SIZES, "groups").join(scores, "digest"), working_name()
+    measures, found = aligned.drop("pairs", "links").join(scores, "digest", "left"), working_name()
     totals = {name: F.coalesce(F.col(found)[name], F.lit(0)) for name in (*_SIZES, "n_best", "count_sum")}
     groups = F.coalesce(F.col(found)["groups"], groups_as(F.lit("")))
-    measured = look_up(docs, measures, found, common_keys=True, digest=_digest(text))
+    measured = _join_back(docs, text, materialize(measures), found)
     id_a, id_b = (side.cast("int") for side in (F.shiftright("pair", _ID_BITS), F.col("pair") % 2**_ID_BITS))
     return Alignment(
         measured.withColumns(totals | {"groups": groups}).drop(found),
@@ -105,10 +106,25 @@ def parse_groups(groups: Column) -> Column:
     return F.transform(F.array_remove(F.split(groups, ";"), ""), sides)
 
 
+def _is_usable(text: Column) -> Column:
+    return (text != "") & F.is_valid_utf8(text)
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _join_back(docs: DataFrame, text: Column, measures: DataFrame, into: str) -> DataFrame:
+    """Give each document its text's measures. Only the few common texts are salted, as a salt copies its table."""
+    is_common, digest, common = F.col("copies") >= _COMMON_COPIES, working_name(), working_name()
+    rows = docs.withColumn(digest, F.when(_is_usable(text), _digest(text)))
+    rows = look_up(rows, measures.where(is_common), common, common_keys=True, digest=F.col(digest))
+    # Rows with nothing more to find get keys that match nothing and keep them as evenly spread as they were.
+    key = F.coalesce(F.when(F.isnull(common), F.col(digest)), F.spark_partition_id().cast("string").cast("binary"))
+    rows = look_up(rows.withColumn(digest, key), measures.where(~is_common), into, digest=F.col(digest))
+    return rows.withColumn(into, F.coalesce(common, into)).drop(digest, common)
+
+
 def _pair_counts(links: DataFrame) -> DataFrame:
     counts = links.groupBy("pair").agg(F.sum(F.col("links") * F.col("copies")).alias("count"))
     # A B id has at most one row for each id of A.
@@ -136,9 +152,11 @@ def _align_partition(batches: Iterator[pa.RecordBatch], a: Vocabulary, b: Vocabu
         spaced = SpacedTexts(block["text"].cast(pa.string()))
         encoded = {"text": spaced.texts, "a": side_a.encode(spaced), "b": side_b.encode(spaced)}
         for part in slices(pa.record_batch(encoded | {name: block[name] for name in ("digest", "copies")})):
-            part = part.filter(side_a.restores(part["a"], part["text"]) & side_b.restores(part["b"], part["text"]))
-            aligned = _align(part["a"], part["b"], side_a.lengths, side_b.lengths, spellings)
-            yield pa.record_batch({"digest": part["digest"], "copies": part["copies"], **aligned})
+            faithful = side_a.restores(part["a"], part["text"]) & side_b.restores(part["b"], part["text"])
+            lists = part.select(["a", "b"]).filter(faithful).columns
+            aligned = pa.record_batch(_align(*lists, side_a.lengths, side_b.lengths, spellings))
+            aligned = aligned.take(pa.array(np.cumsum(faithful) - 1, mask=~faithful))
+            yield aligned.add_column(0, "digest", part["digest"]).add_column(1, "copies", part["copies"])
 
 
 def _align(

@@ -93,8 +93,8 @@ def align_plainly(vocabularies, encode_whole):
 @pytest.mark.parametrize("route", ["configure", "like_a_cluster"])
 def test_alignment_equals_plain_python_on_odd_and_repeated_rows(spark, request, vocabularies, align_plainly, route):
     request.getfixturevalue(route)
-    rng = random.Random(1)
-    texts = [*odd_texts(rng), *AWKWARD * 2, *(prose(rng, 40) for _ in range(50)), *["a common text"] * 40, None, ""]
+    rng, common = random.Random(1), ["a common text", f"a common {SPACE_MARKER}"]
+    texts = [*odd_texts(rng), *AWKWARD * 2, *(prose(rng, 40) for _ in range(50)), *common * 40, None, ""]
     ids = [*range(len(texts) - 4), 0, 0, None, None]
     docs = with_clashes(documents(spark, texts, ids), "digest", "copies", "pair").repartition(3)
     aligned, (expected, pairs) = align_tokenizers(docs, *vocabularies), align_plainly(texts)
