@@ -9,6 +9,7 @@ from rxlake import api
 from rxlake.plans.forecasting.models import Period
 from rxlake.session import build_session
 from rxlake.sources.outputs import write_csv
+from rxlake.sources.scratch import ScratchScope
 
 log = logging.getLogger(__name__)
 
@@ -53,13 +54,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rxlake").setLevel(logging.INFO)
     try:
-        result = getattr(api, name)(build_session(f"rxlake {name}"), data_dir, **options)
-        if not save:
-            result.show(show, truncate=40)
-        elif save.endswith(".csv"):
-            write_csv(result, save)
-        else:
-            result.write.parquet(save)
+        with ScratchScope():
+            result = getattr(api, name)(build_session(f"rxlake {name}"), data_dir, **options)
+            if not save:
+                result.show(show, truncate=40)
+            elif save.endswith(".csv"):
+                write_csv(result, save)
+            else:
+                result.write.parquet(save)
     except Exception:
         log.exception("%s failed", name)
         return 1

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.operators.lookup import Lookup, size_in_bytes
-from rxlake.sources.scratch import materialize_and_measure
+from rxlake.sources.scratch import materialize_and_measure, releases_scratch
 
 # Task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -20,6 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _EDGES_AT_ONCE = 500_000
 
 
+@releases_scratch
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow `source` -> `target` links, one per source, to the first node that has no link.
 
@@ -59,6 +60,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     )
 
 
+@releases_scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `node` of undirected text edges (`a`, `b`) with a `component`, which is one of its members.
 

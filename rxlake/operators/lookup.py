@@ -14,6 +14,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 # Every salt needs its own copy of the lookup. Beyond the fewest salts, the copies stay below this size together.
 _COPIES_LIMIT = 64 * 2**30
 _FEWEST_SALTS = 4
+_HASHED_BYTES_PER_TASK = 16 * 2**20
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -47,9 +48,11 @@ class Lookup:
         settings = self.table.sparkSession.conf
         if self.size_bytes <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
             return rows.join(F.broadcast(self.table), list(self.keys), how)
-        if not self.common_keys:
-            return rows.join(self.table.hint("shuffle_hash"), list(self.keys), how)
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        if not self.common_keys:
+            # A hash join spares the rows a sort, but cannot spill, so a task's share of the lookup has to be small.
+            strategy = "shuffle_hash" if self.size_bytes <= partitions * _HASHED_BYTES_PER_TASK else "merge"
+            return rows.join(self.table.hint(strategy), list(self.keys), how)
         salts = max(min(partitions // 3, _COPIES_LIMIT // max(self.size_bytes, 1)), _FEWEST_SALTS)
         # The partition number separates even identical rows, and a retried task gets the same one again.
         salted = rows.withColumn("lookup_salt", F.spark_partition_id() % salts)

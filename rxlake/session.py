@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
@@ -35,12 +36,12 @@ def build_session(app_name: str = "rxlake", settings: Mapping[str, str] | None =
     return spark
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
-    """Submit independent actions at once so that they share the cluster; results come back in order."""
-    if len(actions) < 2:
+def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = MAX_CONCURRENT_ACTIONS) -> list:
+    """Submit independent actions, so many `at_once`, to share the cluster; results come back in order."""
+    if min(len(actions), at_once) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(min(len(actions), MAX_CONCURRENT_ACTIONS)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(min(len(actions), at_once)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

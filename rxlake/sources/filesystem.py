@@ -43,6 +43,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, in a form that means the same from any working folder."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """A full path as Spark writes it in `_metadata.file_path`."""
     return _locate(spark, path)[1].toUri().toString()
@@ -119,3 +125,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system.mkdirs(location.getParent())
     if not system.rename(_locate(spark, source)[1], location):
         raise OSError(f"could not move {source} to {target}")
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Remove a scratch table that this run has made. Paths that a caller or the data names are never given here."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)

@@ -2,9 +2,12 @@
 
 A result that is read several times, or that an iteration builds on, is written there once. It then outlives any
 executor, its lineage is cut, and Spark plans the next step from its true size.
+
+A table belongs to the `ScratchScope` in which it was made, and is removed when nothing in it has use for it any more.
 """
 
 import atexit
+import logging
 import re
 import shutil
 import tempfile
@@ -12,13 +15,23 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from rxlake.sources import filesystem
+
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
+
+_SOURCES_WITHOUT_FILES = ("LocalRelation", "Range", "OneRowRelation", "CTERelationRef")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +54,73 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/rxlake-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+def folders_read_by(frame: DataFrame) -> set[str] | None:
+    """The names of the files and folders in the plan and its subqueries; None if a source, like an RDD, hides them."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(number) for number in range(sequence.size())]
+
+    plan, names = frame._jdf.queryExecution().analyzed(), set()
+    for part in (plan, *items(plan.subqueriesAll())):
+        for source in items(part.collectLeaves()):
+            kind = source.nodeName()
+            if kind == "LogicalRelation" and source.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                names.update(path.getName() for path in items(source.relation().location().rootPaths()))
+            elif kind not in _SOURCES_WITHOUT_FILES:
+                return None
+    return names
+
+
+class ScratchScope:
+    """The lifetime of the tables that `materialize` makes inside a `with` block, `run_together` included.
+
+    When the block ends, also by an error, they are removed. Only those that `hand_on` was told of stay, and pass to
+    the enclosing scope. Outside of every scope, tables stay until the shared folder is cleared. No path is ever
+    removed but the new one that `materialize` chose and wrote in this scope.
+    """
+
+    def __init__(self):
+        self.tables: dict[str, SparkSession] = {}
+        self._results: list[DataFrame] = []
+
+    def __enter__(self) -> "ScratchScope":
+        self._entry = _scope.set(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        _scope.reset(self._entry)
+        self.keep_only()
+        if enclosing := _scope.get():
+            enclosing.tables.update(self.tables)
+
+    def hand_on(self, result: DataFrame) -> DataFrame:
+        """Let the tables that the result reads outlive the scope, and return it."""
+        self._results.append(result)
+        return result
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove now the scope's tables that neither these nor its results read, such as an iteration's last step."""
+        read = [folders_read_by(frame) for frame in (*needed, *self._results)] if self.tables else []
+        if None in read:
+            return
+        for path in [path for path in self.tables if not any(path.rpartition("/")[2] in names for names in read)]:
+            try:
+                filesystem.remove_tree(self.tables.pop(path), path)
+            except Py4JError as error:
+                log.warning("could not release %s: %s", path, error)
+
+
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job or operator remove its intermediate tables when it returns, but for those that its result reads."""
+
+    @wraps(job)
+    def in_own_scope(*arguments, **options) -> DataFrame:
+        with ScratchScope() as scope:
+            return scope.hand_on(job(*arguments, **options))
+
+    return in_own_scope
+
+
 def write_and_measure(frame: DataFrame, write: Callable[[DataFrame], None], **measures: Column) -> dict[str, Any]:
     """Write the rows and return the given aggregates over them, taken in the same pass."""
     if not measures:
@@ -59,7 +139,10 @@ def write_and_read(frame: DataFrame, path: str, **measures: Column) -> tuple[Dat
 
 def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, also returning aggregates over the rows at no extra pass."""
-    return write_and_read(frame, scratch_path(frame.sparkSession, "table"), **measures)
+    path = scratch_path(frame.sparkSession, "table")
+    if scope := _scope.get():
+        scope.tables[path] = frame.sparkSession
+    return write_and_read(frame, path, **measures)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
