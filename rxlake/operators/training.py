@@ -1,14 +1,31 @@
-"""Making model training repeatable."""
+"""Laying out training rows, and adding up what tasks learn from them, cheaply and the same way in every run."""
 
 import math
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_SEED = 42
 
 PARTITION_ROWS_SETTING = "spark.rxlake.trainingRowsPerPartition"
 DEFAULT_PARTITION_ROWS = 4_000
+# What a partition sends during a whole fit should be at most this many times its own size.
+SUMMARY_RATIO = 1.5
+LARGEST_PARTITION_BYTES = 2**29
+
+# No task, and not the driver either, adds up the sums of more tasks than this.
+FAN_IN = 16
+_SUMS_PER_ROW = 2**15
+_SUMS = "task int, offset long, sums array<double>"
 
 
 class TrainingSet:
@@ -18,14 +35,65 @@ class TrainingSet:
         self.rows, self.key = rows, list(key)
         self.count = rows.count() if count is None else count
 
-    def in_stable_order(self, *columns: str) -> DataFrame:
+    def partitions(self, numbers_per_row: int = 1, summary_bytes: int = 0) -> int:
+        """Into how many partitions to cut the rows, if each will send `summary_bytes` however few rows it holds.
+
+        Tree learners send a histogram for every node from every partition, so small partitions multiply the shuffle.
+        They are made large enough to keep it within `SUMMARY_RATIO` times the data, as far as a task can hold them,
+        and have at least about as many rows as `spark.rxlake.trainingRowsPerPartition` says.
+        """
+        least_rows = int(self.rows.sparkSession.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS)))
+        size = self.count * numbers_per_row * 8
+        affordable = math.floor(SUMMARY_RATIO * size / summary_bytes) if summary_bytes else self.count
+        return max(1, min(math.ceil(self.count / least_rows), affordable), math.ceil(size / LARGEST_PARTITION_BYTES))
+
+    def in_stable_order(self, *columns: str, partitions: int | None = None) -> DataFrame:
         """The key and the given columns, laid out in a way that depends only on the rows themselves.
 
         MLlib draws its random numbers per partition and row, so a seed alone would not give the same model on
-        another cluster, after a lost executor, or when unrelated rows change. A partition has about as many rows
-        as `spark.rxlake.trainingRowsPerPartition` says.
+        another cluster, after a lost executor, or when unrelated rows change.
         """
-        per_partition = int(self.rows.sparkSession.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS)))
-        partitions = max(1, math.ceil(self.count / per_partition))
         rows = self.rows.select(*dict.fromkeys([*self.key, *columns]))
-        return rows.repartition(partitions, *self.key).sortWithinPartitions(*self.key)
+        return rows.repartition(partitions or self.partitions(), *self.key).sortWithinPartitions(*self.key)
+
+    def draw(self, columns: Sequence[str], count: int, seed: int) -> np.ndarray:
+        """A row of values for each column, from at most `count` rows that the seed and their keys select."""
+        shuffled = self.rows.orderBy(F.xxhash64(F.lit(seed), *self.key))
+        return np.array(shuffled.select(*columns).limit(count).toArrow().columns, float)
+
+
+def sum_in_order(
+    rows: DataFrame, partitions: int, summarise: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
+    """The sum of the `size` numbers that `summarise` makes of each batch of rows in stable order.
+
+    The partitions' sums are added in levels, `FAN_IN` neighbours at a time and always in the order of their numbers.
+    So no task's input grows with the number of partitions, and the total is the same to the last bit in every run.
+    """
+    sums = rows.mapInArrow(partial(_summarise_partition, summarise=summarise, size=size), _SUMS)
+    while partitions > FAN_IN:
+        partitions = math.ceil(partitions / FAN_IN)
+        neighbours = sums.repartitionById(partitions, F.floor(F.col("task") / FAN_IN).cast("int"))
+        sums = neighbours.sortWithinPartitions("task").mapInArrow(lambda parts: _as_rows(_add_up(parts, size)), _SUMS)
+    return _add_up(sums.toArrow().sort_by("task").to_batches(), size)
+
+
+def _summarise_partition(
+    batches: Iterator[pa.RecordBatch], summarise: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> Iterator[pa.RecordBatch]:
+    return _as_rows(sum(map(summarise, batches), np.zeros(size)))
+
+
+def _as_rows(sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    offsets = np.arange(0, len(sums), _SUMS_PER_ROW)
+    task = np.full(len(offsets), TaskContext.get().partitionId(), np.int32)
+    pieces = pa.ListArray.from_arrays(np.append(offsets, len(sums)), sums)
+    yield pa.record_batch({"task": task, "offset": offsets, "sums": pieces})
+
+
+def _add_up(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
+    total = np.zeros(size)
+    for batch in batches:
+        for offset, piece in zip(batch["offset"].to_pylist(), batch["sums"]):
+            total[offset : offset + len(piece)] += piece.values.to_numpy()
+    return total

@@ -1,38 +1,49 @@
-"""Tree ensembles honour their settings, find their own size, and survive being saved."""
+"""Tree ensembles honour their settings, find their own size without refitting, and survive being saved."""
 
 from dataclasses import replace
 
 import numpy as np
+import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressor
 
-from rxlake.operators import trees
-from rxlake.operators.training import PARTITION_ROWS_SETTING, TrainingSet
-from rxlake.operators.trees import TreeModel, TreeSettings, choose_size, fit_trees
+from rxlake.operators import training as layout
+from rxlake.operators.training import PARTITION_ROWS_SETTING, TrainingSet, sum_in_order
+from rxlake.operators.trees import ensembles, robust_boosting
+from rxlake.operators.trees.ensembles import TreeModel, choose_size, fit_trees, histogram_bytes
+from rxlake.operators.trees.settings import GRADIENT_BOOSTING, RANDOM_FOREST, RANDOMIZED_TREES, TreeSettings
+from rxlake.plans.forecasting.models import MEMBERS
 from rxlake.sources.scratch import materialize
 from rxlake.sources.tables import small_table
 
 FEATURES = ["x", "noise"]
-BOOSTED = TreeSettings(trees.GRADIENT_BOOSTING, max_depth=1, min_samples_leaf=5, learning_rate=0.3)
-RANDOMIZED = TreeSettings(trees.RANDOMIZED_TREES, max_depth=5, min_samples_leaf=5, n_estimators=40)
+FOREST = TreeSettings(RANDOM_FOREST, max_depth=3, min_samples_leaf=5, max_features=0.5)
+BOOSTED = TreeSettings(GRADIENT_BOOSTING, max_depth=1, min_samples_leaf=5, learning_rate=0.3)
+HUBER = replace(BOOSTED, loss="huber", alpha=0.9)
+RANDOMIZED = TreeSettings(RANDOMIZED_TREES, max_depth=5, min_samples_leaf=5, n_estimators=40)
 
 
-def examples(spark, seed, label_of):
-    x, noise = np.random.default_rng(seed).uniform(-1, 1, (2, 600))
-    rows = zip(range(600), x, noise, label_of(x), 1 + x**2)
+def examples(spark, seed, label_of, count=600):
+    x, noise = np.random.default_rng(seed).uniform(-1, 1, (2, count))
+    rows = zip(range(seed * count, (seed + 1) * count), x, noise, label_of(x), 1 + x**2)
     schema = "id long, x double, noise double, label double, weight double"
     return TrainingSet(materialize(small_table(spark, rows, schema).coalesce(1)), ["id"])
 
 
-def test_every_randomized_tree_has_cuts_of_its_own_and_all_rows(spark, tmp_path, configure):
+def test_every_randomized_tree_has_cuts_of_its_own_and_all_rows(spark, tmp_path, configure, monkeypatch):
     configure(PARTITION_ROWS_SETTING, "250")
+    monkeypatch.setattr(layout, "SUMMARY_RATIO", 10**6)
+    monkeypatch.setattr(ensembles, "BATCH_TREES", 25)
     training, held_out = examples(spark, 1, np.abs), examples(spark, 2, np.abs)
     assert training.in_stable_order().rdd.getNumPartitions() == 3
     model = fit_trees(training, FEATURES, RANDOMIZED, seed=3)
-    assert len(set(model.ensemble.cut[:40])) > 35 and model.importances()["x"] > 0.9
+    (trees,) = model.parts
+    assert len(set(trees.cut[np.unique(trees.tree, return_index=True)[1]])) > 35 and model.importances()["x"] > 0.9
 
     rows = training.rows.toPandas()
-    for leaves in model.ensemble.leaves(rows[FEATURES].to_numpy()):
+    for leaves in trees.leaves(rows[FEATURES].to_numpy()):
         means = (rows.label * rows.weight).groupby(leaves).sum() / rows.weight.groupby(leaves).sum()
-        np.testing.assert_allclose(model.ensemble.value[means.index], means)
+        np.testing.assert_allclose(trees.value[means.index], means)
         assert rows.groupby(leaves).size().min() >= 5
 
     model.save(spark, str(tmp_path))
@@ -40,17 +51,116 @@ def test_every_randomized_tree_has_cuts_of_its_own_and_all_rows(spark, tmp_path,
     assert predicted.a.equals(predicted.b) and (predicted.a - predicted.label).abs().mean() < 0.12
 
 
-def test_the_size_grows_while_validation_gains_and_stops_when_it_does_not(spark, monkeypatch):
-    monkeypatch.setitem(trees.FIRST_SIZES, trees.GRADIENT_BOOSTING, 2)
-    training, settings = examples(spark, 1, np.abs), replace(BOOSTED, max_estimators=7)
-    assert choose_size(training, examples(spark, 2, np.abs), FEATURES, settings, seed=3) == 7
+def test_a_forest_is_the_mean_of_all_trees_of_its_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ensembles, "BATCH_TREES", 4)
+    training = examples(spark, 1, np.abs)
+    model, smaller = (fit_trees(training, FEATURES, FOREST.with_size(size), seed=3) for size in (10, 4))
+    shapes = [[tree.toDebugString.partition("\n")[2] for tree in part.trees] for part in (*model.parts, *smaller.parts)]
+    assert list(map(len, shapes)) == [4, 4, 2, 4] and shapes[0] == shapes[3] != shapes[1]
+
+    model.save(spark, str(tmp_path))
+    row = TreeModel.load(spark, str(tmp_path)).predict(training.rows, "predicted").first()
+    values = [tree.predict(Vectors.dense(row.x, row.noise)) for part in model.parts for tree in part.trees]
+    assert row.predicted == pytest.approx(np.mean(values))
+
+
+@pytest.mark.parametrize("settings", [FOREST, replace(RANDOMIZED, max_depth=2)])
+def test_an_average_is_sized_by_adding_trees_and_says_when_it_may_add_no_more(spark, monkeypatch, caplog, settings):
+    for name, value in {"BATCH_TREES": 2, "FIRST_SIZE": 2, "WORTHWHILE_GAIN": -1}.items():
+        monkeypatch.setattr(ensembles, name, value)
+    grown, grow = [], ensembles._grow_batches
+    monkeypatch.setattr(ensembles, "_grow_batches", lambda *given: grown.extend(given[-1]) or grow(*given))
+    training, held_out = examples(spark, 1, np.abs), examples(spark, 2, np.abs)
+    size = choose_size(training, held_out, FEATURES, replace(settings, max_estimators=6), seed=3)
+    assert grown == list(range(6))
+
+    def error(trees):
+        rows = fit_trees(training, FEATURES, settings.with_size(trees), 3).predict(held_out.rows, "value").toPandas()
+        return np.average((rows.value - rows.label).abs(), weights=rows.weight)
+
+    assert size == min((2, 4, 6), key=error) and ("still improving" in caplog.text) == (size == 6)
+    grown.clear()
+    monkeypatch.setattr(ensembles, "WORTHWHILE_GAIN", 0.9)
+    assert choose_size(training, held_out, FEATURES, settings, seed=3) <= 4 and grown == list(range(4))
+
+
+@pytest.mark.parametrize("settings", MEMBERS)
+@pytest.mark.parametrize("count", [10**6, 10**8, 10**10])
+def test_partitions_are_large_enough_for_their_histograms(spark, settings, count):
+    sent, data_bytes = histogram_bytes(settings.with_size(256), 33, count), count * 35 * 8
+    partitions = TrainingSet(spark.range(0), ["id"], count).partitions(35, sent)
+    assert partitions * sent <= 1.5 * data_bytes and data_bytes / partitions <= layout.LARGEST_PARTITION_BYTES
+    assert partitions >= count // 500_000
+
+
+def test_sums_are_added_a_few_partitions_at_a_time_in_a_fixed_order(spark, monkeypatch):
+    monkeypatch.setattr(layout, "FAN_IN", 3)
+    sums = np.random.default_rng(1).normal(size=(11, 40_000)) * 10.0 ** np.arange(11)[::-1, None]
+    total = sum_in_order(spark.range(11, numPartitions=11), 11, lambda batch: sums[batch["id"][0].as_py()], 40_000)
+    level = list(sums)
+    while len(level) > 1:
+        level = [sum(level[start : start + 3]) for start in range(0, len(level), 3)]
+    assert (total == level[0]).all() and (total != sum(sums)).any()
+
+
+@pytest.mark.parametrize("settings", [BOOSTED, HUBER])
+def test_boosting_stops_within_one_fit_when_validation_no_longer_gains(spark, monkeypatch, caplog, settings):
+    fits, fit, boost = [], GBTRegressor.fit, robust_boosting.boost
+    monkeypatch.setattr(GBTRegressor, "fit", lambda *given: fits.append(1) or fit(*given))
+    monkeypatch.setattr(robust_boosting, "boost", lambda *given: fits.append(1) or boost(*given))
+    training = examples(spark, 1, np.abs)
     assert choose_size(training, examples(spark, 2, lambda x: 1 - np.abs(x)), FEATURES, settings, seed=3) == 1
+    assert "still improving" not in caplog.text
+    assert choose_size(training, examples(spark, 2, np.abs), FEATURES, replace(settings, max_estimators=7), seed=3) == 7
+    assert "still improving at max_estimators, 7 trees" in caplog.text and len(fits) == 2
+
+
+@pytest.mark.parametrize("alpha", [0.1, 0.9])
+def test_each_quantile_step_is_that_of_its_leaf_and_the_sum_finds_the_true_quantile(spark, monkeypatch, alpha):
+    monkeypatch.setattr(robust_boosting, "_STEPS_PER_EPOCH", 8)
+    training = examples(spark, 1, lambda x: x + (x + 1.5) * np.random.default_rng(4).uniform(size=len(x)), 6000)
+    settings = replace(BOOSTED, max_depth=2, min_samples_leaf=50, loss="quantile", alpha=alpha, n_estimators=25)
+    model = fit_trees(training, FEATURES, settings, seed=3)
+    rows, (trees,) = model.predict(training.rows, "predicted").toPandas(), model.parts
+    assert trees.count == 26 and (rows.predicted - rows.x - (rows.x + 1.5) * alpha).abs().mean() < 0.06
+    assert (rows.label < rows.predicted).mean() == pytest.approx(alpha, abs=0.02)
+
+    residuals = rows.label - trees.value[0]
+    for leaves in list(trees.leaves(rows[FEATURES].to_numpy()))[1:]:
+        for leaf, own in residuals.groupby(leaves):
+            exact = np.quantile(own, alpha, weights=rows.weight[own.index], method="inverted_cdf")
+            assert trees.value[leaf] / 0.3 == pytest.approx(exact, rel=0.06, abs=0.005)
+        residuals -= trees.value[leaves]
+
+
+def test_robust_losses_withstand_keying_errors_that_ruin_least_squares(spark):
+    training = examples(spark, 1, lambda x: np.abs(x) + 10**6 * (np.arange(len(x)) % 40 == 0))
+
+    def error(settings):
+        model = fit_trees(training, FEATURES, replace(settings, max_depth=2, n_estimators=12), seed=3)
+        rows = model.predict(training.rows, "predicted").toPandas()
+        return (rows.predicted - rows.x.abs()).abs().mean()
+
+    assert max(error(HUBER), error(replace(BOOSTED, loss="absolute"))) < 0.1 and error(BOOSTED) > 1000
 
 
 def test_sampling_and_pruning_settings_reach_the_learner(spark):
-    settings = TreeSettings(trees.RANDOM_FOREST, 3, 5, 0.5, 2, subsample=0.7, bootstrap=False, min_impurity_decrease=9)
+    settings = TreeSettings(RANDOM_FOREST, 3, 5, 0.5, 2, subsample=0.7, bootstrap=False, min_impurity_decrease=9)
     training = examples(spark, 1, np.abs)
-    forest = fit_trees(training, FEATURES, settings, seed=3).ensemble
+    (forest,) = fit_trees(training, FEATURES, settings, seed=3).parts
     assert (forest.getSubsamplingRate(), forest.getBootstrap(), forest.totalNumNodes) == (0.7, False, 2)
     stumps = fit_trees(training, FEATURES, replace(RANDOMIZED, min_impurity_decrease=9), seed=3)
     assert stumps.importances() == {"x": 0, "noise": 0}
+
+    deep = {"max_depth": 20, "min_samples_leaf": 1, "max_leaf_nodes": 6, "n_estimators": 1}
+    (forest,) = fit_trees(training, FEATURES, replace(FOREST, bootstrap=False, **deep), seed=3).parts
+    (randomized,) = fit_trees(training, FEATURES, replace(RANDOMIZED, **deep), seed=3).parts
+    assert 3 <= forest.totalNumNodes <= 11 and 3 <= len(randomized.tree) <= 11
+
+
+@pytest.mark.parametrize(
+    "wrong", [{"kind": "Jungle"}, {"loss": "cubic"}, {"loss": "quantile"}, {"kind": RANDOM_FOREST, "loss": "absolute"}]
+)
+def test_impossible_settings_are_refused(wrong):
+    with pytest.raises(ValueError):
+        replace(BOOSTED, **wrong)
