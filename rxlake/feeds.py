@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 
 PLACE = ("region_name", "region_code", "icb_name", "icb_code")
 MEASURES = ("quantity", "items", "total_quantity", "adqusage", "nic", "actual_cost")
+COSTS = ("nic", "actual_cost")
 
 FACT_KEY = ("year_month", *PLACE, "vmp_amp", "vmp_amp_type")
 FACT_MEASURES = ("quantity", "items", "total_quantity", "nic", "actual_cost")
