@@ -55,7 +55,8 @@ def is_blank(text: ColumnOrName) -> Column:
 def null_if_token(text: ColumnOrName, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """Null where the text is exactly one of `tokens`, otherwise the text as written."""
     text = column(text)
-    return F.when(~text.isin(*tokens), text)
+    # `isin` is compiled to a branch per token, which for a dozen columns makes a method too large for the JIT.
+    return F.when(~F.array_contains(F.lit(list(tokens)), text), text)
 
 
 def clean_code(code: ColumnOrName) -> Column:

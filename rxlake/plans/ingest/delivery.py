@@ -5,7 +5,7 @@ about each file from the same pass.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 from rxlake.feeds import MEASURES, Feed
 from rxlake.functions.headers import position_of
 from rxlake.functions.months import file_period
+from rxlake.functions.numbers import sum_where
 from rxlake.functions.text import file_name, matches_glob
 from rxlake.operators.frames import require_columns
+from rxlake.operators.lookup import Lookup
 from rxlake.operators.ordering import joined
-from rxlake.sources import delimited
-from rxlake.sources.csv_folder import TORN, CsvFolder
+from rxlake.sources import delimited, filesystem
+from rxlake.sources.csv_folder import BAD_BYTES, LEADING_QUOTE, LIKE_HEADER, OPEN_QUOTE, CsvFiles, has_mark
 from rxlake.sources.scratch import materialize
-from rxlake.sources.tables import has_table
+from rxlake.sources.tables import has_table, small_table
+
+# What tells one state of a landed file from another.
+FILE_STATE = ("size", "modified_at", "checksum")
+FILE_STATE_SCHEMA = "path string, size long, modified_at timestamp, checksum string"
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 # Takes records with the feed's columns, all `cells` if they come from files, and a `record_count` of 1. The result
 # must keep the columns that the second argument names, and must still add up to the same `record_count` for them.
@@ -28,7 +36,10 @@ Reduction = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 class Delivery(NamedTuple):
-    """A feed's `files` (`path`, `header`, `problem`, `raw_row_count`) and the reduced `rows` of the readable ones."""
+    """A feed's `files` (`path`, `header`, `problem`, `raw_row_count`) and the reduced `rows` of the readable ones.
+
+    Landed files also have their `FILE_STATE`.
+    """
 
     feed: Feed
     files: DataFrame
@@ -92,43 +103,82 @@ def from_lines(lines: DataFrame, feed: Feed, reduce: Reduction) -> Delivery:
     return Delivery(feed, files, reduce(lines.withColumn("record_count", F.lit(1)), []))
 
 
-def from_file_table(files: DataFrame, feed: Feed, reduce: Reduction) -> Delivery:
-    """The feed's files in a table of `path` and binary `content`, each read by its own header."""
-    opened = delimited.open_files(files.where(matches_glob(file_name("path"), feed.file_glob)), ",")
-    about = F.struct("header", "problem").alias("about")
-    records = delimited.read_records(opened, "path", about, *_positions(feed), with_headers=True)
-    # What is known about a file travels on its header row, which is thereby a group of its own.
-    records = records.withColumn("about", F.when(F.col("record_no") == 0, F.col("about")))
-    reduced = materialize(reduce(_with_values(records, feed), ["path", "about"]))
-    described = reduced.where(F.col("about").isNotNull()).select("path", "about.*")
-    return _counted(feed, described, reduced.where(F.col("about").isNull()).drop("about"))
-
-
-def from_folder(spark: SparkSession, folder: str, feed: Feed, reduce: Reduction) -> Delivery:
-    """The feed's CSV files, of any size, anywhere under a folder, each read by its own header."""
-    source = CsvFolder(spark, folder, feed.file_glob)
-
-    def read(paths: Sequence[str], whole: bool) -> DataFrame:
-        records = source.read_records(paths, *_positions(feed), whole=whole)
-        return materialize(reduce(_with_values(records, feed), ["path", "problem"]))
-
-    reduced = read(source.readable, whole=False)
-    if torn := [row.path for row in reduced.where(F.col("problem") == TORN).select("path").distinct().collect()]:
-        reduced = reduced.where(~F.col("path").isin(torn)).unionByName(read(torn, whole=True))
-    # One record that is not UTF-8 makes its whole file unreadable. There is at most one such row per file.
-    faults = F.broadcast(
-        reduced.where(F.col("problem").isNotNull()).select("path", F.col("problem").alias("fault")).distinct()
-    )
-    described = source.files.join(faults, "path", "left").select(
-        "path",
-        F.when(F.col("fault").isNull(), F.col("header")).alias("header"),
-        F.coalesce("problem", "fault").alias("problem"),
-    )
-    return _counted(feed, described, reduced.drop("problem").join(faults, "path", "left_anti"))
-
-
-def landed_files(spark: SparkSession, base_dir: str) -> Callable[[Feed, Reduction], Delivery]:
-    """How to read a feed's files: from the folder's `feed_files` table if it has one, else from the folder itself."""
-    if has_table(spark, base_dir, "feed_files"):
-        return partial(from_file_table, spark.read.parquet(f"{base_dir}/feed_files.parquet"))
-    return partial(from_folder, spark, str(base_dir))
+class FileTable:
+    """Landed files as rows of `path`, `modified_at` and binary `content`. `location` is the folder of the table."""
+
+    def __init__(self, files: DataFrame, location: str = ""):
+        self.files, self.location = files, location
+
+    def _of_feed(self, feed: Feed) -> DataFrame:
+        files = self.files.where(matches_glob(file_name("path"), feed.file_glob))
+        return files.withColumns({"size": F.octet_length("content").cast("long"), "checksum": F.sha2("content", 256)})
+
+    def listing(self, feed: Feed) -> DataFrame:
+        """The `path` and `FILE_STATE` of the feed's files."""
+        return self._of_feed(feed).select("path", *FILE_STATE)
+
+    def read(self, feed: Feed, reduce: Reduction, only: DataFrame | None = None) -> Delivery:
+        """The feed's files, or those with a `path` in `only`, each read by its own header."""
+        files = self._of_feed(feed)
+        if only is not None:
+            files = Lookup.measure(only.select("path"), ["path"], common_keys=False).attach(files, "left_semi")
+        about = F.struct("header", "problem", *FILE_STATE).alias("about")
+        opened = delimited.open_files(files, ",")
+        records = delimited.read_records(opened, "path", about, *_positions(feed), with_headers=True)
+        # What is known about a file travels on its header row, which is thereby a group of its own.
+        records = records.withColumn("about", F.when(F.col("record_no") == 0, F.col("about")))
+        reduced = materialize(reduce(_with_values(records, feed), ["path", "about"]))
+        described = reduced.where(F.col("about").isNotNull()).select("path", "about.*")
+        return _counted(feed, described, reduced.where(F.col("about").isNull()).drop("about"))
+
+
+class FileFolder:
+    """Landed CSV files, of any size, anywhere under a folder.
+
+    It is listed once, before anything is read, so a file that changes meanwhile is seen as changed by the next run.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark, self.location = spark, location
+        self._entries = filesystem.list_files(spark, location)
+
+    def listing(self, feed: Feed) -> DataFrame:
+        """The `path` and `FILE_STATE` of the feed's files. They have no `checksum`, which would mean reading them."""
+        entries = (entry for entry in self._entries if entry.matches(feed.file_glob))
+        rows = [(path, size, _EPOCH + timedelta(milliseconds=modified), None) for path, size, modified in entries]
+        return small_table(self.spark, rows, FILE_STATE_SCHEMA)
+
+    def read(self, feed: Feed, reduce: Reduction, only: DataFrame | None = None) -> Delivery:
+        """The feed's files, or those with a `path` in `only`, each read by its own header."""
+        listing, path = self.listing(feed), F.col("path")
+        source = CsvFiles(self.spark, [file.path for file in (only or listing).select(path).collect()])
+        lines = materialize(reduce(_with_values(source.read_lines(*_positions(feed)), feed), ["path", "marks"]))
+        headers = sum_where(has_mark(LIKE_HEADER), "record_count").alias("headers")
+        scanned = lines.where(F.col("marks") > 0).groupBy(path).agg(F.bit_or("marks").alias("marks"), headers).collect()
+        unreadable = {file.path for file in scanned if file.marks & BAD_BYTES}
+        # A line that repeats the header is a record, but only a read from the file's start can tell the two apart.
+        irregular = {file.path for file in scanned if file.marks & OPEN_QUOTE or file.headers != 1} - unreadable
+
+        rows = lines.where(~has_mark(LIKE_HEADER) & ~path.isin([*unreadable, *irregular])).drop("marks")
+        if irregular:
+            leading_quotes = [file.path for file in scanned if file.marks & LEADING_QUOTE]
+            records = source.read_whole(sorted(irregular), leading_quotes, *_positions(feed))
+            rows = rows.unionByName(materialize(reduce(_with_values(records, feed), ["path"])))
+        described = source.files.join(listing, "path").select(
+            path,
+            F.when(~path.isin(list(unreadable)), F.col("header")).alias("header"),
+            F.when(path.isin(list(unreadable)), delimited.NOT_UTF8).otherwise(F.col("problem")).alias("problem"),
+            *FILE_STATE,
+        )
+        return _counted(feed, described, rows)
+
+
+Landing = FileTable | FileFolder
+
+
+def landed_files(spark: SparkSession, base_dir: str) -> Landing:
+    """The files of the folder's `feed_files` table if it has one, else those of the folder itself."""
+    location = filesystem.full_path(spark, str(base_dir))
+    if has_table(spark, location, "feed_files"):
+        return FileTable(spark.read.parquet(f"{location}/feed_files.parquet"), location)
+    return FileFolder(spark, location)

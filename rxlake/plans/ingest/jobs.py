@@ -1,21 +1,22 @@
 """The ingest jobs: check landed files, sum each feed, store the aggregate, and leave an audit trail."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.errors import MissingColumnsError, MissingInputError
-from rxlake.feeds import EPD, FEED_NAMES, FEEDS, MEASURES, PCA, SCMD, Feed, feeds_named
+from rxlake.feeds import EPD, FEEDS, MEASURES, PCA, SCMD, Feed
 from rxlake.functions.numbers import or_zero, to_number
 from rxlake.functions.text import is_blank, null_if_token
 from rxlake.operators.ordering import EXAMPLE_COUNT, joined
-from rxlake.plans.ingest.aggregate import COMMON_SCHEMA, conform, stack_aggregates, with_all_measures
-from rxlake.plans.ingest.delivery import Delivery, Reduction, count_records, from_lines, header_or_empty, landed_files
+from rxlake.plans.ingest.aggregate import conform, with_all_measures
+from rxlake.plans.ingest.delivery import Delivery, count_records, from_lines, header_or_empty, landed_files
 from rxlake.session import map_together
 from rxlake.sources.outputs import OutputFolder, by_month
+from rxlake.sources.scratch import releases_scratch
 from rxlake.sources.tables import small_table, table_signatures
 
 NO_PERIOD = "000000"
@@ -53,32 +54,36 @@ def aggregate_table(feed: Feed) -> str:
     return f"{feed.name}_aggregate"
 
 
-def ingest(
-    read: Callable[[Feed, Reduction], Delivery], feed: Feed, output: OutputFolder, origin: Mapping[str, str]
-) -> Ingested:
-    """Audit the delivered files, store their aggregate as `FEED_first_last_agg`, and add the run to the ledger."""
-
-    def sum_by_key(records: DataFrame, by: Sequence[str]) -> DataFrame:
-        return conform(records, feed, *by, "record_count").groupBy(*by, *feed.keys).agg(
-            *(F.sum(name).alias(name) for name in feed.measures), F.sum("record_count").alias("record_count")
-        )
-
-    delivery = read(feed, sum_by_key)
-    files = output.append_log(
-        "file_audit",
-        delivery.audit(),
-        count=F.count("*"),
-        rows=F.sum("raw_row_count"),
-        first=F.min("period"),
-        last=F.max("period"),
+def sum_by_key(feed: Feed, records: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `Reduction` of a feed's records to the sums of its measures per key."""
+    return conform(records, feed, *by, "record_count").groupBy(*by, *feed.keys).agg(
+        *(F.sum(name).alias(name) for name in feed.measures), F.sum("record_count").alias("record_count")
     )
-    if not files["count"]:
-        raise MissingInputError(f"feed {feed.name} has no input")
+
+
+def summed(sums: DataFrame, feed: Feed) -> DataFrame:
+    """The aggregate that rows from `sum_by_key` add up to."""
+    totals = sums.groupBy(*feed.keys).agg(*(F.sum(name).alias(name) for name in feed.measures))
+    return with_all_measures(totals, feed.keys, MEASURES)
+
+
+def file_summary(records: Column, period: Column) -> dict[str, Column]:
+    """Aggregates over a feed's files: their `count`, their `rows`, and their `first` and `last` period."""
+    return {"count": F.count("*"), "rows": or_zero(F.sum(records)), "first": F.min(period), "last": F.max(period)}
+
+
+def store_aggregate(
+    feed: Feed,
+    aggregate: DataFrame,
+    files: Mapping[str, Any],
+    output: OutputFolder,
+    origin: Mapping[str, str],
+    beside: Mapping[str, DataFrame] | None = None,
+) -> Ingested:
+    """Store an aggregate, prepared with `by_month`, as `FEED_first_last_agg`; add its `file_summary` to the ledger."""
     first, last = files["first"] or NO_PERIOD, files["last"] or NO_PERIOD
-    sums = delivery.rows.groupBy(*feed.keys).agg(*(F.sum(name).alias(name) for name in feed.measures))
-    aggregate = by_month(with_all_measures(sums, feed.keys, MEASURES))
     stem = f"{feed.name}_{first}_{last}_agg"
-    saved = output.save(aggregate_table(feed), aggregate, stem, monthly=True, origin=origin)
+    saved = output.save(aggregate_table(feed), aggregate, stem, monthly=True, origin=origin, beside=beside)
     record = LedgerRecord(
         feed.name, first, last, files["count"], files["rows"], saved.row_count, saved.csv_path, saved.parquet_path
     )
@@ -87,13 +92,22 @@ def ingest(
     return Ingested(saved.rows, record)
 
 
+def ingest_lines(lines: DataFrame, feed: Feed, output: OutputFolder, origin: Mapping[str, str]) -> Ingested:
+    """Audit the files that a table of lines came from, and store its aggregate."""
+    delivery = from_lines(lines, feed, partial(sum_by_key, feed))
+    files = output.append_log("file_audit", delivery.audit(), **file_summary(F.col("raw_row_count"), F.col("period")))
+    if not files["count"]:
+        raise MissingInputError(f"feed {feed.name} has no input")
+    return store_aggregate(feed, by_month(summed(delivery.rows, feed)), files, output, origin)
+
+
 def ingest_table(spark: SparkSession, data_dir: str, feed: Feed, out_dir: str | None = None) -> DataFrame:
     """Ingest one feed from its table of lines and return the stored aggregate. Fails if there are no lines."""
     origin = table_signatures(spark, data_dir, [feed.table])
     if feed.table not in origin:
         raise MissingInputError(f"table {feed.table} is not in {data_dir}")
-    read = partial(from_lines, spark.read.parquet(f"{data_dir}/{feed.table}.parquet"))
-    return ingest(read, feed, OutputFolder(spark, out_dir), origin).aggregate
+    lines = spark.read.parquet(f"{data_dir}/{feed.table}.parquet")
+    return ingest_lines(lines, feed, OutputFolder(spark, out_dir), origin).aggregate
 
 
 def ingest_epd(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,52 +125,10 @@ def ingest_scmd(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return ingest_table(spark, data_dir, SCMD, out_dir)
 
 
-def _ingest_landed(base_dir: str, feeds: Sequence[str], output: OutputFolder) -> dict[Feed, Ingested]:
-    """Ingest the feeds side by side. A feed that fails is logged; the error is raised only if none succeeds."""
-    read = landed_files(output.spark, base_dir)
-
-    def attempt(feed: Feed) -> Ingested | Exception:
-        try:
-            return ingest(read, feed, output, {f"{feed.name} files": output.run_id})
-        except Exception as error:
-            output.report_failed_feed(feed.name, error)
-            return error
-
-    chosen = feeds_named(feeds)
-    outcomes = dict(zip(chosen, map_together(output.spark, attempt, chosen)))
-    ingested = {feed: outcome for feed, outcome in outcomes.items() if isinstance(outcome, Ingested)}
-    faults = [outcome for outcome in outcomes.values() if not isinstance(outcome, (Ingested, MissingInputError))]
-    if faults and not ingested:
-        raise faults[0]
-    return ingested
-
-
-def ingest_feed_files(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None, feeds: Sequence[str] = FEED_NAMES
-) -> DataFrame:
-    """Ingest the landed monthly CSV files of the chosen feeds and return their stored aggregates as one table.
-
-    Columns may be reordered, renamed, added or missing from file to file. A feed without files, or one that fails,
-    is recorded in the `feed_failures` log and does not stop the others.
-    """
-    ingested = _ingest_landed(base_dir, feeds, OutputFolder(spark, out_dir))
-    if not ingested:
-        return small_table(spark, [], COMMON_SCHEMA)
-    return stack_aggregates({feed: result.aggregate for feed, result in ingested.items()})
-
-
-def ingest_run_ledger(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None, feeds: Sequence[str] = FEED_NAMES
-) -> DataFrame:
-    """Ingest the landed files and return what this run added to the ledger: periods, rows in and out, and paths."""
-    output = OutputFolder(spark, out_dir)
-    records = [result.record for result in _ingest_landed(base_dir, feeds, output).values()]
-    return output.stamp(small_table(spark, records, LEDGER_SCHEMA))
-
-
+@releases_scratch
 def feed_file_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log and return the period, record count and schema drift of every landed feed file, without ingesting it."""
-    read = landed_files(spark, base_dir)
+    read = landed_files(spark, base_dir).read
     output = OutputFolder(spark, out_dir)
     audits = map_together(spark, lambda feed: read(feed, count_records).audit(), FEEDS)
     audit = output.save("file_audit", reduce(DataFrame.unionByName, audits), csv=False).rows
@@ -215,13 +187,14 @@ def _refuse_invalid(checked: DataFrame) -> None:
         raise MissingColumnsError(f"{count} files lack required columns ({names}). The first {len(first)}: {examples}")
 
 
+@releases_scratch
 def required_columns_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Validate the header of every landed feed file, and count its numeric, text and empty columns.
 
     An empty or non-UTF-8 file lacks every column. With `strict`, any invalid file raises `MissingColumnsError`,
     which gives their number and every column that is missing somewhere.
     """
-    read = landed_files(spark, data_dir)
+    read = landed_files(spark, data_dir).read
     per_feed = map_together(spark, lambda feed: check_delivery(read(feed, kinds_of_cells)), FEEDS)
     checked = reduce(DataFrame.unionByName, per_feed)
     if strict:

@@ -24,7 +24,7 @@ from rxlake.plans.lookups.files import (
 from rxlake.session import map_together, run_together
 from rxlake.sources import filesystem
 from rxlake.sources.outputs import OutputFolder
-from rxlake.sources.scratch import write_and_read
+from rxlake.sources.scratch import releases_scratch, write_and_read
 from rxlake.sources.tables import has_table, read_lookup_files, small_table
 
 
@@ -54,6 +54,7 @@ def _workbook_tables(files: DataFrame, output: OutputFolder, loose_headers: bool
     }
 
 
+@releases_scratch
 def import_source_tables(
     spark: SparkSession,
     base_dir: str,
@@ -72,11 +73,11 @@ def import_source_tables(
     All tables are written aside, and take their places only when all are complete. Those of an earlier import are
     kept under `replaced`, so the job can be stopped or run again.
     """
-    output = OutputFolder(spark, out_dir)
+    output, landing = OutputFolder(spark, out_dir), landed_files(spark, base_dir)
     drafts, replaced = output.new_folder("drafts"), output.new_folder("replaced")
 
     def lines_of(feed: Feed) -> DataFrame:
-        delivery = landed_files(spark, base_dir)(feed, lambda rows, by: rows.select(*by, *feed.columns, "record_count"))
+        delivery = landing.read(feed, lambda rows, by: rows.select(*by, *feed.columns, "record_count"))
         output.report_skipped(delivery.files)
         return delivery.rows.select(*feed.columns, file_name("path").alias("source_file"))
 

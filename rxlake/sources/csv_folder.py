@@ -1,137 +1,146 @@
-"""Reading a folder of large comma-separated files whose headers drift, in one pass over each.
+"""Reading large comma-separated files whose headers drift, with Spark's CSV parser.
 
-One Spark CSV read over files with reordered columns would silently swap their values, and it ends records at a bare
-carriage return. So only the headers are read first. The files are then scanned together as lines of text, split over
-tasks, and taken apart by the same expressions as files that are held in a table.
+One plain read over files with reordered columns would silently swap their values. So the headers are read first, and
+every record is parsed into `cells`, from which a job picks by its own file's header.
+
+Files are split over tasks and parsed line by line, which is right unless a quoted field holds a line break. The same
+scan marks such lines, and bytes that are not UTF-8, which the parser would hide. Only a file that turns out to have
+quoted line breaks is read again, in Spark's multi-line mode, which cannot split it.
 """
 
 import csv
 import io
 import re
-import sys
-from collections.abc import Collection, Iterator
-from itertools import chain, groupby, pairwise
-from operator import itemgetter
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
+from collections.abc import Collection, Sequence
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.session import map_together
 from rxlake.sources import filesystem
-from rxlake.sources.delimited import EMPTY, NOT_UTF8, split_fields
+from rxlake.sources.delimited import EMPTY, NOT_UTF8
 from rxlake.sources.tables import small_table
 
-# Task functions travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-TORN = "split inside a quoted field"
+# The bits of a line's `marks`. The last says that some value may truly begin with a quote.
+LIKE_HEADER, OPEN_QUOTE, BAD_BYTES, LEADING_QUOTE = 1, 2, 4, 8
 
 _HEAD_BYTES = 2**16
 _LINE_WITH_CLOSED_QUOTES = r'\A(?:[^"]+|(?<![^,])"(?:[^"]+|"")*+"|(?<=[^,])")*+\z'
-# A line that begins inside quotes and ends inside them, having perhaps closed the field and opened another.
-_STILL_QUOTED = re.compile(rb'(?:[^"]|""|"(?!")[^,]*,(?:(?!")[^,]*,)*")*')
 
 
-class CsvFolder:
-    """The files anywhere under `folder` whose name matches `glob`.
+class _Head(NamedTuple):
+    header: list[str] | None = None
+    first_line: str | None = None
+    problem: str | None = None
+    blank_returns: int = 0
+
+
+class CsvFiles:
+    """Some CSV files, of any size.
 
     `files` has the `path` and `header` of each, or its `problem`. Like Spark's own listing, it grows with the number
     of files and never with their records.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, glob: str):
+    def __init__(self, spark: SparkSession, paths: Sequence[str]):
         self.spark = spark
-        paths = [file.path for file in filesystem.list_files(spark, folder) if file.matches(glob)]
-        heads = map_together(spark, self._read_head, paths)
-        self.readable = [path for path, (_, problem) in zip(paths, heads) if problem is None]
-        rows = [(number, filesystem.as_uri(spark, path), path, *heads[number]) for number, path in enumerate(paths)]
-        self.files = small_table(spark, rows, "file int, uri string, path string, header array<string>, problem string")
+        heads = dict(zip(paths, map_together(spark, self._read_head, paths)))
+        self.readable = [path for path, head in heads.items() if head.problem is None]
+        rows = [(filesystem.as_uri(spark, path), path, *head[:3]) for path, head in heads.items()]
+        self.files = small_table(
+            spark, rows, "uri string, path string, header array<string>, first_line string, problem string"
+        )
+        self._blank_returns = {path: head.blank_returns for path, head in heads.items()}
+        width = max((len(heads[path].header) for path in self.readable), default=1)
+        self._fields = [f"field_{number}" for number in range(width)]
+        self._schema = ", ".join(f"{name} string" for name in self._fields)
 
-    def _read_head(self, path: str, size: int = _HEAD_BYTES) -> tuple[list[str] | None, str | None]:
+    def _read_head(self, path: str, size: int = _HEAD_BYTES) -> _Head:
         head = filesystem.read_bytes(self.spark, path, size)
+        text = head.decode("utf-8-sig", "surrogateescape")
         # Lone carriage returns are part of a field, and are hidden from the parser behind an undecodable character.
-        text = re.sub("\r(?!\n)", "\ud800", head.decode("utf-8-sig", "surrogateescape"))
-        rest = io.StringIO(text, newline="")
+        rest = io.StringIO(re.sub("\r(?!\n)", "\ud800", text), newline="")
         header = next(filter(None, csv.reader(rest)), None)
         if header and re.search("[\udc80-\udcff]", "".join(header)):
-            return None, NOT_UTF8
+            return _Head(problem=NOT_UTF8)
         if len(head) == size and not rest.read(1):
             return self._read_head(path, 2 * size)
-        return ([name.replace("\ud800", "\r") for name in header], None) if header else (None, EMPTY)
+        if not header:
+            return _Head(problem=EMPTY)
+        blank_lines, first_line = re.match(r"((?:\r?\n)*)([^\n]*)", text).groups()
+        names = [name.replace("\ud800", "\r") for name in header]
+        return _Head(names, first_line.removesuffix("\r"), blank_returns=blank_lines.count("\r"))
+
+    def read_lines(self, *carried: Column) -> DataFrame:
+        """A row per non-empty line, headers too: `path`, the `carried` columns of `files`, `cells` and `marks`."""
+        text = self.spark.read.text(list(map(filesystem.escape_pattern, self.readable)), lineSep="\n")
+        value, line = F.col("value"), F.col("line")
+        lines = text.where(~value.isin("", "\r")).select(_file_uri(), _without_return(value).alias("line"))
+        checks = {
+            LIKE_HEADER: line == F.col("first_line"),
+            OPEN_QUOTE: line.contains('"') & ~line.rlike(_LINE_WITH_CLOSED_QUOTES),
+            BAD_BYTES: ~F.is_valid_utf8(line),
+            LEADING_QUOTE: line.contains('"""'),
+        }
+        per_file = self.files.select("uri", "first_line", "path", *carried)
+        parsed = lines.join(F.broadcast(per_file), "uri").select(
+            *per_file.columns[2:],
+            sum(F.when(found, bit).otherwise(0) for bit, found in checks.items()).alias("marks"),
+            F.from_csv(line, self._schema, {"escape": '"', "lineSep": "\n"}).alias("record"),
+            line.contains('"').alias("is_quoted"),
+        )
+        cells = _without_stray_quotes(F.array("record.*"), F.col("is_quoted") & ~has_mark(LEADING_QUOTE))
+        return parsed.withColumn("cells", cells).drop("record", "is_quoted")
 
-    def read_records(self, paths: Collection[str], *carried: Column, whole: bool = False) -> DataFrame:
-        """One row per data record of the files: `path`, the `carried` columns of `files`, `cells` and `problem`.
+    def read_whole(self, paths: Collection[str], leading_quotes: Collection[str], *carried: Column) -> DataFrame:
+        """A row per data record of files with quoted line breaks: `path`, the `carried` columns and `cells`.
 
-        A record that is not UTF-8 has that `problem`. Each task assumes that its part of a file begins outside
-        quotes. If the part before ends inside them, a row says `TORN`, and that file must be read again `whole`,
-        which brings its lines to one task.
+        Only a line feed can be made to end a record here, so a carriage return is taken off the last field afterwards,
+        even in the odd case that it stood inside the quotes.
         """
-        line = F.col("value")
-        part_end = F.col("_metadata.file_block_start") + F.col("_metadata.file_block_length")
-        lines = self.spark.read.text([filesystem.escape_pattern(path) for path in paths], lineSep="\n").select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("part"),
-            (part_end == F.col("_metadata.file_size")).alias("is_last_part"),
-            line.cast("binary").alias("line"),
-            (line.contains('"') & ~line.rlike(_LINE_WITH_CLOSED_QUOTES)).alias("opens"),
-        )
-        # `files` has one short row per file.
-        lines = lines.join(F.broadcast(self.files.select("uri", "file")), "uri", "left").drop("uri")
-        if whole:
-            ordered = lines.withColumn("place", F.monotonically_increasing_id()).repartition("file")
-            ordered = ordered.sortWithinPartitions("file", "part", "place")
-            lines = ordered.withColumns({"part": F.lit(0), "is_last_part": F.lit(True)})
-        records = lines.mapInArrow(_join_lines, "file int, record binary, problem string")
-        per_file, text = self.files.select("file", "path", *carried), F.col("record").cast("string")
-        return records.join(F.broadcast(per_file), "file").select(
-            *per_file.columns[1:],
-            split_fields(text, F.lit(",")).alias("cells"),
-            F.coalesce("problem", F.when(~F.is_valid_utf8(text), NOT_UTF8)).alias("problem"),
-        )
+        reader = self.spark.read.options(header=True, multiLine=True, escape='"', lineSep="\n").schema(self._schema)
+
+        def read(*files: str) -> DataFrame:
+            return reader.csv(list(map(filesystem.escape_pattern, files))).select(_file_uri(), *self._fields)
+
+        # An empty line that ends in CRLF is taken for the header. Read alone, such a file's rows can be counted off.
+        place = F.monotonically_increasing_id() % 2**33
+        late_headers = [read(path).where(place >= blank) for path in paths if (blank := self._blank_returns[path])]
+        on_time = read(*(path for path in paths if not self._blank_returns[path]))
+        records = reduce(DataFrame.unionByName, late_headers, on_time)
+        width = F.greatest(F.lit(0), *(F.when(F.isnotnull(name), n) for n, name in enumerate(self._fields, 1)))
+        records = records.select("uri", F.array(*self._fields).alias("cells"), width.alias("width"))
+
+        def without_line_end(cell: Column, number: Column) -> Column:
+            return F.when(number == F.col("width") - 1, _without_return(cell)).otherwise(cell)
+
+        per_file = self.files.select("uri", "path", *carried)
+        is_blank = (F.col("width") == 1) & (F.col("cells")[0] == "\r")
+        cells = _without_stray_quotes(F.transform("cells", without_line_end), ~F.col("path").isin(list(leading_quotes)))
+        placed = records.where(~is_blank).join(F.broadcast(per_file), "uri")
+        return placed.select(*per_file.columns[1:], cells.alias("cells"))
+
+
+def has_mark(bit: int) -> Column:
+    """Whether that bit of `marks` is set."""
+    return F.col("marks").bitwiseAND(bit) != 0
+
+
+def _file_uri() -> Column:
+    return F.col("_metadata.file_path").alias("uri")
+
+
+def _without_return(text: Column) -> Column:
+    all_but_last_byte = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    return F.when(text.endswith("\r"), all_but_last_byte).otherwise(text)
+
+
+def _without_stray_quotes(cells: Column, are_stray: Column) -> Column:
+    """Spark leaves the quotes on a field like `"4" gauze`. They go where no value can truly begin with one."""
 
+    def mend(cell: Column) -> Column:
+        return F.when(cell.startswith('"'), F.regexp_replace(cell, r'(?s)\A"(.*)"', "$1")).otherwise(cell)
 
-def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a task's lines into records: without empty lines and headers, and with quoted line breaks put back."""
-    for (file, part, is_last_part), pieces in groupby(chain.from_iterable(map(_by_part, batches)), itemgetter(0)):
-        unfinished, headers_left = [], int(part == 0)
-        for _, lines in pieces:
-            records = _finish_records(lines, unfinished)
-            yield _record_batch(file, records[headers_left:])
-            headers_left = 0 if len(records) else headers_left
-        if unfinished and not is_last_part:
-            yield _record_batch(file, pa.array([b""]), TORN)
-        elif unfinished and not headers_left:
-            yield _record_batch(file, pa.array([b"\n".join(unfinished)]))
-
-
-def _by_part(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int, bool], pa.RecordBatch]]:
-    changes = np.flatnonzero(np.diff(batch["file"].to_numpy()) | np.diff(batch["part"].to_numpy())) + 1
-    for start, end in pairwise([0, *changes, len(batch)]):
-        yield tuple(batch[name][start].as_py() for name in ("file", "part", "is_last_part")), batch[start:end]
-
-
-def _finish_records(batch: pa.RecordBatch, unfinished: list[bytes]) -> pa.Array:
-    """The records that end among these lines. `unfinished` holds the lines of one that began before or goes on."""
-    lines, runs, done = batch["line"], [], 0
-    for start in [*([0] if unfinished else []), *np.flatnonzero(batch["opens"])]:
-        if start < done:
-            continue
-        runs.append(lines[done:start])
-        for done in range(start + 1, len(lines) + 1):
-            unfinished.append(lines[done - 1].as_py())
-            if len(unfinished) > 1 and not _STILL_QUOTED.fullmatch(unfinished[-1]):
-                runs.append(pa.array([b"\n".join(unfinished)]))
-                unfinished.clear()
-                break
-    records = pa.concat_arrays([*runs, lines[done:]])
-    records = pc.if_else(pc.ends_with(records, "\r"), pc.binary_slice(records, 0, -1), records)
-    return records.filter(pc.not_equal(records, b""))
-
-
-def _record_batch(file: int, records: pa.Array, problem: str | None = None) -> pa.RecordBatch:
-    files, problems = np.full(len(records), file, np.int32), pa.repeat(pa.scalar(problem, pa.string()), len(records))
-    return pa.record_batch({"file": files, "record": records, "problem": problems})
+    return F.when(are_stray, F.transform(cells, mend)).otherwise(cells)

@@ -2,6 +2,7 @@
 
     <table>/<version>/<stem>.parquet     the rows, in a folder per month if they are aggregates or facts
     <table>/<version>/<stem>.csv         the same rows with a header, where asked for
+    <table>/<version>/<other>.parquet    small tables that belong with these rows, such as a manifest of their files
     <table>/<version>/_FINISHED          written last; a version without it is never read
     logs/<log>.jsonl/<version>           appended records
 
@@ -75,10 +76,12 @@ class OutputFolder:
         csv_order: Sequence[str] = (),
         monthly: bool = False,
         origin: Mapping[str, str] | None = None,
+        beside: Mapping[str, DataFrame] | None = None,
     ) -> SavedTable:
         """Write a new version of a table. The CSV copy is made from the Parquet one, so `frame` runs once.
 
         A `monthly` table, prepared with `by_month`, is partitioned. `origin` says what the rows were made from.
+        The tables `beside` it become current together with it.
         """
         folder, stem = self.new_folder(name), stem or name
         parquet_path = f"{folder}/{stem}.parquet"
@@ -91,13 +94,18 @@ class OutputFolder:
         rows = self._read(folder, description)
         if csv_path:
             write_csv(rows.orderBy(*csv_order) if csv_order else rows, csv_path)
+        for other, table in (beside or {}).items():
+            table.write.parquet(f"{folder}/{other}.parquet")
+            description.setdefault("beside", {})[other] = table.schema.jsonValue()
         filesystem.write_text(self.spark, f"{folder}/{_FINISHED}", json.dumps(description))
         log.info("wrote %d rows to %s", description["row_count"], parquet_path)
         return SavedTable(rows, description["row_count"], parquet_path, csv_path)
 
+    def _open(self, folder: str, stem: str, schema: dict) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{folder}/{stem}.parquet")
+
     def _read(self, folder: str, description: dict, months: Sequence[str] | None = None) -> DataFrame:
-        schema = StructType.fromJson(description["schema"])
-        rows = self.spark.read.schema(schema).parquet(f"{folder}/{description['stem']}.parquet")
+        rows = self._open(folder, description["stem"], description["schema"])
         if not description.get("monthly"):
             return rows
         if months is not None:
@@ -122,6 +130,17 @@ class OutputFolder:
         newest = self._newest(name)
         return newest and self._read(*newest, months)
 
+    def load_partitions(self, name: str) -> DataFrame:
+        """The newest finished version of a stored monthly table, with its partition column."""
+        folder, description = self._newest(name)
+        return self._open(folder, description["stem"], description["schema"])
+
+    def load_beside(self, name: str, other: str) -> DataFrame | None:
+        """The table that was saved as `other` beside the newest finished version of a table, or None."""
+        folder, description = self._newest(name) or (None, {})
+        schema = description.get("beside", {}).get(other)
+        return schema and self._open(folder, other, schema)
+
     def save_document(self, name: str, document: dict) -> str:
         """Write a small nested JSON document and return its path."""
         path = f"{self.new_folder(name)}/{name}.json"

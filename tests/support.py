@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 
 from rxlake.feeds import EPD, PCA, SCMD
 from rxlake.plans.warehouse.mapping import LEVELS
+from rxlake.sources.scratch import ScratchScope, folders_read_by
 from rxlake.statements import statement
 
 COLUMNS = {
@@ -66,6 +67,14 @@ def as_files(contents: Mapping[str, str | bytes]) -> list[dict]:
     ]
 
 
+def land(folder: Path, contents: Mapping[str, str | bytes]) -> str:
+    """Write real files into a landing folder, over any of the same name."""
+    folder.mkdir(exist_ok=True)
+    for file in as_files(contents):
+        (folder / file["path"]).write_bytes(file["content"])
+    return str(folder)
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -93,6 +102,23 @@ def rows_of(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def run_job(spark, job, data_dir: str) -> list[dict]:
+    """A job's rows, once it is clear that the job has left no scratch table that they do not come from."""
+    with ScratchScope() as scope:
+        result = job(spark, data_dir)
+        unread = {Path(table).name for table in scope.tables} - folders_read_by(result)
+        assert not unread, "left scratch tables behind"
+        return rows_of(result)
+
+
+def written_plans(spark, monkeypatch) -> list[str]:
+    """A list that gets the plan of every DataFrame that is written from now on."""
+    plans, frame_type = [], type(spark.range(0))
+    writer = frame_type.write
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(plan_of(rows)) or writer.fget(rows)))
+    return plans
+
+
 def tuples_of(frame) -> list[tuple]:
     """A small result in a fixed order, nulls first."""
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])

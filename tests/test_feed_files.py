@@ -17,12 +17,13 @@ from tests.plain_files import is_number, parsed_files, value_of
 from tests.support import (
     as_files,
     assert_same_rows,
-    plan_of,
+    land,
     read_rows,
     rows_of,
     run_statement,
     tuples_of,
     write_tables,
+    written_plans,
 )
 
 HOSPITAL_HEADER = "YEAR_MONTH,ODS_CODE,VMP_SNOMED_CODE,TOTAL_QUANITY_IN_VMP_UNIT,INDICATIVE_COST"
@@ -128,18 +129,36 @@ def test_a_table_and_a_folder_agree_on_bare_returns_and_quoted_breaks_at_any_spl
         ]
 
 
-def test_ingest_makes_one_pass_over_the_files(spark, odd_dir, tmp_path, configure, monkeypatch):
+def test_ingest_makes_one_pass_over_the_files_without_python_workers(spark, odd_dir, tmp_path, configure, monkeypatch):
     configure("spark.sql.maxMetadataStringLength", "2000")
-    (tmp_path / "SCMD_PROVISIONAL_1.csv").write_text(ODD_FILES["199901/SCMD_PROVISIONAL_big.csv"])
-    plans, frame_type = [], type(spark.range(0))
-    writer = frame_type.write
-    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(plan_of(rows)) or writer.fget(rows)))
+    (tmp_path / "SCMD_PROVISIONAL_1.csv").write_text(f'{HOSPITAL_HEADER}\n202301,"R,""A""",007,1,2')
+    (tmp_path / "SCMD_PROVISIONAL_2.csv").write_text("ODS_CODE,YEAR_MONTH\r\nRB,202302\r\n", newline="")
+    plans = written_plans(spark, monkeypatch)
     for base_dir in (odd_dir, str(tmp_path)):
         api.ingest_feed_files(spark, base_dir, feeds=["SCMD"])
     assert re.findall(r"feed_files\.parquet|FileScan (?:text|csv|binaryFile)", "".join(plans)) == [
         "feed_files.parquet", "FileScan text",
     ]
 
+    (tmp_path / "SCMD_PROVISIONAL_breaks.csv").write_text(ODD_FILES["199901/SCMD_PROVISIONAL_big.csv"])
+    api.ingest_feed_files(spark, str(tmp_path), feeds=["SCMD"])
+    (read_again,) = re.findall(r"FileScan csv.*", "".join(plans))
+    assert re.findall(r"PROVISIONAL_(\w+)", read_again) == ["breaks"]
+    assert not re.search("Python|InArrow|InPandas", "".join(plans))
+
+
+def test_a_table_and_a_folder_agree_on_repeated_headers_quotes_and_line_ends(spark, tmp_path):
+    header, breaks = "INDICATIVE_COST,ODS_CODE", '4,"two\r\nlines"\r\n'
+    bodies = [f"1,RA\n{header}\n2,RA", '1,"""Big"" Trust"\r\n2,"""A"""\n', '1,"4" gauze\r\n\r\n2\r\n#3,\\\n,\n4,\r\n']
+    files = {
+        f"SCMD_PROVISIONAL_{number}{len(more)}.csv": f"\N{BYTE ORDER MARK}\r\n\n{header}\r\n{more}{body}"
+        for number, body in enumerate(bodies)
+        for more in ("", breaks)
+    }
+    in_table, in_folder = write_tables(tmp_path / "table", feed_files=as_files(files)), land(tmp_path / "landed", files)
+    assert tuples_of(api.ingest_feed_files(spark, in_folder)) == tuples_of(api.ingest_feed_files(spark, in_table))
+    assert [row[3] for row in tuples_of(api.feed_file_audit(spark, in_folder))] == [3, 4, 2, 3, 5, 6]
+
 
 def test_columns_are_checked_and_counted_by_type(spark, files_dir, base_dir):
     expected = []

@@ -2,7 +2,7 @@
 
 from rxlake import api
 from rxlake.sources.outputs import OutputFolder
-from tests.support import as_files, moment, tuples_of, write_tables
+from tests.support import as_files, land, moment, tuples_of, write_tables
 from tests.workbooks import text_row, workbook
 
 GENERIC, OLD_CODE, PRESENTATION = "35908211000001104", "300000001", "0101010C0AAAAAA"
@@ -30,13 +30,6 @@ LANDED = {
 }
 
 
-def land(folder, files) -> str:
-    folder.mkdir(exist_ok=True)
-    for name, content in files.items():
-        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
-    return str(folder)
-
-
 def test_imported_files_serve_the_reports_and_can_be_imported_again(spark, tmp_path):
     landed, data_dir = land(tmp_path / "landed", LANDED), str(tmp_path / "data")
     assert dict(api.import_source_tables(spark, landed, data_dir).collect()) == {
