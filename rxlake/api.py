@@ -8,21 +8,15 @@ from rxlake.plans.forecasting.evaluation import (
     forecast_model_scores,
     random_forest_forecast,
     randomized_trees_forecast,
-    tune_forecast_models,
-    tuned_forecast,
 )
 from rxlake.plans.forecasting.models import select_features
 from rxlake.plans.forecasting.outlook import forecast_national_costs, forecast_product_costs, national_forecast_scores
+from rxlake.plans.forecasting.planning import reconciled_cost_forecast
+from rxlake.plans.forecasting.quantiles import forecast_cost_quantiles
+from rxlake.plans.forecasting.tuning import tune_forecast_models, tuned_forecast
 from rxlake.plans.ingest.incremental import incremental_month_load, merge_hospital_revisions
-from rxlake.plans.ingest.jobs import (
-    feed_file_audit,
-    ingest_epd,
-    ingest_feed_files,
-    ingest_pca,
-    ingest_run_ledger,
-    ingest_scmd,
-    required_columns_check,
-)
+from rxlake.plans.ingest.jobs import feed_file_audit, ingest_epd, ingest_pca, ingest_scmd, required_columns_check
+from rxlake.plans.ingest.landed import ingest_feed_files, ingest_run_ledger, sync_landed_files
 from rxlake.plans.ingest.source_tables import import_source_tables
 from rxlake.plans.lookups.crosswalk import (
     crosswalk_history,
@@ -70,6 +64,7 @@ from rxlake.plans.reports.costs import (
     top_chapters_by_feed,
     top_hospital_boards,
 )
+from rxlake.plans.reports.growth import cost_growth_drivers
 from rxlake.plans.series.analysis import (
     adf_test,
     demand_clusters,
@@ -130,26 +125,27 @@ from rxlake.streaming.feed_streams import (
 __all__ = [
     "adf_test", "approx_column_cardinality", "approx_numeric_profile", "approx_practice_reach", "backfill_progress",
     "baseline_backtest", "boosted_trees_forecast", "build_product_dimension", "care_board_geography", "clean_facts",
-    "clean_product_dimension", "cleaning_step_audit", "coherence_check", "column_cardinality", "crosswalk_history",
-    "demand_clusters", "detect_code_column", "domain_check", "ensemble_forecast", "explain_shortage_risk",
-    "feature_importance", "feed_correlations", "feed_duplicates", "feed_file_audit", "feed_missingness",
-    "forecast_model_scores", "forecast_national_costs", "forecast_product_costs", "full_refresh",
-    "hierarchy_cost_rollup", "hospital_cost_by_chapter", "hospital_cost_spikes", "import_source_tables",
-    "incremental_month_load", "ingest_epd", "ingest_feed_files", "ingest_pca", "ingest_run_ledger", "ingest_scmd",
-    "kpss_test", "lag_features", "late_line_report", "load_crosswalk_workbooks", "load_hierarchy_files",
-    "load_trust_files", "local_shortage_signals", "map_primary_care", "map_secondary_care", "mapping_coverage",
-    "measure_sign_check", "merge_hospital_revisions", "month_parse_check", "monthly_cost_series", "monthly_totals",
-    "national_decomposition", "national_forecast_scores", "national_stationarity", "normalize_file_headers",
-    "numeric_profile", "orphan_codes", "practice_shortage_exposure", "prescribed_vs_dispensed", "product_code_families",
-    "product_code_universe", "product_feed_correlations", "product_level_crosstab", "product_shortage_ranking",
-    "quality_assessment", "quality_report", "random_forest_forecast", "randomized_trees_forecast", "rank_releases",
-    "read_lookup_csv", "regional_cost_and_shortage", "release_priority_pick", "required_columns_check",
+    "clean_product_dimension", "cleaning_step_audit", "coherence_check", "column_cardinality", "cost_growth_drivers",
+    "crosswalk_history", "demand_clusters", "detect_code_column", "domain_check", "ensemble_forecast",
+    "explain_shortage_risk", "feature_importance", "feed_correlations", "feed_duplicates", "feed_file_audit",
+    "feed_missingness", "forecast_cost_quantiles", "forecast_model_scores", "forecast_national_costs",
+    "forecast_product_costs", "full_refresh", "hierarchy_cost_rollup", "hospital_cost_by_chapter",
+    "hospital_cost_spikes", "import_source_tables", "incremental_month_load", "ingest_epd", "ingest_feed_files",
+    "ingest_pca", "ingest_run_ledger", "ingest_scmd", "kpss_test", "lag_features", "late_line_report",
+    "load_crosswalk_workbooks", "load_hierarchy_files", "load_trust_files", "local_shortage_signals",
+    "map_primary_care", "map_secondary_care", "mapping_coverage", "measure_sign_check", "merge_hospital_revisions",
+    "month_parse_check", "monthly_cost_series", "monthly_totals", "national_decomposition", "national_forecast_scores",
+    "national_stationarity", "normalize_file_headers", "numeric_profile", "orphan_codes", "practice_shortage_exposure",
+    "prescribed_vs_dispensed", "product_code_families", "product_code_universe", "product_feed_correlations",
+    "product_level_crosstab", "product_shortage_ranking", "quality_assessment", "quality_report",
+    "random_forest_forecast", "randomized_trees_forecast", "rank_releases", "read_lookup_csv",
+    "reconciled_cost_forecast", "regional_cost_and_shortage", "release_priority_pick", "required_columns_check",
     "resolve_bnf_codes", "resolve_mapping_files", "resolve_snomed_codes", "rolling_features", "rolling_stats",
     "seasonal_decompose", "select_features", "short_product_codes", "shortage_cost_pivot", "shortage_episodes",
     "shortage_excess_cost", "shortage_kpis", "shortage_presentation_panel", "shortage_risk_scores",
     "shortage_substitution", "shortage_watchlist", "signal_track_record", "stream_drop_resent_lines",
     "stream_file_quality", "stream_ingest_epd", "stream_shortage_monitor", "supersession_chains",
-    "supplier_concentration", "top_chapter_drilldown", "top_chapters_by_feed", "top_hospital_boards",
-    "trend_calendar_features", "tune_forecast_models", "tuned_forecast", "unclassified_products",
+    "supplier_concentration", "sync_landed_files", "top_chapter_drilldown", "top_chapters_by_feed",
+    "top_hospital_boards", "trend_calendar_features", "tune_forecast_models", "tuned_forecast", "unclassified_products",
     "unmapped_code_impact", "unmapped_records",
 ]

@@ -12,6 +12,7 @@ from rxlake.operators.frames import parse_or_drop, require_columns
 from rxlake.operators.graph import connected_components, follow_chains
 from rxlake.operators.lookup import Lookup
 from rxlake.operators.ordering import first_per_key, last_per_key
+from rxlake.sources.scratch import releases_scratch
 
 GENERIC, BRANDED = "VMP", "AMP"
 
@@ -140,11 +141,13 @@ def code_families(crosswalk: DataFrame, supersessions: DataFrame) -> DataFrame:
     return Lookup.measure(families, ["component"]).attach(members).drop("component")
 
 
+@releases_scratch
 def supersession_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every replaced product code to the code in use today, and expose replacements that loop."""
     return current_codes(spark.read.parquet(f"{data_dir}/vmp_supersessions.parquet"))
 
 
+@releases_scratch
 def product_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the presentation and product codes that any crosswalk release or replacement ever connected."""
     crosswalk = spark.read.parquet(f"{data_dir}/code_crosswalk.parquet")

@@ -24,7 +24,7 @@ from rxlake.operators.frames import parse_or_drop
 from rxlake.operators.ordering import first_per_key, last_per_key
 from rxlake.sources import delimited
 from rxlake.sources.outputs import OutputFolder
-from rxlake.sources.scratch import materialize
+from rxlake.sources.scratch import materialize, releases_scratch
 from rxlake.sources.tables import read_lookup_files
 from rxlake.sources.workbooks import read_first_sheets
 
@@ -186,6 +186,7 @@ def load_trust_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return trust_pairs(lookup_files(spark, data_dir, TRUST_GLOB), OutputFolder(spark, out_dir))
 
 
+@releases_scratch
 def load_crosswalk_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the crosswalk workbooks as text rows, passing over damaged, locked and incomplete ones."""
     return workbook_rows(lookup_files(spark, data_dir, "*.xlsx"), OutputFolder(spark, out_dir), CROSSWALK_HEADERS)[0]
@@ -261,6 +262,7 @@ def detect_code_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_code_columns(lookup_files(spark, data_dir, SNAPSHOT_GLOB))
 
 
+@releases_scratch
 def load_hierarchy_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load all hierarchy snapshots into one table. A file without a month column takes the month in its name."""
     return hierarchy_rows(lookup_files(spark, data_dir, SNAPSHOT_GLOB), OutputFolder(spark, out_dir))
@@ -300,6 +302,7 @@ def code_pairs(files: DataFrame, output: OutputFolder) -> DataFrame:
     return parse_or_drop(records, **codes).drop("cells")
 
 
+@releases_scratch
 def resolve_mapping_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resolve product codes to presentation codes straight from landed CSV files and workbooks.
 

@@ -25,7 +25,7 @@ from rxlake.plans.warehouse.cleaning import CLEAN_COLUMNS
 from rxlake.plans.warehouse.mapping import DIMENSION_COLUMNS, PRODUCT_KEY, for_analysis
 from rxlake.session import run_together
 from rxlake.sources.outputs import OutputFolder
-from rxlake.sources.scratch import materialize
+from rxlake.sources.scratch import materialize, releases_scratch
 from rxlake.sources.tables import small_table
 
 DIMENSION_DATASET = "MAP"
@@ -75,6 +75,7 @@ def match_with_dimension(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
+@releases_scratch
 def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many of the generics in the facts, under their current codes, the dimension describes."""
     warehouse = Warehouse(spark, data_dir)
@@ -82,6 +83,7 @@ def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_coverage(warehouse.traced_products().where(F.col("generic")), warehouse.dimension)
 
 
+@releases_scratch
 def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clean feed, the product codes that the dimension lacks, and how well their types agree with it."""
     warehouse = Warehouse(spark, data_dir)
@@ -91,6 +93,7 @@ def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.withColumn("sample_unmatched", joined("sample_unmatched"))
 
 
+@releases_scratch
 def quality_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, columns with gaps and duplicates of each feed's generic facts and of the dimension (`MAP`).
 
@@ -237,6 +240,7 @@ def report_metrics(report: Mapping) -> Iterator[tuple[str, str, str, float | Non
                     yield dataset, column, metric, None if value is None else float(value)
 
 
+@releases_scratch
 def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the quality report as one JSON document, and return its figures as a long table."""
     warehouse = Warehouse(spark, data_dir)

@@ -19,6 +19,7 @@ from rxlake.operators.lookup import Lookup
 from rxlake.operators.ordering import Distribution, joined
 from rxlake.plans.ingest.aggregate import conform, with_all_measures
 from rxlake.session import map_together
+from rxlake.sources.scratch import releases_scratch
 from rxlake.sources.tables import small_table
 
 _PREPARATION_CLASSES = ["01", "02", "03", "04", "05"]
@@ -198,6 +199,7 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact range, quartiles and interquartile outliers of every measure, over the values that are numbers."""
     tables = {feed: spark.read.parquet(f"{data_dir}/{feed.table}.parquet") for feed in FEEDS}
@@ -227,6 +229,7 @@ def unit_cost_spikes(lines: DataFrame, factor: float) -> DataFrame:
     return compared.where(F.col("times_median") > factor)
 
 
+@releases_scratch
 def hospital_cost_spikes(spark: SparkSession, data_dir: str, factor: float = 10.0) -> DataFrame:
     """Find hospital lines priced far above their product's usual unit cost; one such slip can distort a month."""
     return unit_cost_spikes(spark.read.parquet(f"{data_dir}/{SCMD.table}.parquet"), factor)

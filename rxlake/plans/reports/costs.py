@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxlake.feeds import EPD, FEEDS, PCA, SCMD, Feed
+from rxlake.feeds import COSTS, EPD, FEEDS, PCA, SCMD, Feed
 from rxlake.functions.months import month_start, valid_month
 from rxlake.functions.numbers import correlation, number_or_zero, or_zero, percent, sum_where
 from rxlake.functions.text import non_blank
@@ -16,7 +16,7 @@ from rxlake.operators.frames import parse_or_drop, row_for_each
 from rxlake.operators.ordering import top_rows
 from rxlake.plans.warehouse.catalog import Warehouse
 from rxlake.plans.warehouse.mapping import with_attributes
-from rxlake.sources.scratch import materialize
+from rxlake.sources.scratch import materialize, releases_scratch
 
 REPORT_QUARTER = ("202503", "202504", "202505")
 REPORT_MONTH = "202502"
@@ -132,28 +132,34 @@ def cost_tree(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     return totals.select(*month, "depth", *_TREE, "cost", "shortage_cost", "products").fillna("", list(_TREE))
 
 
+@releases_scratch
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national monthly items, quantity and costs of each feed. Months that a feed lacks are not filled."""
-    return totals_by_month(Warehouse(spark, data_dir).clean_amounts())
+    return totals_by_month(Warehouse(spark, data_dir, measures=TREND_MEASURES).clean_amounts())
 
 
+@releases_scratch
 def regional_cost_and_shortage(spark: SparkSession, data_dir: str, months: Sequence[str] = REPORT_QUARTER) -> DataFrame:
     """Rank the regions by their prescribing and hospital cost, and by their shortage rate, in the given months."""
     return regional_summary(Warehouse(spark, data_dir).clean_facts([EPD, SCMD], months))
 
 
+@releases_scratch
 def hospital_cost_by_chapter(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     """Split one month's hospital cost by therapeutic chapter, the first step in explaining a spike."""
     warehouse = Warehouse(spark, data_dir)
-    return chapter_costs(warehouse.clean_amounts([SCMD], [month]), warehouse.dimension)
+    return chapter_costs(warehouse.clean_amounts([SCMD], [month]), warehouse.dimension_for([SCMD], [month]))
 
 
+@releases_scratch
 def top_chapter_drilldown(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH, count: int = 10) -> DataFrame:
     """The products behind the costliest hospital chapter of one month."""
     warehouse = Warehouse(spark, data_dir)
-    return costliest_in_top_chapter(warehouse.clean_amounts([SCMD], [month]), warehouse.dimension, count)
+    facts, dimension = warehouse.clean_amounts([SCMD], [month]), warehouse.dimension_for([SCMD], [month])
+    return costliest_in_top_chapter(facts, dimension, count)
 
 
+@releases_scratch
 def top_hospital_boards(
     spark: SparkSession, data_dir: str, months: Sequence[str] = REPORT_QUARTER, count: int = 10
 ) -> DataFrame:
@@ -161,17 +167,19 @@ def top_hospital_boards(
     return top_boards(Warehouse(spark, data_dir).clean_facts([SCMD], months), count)
 
 
+@releases_scratch
 def top_chapters_by_feed(
     spark: SparkSession, data_dir: str, months: Sequence[str] = REPORT_QUARTER, count: int = 10
 ) -> DataFrame:
     """The therapeutic chapters most prescribed, dispensed and issued in the given months."""
     warehouse = Warehouse(spark, data_dir)
-    return top_chapters(warehouse.clean_amounts(FEEDS, months), warehouse.dimension, count)
+    return top_chapters(warehouse.clean_amounts(FEEDS, months), warehouse.dimension_for(FEEDS, months), count)
 
 
+@releases_scratch
 def hierarchy_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cost, and the part of it in shortage, with subtotals at each level of the therapeutic tree."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, measures=COSTS)
     return cost_tree(warehouse.clean_amounts(), warehouse.dimension)
 
 
@@ -222,12 +230,14 @@ def reconcile_primary_care(prescribed: DataFrame, dispensed: DataFrame) -> DataF
     )
 
 
+@releases_scratch
 def feed_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate national prescribing with dispensing and with hospital use, month by month."""
     national = correlate_feeds(Warehouse(spark, data_dir).clean_amounts())
     return row_for_each(national, ["comparison"], [(name,) for name in COMPARISONS], ["common_months"])
 
 
+@releases_scratch
 def product_feed_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each product's prescribing with its dispensing and its hospital use."""
     return correlate_feeds(Warehouse(spark, data_dir).clean_amounts(), "vmp_amp")

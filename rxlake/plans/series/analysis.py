@@ -27,7 +27,7 @@ from rxlake.operators.series import (
 from rxlake.operators.training import DEFAULT_SEED, TrainingSet
 from rxlake.plans.reports.costs import feed_cost, totals_by_month
 from rxlake.plans.warehouse.catalog import Warehouse
-from rxlake.sources.scratch import materialize_and_measure
+from rxlake.sources.scratch import materialize_and_measure, releases_scratch
 
 PRODUCT_SERIES = series.Series(("feed", "product_code"))
 
@@ -124,6 +124,7 @@ def _national_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_by_month(facts.withColumn("cost", feed_cost()), measures=["cost"])
 
 
+@releases_scratch
 def national_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stationarity tests on each feed's national cost, skipping absent months. They may disagree."""
     tested = with_kpss(with_adf(gather_series(_national_costs(spark, data_dir), NATIONAL_SERIES)))
@@ -132,6 +133,7 @@ def national_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return tested.select("feed", "month_count", *results)
 
 
+@releases_scratch
 def national_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's national cost with its gaps filled, its rolling statistics and its seasonal components."""
     filled = complete_months(_national_costs(spark, data_dir), NATIONAL_SERIES)
@@ -178,6 +180,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
     )
 
 
+@releases_scratch
 def demand_clusters(
     spark: SparkSession,
     data_dir: str,

@@ -23,7 +23,7 @@ from rxlake.plans.reports.costs import feed_cost, totals_by_month
 from rxlake.plans.warehouse.catalog import REPEATS_TABLE, Warehouse
 from rxlake.plans.warehouse.cleaning import shortage_months
 from rxlake.sources.outputs import OutputFolder
-from rxlake.sources.scratch import materialize, materialize_and_measure
+from rxlake.sources.scratch import materialize, materialize_and_measure, releases_scratch
 from rxlake.sources.tables import has_table
 
 FIRST_SCORED_MONTH, LAST_SCORED_MONTH = "202502", "202505"
@@ -178,6 +178,7 @@ def _learn(
     return model, examples.where(F.col("year_month").between(first_month, last_month))
 
 
+@releases_scratch
 def shortage_risk_scores(
     spark: SparkSession,
     data_dir: str,
@@ -190,6 +191,7 @@ def shortage_risk_scores(
     return model.score(scored).select(*_KEY, "in_shortage", "risk")
 
 
+@releases_scratch
 def explain_shortage_risk(
     spark: SparkSession,
     data_dir: str,
@@ -311,6 +313,7 @@ def track_record(signals: DataFrame, concessions: DataFrame, lead_months: int) -
     })
 
 
+@releases_scratch
 def local_shortage_signals(
     spark: SparkSession, data_dir: str, price_rise: float = 1.15, volume_factor: float = 2.0, with_repeats: bool = False
 ) -> DataFrame:
@@ -324,6 +327,7 @@ def local_shortage_signals(
     return with_signals(changes, price_rise, volume_factor).where(F.col("strength") > 0)
 
 
+@releases_scratch
 def signal_track_record(
     spark: SparkSession, data_dir: str, price_rise: float = 1.15, volume_factor: float = 2.0, lead_months: int = 2
 ) -> DataFrame:
@@ -371,6 +375,7 @@ def watchlist(facts: DataFrame, concessions: DataFrame) -> tuple[DataFrame, Risk
     return listed.withColumn("watch_rank", F.row_number().over(order)), model
 
 
+@releases_scratch
 def shortage_watchlist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank each care board's products by next month's risk of shortage times their recent monthly cost.
 

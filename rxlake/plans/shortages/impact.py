@@ -19,7 +19,7 @@ from rxlake.plans.reports.costs import totals_by_month
 from rxlake.plans.warehouse.catalog import Warehouse
 from rxlake.plans.warehouse.cleaning import replace_superseded, shortage_months
 from rxlake.plans.warehouse.mapping import with_attributes
-from rxlake.sources.scratch import materialize
+from rxlake.sources.scratch import materialize, releases_scratch
 
 BASELINE_MONTHS = 3
 
@@ -94,26 +94,31 @@ def presentation_panel(facts: DataFrame, dimension: DataFrame, count: int, month
     )
 
 
+@releases_scratch
 def shortage_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline shortage figures of each feed. Hospitals report no list cost, so their cost impact is 0."""
-    return headline_figures(Warehouse(spark, data_dir).clean_facts())
+    return headline_figures(Warehouse(spark, data_dir, measures=["nic"]).clean_facts())
 
 
+@releases_scratch
 def product_shortage_ranking(spark: SparkSession, data_dir: str, feed: str = "PCA") -> DataFrame:
     """Rank products by how many of a feed's fact rows were in shortage."""
-    return rank_products(Warehouse(spark, data_dir).clean_facts([feed_named(feed)]))
+    return rank_products(Warehouse(spark, data_dir, measures=["nic"]).clean_facts([feed_named(feed)]))
 
 
+@releases_scratch
 def shortage_cost_pivot(spark: SparkSession, data_dir: str, feed: str = "PCA", count: int = 5) -> DataFrame:
     """Compare monthly cost in and out of shortage for the products most often in shortage."""
-    return cost_in_and_out_of_shortage(Warehouse(spark, data_dir).clean_facts([feed_named(feed)]), count)
+    facts = Warehouse(spark, data_dir, measures=["nic"]).clean_facts([feed_named(feed)])
+    return cost_in_and_out_of_shortage(facts, count)
 
 
+@releases_scratch
 def shortage_presentation_panel(
     spark: SparkSession, data_dir: str, count: int = 10, month_count: int = 29
 ) -> DataFrame:
     """A panel without gaps, ready to chart, of prescribing cost and shortage status for the worst presentations."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, measures=["actual_cost"])
     return presentation_panel(warehouse.clean_facts([EPD]), warehouse.dimension, count, month_count)
 
 
@@ -220,12 +225,14 @@ def shortage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_episodes(spark.read.parquet(f"{data_dir}/price_concessions.parquet"))
 
 
+@releases_scratch
 def shortage_excess_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how much more prescribing cost during each episode than it would have at the earlier unit cost."""
     warehouse = Warehouse(spark, data_dir)
     return excess_cost(find_episodes(warehouse.source("price_concessions")), warehouse.clean_amounts([EPD]))
 
 
+@releases_scratch
 def shortage_substitution(spark: SparkSession, data_dir: str, with_repeats: bool = False) -> DataFrame:
     """Show whether prescribers moved to other generics of the same substance while a product was short.
 
@@ -284,6 +291,7 @@ def supplier_shares(lines: DataFrame) -> DataFrame:
     )
 
 
+@releases_scratch
 def practice_shortage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each practice's monthly prescribing was hit by shortages."""
     lines = spark.read.parquet(f"{data_dir}/{EPD.table}.parquet")

@@ -15,6 +15,7 @@ from rxlake.plans.warehouse import cleaning
 from rxlake.plans.warehouse.catalog import Warehouse
 from rxlake.plans.warehouse.mapping import PRODUCT_KEY, classified, for_analysis, unclassified
 from rxlake.sources.outputs import OutputFolder
+from rxlake.sources.scratch import releases_scratch
 
 
 def _rows_per_feed(facts: DataFrame, key: str) -> DataFrame:
@@ -67,6 +68,7 @@ def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_by_release(codes, passes)
 
 
+@releases_scratch
 def unmapped_code_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, the product codes that have no presentation and the fact rows that carry them."""
     warehouse = Warehouse(spark, data_dir)
@@ -97,6 +99,7 @@ def short_product_codes(spark: SparkSession, data_dir: str, out_dir: str | None
     return OutputFolder(spark, out_dir).save("short_product_codes", worklist, csv_order=["vmp_amp"]).rows
 
 
+@releases_scratch
 def unclassified_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products without a therapeutic chapter, and how many rows of each feed are dropped with them."""
     warehouse = Warehouse(spark, data_dir)
@@ -105,6 +108,7 @@ def unclassified_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.join(rows, "vmp_amp", "left").fillna(0)
 
 
+@releases_scratch
 def product_level_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows by product level and feed, which shows what keeping only generics will lose."""
     warehouse = Warehouse(spark, data_dir)
@@ -112,12 +116,14 @@ def product_level_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows_per_feed(facts.where(~F.col("excluded")), "vmp_amp_type")
 
 
+@releases_scratch
 def cleaning_step_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every fact row of each feed: excluded, not generic, unclassified or kept."""
     counts = Warehouse(spark, data_dir).traced_facts().groupBy("feed").agg(*cleaning.step_counts())
     return row_for_each(counts, ["feed"], FEED_ROWS)
 
 
+@releases_scratch
 def care_board_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and region under which each care board's hospital facts are reported."""
     return Warehouse(spark, data_dir).board_geography()

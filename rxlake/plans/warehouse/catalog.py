@@ -5,21 +5,23 @@ from collections.abc import Mapping, Sequence
 from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.errors import MissingInputError
 from rxlake.feeds import EPD, FACT_KEY, FACT_MEASURES, FEEDS, MEASURES, PRIMARY_CARE, SCMD, Feed
 from rxlake.functions.text import strip
 from rxlake.operators.frames import require_columns
+from rxlake.operators.lookup import Lookup
 from rxlake.plans.ingest.aggregate import conform, with_all_measures
 from rxlake.plans.ingest.jobs import aggregate_table
+from rxlake.plans.ingest.manifest import describe, differences_since_ingest, landing_key
 from rxlake.plans.lookups.crosswalk import presentations_by_product, products_by_presentation
 from rxlake.plans.warehouse import cleaning, mapping
 from rxlake.plans.warehouse.mapping import PRODUCT_KEY, describe_products, split_missing
 from rxlake.session import map_together
 from rxlake.sources.outputs import OutputFolder, SavedTable
-from rxlake.sources.scratch import materialize
+from rxlake.sources.scratch import materialize, materialize_and_measure
 from rxlake.sources.tables import table_signatures
 
 log = logging.getLogger(__name__)
@@ -58,6 +60,7 @@ INPUTS = {
     **{clean_table(feed): [DIMENSION_TABLE, "vmp_supersessions", "price_concessions"] for feed in FEEDS},
     CLEAN_DIMENSION_TABLE: [DIMENSION_TABLE],
 }
+_FEED_OF_AGGREGATE = {aggregate_table(feed): feed for feed in FEEDS}
 
 
 def _mentioning(rows: DataFrame, months: Sequence[str] | None) -> DataFrame:
@@ -76,14 +79,21 @@ class Warehouse:
     something that it was made from has changed since. Any other is derived from the sources, and Spark prunes the
     feeds, columns and joins that a report does not use. So reports run straight on raw data, far faster after a
     refresh, and never mix old tables with new ones. `with_repeats` adds the repeat prescriptions to their feed.
+    Spark cannot prune what is computed once and kept, so a report should name the `measures` that it needs.
 
     No lookup is forced into a broadcast, as all grow with the number of products; they go by their size.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, store: OutputFolder | None = None, with_repeats: bool = False
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        store: OutputFolder | None = None,
+        with_repeats: bool = False,
+        measures: Sequence[str] = MEASURES,
     ):
         self.spark, self.data_dir = spark, data_dir
+        self._unwanted = [name for name in MEASURES if name not in measures]
         self.store = store or OutputFolder(spark, data_dir)
         # Taken before the tables are opened, so that a file that lands meanwhile makes the output stale, not lost.
         self._signatures = table_signatures(spark, data_dir, SOURCE_TABLES)
@@ -96,6 +106,8 @@ class Warehouse:
         self._computed: dict[Feed | str, DataFrame] = {}
         self._sums: dict[Feed, DataFrame] = {}
         self._reported_stale: set[str] = set()
+        self._landed_differences: dict[str, dict[str, int]] = {}
+        self._narrow_dimensions: dict[tuple, DataFrame] = {}
 
     def origin_of(self, name: str) -> dict[str, str]:
         """The state of every source from which the table would be derived now, by way of stored tables or not."""
@@ -105,27 +117,45 @@ class Warehouse:
                 origin |= self.store.origin(table) if self.has_stored(table) else self.origin_of(table)
             elif self.has_source(table):
                 origin[table] = self._signatures[table]
+            elif self._landed_differences.get(table):
+                # Nothing stored has this origin, so all that was derived from a stale aggregate is stale too.
+                origin[table] = "awaits a sync"
         return origin
 
     def has_stored(self, name: str) -> bool:
         """Whether the table is stored, and nothing that it was made from is known to have changed."""
         if (stored := self.store.origin(name)) is None:
             return False
-        first_input = INPUTS[name][0]
-        from_landed_files = first_input in SOURCE_TABLES and first_input not in stored
-        if from_landed_files or self.origin_of(name).items() <= stored.items():
+        if (feed := _FEED_OF_AGGREGATE.get(name)) and landing_key(feed) in stored:
+            return self._matches_landed_files(feed, stored)
+        if self.origin_of(name).items() <= stored.items():
             return True
         if name not in self._reported_stale:
             self._reported_stale.add(name)
             log.warning("%s in %s was made from other sources, and is not used", name, self.store.root)
         return False
 
+    def _matches_landed_files(self, feed: Feed, origin: Mapping[str, str]) -> bool:
+        """List the files that an aggregate was made from, once per job, and say which source of the feed is used."""
+        name, folder = aggregate_table(feed), origin[landing_key(feed)]
+        if feed.table not in self._landed_differences:
+            differences = self._landed_differences[feed.table] = differences_since_ingest(self.store, feed, folder)
+            used, unused = f"the files in {folder}", f"the table {feed.table}"
+            if differences:
+                log.warning("%s is stale until sync_landed_files has run; %s: %s", name, used, describe(differences))
+                used, unused = unused, used
+            if self.has_source(feed.table):
+                log.warning("%s comes from %s, and not from %s", feed.name, used, unused)
+        return not self._landed_differences[feed.table]
+
     def stored(self, name: str, months: Sequence[str] | None = None) -> DataFrame | None:
         """The stored table if it is up to date, else None. With `months`, other partitions are not read."""
         return self.store.load(name, months) if self.has_stored(name) else None
 
     def save(self, name: str, rows: DataFrame, monthly: bool = False) -> SavedTable:
         """Store a table together with the state of its sources."""
+        if self._unwanted:
+            raise ValueError(f"{name} cannot be stored without {', '.join(self._unwanted)}")
         return self.store.save(name, rows, monthly=monthly, origin=self.origin_of(name))
 
     def compute_once(self, *tables: Feed | str) -> None:
@@ -177,9 +207,15 @@ class Warehouse:
         derivable = self.has_aggregate(feed) and (feed is not SCMD or self.has_facts(EPD))
         return derivable or self.has_stored(facts_table(feed))
 
+    def _measures(self, feed: Feed) -> list[str]:
+        return [name for name in feed.measures if name not in self._unwanted] or [feed.cost]
+
+    def _totals(self, feed: Feed) -> list[Column]:
+        return [F.sum(name).alias(name) for name in self._measures(feed)]
+
     def _ready_aggregate(self, feed: Feed, months: Sequence[str] | None) -> DataFrame | None:
         ready = self._computed[feed] if feed in self._computed else self.stored(aggregate_table(feed), months)
-        return None if ready is None else _mentioning(ready, months).select(*feed.keys, *feed.measures)
+        return None if ready is None else _mentioning(ready, months).select(*feed.keys, *self._measures(feed))
 
     def conformed(self, feed: Feed, months: Sequence[str] | None = None) -> DataFrame:
         """Rows with the feed's keys and measures that add up to its aggregate: that itself if at hand, or the lines.
@@ -187,15 +223,16 @@ class Warehouse:
         Here and below, `months` is a hint with which most rows of other months are never read.
         """
         ready = self._ready_aggregate(feed, months)
-        return conform(_mentioning(self.source(feed.table), months), feed) if ready is None else ready
+        if ready is not None:
+            return ready
+        return conform(_mentioning(self.source(feed.table), months), feed).select(*feed.keys, *self._measures(feed))
 
     def aggregate(self, feed: Feed, months: Sequence[str] | None = None) -> DataFrame:
         """The feed's own measures summed to its keys."""
         ready = self._ready_aggregate(feed, months)
         if ready is not None:
             return ready
-        sums = [F.sum(name).alias(name) for name in feed.measures]
-        return self.conformed(feed, months).groupBy(*feed.keys).agg(*sums)
+        return self.conformed(feed, months).groupBy(*feed.keys).agg(*self._totals(feed))
 
     def board_geography(self) -> DataFrame:
         """The name and region of each care board, which only the prescribing feed gives."""
@@ -235,13 +272,9 @@ class Warehouse:
         """A feed summed to month and product. The sums of all months are kept, and also give the feed's codes."""
         if feed is SCMD:
             placed = mapping.with_boards(self.conformed(feed, months), self.boards_by_trust)
-            rows = placed.groupBy("year_month", *PRODUCT_KEY).agg(*(F.sum(name).alias(name) for name in feed.measures))
+            rows = placed.groupBy("year_month", *PRODUCT_KEY).agg(*self._totals(feed))
         else:
-            presentations = (
-                self.conformed(feed, months)
-                .groupBy("year_month", "bnf_code")
-                .agg(*(F.sum(name).alias(name) for name in feed.measures))
-            )
+            presentations = self.conformed(feed, months).groupBy("year_month", "bnf_code").agg(*self._totals(feed))
             rows = mapping.with_products(presentations, self.products_by_presentation)
         if months is None:
             rows = self._sums[feed] = materialize(rows.drop("bnf_code", "adqusage"))
@@ -252,17 +285,22 @@ class Warehouse:
         rows = self._sum_by_product(feed, months) if stored is None else stored
         return with_all_measures(rows, ["year_month", *PRODUCT_KEY], FACT_MEASURES)
 
-    def _product_codes(self, feed: Feed) -> DataFrame:
+    def _product_codes(self, feed: Feed, months: Sequence[str] | None = None, among: Lookup | None = None) -> DataFrame:
+        """The stripped products of the feed's facts, with repeats. Those not `among` some are dropped at the scan."""
         if feed in self._sums:
             rows = self._sums[feed]
-        elif (stored := self._stored_facts(feed)) is not None:
+        elif (stored := self._stored_facts(feed, months)) is not None:
             rows = stored
         elif feed is SCMD:
-            rows = mapping.with_boards(self.conformed(feed), self.boards_by_trust)
+            rows = mapping.with_boards(self.conformed(feed, months), self.boards_by_trust)
         else:
-            presentations = self.conformed(feed).select("bnf_code").distinct()
-            rows = mapping.with_products(presentations, self.products_by_presentation)
-        return rows.select(*PRODUCT_KEY)
+            lines, products = self.conformed(feed, months), self.products_by_presentation
+            if among:
+                products = among.attach(products.withColumn("vmp_amp", strip("vmp_amp")), "left_semi")
+                lines = mapping.mappable(lines, products)
+            rows = mapping.with_products(lines.select("bnf_code").distinct(), products)
+        codes = rows.select(strip("vmp_amp").alias("vmp_amp"), "vmp_amp_type")
+        return among.attach(codes, "left_semi") if among else codes
 
     @cached_property
     def product_codes(self) -> DataFrame:
@@ -271,7 +309,7 @@ class Warehouse:
         if not codes:
             raise MissingInputError("no feed has facts")
         per_feed = [rows.select(F.lit(name).alias("feed"), "*") for name, rows in codes.items()]
-        return reduce(DataFrame.unionByName, per_feed).withColumn("vmp_amp", strip("vmp_amp")).distinct()
+        return reduce(DataFrame.unionByName, per_feed).distinct()
 
     def product_codes_by_feed(self) -> dict[Feed, DataFrame]:
         """`product_codes` as a table for each feed."""
@@ -288,6 +326,35 @@ class Warehouse:
         # Spark vastly overestimates a table made by joins. A shuffle of its own shows adaptive execution its true size.
         return split_missing(self.described_products())[0].hint("rebalance") if stored is None else stored
 
+    def dimension_for(self, feeds: Sequence[Feed], months: Sequence[str] | None) -> DataFrame:
+        """The rows of the dimension that the feeds' facts in these months can refer to, and perhaps some more.
+
+        The whole dimension takes the distinct codes of all months of all feeds. A product of the given months is
+        known to be in it from those months alone. Only the successor of a replaced code may not be, and the other
+        lines are searched, by a semi-join, just for such successors, if there are any.
+        """
+        if months is None or "dimension" in self._computed or self.has_stored(DIMENSION_TABLE):
+            return self.dimension
+        scope = (*feeds, *months)
+        if scope not in self._narrow_dimensions:
+            self._narrow_dimensions[scope] = self._narrow_dimension(feeds, months)
+        return self._narrow_dimensions[scope]
+
+    def _narrow_dimension(self, feeds: Sequence[Feed], months: Sequence[str]) -> DataFrame:
+        codes = reduce(DataFrame.unionByName, (self._product_codes(feed, months) for feed in feeds)).distinct()
+        candidates = cleaning.with_successors(codes, self.source("vmp_supersessions"))
+        described = describe_products(candidates, self.presentations_by_product, self.source("bnf_hierarchy"), "in_use")
+        products, unsure = materialize_and_measure(split_missing(described)[0], count=F.count_if(~F.col("in_use")))
+        # Replaced codes are mostly the hospitals', so their feed is likeliest to end the search.
+        for feed in (SCMD, *PRIMARY_CARE):
+            if unsure["count"] and self.has_facts(feed):
+                wanted = Lookup.measure(products.where(~F.col("in_use")).select(*PRODUCT_KEY), PRODUCT_KEY)
+                found = self._product_codes(feed, among=wanted).distinct().withColumn("found", F.lit(True))
+                marked = products.join(found, list(PRODUCT_KEY), "left")
+                marked = marked.withColumn("in_use", F.coalesce("found", "in_use")).drop("found")
+                products, unsure = materialize_and_measure(marked, count=F.count_if(~F.col("in_use")))
+        return products.where(F.col("in_use")).drop("in_use")
+
     def traced_products(self) -> DataFrame:
         """`product_codes` with the marks of the cleaning steps, for checks that need no months or measures."""
         codes, supersessions = self.product_codes_by_feed(), self.source("vmp_supersessions")
@@ -298,11 +365,12 @@ class Warehouse:
         if months is None:
             # The facts, their product codes and the boards' names then all come from one scan of each feed.
             self.compute_once(*(feed for feed in feeds if not self.has_stored(facts_table(feed))))
-        return self._trace({feed: self.facts(feed, months) for feed in feeds})
+        return self._trace({feed: self.facts(feed, months) for feed in feeds}, months)
 
-    def _trace(self, facts: Mapping[Feed, DataFrame]) -> DataFrame:
+    def _trace(self, facts: Mapping[Feed, DataFrame], months: Sequence[str] | None) -> DataFrame:
         supersessions, concessions = self.source("vmp_supersessions"), self.source("price_concessions")
-        return cleaning.trace_facts(facts, self.presentations_by_product, supersessions, concessions, self.dimension)
+        dimension = self.dimension_for(list(facts), months)
+        return cleaning.trace_facts(facts, self.presentations_by_product, supersessions, concessions, dimension)
 
     def _stored_clean_facts(self, feeds: Sequence[Feed], months: Sequence[str] | None) -> DataFrame | None:
         stored = {feed.name: self.stored(clean_table(feed), months) for feed in feeds}
@@ -316,7 +384,7 @@ class Warehouse:
         clean = self._stored_clean_facts(feeds, months)
         if clean is None:
             clean = cleaning.survivors(self.traced_facts(feeds, months))
-        return _within(clean, months)
+        return _within(clean, months).drop(*self._unwanted)
 
     def clean_amounts(self, feeds: Sequence[Feed] = FEEDS, months: Sequence[str] | None = None) -> DataFrame:
         """Rows without a place whose measures add up to those of `clean_facts` per feed, month and product.
@@ -326,5 +394,6 @@ class Warehouse:
         clean = self._stored_clean_facts(feeds, months)
         if clean is None:
             facts = map_together(self.spark, lambda feed: self._facts_without_place(feed, months), feeds)
-            clean = self._trace(dict(zip(feeds, facts))).where(F.col("kept"))
-        return _within(clean, months).select("feed", "year_month", "vmp_amp", *FACT_MEASURES, "generic_shortage")
+            clean = self._trace(dict(zip(feeds, facts)), months).where(F.col("kept"))
+        amounts = _within(clean, months).select("feed", "year_month", "vmp_amp", *FACT_MEASURES, "generic_shortage")
+        return amounts.drop(*self._unwanted)

@@ -21,7 +21,7 @@ from rxlake.functions.numbers import or_zero, percent
 from rxlake.functions.text import non_blank, strip
 from rxlake.operators.frames import require_columns
 from rxlake.plans.lookups.crosswalk import GENERIC, supersession_links
-from rxlake.plans.warehouse.mapping import unclassified
+from rxlake.plans.warehouse.mapping import PRODUCT_KEY, unclassified
 
 CLEAN_COLUMNS = ("feed", *FACT_KEY, *FACT_MEASURES, "generic_shortage")
 
@@ -47,6 +47,13 @@ def replace_superseded(rows: DataFrame, supersessions: DataFrame) -> DataFrame:
     )
 
 
+def with_successors(products: DataFrame, supersessions: DataFrame) -> DataFrame:
+    """The products, which are `in_use`, and those that would replace them, which are not unless they are among them."""
+    replaced = replace_superseded(products.withColumn("delivered", F.col("vmp_amp")), supersessions)
+    both = replaced.withColumn("vmp_amp", F.explode(F.array("delivered", "vmp_amp")))
+    return both.groupBy(*PRODUCT_KEY).agg(F.bool_or(F.col("vmp_amp") == F.col("delivered")).alias("in_use"))
+
+
 def flag_shortages(rows: DataFrame, concessions: DataFrame) -> DataFrame:
     """Add `generic_shortage`: 1 where the row's `year_month` and `vmp_amp` have a price concession, else 0."""
     listed = shortage_months(concessions).withColumn("generic_shortage", F.lit(1))

@@ -103,14 +103,14 @@ def newest_snapshot(hierarchy: DataFrame) -> DataFrame:
     )
 
 
-def describe_products(codes: DataFrame, presentations: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """Each distinct product among `codes` with its `bnf_code`, if it has one, and that code's current details."""
-    products = codes.select(*PRODUCT_KEY).distinct().join(
+def describe_products(codes: DataFrame, presentations: DataFrame, hierarchy: DataFrame, *extra: str) -> DataFrame:
+    """Each distinct product among `codes` with its `bnf_code`, if it has one, that code's details, and any `extra`."""
+    products = codes.select(*PRODUCT_KEY, *extra).distinct().join(
         presentations.select(F.col("snomed_code").alias("vmp_amp"), "bnf_code"), "vmp_amp", "left"
     )
     same_code = pad_code("bnf_code") == F.col("bnf_presentation_code")
     described = products.join(newest_snapshot(hierarchy), same_code, "left")
-    return described.withColumn("product_code", F.col("bnf_presentation")).select(*DIMENSION_COLUMNS)
+    return described.withColumn("product_code", F.col("bnf_presentation")).select(*DIMENSION_COLUMNS, *extra)
 
 
 def split_missing(products: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.errors import MissingInputError, ReconciliationError
-from rxlake.feeds import FACT_KEY, FACT_MEASURES, FEED_NAMES, FEEDS, PRIMARY_CARE, SCMD, Feed, feeds_named
+from rxlake.feeds import COSTS, FACT_KEY, FACT_MEASURES, FEED_NAMES, FEEDS, PRIMARY_CARE, SCMD, Feed, feeds_named
 from rxlake.functions.months import PARTITION
 from rxlake.functions.numbers import TOTAL_TYPE
 from rxlake.functions.text import strip
 from rxlake.operators.frames import row_for_each
 from rxlake.plans.ingest.aggregate import aggregate_feed, conform, stack_aggregates
-from rxlake.plans.ingest.delivery import from_lines
-from rxlake.plans.ingest.jobs import aggregate_table, ingest
+from rxlake.plans.ingest.jobs import aggregate_table, ingest_lines
 from rxlake.plans.warehouse import cleaning
 from rxlake.plans.warehouse.catalog import (
     CLEAN_DIMENSION_TABLE,
@@ -36,7 +35,7 @@ from rxlake.plans.warehouse.catalog import (
 from rxlake.plans.warehouse.mapping import classified, for_analysis, split_missing
 from rxlake.session import map_together, run_together
 from rxlake.sources.outputs import OutputFolder, by_month
-from rxlake.sources.scratch import materialize_and_measure
+from rxlake.sources.scratch import materialize_and_measure, releases_scratch
 from rxlake.sources.tables import small_table
 
 _FACT_SCHEMA = ", ".join(
@@ -45,7 +44,6 @@ _FACT_SCHEMA = ", ".join(
 
 log = logging.getLogger(__name__)
 
-_COSTS = ("nic", "actual_cost")
 _STORED_AT = {"ingested": aggregate_table, "quarantined": quarantine_table, "mapped": facts_table, "clean": clean_table}
 
 
@@ -125,6 +123,7 @@ def store_clean_facts(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, per_feed)
 
 
+@releases_scratch
 def map_primary_care(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feeds: Sequence[str] = ("EPD", "PCA")
 ) -> DataFrame:
@@ -145,6 +144,7 @@ def map_primary_care(
     return store_primary_care_facts(warehouse, ready) if ready else small_table(spark, [], _FACT_SCHEMA)
 
 
+@releases_scratch
 def map_secondary_care(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Roll hospital issues up from trusts to care boards; store facts and quarantine, and return the facts.
 
@@ -163,11 +163,13 @@ def unmapped_records(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return stack_aggregates(dict(zip(FEEDS, map_together(spark, save, FEEDS))))
 
 
+@releases_scratch
 def build_product_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return every product in the facts with its presentation and its place in the newest hierarchy."""
     return store_dimension(_open(spark, data_dir, out_dir))
 
 
+@releases_scratch
 def clean_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the facts of all feeds as classified generics under current codes, flagged for shortage."""
     return store_clean_facts(_open(spark, data_dir, out_dir))
@@ -186,7 +188,7 @@ def _ingest_feeds(warehouse: Warehouse) -> None:
     def ingest_feed(feed: Feed) -> None:
         lines = warehouse.source(feed.table)
         try:
-            ingest(partial(from_lines, lines), feed, warehouse.store, warehouse.origin_of(aggregate_table(feed)))
+            ingest_lines(lines, feed, warehouse.store, warehouse.origin_of(aggregate_table(feed)))
         except MissingInputError as error:
             warehouse.store.report_failed_feed(feed.name, error)
             warehouse.save(aggregate_table(feed), aggregate_feed(lines, feed))
@@ -226,7 +228,7 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     """Per feed, the rows and costs of its raw lines and of each table that the stages stored."""
 
     def costs(rows: DataFrame) -> DataFrame:
-        amounts = [(F.col(name) if name in rows.columns else F.lit(0)).cast(TOTAL_TYPE).alias(name) for name in _COSTS]
+        amounts = [(F.col(name) if name in rows.columns else F.lit(0)).cast(TOTAL_TYPE).alias(name) for name in COSTS]
         return rows.select(F.lit(1).alias("row_count"), *amounts)
 
     def stages_of(feed: Feed) -> DataFrame:
@@ -238,7 +240,7 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     labels = ["feed", "stage"]
     per_feed = [stages_of(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS]
     totals = reduce(DataFrame.unionByName, per_feed).groupBy(*labels).agg(
-        F.sum("row_count").alias("row_count"), *(F.sum(name).alias(name) for name in _COSTS)
+        F.sum("row_count").alias("row_count"), *(F.sum(name).alias(name) for name in COSTS)
     )
     return row_for_each(totals, labels, product(FEED_NAMES, ["raw", *_STORED_AT]))
 
@@ -246,12 +248,13 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
 def check_balance(reconciliation: DataFrame) -> None:
     """Raise `ReconciliationError` if any cost was lost or gained between a feed's lines and its facts."""
     rows = {(row.feed, row.stage): row for row in reconciliation.collect()}
-    for feed, cost in product(FEED_NAMES, _COSTS):
+    for feed, cost in product(FEED_NAMES, COSTS):
         raw, ingested, quarantined, mapped, _ = (rows[feed, stage][cost] for stage in ("raw", *_STORED_AT))
         if raw != ingested or Fraction(ingested) != Fraction(mapped) + Fraction(quarantined):
             raise ReconciliationError(f"{feed} {cost}: {raw=!s}, {ingested=!s}, {mapped=!s}, {quarantined=!s}")
 
 
+@releases_scratch
 def full_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, redo_from: str | None = None
 ) -> DataFrame:

@@ -29,7 +29,7 @@ from rxlake.plans.shortages.impact import presentations_in_shortage
 from rxlake.sources import filesystem
 from rxlake.sources.monthly_table import MonthlyTable, replace_by
 from rxlake.sources.outputs import OutputFolder
-from rxlake.sources.scratch import held
+from rxlake.sources.scratch import held, releases_scratch
 from rxlake.sources.tables import has_table, small_table
 
 _BOARD_MONTH = ["year_month", "icb_code"]
@@ -142,6 +142,7 @@ def board_shortage_totals(lines: DataFrame, products: Lookup, shortages: Lookup)
     )
 
 
+@releases_scratch
 def stream_shortage_monitor(
     spark: SparkSession,
     data_dir: str,

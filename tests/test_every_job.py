@@ -8,7 +8,7 @@ import pytest
 from rxlake import api, cli
 from rxlake.errors import MissingInputError
 from rxlake.sources import scratch
-from tests.support import COLUMNS, plan_of, run_statement, write_tables
+from tests.support import COLUMNS, plan_of, run_job, run_statement, write_tables
 
 NEED_INPUT = {"ingest_epd", "ingest_pca", "ingest_scmd", "build_product_dimension", "full_refresh"}
 
@@ -21,12 +21,12 @@ ROWS_WHEN_EMPTY = {
 }
 
 
-def test_jobs_cope_with_empty_tables(spark, tmp_path):
+def test_jobs_cope_with_empty_tables_and_release_what_their_result_does_not_read(spark, tmp_path):
     data_dir = write_tables(tmp_path, **dict.fromkeys(COLUMNS, []))
 
     def outcome(name):
         try:
-            return len(getattr(api, name)(spark, data_dir).collect())
+            return len(run_job(spark, getattr(api, name), data_dir))
         except Exception as error:
             return MissingInputError if isinstance(error, MissingInputError) else str(error)
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from rxlake import api
-from tests.support import assert_same_rows, rows_of, run_statement
+from tests.support import assert_same_rows, rows_of, run_job, run_statement
 
 STATED = sorted(path.stem for path in Path(api.__file__).parent.rglob("*.sql") if path.stem in api.__all__)
 
@@ -16,7 +16,7 @@ def results(request, spark):
     """The selected jobs, running a few at a time, as each alone leaves most cores idle."""
 
     def run(name, data_dir):
-        return rows_of(getattr(api, name)(spark, data_dir))
+        return run_job(spark, getattr(api, name), data_dir)
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
