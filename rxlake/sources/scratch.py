@@ -76,7 +76,7 @@ class ScratchScope:
 
     When the block ends, also by an error, they are removed. Only those that `hand_on` was told of stay, and pass to
     the enclosing scope. Outside of every scope, tables stay until the shared folder is cleared. No path is ever
-    removed but the new one that `materialize` chose and wrote in this scope.
+    removed but those that `new_table_path` made up in this scope.
     """
 
     def __init__(self):
@@ -137,12 +137,17 @@ def write_and_read(frame: DataFrame, path: str, **measures: Column) -> tuple[Dat
     return frame.sparkSession.read.schema(frame.schema).parquet(path), measured
 
 
+def new_table_path(spark: SparkSession) -> str:
+    """A path not used before, for a table that is to last no longer than the current scope has use for it."""
+    path = scratch_path(spark, "table")
+    if scope := _scope.get():
+        scope.tables[path] = spark
+    return path
+
+
 def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, also returning aggregates over the rows at no extra pass."""
-    path = scratch_path(frame.sparkSession, "table")
-    if scope := _scope.get():
-        scope.tables[path] = frame.sparkSession
-    return write_and_read(frame, path, **measures)
+    return write_and_read(frame, new_table_path(frame.sparkSession), **measures)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
