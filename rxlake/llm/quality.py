@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rxlake.llm.batches import Arrays, with_computed
 from rxlake.llm.fitting import labelled_sample, sigmoid
-from rxlake.llm.words import Words, combine, covered, over_windows
+from rxlake.llm.words import Words, covered, number_pairs, numbered, over_windows
 from rxlake.sources.scratch import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -121,30 +121,30 @@ def _has_inner_capital(words: Words) -> np.ndarray:
     return np.unique(holders[capitals > words.starts[holders]])
 
 
-def _equal_to_previous(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of equal names, in pairs: all of a name's places but one, and for each another one."""
-    order = np.argsort(names)
-    same = np.flatnonzero(np.diff(names[order]) == 0)
+def _equal_to_previous(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of equal numbers, in pairs: all of a number's places but one, and for each another one."""
+    order = np.argsort(numbers)
+    same = np.flatnonzero(np.diff(numbers[order]) == 0)
     return order[same + 1], order[same]
 
 
 def _repetition(words: Words) -> Arrays:
-    names = combine(words.names(), words.owners)
-    windows = words.window_starts(REPEAT_WINDOW)
-    repeated = windows[np.concatenate(_equal_to_previous(over_windows(names, REPEAT_WINDOW, combine)[windows]))]
+    numbers, windows = number_pairs(words.owners, words.numbers()), words.window_starts(REPEAT_WINDOW)
+    repeated = windows[np.concatenate(_equal_to_previous(over_windows(numbers, REPEAT_WINDOW, number_pairs)[windows]))]
     return {
-        "n_distinct_words": words.counts - words.count_per_text(_equal_to_previous(names)[0]),
-        "n_repeat_words": words.count_per_text(covered(repeated, repeated + REPEAT_WINDOW, len(names))),
+        "n_distinct_words": words.counts - words.count_per_text(_equal_to_previous(numbers)[0]),
+        "n_repeat_words": words.count_per_text(covered(repeated, repeated + REPEAT_WINDOW, len(numbers))),
     }
 
 
 def _lines(words: Words) -> Arrays:
-    ends = np.flatnonzero(words.data == ord("\n"))
-    starts = np.append(0, ends[:-1] + 1)
-    first_words = np.searchsorted(words.starts, starts)
-    filled = first_words < np.searchsorted(words.starts, ends)
-    first_words = first_words[filled]
-    copies, _ = _equal_to_previous(combine(words.hash_spans(starts[filled], ends[filled]), words.owners[first_words]))
+    bounds = np.append(0, np.flatnonzero(words.data == ord("\n")) + 1)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(words.data)]
+    lines = numbered(pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers))
+    word_bounds = np.searchsorted(words.starts, bounds)
+    filled = np.flatnonzero(np.diff(word_bounds))
+    first_words = word_bounds[filled]
+    copies, _ = _equal_to_previous(number_pairs(words.owners[first_words], lines[filled]))
     return {"n_lines": words.count_per_text(first_words), "n_dup_lines": words.count_per_text(first_words[copies])}
 
 
@@ -299,7 +299,8 @@ class RuleEnsemble:
     def score(self, docs: DataFrame, *, accept_from: float = 0.5, text_column: str = "text") -> DataFrame:
         """Add the text statistics, `score` (0 to 1) and `predicted` (1 from a score of `accept_from`, else 0).
 
-        Only the whole text counts, and each row is judged alone. A null text is scored as an empty one.
+        Only the whole text counts, and each row is judged alone, so repeated rows get equal results and no rows give
+        no rows. A null text is scored as an empty one. A score of exactly `accept_from` is accepted.
         """
         scored = with_text_statistics(docs, text_column).withColumn("score", self.probability())
         return scored.withColumn("predicted", (F.col("score") >= accept_from).cast("int"))

@@ -1,7 +1,13 @@
-"""The words of a batch of texts as flat NumPy arrays, so that tasks need no Python loop over words."""
+"""The words of a batch of texts as flat NumPy arrays, so that tasks need no Python loop over words.
+
+Words stand for each other in three ways. A *name* is a fast hash, the same in every task; names can be made to collide,
+so they only find candidates and features. A *number* is exact, but holds only within its batch. A *digest* is
+cryptographic, and confirms that words in different tasks are equal.
+"""
 
 import string
 from collections.abc import Callable
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +35,16 @@ def combine(names: np.ndarray, others: np.ndarray | int) -> np.ndarray:
     return mix(names * _STEP + np.asarray(others).astype(np.uint64, copy=False))
 
 
+def numbered(values: pa.Array) -> np.ndarray:
+    """The number of each value, counted from 0 in the order in which the distinct ones first appear."""
+    return values.dictionary_encode().indices.to_numpy()
+
+
+def number_pairs(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """The number of each ordered pair of two numbers."""
+    return numbered(pa.array(firsts.astype(np.int64) << 32 | seconds))
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive groups of the given lengths starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths)])
@@ -107,6 +123,19 @@ class Words:
         offsets, letters = bounds_of(self.ends - self.starts).astype(np.int32), self.data[_in_word(self.data)]
         return pa.StringArray.from_buffers(len(self.starts), pa.py_buffer(offsets), pa.py_buffer(letters))
 
+    def numbers(self) -> np.ndarray:
+        """The number of each word."""
+        return numbered(self.spellings())
+
+    def digests(self, firsts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+        """For each span of words, 128 bits of the SHA-256 of them, whatever white space stands between."""
+        kept = _in_word(self.data)
+        spaced = np.where(kept, self.data, ord(" "))
+        kept[self.ends] = True
+        joined, bounds = spaced[kept].tobytes(), bounds_of(self.ends - self.starts + 1)
+        spans = zip(bounds[firsts].tolist(), bounds[ends].tolist())
+        return pa.array([sha256(joined[start:end]).digest()[:16] for start, end in spans], pa.binary())
+
     def names(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
         return self.hash_spans(self.starts, self.ends)

@@ -13,6 +13,9 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own work, and one that needs quoting.
 CLASHING = ("id", "first", "name", "key", "block", "label", "count", "draw", "start", "rank", "a", "odd.name")
 
+# The second word is made up to have the same 64-bit name as the first.
+COLLIDING = ("responsibilities", "schsjdyy$bc%15*9")
+
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprst" for vowel in "aeiou"]
 
 
@@ -30,6 +33,11 @@ def odd_texts(rng: random.Random) -> list[str | None]:
     return [None, "", " \t\r\n\v\f", "one", "no\N{NO-BREAK SPACE}break 東京 🧪 \x00", "x" * 70_000, prose(rng, 130_000)]
 
 
+def colliding_texts() -> list[str]:
+    """Two texts that have the same names in the same places, and not one run of three words in common."""
+    return [" ".join(f"{word} {number}" for number in range(30)) for word in COLLIDING]
+
+
 def documents(spark, texts: Iterable[str | None], ids=None, lang="en", source="web"):
     texts = list(texts)
     ids = range(len(texts)) if ids is None else ids

@@ -12,7 +12,7 @@ from rxlake.llm import components
 from rxlake.llm.batches import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, map_slices, slices, with_computed
 from rxlake.llm.words import Words
 from rxlake.sources.tables import small_table
-from tests.llm.corpus import least_linked, words_of
+from tests.llm.corpus import COLLIDING, least_linked, words_of
 
 
 def spelled(words: Words) -> list[str]:
@@ -29,6 +29,13 @@ def test_words_are_those_of_the_pattern_and_have_equal_names_only_if_equal(texts
     assert len(set(expected)) == len(set(words.names())) == len(set(zip(expected, words.names())))
 
 
+def test_numbers_and_digests_tell_apart_words_whose_names_collide():
+    words = Words(pa.array([f"{COLLIDING[0]} a", f"{COLLIDING[1]} a", f"{COLLIDING[0]}\n\ta "]))
+    assert len(set(words.names())) == 2 and list(words.numbers()) == [0, 1, 2, 1, 0, 1]
+    first, second, third = words.digests(words.bounds[:-1], words.bounds[1:])
+    assert first == third != second
+
+
 def test_letter_words_lose_case_and_punctuation_of_any_script():
     assert spelled(Words.of_letters(pa.array(["“ÉTÉ”—d'or, 42x 東京。"]))) == ["été", "d", "or", "x", "東京"]
 

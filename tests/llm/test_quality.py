@@ -1,6 +1,7 @@
 """Text statistics, the votes of rules, and the rule ensemble."""
 
 import random
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,9 @@ from hypothesis import strategies as st
 from rxlake.llm.fitting import sigmoid
 from rxlake.llm.quality import (
     MEASURES,
+    RATIOS,
+    RULES,
+    RuleEnsemble,
     count_texts,
     estimate_accuracies,
     fit_lasso,
@@ -20,6 +24,7 @@ from rxlake.llm.quality import (
 )
 from tests.llm.corpus import (
     assert_clashes_survive,
+    colliding_texts,
     documents,
     labels,
     odd_texts,
@@ -64,6 +69,11 @@ def test_basic_counts_equal_a_plain_reading(texts):
         assert {name: counted[name][row] for name in expected} == expected
 
 
+def test_colliding_names_are_no_repeats():
+    counted = count_texts(pa.array(["\n".join(colliding_texts())]))
+    assert [counted[name][0] for name in ("n_dup_lines", "n_repeat_words", "n_distinct_words")] == [0, 0, 32]
+
+
 def test_word_shapes_are_counted():
     counted = count_texts(pa.array(["It is NASA's café. Go, go!! 42"]))
     expected = {"n_short_words": 2, "n_plain_words": 4, "n_upper_words": 1, "n_sentence_ends": 1, "n_non_letters": 7}
@@ -87,6 +97,26 @@ def test_votes_remove_corrupted_texts_but_outweigh_a_single_objection(spark):
     assert any(row["p_good"] < 0.5 and not row["base_failed"] for row in verdicts)
 
 
+def test_verdicts_equal_expectation_maximisation_over_single_documents(spark):
+    rows = rows_of(judge_by_rules(documents(spark, mixed_texts(9, 120)[0])))
+
+    def vote(rule, row):
+        value = row[RATIOS[rule.measure][0]] / row[RATIOS[rule.measure][1]]
+        typical = rule.typical is not None and rule.typical[0] <= value <= rule.typical[1]
+        return int(typical) if rule.tolerable[0] <= value <= rule.tolerable[1] else -1
+
+    def likelihood(own, truth):
+        return prod(right if given == truth else 1 - right for given, right in zip(own, accuracies) if given)
+
+    votes, accuracies, share = [[vote(rule, row) for rule in RULES] for row in rows], [0.8] * len(RULES), 0.5
+    for _ in range(300):
+        good = [1 / (1 + (1 - share) * likelihood(own, -1) / (share * likelihood(own, 1))) for own in votes]
+        agreement = [[p if given > 0 else 1 - p for given, p in zip(cast, good) if given] for cast in zip(*votes)]
+        accuracies, share = [(sum(own) + 8) / (len(own) + 10) for own in agreement], (sum(good) + 2) / (len(good) + 4)
+    assert [row["p_good"] for row in rows] == pytest.approx(good, abs=1e-6)
+    assert [row["kept"] for row in rows] == [p >= 0.5 and not row["base_failed"] for p, row in zip(good, rows)]
+
+
 def test_basic_limits_hold_for_odd_rows(spark):
     rng = random.Random(3)
     half_repeated = f"{prose(rng, 50)} " + "ha " * 50
@@ -136,3 +166,8 @@ def test_without_both_labels_every_text_gets_the_base_rate(spark, known, score):
     fitted = fit_rule_ensemble(documents(spark, ["a", "b"][: len(known)]), labels(spark, "quality", known))
     assert fitted.score(documents(spark, [None])).first().score == pytest.approx(score)
     assert fitted.score(documents(spark, [])).collect() == []
+
+
+def test_repeated_rows_exactly_at_the_threshold_are_all_accepted(spark):
+    scored = RuleEnsemble(0.0, {}).score(documents(spark, ["same", "same"], [1, 1]), accept_from=0.5)
+    assert [(row.score, row.predicted) for row in scored.collect()] == [(0.5, 1)] * 2
