@@ -1,68 +1,79 @@
 """Grouping documents whose word shingles are nearly the same.
 
 Candidates come from fast similarity sketches (Dahlgaard, Knudsen and Thorup, FOCS 2017), and every link is verified
-on the full shingle sets.
+on the full sets of the shingles' own words.
 """
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.llm.batches import Arrays, look_up, map_slices, with_first_copy, working_name
 from rxlake.llm.components import least_reachable, merge_roots
-from rxlake.llm.words import ASCII_LOWER_CASE, Words, bounds_of, combine, places_in_groups, run_starts
+from rxlake.llm.words import (
+    ASCII_LOWER_CASE,
+    Words,
+    bounds_of,
+    combine,
+    number_pairs,
+    over_windows,
+    places_in_groups,
+    run_starts,
+)
 from rxlake.operators.lookup import Lookup
-from rxlake.sources.scratch import materialize
+from rxlake.operators.ordering import first_per_key
+from rxlake.sources.scratch import materialize, materialize_and_measure, releases_scratch
 
 _VALUE_BITS = 48
 _EMPTY = np.iinfo(np.uint64).max
 
 # A candidate shares this many of its buckets. One or two can come from a common passage alone.
 _SHARED_BUCKETS = 3
-_FOLLOWERS_PER_SALT = 1024
 # A block holds about `block_shingles` shingles; counting each document as this many at least also bounds its rows.
-_LEAST_WEIGHT = 512
+_LEAST_WEIGHT = 1024
+# A wave of tiles sends each candidate about so many times. If it leaves more than that share, all the rest follows.
+_COPIES_PER_WAVE, _LEFT_BY_A_WAVE = 3, 0.75
 # Within a tile, shingles of more documents than this are counted by matrix products, so many columns at a time.
 _COMMON, _COLUMNS_AT_ONCE = 16, 2048
 
 
 class ShingleSets(NamedTuple):
-    """The sorted 64-bit names of each text's distinct shingles, one set after the other, and the size of each set."""
+    """What stands for each text's distinct shingles, one set after the other, and the size of each set."""
 
     names: np.ndarray
     sizes: np.ndarray
 
-    def as_lists(self) -> pa.ListArray:
-        """One Arrow list per set."""
-        return pa.ListArray.from_arrays(bounds_of(self.sizes), self.names.view(np.int64))
-
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
-    """The runs of `width` words, with A to Z in lower case. A text with fewer words, but some, is one shingle."""
-    words = Words(texts, ASCII_LOWER_CASE)
+    """The names of the runs of `width` words, with A to Z in lower case. Fewer words, but some, are one shingle."""
+    return _sets_of(Words(texts, ASCII_LOWER_CASE), width, named=True)
+
+
+def _sets_of(words: Words, width: int, named: bool) -> ShingleSets:
+    """The shingles by their names, or else by their numbers among these texts. Sizes are exact either way."""
     counts = np.where(words.counts > 0, np.maximum(words.counts - width + 1, 1), 0)
-    # Zeros after each text fill up the shingle of a short one.
-    padded = np.zeros(len(words.starts) + width * len(texts), np.uint64)
-    padded[np.arange(len(words.starts)) + width * words.owners] = words.names()
-    starts = np.repeat(words.bounds[:-1] + width * np.arange(len(texts)), counts) + places_in_groups(counts)
-    names = padded[starts]
-    for offset in range(1, width):
-        names = combine(names, padded[starts + offset])
-
-    bounds = bounds_of(counts)
-    for start, end in zip(bounds, bounds[1:]):
-        names[start:end].sort()
-    distinct = names != np.roll(names, 1)
-    distinct[bounds[:-1][counts > 0]] = True
-    return ShingleSets(names[distinct], np.diff(bounds_of(distinct)[bounds]))
+    owners = np.repeat(np.arange(len(counts)), counts)
+    starts = words.bounds[owners] + width * owners + places_in_groups(counts)
+
+    def padded(values: np.ndarray) -> np.ndarray:
+        """Zeros after each text fill up the shingle of a short one."""
+        spaced = np.zeros(len(values) + width * len(counts), values.dtype)
+        spaced[np.arange(len(values)) + width * words.owners] = values
+        return spaced
+
+    shingles = over_windows(padded(words.numbers() + 1), width, number_pairs)[starts]
+    firsts = run_starts(np.maximum.accumulate(number_pairs(owners, shingles)))
+    if named:
+        shingles = over_windows(padded(words.names()), width, combine)[starts]
+    return ShingleSets(shingles[firsts], np.bincount(owners[firsts], minlength=len(counts)))
 
 
 def similarity_sketches(sets: ShingleSets, bins: int) -> np.ndarray:
@@ -105,6 +116,7 @@ def band_keys(sketches: np.ndarray, bands: int) -> np.ndarray:
     return keys
 
 
+@releases_scratch
 def near_duplicate_groups(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -122,12 +134,15 @@ def near_duplicate_groups(
     from banded similarity sketches, with so many bands that a pair at the threshold is overlooked with at most
     `miss_probability`. No bucket is capped, and none is expanded into pairs:
 
-    1. Documents with equal sets are represented by the first of them.
+    1. Documents with the same words are represented by the first of them.
     2. Each bucket's most typical member is its hub; buckets with one hub form a neighbourhood. Every document is
-       verified against one hub, which settles a family of near copies in linear time.
+       verified against one hub and a block of its other followers, which settles a family of near copies.
     3. In neighbourhoods that still hold several groups, a document can only link if enough of its shingles occur in
-       other groups. That rules out, again in linear time, those that just share a passage.
-    4. The rest are compared exactly, in tiles of two blocks of about `block_shingles`, which return spanning trees.
+       other groups. That rules out, also in linear time, those that just share a passage.
+    4. The rest are compared in tiles of two blocks of about `block_shingles`, which return spanning trees. Members of
+       a neighbourhood's largest group need not meet each other. So where tiles are many, waves of some of them come
+       first: they join up a family such as the pages of one template, and then most other tiles fall away. Only a
+       large family that stays just short of being connected needs all its tiles.
 
     A null or wordless text has no shingles and links with nothing; long texts are read whole. A row without an id
     takes no part: it is kept, with a null component. Rows that share an id are one node and get the same component.
@@ -144,19 +159,9 @@ def near_duplicate_groups(
     copies = with_first_copy(sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0)), "digest")
     members = materialize(_neighbourhoods(copies.where(F.col("id") == F.col("first"))))
     wanted = Lookup.measure(members.select("id").distinct(), ["id"], common_keys=False).attach(texts, "left_semi")
-    shingle = partial(_shingle, width=shingle_words)
-    sets = materialize(map_slices(wanted.select("text", "id"), shingle, "id long, shingles array<long>").distinct())
-
-    hub_links = materialize(_links_to_hubs(members, sets, share))
-    unsettled = materialize(_unsettled(members, hub_links))
-    other_links = _links_in_tiles(_able_to_link(unsettled, sets, share), sets, share, block_shingles)
-    links = reduce(
-        DataFrame.unionByName,
-        [
-            pairs.toDF("a", "b")
-            for pairs in (copies.select("id", "first"), hub_links.select("id", "label"), other_links)
-        ],
-    )
+    candidates, measured = materialize_and_measure(wanted.distinct(), count=F.count("*"))
+    verifier = _Verifier(candidates, share, shingle_words, block_shingles)
+    links = verifier.links(members, _COPIES_PER_WAVE * measured["count"]).union(copies.select("id", "first"))
     return sketches.join(least_reachable(links), "id", "left").select(
         F.col("id").alias(id_column),
         "n_shingles",
@@ -165,6 +170,7 @@ def near_duplicate_groups(
     )
 
 
+@releases_scratch
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, *, id_column: str = "doc_id", **options) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, with their own columns. Of rows that share an id, one stays."""
     groups = near_duplicate_groups(docs, threshold, id_column=id_column, **options)
@@ -181,23 +187,21 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, *, id_column:
 
 
 def _sketch(texts: pa.Array, ids: pa.Array, width: int, bands: int, band_rows: int) -> Arrays:
-    sets = shingle_sets(texts, width)
+    words = Words(texts, ASCII_LOWER_CASE)
+    sets = _sets_of(words, width, named=True)
     keys = band_keys(similarity_sketches(sets, bands * band_rows), bands)
     return {
         "id": ids,
         "n_shingles": sets.sizes,
-        "digest": pa.array(map(xxhash.xxh3_128_digest, np.split(sets.names, bounds_of(sets.sizes)[1:-1]))),
+        "digest": words.digests(words.bounds[:-1], words.bounds[1:]),
         "buckets": pa.ListArray.from_arrays(np.arange(len(texts) + 1) * bands, keys.view(np.int64).ravel()),
     }
 
 
-def _shingle(texts: pa.Array, ids: pa.Array, width: int) -> Arrays:
-    return {"id": ids, "shingles": shingle_sets(texts, width).as_lists()}
-
-
-def _with_sets(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Join narrow rows to the `shingles` of their `id`. The sets stay where they are while the rows are few."""
-    return Lookup.measure(rows, ["id"], common_keys=False).attach(sets, "inner")
+def _labelled_shingles(texts: pa.Array, labels: pa.Array, own: pa.Array, width: int) -> Arrays:
+    sets = shingle_sets(texts, width)
+    owners = np.repeat(np.arange(len(texts)), sets.sizes)
+    return {"shingle": sets.names.view(np.int64), "label": labels.take(owners), "own": own.take(owners)}
 
 
 def _reaches(part: Column | np.ndarray, whole: Column | np.ndarray, share: Fraction) -> Column | np.ndarray:
@@ -206,105 +210,147 @@ def _reaches(part: Column | np.ndarray, whole: Column | np.ndarray, share: Fract
 
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
-    """Each `id` with the `hub` of each of its shared buckets: the member with the largest `crowd` of bucket mates."""
-    placed = sketches.select("id", F.explode("buckets").alias("bucket"))
+    """Each `id` and its `size`, with the `hub` of each shared bucket: the member with the largest `crowd` of mates."""
+    placed = sketches.select("id", "n_shingles", F.explode("buckets").alias("bucket"))
     bucket_sizes = placed.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = Lookup.measure(bucket_sizes, ["bucket"]).attach(placed, "inner")
-    crowds = shared.groupBy("id").agg(F.sum("count").alias("crowd"), F.collect_set("bucket").alias("buckets"))
+    crowds = Lookup.measure(bucket_sizes, ["bucket"]).attach(placed, "inner").groupBy("id").agg(
+        F.max("n_shingles").alias("size"), F.sum("count").alias("crowd"), F.collect_set("bucket").alias("buckets")
+    )
     candidates = materialize(crowds.where(F.size("buckets") >= _SHARED_BUCKETS))
-    placed = candidates.select("id", "crowd", F.explode("buckets").alias("bucket"))
+    placed = candidates.select("id", "size", "crowd", F.explode("buckets").alias("bucket"))
     hubs = placed.groupBy("bucket").agg(
         F.max(F.struct("crowd", F.col("id").alias("hub"))).alias("best"), F.count("*").alias("mates")
     )
     return (
         Lookup.measure(hubs.where(F.col("mates") > 1), ["bucket"])
         .attach(placed, "inner")
-        .select("id", "best.*")
+        .select("id", "size", "best.*")
         .distinct()
     )
 
 
-def _links_to_hubs(members: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
-    """Each `id` that is similar to the most crowded of its hubs (`label`), and how many of its shingles it `lacks`."""
-    best = members.groupBy("id").agg(F.max(F.struct("crowd", "hub")).alias("best")).select("id", "best.*")
-    # A hub has fewer followers than its crowd, and its set is sent once to each salt of them.
-    salt = F.pmod(F.xxhash64("id"), 1 + F.floor(F.col("crowd") / _FOLLOWERS_PER_SALT))
-    pairs = best.where(F.col("id") != F.col("hub")).select("id", "hub", salt.alias("salt"))
-    placed = _with_sets(pairs.select(F.explode(F.array("id", "hub")).alias("id"), "hub", "salt").distinct(), sets)
-    hub_sets = placed.where(F.col("id") == F.col("hub")).select("hub", "salt", F.col("shingles").alias("hub_shingles"))
-    sizes = placed.where(F.col("id") != F.col("hub")).join(hub_sets, ["hub", "salt"]).select(
-        "id",
-        "hub",
-        F.size("shingles").cast("long").alias("size"),
-        F.size("hub_shingles").cast("long").alias("hub_size"),
-        # A generator keeps the filter below from repeating the comparison.
-        F.explode(F.array(F.size(F.array_except("hub_shingles", "shingles")))).alias("lacks"),
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of neighbourhoods with several values of `label`. Those with its commonest one are its `core`."""
+    groups = members.groupBy("hub", "label").count().groupBy("hub").agg(
+        F.max(F.struct("count", "label"))["label"].alias("commonest"), F.count("*").alias("labels")
     )
-    similar = _reaches(F.col("hub_size") - F.col("lacks"), F.col("size") + F.col("lacks"), share)
-    return sizes.where(similar).select("id", F.col("hub").alias("label"), "lacks")
-
-
-def _unsettled(members: DataFrame, hub_links: DataFrame) -> DataFrame:
-    """The members of neighbourhoods with several labels. Those of the hub's own label are its `core`."""
-    labelled = members.join(hub_links, "id", "left").select(
-        "hub", "id", F.coalesce("label", "id").alias("label"), F.coalesce("lacks", F.lit(0)).alias("lacks")
-    )
-    mixed = labelled.groupBy("hub").agg(
-        F.max(F.when(F.col("id") == F.col("hub"), F.col("label"))).alias("hub_label"),
-        (F.min("label") < F.max("label")).alias("mixed"),
-    )
-    joined = Lookup.measure(mixed.where(F.col("mixed")).drop("mixed"), ["hub"]).attach(labelled, "inner")
-    return joined.select("hub", "id", "label", "lacks", (F.col("label") == F.col("hub_label")).alias("core"))
-
-
-def _able_to_link(unsettled: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
-    """The members, with their set's `size`, of whose shingles `share` or more may occur under other labels.
-
-    Some shingles of the document that a label names occur under no other label. A member has them too, but for the
-    few that it lacks. So one sum over shingles bounds every member, and nothing is joined back on a shingle.
-    """
-    holders = unsettled.select(F.explode(F.array("id", "label")).alias("id"), "label").distinct()
-    shingles = _with_sets(holders, sets).select(
-        "label", (F.col("id") == F.col("label")).alias("own"), F.explode("shingles").alias("shingle")
-    )
-    spread = shingles.groupBy("shingle").agg(
-        F.min("label").alias("label"), ((F.min("label") == F.max("label")) & F.bool_or("own")).alias("private")
-    )
-    private = Lookup.measure(spread.where(F.col("private")).groupBy("label").count(), ["label"])
-    sizes = sets.groupBy("id").agg(F.sum(F.size("shingles")).alias("size"), F.min(F.size("shingles")).alias("least"))
-    members = private.attach(unsettled.join(sizes, "id"))
-    able = _reaches(F.col("size") - F.coalesce("count", F.lit(0)) + F.col("lacks"), F.col("least").cast("long"), share)
-    return materialize(members.where(able).select("hub", "id", "core", "size"))
-
-
-def _links_in_tiles(members: DataFrame, sets: DataFrame, share: Fraction, block_shingles: int) -> DataFrame:
-    """Links (`a`, `b`) that connect whatever is similar within a neighbourhood. Its core is connected already."""
-    core, draw = F.col("core"), F.xxhash64("id")
-    weight = F.least(F.greatest("size", F.lit(_LEAST_WEIGHT)) / block_shingles, F.lit(1))
-    blocks = members.groupBy("hub").agg(
-        F.ceil(F.sum(F.when(core, weight).otherwise(0))).cast("int").alias("core_blocks"),
-        F.ceil(F.sum(F.when(core, 0).otherwise(weight))).cast("int").alias("outer_blocks"),
-        F.count("*").alias("members"),
-    )
-    blocks = blocks.where((F.col("outer_blocks") > 0) & (F.col("members") > 1))
-    placed = Lookup.measure(blocks, ["hub"]).attach(members, "inner")
-    # Core blocks have negative numbers, and meet only outer blocks.
-    block = F.when(core, -1 - F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, "outer_blocks"))
-    partner = F.explode(F.sequence(F.when(core, 0).otherwise(-F.col("core_blocks")), F.col("outer_blocks") - 1))
-    tiles = _with_sets(placed.withColumn("block", block), sets).withColumn("partner", partner).select(
-        "hub", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), "id", "shingles"
-    )
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        ids, shingles = tile["id"].to_numpy(), tile["shingles"].combine_chunks()
-        sizes = shingles.value_lengths().to_numpy().astype(np.int64)
-        common = _intersections(shingles.flatten().to_numpy(), sizes)
-        roots = np.arange(len(ids))
-        merge_roots(roots, *np.nonzero(np.triu(_reaches(common, sizes[:, None] + sizes - common, share), 1)))
-        linked = ids != ids[roots]
-        return pa.table({"a": ids[linked], "b": ids[roots[linked]]})
-
-    return tiles.groupBy("hub", "low", "high").applyInArrow(link_tile, "a long, b long")
+    mixed = Lookup.measure(groups.where(F.col("labels") > 1).drop("labels"), ["hub"]).attach(members, "inner")
+    return mixed.withColumn("core", F.col("label") == F.col("commonest")).drop("commonest")
+
+
+@dataclass(frozen=True)
+class _Verifier:
+    """Compares the candidates' `texts`. Throughout, documents with the same `label` are known to be connected."""
+
+    texts: DataFrame
+    share: Fraction
+    width: int
+    block_shingles: int
+
+    def links(self, members: DataFrame, wave_rows: int) -> DataFrame:
+        """Links (`a`, `b`) that connect whatever is similar within a neighbourhood."""
+        trees = materialize(self._compare(self._blocks_around_hubs(members)))
+        links, members = trees.select("id", "label").toDF("a", "b"), self._able_to_link(members, trees)
+        rows_before = outsiders_before = math.inf
+        for wave in count():
+            tiles, rows, outsiders = self._tiles(_unsettled(members))
+            if not rows:
+                return links
+            stalled = rows > _LEFT_BY_A_WAVE * rows_before and outsiders > _LEFT_BY_A_WAVE * outsiders_before
+            if stalled or rows <= wave_rows:
+                return links.union(self._compare(tiles).select("id", "label"))
+            due = F.pmod(F.xxhash64("hub", "low", "high", F.lit(wave)), F.lit(rows)) < wave_rows
+            labels = least_reachable(links.union(self._compare(tiles.where(due)).select("id", "label")))
+            relabelled = members.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id"))
+            links, members = labels.toDF("a", "b"), materialize(relabelled.drop("component"))
+            rows_before, outsiders_before = rows, outsiders
+
+    def _weight(self) -> Column:
+        """How much of a block a document fills."""
+        return F.least(F.greatest("size", F.lit(_LEAST_WEIGHT)) / self.block_shingles, F.lit(1))
+
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        """Join narrow rows to the `text` of their `id`. The texts stay where they are while the rows are few."""
+        return Lookup.measure(rows, ["id"], common_keys=False).attach(self.texts, "inner")
+
+    def _compare(self, tiles: DataFrame) -> DataFrame:
+        """Each `id` that links in a tile, the root of its tree as `label`, and how many of its shingles it `lacks`."""
+        share, width = self.share, self.width
+
+        def link(tile: pa.Table) -> pa.Table:
+            return _spanning_trees(tile, share, width)
+
+        grouped = self._with_texts(tiles).groupBy("hub", "low", "high")
+        return grouped.applyInArrow(link, "id long, label long, lacks long")
+
+    def _blocks_around_hubs(self, members: DataFrame) -> DataFrame:
+        """A tile for each block of the documents whose most crowded hub is the same, with that hub."""
+        best = members.groupBy("id", "size").agg(F.max(F.struct("crowd", "hub"))["hub"].alias("hub"))
+        followers = best.where(F.col("id") != F.col("hub"))
+        blocks = followers.groupBy("hub").agg(F.ceil(F.sum(self._weight())).alias("blocks"))
+        placed = Lookup.measure(blocks.where(F.col("blocks") > 1), ["hub"]).attach(followers)
+        block = F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1)))
+        both = F.explode(F.array("id", "hub")).alias("id")
+        return placed.select("hub", block.alias("low"), block.alias("high"), both).distinct()
+
+    def _able_to_link(self, members: DataFrame, trees: DataFrame) -> DataFrame:
+        """The members, with their `label`, of whose shingles `share` or more may occur under other labels.
+
+        Some shingles of the document that a label names occur under no other label. A member has them too, but for the
+        few that it lacks. So one sum over shingles bounds every member, and nothing is joined back on a shingle. Names
+        that collide only loosen the bound. An id with several texts has none.
+        """
+        ambiguous = self.texts.groupBy("id").count().where(F.col("count") > 1).select("id")
+        roots = first_per_key(trees.join(ambiguous, "id", "left_anti"), ["id"], "label")
+        labelled = members.join(roots, "id", "left").withColumn("label", F.coalesce("label", "id")).fillna(0, "lacks")
+        unsettled = materialize(_unsettled(materialize(labelled)))
+        holders = unsettled.select(F.explode(F.array("id", "label")).alias("id"), "label").distinct()
+        held = self._with_texts(holders).select("text", "label", (F.col("id") == F.col("label")).alias("own"))
+        shingle = partial(_labelled_shingles, width=self.width)
+        spread = map_slices(held, shingle, "shingle long, label long, own boolean").groupBy("shingle").agg(
+            F.min("label").alias("label"), ((F.min("label") == F.max("label")) & F.bool_or("own")).alias("private")
+        )
+        private = spread.where(F.col("private")).groupBy("label").count()
+        private = Lookup.measure(private.join(ambiguous.toDF("label"), "label", "left_anti"), ["label"])
+        bounded = private.attach(unsettled)
+        able = _reaches(F.col("size") - F.zeroifnull("count") + F.col("lacks"), F.col("size"), self.share)
+        return materialize(bounded.where(able).select("hub", "id", "size", "label"))
+
+    def _tiles(self, members: DataFrame) -> tuple[DataFrame, int, int]:
+        """Each `id` in each tile (`hub`, `low`, `high`) that it needs; the number of those rows, and of outsiders."""
+        core, draw = F.col("core"), F.xxhash64("id", "hub")
+        blocks = members.groupBy("hub").agg(
+            F.ceil(F.sum(F.when(core, self._weight()).otherwise(0))).alias("core_blocks"),
+            F.ceil(F.sum(F.when(core, 0).otherwise(self._weight()))).alias("outer_blocks"),
+        )
+        # Core blocks have negative numbers, and meet only outer blocks.
+        placed = Lookup.measure(blocks, ["hub"]).attach(members, "inner").select(
+            "hub",
+            "id",
+            F.when(core, -1 - F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, "outer_blocks")).alias("block"),
+            F.when(core, 0).otherwise(-F.col("core_blocks")).alias("first"),
+            (F.col("outer_blocks") - 1).alias("last"),
+        )
+        placed, measured = materialize_and_measure(
+            placed, rows=F.sum(F.col("last") - F.col("first") + 1), outsiders=F.count_if(F.col("block") >= 0)
+        )
+        tiles = placed.withColumn("partner", F.explode(F.sequence("first", "last"))).select(
+            "hub", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), "id"
+        )
+        return tiles, measured["rows"], measured["outsiders"]
+
+
+def _spanning_trees(tile: pa.Table, share: Fraction, width: int) -> pa.Table:
+    # The hub comes first, so that it is the root of its tree in all its tiles.
+    ids = tile["id"].to_numpy()
+    order = np.lexsort([ids, ids != tile["hub"].to_numpy()])
+    ids, words = ids[order], Words(tile["text"].combine_chunks().take(order), ASCII_LOWER_CASE)
+    numbers, sizes = _sets_of(words, width, named=False)
+    common, roots = _intersections(numbers, sizes), np.arange(len(ids))
+    merge_roots(roots, *np.nonzero(np.triu(_reaches(common, sizes[:, None] + sizes - common, share), 1)))
+    linked = np.flatnonzero(ids != ids[roots])
+    roots = roots[linked]
+    return pa.table({"id": ids[linked], "label": ids[roots], "lacks": sizes[roots] - common[roots, linked]})
 
 
 def _intersections(names: np.ndarray, sizes: np.ndarray) -> np.ndarray:

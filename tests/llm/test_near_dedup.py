@@ -17,6 +17,7 @@ from rxlake.llm.near_dedup import (
 )
 from tests.llm.corpus import (
     assert_clashes_survive,
+    colliding_texts,
     documents,
     made_up_words,
     near_duplicates,
@@ -65,21 +66,51 @@ def test_groups_equal_those_of_all_pairs(spark, request, percent, block_shingles
     ]
 
 
-def test_large_families_and_shared_passages_need_no_tiles(spark, monkeypatch):
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many documents each comparison of tiles was sent, starting with that around the hubs."""
+    sent, compare = [], near_dedup._Verifier._compare
+    monkeypatch.setattr(near_dedup._Verifier, "_compare", lambda *given: sent.append(given[1].count()) or compare(*given))
+    return sent
+
+
+def template_pages(count: int, slots: int) -> list[str]:
+    """One text of 300 words, some of which each take one of eight values."""
+    rng = random.Random(7)
+    template, places = made_up_words(rng, 300), range(10, 10 + 20 * slots, 20)
+    return [
+        " ".join(f"{word}{rng.randrange(8)}" if place in places else word for place, word in enumerate(template))
+        for _ in range(count)
+    ]
+
+
+def test_large_families_and_shared_passages_are_settled_around_their_hubs(spark, tile_rows):
     rng = random.Random(3)
     base, passage = made_up_words(rng, 300), made_up_words(rng, 80)
     family = [edited(rng, base, 1) for _ in range(1500)]
     strangers = [passage + made_up_words(rng, 40) for _ in range(1500)]
-    tiled, real = [], near_dedup._links_in_tiles
-
-    def watched(members, *rest):
-        tiled.append(members.where("NOT core").count())
-        return real(members, *rest)
-
-    monkeypatch.setattr(near_dedup, "_links_in_tiles", watched)
     groups = near_duplicate_groups(documents(spark, map(" ".join, family + strangers)))
     assert [row.component_id for row in groups.orderBy("doc_id").collect()] == [0] * 1500 + [*range(1500, 3000)]
-    assert tiled == [0]
+    assert len(tile_rows) == 1 and tile_rows[0] < 3100
+
+
+def test_the_pages_of_a_template_are_each_sent_only_a_few_times(spark, tile_rows):
+    groups = near_duplicate_groups(documents(spark, template_pages(6000, 8)), 0.85)
+    assert tuples_of(groups.groupBy("component_id").count()) == [(0, 6000)] and sum(tile_rows) < 12 * 6000
+
+
+def test_waves_lose_no_link_of_a_family_that_is_only_partly_connected(spark, tile_rows):
+    texts = template_pages(500, 9)
+    expected = near_duplicates(texts, 85)
+    groups = near_duplicate_groups(documents(spark, texts), 0.85, block_shingles=2**16)
+    assert dict(groups.select("doc_id", "component_id").collect()) == expected
+    assert len(tile_rows) > 2 and 20 < len(set(expected.values())) < 400
+
+
+def test_colliding_names_make_no_link(spark):
+    first, second = colliding_texts()
+    groups = near_duplicate_groups(documents(spark, [first, second, f"{first} {second}"]))
+    assert tuples_of(groups) == [(0, 56, 0, True), (1, 56, 1, True), (2, 116, 2, True)]
 
 
 def test_one_row_of_each_group_stays_despite_odd_ids_and_clashing_columns(spark):
