@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.llm.batches import Arrays, look_up, map_slices, with_computed, working_name
-from rxlake.llm.words import Words, bounds_of, combine, covered, over_windows, run_starts, true_spans
-from rxlake.sources.scratch import materialize
+from rxlake.llm.words import Words, bounds_of, combine, covered, over_windows, places_in_groups, run_starts, true_spans
+from rxlake.operators.lookup import Lookup
+from rxlake.sources.scratch import materialize, releases_scratch
 
 _PLACE = "id long, variant int, start int"
 _RESULT = "n_words long, n_removed long, removed_spans array<struct<start: int, end: int>>, kept_text string"
@@ -109,6 +110,7 @@ def window_anchors(word_names: np.ndarray, windows: np.ndarray, width: int) -> t
     return firsts, names
 
 
+@releases_scratch
 def remove_repeated_passages(
     docs: DataFrame, width: int = 35, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -117,48 +119,64 @@ def remove_repeated_passages(
     Adds `n_words`, `n_removed`, `removed_spans` (word numbers from 0, ends exclusive) and `kept_text`, which is the
     text without those words and the white space after them. All occurrences go, and windows are judged on the input.
 
-    1. Recompression gives each window an anchor, a high-level symbol that all equal windows share. An anchor that
-       the corpus holds once clears its windows. This shuffles a row per anchor, about one for every ten words.
-    2. The windows of shared anchors are verified in full, by 128-bit names. A name that occurs once clears its window.
-    3. Windows that were not cleared are repeats, and are cut out.
+    1. Recompression gives each window an anchor, a high-level symbol that all equal windows share. The windows around
+       one anchor, about ten, are its stretch. Only stretches whose anchor the corpus holds twice can repeat.
+    2. A shared anchor is extended over all words of its stretch. Where that extension occurs twice, all its windows
+       are confirmed at once. This settles the inside of every repeat, with a row per anchor.
+    3. At the ends of a repeat, the extensions of an anchor differ. One of each kind is then compared window by window.
 
-    Both searches are sums that ask what occurs *once*. They combine before the shuffle, and nothing is joined back
-    on a passage, so one that a third of the corpus shares costs no more than any other.
+    Extensions and windows are compared by cryptographic digests of their words, never by the symbols' names. Counts
+    combine before each shuffle and joins on an anchor are salted, so a passage in a third of the corpus is no hot key.
 
     A null text stays null and has no words; texts shorter than a window stay as they are; long ones are read whole.
     Repeated rows are copies of each other. Ids may be null or shared, as rows are also told apart by their text.
+    No rows give no rows.
     """
     if width < 1:
         raise ValueError("a window needs at least one word")
-    text, cleared = F.col(text_column), working_name()
+    text, found = F.col(text_column), working_name()
     keys = {"id": F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text)), "variant": F.hash(text)}
     texts = docs.select(text.alias("text"), *(key.alias(name) for name, key in keys.items()))
 
-    anchors = map_slices(texts, partial(_anchors, width=width), f"name long, {_PLACE}, end int")
-    unshared = materialize(_spans_per_text(_occurring_once(anchors, "name")))
+    suspects = _stretches_of_shared_anchors(texts, width)
+    refuted = _unrepeated_windows(suspects, texts, width).withColumn("end", F.col("start") + 1)
+    # A refuted window is a span the wrong way round, which takes it out of the stretch that it lies in.
+    spans = suspects.select(*keys, "start", "end").union(refuted.select(*keys, "end", "start"))
+    marked = look_up(docs, _edges_per_text(spans), found, **keys)
+    return with_computed(marked, partial(_cut_repeats, width=width), _RESULT, text, F.col(found)["edges"]).drop(found)
 
-    suspects = look_up(texts, unshared, "cleared", id=F.col("id"), variant=F.col("variant"))
-    windows = map_slices(suspects, partial(_suspect_windows, width=width), f"name long, check long, {_PLACE}")
-    refuted = _spans_per_text(_occurring_once(windows, "name", "check").withColumn("end", F.col("start") + 1))
 
-    spans = unshared.unionByName(refuted).groupBy(*keys).agg(
-        *(F.flatten(F.collect_list(side)).alias(side) for side in ("starts", "ends"))
-    )
-    marked = look_up(docs, spans, cleared, **keys)
-    return with_computed(marked, partial(_cut_repeats, width=width), _RESULT, text, F.col(cleared)).drop(cleared)
+@releases_scratch
+def _stretches_of_shared_anchors(texts: DataFrame, width: int) -> DataFrame:
+    schema = f"name long, digest binary, {_PLACE}, end int"
+    stretches = materialize(map_slices(texts, partial(_stretches, width=width), schema))
+    shared = stretches.groupBy("name").count().where(F.col("count") > 1).select("name")
+    return materialize(Lookup.measure(shared, ["name"]).attach(stretches, "left_semi"))
 
 
-def _occurring_once(rows: DataFrame, *name: str) -> DataFrame:
-    place = [F.min(column).alias(column) for column in rows.columns if column not in name]
-    return rows.groupBy(*name).agg(F.count("*").alias("occurrences"), *place).where(F.col("occurrences") == 1)
+def _unrepeated_windows(suspects: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The places of the windows that occur once although their anchor is shared."""
+    kinds = materialize(_one_of_each(suspects.withColumn("copies", F.lit(1)), "name", "digest"))
+    unconfirmed = kinds.where(F.col("copies") == 1).select("name").distinct()
+    contested = Lookup.measure(unconfirmed, ["name"]).attach(kinds, "left_semi")
+    per_text = contested.groupBy("id", "variant").agg(F.collect_list(F.struct("start", "end", "copies")).alias("spans"))
+    wanted = Lookup.measure(per_text, ["id", "variant"], common_keys=False).attach(texts, "inner")
+    schema = f"digest binary, copies long, {_PLACE}"
+    windows = map_slices(wanted.select(*texts.columns, "spans"), partial(_windows, width=width), schema)
+    return _one_of_each(windows, "digest").where(F.col("copies") == 1)
 
 
-def _spans_per_text(spans: DataFrame) -> DataFrame:
-    """The `starts` and `ends`, in no order, of each text's disjoint spans, once those that touch are joined."""
-    starts, ends = F.collect_list("start"), F.collect_list("end")
-    return spans.groupBy("id", "variant").agg(
-        F.array_except(starts, ends).alias("starts"), F.array_except(ends, starts).alias("ends")
-    )
+def _one_of_each(rows: DataFrame, *kind: str) -> DataFrame:
+    """Any one row of each kind, with the sum of their `copies`."""
+    place = [F.first(column).alias(column) for column in rows.columns if column not in (*kind, "copies")]
+    return rows.groupBy(*kind).agg(F.sum("copies").alias("copies"), *place)
+
+
+def _edges_per_text(spans: DataFrame) -> DataFrame:
+    """The `edges` of each text's spans in order, starts and ends in turn. A start and an end in one place cancel."""
+    steps = spans.select("id", "variant", F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("edge", "step"))
+    edges = steps.groupBy("id", "variant", "edge").agg(F.sum("step").alias("step")).where(F.col("step") != 0)
+    return edges.groupBy("id", "variant").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
 
 def _places(words: Words, windows: np.ndarray, ids: pa.Array, variants: pa.Array) -> Arrays:
@@ -166,37 +184,31 @@ def _places(words: Words, windows: np.ndarray, ids: pa.Array, variants: pa.Array
     return {"id": ids.take(owners), "variant": variants.take(owners), "start": windows - words.bounds[owners]}
 
 
-def _anchors(texts: pa.Array, ids: pa.Array, variants: pa.Array, width: int) -> Arrays:
-    """A row for each stretch of windows that have the same anchor."""
+def _stretches(texts: pa.Array, ids: pa.Array, variants: pa.Array, width: int) -> Arrays:
+    """A row for each stretch of windows that have the same anchor, with its name and a digest of all their words."""
     words = Words(texts)
     windows = words.window_starts(width)
     firsts, names = window_anchors(words.names(), windows, width)
-    places = _places(words, windows[firsts], ids, variants)
-    return {"name": names.view(np.int64), **places, "end": places["start"] + np.diff(firsts, append=len(windows))}
-
-
-def _uncleared_windows(words: Words, cleared: pa.StructArray, width: int) -> np.ndarray:
-    starts, ends = (
-        side.flatten().to_numpy() + np.repeat(words.bounds[:-1], side.value_lengths().fill_null(0))
-        for side in cleared.flatten()
-    )
-    windows = words.window_starts(width)
-    return windows[~covered(starts, ends, len(words.starts))[windows]]
+    starts, lengths = windows[firsts], np.diff(firsts, append=len(windows))
+    places, digests = _places(words, starts, ids, variants), words.digests(starts, starts + lengths + width - 1)
+    return {"name": names.view(np.int64), "digest": digests, **places, "end": places["start"] + lengths}
 
 
-def _suspect_windows(texts: pa.Array, ids: pa.Array, variants: pa.Array, cleared: pa.StructArray, width: int) -> Arrays:
-    """A row for each window whose anchor is shared, with two independent names of all its words."""
+def _windows(texts: pa.Array, ids: pa.Array, variants: pa.Array, spans: pa.ListArray, width: int) -> Arrays:
+    """A row for each window in the spans, with a digest of its words."""
     words = Words(texts)
-    windows = _uncleared_windows(words, cleared, width)
-    needed = np.flatnonzero(covered(windows, windows + width, len(words.starts)))
-    names, firsts = words.hash_spans(words.starts[needed], words.ends[needed]), np.searchsorted(needed, windows)
-    name, check = (over_windows(combine(names, seed), width, combine)[firsts].view(np.int64) for seed in (1, 2))
-    return {"name": name, "check": check, **_places(words, windows, ids, variants)}
+    starts, ends, copies = (field.to_numpy() for field in spans.flatten().flatten())
+    lengths = ends - starts
+    starts = starts + np.repeat(words.bounds[:-1], spans.value_lengths())
+    windows = np.repeat(starts, lengths) + places_in_groups(lengths)
+    digests = words.digests(windows, windows + width)
+    return {"digest": digests, "copies": np.repeat(copies, lengths), **_places(words, windows, ids, variants)}
 
 
-def _cut_repeats(texts: pa.Array, cleared: pa.StructArray, width: int) -> Arrays:
+def _cut_repeats(texts: pa.Array, edges: pa.ListArray, width: int) -> Arrays:
     words = Words(texts)
-    repeats = _uncleared_windows(words, cleared, width)
+    edges = edges.flatten().to_numpy() + np.repeat(words.bounds[:-1], edges.value_lengths().fill_null(0))
+    repeats = np.flatnonzero(covered(edges[::2], edges[1::2], len(words.starts)))
     # Numbering the words with a gap after each text keeps the spans of neighbouring texts apart.
     spaced, spaced_bounds = repeats + words.owners[repeats], words.bounds + np.arange(len(words.bounds))
     starts, ends = true_spans(covered(spaced, spaced + width, spaced_bounds[-1]))

@@ -8,10 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rxlake.llm import substring_dedup
 from rxlake.llm.substring_dedup import remove_repeated_passages, window_anchors
 from rxlake.llm.words import Words
 from tests.llm.corpus import (
     assert_clashes_survive,
+    colliding_texts,
     documents,
     made_up_words,
     odd_texts,
@@ -56,6 +58,7 @@ def hard_texts() -> list[str | None]:
         texts += [made_up_words(rng, rng.choice((0, 1, 50))) + passage + made_up_words(rng, n) for n in (0, 40)]
     twice, halves = made_up_words(rng, 40), made_up_words(rng, 60)
     texts += [twice + ["between"] + twice, halves, halves[:30], halves[30:], ["p"] * 35, ["q"] * 36, ["r", "s"] * 19]
+    texts += map(str.split, colliding_texts())
     texts += [rng.choices("ab", (9, 1), k=200) for _ in range(10)]
     return [*("".join(word + rng.choice((" ", " ", "\n", " \t")) for word in text) for text in texts), *odd_texts(rng)]
 
@@ -74,6 +77,17 @@ def test_removed_words_are_those_of_repeated_windows(spark, request, width):
         assert removed or row["kept_text"] == text
 
 
+def test_only_the_ends_of_a_long_repeat_are_compared_window_by_window(spark, monkeypatch):
+    compared, merge = [], substring_dedup._one_of_each
+    monkeypatch.setattr(substring_dedup, "_one_of_each", lambda *given: compared.append(given[0].count()) or merge(*given))
+    rng = random.Random(3)
+    passage = prose(rng, 5000)
+    cleaned = remove_repeated_passages(documents(spark, [f"{prose(rng, 50)} {n} {passage} {n}" for n in range(4)]))
+    assert [row.n_removed for row in cleaned.collect()] == [5000] * 4
+    stretches, windows = compared
+    assert stretches < 20_000 / 7 and windows < 4 * 35
+
+
 def test_layout_survives_and_odd_ids_and_clashing_columns_do_no_harm(spark):
     rows = [
         (1, "Title\n\na b c\tend\n"), (1, "same id, other text"), (None, "x a b c"), (None, "no id, no repeat"),
