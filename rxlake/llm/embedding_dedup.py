@@ -1,6 +1,8 @@
 """Grouping embeddings by an exact cosine threshold, comparing tiles of them along their principal axes."""
 
-from collections.abc import Iterator
+import logging
+import re
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise, product
 from math import ceil, sqrt
@@ -8,15 +10,21 @@ from math import ceil, sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.llm.components import least_reachable, merge_roots
+from rxlake.llm.words import bounds_of
 from rxlake.operators.lookup import Lookup
 from rxlake.operators.ordering import with_global_rank
-from rxlake.sources.scratch import materialize, materialize_and_measure
+from rxlake.sources import filesystem
+from rxlake.sources.scratch import materialize, new_table_path, releases_scratch
 from rxlake.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 # Bounds are summed in single precision. They give way by this much for each term, several times its rounding error,
 # so that they never stop a pair that the final cosine would link.
 _SLACK = 2.0**-21
@@ -24,9 +32,15 @@ _STAGES = 4
 _ROWS_AT_ONCE = 512
 # A task needs about ten times the bytes of a block's components.
 _BLOCK_BYTES = 2**25
-_TILES_PER_CORE = 2
+_TILES_PER_CORE, _MOST_TASKS_PER_CORE = 2, 32
+# The components after these stay on their own axes, as a rotation takes the square of its size.
+_ROTATED_COMPONENTS = 2048
+
+_BLOCK_COLUMNS = ["lead", "first", "copies", "vector"]
+_FOUND = "first long, links long, root long"
 
 
+@releases_scratch
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.95,
@@ -44,12 +58,16 @@ def near_duplicate_vectors(
     tile, products are summed over the leading axes first. What the other axes can add is at most the product of the
     two remaining norms, and the work stops where that cannot reach the threshold. A tile returns link counts and a
     spanning forest, never pairs. The less the vectors concentrate on their leading axes, the closer the number of
-    tiles comes to the square of the number of blocks. A vector is sent once to each of its tiles, so by default
-    blocks are as large as keeps every core busy, up to 32 MiB. Their size has no effect on the result.
+    tiles comes to the square of the number of blocks. By default blocks are as large as keeps every core busy, up to
+    32 MiB. Their size has no effect on the result.
+
+    Each block is stored once in the shared folder. Only the numbers of the tiles are shuffled, and a task reads its
+    two blocks from there. If PyArrow cannot open that folder, which is logged, the blocks are shuffled to their tiles.
 
     A vector that is null, empty, zero, or has a null or non-finite component links with nothing, nor do vectors of
     different lengths. A row without an id takes no part: it is kept, with a null component. Repeated rows are
-    linked copies, and rows that share an id are one node whose links add up. Other columns are ignored.
+    linked copies, and rows that share an id are one node whose links add up. The axes come from the vectors of the
+    commonest length, so a stray long one costs only its own size. Other columns are ignored; no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -57,20 +75,12 @@ def near_duplicate_vectors(
     # Spark orders NaN above infinity.
     finite = F.forall("vector", lambda component: F.abs(component) < float("inf"))
     usable = rows.where(F.col("id").isNotNull() & F.exists("vector", lambda component: component != 0) & finite)
-    distinct, sizes = materialize_and_measure(
-        usable.groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")),
-        longest=F.max(F.size("vector")),
-        rows=F.count("*"),
-    )
-    axes = principal_axes(distinct.select("vector"), sizes["longest"] or 1)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    block_rows = block_rows or _block_rows(sizes["rows"], len(axes), cores)
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, axes, threshold)
-
-    tiles = _tiles(distinct, axes, threshold, block_rows).groupBy("low", "high")
-    found = materialize(tiles.applyInArrow(compare, "first long, links long, root long"))
+    distinct = materialize(usable.groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
+    lengths = distinct.groupBy(F.size("vector").alias("length")).count()
+    length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    axes = principal_axes(distinct.select("vector").where(F.size("vector") == length), min(length, _ROTATED_COMPONENTS))
+    block_rows = block_rows or _block_rows(count, length, vectors.sparkSession.sparkContext.defaultParallelism)
+    found = materialize(_compare_tiles(*_store_blocks(distinct, axes, block_rows, length), axes, threshold))
 
     copies = Lookup.measure(distinct.where(F.col("copies") > 1), ["vector"]).attach(rows)
     copies = copies.select(
@@ -102,15 +112,15 @@ def principal_axes(vectors: DataFrame, dimensions: int) -> np.ndarray:
 
 
 class Block:
-    """Vectors made ready for comparison: as given but for scale, and as the factors of their staged upper bounds."""
+    """Vectors of one length, ready for comparison: as given but for scale, and as factors of their staged bounds."""
 
     def __init__(self, vectors: pa.Array, axes: np.ndarray):
-        self.lengths = pc.list_value_length(vectors).to_numpy()
-        self.values, self.norms = _as_matrix(vectors, len(axes))
-        rotated = self.values / self.norms[:, None] @ axes
+        self.values, self.norms = _as_matrix(vectors)
+        leading, trailing = np.hsplit(self.values / self.norms[:, None], [len(axes)])
+        rotated = np.hstack([leading @ axes[: leading.shape[1]], trailing])
         # Each stage adds its axes' products and the bound on all later axes, and takes the previous bound back.
         self.left_factors, self.right_factors, previous = [], [], np.zeros(len(vectors))
-        for start, end in pairwise(np.unique(np.linspace(0, len(axes), _STAGES + 1).astype(int))):
+        for start, end in pairwise(np.unique(np.linspace(0, rotated.shape[1], _STAGES + 1).astype(int))):
             remaining = np.linalg.norm(rotated[:, end:], axis=1)
             for factors, taken_back in ((self.left_factors, previous), (self.right_factors, -previous)):
                 factors.append(np.column_stack([rotated[:, start:end], remaining, taken_back]).astype(np.float32))
@@ -130,7 +140,7 @@ class Block:
             live_columns = bound.max(axis=0) >= least
             rows, columns, bound = rows[live_rows], columns[live_columns], bound.compress(live_columns, axis=1)
         cosines = self.values[rows] @ self.values[columns].T / np.outer(self.norms[rows], self.norms[columns])
-        return rows, columns, (cosines >= threshold) & (self.lengths[rows, None] == self.lengths[columns])
+        return rows, columns, cosines >= threshold
 
 
 def _block_rows(rows: int, dimensions: int, cores: int) -> int:
@@ -143,10 +153,9 @@ def _reach(threshold: float) -> float:
     return sqrt(2 - 2 * threshold + _SLACK)
 
 
-def _as_matrix(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows padded with zeros and scaled by a power of two, which is exact and prevents overflow, and their norms."""
-    matrix = np.zeros((len(vectors), dimensions))
-    matrix[np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors)
+def _as_matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of one length, scaled by a power of two, which is exact and prevents overflow, and their norms."""
+    matrix = np.asarray(pc.list_flatten(vectors), float).reshape(len(vectors), -1)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix, np.linalg.norm(matrix, axis=1)
 
@@ -154,32 +163,83 @@ def _as_matrix(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarr
 def _second_moments(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
     total = np.zeros((dimensions, dimensions))
     for batch in batches:
-        matrix, norms = _as_matrix(batch.column(0), dimensions)
-        directions = matrix / norms[:, None]
+        matrix, norms = _as_matrix(batch.column(0))
+        directions = matrix[:, :dimensions] / norms[:, None]
         total += directions.T @ directions
     cells = np.flatnonzero(np.tril(total))
     yield pa.record_batch({"cell": cells, "total": total.ravel()[cells]})
 
 
-def _tiles(distinct: DataFrame, axes: np.ndarray, threshold: float, block_rows: int) -> DataFrame:
-    """Each vector with its `block`, once for every tile (`low`, `high`) in which that block could have a link."""
+def _store_blocks(distinct: DataFrame, axes: np.ndarray, block_rows: int, usual_length: int) -> tuple[DataFrame, str]:
+    """The vectors with their `lead` on the first axis and their `block`, and the folder with a folder per block."""
+    first_axis = axes[:, 0].copy()
 
     @F.arrow_udf("double")
     def on_first_axis(vectors: pa.Array) -> pa.Array:
-        matrix, norms = _as_matrix(vectors, len(axes))
-        return pa.array(matrix @ axes[:, 0] / norms)
-
-    ranked = with_global_rank(distinct.withColumn("lead", on_first_axis("vector")), ["lead", "first"], "rank")
-    blocks = materialize(ranked.withColumn("block", F.floor((F.col("rank") - 1) / block_rows)))
-    extents = blocks.groupBy("block").agg(F.min("lead").alias("start"), F.max("lead").alias("end")).toArrow()
-    starts, ends = (extents.sort_by("block")[side].to_numpy() for side in ("start", "end"))
-    reach = _reach(threshold)
-    partners = zip(range(len(starts)), np.searchsorted(ends, starts - reach), np.searchsorted(starts, ends + reach))
-    partners = small_table(distinct.sparkSession, partners, "block long, nearest long, beyond long")
-    paired = Lookup.measure(partners, ["block"], common_keys=False).attach(blocks)
-    paired = paired.withColumn("partner", F.explode(F.sequence("nearest", F.col("beyond") - 1)))
-    low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    return paired.select(low.alias("low"), high.alias("high"), "block", "lead", "first", "copies", "vector")
+        lengths, leads = pc.list_value_length(vectors).to_numpy(), np.zeros(len(vectors))
+        for length in np.unique(lengths):
+            matrix, norms = _as_matrix(vectors.filter(lengths == length))
+            leads[lengths == length] = matrix[:, : len(first_axis)] @ first_axis[:length] / norms
+        return pa.array(leads)
+
+    measured = distinct.withColumns({"length": F.size("vector"), "lead": on_first_axis("vector")})
+    ranked = with_global_rank(measured, ["length", "lead", "first"], "rank")
+    # Longer vectors get blocks of fewer rows, and adding the length keeps each length's blocks to itself.
+    rows = F.ceil(F.lit(block_rows * usual_length) / F.greatest("length", F.lit(usual_length)))
+    block = F.col("length") + F.floor((F.col("rank") - 1) / rows)
+    blocks, folder = ranked.select(*_BLOCK_COLUMNS, "length", block.alias("block")), new_table_path(ranked.sparkSession)
+    blocks.write.partitionBy("block").parquet(folder)
+    return blocks.sparkSession.read.schema(blocks.schema).parquet(folder), folder
+
+
+def _tiles(blocks: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of blocks (`low`, `high`) that could have a link, dealt evenly over partitions."""
+    # Leads lie between -1 and 1, so this puts different lengths out of each other's reach.
+    place = 4.0 * F.col("length") + F.col("lead")
+    extents = blocks.groupBy("block").agg(F.min(place), F.max(place)).toArrow().sort_by("block")
+    numbers, starts, ends = (column.to_numpy() for column in extents.columns)
+    lasts = numbers[np.searchsorted(starts, ends + _reach(threshold)) - 1]
+    spark, firsts = blocks.sparkSession, bounds_of(lasts - numbers + 1)
+    partners = small_table(spark, zip(numbers, lasts, firsts), "low long, last long, first_tile long")
+    tiles = partners.withColumn("high", F.explode(F.sequence("low", "last")))
+    tasks = int(np.clip(firsts[-1], 1, _MOST_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    task = (F.col("first_tile") + F.col("high") - F.col("low")) % tasks
+    return tiles.repartitionById(tasks, task.cast("int")).select("low", "high")
+
+
+def _block_reader(spark: SparkSession, folder: str) -> Callable[[int], pa.Table] | None:
+    """A function with which a task reads a stored block, if PyArrow can open the folder."""
+    uri = filesystem.as_uri(spark, filesystem.full_path(spark, folder))
+    try:
+        system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        system.get_file_info(FileSelector(path))
+    except (pa.ArrowException, OSError) as error:
+        log.warning("tasks cannot read %s, so each block is shuffled to all its tiles: %s", folder, error)
+        return None
+    return lambda block: pq.read_table(f"{path}/block={block}", filesystem=system, use_threads=False)
+
+
+def _compare_tiles(blocks: DataFrame, folder: str, axes: np.ndarray, threshold: float) -> DataFrame:
+    """What `_compare_tile` finds in all tiles."""
+    tiles, read = _tiles(blocks, threshold), _block_reader(blocks.sparkSession, folder)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare_tile(tile, axes, threshold)
+
+    def side(**numbers: int) -> pa.Table:
+        vectors = read(numbers["block"])
+        stamps = {name: np.full(len(vectors), number) for name, number in numbers.items()}
+        return pa.table(stamps | {name: vectors[name] for name in _BLOCK_COLUMNS})
+
+    def read_and_compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in (tile for batch in batches for tile in batch.to_pylist()):
+            yield from compare(pa.concat_tables(side(block=block, **tile) for block in set(tile.values()))).to_batches()
+
+    if read:
+        return tiles.mapInArrow(read_and_compare, _FOUND)
+    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    filled = Lookup.measure(sides, ["block"], common_keys=False).attach(blocks, "inner")
+    return filled.groupBy("low", "high").applyInArrow(compare, _FOUND)
 
 
 def _patches(tile: pa.Table, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
-from rxlake.llm.embedding_dedup import _tiles, near_duplicate_vectors, principal_axes
+from rxlake.llm import embedding_dedup
+from rxlake.llm.embedding_dedup import _compare_tiles, _store_blocks, _tiles, near_duplicate_vectors, principal_axes
 from rxlake.sources.tables import small_table
 from tests.llm.corpus import least_linked, with_clashes
-from tests.support import tuples_of
+from tests.support import plan_of, tuples_of
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -21,10 +22,12 @@ def clustered_vectors() -> np.ndarray:
     return random.permutation(np.vstack([vectors, vectors[:40], vectors[[7] * 600]]))
 
 
-@pytest.mark.parametrize("block_rows", [None, 8192, 150])
-def test_links_and_components_equal_those_of_all_pairs(spark, request, block_rows):
+@pytest.mark.parametrize(("block_rows", "readable"), [(None, True), (8192, True), (150, True), (150, False)])
+def test_links_and_components_equal_those_of_all_pairs(spark, request, monkeypatch, block_rows, readable):
     if block_rows == 150:
         request.getfixturevalue("like_a_cluster")
+    if not readable:
+        monkeypatch.setattr(embedding_dedup.filesystem, "as_uri", lambda spark, path: "unknown://folder")
     vectors = clustered_vectors()
     directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = directions @ directions.T >= 0.95
@@ -66,5 +69,14 @@ def test_blocks_far_apart_on_the_leading_axis_form_no_tile(spark):
     table = small_table(spark, enumerate(vectors.tolist()), "first long, vector array<double>")
     axes = principal_axes(table.select("vector"), 6)
     assert abs(axes[3, 0]) > 0.999
-    tiles = _tiles(table.selectExpr("*", "1L AS copies"), axes, 0.95, 100).select("low", "high").distinct()
+    blocks, folder = _store_blocks(table.selectExpr("*", "1L AS copies"), axes, 100, 6)
+    tiles = _tiles(blocks, 0.95).selectExpr("low - 6", "high - 6")
     assert tuples_of(tiles) == [(0, 0), (0, 1), (1, 1), (2, 2), (2, 3), (3, 3)]
+    assert "vector" not in plan_of(_compare_tiles(blocks, folder, axes, 0.95))
+
+
+def test_very_long_vectors_link_with_each_other_and_do_not_widen_the_rest(spark):
+    long = np.random.default_rng(4).normal(size=(2, 200_000))
+    vectors = [[1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [-1.0, 0.0], *np.vstack([long, long[0] + long[1] / 9]).tolist()]
+    found = near_duplicate_vectors(small_table(spark, enumerate(vectors), SCHEMA))
+    assert [row[1:3] for row in tuples_of(found)] == [(1, 0), (1, 0), (0, 2), (0, 3), (1, 4), (0, 5), (1, 4)]
