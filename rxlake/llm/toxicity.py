@@ -1,4 +1,7 @@
-"""Severity of toxic language, by cumulative-link ordinal regression (McCullagh, 1980) on sparse word features."""
+"""Severity of toxic language, by cumulative-link ordinal regression (McCullagh, 1980) on sparse word features.
+
+A text is as severe as its worst passage, so no amount of harmless text around an insult can hide it.
+"""
 
 from dataclasses import dataclass
 from functools import partial
@@ -11,41 +14,43 @@ from pyspark.sql import functions as F
 
 from rxlake.llm.batches import Arrays, map_slices, with_computed
 from rxlake.llm.fitting import SparseRows, labelled_sample, minimise, sigmoid
-from rxlake.llm.words import Words, bounds_of, combine
-from rxlake.sources.scratch import materialize_and_measure
+from rxlake.llm.words import Words, bounds_of, combine, run_starts
+from rxlake.sources.scratch import ScratchScope, materialize_and_measure
 
 # A text's terms are its words and their beginnings of these lengths in bytes, which catch inflected forms.
 STEM_BYTES = (4, 6)
 # The G statistic that a term must reach to become a feature. One evenly spread term in ten thousand does by chance.
 MIN_EVIDENCE = 15.1
-# Feature values fall with the fourth root of a text's words, counted from this many.
-_LENGTH_OFFSET = 100
+# Labels are given for whole texts, so the fit and the choice of each text's worst passage take turns this often.
+_REFITS = 3
 
 
 @dataclass(frozen=True)
 class SeverityModel:
     """P(grade > `grades[k]`) = sigmoid(features . `weights` - `thresholds[k]`), with rising thresholds.
 
-    `terms` names the features. Grade 0 is clean, and every higher grade is toxic.
+    `terms` names the features, which are those of the text's worst passage. Passages have `passage_words` words and
+    overlap by half. Grade 0 is clean, and every higher grade is toxic.
     """
 
     grades: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
+    passage_words: int
 
     def score(self, docs: DataFrame, *, reject_from: float = 0.5, text_column: str = "text") -> DataFrame:
         """Add `severity` (the expected grade), `grade` (the median), `p_toxic`, and `toxic` from `reject_from` on.
 
         Whole texts are read, and each row is judged alone. A null or empty text is scored as one without any
-        offending term.
+        offending term. Repeated rows get equal results, and no rows give no rows.
         """
         scored = with_computed(docs, self._predict, "severity double, grade int, p_toxic double", F.col(text_column))
         return scored.withColumn("toxic", F.col("p_toxic") >= reject_from)
 
     def _predict(self, texts: pa.Array) -> Arrays:
-        owners, columns, values = _features(texts, self.terms)
-        scores = np.bincount(owners, values * self.weights[columns], len(texts))
+        bounds, passages, columns, values = _features(texts, self.terms, self.passage_words)
+        scores = np.maximum.reduceat(np.bincount(passages, values * self.weights[columns], bounds[-1]), bounds[:-1])
         above = sigmoid(scores[:, None] - self.thresholds)
         chances = -np.diff(above, axis=1, prepend=1, append=0)
         return {
@@ -61,7 +66,7 @@ def fit_severity_model(
     grade_column: str = "toxic",
     *,
     max_training_rows: int = 20_000,
-    max_features: int = 4096,
+    passage_words: int = 256,
     flag_grades: int = 3,
     penalty: float = 0.1,
     id_column: str = "doc_id",
@@ -69,29 +74,38 @@ def fit_severity_model(
 ) -> SeverityModel:
     """Learn from at most `max_training_rows` documents that `labels` grades: 0 for clean, higher for worse.
 
-    Spark counts the sample's terms and keeps the `max_features` that mark toxic texts best. One weight per feature
-    and one threshold between each two grades then maximise the likelihood, less a ridge `penalty`.
+    Spark counts the sample's terms and keeps all that mark toxic texts. One weight per feature and one threshold
+    between each two grades then maximise the likelihood of each text's worst passage, less a ridge `penalty`.
 
     If the labels are only flags, 0 and 1, the flagged documents are divided into `flag_grades` grades of equal size
-    by how much offending vocabulary they hold. Severity then expresses that amount, not an annotator's judgement.
-    Null labels are ignored. With one grade only, every text gets that grade; without any label, every text is clean.
+    by how much offending vocabulary they hold. Equal amounts get equal grades, so ties can leave fewer. Severity then
+    expresses that amount, not an annotator's judgement. Null labels are ignored. With one grade only, every text gets
+    that grade; without any label, every text is clean.
     """
+    if passage_words < 2:
+        raise ValueError("a passage needs at least two words")
     drawn = labelled_sample(docs, labels, grade_column, max_training_rows, id_column, text_column)
-    sample, size = materialize_and_measure(
-        drawn, all=F.sum(F.length("text")), toxic=F.sum(F.when(F.col("label") > 0, F.length("text")).otherwise(0))
-    )
-    contrasting = 0 < (size["toxic"] or 0) < (size["all"] or 0)
-    terms = _marking_terms(sample, size["toxic"] / size["all"], max_features) if contrasting else np.zeros(0, np.int64)
-
-    schema = "label int, id long, columns array<int>, values array<double>"
-    examples = map_slices(sample, partial(_examples, terms=terms), schema).toArrow().sort_by("id")
-    features, observed = SparseRows(examples["columns"], examples["values"], len(terms)), examples["label"].to_numpy()
-    if set(observed) == {0, 1}:
-        observed = _grade_flags(features, observed, flag_grades, penalty)
-    grades, ranks = np.unique(observed if len(observed) else [0], return_inverse=True)
+    with ScratchScope():
+        sample, size = materialize_and_measure(
+            drawn, all=F.sum(F.length("text")), toxic=F.sum(F.when(F.col("label") > 0, F.length("text")).otherwise(0))
+        )
+        contrasting = 0 < (size["toxic"] or 0) < (size["all"] or 0)
+        terms = _marking_terms(sample, size["toxic"] / size["all"]) if contrasting else np.zeros(0, np.int64)
+        describe = partial(_examples, terms=terms, passage_words=passage_words)
+        schema = "label int, id long, columns array<int>, values array<double>"
+        passages = map_slices(sample, describe, schema).toArrow().sort_by("id")
+
+    firsts, weights = run_starts(passages["id"].to_numpy()), np.ones(len(terms))
+    grades, ranks = np.unique(passages["label"].to_numpy()[firsts] if len(firsts) else [0], return_inverse=True)
     if len(grades) == 1:
-        return SeverityModel(grades, terms, np.zeros(len(terms)), np.zeros(0))
-    return SeverityModel(grades, terms, *fit_cumulative_link(features, ranks, penalty))
+        return SeverityModel(grades, terms, np.zeros(len(terms)), np.zeros(0), passage_words)
+    for _ in range(_REFITS):
+        features = _worst_passages(passages, firsts, weights)
+        weights, thresholds = fit_cumulative_link(features, ranks, penalty)
+    if list(grades) == [0, 1]:
+        grades, ranks = np.unique(_grade_flags(features.times(weights), ranks, flag_grades), return_inverse=True)
+        weights, thresholds = fit_cumulative_link(features, ranks, penalty)
+    return SeverityModel(grades, terms, weights, thresholds, passage_words)
 
 
 def fit_cumulative_link(features: SparseRows, ranks: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
@@ -117,21 +131,27 @@ def fit_cumulative_link(features: SparseRows, ranks: np.ndarray, penalty: float)
     return unpack(minimise(loss, np.zeros(features.width + ranks.max())))[:2]
 
 
-def _grade_flags(features: SparseRows, flags: np.ndarray, grades: int, penalty: float) -> np.ndarray:
+def _worst_passages(passages: pa.Table, firsts: np.ndarray, weights: np.ndarray) -> SparseRows:
+    """The features of the passage that scores highest, the earliest on a tie, in each text from its `firsts` on."""
+    scores = SparseRows(passages["columns"], passages["values"], len(weights)).times(weights)
+    worst = passages.take(np.lexsort([-scores, passages["id"].to_numpy()])[firsts])
+    return SparseRows(worst["columns"], worst["values"], len(weights))
+
+
+def _grade_flags(amounts: np.ndarray, flags: np.ndarray, grades: int) -> np.ndarray:
     """Grades from 1 for the flagged rows, by their amount of offending vocabulary as a fit to the flags weighs it."""
-    amounts = features.times(fit_cumulative_link(features, flags, penalty)[0])
     cuts = np.quantile(amounts[flags == 1], np.arange(1, grades) / grades)
     return flags * (1 + np.searchsorted(cuts, amounts))
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the 64-bit name of every occurrence of a term."""
-    owners, names = [words.owners], [words.names()]
+    """The word and the 64-bit name of every occurrence of a term."""
+    places, names = [np.arange(len(words.starts))], [words.names()]
     for length in STEM_BYTES:
-        longer = words.ends - words.starts > length
-        owners.append(words.owners[longer])
+        longer = np.flatnonzero(words.ends - words.starts > length)
+        places.append(longer)
         names.append(~words.hash_spans(words.starts[longer], words.starts[longer] + length))
-    return np.concatenate(owners), np.concatenate(names)
+    return np.concatenate(places), np.concatenate(names)
 
 
 def _damped(counts: np.ndarray) -> np.ndarray:
@@ -140,7 +160,9 @@ def _damped(counts: np.ndarray) -> np.ndarray:
 
 
 def _term_counts(texts: pa.Array, labels: pa.Array) -> Arrays:
-    owners, names = _terms(Words.of_letters(texts))
+    words = Words.of_letters(texts)
+    places, names = _terms(words)
+    owners = words.owners[places]
     _, once, counts = np.unique(combine(names, owners), return_index=True, return_counts=True)
     terms, numbers = np.unique(names[once], return_inverse=True)
     is_toxic = labels.to_numpy()[owners[once]] > 0
@@ -148,7 +170,7 @@ def _term_counts(texts: pa.Array, labels: pa.Array) -> Arrays:
     return {"term": terms.view(np.int64), "toxic": toxic, "clean": clean}
 
 
-def _marking_terms(sample: DataFrame, toxic_share: float, count: int) -> np.ndarray:
+def _marking_terms(sample: DataFrame, toxic_share: float) -> np.ndarray:
     """The terms that toxic documents most clearly use more than their share of the text would explain."""
     counts = map_slices(sample.select("text", "label"), _term_counts, "term long, toxic double, clean double")
     # Rounding hides the order in which tasks finish.
@@ -159,24 +181,29 @@ def _marking_terms(sample: DataFrame, toxic_share: float, count: int) -> np.ndar
         for seen, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
     )
     marking = totals.where((toxic > (toxic + clean) * toxic_share) & (evidence >= MIN_EVIDENCE))
-    return marking.orderBy(evidence.desc(), "term").limit(count).toArrow()["term"].to_numpy()
+    return np.sort(marking.select("term").toArrow()["term"].to_numpy())
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, feature number and value of the features that are not 0, in the order of the texts."""
-    words = Words.of_letters(texts)
-    owners, names = _terms(words)
+def _features(texts: pa.Array, terms: np.ndarray, passage_words: int) -> tuple[np.ndarray, ...]:
+    """The bounds of each text among the passages; and passage, number and value of the features that are not 0."""
+    words, stride = Words.of_letters(texts), passage_words // 2
+    places, names = _terms(words)
     numbers = pc.index_in(names.view(np.int64), pa.array(terms)).fill_null(-1).to_numpy()
-    cells, counts = np.unique(owners[numbers >= 0] << 32 | numbers[numbers >= 0], return_counts=True)
-    owners = cells >> 32
-    return owners, cells & 0xFFFFFFFF, _damped(counts) * (1 + words.counts[owners] / _LENGTH_OFFSET) ** -0.25
-
-
-def _examples(texts: pa.Array, labels: pa.Array, ids: pa.Array, terms: np.ndarray) -> Arrays:
-    owners, columns, values = _features(texts, terms)
-    bounds = bounds_of(np.bincount(owners, minlength=len(texts)))
-    columns, values = pa.ListArray.from_arrays(bounds, columns), pa.ListArray.from_arrays(bounds, values)
-    return {"label": labels, "id": ids, "columns": columns, "values": values}
+    places, numbers = places[numbers >= 0], numbers[numbers >= 0]
+    bounds, owners = bounds_of(np.maximum((words.counts - 1) // stride, 1)), words.owners[places]
+    passages = bounds[owners] + (places - words.bounds[owners]) // stride - [[0], [1]]
+    inside = (passages >= bounds[owners]) & (passages < bounds[owners + 1])
+    cells, counts = np.unique((passages << 32 | numbers)[inside], return_counts=True)
+    return bounds, cells >> 32, cells & 0xFFFFFFFF, _damped(counts)
+
+
+def _examples(texts: pa.Array, labels: pa.Array, ids: pa.Array, terms: np.ndarray, passage_words: int) -> Arrays:
+    """A row for each passage."""
+    bounds, passages, columns, values = _features(texts, terms, passage_words)
+    owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    cells = bounds_of(np.bincount(passages, minlength=len(owners)))
+    columns, values = pa.ListArray.from_arrays(cells, columns), pa.ListArray.from_arrays(cells, values)
+    return {"label": labels.take(owners), "id": ids.take(owners), "columns": columns, "values": values}
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """Severity is learned from grades or flags, and judged on texts that were held out."""
 
+import math
 import random
+import re
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +12,7 @@ import pytest
 
 from rxlake.llm.fitting import SparseRows
 from rxlake.llm.toxicity import fit_cumulative_link, fit_severity_model
+from rxlake.llm.words import Words
 from tests.llm.corpus import assert_clashes_survive, documents, labels, odd_texts, prose, with_clashes
 from tests.support import rows_of
 
@@ -44,6 +49,33 @@ def test_held_out_texts_get_their_grade(spark, model):
     assert np.abs(scored.severity - grades).mean() < 0.1
 
 
+def test_severity_equals_a_plain_reading_of_every_passage(spark, model):
+    weights = dict(zip(model.terms.tolist(), model.weights))
+
+    @cache
+    def weight(spelling, is_stem):
+        name = int(Words(pa.array([spelling])).names().view(np.int64)[0])
+        return weights.get(~name if is_stem else name, 0)
+
+    def score(words):
+        stems = [(word[:length], True) for word in words for length in (4, 6) if len(word) > length]
+        terms = Counter([*((word, False) for word in words), *stems])
+        return sum(weight(*term) * (1 + math.log(count)) for term, count in terms.items())
+
+    rng, insults = random.Random(6), " ".join(INSULTS).split()
+    texts = [" ".join(f"{prose(rng, rng.randrange(300))} {rng.choice(insults)}" for _ in range(n % 5)) for n in range(60)]
+    for row in model.score(documents(spark, texts)).collect():
+        words = re.findall("[a-z]+", row.text.lower())
+        worst = max(score(words[start : start + 256]) for start in range(0, max(len(words) - 128, 1), 128))
+        assert row.severity == pytest.approx(sum(1 / (1 + math.exp(cut - worst)) for cut in model.thresholds))
+
+
+def test_flagged_texts_that_tie_share_a_grade(spark):
+    rng = random.Random(7)
+    docs = documents(spark, [f"{prose(rng, 40)} {ending}" for ending in [""] * 60 + ["zyxxle"] * 20])
+    assert list(fit_severity_model(docs, labels(spark, "toxic", [0] * 60 + [1] * 20)).grades) == [0, 1]
+
+
 def test_flags_are_enough_to_find_held_out_toxic_documents(spark, large_sample_dir):
     docs = spark.read.parquet(f"{large_sample_dir}/documents.parquet")
     flags = spark.read.parquet(f"{large_sample_dir}/labels.parquet")
@@ -53,6 +85,13 @@ def test_flags_are_enough_to_find_held_out_toxic_documents(spark, large_sample_d
     assert list(fitted.grades) == [0, 1, 2, 3]
     assert scored.toxic[scored.flagged].mean() > 0.9 and scored.toxic[~scored.flagged].mean() < 0.01
 
+    texts = docs.join(held_out, "doc_id").orderBy("doc_id").toPandas()
+    clean, toxic = " ".join(texts.text[~texts.flagged]).split(), list(texts.text[texts.flagged])
+    fillers = [" ".join(clean[start : start + 20_000]) for start in range(0, len(clean) - 20_000, 20_000)]
+    buried = [f"{text} {fillers[number % len(fillers)]}" for number, text in enumerate(toxic)]
+    found = fitted.score(documents(spark, buried + fillers)).select("doc_id", "toxic").orderBy("doc_id").toPandas().toxic
+    assert found[: len(buried)].mean() > 0.9 and not found[len(buried) :].any()
+
 
 def test_an_insult_that_few_documents_repeat_is_learned(spark):
     rng = random.Random(5)
