@@ -1,7 +1,7 @@
 """Mixing sources by temperature, within a budget of tokens. Every row is handled by built-in functions alone."""
 
 from collections.abc import Callable, Mapping
-from math import fsum, log
+from math import ceil, fsum, log, log2
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 from rxlake.llm.batches import look_up, unpack, working_name
 from rxlake.llm.words import WORD_PATTERN
 from rxlake.operators.lookup import Lookup
-from rxlake.sources.scratch import materialize
+from rxlake.sources.scratch import materialize, releases_scratch
 
+# The end of a source's quota is searched among two to this power of runs of blocks at a time.
+_BITS_PER_SEARCH = 16
+# Two block numbers are multiplied in 64 bits.
+_MOST_BLOCK_BITS = 31
 
+
+@releases_scratch
 def mix_sources(
     docs: DataFrame,
     *,
@@ -20,7 +26,6 @@ def mix_sources(
     target_entropy: float = 0.98,
     max_epochs: float = 4.0,
     block_tokens: int = 2**14,
-    max_blocks: int = 2**16,
     seed: int = 0,
     tokens: Column | None = None,
     source_column: str = "source",
@@ -32,7 +37,7 @@ def mix_sources(
     The budget is `budget_tokens`, or else `passes` times the corpus; `tokens` counts a row's tokens, by default as
     words. A source's weight is its share of tokens to a power from 0 to 1, normalised; see `choose_exponent`.
 
-    Each source is hashed into blocks of about `block_tokens`, which grow if there would be over `max_blocks`. Every
+    Each source is hashed into blocks of about `block_tokens`, as many as it takes, up to two billion. Every
     epoch permutes the blocks anew, and they are taken in that order until the source's quota is used. The last block
     is cut between documents, so the quota is met to within half a document, and a source's documents are drawn
     equally often to within one. A row computes its own turns, and only has to learn where its source ends. So the
@@ -42,7 +47,8 @@ def mix_sources(
     `source_weight` and `exponent`. The result depends on the rows and the `seed`, not on their partitioning.
 
     A null source is a source of its own. A null or empty text has no tokens and goes with its block, and a source
-    without tokens is not drawn. Rows with equal id and text, null ones too, are drawn together.
+    without tokens is not drawn. Rows with equal id and text, null ones too, are drawn together. A very long text is
+    counted and drawn whole. No rows give no rows.
     """
     source = F.coalesce(F.concat(F.lit("="), F.col(source_column).cast("string")), F.lit("null"))
     draw = F.xxhash64(F.lit(seed), id_column, text_column)
@@ -56,17 +62,20 @@ def mix_sources(
     budget = passes * sum(size * n for size, n in sizes.items()) if budget_tokens is None else budget_tokens
     exponent = choose_exponent(sizes, budget, target_entropy, max_epochs)
     weight = F.pow("size", exponent) / fsum(n * size**exponent for size, n in sizes.items())
+    most_bits = max(ceil(log2(max(sizes, default=1) / block_tokens)), 1)
+    if most_bits > _MOST_BLOCK_BITS:
+        raise ValueError(f"a source of {max(sizes)} tokens needs larger blocks than {block_tokens} tokens")
     block_bits = F.greatest(F.round(F.log2(F.col("size") / block_tokens)), F.lit(0))
     sources = sources.withColumns({
         "weight": weight,
         "quota": F.round(weight * budget).cast("long"),
-        "blocks": F.pow(2, F.least(block_bits, F.lit(max_blocks.bit_length() - 1))).cast("long"),
+        "blocks": F.pow(2, block_bits).cast("long"),
     })
 
     row, plan, epoch = (working_name() for _ in range(3))
     own, ending = F.col(row), F.col(plan)
     rows = docs.withColumn(row, F.struct(source.alias("source"), draw.alias("draw"), tokens.alias("tokens")))
-    rows = look_up(rows, _endings(counted, sources, seed), plan, common_keys=True, source=source)
+    rows = look_up(rows, _endings(counted, sources, most_bits, seed), plan, common_keys=True, source=source)
     rows = rows.withColumn(epoch, F.explode(F.sequence(F.lit(0), ending.last_epoch)))
     turn = _turn(own.source, own.draw, F.col(epoch), ending.blocks, seed)
     drawn = rows.where((turn < ending.last_turn) | ((turn == ending.last_turn) & (own.draw <= ending.last_draw)))
@@ -125,33 +134,29 @@ def _turn(source: Column, draw: Column, epoch: Column, blocks: Column, seed: int
     return epoch * blocks + (F.pmod(draw, blocks) * stride.bitwiseOR(1) + offset) % blocks
 
 
-def _endings(counted: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+def _endings(counted: DataFrame, sources: DataFrame, block_bits: int, seed: int) -> DataFrame:
     """Where each source's quota runs out: in `last_epoch`, at `last_turn`, after `last_draw` (null if none fits).
 
-    `turns` is the number of blocks taken by then, with the last one as a fraction.
+    `turns` is the number of blocks taken by then, with the last one as a fraction. The search narrows from long runs of
+    turns to single ones and then to documents, so that no task sorts all blocks of a source.
     """
     last_epoch = F.floor((F.col("quota") - 1) / F.col("size")).cast("int")
     sources = sources.where(F.col("quota") > 0).withColumn("last_epoch", last_epoch)
     placed = Lookup.measure(sources, ["source"]).attach(counted, "inner")
     placed = placed.withColumn("last_turn", _turn(*map(F.col, ("source", "draw", "last_epoch", "blocks")), seed))
-    blocks = (
-        placed.groupBy("source", "last_turn", (F.col("quota") - F.col("last_epoch") * F.col("size")).alias("rest"))
-        .agg(F.sum("tokens").alias("length"))
-    )
-    start = F.sum("length").over(Window.partitionBy("source").orderBy("last_turn")) - F.col("length")
-    begun = blocks.withColumn("room", F.col("rest") - start).where(F.col("room") >= 0)
-    cuts = (
-        begun.groupBy("source")
-        .agg(F.max(F.struct("last_turn", "room", "length")).alias("cut"))
-        .select("source", "cut.*")
-    )
-    cuts = cuts.withColumn(
-        "turns",
-        F.col("last_turn") + F.when(F.col("room") < F.col("length"), F.col("room") / F.col("length")).otherwise(1),
-    )
-
+    inside = placed.withColumn("room", F.col("quota") - F.col("last_epoch") * F.col("size"))
+    for shift in reversed(range(0, block_bits, _BITS_PER_SEARCH)):
+        inside = inside.withColumn("run", F.shiftright("last_turn", shift))
+        runs = inside.groupBy("source", "run", "room").agg(F.sum("tokens").alias("length"))
+        start = F.sum("length").over(Window.partitionBy("source").orderBy("run")) - F.col("length")
+        begun = runs.withColumn("room", F.col("room") - start).where(F.col("room") >= 0)
+        cuts = begun.groupBy("source").agg(F.max(F.struct("run", "room", "length")).alias("cut"))
+        last_runs = Lookup.measure(cuts.select("source", "cut.*"), ["source", "run"])
+        inside = last_runs.attach(inside.drop("room", "length"), "inner")
+
+    taken = F.when(F.col("room") < F.col("length"), F.col("room") / F.col("length")).otherwise(1)
+    inside = inside.withColumn("turns", F.col("last_turn") + taken)
     ending = ("source", "weight", "blocks", "last_epoch", "last_turn", "turns")
-    inside = Lookup.measure(cuts, ["source", "last_turn"]).attach(placed, "inner")
     documents = inside.groupBy(*ending, "room", "draw").agg(F.sum("tokens").alias("tokens"))
     middle = F.sum("tokens").over(Window.partitionBy("source").orderBy("draw")) - F.col("tokens") / 2
     fitting = documents.withColumn("fits", middle <= F.col("room"))

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rxlake.llm import mixing
 from rxlake.llm.mixing import choose_exponent, mix_sources
 from tests.llm.corpus import assert_clashes_survive, documents, odd_texts, with_clashes
 from tests.support import rows_of, tuples_of
@@ -46,6 +47,25 @@ def test_every_source_gets_its_quota_from_evenly_repeated_documents(docs):
     assert mixed.doc_id[mixed.source == "web"].is_unique and mixed.doc_id[mixed.source.isna()].nunique() == 60
 
 
+@pytest.mark.parametrize(("bits_per_search", "scale"), [(16, 1), (2, 1), (16, 10**5)])
+def test_the_mix_equals_taking_permuted_blocks_one_document_at_a_time(spark, docs, monkeypatch, bits_per_search, scale):
+    monkeypatch.setattr(mixing, "_BITS_PER_SEARCH", bits_per_search)
+    tokens, budget = F.col("n_chars") * scale, 300_000 * scale
+    mixed = mix_sources(docs, budget_tokens=budget, tokens=tokens, block_tokens=1000, seed=3)
+    weights, name = dict(mixed.select("source", "source_weight").distinct().collect()), "nvl('=' || source, 'null')"
+    hashes = f"transform(sequence(0, 4), e -> array(xxhash64(3, {name}, e, 0), xxhash64(3, {name}, e, 1))) AS hashes"
+    rows, expected = rows_of(docs.selectExpr("*", "xxhash64(3, doc_id, text) AS draw", hashes)), []
+    for source, weight in weights.items():
+        own, left = [row for row in rows if row["source"] == source], round(weight * budget)
+        blocks = 2 ** round(math.log2(sum(row["n_chars"] for row in own) * scale / 1000))
+        for epoch, (stride, offset) in enumerate(own[0]["hashes"]):
+            for row in sorted(own, key=lambda row: ((row["draw"] * (stride | 1) + offset) % blocks, row["draw"])):
+                if row["n_chars"] * scale / 2 <= left:
+                    expected.append((row["doc_id"], epoch))
+                left -= row["n_chars"] * scale
+    assert tuples_of(mixed.select("doc_id", "epoch")) == sorted(expected)
+
+
 def test_the_mix_depends_on_the_seed_alone_and_runs_no_python(docs, like_a_cluster):
     def drawn(rows, seed):
         return mix_sources(rows, passes=0.5, seed=seed, block_tokens=300).select("doc_id", "epoch", "position")
