@@ -1,5 +1,6 @@
 """Cutting a corpus into shards of nearly equal bytes, by splitters drawn from a size-weighted sample of keys."""
 
+import heapq
 from itertools import count
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxlake.llm.batches import unpack, working_name
 from rxlake.llm.words import bounds_of, run_starts
-from rxlake.sources.scratch import materialize
+from rxlake.sources.scratch import materialize, releases_scratch
 
 RECORD_OVERHEAD_BYTES = 16
 
@@ -28,6 +29,7 @@ class _Ranges(NamedTuple):
     sizes: np.ndarray
 
 
+@releases_scratch
 def assign_shards(
     docs: DataFrame,
     shards: int,
@@ -41,12 +43,14 @@ def assign_shards(
 
     Keys are sampled in proportion to size, and their quantiles cut the key space into small ranges. Ranges are then
     weighed exactly, and those over `tolerance` times a shard, or over `max_range_bytes`, are sampled and cut again.
-    A shard is a run of ranges, so its size misses the mean by less than one range or one record, whichever is
-    larger. Slots are counted within ranges, so no task holds a shard. Only samples and range totals, which grow with
-    the number of ranges, leave the cluster. The result does not depend on the partitioning.
-
-    Equal texts share a shard, unless together they overfill a range. A null text has no bytes. Rows with equal id
-    and text, null ones too, share a key and so a shard. With few or huge records, shards can be empty.
+    A record or group of equal texts that is larger than that goes to the lightest shard, and each shard is filled up
+    with a run of the small ranges. While those last, a shard misses the mean by less than `tolerance`. Slots are
+    counted within ranges, so no task holds a shard. Only samples and range totals, which grow with the number of
+    ranges, leave the cluster. The result does not depend on the partitioning.
+
+    Equal texts share a shard, unless together they are larger than one. A null text has no bytes. Rows with equal id
+    and text, null ones too, share a key and so a shard. With few or huge records, shards can be empty, and no rows
+    give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -64,10 +68,10 @@ def assign_shards(
         splitters = np.union1d(ranges.first_keys, _new_splitters(records, ranges, overfull, limit, attempt))
         ranges = _weigh(records, _by_range(F.col("key"), splitters, number=np.arange(len(splitters))).number)
 
-    middles = bounds_of(ranges.sizes)[:-1] + ranges.sizes / 2
-    shard_of = (middles / max(ranges.sizes.sum(), 1) * shards).astype(np.int64)
-    rows_before = bounds_of(ranges.rows)[:-1]
-    first_slots = rows_before - rows_before[np.searchsorted(shard_of, shard_of)]
+    shard_of = _shard_of_ranges(ranges, shards, tolerance)
+    order, first_slots = np.argsort(shard_of, kind="stable"), np.zeros_like(shard_of)
+    rows_before = bounds_of(ranges.rows[order])[:-1]
+    first_slots[order] = rows_before - rows_before[np.searchsorted(shard_of[order], shard_of[order])]
 
     place, record = working_name(), working_name()
     placed = docs.withColumns({
@@ -86,6 +90,27 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _shard_of_ranges(ranges: _Ranges, shards: int, tolerance: float) -> np.ndarray:
+    """Deal the ranges in units: those of one text together if they fit in a shard, and all others alone."""
+    mean = ranges.sizes.sum() / shards
+    opens_text = np.diff(ranges.first_keys >> _ID_BITS, prepend=-1) > 0
+    texts = np.cumsum(opens_text) - 1
+    units = np.cumsum(opens_text | (np.bincount(texts, ranges.sizes)[texts] > mean)) - 1
+    sizes = np.bincount(units, ranges.sizes)
+    small, shard_of = sizes <= mean * tolerance, np.zeros(len(sizes), np.int64)
+
+    lightest = [(0, shard) for shard in range(shards)]
+    for unit in np.argsort(-sizes, kind="stable")[: np.sum(~small)]:
+        load, shard_of[unit] = lightest[0]
+        heapq.heapreplace(lightest, (load + sizes[unit], shard_of[unit]))
+    loads = np.bincount(shard_of[~small], sizes[~small], shards)
+    # Poured over the shards like water, the small units would reach this level.
+    level = np.min((sizes[small].sum() + np.cumsum(np.sort(loads))) / np.arange(1, shards + 1))
+    middles = np.cumsum(sizes[small]) - sizes[small] / 2
+    shard_of[small] = np.searchsorted(np.cumsum(np.maximum(level - loads, 0))[:-1], middles)
+    return shard_of[units]
+
+
 def _by_range(key: Column, splitters: np.ndarray, **values: np.ndarray) -> Column:
     """A struct of the integer `values` that belong to the last splitter at or before the key."""
 
@@ -106,10 +131,10 @@ def _new_splitters(records: DataFrame, ranges: _Ranges, overfull: np.ndarray, li
     bytes_per_sample = limit / _SAMPLES_PER_RANGE
     chance = F.shiftrightunsigned(F.xxhash64("key", F.lit(attempt)), 11) / 2**53
     drawn = records.where(chance * bytes_per_sample < F.col("size"))
+    drawn = drawn.where(_by_range(F.col("key"), ranges.first_keys, overfull=overfull.astype(np.int64)).overfull == 1)
     sample = drawn.groupBy("key").agg(F.sum(F.greatest("size", F.lit(bytes_per_sample)))).toArrow().sort_by("key")
     keys, weights = (column.to_numpy() for column in sample.columns)
-    wanted = overfull[np.searchsorted(ranges.last_keys, keys)]
-    quantiles = keys[wanted][run_starts(np.cumsum(weights[wanted]) // (limit / 2))]
+    quantiles = keys[run_starts(np.cumsum(weights) // (limit / 2))]
 
     # A range's last key is always among the cuts, so every attempt divides it, whatever the sample.
     cuts = np.append(quantiles, ranges.last_keys[overfull])

@@ -1,6 +1,7 @@
 """Shards are even in bytes, whatever the sizes and copies, and their slots have no gaps."""
 
 import random
+from itertools import accumulate
 
 import pytest
 
@@ -33,6 +34,24 @@ def test_shards_are_even_and_only_overfull_groups_are_divided(docs):
     assert_gapless(placed)
 
 
+@pytest.mark.parametrize("max_range_bytes", [2**30, 300])
+def test_every_group_that_fits_in_a_shard_stays_whole_and_shards_stay_even(spark, max_range_bytes):
+    groups = [f"group {copies:8}" for copies in (30, 60, 150, 400, 700, 900) for _ in range(copies)]
+    docs = documents(spark, [*groups, *(f"alone {number:8}" for number in range(7760))])
+    placed = assign_shards(docs, 10, max_range_bytes=max_range_bytes).toPandas()
+    assert placed.groupby("text").shard.nunique().max() == 1 and placed.groupby("shard").size().between(980, 1020).all()
+    assert_gapless(placed)
+
+
+def test_shards_are_those_of_sorting_all_records_but_near_their_edges(spark):
+    docs = documents(spark, [f"{number} " * (1 + number % 7) for number in range(4000)])
+    rows = rows_of(assign_shards(docs.selectExpr("*", "xxhash64(text) AS hash"), 5))
+    rows.sort(key=lambda row: row["hash"] % 2**64)
+    assert rows == sorted(rows, key=lambda row: (row["shard"], row["slot"]))
+    ends = list(accumulate(row["size"] for row in rows))
+    assert all(-0.02 < 5 * end / ends[-1] - row["shard"] < 1.02 for row, end in zip(rows, ends))
+
+
 def test_places_do_not_depend_on_the_partitioning(docs):
     places = (assign_shards(rows, 5).select("doc_id", "shard", "slot") for rows in (docs, docs.repartition(7)))
     assert tuples_of(next(places)) == tuples_of(next(places))
