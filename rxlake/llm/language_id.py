@@ -80,7 +80,8 @@ class LanguageModel:
         """Add `lang_pred`, `family_pred` and `score`, the product of both steps' confidences, from the text alone.
 
         Whole texts are read. A null text, one without a letter, and any text if nothing was learned, is `und` with
-        score 0. Exact ties go to the first name in alphabetical order.
+        score 0. Exact ties go to the first name in alphabetical order. Repeated rows get equal results, and no rows
+        give no rows.
         """
         schema = "lang_pred string, score double, family_pred string"
         return with_computed(docs, self._predict, schema, F.col(text_column))

@@ -1,10 +1,15 @@
 """Families first, then close relatives, judged on texts that were held out."""
 
+import math
 import random
+import re
+from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 
-from rxlake.llm.language_id import _sample, fit_language_model
+from rxlake.llm.language_id import Contest, _sample, fit_language_model
 from tests.llm.corpus import assert_clashes_survive, documents, prose, with_clashes
 from tests.support import rows_of, tuples_of
 
@@ -43,6 +48,32 @@ def test_held_out_texts_get_their_language(spark, model):
     assert set(found.family_pred[found.lang == "no"]) == {"Germanic"}
 
 
+def plain_winner(contest, text):
+    """The entrant that wins most duels on the text's runs of bytes, and the confidence of its closest one."""
+    words = [f" {word} ".encode() for word in re.findall(r"[^\W\d_]+", text.lower())]
+    triples = [word[start : start + 3] for word in words for start in range(len(word) - 2)]
+    runs = [run for triple in triples for run in (triple[1:2] + bytes(1), triple[1:], triple)]
+    counts = Counter(int.from_bytes(run, "big") * 2654435761 % 2**32 >> 20 for run in runs)
+    margins = {name: [math.inf] for name in contest.entrants}
+    for (first, second), weights in zip(combinations(contest.entrants, 2), contest.weights):
+        margin = sum(float(weights[feature]) * math.sqrt(count / len(runs)) for feature, count in counts.items())
+        margins[first].append(margin)
+        margins[second].append(-margin)
+    winner = max(margins, key=lambda name: (sum(margin > 0 for margin in margins[name]), min(margins[name])))
+    return winner, 1 / (1 + math.exp(-4 * min(margins[winner])))
+
+
+def test_predictions_equal_a_plain_count_of_duels(spark, model):
+    for row in model.identify(spoken(spark, 4, 20, words=3)).collect():
+        family, sure_of_family = plain_winner(model.families, row.text)
+        language, sure_of_language = plain_winner(model.languages[family], row.text)
+        assert (row.lang_pred, row.score) == (language, pytest.approx(sure_of_family * sure_of_language))
+
+
+def test_an_exact_tie_goes_to_the_first_name():
+    assert Contest(["da", "no", "sv"], np.zeros((3, 2))).decide(np.ones((1, 2))) == (["da"], [0.5])
+
+
 def test_odd_texts_are_undetermined_and_long_ones_are_judged_whole(spark, model):
     rng = random.Random(3)
     mostly_portuguese = f"{prose(rng, 3000, SYLLABLES['sv'])} {prose(rng, 120_000, SYLLABLES['pt'])}"
