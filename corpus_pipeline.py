@@ -2,19 +2,21 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given. Null, empty and very long texts pass through each stage as its operator
-describes, further columns are carried along whatever their names, and no documents give an empty result.
+describes, further columns are carried along whatever their names, and no documents give an empty result. Only the
+last stage adds columns, and it says what becomes of input columns with those names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rxlake.llm.batches import with_own_columns
+from rxlake.llm.batches import make_room_for, with_own_columns
 from rxlake.llm.mixing import mix_sources
 from rxlake.llm.near_dedup import drop_near_duplicates
-from rxlake.llm.piece_encoding import encode_texts, load_codec
+from rxlake.llm.piece_encoding import ENCODED_SCHEMA, encode_texts, load_codec
 from rxlake.llm.substring_dedup import remove_repeated_passages
 from rxlake.llm.toxicity import fit_severity_model
-from rxlake.sources.scratch import materialize
+from rxlake.sources.scratch import ScratchScope, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +50,13 @@ def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and say whether they decode to it."""
-    return encode_texts(docs, load_codec(spark)).drop("text")
+    """Replace each text by its SentencePiece ids, and say whether they decode to it.
+
+    An input column named like a result stays, with `input_` put before its name. The stage fails rather than hand on
+    ids that the SentencePiece library would not give.
+    """
+    docs = make_room_for(docs, StructType.fromDDL(ENCODED_SCHEMA).names)
+    return encode_texts(docs, load_codec(spark), strict=True).drop("text")
 
 
 STAGES = [
@@ -62,8 +69,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each reads the one before it from Parquet in the shared folder."""
+    """Apply the stages to the folder's `documents`.
+
+    Each reads the one before it from Parquet in the shared folder. Once it is stored, all earlier tables are removed.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with ScratchScope() as scope:
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
+            scope.keep_only(docs)
+        return scope.hand_on(docs)

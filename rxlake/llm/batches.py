@@ -1,7 +1,7 @@
 """Adding results to documents: from array code over slices of bounded size, or from a measured table."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +99,16 @@ def with_own_columns(rows: DataFrame, operator: Callable[[DataFrame], DataFrame]
     return operator(rows.toDF(*hidden.values())).select(*hidden.values()).toDF(*hidden)
 
 
+def make_room_for(rows: DataFrame, results: Collection[str]) -> DataFrame:
+    """Put `input_` before each column name that is one of the `results` in any case, as often as makes it unique."""
+    taken = {name.lower() for name in (*rows.columns, *results)}
+
+    def vacant(name: str) -> str:
+        return vacant(f"input_{name}") if name.lower() in taken else name
+
+    return rows.toDF(*(vacant(name) if name.lower() in results else name for name in rows.columns))
+
+
 def look_up(rows: DataFrame, table: DataFrame, into: str, *, common_keys: bool = False, **keys: Column) -> DataFrame:
     """Add the struct column `into`: the row of `table` whose named columns equal the `keys`, or else null.
 

@@ -4,7 +4,6 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +15,8 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, Tr
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from rxlake.llm.batches import Arrays, with_computed
+from rxlake.llm.encoders import read_model_file
 from rxlake.llm.words import bounds_of
-from rxlake.sources import filesystem
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -35,6 +34,7 @@ _PROBES = (
 )
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
+ENCODED_SCHEMA = "token_ids array<int>, n_tokens long, round_trip boolean, parity boolean"
 # Encodings are far larger than their texts, and a reused worker keeps the memory of its largest batch.
 _SLICE_BYTES = 2**16
 
@@ -148,23 +148,24 @@ def _surface(piece: _Piece, proto: ModelProto, opening: bool) -> bytes:
 
 def load_codec(spark: SparkSession, model_path: str | None = None) -> PieceCodec:
     """Read a model from any place that Spark can read; by default `DEFAULT_MODEL_FILE` in `$TOKENIZER_DIR`."""
-    if model_path is None:
-        return parse_model(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE).read_bytes())
-    return parse_model(filesystem.read_bytes(spark, model_path))
+    return parse_model(read_model_file(spark, model_path, DEFAULT_MODEL_FILE))
 
 
-def encode_texts(docs: DataFrame, codec: PieceCodec, *, threads: int = 2, text_column: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, codec: PieceCodec, *, strict: bool = False, threads: int = 2, text_column: str = "text"
+) -> DataFrame:
     """Add each whole text's `token_ids`, `n_tokens`, `round_trip` and `parity`. A task encodes on `threads` threads.
 
     `round_trip` says for every text whether decoding gives it back, which normalisation or a literal space marker
-    prevents. `parity` says, also for every text, whether the SentencePiece library gives the same ids.
+    prevents. `parity` says, also for every text, whether the SentencePiece library gives the same ids. If it does not,
+    a `strict` job fails.
 
     A null text has null ids, 0 tokens and a true round trip; an empty text has no ids. Spellings of control pieces,
-    such as `<s>`, are ordinary text. Each row is encoded alone, so repeated rows get equal results.
+    such as `<s>`, are ordinary text. Repeated rows get equal results, and those in one slice, like the draws of a
+    document in a mix, are encoded once. No rows give no rows.
     """
-    encode = partial(_encode, codec=codec, threads=threads)
-    schema = "token_ids array<int>, n_tokens long, round_trip boolean, parity boolean"
-    return with_computed(docs, encode, schema, F.col(text_column), max_bytes=_SLICE_BYTES)
+    encode = partial(_encode, codec=codec, strict=strict, threads=threads)
+    return with_computed(docs, encode, ENCODED_SCHEMA, F.col(text_column), max_bytes=_SLICE_BYTES)
 
 
 def decode_ids(rows: DataFrame, codec: PieceCodec, *, ids_column: str = "token_ids") -> DataFrame:
@@ -176,18 +177,24 @@ def decode_ids(rows: DataFrame, codec: PieceCodec, *, ids_column: str = "token_i
     return rows.withColumn("decoded_text", F.arrow_udf(decode, "string")(ids_column))
 
 
-def _encode(texts: pa.Array, codec: PieceCodec, threads: int) -> Arrays:
+def _encode(texts: pa.Array, codec: PieceCodec, strict: bool, threads: int) -> Arrays:
     # The library sizes its thread pool from the environment when a worker first encodes.
     os.environ.update(RAYON_NUM_THREADS=str(threads), TOKENIZERS_PARALLELISM=str(threads > 1))
-    strings = texts.fill_null("").to_pylist()
+    texts = texts.dictionary_encode(null_encoding="encode")
+    distinct = texts.dictionary
+    strings = distinct.fill_null("").to_pylist()
     encoded = codec.encode(strings)
-    ids = pa.array(encoded, pa.list_(pa.int32()), mask=texts.is_null().to_numpy(zero_copy_only=False))
-    return {
+    agreed = codec.agrees(strings, encoded)
+    if strict and not all(agreed):
+        raise ParityError(f"the rebuilt model encodes {strings[agreed.index(False)]!r:.200} differently")
+    ids = pa.array(encoded, pa.list_(pa.int32()), mask=distinct.is_null().to_numpy(zero_copy_only=False))
+    results = {
         "token_ids": ids,
         "n_tokens": ids.value_lengths().fill_null(0),
-        "round_trip": pc.equal(codec.decode(ids), texts).fill_null(True),
-        "parity": pa.array(codec.agrees(strings, encoded), pa.bool_()),
+        "round_trip": pc.equal(codec.decode(ids), distinct).fill_null(True),
+        "parity": pa.array(agreed, pa.bool_()),
     }
+    return {name: values.take(texts.indices) for name, values in results.items()}
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

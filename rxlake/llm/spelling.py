@@ -23,7 +23,7 @@ from rxlake.llm.batches import Arrays, map_slices
 from rxlake.llm.words import Words, lower_case_keeping
 from rxlake.operators.graph import follow_chains
 from rxlake.operators.ordering import with_global_rank
-from rxlake.sources.scratch import materialize
+from rxlake.sources.scratch import materialize, releases_scratch
 
 LATIN_1 = r"\x{C0}-\x{FF}"
 ALL_SCRIPTS = r"\pL\pM"
@@ -72,6 +72,7 @@ def spelling_variants(
     return group_variants(counts.where(F.col("n") >= min_count), dominance)
 
 
+@releases_scratch
 def group_variants(vocabulary: DataFrame, dominance: float = 2) -> DataFrame:
     """For distinct words with a positive count `n`: `word`, `form`, `root`, `n`, `n_near` and `form_n`.
 

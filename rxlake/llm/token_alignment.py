@@ -29,7 +29,7 @@ from rxlake.llm.encoders import (
 )
 from rxlake.llm.words import bounds_of, run_starts
 from rxlake.operators.lookup import Lookup
-from rxlake.sources.scratch import materialize
+from rxlake.sources.scratch import materialize, releases_scratch
 
 DEFAULT_BYTE_LEVEL_FILE, DEFAULT_PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -211,6 +211,7 @@ def _write_groups(
     return pc.binary_join(pa.ListArray.from_arrays(bounds, spellings.take(entries)), "")
 
 
+@releases_scratch
 def aligned_documents(
     spark: SparkSession, data_dir: str, byte_level_path: str | None = None, piece_path: str | None = None
 ) -> DataFrame:

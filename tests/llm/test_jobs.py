@@ -12,15 +12,14 @@ from rxlake.llm.embedding_dedup import embedding_groups
 from rxlake.llm.language_id import document_languages
 from rxlake.llm.mixing import source_mix
 from rxlake.llm.near_dedup import near_duplicate_documents
-from rxlake.llm.piece_encoding import encoded_documents
+from rxlake.llm.piece_encoding import encoded_documents, load_codec
 from rxlake.llm.quality import quality_by_rules, quality_scores
 from rxlake.llm.sharding import document_shards
 from rxlake.llm.substring_dedup import repeated_passages
 from rxlake.llm.toxicity import toxicity_severity
-from rxlake.llm.piece_encoding import load_codec
-from rxlake.sources.scratch import materialize
+from rxlake.sources.scratch import ScratchScope, materialize
 from tests.llm.corpus import assert_clashes_survive, documents, labels, odd_texts, prose, with_clashes
-from tests.support import assert_same_rows, read_rows, rows_of, run_statement
+from tests.support import assert_same_rows, read_rows, rows_of, run_job, run_statement
 
 
 def fold(doc_id, folds):
@@ -33,7 +32,7 @@ def by_id(data_dir, table, column):
 
 @pytest.mark.parametrize("job", [embedding_groups, near_duplicate_documents, repeated_passages])
 def test_job_agrees_with_its_statement(spark, sample_dir, job):
-    assert_same_rows(rows_of(job(spark, sample_dir)), run_statement(sample_dir, job.__name__))
+    assert_same_rows(run_job(spark, job, sample_dir), run_statement(sample_dir, job.__name__))
 
 
 def test_held_out_languages_are_found_and_never_learned_from(spark, sample_dir, tmp_path):
@@ -119,7 +118,17 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert_clashes_survive(encoded, *own)
 
 
-def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
+def test_columns_named_like_the_results_of_encoding_stay_under_another_name(spark):
+    names = ("token_ids", "N_Tokens", "round_trip", "parity", "input_parity")
+    (row,) = rows_of(corpus_pipeline.encode(spark, with_clashes(documents(spark, ["word"]), *names), ""))
+    kept = ("input_token_ids", "input_N_Tokens", "input_round_trip", "input_input_parity", "input_parity")
+    assert_clashes_survive([row], *kept)
+    assert (row["n_tokens"], row["parity"]) == (1, True)
+
+
+def test_the_pipeline_runs_on_empty_tables_and_leaves_only_its_result(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     labels(spark, "toxic", []).write.parquet(f"{tmp_path}/labels.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "token_ids").collect() == []
+    with ScratchScope() as scope:
+        assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "token_ids").collect() == []
+        assert len(scope.tables) == 1

@@ -1,6 +1,7 @@
 """The rebuilt tokenizer encodes and decodes as the SentencePiece library does."""
 
 import random
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from rxlake.llm.piece_encoding import MARKER, ParityError, decode_ids, encode_texts, load_codec, parse_model
+from rxlake.llm import piece_encoding
+from rxlake.llm.piece_encoding import MARKER, ParityError, PieceCodec, decode_ids, encode_texts, load_codec, parse_model
 from rxlake.sources.tables import small_table
 from tests.llm.corpus import assert_clashes_survive, documents, odd_texts, with_clashes
 from tests.support import rows_of
@@ -74,6 +76,26 @@ def test_a_model_that_cannot_be_rebuilt_is_refused():
         parse_model(proto.SerializeToString())
 
 
+def test_a_strict_job_fails_where_the_libraries_disagree(spark, unigram_codecs):
+    mismatched, docs = replace(unigram_codecs[0], original=unigram_codecs[1].original), documents(spark, ["abc"])
+    assert not encode_texts(docs, mismatched).first().parity
+    with pytest.raises(Exception, match="encodes 'abc' differently"):
+        encode_texts(docs, mismatched, strict=True).collect()
+
+
+def test_neighbouring_copies_are_encoded_once(codec, monkeypatch):
+    given, encode = [], PieceCodec.encode
+    monkeypatch.setattr(PieceCodec, "encode", lambda self, texts: given.extend(texts) or encode(self, texts))
+    encoded = piece_encoding._encode(pa.array(["a b", "a b", None, "c", "a b"]), codec, strict=True, threads=1)
+    assert given == ["a b", "", "c"] and encoded["n_tokens"].to_pylist() == [2, 2, 0, 1, 2]
+
+
+def test_without_a_model_the_error_says_how_to_give_one(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        load_codec(spark)
+
+
 def test_odd_texts_make_the_round_trip(spark, codec):
     texts = [*odd_texts(random.Random(1)), "one", " <s>  two ", f"a{MARKER}b"]
     encoded = encode_texts(with_clashes(documents(spark, texts), "token_ids"), codec)
