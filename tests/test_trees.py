@@ -133,6 +133,13 @@ def test_each_quantile_step_is_that_of_its_leaf_and_the_sum_finds_the_true_quant
         residuals -= trees.value[leaves]
 
 
+def test_robust_boosting_starts_from_the_constant_that_is_best_for_the_weighted_rows(spark):
+    rows = examples(spark, 1, lambda x: 1.0 * (x > 0.5)).rows
+    training = TrainingSet(rows.withColumn("weight", 1 + 9 * rows.label), ["id"])
+    (trees,) = fit_trees(training, FEATURES, replace(BOOSTED, loss="absolute", n_estimators=1), seed=3).parts
+    assert trees.value[0] == 1
+
+
 def test_robust_losses_withstand_keying_errors_that_ruin_least_squares(spark):
     training = examples(spark, 1, lambda x: np.abs(x) + 10**6 * (np.arange(len(x)) % 40 == 0))
 
