@@ -5,6 +5,7 @@ on the full sets of the shingles' own words.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -54,26 +55,29 @@ class ShingleSets(NamedTuple):
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     """The names of the runs of `width` words, with A to Z in lower case. Fewer words, but some, are one shingle."""
-    return _sets_of(Words(texts, ASCII_LOWER_CASE), width, named=True)
+    words = Words(texts, ASCII_LOWER_CASE)
+    return _sets_of(words, words.names(), combine, width)
 
 
-def _sets_of(words: Words, width: int, named: bool) -> ShingleSets:
-    """The shingles by their names, or else by their numbers among these texts. Sizes are exact either way."""
-    counts = np.where(words.counts > 0, np.maximum(words.counts - width + 1, 1), 0)
-    owners = np.repeat(np.arange(len(counts)), counts)
-    starts = words.bounds[owners] + width * owners + places_in_groups(counts)
+def _exact_sets(texts: pa.Array, width: int) -> ShingleSets:
+    """The same shingles by their numbers among these texts."""
+    words = Words(texts, ASCII_LOWER_CASE)
+    return _sets_of(words, words.numbers() + 1, number_pairs, width)
 
-    def padded(values: np.ndarray) -> np.ndarray:
-        """Zeros after each text fill up the shingle of a short one."""
-        spaced = np.zeros(len(values) + width * len(counts), values.dtype)
-        spaced[np.arange(len(values)) + width * words.owners] = values
-        return spaced
 
-    shingles = over_windows(padded(words.numbers() + 1), width, number_pairs)[starts]
-    firsts = run_starts(np.maximum.accumulate(number_pairs(owners, shingles)))
-    if named:
-        shingles = over_windows(padded(words.names()), width, combine)[starts]
-    return ShingleSets(shingles[firsts], np.bincount(owners[firsts], minlength=len(counts)))
+def _sets_of(words: Words, values: np.ndarray, merge: Callable[..., np.ndarray], width: int) -> ShingleSets:
+    counts = np.where(words.counts > 0, np.maximum(words.counts - width + 1, 1), 0)
+    # Zeros after each text fill up the shingle of a short one.
+    padded = np.zeros(len(values) + width * len(counts), values.dtype)
+    padded[np.arange(len(values)) + width * words.owners] = values
+    starts = np.repeat(words.bounds[:-1] + width * np.arange(len(counts)), counts) + places_in_groups(counts)
+    shingles, bounds = over_windows(padded, width, merge)[starts], bounds_of(counts)
+
+    for start, end in zip(bounds, bounds[1:]):
+        shingles[start:end].sort()
+    distinct = shingles != np.roll(shingles, 1)
+    distinct[bounds[:-1][counts > 0]] = True
+    return ShingleSets(shingles[distinct], np.diff(bounds_of(distinct)[bounds]))
 
 
 def similarity_sketches(sets: ShingleSets, bins: int) -> np.ndarray:
@@ -188,11 +192,15 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, *, id_column:
 
 def _sketch(texts: pa.Array, ids: pa.Array, width: int, bands: int, band_rows: int) -> Arrays:
     words = Words(texts, ASCII_LOWER_CASE)
-    sets = _sets_of(words, width, named=True)
+    sets = _sets_of(words, words.names(), combine, width)
+    # Only where two shingles have one name can the names have miscounted them.
+    sizes, doubtful = sets.sizes.copy(), sets.sizes <= words.counts - width
+    if doubtful.any():
+        sizes[doubtful] = _exact_sets(texts.filter(doubtful), width).sizes
     keys = band_keys(similarity_sketches(sets, bands * band_rows), bands)
     return {
         "id": ids,
-        "n_shingles": sets.sizes,
+        "n_shingles": sizes,
         "digest": words.digests(words.bounds[:-1], words.bounds[1:]),
         "buckets": pa.ListArray.from_arrays(np.arange(len(texts) + 1) * bands, keys.view(np.int64).ravel()),
     }
@@ -344,8 +352,7 @@ def _spanning_trees(tile: pa.Table, share: Fraction, width: int) -> pa.Table:
     # The hub comes first, so that it is the root of its tree in all its tiles.
     ids = tile["id"].to_numpy()
     order = np.lexsort([ids, ids != tile["hub"].to_numpy()])
-    ids, words = ids[order], Words(tile["text"].combine_chunks().take(order), ASCII_LOWER_CASE)
-    numbers, sizes = _sets_of(words, width, named=False)
+    ids, (numbers, sizes) = ids[order], _exact_sets(tile["text"].combine_chunks().take(order), width)
     common, roots = _intersections(numbers, sizes), np.arange(len(ids))
     merge_roots(roots, *np.nonzero(np.triu(_reaches(common, sizes[:, None] + sizes - common, share), 1)))
     linked = np.flatnonzero(ids != ids[roots])

@@ -70,7 +70,12 @@ def test_groups_equal_those_of_all_pairs(spark, request, percent, block_shingles
 def tile_rows(monkeypatch):
     """How many documents each comparison of tiles was sent, starting with that around the hubs."""
     sent, compare = [], near_dedup._Verifier._compare
-    monkeypatch.setattr(near_dedup._Verifier, "_compare", lambda *given: sent.append(given[1].count()) or compare(*given))
+
+    def counted(verifier, tiles):
+        sent.append(tiles.count())
+        return compare(verifier, tiles)
+
+    monkeypatch.setattr(near_dedup._Verifier, "_compare", counted)
     return sent
 
 

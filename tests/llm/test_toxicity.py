@@ -63,7 +63,8 @@ def test_severity_equals_a_plain_reading_of_every_passage(spark, model):
         return sum(weight(*term) * (1 + math.log(count)) for term, count in terms.items())
 
     rng, insults = random.Random(6), " ".join(INSULTS).split()
-    texts = [" ".join(f"{prose(rng, rng.randrange(300))} {rng.choice(insults)}" for _ in range(n % 5)) for n in range(60)]
+    chosen = [rng.choices(insults, k=number % 5) for number in range(60)]
+    texts = [" ".join(f"{prose(rng, rng.randrange(300))} {insult}" for insult in own) for own in chosen]
     for row in model.score(documents(spark, texts)).collect():
         words = re.findall("[a-z]+", row.text.lower())
         worst = max(score(words[start : start + 256]) for start in range(0, max(len(words) - 128, 1), 128))
@@ -89,7 +90,7 @@ def test_flags_are_enough_to_find_held_out_toxic_documents(spark, large_sample_d
     clean, toxic = " ".join(texts.text[~texts.flagged]).split(), list(texts.text[texts.flagged])
     fillers = [" ".join(clean[start : start + 20_000]) for start in range(0, len(clean) - 20_000, 20_000)]
     buried = [f"{text} {fillers[number % len(fillers)]}" for number, text in enumerate(toxic)]
-    found = fitted.score(documents(spark, buried + fillers)).select("doc_id", "toxic").orderBy("doc_id").toPandas().toxic
+    found = fitted.score(documents(spark, buried + fillers)).drop("text").orderBy("doc_id").toPandas().toxic
     assert found[: len(buried)].mean() > 0.9 and not found[len(buried) :].any()
 
 
