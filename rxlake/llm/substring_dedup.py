@@ -10,7 +10,7 @@ the symbol is *interior*, and every equal window anywhere has the same symbol in
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 from rxlake.llm.batches import Arrays, look_up, map_slices, with_computed, working_name
 from rxlake.llm.words import Words, bounds_of, combine, covered, over_windows, places_in_groups, run_starts, true_spans
 from rxlake.operators.lookup import Lookup
-from rxlake.sources.scratch import materialize, releases_scratch
+from rxlake.sources.scratch import materialize, materialize_and_measure, releases_scratch
+
+# The filter of shared anchors has a 64-bit cell for so many names, in which each sets so many bits.
+_NAMES_PER_CELL, _BITS_PER_NAME = 4, 6
 
 _PLACE = "id long, variant int, start int"
 _RESULT = "n_words long, n_removed long, removed_spans array<struct<start: int, end: int>>, kept_text string"
@@ -148,10 +151,17 @@ def remove_repeated_passages(
 
 @releases_scratch
 def _stretches_of_shared_anchors(texts: DataFrame, width: int) -> DataFrame:
+    """All of them and, as a Bloom filter stands for the shared anchors, about one in 250 of the other stretches."""
     schema = f"name long, digest binary, {_PLACE}, end int"
     stretches = materialize(map_slices(texts, partial(_stretches, width=width), schema))
     shared = stretches.groupBy("name").count().where(F.col("count") > 1).select("name")
-    return materialize(Lookup.measure(shared, ["name"]).attach(stretches, "left_semi"))
+    shared, measured = materialize_and_measure(shared, names=F.count("*"))
+    cell = F.pmod("name", F.lit(measured["names"] // _NAMES_PER_CELL + 1))
+    bits = [F.expr(f"shiftleft(1L, int((name >> {6 * number}) & 63))") for number in range(4, 4 + _BITS_PER_NAME)]
+    mask = reduce(lambda some, other: some.bitwiseOR(other), bits)
+    cells = Lookup.measure(shared.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits")), ["cell"])
+    filtered = cells.attach(stretches.withColumn("cell", cell), "inner").where(F.col("bits").bitwiseAND(mask) == mask)
+    return materialize(filtered.select(stretches.columns))
 
 
 def _unrepeated_windows(suspects: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -159,7 +169,8 @@ def _unrepeated_windows(suspects: DataFrame, texts: DataFrame, width: int) -> Da
     kinds = materialize(_one_of_each(suspects.withColumn("copies", F.lit(1)), "name", "digest"))
     unconfirmed = kinds.where(F.col("copies") == 1).select("name").distinct()
     contested = Lookup.measure(unconfirmed, ["name"]).attach(kinds, "left_semi")
-    per_text = contested.groupBy("id", "variant").agg(F.collect_list(F.struct("start", "end", "copies")).alias("spans"))
+    span = F.array("start", "end", F.least("copies", F.lit(2)).cast("int"))
+    per_text = contested.groupBy("id", "variant").agg(F.flatten(F.collect_list(span)).alias("spans"))
     wanted = Lookup.measure(per_text, ["id", "variant"], common_keys=False).attach(texts, "inner")
     schema = f"digest binary, copies long, {_PLACE}"
     windows = map_slices(wanted.select(*texts.columns, "spans"), partial(_windows, width=width), schema)
@@ -195,11 +206,11 @@ def _stretches(texts: pa.Array, ids: pa.Array, variants: pa.Array, width: int) -
 
 
 def _windows(texts: pa.Array, ids: pa.Array, variants: pa.Array, spans: pa.ListArray, width: int) -> Arrays:
-    """A row for each window in the spans, with a digest of its words."""
+    """A row for each window in the spans, given as start, end and copies in turn, with a digest of its words."""
     words = Words(texts)
-    starts, ends, copies = (field.to_numpy() for field in spans.flatten().flatten())
+    starts, ends, copies = spans.flatten().to_numpy().reshape(-1, 3).T
     lengths = ends - starts
-    starts = starts + np.repeat(words.bounds[:-1], spans.value_lengths())
+    starts = starts + np.repeat(words.bounds[:-1], spans.value_lengths().to_numpy() // 3)
     windows = np.repeat(starts, lengths) + places_in_groups(lengths)
     digests = words.digests(windows, windows + width)
     return {"digest": digests, "copies": np.repeat(copies, lengths), **_places(words, windows, ids, variants)}

@@ -78,13 +78,13 @@ def test_removed_words_are_those_of_repeated_windows(spark, request, width):
 
 
 def test_only_the_ends_of_a_long_repeat_are_compared_window_by_window(spark, monkeypatch):
-    compared, merge = [], substring_dedup._one_of_each
-    monkeypatch.setattr(substring_dedup, "_one_of_each", lambda *given: compared.append(given[0].count()) or merge(*given))
+    rows, merge = [], substring_dedup._one_of_each
+    monkeypatch.setattr(substring_dedup, "_one_of_each", lambda *given: rows.append(given[0].count()) or merge(*given))
     rng = random.Random(3)
     passage = prose(rng, 5000)
     cleaned = remove_repeated_passages(documents(spark, [f"{prose(rng, 50)} {n} {passage} {n}" for n in range(4)]))
     assert [row.n_removed for row in cleaned.collect()] == [5000] * 4
-    stretches, windows = compared
+    stretches, windows = rows
     assert stretches < 20_000 / 7 and windows < 4 * 35
 
 
