@@ -104,6 +104,15 @@ def test_the_pages_of_a_template_are_each_sent_only_a_few_times(spark, tile_rows
     assert tuples_of(groups.groupBy("component_id").count()) == [(0, 6000)] and sum(tile_rows) < 12 * 6000
 
 
+def test_twice_the_pages_of_a_template_need_about_twice_the_tile_rows(spark, tile_rows):
+    def rows_sent(pages):
+        tile_rows.clear()
+        near_duplicate_groups(documents(spark, template_pages(pages, 8)), 0.85)
+        return sum(tile_rows)
+
+    assert rows_sent(8000) <= 2.3 * rows_sent(4000)
+
+
 def test_waves_lose_no_link_of_a_family_that_is_only_partly_connected(spark, tile_rows):
     texts = template_pages(500, 9)
     expected = near_duplicates(texts, 85)
