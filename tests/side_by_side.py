@@ -1,34 +1,55 @@
 """Running test modules in a few processes, each with its own Spark session, as one alone leaves most cores idle."""
 
+import io
 import multiprocessing
 import queue
-from collections.abc import Iterator
+import sys
+from contextlib import redirect_stdout
 from itertools import chain, groupby, pairwise
 
 import pytest
 from _pytest.runner import runtestprotocol
 
 
+def _modules(session: pytest.Session) -> list[list[pytest.Item]]:
+    return [list(items) for _, items in groupby(session.items, lambda item: item.path)]
+
+
+class _Worker:
+    """A pytest plugin that runs the modules whose numbers it takes from `waiting`, and sends back their `reports`."""
+
+    def __init__(self, waiting, reports):
+        self.waiting, self.reports = waiting, reports
+
+    def run(self, *arguments: str) -> None:
+        with redirect_stdout(io.StringIO()) as output:
+            status = pytest.main(list(arguments), plugins=[self])
+        if status:
+            sys.exit(output.getvalue())
+
+    @pytest.hookimpl(tryfirst=True)
+    def pytest_runtestloop(self, session: pytest.Session) -> bool:
+        modules, config = _modules(session), session.config
+        claimed = (item for number in iter(self.waiting.get, None) for item in modules[number])
+        for item, following in pairwise(chain(claimed, [None])):
+            for report in runtestprotocol(item, log=False, nextitem=following):
+                self.reports.put(config.hook.pytest_report_to_serializable(config=config, report=report))
+        return True
+
+
 def run_modules(session: pytest.Session, processes: int) -> None:
     """Run the collected tests, whole modules at a time, and report them as if they had run here."""
-    modules = [list(items) for _, items in groupby(session.items, lambda item: item.path)]
-    context, config = multiprocessing.get_context("fork"), session.config
-    # pytest empties a given `--basetemp` on first use, which must happen once and not in every process.
-    config._tmp_path_factory.getbasetemp()
+    # Imported libraries have started threads by now, so a fork could deadlock. Each process collects the tests anew.
+    context, config = multiprocessing.get_context("spawn"), session.config
     waiting, reports = context.SimpleQueue(), context.Queue()
-    for number in [*reversed(range(len(modules))), *[None] * processes]:
+    for number in [*reversed(range(len(_modules(session)))), *[None] * processes]:
         waiting.put(number)
 
-    def claimed() -> Iterator[pytest.Item]:
-        for number in iter(waiting.get, None):
-            yield from modules[number]
-
-    def work() -> None:
-        for item, following in pairwise(chain(claimed(), [None])):
-            for report in runtestprotocol(item, log=False, nextitem=following):
-                reports.put(config.hook.pytest_report_to_serializable(config=config, report=report))
+    def new_worker() -> multiprocessing.Process:
+        own_folder = f"--basetemp={config._tmp_path_factory.mktemp('process')}"
+        return context.Process(target=_Worker(waiting, reports).run, args=(*config.invocation_params.args, own_folder))
 
-    workers, finished = [context.Process(target=work) for _ in range(processes)], 0
+    workers, finished = [new_worker() for _ in range(processes)], 0
     for worker in workers:
         worker.start()
     try:
