@@ -9,5 +9,9 @@ class MissingColumnsError(ValueError):
     """A table or file lacks required columns. The message names them."""
 
 
+class ChangedInputError(RuntimeError):
+    """A file no longer has the header that the job began with. Running the job again reads it as it is now."""
+
+
 class ReconciliationError(RuntimeError):
     """The costs in the stored tables do not add up to those of the feed's lines."""

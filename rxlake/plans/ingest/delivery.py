@@ -155,6 +155,7 @@ class FileFolder:
         lines = materialize(reduce(_with_values(source.read_lines(*_positions(feed)), feed), ["path", "marks"]))
         headers = sum_where(has_mark(LIKE_HEADER), "record_count").alias("headers")
         scanned = lines.where(F.col("marks") > 0).groupBy(path).agg(F.bit_or("marks").alias("marks"), headers).collect()
+        source.confirm_headers([file.path for file in scanned])
         unreadable = {file.path for file in scanned if file.marks & BAD_BYTES}
         # A line that repeats the header is a record, but only a read from the file's start can tell the two apart.
         irregular = {file.path for file in scanned if file.marks & OPEN_QUOTE or file.headers != 1} - unreadable

@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxlake.errors import ChangedInputError
 from rxlake.session import map_together
 from rxlake.sources import filesystem
 from rxlake.sources.delimited import EMPTY, NOT_UTF8
@@ -27,7 +28,9 @@ from rxlake.sources.tables import small_table
 LIKE_HEADER, OPEN_QUOTE, BAD_BYTES, LEADING_QUOTE = 1, 2, 4, 8
 
 _HEAD_BYTES = 2**16
-_LINE_WITH_CLOSED_QUOTES = r'\A(?:[^"]+|(?<![^,])"(?:[^"]+|"")*+"|(?<=[^,])")*+\z'
+_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
+_LINE_WITH_REGULAR_QUOTES = rf'\A[^"]*+(?:{_QUOTED_FIELD}(?![^,])[^"]*+)*+\z'
+_LINE_WITH_CLOSED_QUOTES = rf'\A(?:[^"]+|{_QUOTED_FIELD}|(?<=[^,])")*+\z'
 
 
 class _Head(NamedTuple):
@@ -53,6 +56,7 @@ class CsvFiles:
             spark, rows, "uri string, path string, header array<string>, first_line string, problem string"
         )
         self._blank_returns = {path: head.blank_returns for path, head in heads.items()}
+        self._with_lines = {path for path, head in heads.items() if head.first_line}
         width = max((len(heads[path].header) for path in self.readable), default=1)
         self._fields = [f"field_{number}" for number in range(width)]
         self._schema = ", ".join(f"{name} string" for name in self._fields)
@@ -78,21 +82,33 @@ class CsvFiles:
         text = self.spark.read.text(list(map(filesystem.escape_pattern, self.readable)), lineSep="\n")
         value, line = F.col("value"), F.col("line")
         lines = text.where(~value.isin("", "\r")).select(_file_uri(), _without_return(value).alias("line"))
+        # Nearly every line has quotes only around whole fields, or none, and is spared all that other quotes need.
+        is_quoted, is_irregular = F.col("is_quoted"), F.col("is_irregular")
+        lines = lines.withColumn("is_quoted", line.contains('"'))
+        lines = lines.withColumn("is_irregular", is_quoted & ~line.rlike(_LINE_WITH_REGULAR_QUOTES))
         checks = {
             LIKE_HEADER: line == F.col("first_line"),
-            OPEN_QUOTE: line.contains('"') & ~line.rlike(_LINE_WITH_CLOSED_QUOTES),
+            OPEN_QUOTE: is_irregular & ~line.rlike(_LINE_WITH_CLOSED_QUOTES),
             BAD_BYTES: ~F.is_valid_utf8(line),
-            LEADING_QUOTE: line.contains('"""'),
+            LEADING_QUOTE: is_quoted & line.contains('"""'),
         }
         per_file = self.files.select("uri", "first_line", "path", *carried)
         parsed = lines.join(F.broadcast(per_file), "uri").select(
             *per_file.columns[2:],
             sum(F.when(found, bit).otherwise(0) for bit, found in checks.items()).alias("marks"),
             F.from_csv(line, self._schema, {"escape": '"', "lineSep": "\n"}).alias("record"),
-            line.contains('"').alias("is_quoted"),
+            is_irregular,
         )
-        cells = _without_stray_quotes(F.array("record.*"), F.col("is_quoted") & ~has_mark(LEADING_QUOTE))
-        return parsed.withColumn("cells", cells).drop("record", "is_quoted")
+        cells = _without_stray_quotes(F.array("record.*"), is_irregular & ~has_mark(LEADING_QUOTE))
+        return parsed.withColumn("cells", cells).drop("record", "is_irregular")
+
+    def confirm_headers(self, marked: Collection[str]) -> None:
+        """Fail unless `read_lines` marked some line of every file, as it does the first line of an unchanged header.
+
+        Otherwise the file's values would be picked by a header that it no longer has, or its records be lost unseen.
+        """
+        if unseen := sorted(self._with_lines.difference(marked)):
+            raise ChangedInputError(f"the scan did not find the header of {len(unseen)} file(s), first {unseen[0]}")
 
     def read_whole(self, paths: Collection[str], leading_quotes: Collection[str], *carried: Column) -> DataFrame:
         """A row per data record of files with quoted line breaks: `path`, the `carried` columns and `cells`.

@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 
 from rxlake import api
-from rxlake.errors import MissingColumnsError
+from rxlake.errors import ChangedInputError, MissingColumnsError
 from rxlake.feeds import FEEDS, MEASURES
 from rxlake.plans.ingest import jobs
 from rxlake.plans.ingest.aggregate import COMMON_KEY
+from rxlake.plans.ingest.delivery import _positions, _with_values
+from rxlake.sources.csv_folder import CsvFiles
 from rxlake.sources.delimited import RECORDS_PER_BLOCK
 from rxlake.sources.outputs import OutputFolder
 from tests.plain_files import is_number, parsed_files, value_of
@@ -160,6 +162,32 @@ def test_a_table_and_a_folder_agree_on_repeated_headers_quotes_and_line_ends(spa
     assert [row[3] for row in tuples_of(api.feed_file_audit(spark, in_folder))] == [3, 4, 2, 3, 5, 6]
 
 
+def test_a_file_whose_header_changes_during_ingest_stores_nothing(spark, tmp_path, monkeypatch):
+    name, read_lines = "SCMD_PROVISIONAL_202301.csv", CsvFiles.read_lines
+
+    def overwritten_first(*given):
+        land(tmp_path / "landed", {name: "INDICATIVE_COST,YEAR_MONTH\n5,202301\n"})
+        return read_lines(*given)
+
+    folder = land(tmp_path / "landed", {name: "YEAR_MONTH,INDICATIVE_COST\n202301,5\n"})
+    monkeypatch.setattr(CsvFiles, "read_lines", overwritten_first)
+    with pytest.raises(ChangedInputError, match=name):
+        api.ingest_feed_files(spark, folder, tmp_path / "out", feeds=["SCMD"])
+    assert not (tmp_path / "out" / "SCMD_aggregate").exists()
+    again = api.ingest_feed_files(spark, folder, tmp_path / "out", feeds=["SCMD"])
+    assert tuples_of(again.select("year_month", "actual_cost")) == [("202301", 5)]
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_the_generated_code_of_a_scan_is_small_enough_to_be_compiled(spark, tmp_path, configure, capsys, feed):
+    """The JVM only interprets a method of over 8,000 bytes, which doubles the time that a file takes."""
+    configure("spark.sql.adaptive.enabled", "false")
+    folder = land(tmp_path / "landed", {"lines.csv": ",".join(feed.columns).upper()})
+    lines = CsvFiles(spark, [f"file:{folder}/lines.csv"]).read_lines(*_positions(feed))
+    jobs.sum_by_key(feed, _with_values(lines, feed), ["path", "marks"]).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_columns_are_checked_and_counted_by_type(spark, files_dir, base_dir):
     expected = []
     for feed, path, header, records in files_of(files_dir):
