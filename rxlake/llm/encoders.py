@@ -177,3 +177,23 @@ class Encoder:
         first_ids = np.searchsorted(bounds_of(self.lengths[ids]), bounds_of(np.diff(bounds)[divisible]))
         both = pa.concat_arrays([pa.ListArray.from_arrays(first_ids, ids), self._encode_each(words.filter(~divisible))])
         return both.take(np.argsort(np.argsort(~divisible, kind="stable"), kind="stable"))
+
+
+class RememberingEncoder(Encoder):
+    """An `Encoder` that keeps words' ids from call to call. Beyond `memory_bytes` it keeps only the last call's."""
+
+    def __init__(self, vocabulary: Vocabulary, memory_bytes: int):
+        super().__init__(vocabulary)
+        self.memory_bytes = memory_bytes
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy()
+        if (is_new := places < 0).any():
+            places, new = np.where(is_new, len(self._words) + np.cumsum(is_new) - 1, places), words.filter(is_new)
+            self._ids = pa.concat_arrays([self._ids, super()._encode_words(new)])
+            self._words = pa.concat_arrays([self._words, new])
+        ids = self._ids.take(places)
+        if self._words.nbytes + self._ids.nbytes > self.memory_bytes:
+            self._words, self._ids = words, ids
+        return ids

@@ -1,9 +1,9 @@
 """Encoding a corpus to SentencePiece ids and back, with the model rebuilt for the `tokenizers` library."""
 
 import os
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,8 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
-from rxlake.llm.batches import Arrays, with_computed
-from rxlake.llm.encoders import read_model_file
+from rxlake.llm.batches import SLICE_BYTES, Arrays, with_computed
+from rxlake.llm.encoders import Encode, RememberingEncoder, SpacedTexts, Vocabulary, read_model_file
 from rxlake.llm.words import bounds_of
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -36,7 +36,9 @@ _PROBES = (
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 ENCODED_SCHEMA = "token_ids array<int>, n_tokens long, round_trip boolean, parity boolean"
 # Encodings are far larger than their texts, and a reused worker keeps the memory of its largest batch.
-_SLICE_BYTES = 2**16
+_WHOLE_TEXT_SLICE_BYTES = 2**16
+_WORD_MEMORY_BYTES = 2**22
+_IDS = pa.list_(pa.int32())
 
 
 class ParityError(ValueError):
@@ -47,19 +49,21 @@ class ParityError(ValueError):
 class PieceCodec:
     """Encodes and decodes batches of texts.
 
-    `surfaces` holds the bytes that each piece decodes to, and after them those for the opening of a text.
+    `surfaces` holds the bytes that each piece decodes to, and after them those for the opening of a text. A model is
+    `wordwise` if a word gets the same pieces wherever it stands.
     """
 
     tokenizer: Tokenizer
     original: SentencePieceProcessor
     surfaces: pa.BinaryArray
     is_visible: np.ndarray
+    wordwise: bool
 
     def encode(self, texts: Sequence[str]) -> list[list[int]]:
         """The piece ids of each text, without control pieces. The library spreads the batch over its threads."""
         return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def agrees(self, texts: list[str], encoded: Sequence[list[int]]) -> list[bool]:
+    def agrees(self, texts: list[str], encoded: Iterable[list[int]]) -> list[bool]:
         """For each text, whether the SentencePiece library gives the same ids."""
         return [self.original.encode(text) == ids for text, ids in zip(texts, encoded)]
 
@@ -93,6 +97,7 @@ def parse_model(model_file: bytes) -> PieceCodec:
         SentencePieceProcessor(model_proto=model_file),
         pa.array([_surface(piece, proto, opening) for opening in (False, True) for piece in proto.pieces]),
         np.array([piece.type != _Piece.CONTROL for piece in proto.pieces]),
+        _is_wordwise(proto),
     )
     probes = [*_PROBES, *(piece.piece.replace(MARKER, " ") for piece in proto.pieces)]
     if not all(agreed := codec.agrees(probes, codec.encode(probes))):
@@ -100,6 +105,18 @@ def parse_model(model_file: bytes) -> PieceCodec:
     return codec
 
 
+def _is_wordwise(proto: ModelProto) -> bool:
+    """Whether this is a BPE model that only puts a marker before the text, and has no piece that joins two words."""
+    rules, pieces = proto.normalizer_spec, [piece.piece for piece in proto.pieces]
+    return (
+        proto.trainer_spec.model_type == TrainerSpec.BPE
+        and rules.add_dummy_prefix
+        and not (rules.precompiled_charsmap or rules.remove_extra_whitespaces)
+        and MARKER in pieces
+        and not any(MARKER in piece.lstrip(MARKER) for piece in pieces)
+    )
+
+
 def _normaliser(spec: NormalizerSpec) -> normalizers.Normalizer:
     steps = []
     if spec.precompiled_charsmap:
@@ -151,6 +168,33 @@ def load_codec(spark: SparkSession, model_path: str | None = None) -> PieceCodec
     return parse_model(read_model_file(spark, model_path, DEFAULT_MODEL_FILE))
 
 
+class WordwiseEncoder:
+    """One task's use of a wordwise codec, which segments a word only when it is not among those remembered."""
+
+    def __init__(self, codec: PieceCodec, memory_bytes: int = _WORD_MEMORY_BYTES):
+        self.codec, self.memory_bytes = codec, memory_bytes
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """The ids that `PieceCodec.encode` gives each text; null for a null one."""
+        filled = pc.not_equal(texts, "")
+        # To the model a literal marker is a space, so it has to divide words as one.
+        spaced = SpacedTexts(pc.replace_substring(texts.filter(filled), MARKER, " "))
+        encoded = [self._encoder.encode(spaced)] if filled.true_count else []
+        places = pc.if_else(filled, pc.cumulative_sum(filled.cast(pa.int32()), skip_nulls=True), 0)
+        return pa.concat_arrays([pa.array([[]], _IDS), *encoded]).take(places)
+
+    @cached_property
+    def _encoder(self) -> RememberingEncoder:
+        token_bytes = self.codec.surfaces[: len(self.codec.is_visible)]
+        return RememberingEncoder(Vocabulary(token_bytes, self._start, wordwise=True), self.memory_bytes)
+
+    def _start(self) -> Encode:
+        # Words bring their own leading space, so the normaliser, which would add another, is left out.
+        tokenizer = Tokenizer(self.codec.tokenizer.model)
+        tokenizer.pre_tokenizer = self.codec.tokenizer.pre_tokenizer
+        return replace(self.codec, tokenizer=tokenizer).encode
+
+
 def encode_texts(
     docs: DataFrame, codec: PieceCodec, *, strict: bool = False, threads: int = 2, text_column: str = "text"
 ) -> DataFrame:
@@ -158,14 +202,16 @@ def encode_texts(
 
     `round_trip` says for every text whether decoding gives it back, which normalisation or a literal space marker
     prevents. `parity` says, also for every text, whether the SentencePiece library gives the same ids. If it does not,
-    a `strict` job fails.
+    a `strict` job fails. A wordwise model reuses the ids of words that the task has seen; parity is still that of the
+    whole text.
 
     A null text has null ids, 0 tokens and a true round trip; an empty text has no ids. Spellings of control pieces,
     such as `<s>`, are ordinary text. Repeated rows get equal results, and those in one slice, like the draws of a
     document in a mix, are encoded once. No rows give no rows.
     """
-    encode = partial(_encode, codec=codec, strict=strict, threads=threads)
-    return with_computed(docs, encode, ENCODED_SCHEMA, F.col(text_column), max_bytes=_SLICE_BYTES)
+    by_words, max_bytes = (WordwiseEncoder(codec), SLICE_BYTES) if codec.wordwise else (None, _WHOLE_TEXT_SLICE_BYTES)
+    encode = partial(_encode, codec=codec, strict=strict, threads=threads, by_words=by_words)
+    return with_computed(docs, encode, ENCODED_SCHEMA, F.col(text_column), max_bytes=max_bytes)
 
 
 def decode_ids(rows: DataFrame, codec: PieceCodec, *, ids_column: str = "token_ids") -> DataFrame:
@@ -177,17 +223,21 @@ def decode_ids(rows: DataFrame, codec: PieceCodec, *, ids_column: str = "token_i
     return rows.withColumn("decoded_text", F.arrow_udf(decode, "string")(ids_column))
 
 
-def _encode(texts: pa.Array, codec: PieceCodec, strict: bool, threads: int) -> Arrays:
+def _encode(
+    texts: pa.Array, codec: PieceCodec, strict: bool, threads: int, by_words: WordwiseEncoder | None = None
+) -> Arrays:
     # The library sizes its thread pool from the environment when a worker first encodes.
     os.environ.update(RAYON_NUM_THREADS=str(threads), TOKENIZERS_PARALLELISM=str(threads > 1))
     texts = texts.dictionary_encode(null_encoding="encode")
     distinct = texts.dictionary
     strings = distinct.fill_null("").to_pylist()
-    encoded = codec.encode(strings)
-    agreed = codec.agrees(strings, encoded)
+    if by_words:
+        ids = by_words.encode(distinct.cast(pa.string()))
+    else:
+        ids = pa.array(codec.encode(strings), _IDS, mask=distinct.is_null().to_numpy(zero_copy_only=False))
+    agreed = codec.agrees(strings, (each.tolist() for each in ids.fill_null([]).to_numpy(zero_copy_only=False)))
     if strict and not all(agreed):
         raise ParityError(f"the rebuilt model encodes {strings[agreed.index(False)]!r:.200} differently")
-    ids = pa.array(encoded, pa.list_(pa.int32()), mask=distinct.is_null().to_numpy(zero_copy_only=False))
     results = {
         "token_ids": ids,
         "n_tokens": ids.value_lengths().fill_null(0),

@@ -11,7 +11,16 @@ from sentencepiece import SentencePieceNormalizer
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from rxlake.llm import piece_encoding
-from rxlake.llm.piece_encoding import MARKER, ParityError, PieceCodec, decode_ids, encode_texts, load_codec, parse_model
+from rxlake.llm.piece_encoding import (
+    MARKER,
+    ParityError,
+    PieceCodec,
+    WordwiseEncoder,
+    decode_ids,
+    encode_texts,
+    load_codec,
+    parse_model,
+)
 from rxlake.sources.tables import small_table
 from tests.llm.corpus import assert_clashes_survive, documents, odd_texts, with_clashes
 from tests.support import rows_of
@@ -90,6 +99,39 @@ def test_neighbouring_copies_are_encoded_once(codec, monkeypatch):
     assert given == ["a b", "", "c"] and encoded["n_tokens"].to_pylist() == [2, 2, 0, 1, 2]
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(st.lists(st.none() | TEXTS, max_size=4), max_size=4), st.sampled_from([0, 200, 2**20]))
+def test_words_encoded_apart_give_the_ids_of_the_whole_text(codec, batches, memory_bytes):
+    by_words = WordwiseEncoder(codec, memory_bytes)
+    for texts in batches:
+        expected = [None if text is None else codec.original.encode(text) for text in texts]
+        assert by_words.encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+@pytest.mark.parametrize(("memory_bytes", "segmented"), [(2**20, " a b c"), (0, " a b c a")])
+def test_a_word_is_segmented_again_only_once_it_is_forgotten(codec, monkeypatch, memory_bytes, segmented):
+    given, encode = [], PieceCodec.encode
+    monkeypatch.setattr(PieceCodec, "encode", lambda self, texts: given.extend(texts) or encode(self, texts))
+    by_words = WordwiseEncoder(codec, memory_bytes)
+    for text in ("a b a", "b c", "c a"):
+        by_words.encode(pa.array([text]))
+    assert "".join(given) == segmented
+
+
+def test_a_model_whose_pieces_join_words_is_given_whole_texts(spark, codec, unigram_codecs):
+    proto = ModelProto.FromString(codec.original.serialized_model_proto())
+    proto.pieces.add(piece=f"{MARKER}of{MARKER}the", score=0)
+    joining = parse_model(proto.SerializeToString())
+    assert codec.wordwise and not any(each.wordwise for each in (joining, *unigram_codecs))
+    assert encode_texts(documents(spark, ["of the"]), joining, strict=True).first().token_ids == [len(proto.pieces) - 1]
+
+
+def test_parity_is_checked_when_words_are_encoded_apart(codec, unigram_codecs):
+    mismatched = replace(codec, original=unigram_codecs[0].original)
+    with pytest.raises(ParityError, match="encodes 'abc' differently"):
+        piece_encoding._encode(pa.array(["abc"]), mismatched, True, 1, WordwiseEncoder(mismatched))
+
+
 def test_without_a_model_the_error_says_how_to_give_one(spark, monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
