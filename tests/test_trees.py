@@ -9,7 +9,7 @@ from pyspark.ml.regression import GBTRegressor
 
 from rxlake.operators import training as layout
 from rxlake.operators.training import PARTITION_ROWS_SETTING, TrainingSet, sum_in_order
-from rxlake.operators.trees import ensembles, robust_boosting
+from rxlake.operators.trees import blocks, ensembles, robust_boosting
 from rxlake.operators.trees.ensembles import TreeModel, choose_size, fit_trees, histogram_bytes
 from rxlake.operators.trees.settings import GRADIENT_BOOSTING, RANDOM_FOREST, RANDOMIZED_TREES, TreeSettings
 from rxlake.plans.forecasting.models import MEMBERS
@@ -93,6 +93,24 @@ def test_partitions_are_large_enough_for_their_histograms(spark, settings, count
     assert partitions >= count // 500_000
 
 
+@pytest.mark.parametrize("settings", MEMBERS)
+@pytest.mark.parametrize("trees", [6, 128])
+def test_many_rows_are_not_cut_into_tiny_tasks_however_small_the_model(spark, settings, trees):
+    training = TrainingSet(spark.range(0), ["id"], 6_000_000)
+    assert 12 <= ensembles._partitions(training, ["feature"] * 33, settings.with_size(trees)) <= 30
+
+
+@pytest.mark.parametrize("settings", [replace(HUBER, max_depth=3, subsample=0.8)])
+def test_passes_read_whole_blocks_whose_size_leaves_the_model_alone(spark, monkeypatch, settings):
+    training, sent, add = examples(spark, 1, np.abs), [], blocks.sum_in_order
+    (whole,) = fit_trees(training, FEATURES, settings.with_size(3), seed=3).parts
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 250)
+    monkeypatch.setattr(blocks, "sum_in_order", lambda *own, **more: sent.append(own[0].count()) or add(*own, **more))
+    (pieced,) = fit_trees(training, FEATURES, settings.with_size(3), seed=3).parts
+    assert set(sent) == {3} and (pieced.cut == whole.cut).all() and (pieced.feature == whole.feature).all()
+    np.testing.assert_allclose(pieced.value, whole.value, atol=1e-12)
+
+
 def test_sums_are_added_a_few_partitions_at_a_time_in_a_fixed_order(spark, monkeypatch):
     monkeypatch.setattr(layout, "FAN_IN", 3)
     sums = np.random.default_rng(1).normal(size=(11, 40_000)) * 10.0 ** np.arange(11)[::-1, None]
