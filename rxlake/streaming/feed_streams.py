@@ -22,6 +22,7 @@ from rxlake.functions.text import or_empty, strip
 from rxlake.operators.frames import parse_or_drop
 from rxlake.operators.lookup import Lookup
 from rxlake.operators.ordering import top_rows
+from rxlake.operators.repeats import split_by_repeats
 from rxlake.plans.ingest.aggregate import conform
 from rxlake.plans.ingest.incremental import key_problem
 from rxlake.plans.lookups.crosswalk import products_by_presentation
@@ -29,7 +30,7 @@ from rxlake.plans.shortages.impact import presentations_in_shortage
 from rxlake.sources import filesystem
 from rxlake.sources.monthly_table import MonthlyTable, replace_by
 from rxlake.sources.outputs import OutputFolder
-from rxlake.sources.scratch import held, releases_scratch
+from rxlake.sources.scratch import ScratchScope, held, releases_scratch
 from rxlake.sources.tables import has_table, small_table
 
 _BOARD_MONTH = ["year_month", "icb_code"]
@@ -250,18 +251,25 @@ def _month_totals(lines: DataFrame) -> DataFrame:
 
 
 def keep_new_lines(table: MonthlyTable, lines: DataFrame, **notes: int) -> None:
-    """Append one copy of each line that the table lacks, and record all that was received, in one commit."""
-    received = table.write_page("received", _month_totals(lines), months=F.collect_set(month_partition()))
-    marked = lines.withColumns({"fingerprint": fingerprint(EPD.columns), "is_new": F.lit(True)})
-    if table.exists:
-        known = table.read(set(received.measured["months"])).select(
-            "year_month", "fingerprint", F.lit(False).alias("is_new")
-        )
-        marked = marked.unionByName(known, allowMissingColumns=True)
-    # A stored fingerprint ranks before its copies. The one shuffle leaves the lines in the order of their partitions.
-    marked = marked.withColumn(PARTITION, month_partition())
-    firsts = top_rows(marked, ["is_new", "source_file"], 1, "copy_no", per=[PARTITION, "fingerprint"])
-    table.append(firsts.where(F.col("is_new")).drop("is_new", "copy_no"), **received.note, **notes)
+    """Append one copy of each line that the table lacks, and record all that was received, in one commit.
+
+    A line that shares its natural key with no other cannot be a copy, and goes to the table without a shuffle.
+    """
+    received = table.write_page(
+        "received", _month_totals(lines), months=F.collect_set(month_partition()), lines=F.sum("lines")
+    )
+    stored = table.read(set(received.measured["months"])) if table.exists else None
+    marks = {"fingerprint": fingerprint(EPD.columns), PARTITION: month_partition()}
+    with ScratchScope():
+        lone, rest = split_by_repeats(lines, EPD.line_key, received.measured["lines"] or 0, stored)
+        marked = rest.withColumns({**marks, "is_new": F.lit(True)})
+        if stored is not None:
+            known = stored.select("fingerprint", month_partition().alias(PARTITION), F.lit(False).alias("is_new"))
+            marked = marked.unionByName(known, allowMissingColumns=True)
+        # A stored fingerprint ranks before its copies.
+        firsts = top_rows(marked, ["is_new", "source_file"], 1, "copy_no", per=[PARTITION, "fingerprint"])
+        new = firsts.where(F.col("is_new")).drop("is_new", "copy_no")
+        table.append(lone.withColumns(marks).unionByName(new), **received.note, **notes)
 
 
 def stream_drop_resent_lines(

@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from rxlake import api
+from rxlake.operators.ordering import top_rows
 from rxlake.sources.monthly_table import MonthlyTable
+from rxlake.streaming import feed_streams
 from rxlake.streaming.feed_streams import CheckedLines, keep_new_lines
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, plan_of, rows_of, run_statement, write_table, write_tables
@@ -80,6 +82,24 @@ def test_a_batch_of_resent_lines_is_shuffled_once(spark, awkward_dir, tmp_path,
     assert [plan.count("Exchange") for plan in plans] == [1]
 
 
+def test_only_lines_that_share_their_key_are_compared(spark, tmp_path, monkeypatch):
+    def lines(name, *changes):
+        rows = [{"year_month": "202301", "source_file": f"{name}.csv", **change} for change in changes]
+        return spark.read.parquet(f"{write_tables(tmp_path / name, epd_lines=rows)}/epd_lines.parquet")
+
+    def counting(rows, *given, **options):
+        compared.append(rows.where("is_new").count())
+        return top_rows(rows, *given, **options)
+
+    table, compared = MonthlyTable(spark, str(tmp_path / "table")), []
+    monkeypatch.setattr(feed_streams, "top_rows", counting)
+    products = [{"bnf_code": str(code)} for code in range(40)]
+    keep_new_lines(table, lines("a", *products[:20], products[0], {"quantity": "1"}))
+    keep_new_lines(table, lines("b", *products[19:], {**products[2], "nic": ""}))
+    kept = dict(table.read().groupBy("source_file").count().collect())
+    assert kept == {"a.csv": 21, "b.csv": 21} and compared == [4, 2]
+
+
 def test_an_upsert_leaves_nothing_behind(spark, tmp_path):
     def leftovers():
         scratch = set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/table-*"))
