@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.functions.months import month_start, month_text, months_from
-from rxlake.functions.numbers import sum_where
+from rxlake.functions.numbers import or_zero, sum_where
 from rxlake.functions.text import is_blank
 from rxlake.operators.ordering import Distribution, smallest_examples
+from rxlake.operators.repeats import split_by_repeats
+from rxlake.sources.scratch import materialize_and_measure
 
 QUARTILES = {"min_value": "0", "p25": "0.25", "median": "0.5", "p75": "0.75", "max_value": "1"}
 FENCES = ("lower_bound", "upper_bound")
@@ -126,6 +128,17 @@ def duplicate_counts(frame: DataFrame, groups: Sequence[str], key: Sequence[str]
     )
 
 
+def stored_duplicate_counts(table: DataFrame, groups: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """`duplicate_counts` for a table that is cheap to read again. Only rows whose key may repeat are shuffled whole."""
+    sizes, found = materialize_and_measure(table.groupBy(*groups).count(), rows=F.sum("count"))
+    _, suspects = split_by_repeats(table, [*groups, *key], found["rows"] or 0)
+    surplus = duplicate_counts(suspects, groups, key).drop("row_count")
+    return sizes.unionByName(surplus, allowMissingColumns=True).groupBy(*groups).agg(
+        F.sum("count").alias("row_count"),
+        *(or_zero(F.sum(name)).alias(name) for name in ("duplicate_rows", "duplicate_keys")),
+    )
+
+
 def assess(frame: DataFrame, groups: Sequence[str], key: Sequence[str]) -> DataFrame:
     """`duplicate_counts` together with the number of `columns_with_missing`, a null or blank value."""
     gaps = {

@@ -70,16 +70,16 @@ def feed_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def feed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, the lines that repeat another one, from whichever file, and those that repeat a natural key."""
     tables = {feed: spark.read.parquet(f"{data_dir}/{feed.table}.parquet") for feed in FEEDS}
-    per_feed = [
-        profiling.duplicate_counts(lines.select(*feed.columns), [], feed.line_key).select(
-            F.lit(feed.name).alias("feed"), "*"
-        )
-        for feed, lines in tables.items()
-    ]
-    counts = reduce(DataFrame.unionByName, per_feed)
+
+    def count(feed: Feed) -> DataFrame:
+        own = profiling.stored_duplicate_counts(tables[feed].select(*feed.columns), [], feed.line_key)
+        return own.select(F.lit(feed.name).alias("feed"), "*")
+
+    counts = reduce(DataFrame.unionByName, map_together(spark, count, FEEDS))
     return counts.fillna(0).select("*", (F.col("duplicate_keys") == 0).alias("key_unique_ok"))
 
 
