@@ -100,7 +100,7 @@ def test_many_rows_are_not_cut_into_tiny_tasks_however_small_the_model(spark, se
     assert 12 <= ensembles._partitions(training, ["feature"] * 33, settings.with_size(trees)) <= 30
 
 
-@pytest.mark.parametrize("settings", [replace(HUBER, max_depth=3, subsample=0.8)])
+@pytest.mark.parametrize("settings", [replace(HUBER, max_depth=3, subsample=0.8), RANDOMIZED])
 def test_passes_read_whole_blocks_whose_size_leaves_the_model_alone(spark, monkeypatch, settings):
     training, sent, add = examples(spark, 1, np.abs), [], blocks.sum_in_order
     (whole,) = fit_trees(training, FEATURES, settings.with_size(3), seed=3).parts
