@@ -171,9 +171,8 @@ def _describe_columns(tables: Sequence[_Table]) -> dict[tuple, dict]:
 
 
 def _count_duplicates(tables: Sequence[_Table]) -> dict[tuple, dict]:
-    counts = reduce(
-        DataFrame.unionByName, [profiling.duplicate_counts(table.rows, ["dataset"], table.key) for table in tables]
-    )
+    per_table = [profiling.stored_duplicate_counts(table.rows, ["dataset"], table.key) for table in tables]
+    counts = reduce(DataFrame.unionByName, per_table)
     complete = row_for_each(counts, ["dataset"], [(dataset,) for table in tables for dataset in table.datasets])
     return _gather(complete.withColumnRenamed("row_count", "rows"), ["dataset"])
 

@@ -5,6 +5,8 @@ import pytest
 from rxlake import api
 from rxlake.operators import profiling
 from rxlake.operators.lookup import BROADCAST_LIMIT_SETTING
+from rxlake.plans.quality import derived_tables
+from rxlake.sources.tables import small_table
 from tests.support import tuples_of, write_tables
 
 
@@ -25,3 +27,11 @@ def test_lines_with_a_key_of_their_own_are_only_counted(spark, tmp_path, configu
     counts = api.feed_duplicates(spark, write_tables(tmp_path, epd_lines=lines, pca_lines=[], scmd_lines=[]))
     assert tuples_of(counts) == [("EPD", 54, 2, 3, False), ("PCA", 0, 0, 0, True), ("SCMD", 0, 0, 0, True)]
     assert sum(compared) == suspects
+
+
+def test_the_quality_report_compares_only_rows_whose_key_repeats_in_their_dataset(spark, compared):
+    rows = [*(("EPD", code, 1) for code in range(20)), ("EPD", 0, 1), ("EPD", 0, 2), ("PCA", 0, 1)]
+    facts = small_table(spark, rows, "dataset string, code int, cost int")
+    counts = derived_tables._count_duplicates([derived_tables._Table(facts, ["EPD", "PCA", "SCMD"], ["code"], [])])
+    figures = {name: (own["rows"], own["duplicate_rows"], own["duplicate_keys"]) for (name,), own in counts.items()}
+    assert figures == {"EPD": (22, 1, 2), "PCA": (1, 0, 0), "SCMD": (0, 0, 0)} and compared == [3]
