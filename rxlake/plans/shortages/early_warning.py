@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxlake.feeds import EPD, FEEDS, SCMD
+from rxlake.feeds import COSTS, EPD, FEEDS, SCMD
 from rxlake.functions.months import month_number, month_start, month_text, months_from, valid_month
 from rxlake.functions.numbers import percent, ratio, sum_where
 from rxlake.functions.text import is_blank, non_blank
@@ -56,6 +56,7 @@ _MIN_LOG_SPREAD = 0.05
 
 _LOCALITY = ("vmp_amp", "icb_code")
 _SERIES = (*_LOCALITY, "feed")
+_LOCAL_MEASURES = (*COSTS, "total_quantity")
 
 RECENT_MONTHS = 3
 
@@ -322,7 +323,7 @@ def local_shortage_signals(
     A signal uses only its own and earlier months, so past ones can be held against what followed. `with_repeats`
     adds the repeat prescriptions to the prescribing feed; being steady, they show a fall in volume best.
     """
-    warehouse = Warehouse(spark, data_dir, with_repeats=with_repeats)
+    warehouse = Warehouse(spark, data_dir, with_repeats=with_repeats, measures=_LOCAL_MEASURES)
     changes = local_changes(warehouse.clean_facts(), warehouse.source("price_concessions"))
     return with_signals(changes, price_rise, volume_factor).where(F.col("strength") > 0)
 
@@ -335,7 +336,8 @@ def signal_track_record(
 
     Repeat prescriptions are part of the prescribing feed here, if the folder has them.
     """
-    warehouse = Warehouse(spark, data_dir, with_repeats=has_table(spark, data_dir, REPEATS_TABLE))
+    has_repeats = has_table(spark, data_dir, REPEATS_TABLE)
+    warehouse = Warehouse(spark, data_dir, with_repeats=has_repeats, measures=_LOCAL_MEASURES)
     concessions = warehouse.source("price_concessions")
     signals = with_signals(local_changes(warehouse.clean_facts(), concessions), price_rise, volume_factor)
     return track_record(signals, concessions, lead_months)
