@@ -212,10 +212,14 @@ def _local_months(facts: DataFrame, concessions: DataFrame) -> DataFrame:
     have a norm. So has a month of net returns. A month that the whole feed lacks has no row.
     """
     costed = facts.withColumns({"icb_code": non_blank("icb_code"), "cost": feed_cost()})
-    totals = materialize(totals_by_month(costed, *_LOCALITY, measures=["cost", "total_quantity"]))
+    amounts = materialize(costed.select(*_SERIES, "year_month", "cost", "total_quantity"))
+    # The sums and all windows share this shuffle. Their tasks hold several sorts, so partitions are not merged.
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = amounts.dropna(subset="icb_code").repartition(partitions, *_LOCALITY)
+    totals = totals_by_month(placed, *_LOCALITY, measures=["cost", "total_quantity"])
     before_next = F.add_months(F.lead("month_start").over(Window.partitionBy(*_SERIES).orderBy("month_start")), -1)
     until = F.least(before_next, F.add_months("month_start", NORM_MONTHS - MIN_VOLUME_MONTHS + 1))
-    spans = totals.dropna(subset="icb_code").repartition(*_LOCALITY).withColumn("until", until)
+    spans = totals.withColumn("until", until)
     observed = F.col("pos") == 0
     filled = spans.select("*", F.posexplode(months_from("month_start", "until"))).select(
         "feed",
@@ -225,7 +229,7 @@ def _local_months(facts: DataFrame, concessions: DataFrame) -> DataFrame:
         F.when(observed, F.greatest(F.col("total_quantity").cast("double"), F.lit(0))).otherwise(0).alias("quantity"),
     )
     # Three feeds have at most 1,200 months each.
-    delivered = F.broadcast(totals.select("feed", "month_start").distinct())
+    delivered = F.broadcast(totals_by_month(amounts, measures=["cost"]).select("feed", "month_start").distinct())
     months = filled.join(delivered, ["feed", "month_start"]).withColumn("year_month", month_text("month_start"))
     return months.join(shortage_months(concessions), ["year_month", "vmp_amp"], "left_anti")
 

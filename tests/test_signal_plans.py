@@ -5,7 +5,7 @@ import re
 import pytest
 
 from rxlake import api
-from tests.support import written_plans
+from tests.support import plan_of, written_plans
 
 
 @pytest.mark.parametrize("name", ["local_shortage_signals", "signal_track_record"])
@@ -15,3 +15,9 @@ def test_only_costs_and_total_quantity_are_read(spark, awkward_dir, configure, m
     getattr(api, name)(spark, awkward_dir)
     read = set(re.findall(r"(\w+):", ",".join(re.findall(r"ReadSchema: struct<(.*?)>", "".join(plans)))))
     assert {"nic", "actual_cost", "total_quantity"} <= read and not read & {"quantity", "items", "adqusage"}
+
+
+def test_sums_and_norms_share_one_shuffle_by_locality(spark, awkward_dir, monkeypatch):
+    plans = written_plans(spark, monkeypatch)
+    plans.append(plan_of(api.signal_track_record(spark, awkward_dir)))
+    assert len(re.findall(r"Exchange hashpartitioning\((?:feed#\d+, )?vmp_amp#\d+, icb_code#", "".join(plans))) == 1
