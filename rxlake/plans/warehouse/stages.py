@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rxlake.errors import MissingInputError, ReconciliationError
 from rxlake.feeds import COSTS, FACT_KEY, FACT_MEASURES, FEED_NAMES, FEEDS, PRIMARY_CARE, SCMD, Feed, feeds_named
-from rxlake.functions.months import PARTITION
+from rxlake.functions.months import PARTITION, month_partition
 from rxlake.functions.numbers import TOTAL_TYPE
 from rxlake.functions.text import strip
 from rxlake.operators.frames import row_for_each
@@ -56,9 +56,15 @@ def store_facts(warehouse: Warehouse, feed: Feed) -> DataFrame:
     output = warehouse.store
     warehouse.compute_once(feed)
     aggregate = warehouse.aggregate(feed)
+    if feed is SCMD:
+        mapped = by_month(warehouse.map_aggregate(feed, aggregate))
+    else:
+        # Few presentations share a product, so one shuffle serves both to sum the rows and to gather their months.
+        mapped = warehouse.map_aggregate(feed, aggregate, ["year_month", "icb_code"])
+        mapped = mapped.withColumn(PARTITION, month_partition())
     facts, quarantine, loaded = run_together(
         warehouse.spark,
-        partial(warehouse.save, facts_table(feed), by_month(warehouse.map_aggregate(feed, aggregate)), monthly=True),
+        partial(warehouse.save, facts_table(feed), mapped, monthly=True),
         partial(warehouse.save, quarantine_table(feed), warehouse.unmappable(feed, aggregate)),
         aggregate.count,
     )
@@ -112,7 +118,11 @@ def store_clean_facts(warehouse: Warehouse) -> DataFrame:
 
     def save(feed: Feed) -> DataFrame:
         counts = Observation()
-        traced = by_month(warehouse.traced_facts([feed])).observe(counts, *cleaning.step_counts())
+        traced = warehouse.traced_facts([feed])
+        # Stored facts are read month by month, so they need no gathering.
+        is_gathered = warehouse.has_stored(facts_table(feed))
+        traced = traced.withColumn(PARTITION, month_partition()) if is_gathered else by_month(traced)
+        traced = traced.observe(counts, *cleaning.step_counts())
         saved = warehouse.save(clean_table(feed), cleaning.survivors(traced, PARTITION).drop("feed"), monthly=True)
         output.note("stages", stage="clean", feed=feed.name, **counts.get)
         return saved.rows
@@ -256,14 +266,19 @@ def check_balance(reconciliation: DataFrame) -> None:
 
 @releases_scratch
 def full_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, redo_from: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    redo_from: str | None = None,
+    plain_csv: bool = False,
 ) -> DataFrame:
     """Ingest, map, build the dimension and clean; return rows and costs per feed and stage.
 
     Run again with the same `out_dir`, it goes on after the last finished stage, or repeats everything from
     `redo_from`. It fails unless raw costs equal ingested costs, and those equal mapped plus quarantined costs.
+    The CSV copies of aggregates, facts and clean facts are compressed with gzip, unless `plain_csv` is set.
     """
-    output = OutputFolder(spark, out_dir)
+    output = OutputFolder(spark, out_dir, compress_csv=not plain_csv)
     output.note("refreshes", status="started", data_dir=str(data_dir))
     try:
         warehouse = Warehouse(spark, data_dir, output)

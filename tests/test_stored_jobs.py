@@ -12,6 +12,7 @@ from rxlake import api
 from rxlake.errors import MissingColumnsError, MissingInputError, ReconciliationError
 from rxlake.feeds import EPD, FEED_NAMES, PCA
 from rxlake.plans.ingest.incremental import HospitalFigures, IncrementalAggregate
+from rxlake.plans.warehouse import stages
 from rxlake.plans.warehouse.catalog import Warehouse
 from rxlake.plans.warehouse.stages import check_balance
 from rxlake.sources import filesystem, outputs
@@ -94,6 +95,21 @@ def test_cleaning_names_a_missing_column(spark, awkward_dir, tmp_path, table, co
         api.clean_facts(spark, data_dir)
 
 
+def test_refresh_compresses_its_large_csv_copies_and_does_not_gather_facts_again(spark, tmp_path, monkeypatch):
+    lines = [prescribed(name, number) for name in "AB" for number in range(3)]
+    gathered, gather, out_dir = [], stages.by_month, tmp_path / "out"
+    monkeypatch.setattr(stages, "by_month", lambda rows: gathered.append(rows) or gather(rows))
+    api.full_refresh(spark, write_world(tmp_path, epd_lines=lines), out_dir)
+    # Only the hospital facts, which are summed by other keys, need a shuffle to gather their months.
+    assert len(gathered) == 1
+    for table in ("EPD_aggregate", "EPD_facts", "EPD_clean"):
+        (folder,) = out_dir.glob(f"{table}/*/*.csv")
+        stored = OutputFolder(spark, out_dir).load(table)
+        copied = spark.read.csv(str(folder), stored.schema, header=True, escape='"', enforceSchema=False)
+        assert {part.suffix for part in folder.glob("part-*")} == {".gz"} and stored.count() == 6
+        assert_same_rows(rows_of(copied.fillna("")), rows_of(stored.fillna("")))
+
+
 def test_refresh_resumes_after_a_stop_and_then_serves_reports(spark, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_at(patch, outputs, "write_csv", "SCMD_facts")
